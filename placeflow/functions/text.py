@@ -1,5 +1,7 @@
 """Cleaning and splitting text."""
 
+import unicodedata
+
 from placeflow.functions.sql import listed, quote
 
 # Every Unicode white space character. Spark's own trim and \s know only a few of them.
@@ -32,3 +34,11 @@ def join_filled(separator: str, *texts: str) -> str:
 def words(text: str) -> str:
     """The runs of Unicode letters in the lower-cased text, in order."""
     return rf"regexp_extract_all(lower({text}), r'\p{{L}}+', 0)"
+
+
+def without_accents(text: str) -> str:
+    """Latin letters without their accents, whether these are written as one code point or as two."""
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x1F00))}
+    latin = {letter: base for letter, base in bases.items() if base.isascii()}
+    translated = f"translate({text}, {quote(''.join(latin))}, {quote(''.join(latin.values()))})"
+    return rf"regexp_replace({translated}, r'[\u0300-\u036f]', '')"

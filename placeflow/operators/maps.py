@@ -10,6 +10,9 @@ from placeflow.relational.sequences import with_previous
 from placeflow.storage.scratch import materialize
 
 GEOCODER_ENDPOINT = "https://geocoder.example/search.php"
+AREA_ENDPOINT = "https://areas.example/api/interpreter"
+# The Overpass query for the schools of one area, with the centres of their outlines.
+AREA_QUERY = '[out:json][timeout:25];area(%d)->.town;nwr["amenity"="school"](area.town);out center;'
 # OpenStreetMap numbers the area of a relation as the relation's id plus this offset.
 AREA_ID_OFFSET = 3_600_000_000
 
@@ -76,6 +79,16 @@ def elements(responses: DataFrame) -> DataFrame:
     return area_answers(responses).selectExpr("area_id", "inline(elements)")
 
 
+def outstanding_requests(geocoded: DataFrame, responses: DataFrame, area_endpoint: str = AREA_ENDPOINT) -> DataFrame:
+    """The ``geocode`` and ``area`` requests that were never captured, and how many locations wait for each."""
+    names = geocoded.where("capture_id IS NULL").selectExpr("'geocode' AS kind", "url", "'' AS request_body", "1L AS location_count")
+    needed = aggregate(geocoded.where("area_id IS NOT NULL"), ["area_id"], "count(*) AS location_count")
+    areas = needed.join(area_captures(responses).select("area_id").distinct(), "area_id", "anti")
+    return names.union(
+        areas.selectExpr("'area'", quote(area_endpoint), f"format_string({quote(AREA_QUERY)}, area_id)", "location_count")
+    )
+
+
 def tag_profile(map_elements: DataFrame, amenity: str = "school") -> DataFrame:
     """Per tag key of the amenity's elements: how often and how widely it is set, and to what."""
     tags = map_elements.where(f"tags['amenity'] = {quote(amenity)}").selectExpr(

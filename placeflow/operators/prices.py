@@ -119,11 +119,11 @@ def _runs_within_slices(good: DataFrame, rules: MenuRules) -> DataFrame:
         "filter(offers, (offer, at) -> at = 0 OR offer.dish != offers[at - 1].dish) AS offers",
     )
     sightings = numbered.selectExpr("* EXCEPT (offers)", "inline(offers)").selectExpr(
-        "*", f"number - row_number() OVER (PARTITION BY {listed(keys)}, dish, price ORDER BY number) AS run"
+        "*", f"number - row_number() OVER (PARTITION BY {listed(keys)}, dish, price ORDER BY number) AS piece"
     )
     return aggregate(
         sightings,
-        [*keys, "dish", "price", "run"],
+        [*keys, "dish", "price", "piece"],
         "min(earlier + number) AS first_number",
         "IF(bool_or(number IN (1, size)), 0, min(earlier + number)) AS inner_piece",
         "count(*) AS captures",

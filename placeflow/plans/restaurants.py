@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import listed, quote, text_array
-from placeflow.operators import enrichment, exports, links, menus, probes, search
+from placeflow.operators import enrichment, exports, links
 from placeflow.operators.menu_items import menu_rows
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.places import QUARANTINE, ingest_archives
@@ -134,16 +134,3 @@ def restaurant_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places got a menu and a link on each platform, by city, by state and overall."""
     return enrichment.coverage(enriched_feed(spark, data_dir))
-
-
-def fetch_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the next crawl's work: the requests that the job needs and that were never captured."""
-    job = Enricher.over(spark, data_dir)
-    places = job.with_rule_pos(job.feed_places()).where("rule_pos IS NULL")
-    requests = enrichment.outstanding_requests(
-        searches=search.with_links(job.search_requests(places), job.link_choices()),
-        sites=menus.with_site_menus(places, job.site_visits(read_menus=False)),
-        probed=probes.latest_probes(job.tables["link_probes"]),
-        captured=job.tables["site_pages"].select("url").distinct(),
-    )
-    return Output.at(spark, output).replace_table("work_list", requests)

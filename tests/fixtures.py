@@ -1,0 +1,33 @@
+"""The fixtures that all tests share."""
+
+import pytest
+
+from placeflow.relational import joins
+from placeflow.session import open_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = open_session("placeflow-tests", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """Make small tables take the paths of large ones: no broadcasts, many partitions, salted keys."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
