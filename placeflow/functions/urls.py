@@ -22,7 +22,8 @@ def form_decode(text: str) -> str:
 
 def percent_decode(text: str) -> str:
     """Like ``form_decode``, but ``+`` stays."""
-    return form_decode(f"replace({text}, '+', '%2B')")
+    decoded = form_decode(f"replace({text}, '+', '%2B')")
+    return f"IF(contains({text}, '%'), {decoded}, {text})"
 
 
 def host(url: str) -> str:

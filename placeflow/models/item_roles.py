@@ -38,18 +38,18 @@ def _labelled_nodes(pages: DataFrame, rules: MenuRules) -> DataFrame:
     A text with no amount within two places of it is an example of ``other``.
     """
     outlined = materialize(
-        with_outline(pages, ["kinds", "texts", "spans"], ANCESTORS).selectExpr(
+        with_outline(pages, ["kinds", "phrases", "spans"], ANCESTORS).selectExpr(
             "*",
             f"filter({rules.items()}, item -> item.ancestor_level <= {rules.ancestors}) AS items",
-            f"transform(texts, text -> regexp_extract(text, r'{ANY_AMOUNT_PATTERN}', 1)) AS amounts",
+            f"transform(phrases, text -> regexp_extract(text, r'{ANY_AMOUNT_PATTERN}', 1)) AS amounts",
         )
     )
     lonely = "transform(amounts, (amount, at) -> array_join(slice(amounts, greatest(at - 1, 1), 5), '') = '')"
     nodes = outlined.selectExpr("*", f"{lonely} AS lonely").selectExpr(
-        "url", "posexplode(arrays_zip(kinds, texts, spans, amounts, lonely)) AS (text_pos, node)"
+        "url", "posexplode(arrays_zip(kinds, phrases, spans, amounts, lonely)) AS (text_pos, node)"
     )
     return nodes.where("node.kinds = 'text'").join(_rule_findings(outlined), ["url", "text_pos"], "left").selectExpr(
-        *("url", "text_pos", "node.spans", "nullif(node.amounts, '') AS amount", "node.texts AS text"),
+        *("url", "text_pos", "node.spans", "nullif(node.amounts, '') AS amount", "node.phrases AS text"),
         *("rule_name", "rule_price", "coalesce(label, IF(node.lonely, 'other', NULL)) AS label"),
     )
 
@@ -57,7 +57,7 @@ def _labelled_nodes(pages: DataFrame, rules: MenuRules) -> DataFrame:
 def _rule_findings(outlined: DataFrame) -> DataFrame:
     """The rule's name and price at each price's position, and the label of each text in a tidy item."""
     found = """transform(items, item -> struct(item,
-        spans[item.text_pos][item.ancestor_level - 1] AS span, texts[item.text_pos] = concat('$', item.price) AS bare))"""
+        spans[item.text_pos][item.ancestor_level - 1] AS span, phrases[item.text_pos] = concat('$', item.price) AS bare))"""
     tidy = f"bare AND span[1] - span[0] <= 2 AND NOT concat(item.item_name, item.description) RLIKE r'{ANY_AMOUNT_PATTERN}'"
     parts = outlined.selectExpr("url", f"inline({found})").selectExpr(
         "*", f"{tidy} AS tidy", f"explode(IF({tidy}, sequence(span[0], span[1]), array(item.text_pos))) AS text_pos"

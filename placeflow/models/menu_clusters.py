@@ -16,14 +16,11 @@ def cluster_pages(page_items: DataFrame, clusters: int = 8, dimensions: int = 1
     many times nor drawn twice as a starting centre.
     """
     dish_words = words("array_join(items.item_name, ' ')")
-    pages = materialize(page_items.selectExpr("url", f"array_sort(array_distinct({dish_words})) AS words")).where("size(words) > 0")
-    menus, menu_count = materialize_counting(aggregate(pages, ["words"], "count(*) AS pages"))
-    if menu_count == 0:
+    pages = materialize(page_items.selectExpr("url", f"array_distinct({dish_words}) AS words")).where("size(words) > 0")
+    pages = HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True).transform(pages)
+    pages = Normalizer(inputCol="present", outputCol="features").transform(pages)
+    points, point_count = materialize_counting(aggregate(pages, ["features"], "count(*) AS pages"))
+    if point_count < 2:
         return pages.selectExpr("url", "size(words) AS word_count", "0 AS cluster_id")
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        present = HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True).transform(rows)
-        return Normalizer(inputCol="present", outputCol="features").transform(present)
-
-    model = KMeans(k=clusters, weightCol="pages", seed=seed, maxIter=15, tol=1e-2).fit(with_features(menus))
-    return model.transform(with_features(pages)).selectExpr("url", "size(words) AS word_count", "prediction AS cluster_id")
+    model = KMeans(k=min(clusters, point_count), weightCol="pages", seed=seed, maxIter=15, tol=1e-2).fit(points)
+    return model.transform(pages).selectExpr("url", "size(words) AS word_count", "prediction AS cluster_id")

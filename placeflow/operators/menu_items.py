@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.prices import may_show_price, price_token
 from placeflow.functions.sql import let
-from placeflow.functions.text import squeeze
 from placeflow.operators.captures import current_pages
 from placeflow.sources.markup import with_outline
 
-ITEM_PARTS = ("texts", "spans")
+ITEM_PARTS = ("phrases", "spans")
 _ITEM_TYPE = "struct<text_pos: int, item_name: string, description: string, price: string, ancestor_level: int>"
 
 
@@ -28,25 +27,24 @@ class MenuRules:
     items_per_menu: int | None = 15
 
     def items(self) -> str:
-        """The array of a page's items, from its ``texts`` and ``spans``.
+        """The array of a page's items, from its ``phrases`` and ``spans``.
 
         For each text with a price, the ancestors are tried from the nearest outwards. The texts of
         an ancestor other than the bare price give the name and, after it, the description.
         """
         item = f"""struct(text_pos, item_name,
-            left({squeeze(f"array_join(slice(others, 2, {self._texts_used - 1}), ' ')")}, {self.description_length})
-                AS description,
+            left(array_join(slice(others, 2, {self._texts_used - 1}), ' '), {self.description_length}) AS description,
             substring(token, 2) AS price, ancestor_level)"""
         attempt = let(
             f"IF(length(item_name) BETWEEN {self.shortest_name} AND {self.longest_name}, {item}, NULL)",
             span="spans[text_pos][ancestor_level - 1]",
             others=self._texts_beside_price(),
-            item_name=squeeze("get(others, 0)"),
+            item_name="get(others, 0)",
         )
         nearest = f"""aggregate(sequence(1, size(spans[text_pos])), CAST(NULL AS {_ITEM_TYPE}),
             (found, ancestor_level) -> coalesce(found, {attempt}))"""
         priced = let(f"IF(token = '', NULL, {nearest})", token=price_token("node"))
-        return f"filter(transform(texts, (node, text_pos) -> IF(contains(node, '$'), {priced}, NULL)), it -> it IS NOT NULL)"
+        return f"filter(transform(phrases, (node, text_pos) -> IF(contains(node, '$'), {priced}, NULL)), it -> it IS NOT NULL)"
 
     def menu(self) -> str:
         """The array of a page's published items: the first few, less repeats of a name and price.
@@ -75,7 +73,7 @@ class MenuRules:
         width, start_width = "span[1] - span[0] + 1", self._texts_used * 3 // 2
 
         def others(count: str) -> str:
-            return f"array_remove(slice(texts, span[0] + 1, {count}), token)"
+            return f"array_remove(slice(phrases, span[0] + 1, {count}), token)"
 
         from_start = let(f"IF(size(start) >= {self._texts_used}, start, {others(width)})", start=others(str(start_width)))
         return f"IF({width} <= {start_width}, {others(width)}, {from_start})"
@@ -89,13 +87,13 @@ def priced_pages(site_pages: DataFrame) -> DataFrame:
 def with_items(pages: DataFrame, rules: MenuRules) -> DataFrame:
     """Replace ``body`` by the array of all its ``items``."""
     outlined = with_outline(pages, ITEM_PARTS, rules.ancestors)
-    return outlined.selectExpr("* EXCEPT (texts, spans)", f"explode(array({rules.items()})) AS items")
+    return outlined.selectExpr("* EXCEPT (phrases, spans)", f"explode(array({rules.items()})) AS items")
 
 
 def with_menu(pages: DataFrame, rules: MenuRules) -> DataFrame:
     """Replace ``body`` by its published ``menu``."""
     outlined = with_outline(pages, ITEM_PARTS, rules.ancestors)
-    return outlined.selectExpr("* EXCEPT (texts, spans)", f"explode(array({rules.menu()})) AS menu")
+    return outlined.selectExpr("* EXCEPT (phrases, spans)", f"explode(array({rules.menu()})) AS menu")
 
 
 def menu_rows(rows: DataFrame, *columns: str) -> DataFrame:

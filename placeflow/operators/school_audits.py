@@ -104,7 +104,7 @@ def stratified_sample(directory: DataFrame, one_in: int = 20) -> DataFrame:
     return drawn.where(f"(draw_pos - 1) * {one_in} < stratum_size").select(*SCHOOL_KEY, *stratum, "stratum_size", "draw_pos")
 
 
-def campuses(mapped: DataFrame, radius_m: float = 200) -> DataFrame:
+def campuses(mapped: DataFrame, radius_m: float = 200, cell_capacity: int = 32) -> DataFrame:
     """Group a location's schools of one name whose positions are chained by steps within the radius."""
     group = ["location_name", "name"]
     position = [*group, "latitude", "longitude"]
@@ -119,7 +119,7 @@ def campuses(mapped: DataFrame, radius_m: float = 200) -> DataFrame:
     namesakes = aggregate(placed, group, "count(*) AS size").where("size > 1").select(*group)
     placed = spread_join(placed, namesakes, group, "semi")
     spots = materialize(aggregate(placed, position, "min(node) AS point_id", "count(*) AS weight"))
-    nearby = within_radius(spots.selectExpr(*position, "point_id AS node"), spots, radius_m, group)
+    nearby = within_radius(spots.selectExpr(*position, "point_id AS node"), spots, radius_m, group, cell_capacity=cell_capacity)
     stacked = spread_join(placed, spots, position, "inner")
     edges = nearby.select("node", "point_id").union(stacked.select("node", "point_id"))
     clustered = with_clusters(rows, edges.toDF("source", "target").where("source != target"), "el_pos")

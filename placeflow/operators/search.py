@@ -67,7 +67,7 @@ def with_candidates(pages: DataFrame, platforms: Sequence[Platform]) -> DataFram
     domains = "|".join(re.escape(platform.domain) for platform in platforms) or "(?!)"
     stop = f'{WHITE_SPACE_CLASS}"<>'
     mention = rf"(https?://(?:www\.)?(?:{domains})/(?=[^{stop}])[^{stop}&]*+)[^{stop}]*+"
-    is_result = f"anchor.class RLIKE r'(?<![^{WHITE_SPACE_CLASS}]){RESULT_CLASS}(?![^{WHITE_SPACE_CLASS}])'"
+    is_result = f"anchor.class = '{RESULT_CLASS}' OR array_contains(split(anchor.class, r'[{WHITE_SPACE_CLASS}]'), '{RESULT_CLASS}')"
     target = urls.unwrap_redirect("href")
     mentioned = pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {quote(mention)}, 1) AS mentions")
     return with_start_tags(mentioned, "a", ["href", "class"]).selectExpr(

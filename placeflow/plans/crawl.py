@@ -12,9 +12,9 @@ from placeflow.functions.sql import listed
 from placeflow.operators import enrichment, maps, menus, probes, search
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.schools import SchoolJob
-from placeflow.sources.tables import Tables
+from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.sources.web import Fetcher
-from placeflow.storage.files import write_parquet
+from placeflow.storage.files import read_parquet, write_parquet
 from placeflow.storage.published import Output
 from placeflow.storage.scratch import materialize
 
@@ -30,6 +30,12 @@ REQUEST_KINDS = {
 }
 
 
+def start_logs(tables: Tables) -> None:
+    """Create the capture logs that do not exist yet, as empty folders of Parquet files."""
+    for name in {log for log, _, _ in REQUEST_KINDS.values()}:
+        write_parquet(read_parquet(tables.spark, SCHEMAS[name]), tables.path(name), "ignore")
+
+
 def restaurant_requests(job: Enricher, places: DataFrame) -> DataFrame:
     """The uncaptured requests that the places need, by ``kind`` and ``url``. Overridden places need none."""
     places = job.with_rule_pos(places).where("rule_pos IS NULL")

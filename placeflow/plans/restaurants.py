@@ -35,12 +35,15 @@ def run_restaurant_job(archives: DataFrame, job: Enricher, output: Output) -> in
     """Ingest and enrich the places of the archives, publish all tables, and return how many there were."""
     with scratch_scope(output.spark):
         enriched, processed = materialize_counting(job.enrich(ingest_archives(archives, output)))
-        tables = result_tables(enriched)
-        output.publish({**tables, MENU_SHEET: tables[MENU_DATA], LINKS_SHEET: tables[ORDERING_LINKS]})
+        _publish(output, result_tables(enriched))
     log.info("Processed %d places into %s", processed, output.folder)
     return processed
 
 
+def _publish(output: Output, tables: dict[Sheet, DataFrame]) -> None:
+    output.publish({**tables, MENU_SHEET: tables[MENU_DATA], LINKS_SHEET: tables[ORDERING_LINKS]})
+
+
 def published_places(read: Callable[[Sheet], DataFrame]) -> DataFrame:
     """Gather the three result tables, as ``read`` returns them, into one row per place."""
     shop = ("place_id", "shop_name")
@@ -68,7 +71,8 @@ class ResumableRun:
     of a place wins as in a single run.
     """
 
-    output: Output
+    spark: SparkSession
+    folder: str
 
     def run(
         self, archives: DataFrame, job: Enricher, archives_per_batch: int, report: Callable[[str], None] = log.info
@@ -76,13 +80,13 @@ class ResumableRun:
         """Work off the unfinished archives, telling ``report`` of each step; return the places added."""
         archives = zip_archives(archives)
         processed, lookups = 0, None
-        with scratch_scope(self.output.spark):
+        with scratch_scope(self.spark):
             while names := self._next_archives(archives, archives_per_batch):
                 lookups = lookups or (materialize(job.checked_links()), materialize(job.site_visits()))
-                batch = Output(self.output.spark, self.output.path(f"batch-{uuid.uuid4().hex}"))
+                batch = Output(self.spark, f"{self.folder}/batch-{uuid.uuid4().hex}")
                 processed += self._write_tables(_named(archives, names), job, lookups, batch)
                 report(f"Wrote the tables for {names[0]} to {names[-1]}")
-                batch.replace_table("archives", batch.spark.sql(f"SELECT explode({text_array(names)}) AS archive_name"))
+                batch.replace_table("archives", self.spark.sql(f"SELECT explode({text_array(names)}) AS archive_name"))
                 report(f"Finished {len(names)} archives")
         return processed
 
@@ -90,13 +94,17 @@ class ResumableRun:
         """The rows of one result table from all finished batches."""
         return sheet.with_columns(self._finished(sheet.name, sheet.schema))
 
+    def publish(self, output: Output) -> None:
+        """Publish the finished batches as the same tables that a single run gives."""
+        _publish(output, {sheet: self.read(sheet) for sheet in (MENU_DATA, ORDERING_LINKS, MISSING_REPORT)})
+
     def _next_archives(self, archives: DataFrame, count: int) -> list[str]:
         done = self._finished("archives", "archive_name string")
         pending = archives.select("archive_name").join(done, "archive_name", "anti")
         return [row.archive_name for row in pending.orderBy("archive_name").take(count)]
 
     def _write_tables(self, archives: DataFrame, job: Enricher, lookups: tuple[DataFrame, DataFrame], batch: Output) -> int:
-        with scratch_scope(batch.spark):
+        with scratch_scope(self.spark):
             listings = materialize(exports.read_listings(archives))
             batch.replace_table(QUARANTINE, exports.rejects(listings))
             new = exports.unique_places(listings).join(self._finished("places", "place_id string"), "place_id", "anti")
@@ -105,8 +113,8 @@ class ResumableRun:
         return processed
 
     def _finished(self, table: str, schema: str) -> DataFrame:
-        records = finished_folders(self.output.spark, self.output.folder, "batch-*/archives")
-        return read_parquet(self.output.spark, schema, *(path.removesuffix("archives") + table for path in records))
+        records = finished_folders(self.spark, self.folder, "batch-*/archives")
+        return read_parquet(self.spark, schema, *(path.removesuffix("archives") + table for path in records))
 
 
 def _named(archives: DataFrame, names: list[str]) -> DataFrame:

@@ -43,7 +43,7 @@ class SchoolJob:
     def publish(self, output: Output, quota: int | None = SCHOOLS_PER_LOCATION) -> DataFrame:
         """Publish the directory and the report from one pass over the map; count rows loaded and saved."""
         curated = {SCHOOLS: self.tables["curated_schools"], MISSING_DATA_REPORT: self.tables["curated_report"]}
-        output.protect([file for rows in curated.values() for file in rows.inputFiles()], curated)
+        output.protect(curated.values(), curated)
         with scratch_scope(self.tables.spark):
             mapped = materialize(schools.candidates(self.located(quota), keep_empty=True))
             # Both are computed before either is replaced, so bad input leaves the last output alone.

@@ -1,9 +1,9 @@
 """HTML bodies as arrays of text nodes, anchors and start tags.
 
 This is the only step of page processing that leaves the JVM, because nesting needs a stack. It
-decides nothing about menus or links. Tags are cut out by one linear-time pattern, not by
-``html.parser``, which is several times slower and reads broken pages differently from one Python
-release to the next.
+decides nothing about menus or links. Arrow cuts a whole batch of pages into tags and texts, and
+Python sees only the distinct tags and the badly nested ones. ``html.parser`` would be many times
+slower, and reads broken pages differently from one Python release to the next.
 
 Nesting follows the tags as written: void and self-closed elements close at once, an end tag
 closes the nearest open element of its name with all that is inside, and a stray end tag closes
@@ -11,126 +11,221 @@ nothing. No element is implied or closed early.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from placeflow.functions.text import WHITE_SPACE, WHITE_SPACE_CLASS
+
 # The elements that never have content.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
-_TEXT_AND_MARKUP = re.compile(
-    rf"""
-    (?P<text>(?:[^<]++|<(?![a-zA-Z!?]|/[a-zA-Z]))*+)
-    (?: <(?P<raw>(?i:script|style))(?=[\s/>]){_ATTRIBUTES}>(?P<content>.*?)(?:</(?i:(?P=raw))\s*+>|\Z)
-      | <(?P<tag>/?[a-zA-Z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<self_closed>/?)>
-      | <!--(?P<comment>.*?)(?:-->|\Z)
-      | <[!?][^>]*+>
-      | (?P<cut_tag><.*)
-      | \Z
-    )""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+_BYTES_PER_SLICE = 1 << 20
+_DOCUMENT = 1
+_TO_TAG_END = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))*>"""
+# The slash of <a href=/menu/> belongs to the address and closes nothing.
+_TO_SELF_CLOSE = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*\s))*/>"""
+# Comments, scripts and styles, each with a group for its raw content.
+_WRAPPED = "(?is)" + "|".join(
+    [
+        r"<!--(.*?)(?:-->|\z)",
+        rf"<(?:script|style)(?:/>|[\s/]{_TO_SELF_CLOSE})",
+        *(rf"<{name}(?:>|[\s/]{_TO_TAG_END})(.*?)(?:</{name}\s*>|\z)" for name in ("script", "style")),
+    ]
 )
+_MARKUP = rf"{_WRAPPED}|</?[a-z][^\s/>]*{_TO_TAG_END}|<[!?][^>]*>"
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
-_TEXTS = pa.list_(pa.string())
-_OUTLINE = {
-    "texts": _TEXTS,
-    "kinds": _TEXTS,
-    "tags": _TEXTS,
-    "spans": pa.list_(pa.list_(pa.list_(pa.int32()))),
-    "anchors": pa.list_(pa.struct([("href", pa.string()), ("anchor_text", pa.string()), ("classes", _TEXTS)])),
-}
-
 
 def with_outline(pages: DataFrame, parts: Sequence[str], ancestors: int = 3) -> DataFrame:
     """Replace ``body`` by the named parts of its outline, each an array in document order.
 
-    ``texts``: the stripped, non-empty text nodes. For each of them, ``kinds``: ``text``, ``comment``,
-    ``script`` or ``style``; ``tags``: the name of its parent; ``spans``: the first and last position
-    of the texts inside each of its nearest ``ancestors``, the document being the outermost.
-    ``anchors``: the ``href``, visible ``anchor_text`` and ``classes`` of every ``a`` element.
+    ``texts``: the stripped, non-empty text nodes; ``phrases``: the same with white space squeezed.
+    For each of them, ``kinds``: ``text``, ``comment``, ``script`` or ``style``; ``spans``: the first
+    and last position of the texts inside each of its nearest ``ancestors``, the document being the
+    outermost. ``anchors``: the ``href``, visible ``anchor_text`` and ``classes`` of every ``a``.
     """
-    return _replace_body(pages, {part: _OUTLINE[part] for part in parts}, partial(outline, ancestors=ancestors))
+    return _replace_body(pages, lambda outline: {part: getattr(outline, part)() for part in parts}, ancestors)
 
 
 def with_start_tags(pages: DataFrame, tag: str, attributes: Sequence[str]) -> DataFrame:
     """Replace ``body`` by ``start_tags``: the given attributes of each such element, null if absent."""
-    tag_type = pa.struct([(name, pa.string()) for name in attributes])
-    return _replace_body(pages, {"start_tags": pa.list_(tag_type)}, lambda html: {"start_tags": start_tags(html, tag)})
+    return _replace_body(pages, lambda outline: {"start_tags": outline.start_tags(tag, attributes)})
+
 
+def _replace_body(pages: DataFrame, extract: Callable[["Outline"], dict], ancestors: int = 3) -> DataFrame:
+    def parse(bodies: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch(extract(Outline(bodies, ancestors)))
 
-def _replace_body(pages: DataFrame, columns: Mapping[str, pa.DataType], parse: Callable[[str], dict]) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Short slices keep few Python objects alive, which spares memory and the garbage collector.
-        for part in (batch.slice(start, 500) for batch in batches for start in range(0, batch.num_rows, 500)):
-            parsed = [parse(body or "") for body in part["body"].to_pylist()]
-            part = part.drop_columns("body")
-            for name, data_type in columns.items():
-                part = part.append_column(name, pa.array([page[name] for page in parsed], data_type))
-            yield part
-
-    kept = [field for field in pages.schema if field.name != "body"]
-    return pages.mapInArrow(parse_batches, StructType([*kept, *from_arrow_schema(pa.schema(columns))]))
-
-
-def start_tags(html: str, tag: str) -> list[dict[str, str]]:
-    """The attributes of every element of that name outside comments, scripts and styles."""
-    tokens = _TEXT_AND_MARKUP.findall(html)
-    return [_attributes(attributes) for _, _, _, name, attributes, _, _, _ in tokens if name.lower() == tag]
-
-
-def outline(html: str, ancestors: int = 3) -> dict[str, list]:
-    """The parts that ``with_outline`` describes, for one page."""
-    texts, kinds, tags, spans = [], [], [], []
-    visible, anchors, open_anchors = [], [], []
-    open_tags, open_spans = [""], [[0, 0]]
-    nearest = slice(None, -ancestors - 1, -1)
-
-    def add(kind: str, text: str) -> None:
-        if text := text.strip():
-            texts.append(text)
-            kinds.append(kind)
-            tags.append(open_tags[-1])
-            spans.append(open_spans[nearest])
-
-    def close(name: str) -> None:
-        closed = None
-        while closed != name:
-            closed = open_tags.pop()
-            open_spans.pop()[1] = len(texts) - 1
-            if closed == "a":
-                anchor, start = open_anchors.pop()
-                anchor["anchor_text"] = " ".join("".join(visible[start:]).split())
-
-    for text, raw, content, tag, attributes, self_closed, comment, cut_tag in _TEXT_AND_MARKUP.findall(html):
-        if text or cut_tag:
-            visible.append(unescape(text + cut_tag))
-            add("text", visible[-1])
-        name = (tag or raw).lower()
-        if not name:
-            add("comment", comment)
-        elif name[0] == "/":
-            if (name := name[1:]) == open_tags[-1] or name in open_tags:
-                close(name)
-        elif name not in VOID_ELEMENTS:
-            open_tags.append(name)
-            open_spans.append([len(texts), 0])
-            if name == "a":
-                values = _attributes(attributes)
-                anchors.append({"href": values.get("href"), "classes": values.get("class", "").split()})
-                open_anchors.append((anchors[-1], len(visible)))
-            if raw or self_closed:
-                add(name, content)
-                close(name)
-    close("")
-    return {"texts": texts, "kinds": kinds, "tags": tags, "spans": spans, "anchors": anchors}
-
-
-def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in _ATTRIBUTE.findall(source)}
+        for batch in batches:
+            step = batch.num_rows * _BYTES_PER_SLICE // (batch.nbytes + 1) + 1
+            for part in (batch.slice(start, step) for start in range(0, batch.num_rows, step)):
+                kept, added = part.drop_columns("body"), parse(part["body"])
+                yield pa.record_batch([*kept.columns, *added.columns], schema=pa.schema([*kept.schema, *added.schema]))
+
+    added_fields = from_arrow_schema(parse(pa.array([""])).schema)
+    schema = StructType([*(field for field in pages.schema if field.name != "body"), *added_fields])
+    return pages.selectExpr("* EXCEPT (body)", "make_valid_utf8(body) AS body").mapInArrow(parse_batches, schema)
+
+
+class Outline:
+    """A batch of pages as one sequence of tokens, each a piece of markup with the text after it.
+
+    Every page starts with an empty piece of markup, which stands for the document. A comment,
+    script or style is one piece, content included. Elements are known by the number of their token.
+    """
+
+    def __init__(self, bodies: pa.Array, ancestors: int = 3):
+        cut = b"\xff"
+        marked = pc.replace_substring_regex(bodies.fill_null("").cast(pa.binary()), _MARKUP, cut + rb"\0" + cut)
+        pieces = pc.split_pattern(pc.binary_join_element_wise(b"", marked, cut), cut)
+        flat = pieces.flatten().view(pa.string())
+        markup = flat.take(np.arange(0, len(flat), 2)).dictionary_encode()
+        names = pc.extract_regex(markup.dictionary, r"^<?(?P<name>!--|[!?]|/?[^\s/>]*)").field("name")
+        self._ancestors = ancestors
+        self._page_starts = pieces.offsets.to_numpy() // 2
+        self._raw_texts = flat.take(np.arange(1, len(flat), 2))
+        self._distinct, self._names, self._tokens = markup.dictionary, pc.ascii_lower(names), markup.indices.to_numpy()
+
+    def texts(self) -> pa.Array:
+        return self._by_page(self._node_slots // 2, self._slots.take(self._node_slots))
+
+    def phrases(self) -> pa.Array:
+        return self._by_page(self._node_slots // 2, _squeeze(self._slots.take(self._node_slots)))
+
+    def kinds(self) -> pa.Array:
+        tokens, is_text = np.divmod(self._node_slots, 2)
+        wrappers = pc.replace_substring(self._names, "!--", "comment").take(self._tokens[tokens])
+        return self._by_page(tokens, pc.if_else(is_text == 1, "text", wrappers))
+
+    def spans(self) -> pa.Array:
+        innermost, ends = self._nesting
+        parents = np.roll(innermost, 1)
+        parents[self._page_starts[:-1]] = -1
+        tokens, is_text = np.divmod(self._node_slots, 2)
+        is_raw = self._named("script", "style")
+        lineage = [np.where((is_text == 0) & is_raw[tokens], tokens, innermost[tokens])]
+        while len(lineage) < self._ancestors:
+            lineage.append(np.where(lineage[-1] < 0, -1, parents[lineage[-1]]))
+        elements = np.stack(lineage, axis=1)
+        counts, elements = (elements >= 0).sum(axis=1), elements[elements >= 0]
+        nodes_before = _offsets(np.bincount(tokens, minlength=len(self._tokens)))
+        page_base = np.repeat(nodes_before[self._page_starts[:-1]], np.diff(self._page_starts))[elements]
+        first = nodes_before[elements]
+        last = np.where(is_raw[elements], first, nodes_before[ends[elements]] - 1)
+        bounds = np.stack([first - page_base, last - page_base], axis=1)
+        pairs = pa.ListArray.from_arrays(np.arange(0, bounds.size + 1, 2), bounds.ravel())
+        return self._by_page(tokens, pa.ListArray.from_arrays(_offsets(counts), pairs))
+
+    def anchors(self) -> pa.Array:
+        tokens, (hrefs, classes) = self._attributes("a", ["href", "class"])
+        sizes = self._nesting[1][tokens] - tokens
+        inside = pa.ListViewArray.from_arrays(tokens, sizes * (self._nesting[0][tokens] == tokens), self._decoded)
+        joined = pc.binary_join(pa.ListArray.from_arrays(_offsets(inside.sizes.to_numpy()), inside.flatten()), "")
+        words = pa.array([(names or "").split() for names in classes.to_pylist()], pa.list_(pa.string()))
+        fields = {"href": hrefs, "anchor_text": _squeeze(pc.utf8_trim(joined, WHITE_SPACE)), "classes": words}
+        return self._by_page(tokens, pa.record_batch(fields).to_struct_array())
+
+    def start_tags(self, tag: str, attributes: Sequence[str]) -> pa.Array:
+        tokens, values = self._attributes(tag, attributes)
+        return self._by_page(tokens, pa.StructArray.from_arrays(values, list(attributes)))
+
+    def _by_page(self, tokens: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(np.searchsorted(tokens, self._page_starts), values)
+
+    def _named(self, *names: str) -> np.ndarray:
+        return pc.is_in(self._names, pa.array(names)).to_numpy(zero_copy_only=False)[self._tokens]
+
+    def _attributes(self, tag: str, attributes: Sequence[str]) -> tuple[np.ndarray, list[pa.Array]]:
+        tokens = np.flatnonzero(self._named(tag))
+        distinct, uses = np.unique(self._tokens[tokens], return_inverse=True)
+        found = [
+            {name.lower(): _decode("".join(value)) for name, *value in _ATTRIBUTE.findall(markup[len(tag) + 1 : -1])}
+            for markup in self._distinct.take(distinct).to_pylist()
+        ]
+        return tokens, [pa.array([each.get(name) for each in found], pa.string()).take(uses) for name in attributes]
+
+    @cached_property
+    def _decoded(self) -> pa.Array:
+        escaped = pc.match_substring(self._raw_texts, "&")
+        texts = self._raw_texts.filter(escaped).dictionary_encode()
+        decoded = pa.array(map(_decode, texts.dictionary.to_pylist()), pa.string())
+        return pc.replace_with_mask(self._raw_texts, escaped, decoded.take(texts.indices))
+
+    @cached_property
+    def _slots(self) -> pa.Array:
+        """Two stripped texts per token: the one inside its markup, if any, and the one after it."""
+        wrappers = pc.if_else(pc.is_in(self._names, pa.array(["!--", "script", "style"])), self._distinct, "")
+        texts = pa.concat_arrays([pc.replace_substring_regex(wrappers, _WRAPPED, r"\1\2\3"), self._decoded])
+        order = np.stack([self._tokens, np.arange(len(wrappers), len(texts))], axis=1).ravel()
+        return pc.utf8_trim(texts, WHITE_SPACE).take(order)
+
+    @cached_property
+    def _node_slots(self) -> np.ndarray:
+        return np.flatnonzero(pc.binary_length(self._slots).to_numpy())
+
+    @cached_property
+    def _nesting(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the innermost element open after it, and the token before which it ends."""
+        numbers = {"": _DOCUMENT}
+        self_closed = pc.match_substring_regex(self._distinct, rf"^<{_TO_SELF_CLOSE}\z").to_pylist()
+
+        def code(name: str, closed: bool) -> int:
+            if name.startswith("/"):
+                return -numbers.setdefault(name[1:], len(numbers) + 1)
+            opens = not (closed or name in VOID_ELEMENTS or name in ("script", "style", "!--", "!", "?"))
+            return numbers.setdefault(name, len(numbers) + 1) if opens else 0
+
+        codes = np.array(list(map(code, self._names.to_pylist(), self_closed)))[self._tokens]
+        opens, ends = codes > 0, _match_end_tags(codes)
+        depths = np.cumsum(opens - np.bincount(ends[opens])[:-1])
+        # The innermost element is the last one opened at the same depth.
+        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        innermost = np.empty_like(ends)
+        innermost[by_depth] = by_depth[np.maximum.accumulate(np.arange(len(codes)) * opens[by_depth])]
+        return innermost, ends
+
+
+def _match_end_tags(codes: np.ndarray) -> np.ndarray:
+    """Where each element ends. A positive code opens an element, and its negative closes one.
+
+    A start tag directly before its end tag matches it whatever surrounds them. Such pairs are
+    peeled off in bulk, which leaves little but the badly nested tags for the stack.
+    """
+    ends, tags = np.arange(1, len(codes) + 1), np.flatnonzero(codes)
+    while 50 * len(pairs := np.flatnonzero(np.maximum(codes[tags[:-1]], 0) == -codes[tags[1:]])) > len(tags):
+        ends[tags[pairs]] = tags[pairs + 1]
+        tags = np.delete(tags, [pairs, pairs + 1])
+    elements, awaited = [], []
+    for token, code in [*zip(tags.tolist(), codes[tags].tolist()), (len(codes), _DOCUMENT)]:
+        closing = -code if code == _DOCUMENT else code
+        if closing < 0 and closing in reversed(awaited):
+            ends[elements.pop()] = token
+            while awaited.pop() != closing:
+                ends[elements.pop()] = token
+        if code > 0:
+            elements.append(token)
+            awaited.append(-code)
+    return ends
+
+
+def _decode(text: str) -> str:
+    """Undo character escapes. Most texts have only ``&amp;``, which needs no pattern."""
+    return text.replace("&amp;", "&") if text.count("&") == text.count("&amp;") else unescape(text)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+
+
+def _squeeze(texts: pa.Array) -> pa.Array:
+    other_space = WHITE_SPACE.replace(" ", "")
+    return pc.replace_substring_regex(texts, f"[{WHITE_SPACE_CLASS}]{{2,}}|[{other_space}]", " ")

@@ -1,5 +1,6 @@
 """Hand-kept sheets, saved as CSV files with whatever columns their keepers left in them."""
 
+import csv
 from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
@@ -26,23 +27,27 @@ def load_sheet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     if not exists(spark, path):
         return nothing
     layouts = _files_by_first_line(spark, path)
-    in_order = sorted(file for files in layouts for file in files)
-    return reduce(DataFrame.unionByName, (_load_layout(spark, files, in_order, sheet) for files in layouts), nothing)
+    in_order = sorted(file for files in layouts.values() for file in files)
+    parts = (_load_layout(spark, first_line, files, in_order, sheet) for first_line, files in layouts.items())
+    return reduce(DataFrame.unionByName, parts, nothing)
 
 
-def _files_by_first_line(spark: SparkSession, path: str) -> list[list[str]]:
+def _files_by_first_line(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Spark binds all files of one read to the header of the first, so each layout needs its own read."""
     lines = spark.read.text(literal_path(path)).where("_metadata.file_block_start = 0 AND value != ''")
     numbered = lines.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value")
     layouts = defaultdict(list)
     for row in first_per_key(numbered, ["file"], ["line"]).collect():
         layouts[row.value].append(row.file)
-    return list(layouts.values())
+    return layouts
 
 
-def _load_layout(spark: SparkSession, files: list[str], in_order: list[str], sheet: Sheet) -> DataFrame:
+def _load_layout(spark: SparkSession, first_line: str, files: list[str], in_order: list[str], sheet: Sheet) -> DataFrame:
     paths = [literal_path(unquote(file)) for file in files]
-    headers = list(spark.read.options(**CSV_OPTIONS).csv(paths[0], header=False).first() or ())
+    if first_line.count('"') % 2:
+        headers = spark.read.options(**CSV_OPTIONS).csv(paths[0], header=False).first()
+    else:
+        headers = next(csv.reader([first_line]))
     if sheet.headers.keys().isdisjoint(headers):
         raise ValueError(f"{files[0]} has none of the headers of {sheet.name}.")
     cells = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", columnPruning="false").csv(

@@ -43,12 +43,7 @@ def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) ->
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
-def overlaps(spark: SparkSession, path: str, other: str) -> bool:
-    """Whether the paths are the same or one lies inside the other."""
-    first, second = (_qualified(spark, each) + "/" for each in (path, other))
-    return first.startswith(second) or second.startswith(first)
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
     file_system, target = locate(spark, path)
     return file_system.makeQualified(target).toString().rstrip("/")

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.storage.files import literal_path, overlaps, read_parquet, write_parquet
+from placeflow.storage.files import literal_path, qualified, read_parquet, write_parquet
 from placeflow.storage.scratch import new_folder
 
 # RFC 4180 quoting, with line breaks and outer white space kept inside cells.
@@ -55,13 +56,12 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def protect(self, inputs: Iterable[str], sheets: Iterable[Sheet]) -> None:
-        """Refuse to go on if publishing the sheets would overwrite one of the input paths."""
-        targets = [self.path(sheet.name) for sheet in sheets]
-        for source in inputs:
-            for target in targets:
-                if overlaps(self.spark, source, target):
-                    raise ValueError(f"Publishing {target} would overwrite the input {source}.")
+    def protect(self, inputs: Iterable[DataFrame], sheets: Iterable[Sheet]) -> None:
+        """Refuse to go on if publishing the sheets would overwrite a file of the inputs."""
+        targets = tuple(qualified(self.spark, self.path(sheet.name)) + "/" for sheet in sheets)
+        for file in (unquote(file) for rows in inputs for file in rows.inputFiles()):
+            if file.replace(":///", ":/", 1).startswith(targets):
+                raise ValueError(f"Publishing in {self.folder} would overwrite the input {file}.")
 
     def publish(self, tables: Mapping[Sheet, DataFrame]) -> None:
         """Replace the given sheets, side by side. Any failed write raises."""
@@ -81,6 +81,7 @@ class Output:
     def read_as_stored(self, sheet: Sheet, schema: str | None = None) -> DataFrame:
         """A published sheet under the headers found in its files."""
         path = literal_path(self.path(sheet.name))
+        schema = schema or self.spark.read.load(path, self.file_format, header=True).schema
         return self.spark.read.load(path, self.file_format, schema, **FORMATS[self.file_format])
 
     def replace_sheet(self, sheet: Sheet, rows: DataFrame) -> DataFrame:

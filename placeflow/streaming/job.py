@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placeflow.relational.keyed import last_per_key
+from placeflow.session import task_count, with_defaults
 from placeflow.storage.scratch import scratch_scope
 from placeflow.storage.versioned import VersionedTable
 
@@ -28,12 +29,17 @@ class StreamJob(ABC):
         """Run a batch at the interval ``every``; without one, work off what has arrived and stop."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_in_scope)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        with with_defaults(self.spark, self.settings()):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Work off what has arrived and wait for the end."""
         self.start(*streams).awaitTermination()
 
+    def settings(self) -> dict[str, str]:
+        """Settings for this query alone. Left to itself, Spark looks up each new file in a task of its own."""
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose batches are applied."""
         return stream

@@ -4,6 +4,8 @@ import pytest
 
 from placeflow.relational import joins
 from placeflow.session import open_session
+from tests.odd_rows import write_odd_rows
+from tests.support import data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,13 +23,41 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_rows(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request):
+    """The sample tables as they are, and the hand-built odd rows on the paths that large tables take."""
+    if request.param == "odd":
+        request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, many partitions, salted keys."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)

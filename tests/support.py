@@ -10,6 +10,8 @@ from functools import cache
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,7 @@ from placeflow.sources.tables import SCHEMAS
 from tests.plain.restaurants import Plain
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 plain = cache(Plain)
 
