@@ -28,3 +28,12 @@ def let(body: str, /, **values: str) -> str:
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body
+
+
+def once(*columns: str) -> str:
+    """A select item that adds the columns and keeps the optimizer from computing them again.
+
+    Filters, including the ones Spark infers, are pushed below a projection by copying its
+    expressions into them. They stop at a generator, so costly columns come out of a one-row one.
+    """
+    return f"inline(array(struct({listed(columns)})))"

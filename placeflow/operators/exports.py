@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from placeflow.functions.sql import listed, quote
+from placeflow.functions.sql import listed, once
 from placeflow.functions.text import clean_field
 from placeflow.operators.places import IS_LISTED, PLACE_COLUMNS
 from placeflow.relational.keyed import aggregate, first_per_key
-from placeflow.sources.archives import parse_members, unpack, zip_archives
+from placeflow.sources.archives import check_members, read_members, zip_archives
 
 # The texts that give a header its role, in order of precedence and in the order of PLACE_COLUMNS.
 ROLE_KEYWORDS = {
@@ -20,11 +20,19 @@ ROLE_KEYWORDS = {
 ROLE_POSITIONS = tuple(f"{role}_pos" for role in ROLE_KEYWORDS)
 SOURCE_ORDER = ("archive_name", "member_name", "record_pos")
 
+_VERDICT = (
+    "archive_name",
+    "member_name",
+    """CASE WHEN kind IS NULL THEN 'corrupt_archive' WHEN error IS NOT NULL THEN 'unparsable_member'
+        WHEN NOT accepted THEN 'missing_required_columns' END AS reason""",
+    "IF(accepted, NULL, coalesce(error, concat('No id or no name among the headers ', to_json(headers)))) AS detail",
+)
+
 
 def records(archives: DataFrame, kind: str) -> DataFrame:
     """One row per record of the ``csv`` or ``json`` members, with one cell per header."""
-    groups = parse_members(unpack(archives).where(f"kind = {quote(kind)}"))
-    return groups.selectExpr("* EXCEPT (records)", "posexplode(records) AS (pos, cells)").selectExpr(
+    pieces = read_members(archives, (kind,))
+    return pieces.selectExpr("* EXCEPT (records)", "posexplode(records) AS (pos, cells)").selectExpr(
         "archive_name",
         "member_name",
         "first_pos + pos AS record_pos",
@@ -33,7 +41,7 @@ def records(archives: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def with_roles(groups: DataFrame) -> DataFrame:
+def with_roles(pieces: DataFrame) -> DataFrame:
     """Add the position of each role among the ``headers``, and whether the member is ``accepted``.
 
     A header takes the first role whose keyword it contains, and of several headers with one role
@@ -46,23 +54,25 @@ def with_roles(groups: DataFrame) -> DataFrame:
         f"int(size(headers) - nullif(array_position(roles_backwards, '{role}'), 0)) AS {role}_pos" for role in ROLE_KEYWORDS
     )
     return (
-        groups.selectExpr("*", f"reverse(transform(headers, header -> CASE {cases} END)) AS roles_backwards")
-        .selectExpr("* EXCEPT (roles_backwards)", *positions)
+        pieces.selectExpr("*", f"reverse(transform(headers, header -> CASE {cases} END)) AS roles_backwards")
+        .selectExpr("* EXCEPT (roles_backwards)", once(*positions))
         .selectExpr("*", "id_pos IS NOT NULL AND name_pos IS NOT NULL AS accepted")
     )
 
 
+def judge_members(archives: DataFrame) -> DataFrame:
+    """Each member and corrupt archive with the ``reason`` to skip it, if any. No records are read out."""
+    return with_roles(check_members(archives)).selectExpr(*_VERDICT)
+
+
 def read_listings(archives: DataFrame) -> DataFrame:
-    """Groups of cleaned ``listings`` per member, or the ``reason`` why a member or archive has none."""
+    """The cleaned ``listings`` of each piece, or the ``reason`` why a member or archive has none."""
     fields = listed(
         f"{clean_field(f'get(cells, {position})')} AS {column}" for position, column in zip(ROLE_POSITIONS, PLACE_COLUMNS)
     )
-    reason = """CASE WHEN kind IS NULL THEN 'corrupt_archive' WHEN error IS NOT NULL THEN 'unparsable_member'
-        WHEN NOT accepted THEN 'missing_required_columns' END"""
-    return with_roles(parse_members(unpack(archives))).selectExpr(
-        *("archive_name", "member_name", "first_pos"),
-        f"{reason} AS reason",
-        "IF(accepted, NULL, coalesce(error, concat('No id or no name among the headers ', to_json(headers)))) AS detail",
+    return with_roles(read_members(archives)).selectExpr(
+        *_VERDICT,
+        "first_pos",
         f"IF(accepted, transform(records, cells -> struct({fields})), array()) AS listings",
     )
 
@@ -80,9 +90,9 @@ def first_by_source(places: DataFrame) -> DataFrame:
     return first_per_key(places, ["place_id"], SOURCE_ORDER).selectExpr(*PLACE_COLUMNS, *SOURCE_ORDER)
 
 
-def rejects(listings: DataFrame) -> DataFrame:
-    """The archives and members that were skipped, and why."""
-    return listings.where("reason IS NOT NULL").select("archive_name", "member_name", "reason", "detail")
+def rejects(judged: DataFrame) -> DataFrame:
+    """The archives and members that are skipped, from ``judge_members`` or ``read_listings``."""
+    return judged.where("reason IS NOT NULL").select("archive_name", "member_name", "reason", "detail")
 
 
 def reconcile(archives: DataFrame, listings: DataFrame) -> DataFrame:

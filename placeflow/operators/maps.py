@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from placeflow.functions.sql import let, quote
+from placeflow.functions.sql import once, quote
 from placeflow.functions.strict_json import parse_whole
 from placeflow.operators.captures import CAPTURE_ORDER, latest, timeline
 from placeflow.relational.keyed import aggregate
@@ -33,7 +33,7 @@ def geocoder_answers(responses: DataFrame) -> DataFrame:
     """The latest answer per geocoder ``url``: whether it is usable, and its first candidate's area."""
     answers = latest(responses.where("http_method = 'GET'").selectExpr("url", *CAPTURE_ORDER, _ANSWER))
     osm_id = r"regexp_extract(from_json(get(candidates, 0), 'osm_id string').osm_id, r'^[0-9]{1,18}\z', 0)"
-    return answers.selectExpr("* EXCEPT (body)", f"{parse_whole('body', 'array<string>')} AS candidates").selectExpr(
+    return answers.selectExpr("* EXCEPT (body)", once(f"{parse_whole('body', 'array<string>')} AS candidates")).selectExpr(
         "* EXCEPT (candidates)",
         "candidates IS NOT NULL AS geocode_usable",
         f"try_cast({osm_id} AS bigint) + {AREA_ID_OFFSET} AS area_id",
@@ -52,31 +52,35 @@ def area_captures(responses: DataFrame) -> DataFrame:
     return posts.where("area_id IS NOT NULL")
 
 
-def with_elements(captures: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``area_usable`` and the array of its ``elements``, null if it has none."""
-    element = let(
-        """struct(el_pos, json.type AS el_type, try_cast(json.id AS bigint) AS el_id,
-            try_cast(coalesce(json.lat, json.center.lat) AS double) AS latitude,
-            try_cast(coalesce(json.lon, json.center.lon) AS double) AS longitude,
-            coalesce(json.tags, map()) AS tags)""",
-        json=f"from_json(entry, '{_ELEMENT_JSON}')",
+def with_entries(captures: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``area_usable`` and its elements' JSON texts as ``entries``, null if it has none."""
+    answer = parse_whole("body", "struct<elements: array<string>>")
+    return captures.selectExpr("* EXCEPT (body)", once(f"{answer} AS answer")).selectExpr(
+        "* EXCEPT (answer)", "answer IS NOT NULL AS area_usable", "answer.elements AS entries"
     )
-    parsed = let(
-        f"""struct(answer IS NOT NULL AS area_usable,
-            transform(answer.elements, (entry, el_pos) -> {element}) AS elements)""",
-        answer=parse_whole("body", "struct<elements: array<string>>"),
-    )
-    return captures.selectExpr("* EXCEPT (body)", f"inline(array({parsed}))")
 
 
 def area_answers(responses: DataFrame) -> DataFrame:
-    """The latest answer of each area, parsed."""
-    return with_elements(latest(area_captures(responses), ["area_id"]))
-
-
-def elements(responses: DataFrame) -> DataFrame:
-    """One row per element of each area's latest answer, with its ``tags`` as a map."""
-    return area_answers(responses).selectExpr("area_id", "inline(elements)")
+    """The latest answer of each area, cut into entries."""
+    return with_entries(latest(area_captures(responses), ["area_id"]))
+
+
+def elements(answers: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """One row per entry, with its ``tags`` as a map. With ``keep_empty``, a null ``el_pos`` stands for none.
+
+    The answer for a large city is a single cell. Its entries are dealt out before they are parsed,
+    so that it occupies one task only for as long as it takes to cut it up.
+    """
+    generator = "posexplode_outer" if keep_empty else "posexplode"
+    entries = answers.selectExpr("* EXCEPT (entries)", f"{generator}(entries) AS (el_pos, entry)").hint("rebalance")
+    return entries.selectExpr("* EXCEPT (entry)", once(f"from_json(entry, '{_ELEMENT_JSON}') AS json")).selectExpr(
+        "* EXCEPT (json)",
+        "json.type AS el_type",
+        "try_cast(json.id AS bigint) AS el_id",
+        "try_cast(coalesce(json.lat, json.center.lat) AS double) AS latitude",
+        "try_cast(coalesce(json.lon, json.center.lon) AS double) AS longitude",
+        "coalesce(json.tags, map()) AS tags",
+    )
 
 
 def outstanding_requests(geocoded: DataFrame, responses: DataFrame, area_endpoint: str = AREA_ENDPOINT) -> DataFrame:
@@ -112,13 +116,13 @@ def tag_profile(map_elements: DataFrame, amenity: str = "school") -> DataFrame:
 
 def element_changes(responses: DataFrame) -> DataFrame:
     """The elements added, removed or retagged from each usable capture of an area to the next."""
-    captures = materialize(with_elements(area_captures(responses)).where("elements IS NOT NULL"))
+    captures = materialize(with_entries(area_captures(responses)).where("entries IS NOT NULL"))
     history = captures.select("area_id", *CAPTURE_ORDER).distinct()
     steps = with_previous(history, timeline("area_id"), "capture_id", "earlier_id").where("earlier_id IS NOT NULL")
     sides = steps.selectExpr("area_id", *CAPTURE_ORDER, "stack(2, earlier_id, false, capture_id, true) AS (side, later)")
-    listings = sides.join(captures.selectExpr("capture_id AS side", "elements"), "side")
+    listings = sides.join(captures.selectExpr("capture_id AS side", "entries"), "side")
     compared = aggregate(
-        listings.selectExpr("* EXCEPT (elements)", "inline(elements)").where("el_type IS NOT NULL AND el_id IS NOT NULL"),
+        elements(listings).where("el_type IS NOT NULL AND el_id IS NOT NULL"),
         ["capture_id", "el_type", "el_id", "area_id", "fetched_at"],
         "min_by(map_entries(tags), IF(later, NULL, el_pos)) AS old",
         "min_by(map_entries(tags), IF(later, el_pos, NULL)) AS new",

@@ -6,7 +6,16 @@ from placeflow.functions.geo import usable_position
 from placeflow.functions.sql import listed, text_array
 from placeflow.functions.text import strip
 from placeflow.functions.urls import with_scheme
-from placeflow.operators.schools import ALL_FIELDS, CONTACT_LABELS, NO_SCHOOL, REPORT_COLUMNS, SCHOOL_KEY, blanks_for_nulls
+from placeflow.operators.maps import elements
+from placeflow.operators.schools import (
+    ALL_FIELDS,
+    CONTACT_LABELS,
+    NO_SCHOOL,
+    REPORT_COLUMNS,
+    SCHOOL_KEY,
+    blanks_for_nulls,
+    is_named,
+)
 from placeflow.relational.graph import with_clusters
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate, first_per_key, subtotals
@@ -15,7 +24,7 @@ from placeflow.relational.spatial import within_radius
 from placeflow.storage.scratch import materialize
 
 
-def empty_locations(located: DataFrame) -> DataFrame:
+def empty_locations(geocoded: DataFrame, answers: DataFrame) -> DataFrame:
     """The locations without a school, each with the first step at which it was lost."""
     cause = """CASE
         WHEN geocode_usable IS NULL THEN 'geocode_uncaptured'
@@ -24,7 +33,9 @@ def empty_locations(located: DataFrame) -> DataFrame:
         WHEN area_usable IS NULL THEN 'area_uncaptured'
         WHEN NOT area_usable THEN 'area_failed'
         ELSE 'no_named_school' END"""
-    return located.where("schools IS NULL OR size(schools) = 0").selectExpr("location_name", "area_id", f"{cause} AS cause")
+    areas = aggregate(elements(answers, keep_empty=True), ["area_id", "area_usable"], f"count_if({is_named()}) AS schools")
+    located = spread_join(geocoded, areas, ["area_id"], costly_rows=True)
+    return located.where("coalesce(schools, 0) = 0").selectExpr("location_name", "area_id", f"{cause} AS cause")
 
 
 def coverage(mapped: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The school directory and its report of missing data.
-
-Schools travel as one array per area until they are needed as rows. A town's quota is then a slice
-of that array, and a town without schools needs no second join to be noticed.
-"""
+"""The school directory and its report of missing data."""
 
 from collections.abc import Sequence
 
@@ -12,15 +8,13 @@ from placeflow.functions.sql import listed, quote
 from placeflow.functions.text import join_filled
 from placeflow.operators import maps
 from placeflow.relational.joins import spread_join
-from placeflow.relational.keyed import first_per_key
+from placeflow.relational.keyed import first_per_key, top_per_key
 
 SCHOOLS_PER_LOCATION = 10
 SCHOOL_KEY = ("school", "city")
 DIRECTORY_COLUMNS = (*SCHOOL_KEY, "category", "website", "description", "verification_status", "address", "phone")
 REPORT_KEY = ("location_name", "school_name", "missing_fields")
 REPORT_COLUMNS = (*REPORT_KEY, "reason")
-SCHOOLS_TYPE = """array<struct<el_pos: int, latitude: double, longitude: double, school: string, website: string,
-    description: string, phone: string, tagged_city: string, number: string, street: string, postcode: string>>"""
 
 # The wording of the published tables.
 PUBLIC, PRIVATE, OTHER = CATEGORIES = ("Public Schools", "Private Schools", "Schools")
@@ -29,6 +23,20 @@ NO_SCHOOL, ALL_FIELDS = "N/A", "All"
 REASON_INCOMPLETE = "Data not provided by OpenStreetMap"
 REASON_NO_SCHOOLS = "No schools found for location or location not resolved."
 
+# The columns that are one map tag each.
+_PLAIN_TAGS = {
+    "school": "name",
+    "website": "website",
+    "description": "description",
+    "number": "addr:housenumber",
+    "street": "addr:street",
+    "postcode": "addr:postcode",
+}
+CITY = "coalesce(tagged_city, location_name)"
+AREA_SCHOOLS_SCHEMA = "area_id bigint, capture_id bigint, el_pos int, latitude double, longitude double, " + listed(
+    f"{column} string" for column in (*_PLAIN_TAGS, "phone", "tagged_city")
+)
+
 
 def category(name: str) -> str:
     """The category that keywords anywhere in the name suggest, even inside another word."""
@@ -37,46 +45,42 @@ def category(name: str) -> str:
         ELSE '{OTHER}' END"""
 
 
-def area_schools(responses: DataFrame, amenity: str = "school") -> DataFrame:
-    """The latest answer of each area, reduced to the array of its named ``schools``.
+def is_named(amenity: str = "school") -> str:
+    """Whether a map element is such an amenity and has a name, be it only a space."""
+    return f"el_type IN ('node', 'way', 'relation') AND tags['amenity'] = {quote(amenity)} AND tags['name'] != ''"
+
+
+def area_schools(elements: DataFrame, quota: int | None = None, amenity: str = "school") -> DataFrame:
+    """The named schools of each area, all or its first ``quota``, with their tags as columns.
 
     A fallback applies only where a key is absent: a tag that is present but empty blocks it. So
     ``tagged_city`` is null exactly when the location's name has to stand in.
     """
 
     def tag(key: str) -> str:
-        return f"coalesce(element.tags['{key}'], '')"
-
-    is_school = f"""element.el_type IN ('node', 'way', 'relation')
-        AND element.tags['amenity'] = {quote(amenity)} AND element.tags['name'] != ''"""
-    school = f"""struct(element.el_pos, element.latitude, element.longitude,
-        {tag("name")} AS school, {tag("website")} AS website, {tag("description")} AS description,
-        IF(map_contains_key(element.tags, 'phone'), {tag("phone")}, {tag("contact:phone")}) AS phone,
-        IF(map_contains_key(element.tags, 'addr:city'), {tag("addr:city")}, NULL) AS tagged_city,
-        {tag("addr:housenumber")} AS number, {tag("addr:street")} AS street, {tag("addr:postcode")} AS postcode)"""
-    return maps.area_answers(responses).selectExpr(
-        "* EXCEPT (elements)", f"transform(filter(elements, element -> {is_school}), element -> {school}) AS schools"
-    )
-
+        return f"coalesce(tags['{key}'], '')"
 
-def with_schools(geocoded: DataFrame, areas: DataFrame, quota: int | None = None) -> DataFrame:
-    """Give each geocoded location the ``schools`` of its area: the first ``quota``, or all."""
-    schools = "schools" if quota is None else f"slice(schools, 1, {quota}) AS schools"
-    return spread_join(geocoded, areas.selectExpr("area_id", "area_usable", schools), ["area_id"], costly_rows=True)
+    found = elements.where(is_named(amenity)).selectExpr(
+        *("area_id", "capture_id", "el_pos", "latitude", "longitude"),
+        *(f"{tag(key)} AS {column}" for column, key in _PLAIN_TAGS.items()),
+        f"IF(map_contains_key(tags, 'phone'), {tag('phone')}, {tag('contact:phone')}) AS phone",
+        f"IF(map_contains_key(tags, 'addr:city'), {tag('addr:city')}, NULL) AS tagged_city",
+    )
+    return found if quota is None else top_per_key(found, ["area_id"], "el_pos", quota, "rank").drop("rank")
 
 
-def candidates(located: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """One directory row per location and school. With ``keep_empty``, a null school stands for none."""
-    city = "coalesce(tagged_city, location_name)"
-    rows = located.selectExpr("location_name", "loc_pos", "inline_outer(schools)" if keep_empty else "inline(schools)")
+def candidates(geocoded: DataFrame, schools: DataFrame) -> DataFrame:
+    """One directory row for each location and each of the ``area_schools`` of its area."""
+    names = geocoded.select("area_id", "location_name", "loc_pos")
+    rows = spread_join(schools, names, ["area_id"], "inner", costly_rows=True)
     return rows.selectExpr(
         *("location_name", "el_pos", "loc_pos", "school"),
-        f"{city} AS city",
+        f"{CITY} AS city",
         f"{category('school')} AS category",
         "website",
-        f"IF(description = '', concat('School in ', {city}), description) AS description",
+        f"IF(description = '', concat('School in ', {CITY}), description) AS description",
         "IF(website != '' AND phone != '', 'Verified', 'Unverified') AS verification_status",
-        f"{join_filled(', ', 'number', 'street', city, 'postcode')} AS address",
+        f"{join_filled(', ', 'number', 'street', CITY, 'postcode')} AS address",
         *("phone", "latitude", "longitude"),
     )
 
@@ -99,16 +103,14 @@ def merge_directory(curated: DataFrame, mapped: DataFrame) -> DataFrame:
     return winners.selectExpr(*DIRECTORY_COLUMNS, "IF(from_map, 'map', 'curated') AS origin", "copies")
 
 
-def merge_report(curated: DataFrame, mapped: DataFrame) -> DataFrame:
-    """The curated report plus the gaps in ``mapped``, which are ``candidates`` with ``keep_empty``."""
+def merge_report(curated: DataFrame, locations: DataFrame, mapped: DataFrame) -> DataFrame:
+    """The curated report, plus the incomplete schools and the empty locations. Reads ``mapped`` twice."""
     gaps = listed(f"IF({column} = '', '{label}', NULL)" for column, label in CONTACT_LABELS.items())
-    new = mapped.selectExpr(
-        "location_name",
-        f"coalesce(school, '{NO_SCHOOL}') AS school_name",
-        f"IF(school IS NULL, '{ALL_FIELDS}', concat_ws(', ', {gaps})) AS missing_fields",
-        f"IF(school IS NULL, '{REASON_NO_SCHOOLS}', '{REASON_INCOMPLETE}') AS reason",
-        "true AS from_map",
-        "0L AS row_pos",
+    incomplete = mapped.selectExpr(
+        "location_name", "school AS school_name", f"concat_ws(', ', {gaps}) AS missing_fields", f"'{REASON_INCOMPLETE}' AS reason"
     ).where("missing_fields != ''")
+    empty = locations.select("location_name").distinct().join(mapped.select("location_name").distinct(), "location_name", "anti")
+    new = incomplete.union(empty.selectExpr("location_name", *map(quote, (NO_SCHOOL, ALL_FIELDS, REASON_NO_SCHOOLS))))
     kept = curated.selectExpr(*blanks_for_nulls(REPORT_COLUMNS), "false AS from_map", "row_pos")
-    return first_per_key(kept.unionByName(new), REPORT_KEY, ["from_map", "row_pos"]).select(*REPORT_COLUMNS)
+    entries = kept.unionByName(new.selectExpr("*", "true AS from_map", "0L AS row_pos"))
+    return first_per_key(entries, REPORT_KEY, ["from_map", "row_pos"]).select(*REPORT_COLUMNS)

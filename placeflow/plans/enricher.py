@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,16 @@ from placeflow.operators import links, menus, overrides, places, probes, search
 from placeflow.operators.captures import current_pages
 from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.overrides import LINK_COLUMNS, PLATFORMS
+from placeflow.session import side_by_side
 from placeflow.sources.tables import Tables
+from placeflow.storage.scratch import materialize
+
+
+class Lookups(NamedTuple):
+    """All that the capture logs have to say: a checked link per search, and a menu per website."""
+
+    links: DataFrame
+    visits: DataFrame
 
 
 @dataclass
@@ -68,10 +78,15 @@ class Enricher:
         read = menus.with_site_menus(self.with_rule_pos(rows), self.site_visits())
         return overrides.apply_rules(read, self.tables["name_overrides"], "menu")
 
-    def enrich(self, rows: DataFrame, checked: DataFrame | None = None, visits: DataFrame | None = None) -> DataFrame:
-        """Add both links and menus. Callers with several sets of places can share the last two inputs."""
-        linked = self._searched(self.with_rule_pos(rows), checked or self.checked_links(), PLATFORMS)
-        read = menus.with_site_menus(linked, visits or self.site_visits(), costly_places=True)
+    def lookups(self) -> Lookups:
+        """Parse both page logs and store the results, which serve any number of ``enrich`` calls."""
+        return Lookups(*side_by_side(self.tables.spark, lambda: materialize(self.checked_links()), self.site_visits))
+
+    def enrich(self, rows: DataFrame, lookups: Lookups | None = None) -> DataFrame:
+        """Add both the links and the menu of each place."""
+        checked, visits = lookups or self.lookups()
+        linked = self._searched(self.with_rule_pos(rows), checked, PLATFORMS)
+        read = menus.with_site_menus(linked, visits, costly_places=True)
         return overrides.apply_rules(read, self.tables["name_overrides"], "menu", *LINK_COLUMNS)
 
     def _searched(self, rows: DataFrame, checked: DataFrame, platforms: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from placeflow.operators.place_matching import POSITION
 from placeflow.operators.places import PLACE_COLUMNS
 from placeflow.plans.schools import school_candidates
 from placeflow.relational.keyed import last_per_key
-from placeflow.sources.archives import parse_members, unpack
+from placeflow.sources.archives import check_members, unpack
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
 from placeflow.storage.scratch import materialize, scratch_scope
@@ -21,8 +21,8 @@ def ingest_archives(archives: DataFrame, output: Output) -> DataFrame:
     """Store the unique ``places`` of the archives, and a ``quarantine`` table of what was skipped."""
     with scratch_scope(output.spark):
         listings = materialize(exports.read_listings(archives))
-        output.replace_table(QUARANTINE, exports.rejects(listings))
-        return output.replace_table("places", exports.unique_places(listings))
+        tables = {"places": exports.unique_places(listings), QUARANTINE: exports.rejects(listings)}
+        return output.replace_tables(tables)["places"]
 
 
 class PlaceStore:
@@ -55,7 +55,7 @@ def places_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and JSON files of all intact archives, unpacked."""
-    members = unpack(Tables(spark, data_dir)["place_archives"]).where("error IS NULL")
+    members = unpack(Tables(spark, data_dir)["place_archives"])
     return members.selectExpr("archive_name", "member_name", "kind", "bigint(length(member_bytes)) AS size_bytes", "member_bytes")
 
 
@@ -71,14 +71,14 @@ def json_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_role_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each export file is taken as id, name, address, city, state and website."""
-    members = parse_members(unpack(Tables(spark, data_dir)["place_archives"])).where("first_pos = 0 AND error IS NULL")
+    members = check_members(Tables(spark, data_dir)["place_archives"]).where("error IS NULL")
     return exports.with_roles(members.select("archive_name", "member_name", "headers"))
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the archives and files that ingestion skips, with the reason."""
-    listings = exports.read_listings(Tables(spark, data_dir)["place_archives"])
-    return Output.at(spark, output).replace_table(QUARANTINE, exports.rejects(listings))
+    judged = exports.judge_members(Tables(spark, data_dir)["place_archives"])
+    return Output.at(spark, output).replace_table(QUARANTINE, exports.rejects(judged))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import listed, quote, text_array
-from placeflow.operators import enrichment, exports, links
+from placeflow.operators import enrichment, links
 from placeflow.operators.menu_items import menu_rows
-from placeflow.plans.enricher import Enricher
-from placeflow.plans.places import QUARANTINE, ingest_archives
+from placeflow.plans.enricher import Enricher, Lookups
+from placeflow.plans.places import ingest_archives
 from placeflow.plans.sheets import LINKS_SHEET, MENU_DATA, MENU_SHEET, MISSING_REPORT, ORDERING_LINKS
 from placeflow.relational.keyed import aggregate
+from placeflow.session import side_by_side
 from placeflow.sources.archives import zip_archives
 from placeflow.storage.files import finished_folders, read_parquet
 from placeflow.storage.published import Output, Sheet
@@ -34,7 +35,8 @@ def result_tables(enriched: DataFrame) -> dict[Sheet, DataFrame]:
 def run_restaurant_job(archives: DataFrame, job: Enricher, output: Output) -> int:
     """Ingest and enrich the places of the archives, publish all tables, and return how many there were."""
     with scratch_scope(output.spark):
-        enriched, processed = materialize_counting(job.enrich(ingest_archives(archives, output)))
+        places, lookups = side_by_side(output.spark, lambda: ingest_archives(archives, output), job.lookups)
+        enriched, processed = materialize_counting(job.enrich(places, lookups))
         _publish(output, result_tables(enriched))
     log.info("Processed %d places into %s", processed, output.folder)
     return processed
@@ -82,7 +84,7 @@ class ResumableRun:
         processed, lookups = 0, None
         with scratch_scope(self.spark):
             while names := self._next_archives(archives, archives_per_batch):
-                lookups = lookups or (materialize(job.checked_links()), materialize(job.site_visits()))
+                lookups = lookups or job.lookups()
                 batch = Output(self.spark, f"{self.folder}/batch-{uuid.uuid4().hex}")
                 processed += self._write_tables(_named(archives, names), job, lookups, batch)
                 report(f"Wrote the tables for {names[0]} to {names[-1]}")
@@ -103,12 +105,10 @@ class ResumableRun:
         pending = archives.select("archive_name").join(done, "archive_name", "anti")
         return [row.archive_name for row in pending.orderBy("archive_name").take(count)]
 
-    def _write_tables(self, archives: DataFrame, job: Enricher, lookups: tuple[DataFrame, DataFrame], batch: Output) -> int:
+    def _write_tables(self, archives: DataFrame, job: Enricher, lookups: Lookups, batch: Output) -> int:
         with scratch_scope(self.spark):
-            listings = materialize(exports.read_listings(archives))
-            batch.replace_table(QUARANTINE, exports.rejects(listings))
-            new = exports.unique_places(listings).join(self._finished("places", "place_id string"), "place_id", "anti")
-            enriched, processed = materialize_counting(job.enrich(batch.replace_table("places", new), *lookups))
+            new = ingest_archives(archives, batch).join(self._finished("places", "place_id string"), "place_id", "anti")
+            enriched, processed = materialize_counting(job.enrich(new, lookups))
             batch.publish(result_tables(enriched))
         return processed
 

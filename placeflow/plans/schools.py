@@ -8,6 +8,7 @@ from placeflow.functions.sql import listed, quote, text_array
 from placeflow.operators import maps, probes, school_audits, schools
 from placeflow.operators.schools import DIRECTORY_COLUMNS, SCHOOL_KEY, SCHOOLS_PER_LOCATION
 from placeflow.plans.sheets import MISSING_DATA_REPORT, SCHOOLS
+from placeflow.session import side_by_side
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output, Sheet
 from placeflow.storage.scratch import materialize, scratch_scope
@@ -28,27 +29,30 @@ class SchoolJob:
     def geocoded(self) -> DataFrame:
         return maps.geocode(self.tables["locations"], self.tables["map_responses"], self.geocoder_endpoint)
 
-    def located(self, quota: int | None = None) -> DataFrame:
-        return schools.with_schools(self.geocoded(), schools.area_schools(self.tables["map_responses"]), quota)
+    def elements(self) -> DataFrame:
+        return maps.elements(maps.area_answers(self.tables["map_responses"]))
 
     def candidates(self, quota: int | None = None) -> DataFrame:
-        return schools.candidates(self.located(quota))
+        return schools.candidates(self.geocoded(), schools.area_schools(self.elements(), quota))
 
     def directory(self, quota: int | None = None) -> DataFrame:
         return schools.merge_directory(self.tables["curated_schools"], self.candidates(quota))
 
     def report(self, quota: int | None = None) -> DataFrame:
-        return schools.merge_report(self.tables["curated_report"], schools.candidates(self.located(quota), keep_empty=True))
+        return schools.merge_report(self.tables["curated_report"], self.tables["locations"], materialize(self.candidates(quota)))
 
     def publish(self, output: Output, quota: int | None = SCHOOLS_PER_LOCATION) -> DataFrame:
         """Publish the directory and the report from one pass over the map; count rows loaded and saved."""
         curated = {SCHOOLS: self.tables["curated_schools"], MISSING_DATA_REPORT: self.tables["curated_report"]}
         output.protect(curated.values(), curated)
         with scratch_scope(self.tables.spark):
-            mapped = materialize(schools.candidates(self.located(quota), keep_empty=True))
+            mapped = materialize(self.candidates(quota))
             # Both are computed before either is replaced, so bad input leaves the last output alone.
-            directory = materialize(schools.merge_directory(curated[SCHOOLS], mapped.where("school IS NOT NULL")))
-            report = materialize(schools.merge_report(curated[MISSING_DATA_REPORT], mapped))
+            directory, report = side_by_side(
+                self.tables.spark,
+                lambda: materialize(schools.merge_directory(curated[SCHOOLS], mapped)),
+                lambda: materialize(schools.merge_report(curated[MISSING_DATA_REPORT], self.tables["locations"], mapped)),
+            )
             output.publish({SCHOOLS: directory, MISSING_DATA_REPORT: report})
         first, second = (_counts(sheet, rows, output.read_as_stored(sheet)) for sheet, rows in curated.items())
         return first.union(second)
@@ -102,13 +106,13 @@ def geocode_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def osm_element_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of each area's latest answer, with its position and its tags sorted by key."""
-    elements = maps.elements(Tables(spark, data_dir)["map_responses"])
-    return elements.selectExpr("* EXCEPT (tags)", "sort_array(map_entries(tags)) AS tags")
+    elements = SchoolJob.over(spark, data_dir).elements()
+    return elements.selectExpr("* EXCEPT (fetched_at, capture_id, area_usable, tags)", "sort_array(map_entries(tags)) AS tags")
 
 
 def osm_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tags mapped schools carry, to show what is filled and what the directory overlooks."""
-    return maps.tag_profile(maps.elements(Tables(spark, data_dir)["map_responses"]))
+    return maps.tag_profile(SchoolJob.over(spark, data_dir).elements())
 
 
 def osm_element_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,8 @@ def school_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_location_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a location gave no schools, so that the right request can be repeated."""
-    return school_audits.empty_locations(SchoolJob.over(spark, data_dir).located(quota=1))
+    job = SchoolJob.over(spark, data_dir)
+    return school_audits.empty_locations(job.geocoded(), maps.area_answers(job.tables["map_responses"]))
 
 
 def school_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

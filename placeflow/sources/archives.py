@@ -4,30 +4,32 @@ Damage is data here, not failure: it is reported in an ``error`` column and the
 """
 
 import io
+import lzma
+import struct
 import zipfile
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from placeflow.functions.urls import percent_decode
-from placeflow.sources.records import UnparsableError, read_records
+from placeflow.sources.records import Layout, check_file, piece_records
 from placeflow.storage.files import literal_path, matching
 
 KIND_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json"}
-_BYTES_PER_BATCH = 16 << 20
-_MEMBER_KEY = [("archive_name", pa.string()), ("member_name", pa.string()), ("kind", pa.string())]
-_MEMBERS = pa.schema([*_MEMBER_KEY, ("member_bytes", pa.binary()), ("error", pa.string())])
-_RECORD_GROUPS = pa.schema(
-    [
-        *_MEMBER_KEY,
-        ("headers", pa.list_(pa.string())),
-        ("first_pos", pa.int64()),
-        ("records", pa.list_(pa.list_(pa.string()))),
-        ("error", pa.string()),
-    ]
-)
+
+_BYTES_PER_BATCH = 8 << 20
+# What the ZIP reader and its decompressors raise on bytes that they cannot make sense of.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError, OverflowError)
+_MEMBER = {"archive_name": pa.string(), "member_name": pa.string(), "kind": pa.string()}
+_CONTENTS = pa.schema(_MEMBER | {"member_bytes": pa.binary()})
+_LAYOUT = _MEMBER | {"error": pa.string(), "headers": pa.list_(pa.string()), "first_pos": pa.int64()}
+_PIECES = pa.schema(_LAYOUT | {"text": pa.string()})
+_RECORDS = pa.schema(_LAYOUT | {"records": pa.list_(pa.list_(pa.string()))})
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,75 +59,105 @@ def zip_archives(archives: DataFrame) -> DataFrame:
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """One row per CSV or JSON file at any depth of each archive; nested archives stay closed.
+    """The bytes of the CSV and JSON files at any depth of each archive; nested archives stay closed.
 
-    An archive that cannot be opened, or in which one such file is damaged, gives a single row
-    instead, with an empty ``member_name``, a null ``kind`` and an ``error``.
+    An archive is corrupt, and gives no rows, if it cannot be opened or one such file is damaged.
     """
+    return _flat_map(zip_archives(archives).select("archive_name", "zip_bytes"), _contents, _CONTENTS)
+
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((row for archive in _rows(batches) for row in _unpack(**archive)), _MEMBERS)
+def check_members(archives: DataFrame) -> DataFrame:
+    """One row per CSV and JSON file, with its ``headers`` or, if it is unparsable, an ``error``.
 
-    return zip_archives(archives).select("archive_name", "zip_bytes").mapInArrow(members, from_arrow_schema(_MEMBERS))
+    A corrupt archive gives a single row instead, with an empty ``member_name`` and a null ``kind``.
+    """
+    return _cut_members(archives, ()).drop("first_pos", "text")
 
 
-def parse_members(members: DataFrame) -> DataFrame:
-    """Parse each member under its own ``headers`` into groups of consecutive ``records``.
+def read_members(archives: DataFrame, kinds: tuple[str, ...] = ("csv", "json")) -> DataFrame:
+    """The rows of ``check_members``, repeated for each piece of a file of these kinds, with its ``records``.
 
-    ``first_pos`` is the position of a group's first record, and every input row gives a group with
-    ``first_pos`` 0. An unparsable member has only that one, with an ``error`` and no records. Members
-    are dealt out afresh first, so that one large archive is parsed by many tasks.
+    ``first_pos`` is the position of a piece's first record, so each member has one row where it is 0.
+    A compressed file can only be read from its start, but the task that does so only checks it and
+    cuts it up. The pieces are dealt out afresh, so even one huge file is parsed by many tasks.
     """
+    return _flat_map(_cut_members(archives, kinds).hint("rebalance"), _records, _RECORDS)
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((row for member in _rows(batches) for row in _parse(member)), _RECORD_GROUPS)
 
-    return members.hint("rebalance").mapInArrow(groups, from_arrow_schema(_RECORD_GROUPS))
+def _cut_members(archives: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    return _flat_map(zip_archives(archives).select("archive_name", "zip_bytes"), partial(_pieces, kinds), _PIECES)
 
 
-def _unpack(archive_name: str, zip_bytes: bytes) -> Iterator[tuple[dict, int]]:
-    try:
-        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
-            names = dict.fromkeys(name for name in archive.namelist() if name.endswith(tuple(KIND_BY_SUFFIX)))
-            contents = {name: archive.read(name) for name in names}
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Each compression method reports damage with exception types of its own.
-        yield {"archive_name": archive_name, "member_name": "", "error": f"{type(error).__name__}: {error}"}, 0
-        return
-    for name, content in contents.items():
-        kind = KIND_BY_SUFFIX[name[name.rindex(".") :]]
-        yield {"archive_name": archive_name, "member_name": name, "kind": kind, "member_bytes": content}, len(content)
+def _open(row: dict) -> tuple[zipfile.ZipFile, dict[str, dict]]:
+    """The archive, and the first columns for each of its data files. Of equal names the last is read."""
+    archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
+    kinds = {name: KIND_BY_SUFFIX.get(name[name.rfind(".") :]) for name in archive.namelist()}
+    return archive, {name: dict(zip(_MEMBER, (row["archive_name"], name, kind))) for name, kind in kinds.items() if kind}
 
 
-def _parse(member: dict) -> Iterator[tuple[dict, int]]:
-    content = member.pop("member_bytes")
-    if member["error"] is not None:
-        yield member | {"first_pos": 0}, 0
-        return
+def _contents(row: dict) -> list[tuple[dict, int]]:
+    with suppress(*_DAMAGE):
+        archive, members = _open(row)
+        contents = {name: archive.read(name) for name in members}
+        return [(members[name] | {"member_bytes": content}, len(content)) for name, content in contents.items()]
+    return []
+
+
+def _pieces(kinds: tuple[str, ...], row: dict) -> Iterator[tuple[dict, int]]:
     try:
-        headers, count, groups = read_records(member["kind"], content)
-    except UnparsableError as error:
-        yield member | {"first_pos": 0, "error": str(error)}, 0
+        archive, members = _open(row)
+        layouts = {name: _check(archive, name, member["kind"]) for name, member in members.items()}
+    except _DAMAGE as error:
+        yield {"archive_name": row["archive_name"], "member_name": "", "first_pos": 0, "error": _message(error)}, 0
         return
-    for first_pos, records in groups:
-        size = len(content) * len(records) // max(count, 1)
-        yield member | {"headers": headers, "first_pos": first_pos, "records": records}, size
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _batches(sized_rows: Iterable[tuple[dict, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pack rows, each given with its rough size in bytes, into batches of moderate size."""
-    rows, total = [], 0
-    for row, size in sized_rows:
-        rows.append(row)
-        total += size + 1024
-        if total >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, total = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    for name, layout in layouts.items():
+        member = members[name] | {"first_pos": 0}
+        if isinstance(layout, str):
+            yield member | {"error": layout}, 0
+        elif member["kind"] not in kinds:
+            yield member | {"headers": layout.headers}, 0
+        else:
+            with _open_text(archive, name) as text:
+                for first_pos, length in layout.pieces:
+                    yield member | {"headers": layout.headers, "first_pos": first_pos, "text": text.read(length)}, length
+
+
+def _check(archive: zipfile.ZipFile, name: str, kind: str) -> Layout | str:
+    """A member's layout, or why it is unparsable. It is read to its end either way, for the checksum."""
+    with _open_text(archive, name) as text:
+        try:
+            return check_file(kind, text)
+        except ValueError as error:
+            while text.buffer.read(_BYTES_PER_BATCH):
+                pass
+            return _message(error)
+
+
+def _records(piece: dict) -> list[tuple[dict, int]]:
+    text = piece["text"] or ""
+    return [(piece | {"records": piece_records(piece["kind"], piece["headers"], piece["first_pos"], text)}, len(text))]
+
+
+def _open_text(archive: zipfile.ZipFile, name: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(archive.open(name), encoding="utf-8-sig", newline="")
+
+
+def _message(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _flat_map(rows: DataFrame, expand: Callable, schema: pa.Schema) -> DataFrame:
+    """Replace each row by those that ``expand`` gives for it, each with its rough size in bytes."""
+
+    def batches(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, total = [], 0
+        for result, size in (sized for batch in inputs for row in batch.to_pylist() for sized in expand(row)):
+            results.append(result)
+            total += size + 1024
+            if total >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(results, schema)
+                results, total = [], 0
+        if results:
+            yield pa.RecordBatch.from_pylist(results, schema)
+
+    return rows.mapInArrow(batches, from_arrow_schema(schema))

@@ -1,110 +1,150 @@
-"""The records of one CSV or JSON file as source text. No types are guessed, so ``007`` stays ``007``."""
+"""The records of CSV and JSON files as source text. No types are guessed, so ``007`` stays ``007``.
+
+A file is first checked from end to end, which finds its headers and the places where it can be
+cut between records. Its pieces can then be turned into cells anywhere and in any order.
+"""
 
 import csv
 import io
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
+from typing import NamedTuple, TextIO
 
-RECORDS_PER_GROUP = 2000
+CHARACTERS_PER_PIECE = 1 << 18
 # The texts that spreadsheet and data-frame exports write into a CSV cell for a missing value.
 MISSING_CELLS = frozenset(
-    ["", "#N/A N/A", *"NA N/A n/a NULL null None NaN nan -NaN -nan <NA> #N/A #NA 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()]
+    ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#N/A", "#NA", "#N/A N/A"]
+    + ["1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 )
 
-# Larger files are read twice, to check and then to emit, instead of being held as Python objects.
-_HELD_BYTES = 8 << 20
 _JSON_SPACE = " \t\r\n"
+_SPACES = re.compile(r"[ \t\r\n]*")
+_AFTER_ENTRY = re.compile(r"[ \t\r\n]*([,\]])")
 _JSON_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[^ \t\r\n"]+')
-_JSON_COMMA = re.compile(r"[ \t\r\n]*,[ \t\r\n]*(?=.)|\Z")
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
-Record = list[str | None]
-
 
-class UnparsableError(ValueError):
-    """A file is not valid UTF-8, CSV or JSON as a whole."""
+class Layout(NamedTuple):
+    """A file's headers, and for each piece the position of its first record and its length."""
 
+    headers: list[str]
+    pieces: list[tuple[int, int]]
 
-def read_records(kind: str, content: bytes) -> tuple[list[str], int, Iterator[tuple[int, list[Record]]]]:
-    """Check the whole file, then return its headers, its number of records and the records.
 
-    Records come in groups with the position of the first, at least one group even if it is empty.
-    A record may be shorter than the headers.
-    """
-    parse = _csv_records if kind == "csv" else _json_records
+def check_file(kind: str, text: TextIO) -> Layout:
+    """Read a ``csv`` or ``json`` file without keeping it. Raises ValueError if any of it is invalid."""
     headers: list[str] = []
+    pieces, first_pos, start, end = [], 0, 0, 0
     try:
-        if len(content) <= _HELD_BYTES:
-            held = list(parse(content, headers))
-            count, records = len(held), iter(held)
-        else:
-            count, records = sum(1 for _ in parse(content, headers)), parse(content, [])
-    except (ValueError, csv.Error, RecursionError) as error:
-        raise UnparsableError(f"{type(error).__name__}: {error}") from error
-    starts = range(0, max(count, 1), RECORDS_PER_GROUP)
-    return headers, count, ((start, list(islice(records, RECORDS_PER_GROUP))) for start in starts)
+        for count, end in enumerate((_csv_record_ends if kind == "csv" else _json_record_ends)(text, headers), 1):
+            if end - start >= CHARACTERS_PER_PIECE:
+                pieces.append((first_pos, end - start))
+                first_pos, start = count, end
+    except (csv.Error, RecursionError) as error:
+        raise ValueError(str(error)) from error
+    if end > start or not pieces:
+        pieces.append((first_pos, end - start))
+    return Layout(headers, pieces)
+
+
+def piece_records(kind: str, headers: list[str], first_pos: int, text: str) -> list[list[str | None]]:
+    """The cells of the records in one piece of a checked file. A CSV record may be short."""
+    if kind == "csv":
+        rows = [[None if cell in MISSING_CELLS else cell for cell in row] for row in _csv_rows(io.StringIO(text, "")) if row]
+        return rows if first_pos else rows[1:]
+    decode, records, end = _json_decoder(), [], 0
+    while (start := text.find("{", end)) >= 0:
+        fields, end = decode(text, start)
+        if not {bool, list, dict}.isdisjoint(map(type, fields.values())):
+            fields = _with_source_text(text[start:end], decode)
+        if _SURROGATE_ESCAPE.search(text, start, end):
+            fields = {_encodable(key): value and _encodable(value) for key, value in fields.items()}
+        records.append(list(map(fields.get, headers)))
+    return records
+
 
+def _csv_rows(lines: Iterator[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    return csv.reader(lines)
 
-def _lines(content: bytes) -> io.TextIOWrapper:
-    return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
 
+def _csv_record_ends(text: TextIO, headers: list[str]) -> Iterator[int]:
+    """Yield where each record ends, except the first, which goes into ``headers``."""
+    end = 0
 
-def _csv_records(content: bytes, headers: list[str]) -> Iterator[Record]:
-    """Yield the records after the first, which goes into ``headers``."""
-    csv.field_size_limit(2**31 - 1)
-    # The added line comes out as an empty row, unless an unclosed quote swallows it.
-    for row in csv.reader(chain(_lines(content), ["\n"])):
+    def lines() -> Iterator[str]:
+        nonlocal end
+        for line in text:
+            end += len(line)
+            yield line
+        # This comes out as an empty row, unless an unclosed quote swallows it.
+        yield "\n"
+
+    for row in _csv_rows(lines()):
         if not headers:
             headers.extend(row)
         elif len(row) > len(headers):
             raise ValueError(f"a record has {len(row)} fields under {len(headers)} headers")
         elif row:
-            yield [None if cell in MISSING_CELLS else cell for cell in row]
+            yield end
     if row:
         raise ValueError("a quote is never closed")
     if not headers:
         raise ValueError("there is no header")
 
 
-def _json_records(content: bytes, headers: list[str]) -> Iterator[Record]:
-    """Yield the objects of an array or of JSON Lines, adding keys to ``headers`` as they appear."""
-    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant).raw_decode
-    known: set[str] = set()
-    for fields, source in _json_values(_lines(content), decode):
+def _json_record_ends(text: TextIO, headers: list[str]) -> Iterator[int]:
+    """Yield where each record ends, and put all keys into ``headers``. The first character tells the format."""
+    start, keys = "", {}
+    while not start.strip() and (more := text.read(CHARACTERS_PER_PIECE)):
+        start += more
+    for fields, end in (_array_entries if start.lstrip().startswith("[") else _line_entries)(start, text):
         if not isinstance(fields, dict):
             raise ValueError("a record is not an object")
-        if any(isinstance(value, (bool, list, dict)) for value in fields.values()):
-            fields = _with_source_text(source, decode)
-        if _SURROGATE_ESCAPE.search(source):
-            fields = {_encodable(key): value and _encodable(value) for key, value in fields.items()}
-        if not known.issuperset(fields):
-            headers.extend(key for key in fields if key not in known)
-            known.update(fields)
-        yield list(map(fields.get, headers))
-
-
-def _json_values(lines: io.TextIOWrapper, decode) -> Iterator[tuple[object, str]]:
-    """Each top-level record with its source text. The first character decides between the formats."""
-    first = next((line for line in lines if line.strip()), "")
-    if not first.lstrip().startswith("["):
-        for source in (line.strip(_JSON_SPACE) for line in chain([first], lines) if line.strip()):
-            value, end = decode(source)
-            if end < len(source):
+        keys |= fields
+        yield end
+    headers.extend(map(_encodable, keys))
+
+
+def _line_entries(start: str, rest: TextIO) -> Iterator[tuple[object, int]]:
+    decode, end = _json_decoder(), 0
+    for line in chain(io.StringIO(start + rest.readline(), ""), rest):
+        end += len(line)
+        if not line.isspace():
+            value, length = decode(source := line.strip(_JSON_SPACE))
+            if length < len(source):
                 raise ValueError("a line goes on after its record")
-            yield value, source
-        return
-    array = (first.lstrip() + lines.read()).rstrip(_JSON_SPACE)
-    if not array.endswith("]"):
-        raise ValueError("the file does not end with its array")
-    inside, start = array[1:-1].strip(_JSON_SPACE), 0
-    while start < len(inside):
-        value, end = decode(inside, start)
-        yield value, inside[start:end]
-        if not (comma := _JSON_COMMA.match(inside, end)):
-            raise ValueError("records are not separated by single commas")
-        start = comma.end()
+            yield value, end
+
+
+def _array_entries(window: str, rest: TextIO) -> Iterator[tuple[object, int]]:
+    """Decode entry by entry. One that fails may only be cut off by the window, which then moves on."""
+    decode, passed, at, separator = _json_decoder(), 0, window.index("[") + 1, "["
+    while separator != "]":
+        at = _SPACES.match(window, at).end()
+        try:
+            value, end = (None, at) if separator == "[" and window.startswith("]", at) else decode(window, at)
+            if not (after := _AFTER_ENTRY.match(window, end)):
+                raise ValueError("an entry is followed by neither a comma nor the end of the array")
+        except ValueError:
+            if not (more := rest.read(max(CHARACTERS_PER_PIECE, len(window) - at))):
+                raise
+            passed, window, at = passed + at, window[at:] + more, 0
+            continue
+        if end > at:
+            yield value, passed + end
+        at, separator = after.end(), after[1]
+    if (window[at:] + rest.read()).strip(_JSON_SPACE):
+        raise ValueError("the file goes on after its array")
+
+
+def _json_decoder():
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not valid JSON")
+
+    return json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse).raw_decode
 
 
 def _with_source_text(source: str, decode) -> dict[str, str | None]:
@@ -121,7 +161,3 @@ def _with_source_text(source: str, decode) -> dict[str, str | None]:
 def _encodable(text: str) -> str:
     """JSON may escape half of a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
     return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not valid JSON")

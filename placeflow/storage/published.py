@@ -1,13 +1,13 @@
 """Published tables: one folder per table, with the headers that its readers expect."""
 
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from placeflow.session import side_by_side
 from placeflow.storage.files import literal_path, qualified, read_parquet, write_parquet
 from placeflow.storage.scratch import new_folder
 
@@ -66,13 +66,11 @@ class Output:
     def publish(self, tables: Mapping[Sheet, DataFrame]) -> None:
         """Replace the given sheets, side by side. Any failed write raises."""
 
-        @inheritable_thread_target(self.spark)
         def write(sheet: Sheet) -> None:
             writer = sheet.with_headers(tables[sheet]).write
             writer.save(self.path(sheet.name), self.file_format, "overwrite", **FORMATS[self.file_format])
 
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(write, tables))
+        side_by_side(self.spark, *(partial(write, sheet) for sheet in tables))
 
     def read(self, sheet: Sheet) -> DataFrame:
         """A published sheet under its column names."""
@@ -93,3 +91,7 @@ class Output:
         """Replace a typed working table, always as Parquet, and return what was written."""
         write_parquet(rows, self.path(name), "overwrite")
         return read_parquet(self.spark, rows.schema, self.path(name))
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace_table`` for several names, side by side."""
+        return dict(zip(tables, side_by_side(self.spark, *(partial(self.replace_table, *table) for table in tables.items()))))

@@ -17,7 +17,8 @@ from placeflow.operators.schools import DIRECTORY_COLUMNS, SCHOOL_KEY
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.schools import SchoolJob
 from placeflow.relational.joins import spread_join
-from placeflow.relational.keyed import aggregate
+from placeflow.relational.keyed import aggregate, first_per_key
+from placeflow.session import side_by_side
 from placeflow.sources.tables import MENU_TYPE
 from placeflow.storage.scratch import materialize
 from placeflow.streaming.job import StreamJob
@@ -40,8 +41,11 @@ class PlacesFromArchives(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         listings = materialize(exports.read_listings(batch))
-        self.quarantine.commit(batch_id, exports.rejects(listings))
-        self.places.commit(batch_id, exports.unique_places(listings))
+        side_by_side(
+            self.spark,
+            lambda: self.quarantine.commit(batch_id, exports.rejects(listings)),
+            lambda: self.places.commit(batch_id, exports.unique_places(listings)),
+        )
 
     def read(self) -> DataFrame:
         return self.places.read()
@@ -74,38 +78,48 @@ class SchoolDirectory(StreamJob):
         self.requests = maps.geocode_requests(job.tables["locations"], job.geocoder_endpoint)
         self.curated = job.tables["curated_schools"].selectExpr("row_pos", *schools.blanks_for_nulls(DIRECTORY_COLUMNS))
         self.geocodes = self.table("geocodes", f"url string, {_CAPTURED}, location_name string, loc_pos bigint, area_id bigint", latest)
-        self.areas = self.table(
-            "areas",
-            f"area_id bigint, {_CAPTURED}, area_usable boolean, schools {schools.SCHOOLS_TYPE}",
-            lambda rows: latest(rows, ["area_id"]),
-        )
+        self.areas = self.table("areas", f"area_id bigint, {_CAPTURED}", lambda rows: latest(rows, ["area_id"]))
+        self.schools = self.table("schools", schools.AREA_SCHOOLS_SCHEMA, self._of_latest_captures)
         self.directory = self.upserted_table("directory", _texts(*DIRECTORY_COLUMNS, "origin"), SCHOOL_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        geocodes = self.geocodes.commit(batch_id, self.requests.join(maps.geocoder_answers(batch), "url"))
-        areas = self.areas.commit(batch_id, schools.area_schools(batch))
+        geocodes, areas = side_by_side(
+            self.spark,
+            lambda: self.geocodes.commit(batch_id, self.requests.join(maps.geocoder_answers(batch), "url")),
+            lambda: self._commit_areas(batch, batch_id),
+        )
         keys = self._keys_touched(geocodes, areas)
         if batch_id == 0:
             keys = keys.union(self.curated.select(*SCHOOL_KEY))
-        keys, on = materialize(keys.distinct()), list(SCHOOL_KEY)
-        mapped = schools.candidates(schools.with_schools(self.geocodes.read(), self.areas.read()))
-        winners = schools.merge_directory(*(spread_join(rows, keys, on, "semi") for rows in (self.curated, mapped)))
+        keys = materialize(keys.distinct())
+        names = keys.select("school").distinct()
+        curated, mapped = (spread_join(rows, names, ["school"], "semi") for rows in (self.curated, self.schools.unmerged()))
+        winners = schools.merge_directory(curated, schools.candidates(self.geocodes.read(), self._of_latest_captures(mapped)))
         # A key without a winner is stored without an origin, which removes the school.
-        self.directory.commit(batch_id, keys.join(winners, on, "left").selectExpr("*", f"{batch_id}L AS batch_id"))
+        changes = keys.join(winners, list(SCHOOL_KEY), "left")
+        self.directory.commit(batch_id, changes.selectExpr("*", f"{batch_id}L AS batch_id"))
 
     def read(self) -> DataFrame:
         if self.directory.next_version() == 0:
-            nothing = schools.candidates(schools.with_schools(self.geocodes.read(), self.areas.read()))
-            return schools.merge_directory(self.curated, nothing).select(*DIRECTORY_COLUMNS)
+            return first_per_key(self.curated, SCHOOL_KEY, ["row_pos"]).select(*DIRECTORY_COLUMNS)
         return self.directory.read().where("origin IS NOT NULL").select(*DIRECTORY_COLUMNS)
 
+    def _commit_areas(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The schools go first, so that a snapshot of them still holds those that this batch replaces."""
+        self.schools.commit(batch_id, schools.area_schools(maps.elements(maps.area_answers(batch))))
+        return self.areas.commit(batch_id, latest(maps.area_captures(batch).drop("body"), ["area_id"]))
+
+    def _of_latest_captures(self, rows: DataFrame) -> DataFrame:
+        return spread_join(rows, self.areas.read().select("capture_id"), ["capture_id"], "semi")
+
     def _keys_touched(self, new_geocodes: DataFrame, new_areas: DataFrame) -> DataFrame:
         """The schools that the locations and areas of this batch listed before it, or list now."""
         known = self.geocodes.unmerged()
         by_name = known.join(new_geocodes, "url", "semi")
         by_area = spread_join(known, new_areas.select("area_id"), ["area_id"], "semi")
-        touched = by_name.unionByName(by_area).select("location_name", "loc_pos", "area_id").distinct()
-        return schools.candidates(schools.with_schools(touched, self.areas.unmerged())).select(*SCHOOL_KEY)
+        touched = by_name.unionByName(by_area).select("location_name", "area_id").distinct()
+        listings = spread_join(self.schools.unmerged(), touched, ["area_id"], "inner")
+        return listings.selectExpr("school", f"{schools.CITY} AS city")
 
 
 class OrderingLinks(StreamJob):
@@ -138,8 +152,11 @@ class OrderingLinks(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        searched = self.choices.commit(batch_id, self.job.link_choices(PUBLISHED_PLATFORMS, batch.where("is_search")))
-        probed = self.probes.commit(batch_id, probes.latest_probes(batch.where("NOT is_search")))
+        searched, probed = side_by_side(
+            self.spark,
+            lambda: self.choices.commit(batch_id, self.job.link_choices(PUBLISHED_PLATFORMS, batch.where("is_search"))),
+            lambda: self.probes.commit(batch_id, probes.latest_probes(batch.where("NOT is_search"))),
+        )
         key = list(search.SEARCH_KEY)
         reprobed = spread_join(self.choices.unmerged(), probed.selectExpr("url AS link"), ["link"], "semi")
         touched = self.choices.read().join(searched.select(*key).union(reprobed.select(*key)), key, "semi")

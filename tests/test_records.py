@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placeflow.sources import records
-from placeflow.sources.records import MISSING_CELLS, UnparsableError, read_records
+from placeflow.sources.records import MISSING_CELLS, check_file, piece_records
 from tests.plain.places import csv_table, json_table
 
-examples = settings(max_examples=400, deadline=None, database=None, derandomize=True)
+examples = settings(max_examples=250, deadline=None, database=None, derandomize=True)
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=4),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner, max_size=3),
@@ -20,11 +20,20 @@ JSON_VALUES = st.recursive(
 )
 
 
+@pytest.fixture(scope="module", params=[1, 7, 1000], autouse=True)
+def piece_length(request):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(records, "CHARACTERS_PER_PIECE", request.param)
+        yield
+
+
 def table(kind, text):
-    headers, count, groups = read_records(kind, text.encode())
-    rows = [row + [None] * (len(headers) - len(row)) for _, group in groups for row in group]
-    assert count == len(rows)
-    return headers, rows
+    headers, pieces = check_file(kind, io.StringIO(text, ""))
+    source, rows = io.StringIO(text, ""), []
+    for first_pos, length in pieces:
+        assert first_pos == len(rows)
+        rows += piece_records(kind, headers, first_pos, source.read(length))
+    return headers, [row + [None] * (len(headers) - len(row)) for row in rows]
 
 
 def outcome(read, *arguments):
@@ -67,12 +76,11 @@ def test_json_keeps_source_text():
 
 @pytest.mark.parametrize("text", ["[{},]", "[{}] []", '{"a": NaN}', "{} {}", '{\n"a": 1}', "[[]]", "null", "[" * 99_999])
 def test_invalid_json_is_unparsable(text):
-    with pytest.raises(UnparsableError):
+    with pytest.raises(ValueError):
         table("json", text)
 
 
-def test_large_files_are_read_whole(monkeypatch):
-    monkeypatch.setattr(records, "_HELD_BYTES", 10)
+def test_large_files_are_read_whole():
     numbers = list(map(str, range(4500)))
     assert table("csv", "\n".join(["n", *numbers, "x" * 200_000]))[1] == [[cell] for cell in [*numbers, "x" * 200_000]]
     lines = [*(f'{{"n": {number}}}' for number in numbers), '{"late": 1}']
