@@ -5,7 +5,9 @@ PRICE_PATTERN = r"\$\p{Nd}+(?:\.\p{Nd}{2})?"
 # The prices that are trusted as amounts.
 AMOUNT_PATTERN = r"^[0-9]{1,6}(?:\.[0-9]{1,2})?\z"
 # An amount in any currency, or a bare number with two decimals. The group is the number.
-ANY_AMOUNT_PATTERN = r"(?:\p{Sc} ?|(?<![\p{Nd}.,])(?=\p{Nd}++\.\p{Nd}{2}(?!\p{Nd})))(\p{Nd}++(?:,\p{Nd}{3})*+(?:\.\p{Nd}++)?)"
+ANY_AMOUNT_PATTERN = (
+    r"(?:\p{Sc} ?|(?<![\p{Nd}.,])(?=\p{Nd}++\.\p{Nd}{2}(?!\p{Nd})))(\p{Nd}++(?:,\p{Nd}{3})*+(?:\.\p{Nd}++)?)"
+)
 
 
 def price_token(text: str) -> str:

@@ -23,7 +23,10 @@ def marked(prefix: str, tokens: str) -> str:
 
 def with_pairs(tokens: str) -> str:
     """The tokens, and each joined to the one before it."""
-    return let("concat(singles, transform(singles, (token, at) -> concat_ws(' ', '+', get(singles, at - 1), token)))", singles=tokens)
+    return let(
+        "concat(singles, transform(singles, (token, at) -> concat_ws(' ', '+', get(singles, at - 1), token)))",
+        singles=tokens,
+    )
 
 
 def vectorizer(example_count: int, vocabulary_size: int) -> CountVectorizer:

@@ -32,17 +32,26 @@ def canonical_names(page_items: DataFrame) -> DataFrame:
     plain = without_accents("""replace(translate(lower(spelling), "'’", ''), '&', ' and ')""")
     names = materialize(
         aggregate(items, ["item_name"], "count(*) AS item_count", "count(DISTINCT site) AS sites").selectExpr(
-            "*", f"{spelling} AS spelling", rf"array_join(regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0), ' ') AS key"
+            "*",
+            f"{spelling} AS spelling",
+            rf"array_join(regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0), ' ') AS key",
         )
     )
     dishes = materialize(
-        aggregate(names.where("key != ''"), ["key"], "max(sites) AS sites", "max(struct(sites, item_count, spelling)).spelling AS usual")
+        aggregate(
+            names.where("key != ''"),
+            ["key"],
+            "max(sites) AS sites",
+            "max(struct(sites, item_count, spelling)).spelling AS usual",
+        )
     )
     ends = chain_ends(_plainer_names(dishes)).selectExpr("source AS key", "target")
     rooted = spread_join(names, ends, ["key"]).selectExpr("*", "coalesce(target, key) AS root")
     named = spread_join(rooted, dishes.selectExpr("key AS root", "usual"), ["root"])
     relation = "CASE WHEN root != key THEN 'generalised' WHEN usual != item_name THEN 'respelled' ELSE 'same' END"
-    return named.selectExpr("item_name", "coalesce(usual, item_name) AS canonical_name", f"{relation} AS relation", "item_count")
+    return named.selectExpr(
+        "item_name", "coalesce(usual, item_name) AS canonical_name", f"{relation} AS relation", "item_count"
+    )
 
 
 def _plainer_names(dishes: DataFrame) -> DataFrame:
@@ -55,11 +64,21 @@ def _plainer_names(dishes: DataFrame) -> DataFrame:
     spelled = dishes.where(f"length(key) >= {SHORTEST_MISSPELLING}").selectExpr(
         "key", "sites", f"explode(array_distinct({remainders})) AS remainder"
     )
-    likeliest = aggregate(spelled.where(f"sites >= {SPELLING_RATIO}"), ["remainder"], "max(struct(sites, key)) AS other")
+    likeliest = aggregate(
+        spelled.where(f"sites >= {SPELLING_RATIO}"), ["remainder"], "max(struct(sites, key)) AS other"
+    )
     same_numbers = " = ".join(rf"regexp_replace({key}, r'\P{{N}}+', '')" for key in ("key", "other.key"))
-    slips = spread_join(spelled, likeliest, ["remainder"], "inner").where(f"other.sites >= {SPELLING_RATIO} * sites AND {same_numbers}")
+    slips = spread_join(spelled, likeliest, ["remainder"], "inner").where(
+        f"other.sites >= {SPELLING_RATIO} * sites AND {same_numbers}"
+    )
 
-    shortened = dishes.selectExpr("key", "sites", "regexp_extract(key, '^[^ ]+ ([^ ]+ .+)', 1) AS rest").where("rest != ''")
-    wordings = spread_join(shortened, dishes.selectExpr("key AS rest", "struct(sites, key) AS other"), ["rest"], "inner")
-    options = slips.select("key", "other").union(wordings.where(f"other.sites >= {WORDING_RATIO} * sites").select("key", "other"))
+    shortened = dishes.selectExpr(
+        "key", "sites", "regexp_extract(key, '^[^ ]+ ([^ ]+ .+)', 1) AS rest"
+    ).where("rest != ''")
+    wordings = spread_join(
+        shortened, dishes.selectExpr("key AS rest", "struct(sites, key) AS other"), ["rest"], "inner"
+    )
+    options = slips.select("key", "other").union(
+        wordings.where(f"other.sites >= {WORDING_RATIO} * sites").select("key", "other")
+    )
     return aggregate(options, ["key AS source"], "max(other).key AS target")

@@ -28,7 +28,9 @@ def learned_items(pages: DataFrame, rules: MenuRules) -> DataFrame:
     """
     nodes = materialize(_labelled_nodes(pages, rules))
     wordings, example_count = materialize_counting(_wordings(nodes), "label IS NOT NULL")
-    roles = classify(wordings.where("label IS NOT NULL"), example_count, wordings).selectExpr("text", "wording", "predicted AS role")
+    roles = classify(wordings.where("label IS NOT NULL"), example_count, wordings).selectExpr(
+        "text", "wording", "predicted AS role"
+    )
     return _assemble(spread_join(nodes, roles, ["text"], "inner").where("role != 'other'"))
 
 
@@ -49,16 +51,24 @@ def _labelled_nodes(pages: DataFrame, rules: MenuRules) -> DataFrame:
         "url", "posexplode(arrays_zip(kinds, phrases, spans, amounts, lonely)) AS (text_pos, node)"
     )
     return nodes.where("node.kinds = 'text'").join(_rule_findings(outlined), ["url", "text_pos"], "left").selectExpr(
-        *("url", "text_pos", "node.spans", "nullif(node.amounts, '') AS amount", "node.phrases AS text"),
-        *("rule_name", "rule_price", "coalesce(label, IF(node.lonely, 'other', NULL)) AS label"),
+        "url",
+        "text_pos",
+        "node.spans",
+        "nullif(node.amounts, '') AS amount",
+        "node.phrases AS text",
+        "rule_name",
+        "rule_price",
+        "coalesce(label, IF(node.lonely, 'other', NULL)) AS label",
     )
 
 
 def _rule_findings(outlined: DataFrame) -> DataFrame:
     """The rule's name and price at each price's position, and the label of each text in a tidy item."""
     found = """transform(items, item -> struct(item,
-        spans[item.text_pos][item.ancestor_level - 1] AS span, phrases[item.text_pos] = concat('$', item.price) AS bare))"""
-    tidy = f"bare AND span[1] - span[0] <= 2 AND NOT concat(item.item_name, item.description) RLIKE r'{ANY_AMOUNT_PATTERN}'"
+        spans[item.text_pos][item.ancestor_level - 1] AS span,
+        phrases[item.text_pos] = concat('$', item.price) AS bare))"""
+    tidy = f"""bare AND span[1] - span[0] <= 2
+        AND NOT concat(item.item_name, item.description) RLIKE r'{ANY_AMOUNT_PATTERN}'"""
     parts = outlined.selectExpr("url", f"inline({found})").selectExpr(
         "*", f"{tidy} AS tidy", f"explode(IF({tidy}, sequence(span[0], span[1]), array(item.text_pos))) AS text_pos"
     )
@@ -77,7 +87,8 @@ def _wordings(nodes: DataFrame) -> DataFrame:
     """Each distinct text once, with its usual label and the tokens of its ``wording`` without amounts."""
     wording = squeeze(f"regexp_replace(text, r'{ANY_AMOUNT_PATTERN}', ' ')")
     shape = r"regexp_replace(regexp_replace(wording, r'\p{Lu}[\p{L}\p{M}]*', 'A'), r'[\p{L}\p{M}&&[^A]]+', 'a')"
-    traits = f"""array(concat('shape:', {shape}), concat('words:', size({words("wording")})), concat('end:', right({shape}, 1)))"""
+    traits = f"""array(concat('shape:', {shape}), concat('words:', size({words("wording")})),
+        concat('end:', right({shape}, 1)))"""
     return aggregate(nodes, ["text"], "mode(label, true) AS label").selectExpr(
         "*", f"trim({wording}) AS wording", f"concat({with_pairs(words('wording'))}, {traits}) AS tokens"
     )
@@ -95,12 +106,14 @@ def _assemble(nodes: DataFrame) -> DataFrame:
         return f"size(filter(spans, span -> {other} >= span[0] AND {other} <= span[1]))"
 
     owner = f"IF({shared_ancestors('name_after')} > {shared_ancestors('name_before')}, name_after, name_before)"
+    sentence = "IF(role = 'description', struct(text_pos, wording), NULL)"
+    price = "IF(amount IS NULL, NULL, struct(text_pos, replace(amount, ',') AS price, rule_name, rule_price))"
     items = aggregate(
         neighbours,
         ["url", f"{owner} AS owner"],
         "max(IF(role = 'name', wording, NULL)) AS item_name",
-        "array_join(sort_array(collect_list(IF(role = 'description', struct(text_pos, wording), NULL))).wording, ' ') AS description",
-        "min(IF(amount IS NULL, NULL, struct(text_pos, replace(amount, ',') AS price, rule_name, rule_price))) AS priced",
+        f"array_join(sort_array(collect_list({sentence})).wording, ' ') AS description",
+        f"min({price}) AS priced",
     )
     finding = """CASE WHEN priced.rule_name IS NULL THEN 'recovered'
         WHEN priced.rule_name = item_name AND priced.rule_price = priced.price THEN 'confirmed' ELSE 'corrected' END"""

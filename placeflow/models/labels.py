@@ -14,10 +14,16 @@ def predict_school_categories(curated: DataFrame) -> DataFrame:
     Without any label to learn from, the directory's keyword rule stands in.
     """
     named = curated.where("school != ''").selectExpr(
-        "row_pos", "school", f"IF(category IN {CATEGORIES}, category, NULL) AS label", f"{with_pairs(words('school'))} AS tokens"
+        "row_pos",
+        "school",
+        f"IF(category IN {CATEGORIES}, category, NULL) AS label",
+        f"{with_pairs(words('school'))} AS tokens",
     )
     return _predict_the_rest(named).selectExpr(
-        "row_pos", "school", "label AS true_category", f"coalesce(predicted, {category('school')}) AS predicted_category"
+        "row_pos",
+        "school",
+        "label AS true_category",
+        f"coalesce(predicted, {category('school')}) AS predicted_category",
     )
 
 
@@ -25,10 +31,15 @@ def predict_cuisines(place_menus: DataFrame) -> DataFrame:
     """A cuisine from the shop's name and its dishes, for the unlabelled and the held-out places."""
     dishes = words("array_join(menu.name, ' ')")
     places = place_menus.selectExpr(
-        *("place_id", "row_pos", "bigint(size(menu)) AS item_count", "nullif(cuisine, '') AS label"),
+        "place_id",
+        "row_pos",
+        "bigint(size(menu)) AS item_count",
+        "nullif(cuisine, '') AS label",
         f"concat({marked('shop', with_pairs(words('shop_name')))}, array_distinct({dishes})) AS tokens",
     )
-    return _predict_the_rest(places).selectExpr("place_id", "item_count", "label AS true_cuisine", "predicted AS predicted_cuisine")
+    return _predict_the_rest(places).selectExpr(
+        "place_id", "item_count", "label AS true_cuisine", "predicted AS predicted_cuisine"
+    )
 
 
 def _predict_the_rest(rows: DataFrame) -> DataFrame:

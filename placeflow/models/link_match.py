@@ -18,7 +18,9 @@ def predict_matches(reviews: DataFrame, places: DataFrame) -> DataFrame:
     place's name, town and street the link repeats, and how much of the link is left over.
     """
     is_example = f"is_match IS NOT NULL AND {in_training('review_id')}"
-    pairs, example_count = materialize_counting(_with_evidence(spread_join(reviews, places, ["place_id"], "inner")), is_example)
+    pairs, example_count = materialize_counting(
+        _with_evidence(spread_join(reviews, places, ["place_id"], "inner")), is_example
+    )
     score = _learn_score(pairs.where(is_example)) if example_count else "evidence[0]"
     return pairs.where(f"NOT ({is_example})").selectExpr(
         "* EXCEPT (evidence)", f"bround({score}, 6) AS match_score", "match_score >= 0.5 AS predicted_match"
@@ -27,7 +29,9 @@ def predict_matches(reviews: DataFrame, places: DataFrame) -> DataFrame:
 
 def _learn_score(examples: DataFrame) -> str:
     """The fitted model as an expression over ``evidence``, which is scored in generated code."""
-    labelled = examples.select(array_to_vector("evidence").alias("features"), examples["is_match"].cast("double").alias("label"))
+    labelled = examples.select(
+        array_to_vector("evidence").alias("features"), examples["is_match"].cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-4, family="binomial").fit(labelled)
     terms = (f"double('{weight}') * evidence[{index}]" for index, weight in enumerate(model.coefficients.toArray()))
     return f"1 / (1 + exp(-(double('{model.intercept}') + {' + '.join(terms)})))"
@@ -42,7 +46,12 @@ def _with_evidence(pairs: DataFrame) -> DataFrame:
 
     link = plain_words(percent_decode("regexp_replace(url, '^[^/]*//[^/]*', '')"))
     split = pairs.selectExpr(
-        *("review_id", "place_id", "url", "is_match", f"{link} AS link", "array_join(link, '') AS spelled"),
+        "review_id",
+        "place_id",
+        "url",
+        "is_match",
+        f"{link} AS link",
+        "array_join(link, '') AS spelled",
         *(f"{plain_words(column)} AS {column}" for column in ("shop_name", "city", "address")),
     )
     evidence = f"""array({repeated("shop_name")}, {repeated("city")}, {repeated("address")},

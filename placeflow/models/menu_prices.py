@@ -24,17 +24,31 @@ def predict_prices(page_items: DataFrame, vocabulary_size: int = 1024) -> DataFr
         return words(rf"regexp_replace({text}, r'\p{{N}}+', '')")
 
     items = page_items.selectExpr("url", f"{in_training('capture_id')} AS is_example", "inline(items)").selectExpr(
-        *("url", "text_pos", "item_name", "is_example", f"{cents('price')} AS cents"),
+        "url",
+        "text_pos",
+        "item_name",
+        "is_example",
+        f"{cents('price')} AS cents",
         f"concat({wording('item_name')}, {marked('about', wording('description'))}) AS tokens",
     )
     items, example_count = materialize_counting(items.where("cents > 0").selectExpr(*WITH_COMMON_TOKEN), "is_example")
     held_out = items.where("NOT is_example")
     if example_count:
-        pipeline = Pipeline(stages=[vectorizer(example_count, vocabulary_size), LinearRegression(regParam=1 / example_count, standardization=False)])
-        predicted = pipeline.fit(items.where("is_example").selectExpr("tokens", "ln(cents / 100) AS label")).transform(held_out)
+        pipeline = Pipeline(
+            stages=[
+                vectorizer(example_count, vocabulary_size),
+                LinearRegression(regParam=1 / example_count, standardization=False),
+            ]
+        )
+        predicted = pipeline.fit(
+            items.where("is_example").selectExpr("tokens", "ln(cents / 100) AS label")
+        ).transform(held_out)
     else:
         predicted = held_out.selectExpr("*", f"ln({DEFAULT_AMOUNT}) AS prediction")
     return predicted.selectExpr(
-        *("url", "text_pos", "item_name", f"{exact_amount('cents')} AS amount"),
+        "url",
+        "text_pos",
+        "item_name",
+        f"{exact_amount('cents')} AS amount",
         "least(greatest(bround(exp(prediction), 4), 0.01), 1e6) AS predicted_amount",
     )

@@ -53,8 +53,15 @@ def compact(log: DataFrame) -> DataFrame:
     pages = latest(log, ["url"], f"max(IF({IS_GOOD}, fetched_at, NULL)) AS last_good_at")
     counts = aggregate(log, ["url"], "count(DISTINCT capture_id) AS capture_count")
     return pages.join(counts, "url").selectExpr(
-        *("url", "capture_id", "fetched_at", "http_status", "fetch_error", "body"),
-        *(f"{IS_GOOD} AS is_good", "capture_count", "last_good_at"),
+        "url",
+        "capture_id",
+        "fetched_at",
+        "http_status",
+        "fetch_error",
+        "body",
+        f"{IS_GOOD} AS is_good",
+        "capture_count",
+        "last_good_at",
     )
 
 
@@ -65,5 +72,12 @@ def host_health(log: DataFrame, pause_seconds: float = 1) -> DataFrame:
     paced = with_previous(hosted, timeline("host"), "unix_micros(fetched_at)", "previous")
     hasty = f"count_if(unix_micros(fetched_at) - previous < {pause_seconds} * 1000000) AS hasty_count"
     return aggregate(paced, ["host"], *OUTCOME_COUNTS, "count(DISTINCT url) AS url_count", hasty).select(
-        "host", "capture_count", "url_count", "error_count", "ok_count", "throttled_count", "hasty_count", "failure_share"
+        "host",
+        "capture_count",
+        "url_count",
+        "error_count",
+        "ok_count",
+        "throttled_count",
+        "hasty_count",
+        "failure_share",
     )

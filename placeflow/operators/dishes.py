@@ -24,11 +24,16 @@ def variety(place_menus: DataFrame) -> DataFrame:
     The total merges the states' HyperLogLog sketches, whose standard error is under 1%.
     """
     items = place_menus.selectExpr("state_code", "explode(menu.name) AS name")
-    states = aggregate(items, ["state_code"], "count(*) AS items", "hll_sketch_agg(xxhash64(lower(name)), 14) AS sketch")
+    states = aggregate(
+        items, ["state_code"], "count(*) AS items", "hll_sketch_agg(xxhash64(lower(name)), 14) AS sketch"
+    )
     total = aggregate(states, [], "'' AS state_code", "sum(items) AS items", "hll_union_agg(sketch) AS sketch")
     both = states.selectExpr("'state' AS grain", "*").unionByName(total.selectExpr("'total' AS grain", "*"))
     return both.selectExpr(
-        "grain", "state_code", "coalesce(items, 0) AS item_count", "coalesce(hll_sketch_estimate(sketch), 0) AS dish_estimate"
+        "grain",
+        "state_code",
+        "coalesce(items, 0) AS item_count",
+        "coalesce(hll_sketch_estimate(sketch), 0) AS dish_estimate",
     )
 
 
@@ -40,8 +45,12 @@ def frequent(page_items: DataFrame, share: float = 0.0015) -> DataFrame:
     """
     tracked = math.ceil(18 / share)
     dishes = page_items.selectExpr("spark_partition_id() % 256 AS part", "explode(items.item_name) AS name")
-    parts = aggregate(dishes, ["part"], f"approx_top_k_accumulate(lower(name), {tracked}) AS sketch", "count(*) AS items")
-    whole = aggregate(parts, ["'all' AS scope"], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(items) AS total_items")
+    parts = aggregate(
+        dishes, ["part"], f"approx_top_k_accumulate(lower(name), {tracked}) AS sketch", "count(*) AS items"
+    )
+    whole = aggregate(
+        parts, ["'all' AS scope"], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(items) AS total_items"
+    )
     estimates = whole.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (dish, count_estimate)", "total_items"
     )
@@ -50,6 +59,8 @@ def frequent(page_items: DataFrame, share: float = 0.0015) -> DataFrame:
 
 def similar_pages(page_items: DataFrame, threshold: Fraction = Fraction(4, 5), min_dishes: int = 5) -> DataFrame:
     """All pairs of pages whose sets of dishes have at least the given Jaccard similarity."""
-    pages = page_items.selectExpr("url AS id", "array_distinct(transform(items.item_name, name -> lower(name))) AS tokens")
+    pages = page_items.selectExpr(
+        "url AS id", "array_distinct(transform(items.item_name, name -> lower(name))) AS tokens"
+    )
     pairs = similar_sets(pages.where(f"size(tokens) >= {max(min_dishes, 1)}"), threshold)
     return pairs.toDF("url_a", "url_b", "shared_dishes", "similarity")

@@ -63,6 +63,10 @@ def outstanding_requests(searches: DataFrame, sites: DataFrame, probed: DataFram
         .join(probed, "url", "left")
         .selectExpr(f"{link_kind} AS kind", "url", "place_count")
     )
-    pages = sites.selectExpr("stack(2, 'home', home_url, 'menu', IF(menu_url RLIKE '^https?://', menu_url, '')) AS (kind, url)")
-    for_menus = aggregate(pages.where("url != ''"), ["kind", "url"], "count(*) AS place_count").join(captured, "url", "anti")
+    pages = sites.selectExpr(
+        "stack(2, 'home', home_url, 'menu', IF(menu_url RLIKE '^https?://', menu_url, '')) AS (kind, url)"
+    )
+    for_menus = aggregate(pages.where("url != ''"), ["kind", "url"], "count(*) AS place_count").join(
+        captured, "url", "anti"
+    )
     return for_links.where("kind IS NOT NULL").unionByName(for_menus)

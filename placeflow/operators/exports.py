@@ -51,7 +51,8 @@ def with_roles(pieces: DataFrame) -> DataFrame:
         f"WHEN lower(header) RLIKE '{'|'.join(keywords)}' THEN '{role}'" for role, keywords in ROLE_KEYWORDS.items()
     )
     positions = (
-        f"int(size(headers) - nullif(array_position(roles_backwards, '{role}'), 0)) AS {role}_pos" for role in ROLE_KEYWORDS
+        f"int(size(headers) - nullif(array_position(roles_backwards, '{role}'), 0)) AS {role}_pos"
+        for role in ROLE_KEYWORDS
     )
     return (
         pieces.selectExpr("*", f"reverse(transform(headers, header -> CASE {cases} END)) AS roles_backwards")
@@ -68,7 +69,9 @@ def judge_members(archives: DataFrame) -> DataFrame:
 def read_listings(archives: DataFrame) -> DataFrame:
     """The cleaned ``listings`` of each piece, or the ``reason`` why a member or archive has none."""
     fields = listed(
-        f"{clean_field(f'get(cells, {position})')} AS {column}" for position, column in zip(ROLE_POSITIONS, PLACE_COLUMNS)
+        f"{clean_field(f'get(cells, {position})')} AS {column}" for position, column in zip(
+            ROLE_POSITIONS, PLACE_COLUMNS
+        )
     )
     return with_roles(read_members(archives)).selectExpr(
         *_VERDICT,

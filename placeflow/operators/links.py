@@ -33,7 +33,10 @@ def links_by_place(requests: DataFrame, checked: DataFrame, place_columns: Seque
         found,
         ["place_id"],
         *(f"any_value({column}) AS {column}" for column in place_columns if column != "place_id"),
-        *(f"max(IF(platform = '{name}' AND is_valid, link, '')) AS {column}" for name, column in zip(PLATFORMS, LINK_COLUMNS)),
+        *(
+            f"max(IF(platform = '{name}' AND is_valid, link, '')) AS {column}"
+            for name, column in zip(PLATFORMS, LINK_COLUMNS)
+        ),
         f"count_if({published} AND link != '') AS links_offered",
         f"count_if({published} AND NOT status <=> 200) AS searches_failed",
     )
@@ -60,7 +63,9 @@ def shared_links(linked: DataFrame) -> DataFrame:
 
 def chains(linked: DataFrame) -> DataFrame:
     """The websites that several places share, with their usual name, spread and linked places."""
-    branches = linked.selectExpr("*", f"{site_key('website')} AS site_key", f"int({HAS_LINKS}) AS linked", "1 AS places")
+    branches = linked.selectExpr(
+        "*", f"{site_key('website')} AS site_key", f"int({HAS_LINKS}) AS linked", "1 AS places"
+    )
     by_name_and_by_town = [["site_key", "shop_name"], ["site_key", "state_code", "city"]]
     counts = (
         branches.where("contains(site_key, '.')")

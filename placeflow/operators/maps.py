@@ -33,7 +33,9 @@ def geocoder_answers(responses: DataFrame) -> DataFrame:
     """The latest answer per geocoder ``url``: whether it is usable, and its first candidate's area."""
     answers = latest(responses.where("http_method = 'GET'").selectExpr("url", *CAPTURE_ORDER, _ANSWER))
     osm_id = r"regexp_extract(from_json(get(candidates, 0), 'osm_id string').osm_id, r'^[0-9]{1,18}\z', 0)"
-    return answers.selectExpr("* EXCEPT (body)", once(f"{parse_whole('body', 'array<string>')} AS candidates")).selectExpr(
+    return answers.selectExpr(
+        "* EXCEPT (body)", once(f"{parse_whole('body', 'array<string>')} AS candidates")
+    ).selectExpr(
         "* EXCEPT (candidates)",
         "candidates IS NOT NULL AS geocode_usable",
         f"try_cast({osm_id} AS bigint) + {AREA_ID_OFFSET} AS area_id",
@@ -85,11 +87,15 @@ def elements(answers: DataFrame, *, keep_empty: bool = False) -> DataFrame:
 
 def outstanding_requests(geocoded: DataFrame, responses: DataFrame, area_endpoint: str = AREA_ENDPOINT) -> DataFrame:
     """The ``geocode`` and ``area`` requests that were never captured, and how many locations wait for each."""
-    names = geocoded.where("capture_id IS NULL").selectExpr("'geocode' AS kind", "url", "'' AS request_body", "1L AS location_count")
+    names = geocoded.where("capture_id IS NULL").selectExpr(
+        "'geocode' AS kind", "url", "'' AS request_body", "1L AS location_count"
+    )
     needed = aggregate(geocoded.where("area_id IS NOT NULL"), ["area_id"], "count(*) AS location_count")
     areas = needed.join(area_captures(responses).select("area_id").distinct(), "area_id", "anti")
     return names.union(
-        areas.selectExpr("'area'", quote(area_endpoint), f"format_string({quote(AREA_QUERY)}, area_id)", "location_count")
+        areas.selectExpr(
+            "'area'", quote(area_endpoint), f"format_string({quote(AREA_QUERY)}, area_id)", "location_count"
+        )
     )
 
 
@@ -119,7 +125,9 @@ def element_changes(responses: DataFrame) -> DataFrame:
     captures = materialize(with_entries(area_captures(responses)).where("entries IS NOT NULL"))
     history = captures.select("area_id", *CAPTURE_ORDER).distinct()
     steps = with_previous(history, timeline("area_id"), "capture_id", "earlier_id").where("earlier_id IS NOT NULL")
-    sides = steps.selectExpr("area_id", *CAPTURE_ORDER, "stack(2, earlier_id, false, capture_id, true) AS (side, later)")
+    sides = steps.selectExpr(
+        "area_id", *CAPTURE_ORDER, "stack(2, earlier_id, false, capture_id, true) AS (side, later)"
+    )
     listings = sides.join(captures.selectExpr("capture_id AS side", "entries"), "side")
     compared = aggregate(
         elements(listings).where("el_type IS NOT NULL AND el_id IS NOT NULL"),

@@ -44,7 +44,8 @@ class MenuRules:
         nearest = f"""aggregate(sequence(1, size(spans[text_pos])), CAST(NULL AS {_ITEM_TYPE}),
             (found, ancestor_level) -> coalesce(found, {attempt}))"""
         priced = let(f"IF(token = '', NULL, {nearest})", token=price_token("node"))
-        return f"filter(transform(phrases, (node, text_pos) -> IF(contains(node, '$'), {priced}, NULL)), it -> it IS NOT NULL)"
+        by_text = f"transform(phrases, (node, text_pos) -> IF(contains(node, '$'), {priced}, NULL))"
+        return f"filter({by_text}, item -> item IS NOT NULL)"
 
     def menu(self) -> str:
         """The array of a page's published items: the first few, less repeats of a name and price.
@@ -75,7 +76,9 @@ class MenuRules:
         def others(count: str) -> str:
             return f"array_remove(slice(phrases, span[0] + 1, {count}), token)"
 
-        from_start = let(f"IF(size(start) >= {self._texts_used}, start, {others(width)})", start=others(str(start_width)))
+        from_start = let(
+            f"IF(size(start) >= {self._texts_used}, start, {others(width)})", start=others(str(start_width))
+        )
         return f"IF({width} <= {start_width}, {others(width)}, {from_start})"
 
 

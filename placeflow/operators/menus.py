@@ -36,14 +36,16 @@ def menu_link() -> str:
     )
 
 
-def _from_chosen_page(of_menu_page: str, of_home_page: str, otherwise: str) -> str:
-    return f"CASE outcome WHEN 'menu_page' THEN {of_menu_page} WHEN 'menu_failed' THEN {otherwise} ELSE {of_home_page} END"
+def _from_chosen_page(of_menu_page: str, of_home_page: str) -> str:
+    return f"CASE outcome WHEN 'menu_page' THEN {of_menu_page} WHEN 'menu_failed' THEN NULL ELSE {of_home_page} END"
 
 
 def digest_pages(pages: DataFrame, rules: MenuRules | None) -> DataFrame:
     """Store the ``status``, ``menu_url`` and ``menu`` of each current page. Without rules, menus are empty."""
     pages = pages.select("url", "status", "body")
-    outlined = with_outline(pages, ["anchors", *ITEM_PARTS], rules.ancestors) if rules else with_outline(pages, ["anchors"])
+    outlined = with_outline(
+        pages, ["anchors", *ITEM_PARTS], rules.ancestors
+    ) if rules else with_outline(pages, ["anchors"])
     menu = rules.menu() if rules else "CAST(array() AS array<string>)"
     return materialize(outlined.selectExpr("url", "status", f"{menu_link()} AS menu_url", f"{menu} AS menu"))
 
@@ -54,9 +56,11 @@ def visit_sites(digests: DataFrame) -> DataFrame:
     targets = digests.where("url != ''").selectExpr("url AS menu_url", "struct(status, menu) AS linked")
     visits = spread_join(homes, targets, ["menu_url"]).selectExpr("*", f"{_OUTCOME} AS outcome")
     return visits.selectExpr(
-        *("home_url", "menu_url", "outcome"),
-        f"{_from_chosen_page('menu_url', 'home_url', 'NULL')} AS page_url",
-        f"{_from_chosen_page('linked.menu', 'menu', 'NULL')} AS menu",
+        "home_url",
+        "menu_url",
+        "outcome",
+        f"{_from_chosen_page('menu_url', 'home_url')} AS page_url",
+        f"{_from_chosen_page('linked.menu', 'menu')} AS menu",
     )
 
 
@@ -84,15 +88,19 @@ def with_menus_as_of(places: DataFrame, site_pages: DataFrame, rules: MenuRules)
 
     def bodies_for(rows: DataFrame) -> DataFrame:
         wanted = rows.select("capture_id").distinct()
-        return captures.select("capture_id", "url", "body").dropDuplicates(["capture_id"]).join(wanted, "capture_id", "semi")
+        return captures.select("capture_id", "url", "body").dropDuplicates(["capture_id"]).join(
+            wanted, "capture_id", "semi"
+        )
 
     homes = with_capture(places.selectExpr("*", HOME_URL), "home_url", "home")
-    homes = materialize(homes.selectExpr("* EXCEPT (home)", "IF(home.status = 200, home.capture_id, NULL) AS capture_id"))
+    homes = materialize(
+        homes.selectExpr("* EXCEPT (home)", "IF(home.status = 200, home.capture_id, NULL) AS capture_id")
+    )
     links = with_outline(bodies_for(homes), ["anchors"]).selectExpr("capture_id", f"{menu_link()} AS menu_url")
     linked = with_capture(materialize(spread_join(homes, links, ["capture_id"])), "menu_url", "linked")
     chosen = materialize(
         linked.selectExpr("*", f"{_OUTCOME} AS outcome").selectExpr(
-            *places.columns, f"{_from_chosen_page('linked.capture_id', 'capture_id', 'NULL')} AS capture_id"
+            *places.columns, f"{_from_chosen_page('linked.capture_id', 'capture_id')} AS capture_id"
         )
     )
     menus = with_menu(bodies_for(chosen), rules).select("capture_id", "menu")

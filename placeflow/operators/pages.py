@@ -38,7 +38,10 @@ def text_nodes(pages: DataFrame) -> DataFrame:
         "url", "posexplode(arrays_zip(kinds, texts, spans)) AS (text_pos, node)"
     )
     return nodes.selectExpr(
-        *("url", "text_pos", "node.kinds AS kind", "node.texts AS node_text"),
+        "url",
+        "text_pos",
+        "node.kinds AS kind",
+        "node.texts AS node_text",
         "transform(node.spans, span -> struct(span[0] AS first_pos, span[1] AS last_pos)) AS spans",
     )
 
@@ -55,7 +58,10 @@ def link_graph(site_pages: DataFrame) -> DataFrame:
         "min(anchor_pos) AS first_anchor_pos",
     )
     return spread_join(links, page_states(site_pages, "target_url"), ["target_url"], costly_rows=True).selectExpr(
-        *("url", "target_url", "anchor_count", "first_anchor_pos"),
+        "url",
+        "target_url",
+        "anchor_count",
+        "first_anchor_pos",
         "CASE is_good WHEN true THEN 'good' WHEN false THEN 'failed' ELSE 'uncaptured' END AS target_state",
     )
 

@@ -13,7 +13,9 @@ from placeflow.storage.scratch import materialize, materialize_counting
 POSITION = ("latitude", "longitude")
 
 
-def near_duplicates(places: DataFrame, radius_m: float = 100, max_edits: int = 3, cell_capacity: int = 128) -> DataFrame:
+def near_duplicates(
+    places: DataFrame, radius_m: float = 100, max_edits: int = 3, cell_capacity: int = 128
+) -> DataFrame:
     """All pairs of places within the radius whose lower-cased names are within the edits.
 
     Places meet in grid cells. In a cell over capacity, such as a mall or a town centre that many
@@ -25,7 +27,9 @@ def near_duplicates(places: DataFrame, radius_m: float = 100, max_edits: int = 3
     residents = sites.selectExpr("*", f"{own_cell(edge_m)} AS cell")
     visitors = with_cells_in_reach(sites, radius_m, edge_m)
     on = ["cell"]
-    crowded, crowded_count = materialize_counting(aggregate(residents, on, "count(*) AS crowd").where(f"crowd > {cell_capacity}"))
+    crowded, crowded_count = materialize_counting(
+        aggregate(residents, on, "count(*) AS crowd").where(f"crowd > {cell_capacity}")
+    )
     if crowded_count:
         residents = _with_name_keys(residents, crowded, segment_keys("name", max_edits))
         visitors = _with_name_keys(visitors, crowded, segment_probes("name", max_edits))
@@ -44,7 +48,9 @@ def near_duplicates(places: DataFrame, radius_m: float = 100, max_edits: int = 3
 
 
 def _with_name_keys(rows: DataFrame, crowded: DataFrame, keys: str) -> DataFrame:
-    return spread_join(rows, crowded, ["cell"]).selectExpr("*", f"explode(IF(crowd IS NULL, array(0L), {keys})) AS name_key")
+    return spread_join(rows, crowded, ["cell"]).selectExpr(
+        "*", f"explode(IF(crowd IS NULL, array(0L), {keys})) AS name_key"
+    )
 
 
 def entity_clusters(places: DataFrame, min_phone_digits: int = 7) -> DataFrame:
@@ -63,7 +69,9 @@ def entity_clusters(places: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     holders = nodes.selectExpr("node AS source", "explode(traits) AS trait")
     shared = aggregate(holders, ["trait"], "min(source) AS target", "count(*) AS size").where("size > 1")
     edges = spread_join(holders, shared, ["trait"], "inner").where("source != target")
-    return with_clusters(nodes, edges, "node").selectExpr("node AS place_id", "cluster_first AS cluster_id", "cluster_size")
+    return with_clusters(nodes, edges, "node").selectExpr(
+        "node AS place_id", "cluster_first AS cluster_id", "cluster_size"
+    )
 
 
 def near_schools(schools: DataFrame, places: DataFrame, radius_m: float = 1000, cell_capacity: int = 512) -> DataFrame:
@@ -80,7 +88,9 @@ def near_schools(schools: DataFrame, places: DataFrame, radius_m: float = 1000,
         "min(IF(distance_m IS NULL, NULL, struct(distance_m, point_id))) AS nearest",
     )
     return spread_join(placed, around, POSITION).selectExpr(
-        *("location_name", "el_pos", "school"),
+        "location_name",
+        "el_pos",
+        "school",
         "coalesce(place_count, 0) AS place_count",
         "nearest.point_id AS nearest_place_id",
         "nearest.distance_m AS nearest_m",

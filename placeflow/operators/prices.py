@@ -25,7 +25,9 @@ def _ranked_histogram(items: DataFrame, keys: Sequence[str], *measures: str) ->
     Exact medians follow from this without any key's amounts being gathered in one place.
     """
     histogram = aggregate(items, [*keys, "cents"], "count(*) AS items", *measures)
-    return with_running_total(materialize(histogram), Ordering(keys, ["cents"], "cents div 10000"), "items", "rank", "total")
+    return with_running_total(
+        materialize(histogram), Ordering(keys, ["cents"], "cents div 10000"), "items", "rank", "total"
+    )
 
 
 def city_price_levels(place_menus: DataFrame) -> DataFrame:
@@ -70,9 +72,15 @@ def outliers(page_items: DataFrame, factor: int = 5, min_items: int = 5) -> Data
         f"{_TWICE_MEDIAN} AS twice_median",
         "sum(items) AS dish_items",
     )
-    direction = f"CASE WHEN 2 * cents > {factor} * twice_median THEN 'high' WHEN 2 * {factor} * cents < twice_median THEN 'low' END"
+    direction = f"""CASE WHEN 2 * cents > {factor} * twice_median THEN 'high'
+        WHEN 2 * {factor} * cents < twice_median THEN 'low' END"""
     compared = spread_join(items, usual, ["dish"], "inner").selectExpr(
-        *("url", "text_pos", "dish", "cents / 100 AS amount", "twice_median / 200 AS median_amount", "dish_items"),
+        "url",
+        "text_pos",
+        "dish",
+        "cents / 100 AS amount",
+        "twice_median / 200 AS median_amount",
+        "dish_items",
         f"{direction} AS direction",
     )
     return compared.where("direction IS NOT NULL")
@@ -94,8 +102,13 @@ def price_history(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
         "max_by(valid_to, first_number) AS valid_to",
         "sum(captures) AS capture_count",
     ).selectExpr(
-        *("url", "dish", "opening.capture_id AS first_capture_id", "price"),
-        *("opening.fetched_at AS valid_from", "valid_to", "capture_count"),
+        "url",
+        "dish",
+        "opening.capture_id AS first_capture_id",
+        "price",
+        "opening.fetched_at AS valid_from",
+        "valid_to",
+        "capture_count",
     )
 
 
@@ -105,7 +118,8 @@ def _runs_within_slices(good: DataFrame, rules: MenuRules) -> DataFrame:
     in_slice, keys = ordering.within_slice(), ordering.slice_keys
     slices = aggregate(ordering.sliced(good), keys, "count(DISTINCT capture_id) AS size", "min(fetched_at) AS start")
     slices = slices.selectExpr(
-        *(*keys, "size"),
+        *keys,
+        "size",
         f"sum(size) OVER ({ordering.across_slices()}) - size AS earlier",
         f"lead(start) OVER ({ordering.across_slices()}) AS next_start",
     )

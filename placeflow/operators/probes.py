@@ -6,10 +6,10 @@ from placeflow.operators.captures import CAPTURE_ORDER, IS_GOOD, STATUS, timelin
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.sequences import with_next
 
+_PROBE = f"struct(fetched_at, capture_id, {STATUS} AS status)"
 # The latest probe of each method, as aggregates over the probes of one address.
 LATEST_PROBES = tuple(
-    f"max(IF(http_method = '{method}', struct(fetched_at, capture_id, {STATUS} AS status), NULL)) AS last_{method.lower()}"
-    for method in ("HEAD", "GET")
+    f"max(IF(http_method = '{method}', {_PROBE}, NULL)) AS last_{method.lower()}" for method in ("HEAD", "GET")
 )
 # GET may overrule a HEAD that was refused, but not one that got no answer.
 IS_VALID = "(last_head.status IS NOT NULL AND (last_head.status = 200 OR last_get.status <=> 200))"

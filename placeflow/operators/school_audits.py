@@ -33,14 +33,20 @@ def empty_locations(geocoded: DataFrame, answers: DataFrame) -> DataFrame:
         WHEN area_usable IS NULL THEN 'area_uncaptured'
         WHEN NOT area_usable THEN 'area_failed'
         ELSE 'no_named_school' END"""
-    areas = aggregate(elements(answers, keep_empty=True), ["area_id", "area_usable"], f"count_if({is_named()}) AS schools")
+    areas = aggregate(
+        elements(answers, keep_empty=True), ["area_id", "area_usable"], f"count_if({is_named()}) AS schools"
+    )
     located = spread_join(geocoded, areas, ["area_id"], costly_rows=True)
     return located.where("coalesce(schools, 0) = 0").selectExpr("location_name", "area_id", f"{cause} AS cause")
 
 
 def coverage(mapped: DataFrame) -> DataFrame:
     """How many schools have each contact detail, by location and category, with all subtotals."""
-    grains = {"location_category": ["location_name", "category"], "location": ["location_name"], "category": ["category"]}
+    grains = {
+        "location_category": ["location_name", "category"],
+        "location": ["location_name"],
+        "category": ["category"],
+    }
     counts = {
         "schools": "1",
         **{f"with_{column}": f"{column} != ''" for column in CONTACT_LABELS},
@@ -58,7 +64,9 @@ def drift(curated: DataFrame, mapped: DataFrame) -> DataFrame:
     )
     fields = listed(f"'{column}', {column}, on_map.{column}" for column in CONTACT_LABELS)
     return (
-        both.selectExpr(*SCHOOL_KEY, f"stack({len(CONTACT_LABELS)}, {fields}) AS (field_name, curated_value, map_value)")
+        both.selectExpr(
+            *SCHOOL_KEY, f"stack({len(CONTACT_LABELS)}, {fields}) AS (field_name, curated_value, map_value)"
+        )
         .where("map_value NOT IN ('', curated_value)")
         .selectExpr("*", "IF(curated_value = '', 'fillable', 'differs') AS finding")
     )
@@ -112,7 +120,9 @@ def stratified_sample(directory: DataFrame, one_in: int = 20) -> DataFrame:
     lots = directory.selectExpr(*SCHOOL_KEY, *stratum, "sha2(concat(school, '|', city), 256) AS lot")
     ordering = Ordering(stratum, ["lot", "school"], "left(lot, 3)")
     drawn = with_running_total(lots, ordering, "1", "draw_pos", "stratum_size")
-    return drawn.where(f"(draw_pos - 1) * {one_in} < stratum_size").select(*SCHOOL_KEY, *stratum, "stratum_size", "draw_pos")
+    return drawn.where(f"(draw_pos - 1) * {one_in} < stratum_size").select(
+        *SCHOOL_KEY, *stratum, "stratum_size", "draw_pos"
+    )
 
 
 def campuses(mapped: DataFrame, radius_m: float = 200, cell_capacity: int = 32) -> DataFrame:
@@ -121,7 +131,11 @@ def campuses(mapped: DataFrame, radius_m: float = 200, cell_capacity: int = 32)
     position = [*group, "latitude", "longitude"]
     rows = materialize(
         mapped.selectExpr(
-            *("location_name", "el_pos", "school", "latitude", "longitude"),
+            "location_name",
+            "el_pos",
+            "school",
+            "latitude",
+            "longitude",
             f"{strip('lower(school)')} AS name",
             "concat(el_pos, ' ', location_name) AS node",
         )
@@ -130,7 +144,9 @@ def campuses(mapped: DataFrame, radius_m: float = 200, cell_capacity: int = 32)
     namesakes = aggregate(placed, group, "count(*) AS size").where("size > 1").select(*group)
     placed = spread_join(placed, namesakes, group, "semi")
     spots = materialize(aggregate(placed, position, "min(node) AS point_id", "count(*) AS weight"))
-    nearby = within_radius(spots.selectExpr(*position, "point_id AS node"), spots, radius_m, group, cell_capacity=cell_capacity)
+    nearby = within_radius(
+        spots.selectExpr(*position, "point_id AS node"), spots, radius_m, group, cell_capacity=cell_capacity
+    )
     stacked = spread_join(placed, spots, position, "inner")
     edges = nearby.select("node", "point_id").union(stacked.select("node", "point_id"))
     clustered = with_clusters(rows, edges.toDF("source", "target").where("source != target"), "el_pos")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import listed, quote
 from placeflow.functions.text import join_filled
-from placeflow.operators import maps
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import first_per_key, top_per_key
 
@@ -61,7 +60,11 @@ def area_schools(elements: DataFrame, quota: int | None = None, amenity: str = "
         return f"coalesce(tags['{key}'], '')"
 
     found = elements.where(is_named(amenity)).selectExpr(
-        *("area_id", "capture_id", "el_pos", "latitude", "longitude"),
+        "area_id",
+        "capture_id",
+        "el_pos",
+        "latitude",
+        "longitude",
         *(f"{tag(key)} AS {column}" for column, key in _PLAIN_TAGS.items()),
         f"IF(map_contains_key(tags, 'phone'), {tag('phone')}, {tag('contact:phone')}) AS phone",
         f"IF(map_contains_key(tags, 'addr:city'), {tag('addr:city')}, NULL) AS tagged_city",
@@ -74,14 +77,19 @@ def candidates(geocoded: DataFrame, schools: DataFrame) -> DataFrame:
     names = geocoded.select("area_id", "location_name", "loc_pos")
     rows = spread_join(schools, names, ["area_id"], "inner", costly_rows=True)
     return rows.selectExpr(
-        *("location_name", "el_pos", "loc_pos", "school"),
+        "location_name",
+        "el_pos",
+        "loc_pos",
+        "school",
         f"{CITY} AS city",
         f"{category('school')} AS category",
         "website",
         f"IF(description = '', concat('School in ', {CITY}), description) AS description",
         "IF(website != '' AND phone != '', 'Verified', 'Unverified') AS verification_status",
         f"{join_filled(', ', 'number', 'street', CITY, 'postcode')} AS address",
-        *("phone", "latitude", "longitude"),
+        "phone",
+        "latitude",
+        "longitude",
     )
 
 
@@ -107,9 +115,14 @@ def merge_report(curated: DataFrame, locations: DataFrame, mapped: DataFrame) ->
     """The curated report, plus the incomplete schools and the empty locations. Reads ``mapped`` twice."""
     gaps = listed(f"IF({column} = '', '{label}', NULL)" for column, label in CONTACT_LABELS.items())
     incomplete = mapped.selectExpr(
-        "location_name", "school AS school_name", f"concat_ws(', ', {gaps}) AS missing_fields", f"'{REASON_INCOMPLETE}' AS reason"
+        "location_name",
+        "school AS school_name",
+        f"concat_ws(', ', {gaps}) AS missing_fields",
+        f"'{REASON_INCOMPLETE}' AS reason",
     ).where("missing_fields != ''")
-    empty = locations.select("location_name").distinct().join(mapped.select("location_name").distinct(), "location_name", "anti")
+    empty = locations.select("location_name").distinct().join(
+        mapped.select("location_name").distinct(), "location_name", "anti"
+    )
     new = incomplete.union(empty.selectExpr("location_name", *map(quote, (NO_SCHOOL, ALL_FIELDS, REASON_NO_SCHOOLS))))
     kept = curated.selectExpr(*blanks_for_nulls(REPORT_COLUMNS), "false AS from_map", "row_pos")
     entries = kept.unionByName(new.selectExpr("*", "true AS from_map", "0L AS row_pos"))

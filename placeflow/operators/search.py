@@ -51,7 +51,9 @@ def asks_for(platform: str) -> str:
 def with_answers(requests: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Add the id, status and ``outcome`` of each request's latest capture, without reading bodies."""
     answers = latest(
-        search_pages.selectExpr("url AS search_url", *CAPTURE_ORDER, "http_status", f"{STATUS} AS status"), ["search_url"]
+        search_pages.selectExpr(
+            "url AS search_url", *CAPTURE_ORDER, "http_status", f"{STATUS} AS status"
+        ), ["search_url"]
     )
     outcome = """CASE WHEN capture_id IS NULL THEN 'uncaptured' WHEN status IS NULL THEN 'error'
         WHEN status = 200 THEN 'ok' ELSE 'bad_status' END"""
@@ -67,7 +69,8 @@ def with_candidates(pages: DataFrame, platforms: Sequence[Platform]) -> DataFram
     domains = "|".join(re.escape(platform.domain) for platform in platforms) or "(?!)"
     stop = f'{WHITE_SPACE_CLASS}"<>'
     mention = rf"(https?://(?:www\.)?(?:{domains})/(?=[^{stop}])[^{stop}&]*+)[^{stop}]*+"
-    is_result = f"anchor.class = '{RESULT_CLASS}' OR array_contains(split(anchor.class, r'[{WHITE_SPACE_CLASS}]'), '{RESULT_CLASS}')"
+    is_result = f"""anchor.class = '{RESULT_CLASS}'
+        OR array_contains(split(anchor.class, r'[{WHITE_SPACE_CLASS}]'), '{RESULT_CLASS}')"""
     target = urls.unwrap_redirect("href")
     mentioned = pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {quote(mention)}, 1) AS mentions")
     return with_start_tags(mentioned, "a", ["href", "class"]).selectExpr(
@@ -94,8 +97,13 @@ def choose_links(pages: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
     searches = with_candidates(pages, platforms).selectExpr(
         "*", f"inline(filter({platform_array(platforms)}, rule -> {asks_for('rule.platform')}))"
     )
-    return searches.selectExpr("*", f"{first(marked)} AS by_tier", f"{first(f'{marked} AND {on_host}')} AS strict").selectExpr(
-        *("url AS search_url", "platform", *CAPTURE_ORDER, "status"),
+    return searches.selectExpr(
+        "*", f"{first(marked)} AS by_tier", f"{first(f'{marked} AND {on_host}')} AS strict"
+    ).selectExpr(
+        "url AS search_url",
+        "platform",
+        *CAPTURE_ORDER,
+        "status",
         "coalesce(by_tier[0], by_tier[1], '') AS link",
         "CASE WHEN by_tier[0] IS NOT NULL THEN 1 WHEN by_tier[1] IS NOT NULL THEN 2 END AS tier",
         "coalesce(strict[0], strict[1], '') AS strict_link",
@@ -114,7 +122,10 @@ def off_host_links(requests: DataFrame, choices: DataFrame, platforms: Sequence[
     hosted = choices.selectExpr(*SEARCH_KEY, "strict_link", "explode(array_remove(array(link), '')) AS link")
     strays = hosted.selectExpr("*", f"{urls.host('link')} AS host").selectExpr("*", f"{owners} AS owners")
     return spread_join(requests, strays.where("NOT array_contains(owners, platform)"), SEARCH_KEY, "inner").selectExpr(
-        *("place_id", "platform", "link", "host"),
+        "place_id",
+        "platform",
+        "link",
+        "host",
         "IF(size(owners) > 0, 'other_platform', 'foreign_host') AS finding",
         "strict_link",
     )
@@ -122,5 +133,7 @@ def off_host_links(requests: DataFrame, choices: DataFrame, platforms: Sequence[
 
 def platform_array(platforms: Sequence[Platform]) -> str:
     """The platforms as an SQL literal."""
-    rules = listed(f"struct({quote(name)}, {quote(domain)}, {text_array(markers)})" for name, domain, markers in platforms)
+    rules = listed(
+        f"struct({quote(name)}, {quote(domain)}, {text_array(markers)})" for name, domain, markers in platforms
+    )
     return f"CAST(array({rules}) AS array<struct<platform: string, domain_name: string, markers: array<string>>>)"

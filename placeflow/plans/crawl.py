@@ -63,7 +63,9 @@ def capture(requests: DataFrame, logs: Tables, fetcher: Fetcher, folder: str | N
     appended = []
     for (name,) in answers.select("log").distinct().collect():
         (last_id,) = logs[name].selectExpr("coalesce(max(capture_id), 0)").first()
-        new = answers.where(f"log = '{name}'").selectExpr("* EXCEPT (capture_id)", f"capture_id + {last_id} AS capture_id")
+        new = answers.where(f"log = '{name}'").selectExpr(
+            "* EXCEPT (capture_id)", f"capture_id + {last_id} AS capture_id"
+        )
         write_parquet(new.select(*logs[name].columns), target.path(name), "append")
         appended.append(new)
     return reduce(DataFrame.union, appended) if appended else answers

@@ -62,7 +62,9 @@ class Enricher:
         return choices.selectExpr("* EXCEPT (link)", "strict_link AS link") if self.strict_host else choices
 
     def checked_links(self, only: Sequence[str] = PLATFORMS) -> DataFrame:
-        return links.with_validity(self.link_choices(only).drop("strict_link"), probes.validate(self.tables["link_probes"]))
+        return links.with_validity(
+            self.link_choices(only).drop("strict_link"), probes.validate(self.tables["link_probes"])
+        )
 
     def site_visits(self, *, read_menus: bool = True) -> DataFrame:
         pages = current_pages(self.tables["site_pages"])
@@ -90,4 +92,6 @@ class Enricher:
         return overrides.apply_rules(read, self.tables["name_overrides"], "menu", *LINK_COLUMNS)
 
     def _searched(self, rows: DataFrame, checked: DataFrame, platforms: Sequence[str]) -> DataFrame:
-        return links.links_by_place(search.search_requests(rows, platforms, self.search_endpoint), checked, rows.columns)
+        return links.links_by_place(
+            search.search_requests(rows, platforms, self.search_endpoint), checked, rows.columns
+        )

@@ -38,7 +38,9 @@ def search_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_link_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first search result that looks like a store page, per place and platform, not yet validated."""
     job = Enricher.over(spark, data_dir)
-    return search.with_links(job.search_requests(job.feed_places()), job.link_choices()).select("place_id", "platform", "link", "tier")
+    return search.with_links(job.search_requests(job.feed_places()), job.link_choices()).select(
+        "place_id", "platform", "link", "tier"
+    )
 
 
 def link_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from placeflow.storage.scratch import materialize
 
 def items_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current pages that may show prices, each with the array of all its ``items``."""
-    return with_items(priced_pages(Tables(spark, data_dir)["site_pages"]).select("url", "capture_id", "body"), MenuRules())
+    return with_items(
+        priced_pages(Tables(spark, data_dir)["site_pages"]).select("url", "capture_id", "body"), MenuRules()
+    )
 
 
 def menus_by_place(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -36,7 +38,9 @@ def restaurant_menus_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "place_id", "rule_pos", "exported_at AS as_of", "IF(rule_pos IS NULL, website, '') AS website"
     )
     read = menus.with_menus_as_of(places, job.tables["site_pages"], job.rules)
-    return menu_rows(overrides.apply_rules(read, job.tables["name_overrides"], "menu"), "place_id", "as_of", "capture_id")
+    return menu_rows(
+        overrides.apply_rules(read, job.tables["name_overrides"], "menu"), "place_id", "as_of", "capture_id"
+    )
 
 
 def menu_page_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,9 @@ def menu_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published menu of each page: its first fifteen items, without repeats."""
-    return menu_rows(with_menu(priced_pages(Tables(spark, data_dir)["site_pages"]).select("url", "body"), MenuRules()), "url")
+    return menu_rows(
+        with_menu(priced_pages(Tables(spark, data_dir)["site_pages"]).select("url", "body"), MenuRules()), "url"
+    )
 
 
 def menu_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from placeflow.storage.published import Output
 
 def site_capture_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current capture of each address, leaving the log as it is."""
-    return Output.at(spark, output).replace_table("current_pages", captures.compact(Tables(spark, data_dir)["site_pages"]))
+    return Output.at(spark, output).replace_table(
+        "current_pages", captures.compact(Tables(spark, data_dir)["site_pages"])
+    )
 
 
 def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

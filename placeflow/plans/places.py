@@ -56,7 +56,9 @@ def places_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and JSON files of all intact archives, unpacked."""
     members = unpack(Tables(spark, data_dir)["place_archives"])
-    return members.selectExpr("archive_name", "member_name", "kind", "bigint(length(member_bytes)) AS size_bytes", "member_bytes")
+    return members.selectExpr(
+        "archive_name", "member_name", "kind", "bigint(length(member_bytes)) AS size_bytes", "member_bytes"
+    )
 
 
 def csv_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from placeflow.session import side_by_side
 from placeflow.sources.archives import zip_archives
 from placeflow.storage.files import finished_folders, read_parquet
 from placeflow.storage.published import Output, Sheet
-from placeflow.storage.scratch import materialize, materialize_counting, scratch_scope
+from placeflow.storage.scratch import materialize_counting, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +131,9 @@ def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_missing_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the places for which no menu or no ordering link was found."""
-    return Output.at(spark, output).replace_sheet(MISSING_REPORT, enrichment.failure_report(enriched_feed(spark, data_dir)))
+    return Output.at(spark, output).replace_sheet(
+        MISSING_REPORT, enrichment.failure_report(enriched_feed(spark, data_dir))
+    )
 
 
 def restaurant_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:

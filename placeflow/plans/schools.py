@@ -39,7 +39,9 @@ class SchoolJob:
         return schools.merge_directory(self.tables["curated_schools"], self.candidates(quota))
 
     def report(self, quota: int | None = None) -> DataFrame:
-        return schools.merge_report(self.tables["curated_report"], self.tables["locations"], materialize(self.candidates(quota)))
+        return schools.merge_report(
+            self.tables["curated_report"], self.tables["locations"], materialize(self.candidates(quota))
+        )
 
     def publish(self, output: Output, quota: int | None = SCHOOLS_PER_LOCATION) -> DataFrame:
         """Publish the directory and the report from one pass over the map; count rows loaded and saved."""
@@ -51,7 +53,9 @@ class SchoolJob:
             directory, report = side_by_side(
                 self.tables.spark,
                 lambda: materialize(schools.merge_directory(curated[SCHOOLS], mapped)),
-                lambda: materialize(schools.merge_report(curated[MISSING_DATA_REPORT], self.tables["locations"], mapped)),
+                lambda: materialize(
+                    schools.merge_report(curated[MISSING_DATA_REPORT], self.tables["locations"], mapped)
+                ),
             )
             output.publish({SCHOOLS: directory, MISSING_DATA_REPORT: report})
         first, second = (_counts(sheet, rows, output.read_as_stored(sheet)) for sheet, rows in curated.items())
@@ -85,7 +89,9 @@ def school_run_publish(spark: SparkSession, data_dir: str, output: str | None =
 
 def school_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the curated schools together with the first ten mapped schools of each location."""
-    return Output.at(spark, output).replace_sheet(SCHOOLS, SchoolJob.over(spark, data_dir).directory(SCHOOLS_PER_LOCATION))
+    return Output.at(spark, output).replace_sheet(
+        SCHOOLS, SchoolJob.over(spark, data_dir).directory(SCHOOLS_PER_LOCATION)
+    )
 
 
 def school_missing_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -107,7 +113,9 @@ def geocode_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_element_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of each area's latest answer, with its position and its tags sorted by key."""
     elements = SchoolJob.over(spark, data_dir).elements()
-    return elements.selectExpr("* EXCEPT (fetched_at, capture_id, area_usable, tags)", "sort_array(map_entries(tags)) AS tags")
+    return elements.selectExpr(
+        "* EXCEPT (fetched_at, capture_id, area_usable, tags)", "sort_array(map_entries(tags)) AS tags"
+    )
 
 
 def osm_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +158,9 @@ def curated_school_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_report_retire(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge each curated report entry against the map, and store a copy without the resolved ones."""
     job, target = SchoolJob.over(spark, data_dir), Output.at(spark, output)
-    judged = target.replace_table("report_verdicts", school_audits.judge_report(job.tables["curated_report"], job.candidates()))
+    judged = target.replace_table(
+        "report_verdicts", school_audits.judge_report(job.tables["curated_report"], job.candidates())
+    )
     target.replace_table("remaining_report", judged.where("verdict != 'resolved'").drop("verdict"))
     return judged.drop("reason")
 

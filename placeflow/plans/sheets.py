@@ -17,7 +17,12 @@ SCHOOLS = Sheet(
 )
 MISSING_DATA_REPORT = Sheet(
     "Missing Data Report",
-    {"Location": "location_name", "School Name": "school_name", "Missing Field(s)": "missing_fields", "Reason": "reason"},
+    {
+        "Location": "location_name",
+        "School Name": "school_name",
+        "Missing Field(s)": "missing_fields",
+        "Reason": "reason",
+    },
 )
 
 _SHOP = {"Shop Name": "shop_name", "Shop Code": "place_id"}
@@ -29,4 +34,6 @@ MISSING_REPORT = Sheet(
     {"Shop Name": "shop_name", "Shop Code": "shop_code", "Place ID": "place_id", "Failure Reason": "failure_reason"},
 )
 MENU_SHEET = Sheet("Menu Sheet", {**_SHOP, **_ITEM})
-LINKS_SHEET = Sheet("External Shop Links Sheet", {**_SHOP, "Ubareats Links": "ubereats_link", "Doordash Links": "doordash_link"})
+LINKS_SHEET = Sheet(
+    "External Shop Links Sheet", {**_SHOP, "Ubareats Links": "ubereats_link", "Doordash Links": "doordash_link"}
+)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from placeflow.functions.sql import listed
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate, first_per_key
 from placeflow.storage.scratch import materialize, materialize_counting
@@ -31,9 +32,10 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     """
     levels = []
     for level in count():
-        ranked = edges.selectExpr(
-            f"array_sort(transform(array(source, target), node -> struct(xxhash64({level}, node) AS rank, node))) AS ends"
-        ).selectExpr("ends[0].rank AS rank", "ends[0].node AS source", "ends[1].node AS target")
+        ends = listed(f"struct(xxhash64({level}, {end}) AS rank, {end} AS node)" for end in ("source", "target"))
+        ranked = edges.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high").selectExpr(
+            "low.rank", "low.node AS source", "high.node AS target"
+        )
         blocks = ranked.distinct().hint("rebalance", "rank").sortWithinPartitions("rank")
         roots = blocks.mapInArrow(partial(_contract_blocks, block_size), "node string, root string")
         nodes, tied = materialize_counting(
@@ -93,7 +95,9 @@ def nearest_goals(edges: DataFrame, goals: DataFrame, locality: str, block_size:
         rivals = best.selectExpr("node", "steps", "goal", "false AS improved").unionByName(
             offers.selectExpr("*", "true AS improved")
         )
-        best, improved = materialize_counting(first_per_key(rivals, ["node"], ["steps", "goal", "improved"]), "improved")
+        best, improved = materialize_counting(
+            first_per_key(rivals, ["node"], ["steps", "goal", "improved"]), "improved"
+        )
         if not improved:
             return best.drop("improved")
 

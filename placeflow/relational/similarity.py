@@ -48,7 +48,9 @@ def similar_sets(rows: DataFrame, threshold: Fraction, paired_size: int = PAIRED
     are only told apart again when the result is written out.
     """
     members = materialize(
-        rows.selectExpr("id", "array_sort(tokens) AS tokens").selectExpr("*", "unhex(sha2(to_json(tokens), 256)) AS set_id")
+        rows.selectExpr("id", "array_sort(tokens) AS tokens").selectExpr(
+            "*", "unhex(sha2(to_json(tokens), 256)) AS set_id"
+        )
     )
     sets = materialize(members.select("set_id", "tokens").dropDuplicates(["set_id"]))
     matches = _verify(_candidates(sets, threshold, paired_size), sets, threshold).unionByName(
@@ -71,7 +73,9 @@ def _candidates(sets: DataFrame, threshold: Fraction, paired_size: int) -> DataF
     top, bottom = threshold.numerator, threshold.denominator
     tokens = sets.selectExpr("set_id", "explode(transform(tokens, token -> xxhash64(token))) AS token")
     counted = spread_join(tokens, aggregate(tokens, ["token"], "count(*) AS uses"), ["token"], "inner")
-    ranked = aggregate(counted, ["set_id"], "array_sort(collect_list(struct(uses, token))) AS ranked", "count(*) AS size")
+    ranked = aggregate(
+        counted, ["set_id"], "array_sort(collect_list(struct(uses, token))) AS ranked", "count(*) AS size"
+    )
     ranked = materialize(
         ranked.selectExpr("*", f"(size * {top} + {bottom - 1}) div {bottom} AS needed").selectExpr(
             "set_id",
@@ -80,7 +84,8 @@ def _candidates(sets: DataFrame, threshold: Fraction, paired_size: int) -> DataF
             "filter(slice(ranked, 1, size - needed + 2), entry -> entry.uses > 1).token AS rare",
         )
     )
-    pairs = "flatten(transform(rare, (one, at) -> transform(slice(rare, at + 2, size(rare)), two -> xxhash64(one, two))))"
+    pairs = """flatten(transform(rare,
+        (one, at) -> transform(slice(rare, at + 2, size(rare)), two -> xxhash64(one, two))))"""
     least_paired = bottom // top + 1
     own = f"IF(size BETWEEN {least_paired} AND {paired_size}, {pairs}, rare)"
     sought = f"""concat(IF(size >= {least_paired} AND needed <= {paired_size}, {pairs}, array()),
@@ -97,7 +102,10 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
         tokens = sets.selectExpr(f"set_id AS set_{side}", f"tokens AS tokens_{side}")
         candidates = spread_join(candidates, tokens, [f"set_{side}"], "inner", costly_rows=side == "a")
     measured = candidates.selectExpr(
-        "set_a", "set_b", "size(array_intersect(tokens_a, tokens_b)) AS shared", "size(tokens_a) + size(tokens_b) AS sizes"
+        "set_a",
+        "set_b",
+        "size(array_intersect(tokens_a, tokens_b)) AS shared",
+        "size(tokens_a) + size(tokens_b) AS sizes",
     )
     similar = measured.where(f"shared * {threshold.denominator}L >= (sizes - shared) * {threshold.numerator}L")
     return similar.selectExpr("set_a", "set_b", "shared", "shared / (sizes - shared) AS similarity")

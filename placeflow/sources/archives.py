@@ -24,7 +24,17 @@ KIND_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json"}
 
 _BYTES_PER_BATCH = 8 << 20
 # What the ZIP reader and its decompressors raise on bytes that they cannot make sense of.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError, OverflowError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+    OverflowError,
+)
 _MEMBER = {"archive_name": pa.string(), "member_name": pa.string(), "kind": pa.string()}
 _CONTENTS = pa.schema(_MEMBER | {"member_bytes": pa.binary()})
 _LAYOUT = _MEMBER | {"error": pa.string(), "headers": pa.list_(pa.string()), "first_pos": pa.int64()}
@@ -92,7 +102,9 @@ def _open(row: dict) -> tuple[zipfile.ZipFile, dict[str, dict]]:
     """The archive, and the first columns for each of its data files. Of equal names the last is read."""
     archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
     kinds = {name: KIND_BY_SUFFIX.get(name[name.rfind(".") :]) for name in archive.namelist()}
-    return archive, {name: dict(zip(_MEMBER, (row["archive_name"], name, kind))) for name, kind in kinds.items() if kind}
+    return archive, {
+        name: dict(zip(_MEMBER, (row["archive_name"], name, kind))) for name, kind in kinds.items() if kind
+    }
 
 
 def _contents(row: dict) -> list[tuple[dict, int]]:
@@ -119,7 +131,11 @@ def _pieces(kinds: tuple[str, ...], row: dict) -> Iterator[tuple[dict, int]]:
         else:
             with _open_text(archive, name) as text:
                 for first_pos, length in layout.pieces:
-                    yield member | {"headers": layout.headers, "first_pos": first_pos, "text": text.read(length)}, length
+                    yield member | {
+                        "headers": layout.headers,
+                        "first_pos": first_pos,
+                        "text": text.read(length),
+                    }, length
 
 
 def _check(archive: zipfile.ZipFile, name: str, kind: str) -> Layout | str:

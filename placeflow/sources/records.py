@@ -52,7 +52,9 @@ def check_file(kind: str, text: TextIO) -> Layout:
 def piece_records(kind: str, headers: list[str], first_pos: int, text: str) -> list[list[str | None]]:
     """The cells of the records in one piece of a checked file. A CSV record may be short."""
     if kind == "csv":
-        rows = [[None if cell in MISSING_CELLS else cell for cell in row] for row in _csv_rows(io.StringIO(text, "")) if row]
+        rows = [
+            [None if cell in MISSING_CELLS else cell for cell in row] for row in _csv_rows(io.StringIO(text, "")) if row
+        ]
         return rows if first_pos else rows[1:]
     decode, records, end = _json_decoder(), [], 0
     while (start := text.find("{", end)) >= 0:

@@ -23,7 +23,9 @@ def load_sheet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     one, and otherwise follows file name and line. An absent sheet is empty; a file that is no
     rectangular table, or has none of the sheet's headers, is an error.
     """
-    nothing = read_parquet(spark, listed(["row_pos bigint", *(f"{column} string" for column in sheet.headers.values())]))
+    nothing = read_parquet(
+        spark, listed(["row_pos bigint", *(f"{column} string" for column in sheet.headers.values())])
+    )
     if not exists(spark, path):
         return nothing
     layouts = _files_by_first_line(spark, path)
@@ -42,7 +44,9 @@ def _files_by_first_line(spark: SparkSession, path: str) -> dict[str, list[str]]
     return layouts
 
 
-def _load_layout(spark: SparkSession, first_line: str, files: list[str], in_order: list[str], sheet: Sheet) -> DataFrame:
+def _load_layout(
+    spark: SparkSession, first_line: str, files: list[str], in_order: list[str], sheet: Sheet
+) -> DataFrame:
     paths = [literal_path(unquote(file)) for file in files]
     if first_line.count('"') % 2:
         headers = spark.read.options(**CSV_OPTIONS).csv(paths[0], header=False).first()
@@ -61,4 +65,6 @@ def _load_layout(spark: SparkSession, first_line: str, files: list[str], in_orde
     file_number = f"array_position({text_array(in_order)}, _metadata.file_path)"
     by_line = f"shiftleft({file_number}, 33) + monotonically_increasing_id() % {2**33}"
     row_pos = f"bigint({cell(ROW_HEADER)})" if ROW_HEADER in headers else by_line
-    return cells.selectExpr(f"{row_pos} AS row_pos", *(f"{cell(header)} AS {column}" for header, column in sheet.headers.items()))
+    return cells.selectExpr(
+        f"{row_pos} AS row_pos", *(f"{cell(header)} AS {column}" for header, column in sheet.headers.items())
+    )

@@ -26,7 +26,12 @@ USER_AGENT = "placeflow/0.1"
 RESERVED_DOMAINS = ("example", "test", "invalid", "localhost", "local", "internal")
 
 _ANSWER = pa.schema(
-    {"fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "fetch_error": pa.string(), "body": pa.string()}
+    {
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "http_status": pa.int32(),
+        "fetch_error": pa.string(),
+        "body": pa.string(),
+    }
 )
 
 
@@ -51,7 +56,9 @@ class _PublicOnly(urllib.request.BaseHandler):
 def send_request(method: str, url: str, request_body: str, timeout: float) -> tuple[int, str]:
     """The final status and the text of one request. A body is sent as the form field ``data``."""
     form = urlencode({"data": request_body}).encode() if request_body else None
-    request = urllib.request.Request(escape(url, safe=string.punctuation), form, {"User-Agent": USER_AGENT}, method=method)
+    request = urllib.request.Request(
+        escape(url, safe=string.punctuation), form, {"User-Agent": USER_AGENT}, method=method
+    )
     try:
         response = urllib.request.build_opener(_PublicOnly).open(request, timeout=timeout)
     except HTTPError as refusal:
@@ -90,7 +97,9 @@ class Fetcher:
         free_at: dict[str, float] = {}
         for part in (batch.slice(start, 50) for batch in batches for start in range(0, batch.num_rows, 50)):
             free_at = {host: moment for host, moment in free_at.items() if moment > time.monotonic()}
-            answers = pa.RecordBatch.from_pylist([self._answer(request, free_at) for request in part.to_pylist()], _ANSWER)
+            answers = pa.RecordBatch.from_pylist(
+                [self._answer(request, free_at) for request in part.to_pylist()], _ANSWER
+            )
             yield pa.record_batch([*part.columns, *answers.columns], schema=pa.schema([*part.schema, *_ANSWER]))
 
     def _answer(self, request: dict, free_at: dict[str, float]) -> dict:

@@ -94,4 +94,6 @@ class Output:
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace_table`` for several names, side by side."""
-        return dict(zip(tables, side_by_side(self.spark, *(partial(self.replace_table, *table) for table in tables.items()))))
+        return dict(
+            zip(tables, side_by_side(self.spark, *(partial(self.replace_table, *table) for table in tables.items())))
+        )

@@ -36,7 +36,9 @@ class PlacesFromArchives(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         source = f"{_texts('archive_name', 'member_name')}"
-        self.places = self.table("places", f"{_texts(*PLACE_COLUMNS)}, {source}, record_pos bigint", exports.first_by_source)
+        self.places = self.table(
+            "places", f"{_texts(*PLACE_COLUMNS)}, {source}, record_pos bigint", exports.first_by_source
+        )
         self.quarantine = self.table("quarantine", f"{source}, {_texts('reason', 'detail')}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +79,9 @@ class SchoolDirectory(StreamJob):
         super().__init__(job.tables.spark, folder)
         self.requests = maps.geocode_requests(job.tables["locations"], job.geocoder_endpoint)
         self.curated = job.tables["curated_schools"].selectExpr("row_pos", *schools.blanks_for_nulls(DIRECTORY_COLUMNS))
-        self.geocodes = self.table("geocodes", f"url string, {_CAPTURED}, location_name string, loc_pos bigint, area_id bigint", latest)
+        self.geocodes = self.table(
+            "geocodes", f"url string, {_CAPTURED}, location_name string, loc_pos bigint, area_id bigint", latest
+        )
         self.areas = self.table("areas", f"area_id bigint, {_CAPTURED}", lambda rows: latest(rows, ["area_id"]))
         self.schools = self.table("schools", schools.AREA_SCHOOLS_SCHEMA, self._of_latest_captures)
         self.directory = self.upserted_table("directory", _texts(*DIRECTORY_COLUMNS, "origin"), SCHOOL_KEY)
@@ -93,8 +97,12 @@ class SchoolDirectory(StreamJob):
             keys = keys.union(self.curated.select(*SCHOOL_KEY))
         keys = materialize(keys.distinct())
         names = keys.select("school").distinct()
-        curated, mapped = (spread_join(rows, names, ["school"], "semi") for rows in (self.curated, self.schools.unmerged()))
-        winners = schools.merge_directory(curated, schools.candidates(self.geocodes.read(), self._of_latest_captures(mapped)))
+        curated, mapped = (
+            spread_join(rows, names, ["school"], "semi") for rows in (self.curated, self.schools.unmerged())
+        )
+        winners = schools.merge_directory(
+            curated, schools.candidates(self.geocodes.read(), self._of_latest_captures(mapped))
+        )
         # A key without a winner is stored without an origin, which removes the school.
         changes = keys.join(winners, list(SCHOOL_KEY), "left")
         self.directory.commit(batch_id, changes.selectExpr("*", f"{batch_id}L AS batch_id"))
@@ -135,14 +143,18 @@ class OrderingLinks(StreamJob):
         probe = "struct<fetched_at: timestamp, capture_id: bigint, status: int>"
         self.requests = self.table("requests", _texts("place_id", "shop_name", *search.SEARCH_KEY))
         self.choices = self.table(
-            "choices", f"{_texts(*search.SEARCH_KEY, 'link')}, {_CAPTURED}", lambda rows: latest(rows, search.SEARCH_KEY)
+            "choices", f"{_texts(*search.SEARCH_KEY, 'link')}, {_CAPTURED}", lambda rows: latest(
+                rows, search.SEARCH_KEY
+            )
         )
         self.probes = self.table(
             "probes",
             f"url string, last_head {probe}, last_get {probe}",
             lambda rows: aggregate(rows, ["url"], "max(last_head) AS last_head", "max(last_get) AS last_get"),
         )
-        self.links = self.upserted_table("links", _texts("place_id", "platform", "shop_name", "link"), ["place_id", "platform"])
+        self.links = self.upserted_table(
+            "links", _texts("place_id", "platform", "shop_name", "link"), ["place_id", "platform"]
+        )
 
     def prepare(self, search_pages: DataFrame, link_probes: DataFrame) -> DataFrame:
         if self.requests.next_version() == 0:
@@ -166,7 +178,9 @@ class OrderingLinks(StreamJob):
 
     def read(self) -> DataFrame:
         columns = (
-            f"max(IF(platform = '{name}', link, '')) AS {column}" for name, column in zip(PUBLISHED_PLATFORMS, PUBLISHED_LINKS)
+            f"max(IF(platform = '{name}', link, '')) AS {column}" for name, column in zip(
+                PUBLISHED_PLATFORMS, PUBLISHED_LINKS
+            )
         )
         return aggregate(self.links.read().where("link != ''"), ["place_id", "shop_name"], *columns)
 

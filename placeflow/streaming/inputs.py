@@ -17,7 +17,9 @@ def capture_stream(spark: SparkSession, folder: str, log_name: str, files_per_ba
 def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """One row per ``*.zip`` file, as they arrive in the folder."""
     refuse_hidden_archives(spark, folder)
-    return as_archives(_reader(spark, _BINARY_FILES, files_per_batch).load(folder, "binaryFile", pathGlobFilter="*.zip"))
+    return as_archives(
+        _reader(spark, _BINARY_FILES, files_per_batch).load(folder, "binaryFile", pathGlobFilter="*.zip")
+    )
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

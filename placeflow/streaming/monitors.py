@@ -9,6 +9,15 @@ from placeflow.operators.probes import IS_VALID, LATEST_PROBES
 from placeflow.relational.keyed import aggregate
 from placeflow.streaming.job import StreamJob
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# The state grows with the log, so it is kept off the executors' heaps and saved as changes only.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 class Monitor(StreamJob):
     """A stateful query over a capture log, whose changed rows are upserted into one table.
@@ -26,6 +35,10 @@ class Monitor(StreamJob):
         self.lateness = lateness
         self.stored = self.upserted_table("figures", self.schema, self.key)
 
+    def settings(self) -> dict[str, str]:
+        """RocksDB holds the state, unless the session names a store of its own."""
+        return super().settings() | ({} if self.spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK)
+
     def each_once(self, captures: DataFrame, *columns: str) -> DataFrame:
         """The id, time and given columns of each capture, without the rows that were delivered again."""
         narrow = captures.selectExpr("capture_id", "fetched_at", *columns)
@@ -46,7 +59,10 @@ class Monitor(StreamJob):
 class LinkStatus(Monitor):
     """The validity and the probe totals of every link in ``link_probes``."""
 
-    schema = "url string, is_valid boolean, probe_count bigint, ok_count bigint, last_probed_at timestamp, last_ok_at timestamp"
+    schema = (
+        "url string, is_valid boolean, probe_count bigint, ok_count bigint, last_probed_at timestamp,"
+        " last_ok_at timestamp"
+    )
     key = ("url",)
 
     def prepare(self, probes: DataFrame) -> DataFrame:
@@ -72,7 +88,9 @@ class FailureWindows(Monitor):
     key = ("window_start",)
 
     def prepare(self, captures: DataFrame) -> DataFrame:
-        windows = self.each_once(captures, f"{STATUS} AS status").groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
+        windows = self.each_once(captures, f"{STATUS} AS status").groupBy(
+            F.window("fetched_at", "1 hour", "15 minutes")
+        )
         counted = windows.agg(*map(F.expr, OUTCOME_COUNTS))
         return counted.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
 
@@ -91,13 +109,20 @@ class CrawlVisits(Monitor):
 
     def prepare(self, captures: DataFrame) -> DataFrame:
         hosted = self.each_once(captures, f"{host('url')} AS host", f"{IS_GOOD} AS is_good")
-        measures = ("min(fetched_at) AS first_at", "max(fetched_at) AS last_at", "count(*) AS capture_count", "count_if(is_good) AS ok_count")
+        measures = (
+            "min(fetched_at) AS first_at",
+            "max(fetched_at) AS last_at",
+            "count(*) AS capture_count",
+            "count_if(is_good) AS ok_count",
+        )
         slots = hosted.groupBy("host", F.window("fetched_at", self.gap)).agg(*map(F.expr, measures))
         return slots.selectExpr("*", "window.start AS slot")
 
     def read(self) -> DataFrame:
         in_time = "PARTITION BY host ORDER BY slot"
-        slots = self.stored.read().selectExpr("*", f"first_at > lag(last_at) OVER ({in_time}) + INTERVAL {self.gap} AS opens")
+        slots = self.stored.read().selectExpr(
+            "*", f"first_at > lag(last_at) OVER ({in_time}) + INTERVAL {self.gap} AS opens"
+        )
         return aggregate(
             slots.selectExpr("*", f"count_if(opens) OVER ({in_time}) AS visit"),
             ["host", "visit"],
@@ -117,7 +142,9 @@ class HeadGetPairs(Monitor):
 
     seconds = 5
     output_mode = "append"
-    schema = "head_capture_id bigint, get_capture_id bigint, url string, head_status int, get_status int, rescued boolean"
+    schema = (
+        "head_capture_id bigint, get_capture_id bigint, url string, head_status int, get_status int, rescued boolean"
+    )
     key = ("head_capture_id", "get_capture_id")
 
     def prepare(self, probes: DataFrame) -> DataFrame:
@@ -140,7 +167,9 @@ class HeadGetPairs(Monitor):
         )
         in_time = f"get_at >= head_at AND get_at <= head_at + INTERVAL {self.seconds} SECONDS"
         pairs = heads.join(gets, ["url", "slot"]).where(in_time).drop("slot", "head_at", "get_at")
-        alone = refused.selectExpr("capture_id AS head_capture_id", "http_status AS head_status", "url", "false AS rescued")
+        alone = refused.selectExpr(
+            "capture_id AS head_capture_id", "http_status AS head_status", "url", "false AS rescued"
+        )
         return pairs.unionByName(alone, allowMissingColumns=True)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,9 @@ PLATFORM_RULES = [
     {"platform": "doordash", "domain_name": "doordash.example", "markers": ["/store/"]},
     {"platform": "grubhub", "domain_name": "grubhub.example", "markers": ["/restaurant/"]},
 ]
-UBER, DASH, GRUB = "https://ubereats.example/store/", "https://doordash.example/store/", "https://grubhub.example/restaurant/"
+UBER = "https://ubereats.example/store/"
+DASH = "https://doordash.example/store/"
+GRUB = "https://grubhub.example/restaurant/"
 
 
 def write_odd_rows(folder):
@@ -21,7 +23,9 @@ def write_odd_rows(folder):
         map_responses=map_responses(),
         curated_schools=numbered("row_pos", CURATED_SCHOOLS),
         curated_report=numbered("row_pos", [dict(zip(REPORT_FIELDS, entry)) for entry in CURATED_REPORT]),
-        place_archives=[{"archive_name": name, "received_at": at(0), "zip_bytes": data} for name, data in ARCHIVES.items()],
+        place_archives=[
+            {"archive_name": name, "received_at": at(0), "zip_bytes": data} for name, data in ARCHIVES.items()
+        ],
         place_rows=numbered("row_pos", PLACE_ROWS),
         search_pages=search_pages(),
         site_pages=site_pages(),
@@ -52,7 +56,9 @@ def geocoded(name, body, **extra):
 
 def area(osm_id, content, **extra):
     body = content if isinstance(content, str) else json.dumps({"elements": content})
-    return entry("https://areas.example/api", body, method="POST", request=f"x;area({osm_id + 3600000000});area(1)", **extra)
+    return entry(
+        "https://areas.example/api", body, method="POST", request=f"x;area({osm_id + 3600000000});area(1)", **extra
+    )
 
 
 def school(number, name, north=0.0, east=0.0, **tags):
@@ -60,19 +66,36 @@ def school(number, name, north=0.0, east=0.0, **tags):
     return {"type": "node", "id": number, "lat": 40 + north, "lon": -70 + east, "tags": tags}
 
 
-TOWNS = ["Elm & Oak", "Elm & Oak ", "Elm & Oak", "Dozen", "Unasked", "Cut", "Nowhere", "Junk", "Unmapped", "Busy", "Bare"]
+TOWNS = [
+    "Elm & Oak",
+    "Elm & Oak ",
+    "Elm & Oak",
+    "Dozen",
+    "Unasked",
+    "Cut",
+    "Nowhere",
+    "Junk",
+    "Unmapped",
+    "Busy",
+    "Bare",
+]
 ELM = [
     school(1, "Elm High School", website="elm.example", phone="1", addr_housenumber="12", addr_street="Elm St"),
     school(2, "Private High School", 0.001, contact_phone="2"),
     school(3, "Republic Institute", phone="", contact_phone="3", addr_city=""),
     school(4, " ", addr_city=None, description=None),
-    school(5, "elm high school　", 0.0017),
+    school(5, "elm high school\u3000", 0.0017),
     school(6, "ELM HIGH SCHOOL", 0.0034),
     school(7, "Elm High School", 0.1, addr_city="Far"),
     school(8, ""),
     school(9, "Playgroup", amenity="kindergarten"),
     school(10, "Outline") | {"type": "area"},
-    {"type": "way", "id": 2**40, "center": {"lat": 0, "lon": 179.9999}, "tags": {"amenity": "school", "name": "Dateline"}},
+    {
+        "type": "way",
+        "id": 2**40,
+        "center": {"lat": 0, "lon": 179.9999},
+        "tags": {"amenity": "school", "name": "Dateline"},
+    },
     {"type": "relation", "tags": {"amenity": "school", "name": "Unplaced"}},
     {"type": "node", "id": 1},
 ]
@@ -126,9 +149,11 @@ ARCHIVES = {
     "b.zip": zipped({"x.csv": "place_id,name,city\np1,Second,B\n007,Bond,NA\n,No Id,B\n7,Seven\n"}),
     "a b%41+é.zip": zipped(
         {
-            "d/e/x.csv": '﻿PlaceID,name,city_name,seating_capacity,website\r\n\r\n" p1 ",Lost,"First, ""A""\n",40,a.example\r\n',
-            "lines.json": '{"place_id": 1.50, "name": "A", "name": "B"}\n\n{"name": null, "x": [1, {"y": "\\u00e9 z"}], "o": true}\n',
-            "array.jsonl": '﻿ \n[{"placeid": "p2", "Name": "Zest Bar", "address": "nan"}, {}]',
+            "d/e/x.csv": "\ufeffPlaceID,name,city_name,seating_capacity,website\r\n\r\n"
+            '" p1 ",Lost,"First, ""A""\n",40,a.example\r\n',
+            "lines.json": '{"place_id": 1.50, "name": "A", "name": "B"}\n\n'
+            '{"name": null, "x": [1, {"y": "\\u00e9 z"}], "o": true}\n',
+            "array.jsonl": '\ufeff \n[{"placeid": "p2", "Name": "Zest Bar", "address": "nan"}, {}]',
             "bad line.jsonl": '{"place_id": "p3", "name": "C"}\n{"place_id": ',
             "numbers.json": "[1, 2]",
             "none.json": "[]",
@@ -142,7 +167,9 @@ ARCHIVES = {
             "inner.zip": zipped({"x.csv": "place_id,name\np9,H\n"}),
         }
     ),
-    "checksum.zip": zipped({"ok.csv": "place_id,name\nq1,I\n", "bad.csv": "place_id,name\nq2,J\n"}).replace(b"q2,J", b"q2,K"),
+    "checksum.zip": zipped(
+        {"ok.csv": "place_id,name\nq1,I\n", "bad.csv": "place_id,name\nq2,J\n"}
+    ).replace(b"q2,J", b"q2,K"),
     "no data.zip": zipped({"notes.txt": "nothing"}),
     "text.zip": b"not an archive",
     "upper.ZIP": zipped({"x.csv": "place_id,name\nq3,L\n"}),
@@ -150,13 +177,20 @@ ARCHIVES = {
 
 
 def place(place_id, name, website=None, position=(None, None), **extra):
-    row = {"place_id": place_id, "shop_name": name, "website": website, "city": "Elm", "state_code": "QA", "exported_at": at(500)}
+    row = {
+        "place_id": place_id,
+        "shop_name": name,
+        "website": website,
+        "city": "Elm",
+        "state_code": "QA",
+        "exported_at": at(500),
+    }
     return row | dict(zip(("latitude", "longitude"), position)) | extra
 
 
 PLACE_ROWS = [
     place("a", " nan "),
-    place("　a\n", "A&B *~é", "a.example", (40, -70), phone="555-0100", address="nan"),
+    place("\u3000a\n", "A&B *~é", "a.example", (40, -70), phone="555-0100", address="nan"),
     place("a", "Other", "later.example", address="1 Elm St", exported_at=at(1)),
     place("A", "a&b *~e", "a.example", (40.0005, -70), phone="(555) 0100", address="2 Oak St", exported_at=at(3)),
     place("b", "A&B *~E", "HTTP://WWW.A.example/?x", (40, -70), address="2 OAK ST", city="ELM", state_code=None),
@@ -173,7 +207,12 @@ PLACE_ROWS = [
 NAME_OVERRIDES = [
     {"rule_pos": 3, "needle": "100%", "menu": None, "grubhub": GRUB + "juice"},
     {"rule_pos": 1, "needle": "Flat", "ubereats": UBER + "never"},
-    {"rule_pos": 2, "needle": "zest", "menu": [{"name": "Tea", "price": "5.5"}, None, {"name": "Tea"}], "ubereats": UBER + "a"},
+    {
+        "rule_pos": 2,
+        "needle": "zest",
+        "menu": [{"name": "Tea", "price": "5.5"}, None, {"name": "Tea"}],
+        "ubereats": UBER + "a",
+    },
     {"rule_pos": 4, "needle": "f.at'\\${x}"},
 ]
 LINK_REVIEWS = [
@@ -190,7 +229,7 @@ def search_pages():
         return entry("https://search.example/html/?q=" + quote_plus(query), anchors + text, **extra)
 
     wrapped = "//s.example/l/?uddg=&amp;uddg=" + quote_plus(UBER + "a") + "&amp;uddg=x"
-    decoys = f'<a class="result__url_old" href="{UBER}old"></a><a class=result__url></a><!-- <a class="result__url"> -->'
+    decoys = f'<a class="result__url_old" href="{UBER}old"></a><a class=result__url></a><!--<a class=result__url>-->'
     return log(
         searched("A&B *~é  Elm ubereats", "/l?uddg=x", "https://ubereats.example/near/", wrapped, text=decoys),
         searched("A&B *~é  Elm doordash", DASH + "dead", DASH + "alive"),
@@ -221,8 +260,8 @@ def link_probes():
         head(DASH + "dead", 204),
         entry(DASH + "dead", status=204, seconds=7),
         head(DASH + "alive", 200),
-        head(DASH + "a+b c�%?x=1", 405),
-        entry(DASH + "a+b c�%?x=1"),
+        head(DASH + "a+b c\ufffd%?x=1", 405),
+        entry(DASH + "a+b c\ufffd%?x=1"),
         head(UBER + "silent", None, error="reset"),
         entry(UBER + "silent"),
         head(DASH + "refused", 403),
@@ -242,7 +281,8 @@ def site_pages():
     twenty = [("Dish 1", 5), ("DISH 1", 5), *((f"Dish {number}", 5) for number in range(2, 20))]
     soups = [("Soup", price) for price in ("4.50", "4.50", "4.50", "22.50", "22.51", "0.89", "0")]
     oddities = """<p>Latte $4.50</p><li><b>Cake</b><u>&#36;5.5</u></li><li><b>Ox</b><u>$4</u></li><br/></nav>
-        <LI><b>Deep</b><i><em><u>$4</u></em></i></LI><p>Kids < 12: $１２<script>x = "</p>$3"</script><!-- was $1,299.00 -->"""
+        <LI><b>Deep</b><i><em><u>$4</u></em></i></LI><p>Kids < 12: $１２<script>x = "</p>$3"</script>
+        <!-- was $1,299.00 -->"""
     return log(
         entry("http://a.example", '<a name="menu">Menu</a><a href="/x">Food</a><A HREF=sub/../seafood#top>Fish</A>'),
         entry("http://a.example/seafood", dishes(("Cod", 9), ("Eel", 7))),
@@ -254,13 +294,18 @@ def site_pages():
         entry("http://copy.example", dishes(*reversed(twenty))),
         entry("http://fallback.example", '<a href="?p=1&amp;q=2">Our <b>Me</b>nu</a>' + dishes(*soups)),
         entry("http://fallback.example?p=1&q=2", dishes(("Unseen", 1)), status=429),
-        entry("http://lost.example", '<a href="//gone.example/menu"></a><a href="mailto:x@y"></a>' + dishes(("Pie", 3))),
+        entry(
+            "http://lost.example", '<a href="//gone.example/menu"></a><a href="mailto:x@y"></a>' + dishes(("Pie", 3))
+        ),
         entry("http://flat.example/x/y", "<div><b>Tea</b><u>$2</u><b>Pie  \n one</b><u>$3</u></div>" + oddities),
         entry("http://empty.example", '<a href="/menu">m</a><a href="">me</a><a href="#top">' + dishes(("Pie", 3))),
         entry("http://empty.example/menu", '<a href="/one"></a>'),
         entry("http://empty.example/one", '<a href="menu"></a><a href="two"></a>' + refresh("two")),
         entry("http://empty.example/two", '<a href="//lost.example"><a href="//copy.example">' + refresh("/menu")),
-        entry("http://broken.example", '<a href="http://[menu">x</a>' + refresh("http://nobody.example") + dishes(("Pie", 3))),
+        entry(
+            "http://broken.example",
+            '<a href="http://[menu">x</a>' + refresh("http://nobody.example") + dishes(("Pie", 3)),
+        ),
         entry("http://circle.example/0", refresh("1")),
         entry("http://circle.example/1", refresh("2")),
         entry("http://circle.example/2", refresh("1")),

@@ -71,7 +71,9 @@ class Page(HTMLParser):
         for node in self.nodes:
             for token in re.findall(r"[$]\d+(?:[.]\d\d)?", node.text)[:1]:
                 for level, ancestor in enumerate(node.ancestors, 1):
-                    name, *rest = [" ".join(s.text.split()) for s in ancestor.strings if s.text.strip() not in ("", token)] or [""]
+                    name, *rest = [
+                        " ".join(s.text.split()) for s in ancestor.strings if s.text.strip() not in ("", token)
+                    ] or [""]
                     readings.append((node.position, name, " ".join(rest)[:200], token[1:], level))
         return firsts([reading for reading in readings if 3 <= len(reading[1]) <= 99], lambda reading: reading[0])
 
@@ -101,7 +103,9 @@ def choose_page(website, captures):
     if not hrefs:
         return home, "", home, "home_only"
     target = absolute(home, hrefs[0]) or ""
-    ending = {200: (target, "menu_page"), None: ("", "menu_failed")}.get(status_of(captures(target)), (home, "home_fallback"))
+    ending = {200: (target, "menu_page"), None: ("", "menu_failed")}.get(
+        status_of(captures(target)), (home, "home_fallback")
+    )
     return home, target, *ending
 
 
@@ -169,10 +173,10 @@ class PlainPages(PlainTables):
             for dish in set().union(*boards):
                 start = 0
                 for price, run in groupby(board.get(dish) for board in boards):
-                    length = len(list(run))
+                    end = start + len(list(run))
                     if price is not None:
-                        yield url, dish, captures[start].capture_id, price, moments[start], moments[start + length], length
-                    start += length
+                        yield url, dish, captures[start].capture_id, price, moments[start], moments[end], end - start
+                    start = end
 
     def menu_price_outliers(self):
         items = [(url, at, name.lower(), amount_of(price)) for url, at, name, _, price, _ in self.menu_item_extract()]

@@ -8,9 +8,23 @@ from functools import cached_property
 from itertools import combinations
 from types import SimpleNamespace as Row
 
-from tests.plain.base import PLACE_FIELDS, PlainTables, connected, edit_distance, firsts, grouped, has_position, metres, tidy
-
-GAPS = {"", "#N/A N/A", *"NA N/A n/a NULL null None NaN nan -NaN -nan <NA> #N/A #NA 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()}
+from tests.plain.base import (
+    PLACE_FIELDS,
+    PlainTables,
+    connected,
+    edit_distance,
+    firsts,
+    grouped,
+    has_position,
+    metres,
+    tidy,
+)
+
+GAPS = {
+    "",
+    "#N/A N/A",
+    *"NA N/A n/a NULL null None NaN nan -NaN -nan <NA> #N/A #NA 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split(),
+}
 ROLES = ("place_?id", "name", "address", "city", "state", "website")
 
 
@@ -62,7 +76,9 @@ def json_table(text):
 def read_member(archive_name, name, content):
     member = Row(archive=archive_name, name=name, content=content, kind="csv" if name.endswith("csv") else "json")
     try:
-        member.headers, member.records = {"csv": csv_table, "json": json_table}[member.kind](content.decode("utf-8-sig"))
+        member.headers, member.records = {"csv": csv_table, "json": json_table}[member.kind](
+            content.decode("utf-8-sig")
+        )
     except ValueError:
         return Row(**vars(member), headers=None, records=[], reason="unparsable_member")
     roles = [next((role for role in ROLES if re.search(role, header.lower())), None) for header in member.headers]
@@ -81,14 +97,18 @@ class PlainPlaces(PlainTables):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(row.zip_bytes))
                     names = {name for name in archive.namelist() if re.search(r"\.(csv|jsonl?)\Z", name)}
-                    found[row.archive_name] = [read_member(row.archive_name, name, archive.read(name)) for name in names]
+                    found[row.archive_name] = [
+                        read_member(row.archive_name, name, archive.read(name)) for name in names
+                    ]
                 except (zipfile.BadZipFile, zlib.error):
                     found[row.archive_name] = None
         return found
 
     @cached_property
     def members(self):
-        return sorted((m for members in self.archives.values() for m in members or ()), key=lambda m: (m.archive, m.name))
+        return sorted(
+            (m for members in self.archives.values() for m in members or ()), key=lambda m: (m.archive, m.name)
+        )
 
     @cached_property
     def exported(self):
@@ -113,7 +133,9 @@ class PlainPlaces(PlainTables):
         return self.records("json")
 
     def header_role_mapping(self):
-        return [(m.archive, m.name, m.headers, *m.positions, not m.reason) for m in self.members if m.headers is not None]
+        return [
+            (m.archive, m.name, m.headers, *m.positions, not m.reason) for m in self.members if m.headers is not None
+        ]
 
     def ingest_rejects(self):
         corrupt = [(name, "", "corrupt_archive") for name, members in self.archives.items() if members is None]
@@ -168,7 +190,9 @@ def near_schools(schools, places):
     for school in filter(has_position, schools):
         distances = [(metres(school, p), p.place_id) for p in places if abs(p.latitude - school.latitude) < 0.1]
         near = sorted(pair for pair in distances if pair[0] <= 1000)
-        yield school.location_name, school.el_pos, school.school, len(near), *reversed(near[0] if near else (None, None))
+        yield school.location_name, school.el_pos, school.school, len(near), *reversed(
+            near[0] if near else (None, None)
+        )
 
 
 def campuses(schools):

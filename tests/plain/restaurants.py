@@ -13,7 +13,9 @@ PLATFORMS = ("ubereats", "doordash", "grubhub")
 
 
 def search_url(place, platform):
-    return "https://search.example/html/?q=" + quote_plus(" ".join([place.shop_name, place.address, place.city, platform]))
+    return "https://search.example/html/?q=" + quote_plus(
+        " ".join([place.shop_name, place.address, place.city, platform])
+    )
 
 
 def unwrapped(href):
@@ -57,7 +59,11 @@ class Plain(PlainPlaces, PlainPages):
     def matches(self, place, platform):
         """The matching links with their tiers, best first, and last of all the lack of one."""
         rule = self.rules.get(platform, Row(markers=[]))
-        marked = [c for c in self.candidates(search_url(place, platform)) if any(m is not None and m in c[2] for m in rule.markers)]
+        marked = [
+            c
+            for c in self.candidates(search_url(place, platform))
+            if any(m is not None and m in c[2] for m in rule.markers)
+        ]
         return [*((link, tier) for tier, _, link in marked if tier == 2 or rule.domain_name in link), ("", None)]
 
     def alive(self, link):
@@ -76,7 +82,9 @@ class Plain(PlainPlaces, PlainPages):
         else:
             result.links = [link if self.alive(link) else "" for link in result.offered]
             result.menu = parsed(result.page.body).menu() if result.page else []
-        result.failures = ["Menu Not Found"] * (not result.menu) + ["Ordering Links Not Found"] * (not any(result.links[:2]))
+        result.failures = ["Menu Not Found"] * (not result.menu) + ["Ordering Links Not Found"] * (
+            not any(result.links[:2])
+        )
         return result
 
     @cached_property
@@ -102,7 +110,9 @@ class Plain(PlainPlaces, PlainPages):
             for platform, rule in self.rules.items():
                 first, *rest = (link for link, _ in self.matches(place, platform))
                 if first and not belongs(first, rule):
-                    finding = "other_platform" if any(belongs(first, r) for r in self.rules.values()) else "foreign_host"
+                    finding = "other_platform" if any(
+                        belongs(first, r) for r in self.rules.values()
+                    ) else "foreign_host"
                     strict = next((link for link in rest if belongs(link, rule)), "")
                     yield place.place_id, platform, first, host_of(first), finding, strict
 
@@ -121,13 +131,17 @@ class Plain(PlainPlaces, PlainPages):
     def restaurant_menus_as_of(self):
         history = grouped(self.table("site_pages"), lambda row: row.url)
         for place in self.feed:
-            then = self.enrich(place, lambda url, at=place.exported_at: newest(c for c in history[url] if c.fetched_at <= at).get(url))
+            then = self.enrich(
+                place, lambda url, at=place.exported_at: newest(c for c in history[url] if c.fetched_at <= at).get(url)
+            )
             for at, item in enumerate(then.menu):
                 yield place.place_id, at, place.exported_at, then.page and then.page.capture_id, *item
 
     def restaurant_failure_causes(self):
         for p in self.enriched:
-            statuses = {status_of(self.searches.get(search_url(p, name))) for name in PLATFORMS[:2] if name in self.rules}
+            statuses = {
+                status_of(self.searches.get(search_url(p, name))) for name in PLATFORMS[:2] if name in self.rules
+            }
             of_menu = p.outcome if p.outcome in ("no_website", "home_failed", "menu_failed") else "no_items"
             of_links = "link_invalid" if any(p.offered[:2]) else "search_failed" if statuses - {200} else "no_match"
             for reason in p.failures:
@@ -139,7 +153,9 @@ class Plain(PlainPlaces, PlainPages):
         for p in (p for p in self.enriched if not p.rule):
             links = {self.matches(p, platform)[0][0] for platform in self.rules} - {""}
             refused = {link for link in links if status_of(self.probes.get(("HEAD", link))) not in (200, None)}
-            waiting.update(("search", url) for url in {search_url(p, name) for name in self.rules} if url not in self.searches)
+            waiting.update(
+                ("search", url) for url in {search_url(p, name) for name in self.rules} if url not in self.searches
+            )
             waiting.update(("head", link) for link in links if ("HEAD", link) not in self.probes)
             waiting.update(("get", link) for link in refused if ("GET", link) not in self.probes)
             pages = {"home": p.home_url, "menu": re.match("https?://", p.menu_url) and p.menu_url}
@@ -167,7 +183,9 @@ class Plain(PlainPlaces, PlainPages):
         for key, places in grouped(self.enriched, site).items():
             if "." in key and len(places) > 1:
                 name = Counter(sorted(p.shop_name for p in places)).most_common(1)[0][0]
-                states, cities = {p.state_code for p in places} - {""}, {(p.state_code, p.city) for p in places if p.city}
+                states, cities = {p.state_code for p in places} - {""}, {
+                    (p.state_code, p.city) for p in places if p.city
+                }
                 yield key, name, len(places), len(states), len(cities), sum(any(p.links[:2]) for p in places)
 
     def city_menu_prices(self):

@@ -44,7 +44,10 @@ def test_fetching_in_turns_completes_the_logs(spark, tmp_path):
 
 def test_requests_to_one_host_keep_their_pause(spark):
     requests = spark.range(24).selectExpr(
-        "'GET' AS http_method", "concat('http://', id % 4, '.example/', id) AS url", "'' AS request_body", "1 AS timeout"
+        "'GET' AS http_method",
+        "concat('http://', id % 4, '.example/', id) AS url",
+        "'' AS request_body",
+        "1 AS timeout",
     )
     captures = Fetcher(0.1, send=lambda *request: (200, ""), admit=lambda url: None).fetch(requests).collect()
     assert len(captures) == 24
@@ -56,11 +59,15 @@ def test_requests_to_one_host_keep_their_pause(spark):
 def test_reserved_hosts_are_logged_as_refused(spark, odd_dir, tmp_path):
     captures = crawl.capture_fetch_live(spark, odd_dir, str(tmp_path))
     assert_same_rows(captures.select("kind", "url"), [request[:2] for request in plain(odd_dir).fetch_frontier()])
-    assert set(rows_of(captures.select("http_status", "fetch_error"))) == {(None, "ValueError: not a public web address")}
+    assert set(rows_of(captures.select("http_status", "fetch_error"))) == {
+        (None, "ValueError: not a public web address")
+    }
     assert Tables(spark, str(tmp_path))["search_pages"].count() == captures.where("kind = 'search'").count()
 
 
-@pytest.mark.parametrize("url", ["file:///etc/hosts", "ftp://example.org", "http://localhost", "http://a.test.", "a.org"])
+@pytest.mark.parametrize(
+    "url", ["file:///etc/hosts", "ftp://example.org", "http://localhost", "http://a.test.", "a.org"]
+)
 def test_addresses_off_the_public_web_are_refused(url):
     with pytest.raises(ValueError):
         check_public(url)
@@ -83,7 +90,9 @@ def canned_web(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "getproxies", dict)
     monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
-    monkeypatch.setattr(socket, "getaddrinfo", lambda host, port: [(("10.0.0.1" if "inside" in host else "1.2.3.4", 0),)])
+    monkeypatch.setattr(
+        socket, "getaddrinfo", lambda host, port: [(("10.0.0.1" if "inside" in host else "1.2.3.4", 0),)]
+    )
 
 
 def test_redirects_are_followed_but_not_into_private_networks(canned_web):

@@ -45,6 +45,7 @@ def test_frequent_dishes_are_found(spark, data_dir):
 
 
 def test_frequent_dishes_stand_out_from_more_names_than_the_sketch_holds(spark):
-    name = "CASE WHEN id % 2 = 0 THEN 'Fries' WHEN id % 500 = 1 THEN 'Pie' WHEN id % 1250 = 3 THEN 'Eel' ELSE string(id) END"
+    name = """CASE WHEN id % 2 = 0 THEN 'Fries' WHEN id % 500 = 1 THEN 'Pie' WHEN id % 1250 = 3 THEN 'Eel'
+        ELSE string(id) END"""
     pages = spark.range(500_000).selectExpr(f"array(struct({name} AS item_name)) AS items")
     assert_frequent(dishes.frequent(pages), {"fries": 250_000, "pie": 1000, "eel": 400}, 500_000)

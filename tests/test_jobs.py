@@ -82,7 +82,15 @@ def test_strict_host_passes_over_links_on_other_hosts(spark, odd_dir):
 def test_many_override_rules_match_like_few(spark, as_on_a_cluster, fallback):
     names = ["The Long Needle Café", "THE LONG NEEDLE", "The Long Noodle", "x", "É.", "other", "other"]
     places = spark.createDataFrame([(name,) for name in names], "shop_name string")
-    needles = [(1, "the long needle c"), (2, "long needle"), (3, "X"), (4, "é."), (5, "x"), (6, "long needle"), *fallback]
+    needles = [
+        (1, "the long needle c"),
+        (2, "long needle"),
+        (3, "X"),
+        (4, "é."),
+        (5, "x"),
+        (6, "long needle"),
+        *fallback,
+    ]
     rules = spark.createDataFrame(needles, "rule_pos bigint, needle string")
     expected = [(name, min((at for at, needle in needles if needle in name.lower()), default=None)) for name in names]
     assert_same_rows(with_rule_pos(places, rules), expected)

@@ -10,10 +10,39 @@ from tests.plain.pages import Page
 from tests.support import comparable
 
 PIECES = [
-    *("<div>", "</div>", "<P>", "</p>", "<li class=x>", "</LI >", "<b>", "</b>", "<br>", "</br>", "<i/>", "</nav>"),
-    *("<a>", "</a>", "<a href>", "<a href=/m/>", "<A HREF='x&amp;y' href=\"a>b\" CLASS=' c  D'>", '<a href="x"/>'),
-    *("<!-- <a href=x> $1 -->", "<!---->", "<script>a</p>&amp;<a></script>", "<STYLE x='>'> p{} </style>", "<script/>"),
-    *("<!DOCTYPE html>", " ", "\n", "Soup", "é😀", "&nbsp;", "&#36;4", "&lt;b&gt;", "a < 3", " & "),
+    "<div>",
+    "</div>",
+    "<P>",
+    "</p>",
+    "<li class=x>",
+    "</LI >",
+    "<b>",
+    "</b>",
+    "<br>",
+    "</br>",
+    "<i/>",
+    "</nav>",
+    "<a>",
+    "</a>",
+    "<a href>",
+    "<a href=/m/>",
+    "<A HREF='x&amp;y' href=\"a>b\" CLASS=' c  D'>",
+    '<a href="x"/>',
+    "<!-- <a href=x> $1 -->",
+    "<!---->",
+    "<script>a</p>&amp;<a></script>",
+    "<STYLE x='>'> p{} </style>",
+    "<script/>",
+    "<!DOCTYPE html>",
+    " ",
+    "\n",
+    "Soup",
+    "é😀",
+    "&nbsp;",
+    "&#36;4",
+    "&lt;b&gt;",
+    "a < 3",
+    " & ",
 ]
 
 

@@ -31,13 +31,17 @@ def test_school_categories(spark, sample_dir):
     relabelled = Tables(spark, sample_dir)["curated_schools"].selectExpr(
         "row_pos", "upper(school) AS school", "IF(row_pos % 5 = 0, 'Schools', category) AS category"
     )
-    assert_same_rows(predict_school_categories(relabelled).select("row_pos", "predicted_category"), [row[::3] for row in found])
+    assert_same_rows(
+        predict_school_categories(relabelled).select("row_pos", "predicted_category"), [row[::3] for row in found]
+    )
 
 
 def test_link_matches(spark, sample_dir):
     found = models.link_match_model(spark, sample_dir)
     assert accuracy(rows_of(found.select("is_match", "predicted_match"))) >= 0.8
-    flipped = Tables(spark, sample_dir)["link_reviews"].selectExpr("* EXCEPT (is_match)", "is_match = (review_id % 5 != 0) AS is_match")
+    flipped = Tables(spark, sample_dir)["link_reviews"].selectExpr(
+        "* EXCEPT (is_match)", "is_match = (review_id % 5 != 0) AS is_match"
+    )
     assert_same_rows(predict_matches(flipped, place_dedup(spark, sample_dir)).drop("is_match"), found.drop("is_match"))
 
 
@@ -55,7 +59,9 @@ def test_expected_prices_beat_the_median(spark, sample_dir):
     found = rows_of(models.menu_price_model(spark, sample_dir))
     assert_same_rows([row[:4] for row in found], by_use["held out"])
     usual = median(item[3] for item in by_use["training"])
-    assert median(abs(float(row[3]) - row[4]) for row in found) <= 0.5 * float(median(abs(row[3] - usual) for row in found))
+    assert median(abs(float(row[3]) - row[4]) for row in found) <= 0.5 * float(
+        median(abs(row[3] - usual) for row in found)
+    )
 
 
 def test_clusters_are_tighter_than_the_whole(spark, sample_dir):

@@ -59,9 +59,14 @@ def test_untidy_csv_agrees_with_brute_force(text):
 
 
 @examples
-@given(st.lists(st.dictionaries(st.sampled_from("abc"), JSON_VALUES), max_size=4), st.sampled_from([None, 2]), st.data())
+@given(
+    st.lists(st.dictionaries(st.sampled_from("abc"), JSON_VALUES), max_size=4), st.sampled_from([None, 2]), st.data()
+)
 def test_whole_and_cut_json_agrees_with_brute_force(objects, indent, data):
-    for text in (json.dumps(objects, indent=indent), "\n".join(json.dumps(each, ensure_ascii=False) for each in objects)):
+    for text in (
+        json.dumps(objects, indent=indent),
+        "\n".join(json.dumps(each, ensure_ascii=False) for each in objects),
+    ):
         assert table("json", text) == json_table(text)
         gap = data.draw(st.integers(0, len(text)))
         damaged = text[:gap] + text[gap + 1 :]
@@ -74,7 +79,9 @@ def test_json_keeps_source_text():
     assert table("json", text)[1] == [["-0", "1E+400", '[1.0,"\\u00e9 x"]', "é", "\ufffd"]]
 
 
-@pytest.mark.parametrize("text", ["[{},]", "[{}] []", '{"a": NaN}', "{} {}", '{\n"a": 1}', "[[]]", "null", "[" * 99_999])
+@pytest.mark.parametrize(
+    "text", ["[{},]", "[{}] []", '{"a": NaN}', "{} {}", '{\n"a": 1}', "[[]]", "null", "[" * 99_999]
+)
 def test_invalid_json_is_unparsable(text):
     with pytest.raises(ValueError):
         table("json", text)

@@ -57,9 +57,16 @@ def test_as_of_join_takes_the_last_state_not_after_the_moment(spark, rng):
     history = [(rng.choice("aaab"), at(rng.randrange(5, 40) * 450), state) for state in range(60)]
     questions = [(rng.choice(["a", "a", "b", "c", None]), at(rng.randrange(45) * 450), row) for row in range(200)]
     rows = spark.createDataFrame(questions, "key string, moment timestamp, row int")
-    joined = as_of_join(rows, spark.createDataFrame(history, "key string, moment timestamp, state int"), "key", "moment", "state")
+    joined = as_of_join(
+        rows, spark.createDataFrame(history, "key string, moment timestamp, state int"), "key", "moment", "state"
+    )
     expected = [
-        (key, moment, row, max((entry for entry in history if entry[0] == key and entry[1] <= moment), default=[None])[-1])
+        (
+            key,
+            moment,
+            row,
+            max((entry for entry in history if entry[0] == key and entry[1] <= moment), default=[None])[-1],
+        )
         for key, moment, row in questions
     ]
     assert_same_rows(joined, expected)
@@ -80,7 +87,15 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, rng):
 
 def test_nearest_goals_across_blocks(spark):
     corridor = [f"{'ab'[number // 100]}{number:03}" for number in range(200)]
-    edges = [*pairwise(corridor), ("b199", "goal 2"), ("b199", "goal 1"), ("goal 1", "a000"), ("c", "a050"), ("d", "e"), ("e", "d")]
+    edges = [
+        *pairwise(corridor),
+        ("b199", "goal 2"),
+        ("b199", "goal 1"),
+        ("goal 1", "a000"),
+        ("c", "a050"),
+        ("d", "e"),
+        ("e", "d"),
+    ]
     goals = spark.createDataFrame([("goal 1",), ("goal 2",)], "node string")
     expected = [(node, 200 - number, "goal 1") for number, node in enumerate(corridor)]
     expected += [("c", 151, "goal 1"), ("goal 1", 0, "goal 1"), ("goal 2", 0, "goal 2")]
@@ -89,7 +104,9 @@ def test_nearest_goals_across_blocks(spark):
 
 def test_chain_ends_tell_long_chains_from_circles(spark):
     edges = [*pairwise(map(str, range(71))), ("tail", "x"), ("x", "y"), ("y", "z"), ("z", "x")]
-    expected = [(str(number), "70", 70 - number) for number in range(70)] + [(node, None, None) for node in ("tail", *"xyz")]
+    expected = [(str(number), "70", 70 - number) for number in range(70)] + [
+        (node, None, None) for node in ("tail", *"xyz")
+    ]
     assert_same_rows(graph.chain_ends(edge_table(spark, edges)), expected)
 
 
@@ -101,7 +118,9 @@ def test_similar_sets_miss_no_pair(spark, rng, threshold):
         for family, tokens in enumerate(families)
         for copy in range(12)
     }
-    rows = spark.createDataFrame([(name, list(tokens)) for name, tokens in sets.items()], "id string, tokens array<string>")
+    rows = spark.createDataFrame(
+        [(name, list(tokens)) for name, tokens in sets.items()], "id string, tokens array<string>"
+    )
     assert_same_rows(similar_sets(rows, threshold, paired_size=10), plain_pages.similar_sets(sets, float(threshold)))
 
 
@@ -123,14 +142,19 @@ SCHOOLS = "location_name string, el_pos int, school string, latitude double, lon
 
 
 def test_near_duplicates_in_crowded_cells(spark, rng):
-    rows = [(f"p{number}", "".join(rng.choices("abÉ😀", k=rng.randint(1, 10))), *spot) for number, *spot in scattered(rng, 400, 0.001)]
+    rows = [
+        (f"p{number}", "".join(rng.choices("abÉ😀", k=rng.randint(1, 10))), *spot)
+        for number, *spot in scattered(rng, 400, 0.001)
+    ]
     frame, places = both_ways(spark, rows, PLACES)
     found = rows_of(place_matching.near_duplicates(frame, cell_capacity=20))
     assert_same_rows(found, plain_places.near_duplicates(places))
 
 
 def test_counts_and_nearest_in_crowded_cells(spark, rng):
-    place_frame, places = both_ways(spark, [(f"p{number}", "", *spot) for number, *spot in scattered(rng, 1500, 0.005)], PLACES)
+    place_frame, places = both_ways(
+        spark, [(f"p{number}", "", *spot) for number, *spot in scattered(rng, 1500, 0.005)], PLACES
+    )
     rows = [("town", number, "", *spot) for number, *spot in scattered(rng, 150, 0.01) if spot[0] < 90]
     school_frame, schools = both_ways(spark, rows, SCHOOLS)
     found = place_matching.near_schools(school_frame, place_frame.where("latitude < 90"), cell_capacity=30)

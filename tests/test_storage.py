@@ -66,7 +66,9 @@ def test_a_stopped_write_leaves_the_table_whole_and_can_be_repeated(spark, table
 
 def test_snapshots_bound_the_folders_read(spark, table):
     for version in range(5):
-        table.commit(version, spark.range(version, version + 2, numPartitions=1).selectExpr("id", f"{version} AS version"))
+        table.commit(
+            version, spark.range(version, version + 2, numPartitions=1).selectExpr("id", f"{version} AS version")
+        )
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert len(table.superseded()) == 6
