@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import listed, quote
-from placeflow.relational.joins import spread_join
+from placeflow.relational.joins import deal_out, spread_join
 from placeflow.relational.keyed import aggregate
 
 # The platforms that have a link column in the overrides and in the results.
 PLATFORMS = ("ubereats", "doordash", "grubhub")
 LINK_COLUMNS = tuple(f"{platform}_link" for platform in PLATFORMS)
 MAX_INLINE_RULES = 200
-_KEY_LENGTH = 8
+_KEY_LENGTH = 64
 
 
 def with_rule_pos(places: DataFrame, overrides: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
@@ -27,12 +27,14 @@ def with_rule_pos(places: DataFrame, overrides: DataFrame, max_inline_rules: int
 
 
 def _first_rules(names: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Names and needles meet on the needle's first characters; the whole needle is tested there."""
-    stretches = f"""transform(sequence(1, length(_name)),
-        at -> transform(sequence(0, {_KEY_LENGTH}), width -> substring(_name, at, width)))"""
-    pieces = names.selectExpr("_name", f"explode(array_distinct(flatten({stretches}))) AS piece")
-    needles = aggregate(overrides, ["needle"], "min(rule_pos) AS rule_pos")
-    met = spread_join(pieces, needles.selectExpr("*", f"left(needle, {_KEY_LENGTH}) AS piece"), ["piece"], "inner")
+    """Look up every stretch of a name that is as long as some needle, or as the start of a very long one."""
+    needles = aggregate(overrides, ["needle"], "min(rule_pos) AS rule_pos", f"left(needle, {_KEY_LENGTH}) AS piece")
+    (widths,) = needles.selectExpr("collect_set(length(piece))").first()
+    starts = deal_out(names, ["_name"]).selectExpr(
+        "_name", "explode(sequence(1, length(_name))) AS start", f"explode(array({listed(map(str, widths))})) AS width"
+    )
+    pieces = starts.selectExpr("_name", "substring(_name, start, width) AS piece")
+    met = spread_join(pieces, needles, ["piece"], "inner")
     return aggregate(met.where("contains(_name, needle)"), ["_name"], "min(rule_pos) AS rule_pos")
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.geo import distance_m, usable_position
 from placeflow.relational.graph import with_clusters
-from placeflow.relational.joins import spread_join
+from placeflow.relational.joins import deal_out, spread_join
 from placeflow.relational.keyed import aggregate
-from placeflow.relational.similarity import segment_keys, segment_probes
+from placeflow.relational.similarity import letter_pairs, may_be_within, with_segment_keys, with_segment_probes
 from placeflow.relational.spatial import own_cell, with_cartesian, with_cells_in_reach, within_radius
 from placeflow.storage.scratch import materialize, materialize_counting
 
@@ -14,43 +14,42 @@ POSITION = ("latitude", "longitude")
 
 
 def near_duplicates(
-    places: DataFrame, radius_m: float = 100, max_edits: int = 3, cell_capacity: int = 128
+    places: DataFrame, radius_m: float = 100, max_edits: int = 3, cell_capacity: int = 1024
 ) -> DataFrame:
     """All pairs of places within the radius whose lower-cased names are within the edits.
 
     Places meet in grid cells. In a cell over capacity, such as a mall or a town centre that many
     listings use for want of a position, they must also share a segment of their names.
     """
-    edge_m = 4.0 * radius_m
-    named = places.where(usable_position()).selectExpr("place_id", "lower(shop_name) AS name", *POSITION)
-    sites = materialize(with_cartesian(named))
-    residents = sites.selectExpr("*", f"{own_cell(edge_m)} AS cell")
-    visitors = with_cells_in_reach(sites, radius_m, edge_m)
-    on = ["cell"]
-    crowded, crowded_count = materialize_counting(
-        aggregate(residents, on, "count(*) AS crowd").where(f"crowd > {cell_capacity}")
+    edge_m = 3.0 * radius_m
+    site = ["place_id", "name", "length", "pairs", *POSITION]
+    named = places.where(usable_position()).selectExpr(
+        "place_id", "lower(shop_name) AS name", "length(name) AS length", *POSITION
     )
-    if crowded_count:
-        residents = _with_name_keys(residents, crowded, segment_keys("name", max_edits))
-        visitors = _with_name_keys(visitors, crowded, segment_probes("name", max_edits))
-        on = ["cell", "name_key"]
-
-    site = "struct(length(name) AS length, place_id, name, latitude, longitude)"
-    met = spread_join(visitors.selectExpr(*on, f"{site} AS a"), residents.selectExpr(*on, f"{site} AS b"), on, "inner")
-    pairs = met.where(f"a > b AND a.length - b.length <= {max_edits}").selectExpr(
-        "least(a.place_id, b.place_id) AS place_id_a",
-        "greatest(a.place_id, b.place_id) AS place_id_b",
-        f"{distance_m('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_m",
-        f"levenshtein(a.name, b.name, {max_edits}) AS name_edits",
-    )
-    pairs = pairs.where(f"distance_m <= {radius_m} AND name_edits >= 0")
-    return pairs.distinct() if crowded_count else pairs
+    sites = materialize(with_cartesian(named).selectExpr("*", f"{letter_pairs('name')} AS pairs"))
+    residents = sites.selectExpr(*site, f"{own_cell(edge_m)} AS cell")
+    visitors = with_cells_in_reach(sites, radius_m, edge_m).selectExpr(*site, "cell")
 
+    def close_pairs(longer: DataFrame, shorter: DataFrame, on: list[str]) -> DataFrame:
+        others = shorter.selectExpr(*on, *(f"{column} AS other_{column}" for column in site))
+        plausible = f"""{may_be_within("pairs", "other_pairs", max_edits)}
+            AND (length > other_length OR (length = other_length AND place_id > other_place_id))"""
+        measured = spread_join(longer, others, on, "inner").where(plausible)
+        return measured.selectExpr(
+            "least(place_id, other_place_id) AS place_id_a",
+            "greatest(place_id, other_place_id) AS place_id_b",
+            f"{distance_m(*POSITION, 'other_latitude', 'other_longitude')} AS distance_m",
+            f"levenshtein(name, other_name, {max_edits}) AS name_edits",
+        ).where(f"distance_m <= {radius_m} AND name_edits >= 0")
 
-def _with_name_keys(rows: DataFrame, crowded: DataFrame, keys: str) -> DataFrame:
-    return spread_join(rows, crowded, ["cell"]).selectExpr(
-        "*", f"explode(IF(crowd IS NULL, array(0L), {keys})) AS name_key"
-    )
+    crowded, crowded_count = materialize_counting(residents.groupBy("cell").count().where(f"count > {cell_capacity}"))
+    if not crowded_count:
+        return close_pairs(visitors, residents, ["cell"])
+    seekers = deal_out(spread_join(visitors, crowded, ["cell"], "semi"), ["place_id"])
+    probes = with_segment_probes(seekers, "name", max_edits)
+    keys = with_segment_keys(spread_join(residents, crowded, ["cell"], "semi"), "name", "cell", max_edits)
+    in_crowds = close_pairs(probes, materialize(keys), ["cell", "segment"]).distinct()
+    return close_pairs(visitors, spread_join(residents, crowded, ["cell"], "anti"), ["cell"]).union(in_crowds)
 
 
 def entity_clusters(places: DataFrame, min_phone_digits: int = 7) -> DataFrame:
@@ -74,7 +73,7 @@ def entity_clusters(places: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     )
 
 
-def near_schools(schools: DataFrame, places: DataFrame, radius_m: float = 1000, cell_capacity: int = 512) -> DataFrame:
+def near_schools(schools: DataFrame, places: DataFrame, radius_m: float = 1000, cell_capacity: int = 256) -> DataFrame:
     """For each school with a position, the number of places within the radius and the nearest one."""
     placed = materialize(schools.where(usable_position()).select("location_name", "el_pos", "school", *POSITION))
     spots = materialize(

@@ -39,8 +39,8 @@ AREA_SCHOOLS_SCHEMA = "area_id bigint, capture_id bigint, el_pos int, latitude d
 
 def category(name: str) -> str:
     """The category that keywords anywhere in the name suggest, even inside another word."""
-    return f"""CASE WHEN contains(lower({name}), 'private') THEN '{PRIVATE}'
-        WHEN contains(lower({name}), 'public') OR contains(lower({name}), 'high school') THEN '{PUBLIC}'
+    return f"""CASE WHEN {name} RLIKE '(?i)private' THEN '{PRIVATE}'
+        WHEN {name} RLIKE '(?i)public|high school' THEN '{PUBLIC}'
         ELSE '{OTHER}' END"""
 
 

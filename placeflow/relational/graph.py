@@ -43,8 +43,9 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
         )
         levels.append(nodes.selectExpr("node", "roots[0] AS component"))
         if not tied:
-            return reduce(_expand_level, reversed(levels))
+            break
         edges = nodes.selectExpr("roots[0] AS source", "explode(slice(roots, 2, size(roots))) AS target")
+    return reduce(_expand_level, reversed(levels))
 
 
 def _expand_level(upper: DataFrame, lower: DataFrame) -> DataFrame:
@@ -83,12 +84,17 @@ def nearest_goals(edges: DataFrame, goals: DataFrame, locality: str, block_size:
 
     Nodes that reach no goal are left out. Edges with the same ``locality`` (an expression over
     ``source``) are kept together while they fit a task, and paths among them are followed to the
-    end at once. So a pass is needed per hop between blocks, not per step.
+    end at once. So a pass is needed per hop between blocks, not per step. After n passes the nodes
+    within n steps are settled, and from time to time they and their edges are set aside.
     """
-    open_edges = spread_join(edges.where("source != target"), goals.selectExpr("node AS source"), ["source"], "anti")
-    open_edges = materialize(open_edges.selectExpr("source", "target", f"xxhash64({locality}) AS locality"))
+
+    def without_sources(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        return materialize(spread_join(rows, nodes.selectExpr("node AS source"), ["source"], "anti"))
+
+    open_edges = without_sources(edges.selectExpr("source", "target", f"xxhash64({locality}) AS locality"), goals)
     best = goals.selectExpr("node", "0 AS steps", "node AS goal", "true AS improved")
-    while True:
+    settled = []
+    for passes in count(1):
         news = best.where("improved").selectExpr("node AS target", "steps", "goal")
         blocks = spread_join(open_edges, news, ["target"]).hint("rebalance", "locality").sortWithinPartitions("source")
         offers = blocks.mapInArrow(partial(_search_blocks, block_size), "node string, steps int, goal string")
@@ -99,7 +105,12 @@ def nearest_goals(edges: DataFrame, goals: DataFrame, locality: str, block_size:
             first_per_key(rivals, ["node"], ["steps", "goal", "improved"]), "improved"
         )
         if not improved:
-            return best.drop("improved")
+            break
+        if passes > 1 and passes.bit_count() == 1:
+            open_edges = without_sources(open_edges, best.where(f"steps <= {passes}"))
+            settled.append(best.where(f"steps < {passes}"))
+            best = best.where(f"steps >= {passes}")
+    return reduce(DataFrame.union, settled, best).drop("improved")
 
 
 def _search_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

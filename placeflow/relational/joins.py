@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeflow.functions.sql import listed
 from placeflow.relational.keyed import aggregate
@@ -42,6 +43,11 @@ def spread_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spread rows over all tasks before they fan out. Going by their bytes, Spark would use too few."""
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*by))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` reads fits under ``spark.sql.autoBroadcastJoinThreshold``."""
     room = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

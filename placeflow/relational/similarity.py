@@ -13,31 +13,59 @@ from placeflow.storage.scratch import materialize
 PAIRED_SET_SIZE = 64
 
 
-def segment_keys(text: str, max_edits: int) -> str:
-    """Keys of the ``max_edits + 1`` segments of a text. So few edits leave one of them untouched."""
-    segments = range(max_edits + 1)
-    return f"array({listed(_segment_key(text, max_edits, 0, segment, 0) for segment in segments)})"
+def with_segment_keys(rows: DataFrame, text: str, block: str, max_edits: int) -> DataFrame:
+    """Repeat each distinct row for the ``segment`` keys of ``max_edits + 1`` separate stretches of its text.
+
+    So few edits leave one of the stretches untouched. The text is cut into that many, or into twice
+    as many of which the rarest in its ``block`` are kept, whichever meets fewer other rows. That way
+    an ending which all the texts share, such as "Kitchen", is not what brings them together.
+    """
+    count = max_edits + 1
+    cut = rows.selectExpr("*", _cuts(max_edits)).selectExpr("*", f"{_segment(text, f'length({text})', '0')} AS segment")
+    counted = spread_join(cut, aggregate(cut, [block, "segment"], "count(*) AS uses"), [block, "segment"], "inner")
+    options = aggregate(counted, rows.columns, "array_sort(collect_list(struct(parts, uses, segment))) AS options")
+    coarse, fine = (f"slice(options, {start}, {count})" for start in (1, count + 1))
+    coarse_uses, fine_uses = (f"aggregate({part}.uses, 0L, (sum, uses) -> sum + uses)" for part in (coarse, fine))
+    cheaper = f"IF({fine_uses} < {coarse_uses}, {fine}, {coarse})"
+    return options.selectExpr(*rows.columns, f"explode({cheaper}.segment) AS segment")
 
 
-def segment_probes(text: str, max_edits: int) -> str:
-    """Keys that include one of the ``segment_keys`` of any text within the edits that is not longer.
+def with_segment_probes(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Repeat each row for every ``segment`` key of texts that are within the edits and not longer.
 
-    The shifts are those of Li et al., "Pass-Join: A Partition-based Method for Similarity Joins".
+    An untouched stretch has moved by the edits before it, and the rest make up the difference in length.
     """
-    keys = (
-        _segment_key(text, max_edits, shorter_by, segment, shift)
+    moves = listed(
+        f"struct({shorter_by} AS shorter_by, {shift} AS shift)"
         for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
+        for shift in range(-max_edits, max_edits + 1)
+        if abs(shift) + abs(shorter_by - shift) <= max_edits
+    )
+    key = _segment(text, f"(length({text}) - shorter_by)", "shift")
+    return rows.selectExpr("*", _cuts(max_edits), f"inline(array({moves}))").selectExpr(
+        *rows.columns, f"{key} AS segment"
     )
-    return f"array_distinct(array({listed(keys)}))"
 
 
-def _segment_key(text: str, max_edits: int, shorter_by: int, segment: int, shift: int) -> str:
-    length = f"(length({text}) - {shorter_by})"
-    start, end = (f"{length} * {index} div {max_edits + 1}" for index in (segment, segment + 1))
-    return f"xxhash64({length}, {segment}, substring({text}, {start} + {shift + 1}, {end} - {start}))"
+def _cuts(max_edits: int) -> str:
+    counts = (max_edits + 1, 2 * max_edits + 2)
+    return f"inline(array({listed(f'struct({n} AS parts, {part} AS part)' for n in counts for part in range(n))}))"
+
+
+def _segment(text: str, length: str, shift: str) -> str:
+    start, end = f"{length} * part div parts", f"{length} * (part + 1) div parts"
+    return f"xxhash64({length}, parts, part, substring({text}, {start} + {shift} + 1, {end} - {start}))"
+
+
+def letter_pairs(text: str) -> str:
+    """The pairs of neighbouring letters in a text, hashed to the bits of one number."""
+    bit = f"shiftleft(1L, hash(substring({text}, at, 2)))"
+    return f"aggregate(sequence(1, length({text})), 0L, (bits, at) -> bits | {bit})"
+
+
+def may_be_within(pairs_a: str, pairs_b: str, max_edits: int) -> str:
+    """A quick test on ``letter_pairs`` that texts within the edits always pass: an edit spoils two pairs."""
+    return f"greatest(bit_count({pairs_a} & ~{pairs_b}), bit_count({pairs_b} & ~{pairs_a})) <= {2 * max_edits}"
 
 
 def similar_sets(rows: DataFrame, threshold: Fraction, paired_size: int = PAIRED_SET_SIZE) -> DataFrame:

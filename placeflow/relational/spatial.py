@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
 from placeflow.functions.sql import listed
-from placeflow.relational.joins import spread_join
+from placeflow.relational.joins import deal_out, spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.storage.scratch import materialize, materialize_counting
 
 _AXES = ("x", "y", "z")
+_BOX = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
 # Far above the error of double arithmetic on coordinates; decisions this close are made point by point.
 _MARGIN_M = 1e-4
 _SPLITS_PER_AXIS = 4
@@ -58,45 +59,48 @@ def within_radius(
     a ``point_id`` and a ``weight``. The result has the centre's columns with ``point_id``,
     ``weight`` and ``distance_m``, and a centre's weights add up to those of its points in range.
 
-    A cell with more than ``cell_capacity`` points is never paired with a centre. If it lies wholly
-    in range and is itself no wider than the radius, it gives one row, with its least id and no
-    distance; otherwise it is cut into smaller cells. The work for a centre thus follows the rim of
-    its circle, not the area. With ``find_nearest``, the nearest points always get rows of their own.
+    A cell that lies wholly in range and is itself no wider than the radius may give one row, with
+    its least id and no distance. Any other is gone through point by point or, if it holds more than
+    ``cell_capacity`` points, cut into smaller cells. In a dense area the work for a centre thus
+    follows the rim of its circle. With ``find_nearest``, the nearest points get rows of their own.
     """
-    on = [*group, "cell"]
-    kept = centres.columns
+    on, kept, crowded = [*group, "cell"], centres.columns, f"size > {cell_capacity}"
     edge_m = 4.0 * radius_m
     points = with_cartesian(points)
     visits = with_cells_in_reach(with_cartesian(centres), radius_m, edge_m).selectExpr("*", "false AS counted")
     found = []
-    while True:
+    while edge_m > _MARGIN_M:
         placed = points.selectExpr("*", f"{own_cell(edge_m)} AS cell")
-        crowded, crowded_count = materialize_counting(_crowded_cells(placed, on, edge_m, cell_capacity))
-        if crowded_count == 0 or edge_m < _MARGIN_M:
-            return reduce(DataFrame.unionByName, found, _point_by_point(visits, placed, on, kept, radius_m))
-        placed = materialize(spread_join(placed, crowded.selectExpr(*on, "true AS crowded"), on))
-        found.append(_point_by_point(visits, placed.where("crowded IS NULL"), on, kept, radius_m))
-
-        met = materialize(_meet_crowded_cells(visits, crowded, on, kept, radius_m, find_nearest))
-        found.append(
-            met.where("whole AND NOT counted").selectExpr(*kept, "point_id", "weight", "double(NULL) AS distance_m")
-        )
-        visits = met.where("descend").selectExpr(*kept, *_AXES, "explode(parts) AS cell", "whole AS counted")
-        points = placed.where("crowded").drop("cell", "crowded")
+        cells, crowded_count = materialize_counting(_summarise_cells(placed, on, edge_m, cell_capacity), crowded)
+        if not crowded_count and not found:
+            break
+        met = materialize(_meet_cells(deal_out(visits, kept), cells, on, kept, radius_m, find_nearest))
+        opened = met.where("descend").selectExpr(*kept, *_AXES, "cell", "size", "parts", "whole AS counted")
+        loose = spread_join(placed, cells.where(crowded), on, "anti") if crowded_count else placed
+        found += [
+            met.where("whole AND NOT counted").selectExpr(*kept, "point_id", "weight", "double(NULL) AS distance_m"),
+            _point_by_point(opened.where(f"NOT {crowded}").drop("parts"), loose, on, kept, radius_m),
+        ]
+        if not crowded_count:
+            return reduce(DataFrame.union, found)
+        visits = opened.where(crowded).selectExpr(*kept, *_AXES, "explode(parts) AS cell", "counted")
+        points = materialize(spread_join(placed, cells.where(crowded), on, "semi").drop("cell"))
         edge_m /= _SPLITS_PER_AXIS
+    placed = points.selectExpr("*", f"{own_cell(edge_m)} AS cell")
+    return reduce(DataFrame.union, found, _point_by_point(visits, placed, on, kept, radius_m))
 
 
-def _crowded_cells(placed: DataFrame, on: list[str], edge_m: float, capacity: int) -> DataFrame:
-    """The cells over capacity, each with the box around its points and its occupied parts."""
+def _summarise_cells(placed: DataFrame, on: list[str], edge_m: float, capacity: int) -> DataFrame:
+    """Each occupied cell with its totals, the box around its points and, if crowded, its occupied parts."""
     return aggregate(
         placed,
         on,
         "count(*) AS size",
         "sum(weight) AS weight",
         "min(point_id) AS point_id",
-        f"collect_set({own_cell(edge_m / _SPLITS_PER_AXIS)}) AS parts",
-        *(f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")),
-    ).where(f"size > {capacity}")
+        f"IF(count(*) > {capacity}, collect_set({own_cell(edge_m / _SPLITS_PER_AXIS)}), NULL) AS parts",
+        *(f"{bound} AS {name}" for name, bound in _BOX.items()),
+    )
 
 
 def _point_by_point(visits: DataFrame, placed: DataFrame, on: list[str], kept: list[str], radius_m: float) -> DataFrame:
@@ -110,10 +114,10 @@ def _point_by_point(visits: DataFrame, placed: DataFrame, on: list[str], kept: l
     )
 
 
-def _meet_crowded_cells(
+def _meet_cells(
     visits: DataFrame, crowded: DataFrame, on: list[str], kept: list[str], radius_m: float, find_nearest: bool
 ) -> DataFrame:
-    """Decide for each centre and crowded cell whether it counts ``whole`` and whether to ``descend``."""
+    """Decide for each centre and cell whether it counts ``whole`` and whether to ``descend``."""
     near = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
     far = _length("greatest({0} - min_{0}, max_{0} - {0})")
     whole = f"greatest({far}, {_length('max_{0} - min_{0}')}) < {_sure_reach(radius_m)}D"
@@ -121,9 +125,7 @@ def _meet_crowded_cells(
     if find_nearest:
         descend += f" OR {near} <= min({far}) OVER (PARTITION BY {listed(kept)}) + {_MARGIN_M}D"
     met = spread_join(visits, crowded, on, "inner").where(f"{near} <= {radius_m + _MARGIN_M}D")
-    return met.selectExpr(
-        *kept, *_AXES, "counted", "point_id", "weight", "parts", f"{whole} AS whole", f"{descend} AS descend"
-    )
+    return met.selectExpr(f"* EXCEPT ({listed(_BOX)})", f"{whole} AS whole", f"{descend} AS descend")
 
 
 def _length(side: str) -> str:
