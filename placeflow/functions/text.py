@@ -36,9 +36,10 @@ def words(text: str) -> str:
     return rf"regexp_extract_all(lower({text}), r'\p{{L}}+', 0)"
 
 
-def without_accents(text: str) -> str:
-    """Latin letters without their accents, whether these are written as one code point or as two."""
+def unadorned(text: str) -> str:
+    """The text without apostrophes and without accents on Latin letters, be they one code point or two."""
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x1F00))}
     latin = {letter: base for letter, base in bases.items() if base.isascii()}
     translated = f"translate({text}, {quote(''.join(latin))}, {quote(''.join(latin.values()))})"
-    return rf"regexp_replace({translated}, r'[\u0300-\u036f]', '')"
+    marks = r"[\p{InCombiningDiacriticalMarks}'\x{2019}]"
+    return f"regexp_replace({translated}, {quote(marks)}, '')"

@@ -6,7 +6,7 @@ No dictionary is needed: what many sites write is the plain name, and what few w
 from pyspark.sql import DataFrame
 
 from placeflow.functions.prices import ANY_AMOUNT_PATTERN
-from placeflow.functions.text import without_accents
+from placeflow.functions.text import unadorned
 from placeflow.functions.urls import host
 from placeflow.relational.graph import chain_ends
 from placeflow.relational.joins import spread_join
@@ -29,7 +29,7 @@ def canonical_names(page_items: DataFrame) -> DataFrame:
     """
     items = page_items.selectExpr(f"{host('url')} AS site", "explode(items.item_name) AS item_name")
     spelling = rf"trim(regexp_replace(regexp_replace(item_name, r'{ANY_AMOUNT_PATTERN}', ''), ' +', ' '))"
-    plain = without_accents("""replace(translate(lower(spelling), "'’", ''), '&', ' and ')""")
+    plain = unadorned("replace(lower(spelling), '&', ' and ')")
     names = materialize(
         aggregate(items, ["item_name"], "count(*) AS item_count", "count(DISTINCT site) AS sites").selectExpr(
             "*",

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from placeflow.functions.text import without_accents, words
+from placeflow.functions.text import unadorned, words
 from placeflow.functions.urls import percent_decode
 from placeflow.models.bag_of_words import in_training
 from placeflow.relational.joins import spread_join
@@ -39,7 +39,7 @@ def _learn_score(examples: DataFrame) -> str:
 
 def _with_evidence(pairs: DataFrame) -> DataFrame:
     def plain_words(text: str) -> str:
-        return words(without_accents(f"""translate({text}, "'’", '')"""))
+        return words(unadorned(text))
 
     def repeated(part: str) -> str:
         return f"size(filter({part}, word -> contains(spelled, word))) / greatest(size({part}), 1)"

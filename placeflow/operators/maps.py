@@ -74,7 +74,8 @@ def elements(answers: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     so that it occupies one task only for as long as it takes to cut it up.
     """
     generator = "posexplode_outer" if keep_empty else "posexplode"
-    entries = answers.selectExpr("* EXCEPT (entries)", f"{generator}(entries) AS (el_pos, entry)").hint("rebalance")
+    entries = answers.selectExpr("* EXCEPT (entries)", f"{generator}(entries) AS (el_pos, entry)")
+    entries = entries.hint("rebalance", "capture_id", "el_pos")
     return entries.selectExpr("* EXCEPT (entry)", once(f"from_json(entry, '{_ELEMENT_JSON}') AS json")).selectExpr(
         "* EXCEPT (json)",
         "json.type AS el_type",

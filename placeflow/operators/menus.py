@@ -87,10 +87,10 @@ def with_menus_as_of(places: DataFrame, site_pages: DataFrame, rules: MenuRules)
         return as_of_join(rows, history, url, "as_of", name)
 
     def bodies_for(rows: DataFrame) -> DataFrame:
-        wanted = spread_join(captures, materialize(rows.select("capture_id").distinct()), ["capture_id"], "semi")
+        wanted = spread_join(captures, rows.select("capture_id").distinct(), ["capture_id"], "semi")
         return wanted.select("capture_id", "url", "body").distinct()
 
-    homes = with_capture(places.selectExpr("*", HOME_URL), "home_url", "home")
+    homes = with_capture(materialize(places.selectExpr("*", HOME_URL)), "home_url", "home")
     homes = materialize(
         homes.selectExpr("* EXCEPT (home)", "IF(home.status = 200, home.capture_id, NULL) AS capture_id")
     )

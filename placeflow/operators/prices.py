@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from placeflow.functions.prices import cents, exact_amount, may_show_price
-from placeflow.functions.sql import listed
+from placeflow.functions.sql import let, listed
 from placeflow.operators.captures import CAPTURE_ORDER, IS_GOOD, timeline
 from placeflow.operators.menu_items import MenuRules, with_items
 from placeflow.relational.joins import spread_join
@@ -112,8 +112,22 @@ def price_history(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
     )
 
 
+def _with_offers(good: DataFrame, rules: MenuRules) -> DataFrame:
+    """Each capture once, with the first price of each dish. A body seen many times is parsed once."""
+    pages = good.selectExpr("url", *CAPTURE_ORDER, f"IF({may_show_price('body')}, body, NULL) AS body")
+    fingerprint = "unhex(sha2(body, 256)) AS fingerprint"
+    bodies = pages.select("body").distinct().selectExpr("body", fingerprint)
+    firsts = let(
+        "filter(offers, (offer, at) -> at = 0 OR offer.dish != offers[at - 1].dish)",
+        offers="sort_array(transform(items, item -> struct(lower(item.item_name) AS dish, item.text_pos, item.price)))",
+    )
+    offers = with_items(bodies, rules).selectExpr("fingerprint", f"{firsts} AS offers")
+    captures = pages.selectExpr("url", *CAPTURE_ORDER, fingerprint).distinct()
+    return spread_join(captures, offers, ["fingerprint"], costly_rows=True).drop("fingerprint")
+
+
 def _runs_within_slices(good: DataFrame, rules: MenuRules) -> DataFrame:
-    """Bodies are parsed where they are scanned; all that follows the join shares its partitioning."""
+    """The runs as far as each slice sees them. All that follows the join shares its partitioning."""
     ordering = timeline("url")
     in_slice, keys = ordering.within_slice(), ordering.slice_keys
     slices = aggregate(ordering.sliced(good), keys, "count(DISTINCT capture_id) AS size", "min(fetched_at) AS start")
@@ -123,14 +137,11 @@ def _runs_within_slices(good: DataFrame, rules: MenuRules) -> DataFrame:
         f"sum(size) OVER ({ordering.across_slices()}) - size AS earlier",
         f"lead(start) OVER ({ordering.across_slices()}) AS next_start",
     )
-    bodies = good.selectExpr("url", *CAPTURE_ORDER, f"IF({may_show_price('body')}, body, NULL) AS body")
-    offers = "transform(items, item -> struct(lower(item.item_name) AS dish, item.text_pos, item.price))"
-    captures = with_items(bodies, rules).selectExpr("url", *CAPTURE_ORDER, f"sort_array({offers}) AS offers")
-    numbered = ordering.sliced(captures.dropDuplicates(["capture_id"])).join(slices, keys).selectExpr(
-        "* EXCEPT (offers)",
+    captures = ordering.sliced(_with_offers(good, rules)).join(slices, keys)
+    numbered = captures.selectExpr(
+        "*",
         f"row_number() OVER ({in_slice}) AS number",
         f"coalesce(lead(fetched_at) OVER ({in_slice}), next_start) AS next_at",
-        "filter(offers, (offer, at) -> at = 0 OR offer.dish != offers[at - 1].dish) AS offers",
     )
     sightings = numbered.selectExpr("* EXCEPT (offers)", "inline(offers)").selectExpr(
         "*", f"number - row_number() OVER (PARTITION BY {listed(keys)}, dish, price ORDER BY number) AS piece"

@@ -16,7 +16,7 @@ from placeflow.plans.sheets import LINKS_SHEET, MENU_DATA, MENU_SHEET, MISSING_R
 from placeflow.relational.keyed import aggregate
 from placeflow.session import side_by_side
 from placeflow.sources.archives import zip_archives
-from placeflow.storage.files import finished_folders, read_parquet
+from placeflow.storage.files import finished_folders, literal_path, read_parquet
 from placeflow.storage.published import Output, Sheet
 from placeflow.storage.scratch import materialize_counting, scratch_scope
 
@@ -70,7 +70,8 @@ class ResumableRun:
     Every attempt at a batch writes its tables into a folder of its own, and last of all the list
     of its archives. That list is the lasting record: a folder without it is never read. Batches
     follow the order of archive names and leave out the places of earlier batches, so the same copy
-    of a place wins as in a single run.
+    of a place wins as in a single run. The capture logs are parsed once, at the first start, and
+    what they gave is kept for all batches; to use newer captures, start in a new folder.
     """
 
     spark: SparkSession
@@ -82,14 +83,13 @@ class ResumableRun:
         """Work off the unfinished archives, telling ``report`` of each step; return the places added."""
         archives = zip_archives(archives)
         processed, lookups = 0, None
-        with scratch_scope(self.spark):
-            while names := self._next_archives(archives, archives_per_batch):
-                lookups = lookups or job.lookups()
-                batch = Output(self.spark, f"{self.folder}/batch-{uuid.uuid4().hex}")
-                processed += self._write_tables(_named(archives, names), job, lookups, batch)
-                report(f"Wrote the tables for {names[0]} to {names[-1]}")
-                batch.replace_table("archives", self.spark.sql(f"SELECT explode({text_array(names)}) AS archive_name"))
-                report(f"Finished {len(names)} archives")
+        while names := self._next_archives(archives, archives_per_batch):
+            lookups = lookups or self._lookups(job)
+            batch = self._new_attempt("batch")
+            processed += self._write_tables(_named(archives, names), job, lookups, batch)
+            report(f"Wrote the tables for {names[0]} to {names[-1]}")
+            batch.replace_table("archives", self.spark.sql(f"SELECT explode({text_array(names)}) AS archive_name"))
+            report(f"Finished {len(names)} archives")
         return processed
 
     def read(self, sheet: Sheet) -> DataFrame:
@@ -100,6 +100,19 @@ class ResumableRun:
         """Publish the finished batches as the same tables that a single run gives."""
         _publish(output, {sheet: self.read(sheet) for sheet in (MENU_DATA, ORDERING_LINKS, MISSING_REPORT)})
 
+    def _new_attempt(self, kind: str) -> Output:
+        return Output(self.spark, f"{self.folder}/{kind}-{uuid.uuid4().hex}")
+
+    def _lookups(self, job: Enricher) -> Lookups:
+        def kept(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+            if finished := finished_folders(self.spark, self.folder, f"lookup-*/{name}"):
+                return self.spark.read.parquet(literal_path(finished[0]))
+            with scratch_scope(self.spark):
+                return self._new_attempt("lookup").replace_table(name, compute())
+
+        steps = (lambda: kept("links", job.checked_links), lambda: kept("visits", job.site_visits))
+        return Lookups(*side_by_side(self.spark, *steps))
+
     def _next_archives(self, archives: DataFrame, count: int) -> list[str]:
         done = self._finished("archives", "archive_name string")
         pending = archives.select("archive_name").join(done, "archive_name", "anti")

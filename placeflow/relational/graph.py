@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
         ranked = edges.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high").selectExpr(
             "low.rank", "low.node AS source", "high.node AS target"
         )
-        blocks = ranked.distinct().hint("rebalance", "rank").sortWithinPartitions("rank")
+        blocks = ranked.distinct().hint("rebalance", "rank").sortWithinPartitions("rank", "source", "target")
         roots = blocks.mapInArrow(partial(_contract_blocks, block_size), "node string, root string")
         nodes, tied = materialize_counting(
             aggregate(roots, ["node"], "array_sort(collect_set(root)) AS roots"), "size(roots) > 1"

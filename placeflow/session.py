@@ -8,7 +8,10 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Left to itself, a file stream looks up every new file in a task of its own.
+FILE_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 SETTINGS = {
+    **FILE_LISTING,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -91,7 +91,8 @@ def read_members(archives: DataFrame, kinds: tuple[str, ...] = ("csv", "json"))
     A compressed file can only be read from its start, but the task that does so only checks it and
     cuts it up. The pieces are dealt out afresh, so even one huge file is parsed by many tasks.
     """
-    return _flat_map(_cut_members(archives, kinds).hint("rebalance"), _records, _RECORDS)
+    pieces = _cut_members(archives, kinds).hint("rebalance", "archive_name", "member_name", "first_pos")
+    return _flat_map(pieces, _records, _RECORDS)
 
 
 def _cut_members(archives: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

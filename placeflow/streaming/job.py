@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placeflow.relational.keyed import last_per_key
-from placeflow.session import task_count, with_defaults
+from placeflow.session import FILE_LISTING, with_defaults
 from placeflow.storage.scratch import scratch_scope
 from placeflow.storage.versioned import VersionedTable
 
@@ -34,11 +34,12 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Work off what has arrived and wait for the end."""
-        self.start(*streams).awaitTermination()
+        with with_defaults(self.spark, FILE_LISTING):
+            self.start(*streams).awaitTermination()
 
     def settings(self) -> dict[str, str]:
-        """Settings for this query alone. Left to itself, Spark looks up each new file in a task of its own."""
-        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        """Settings for this query alone, where the session has none."""
+        return {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose batches are applied."""

@@ -76,7 +76,7 @@ def test_resolves_the_examples_of_rfc_3986(spark, base):
         (urls.host("value"), {"a.b/c": "", "HTTP://A.b:80/x": "a.b", "x://a?b://c": "a"}),
         (urls.site_key("value"), {"HTTPS://WWW.A.b/c//?x": "a.b/c", "www.www.a#b": "www.a"}),
         (text.clean_field("value"), {None: "", " nan\u3000": "", "NaN": "NaN", "\ta  b\n": "a  b"}),
-        (text.without_accents("value"), {"Crêpe Phở": "Crepe Pho", "e\u0301": "e", "麺": "麺"}),
+        (text.unadorned("value"), {"Al's Crêpe Phở": "Als Crepe Pho", "e\u0301": "e", "麺": "麺"}),
         (
             prices.price_token("value"),
             {"$5.5": "$5", "$1,299.00": "$1", "$ 1 $4.999 $2": "$4.99", "$１２": "$１２", "5": ""},
