@@ -21,7 +21,7 @@ from placeflow.sources.sheets import load_sheet
 from placeflow.sources.tables import Tables
 from placeflow.sources.web import Fetcher
 from placeflow.storage.published import FORMATS, Output
-from placeflow.storage.scratch import scratch_scope
+from placeflow.storage.scratch import materialize, scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,7 +61,8 @@ def _fetch(tables: Tables, options: argparse.Namespace) -> None:
         requests = maps.outstanding_requests(geocoded, tables["map_responses"], options.areas)
     else:
         places = exports.unique_places(exports.read_listings(_archives(tables, options)))
-        requests = crawl.restaurant_requests(Enricher(tables, search_endpoint=options.search), places)
+        job = Enricher(tables, search_endpoint=options.search)
+        requests = crawl.restaurant_requests(job, materialize(places), retries=options.job == "retries")
     print(f"{crawl.capture(requests, tables, Fetcher(options.pause)).count()} requests captured")
 
 
@@ -93,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     restaurants.add_argument("--per-menu", type=int, default=MenuRules.items_per_menu, help="items; 0 for all")
     restaurants.add_argument("--strict-host", action="store_true", help="take only links on their platform's host")
     restaurants.add_argument("--archives-per-batch", type=int, help="work in batches, and resume after a stop")
-    fetch.add_argument("job", choices=["schools", "restaurants"])
+    fetch.add_argument("job", choices=["schools", "restaurants", "retries"], help="retries: of restaurant requests")
     fetch.add_argument("--areas", default=maps.AREA_ENDPOINT, help="address of the Overpass service")
     fetch.add_argument("--pause", type=float, default=Fetcher.pause_seconds, help="seconds between requests to a host")
     return parser

@@ -1,5 +1,6 @@
 """Scalar rules, written as Spark SQL expressions.
 
 Every function takes SQL expressions (usually column names) and returns one, ready for
-``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``. They nest freely and run in the JVM.
+``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``. They nest freely and run in the JVM, and
+however large one grows, it reaches Spark in one call, where ``Column`` objects need several per operator.
 """

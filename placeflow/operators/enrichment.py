@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from placeflow.operators.links import HAS_LINKS
 from placeflow.operators.overrides import LINK_COLUMNS, PLATFORMS
-from placeflow.relational.keyed import aggregate, subtotals
+from placeflow.relational.keyed import subtotals
 
 # The wording of the published failure report.
 NO_MENU = "Menu Not Found"
@@ -45,28 +45,3 @@ def coverage(enriched: DataFrame) -> DataFrame:
         "complete_count": f"size(menu) > 0 AND {HAS_LINKS}",
     }
     return subtotals(enriched, {"city": ["state_code", "city"], "state": ["state_code"]}, counts)
-
-
-def outstanding_requests(searches: DataFrame, sites: DataFrame, probed: DataFrame, captured: DataFrame) -> DataFrame:
-    """The requests that places are waiting for, by ``kind`` and ``url``. Failed ones are not repeated.
-
-    ``searches`` has each place's searches with their chosen links, ``sites`` its home and menu
-    addresses, ``probed`` the latest probes of each link and ``captured`` the addresses of site pages.
-    """
-    unanswered = searches.where("capture_id IS NULL OR link != ''").selectExpr(
-        "place_id", "capture_id IS NULL AS is_search", "IF(capture_id IS NULL, search_url, link) AS url"
-    )
-    link_kind = """CASE WHEN is_search THEN 'search' WHEN last_head IS NULL THEN 'head'
-        WHEN last_head.status != 200 AND last_get IS NULL THEN 'get' END"""
-    for_links = (
-        aggregate(unanswered, ["url", "is_search"], "count(DISTINCT place_id) AS place_count")
-        .join(probed, "url", "left")
-        .selectExpr(f"{link_kind} AS kind", "url", "place_count")
-    )
-    pages = sites.selectExpr(
-        "stack(2, 'home', home_url, 'menu', IF(menu_url RLIKE '^https?://', menu_url, '')) AS (kind, url)"
-    )
-    for_menus = aggregate(pages.where("url != ''"), ["kind", "url"], "count(*) AS place_count").join(
-        captured, "url", "anti"
-    )
-    return for_links.where("kind IS NOT NULL").unionByName(for_menus)

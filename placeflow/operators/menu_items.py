@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from placeflow.functions.prices import may_show_price, price_token
-from placeflow.functions.sql import let
+from placeflow.functions.sql import let, once
 from placeflow.operators.captures import current_pages
 from placeflow.sources.markup import with_outline
 
@@ -90,13 +90,13 @@ def priced_pages(site_pages: DataFrame) -> DataFrame:
 def with_items(pages: DataFrame, rules: MenuRules) -> DataFrame:
     """Replace ``body`` by the array of all its ``items``."""
     outlined = with_outline(pages, ITEM_PARTS, rules.ancestors)
-    return outlined.selectExpr("* EXCEPT (phrases, spans)", f"explode(array({rules.items()})) AS items")
+    return outlined.selectExpr("* EXCEPT (phrases, spans)", once(f"{rules.items()} AS items"))
 
 
 def with_menu(pages: DataFrame, rules: MenuRules) -> DataFrame:
     """Replace ``body`` by its published ``menu``."""
     outlined = with_outline(pages, ITEM_PARTS, rules.ancestors)
-    return outlined.selectExpr("* EXCEPT (phrases, spans)", f"explode(array({rules.menu()})) AS menu")
+    return outlined.selectExpr("* EXCEPT (phrases, spans)", once(f"{rules.menu()} AS menu"))
 
 
 def menu_rows(rows: DataFrame, *columns: str) -> DataFrame:

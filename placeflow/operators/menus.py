@@ -1,7 +1,7 @@
 """Each place's menu: from its home page, along at most one link, to the items found there.
 
-A page is read once, where it lies, however many places share it. Only its menu link and its menu
-take part in the joins.
+A page is read once, however many places share it. Only its menu link and its menu take part
+in the joins.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from placeflow.operators.menu_items import ITEM_PARTS, MenuRules, with_menu
 from placeflow.relational.joins import spread_join
 from placeflow.relational.sequences import as_of_join
 from placeflow.sources.markup import with_outline
+from placeflow.sources.tables import MENU_TYPE
 from placeflow.storage.scratch import materialize
 
 HOME_URL = f"{with_scheme('website')} AS home_url"
@@ -43,10 +44,10 @@ def _from_chosen_page(of_menu_page: str, of_home_page: str) -> str:
 def digest_pages(pages: DataFrame, rules: MenuRules | None) -> DataFrame:
     """Store the ``status``, ``menu_url`` and ``menu`` of each current page. Without rules, menus are empty."""
     pages = pages.select("url", "status", "body")
-    outlined = with_outline(
-        pages, ["anchors", *ITEM_PARTS], rules.ancestors
-    ) if rules else with_outline(pages, ["anchors"])
-    menu = rules.menu() if rules else "CAST(array() AS array<string>)"
+    if rules:
+        outlined, menu = with_outline(pages, ["anchors", *ITEM_PARTS], rules.ancestors), rules.menu()
+    else:
+        outlined, menu = with_outline(pages, ["anchors"]), f"CAST(array() AS {MENU_TYPE})"
     return materialize(outlined.selectExpr("url", "status", f"{menu_link()} AS menu_url", f"{menu} AS menu"))
 
 

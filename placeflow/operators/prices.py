@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.prices import cents, exact_amount, may_show_price
 from placeflow.functions.sql import let, listed
+from placeflow.functions.urls import host
 from placeflow.operators.captures import CAPTURE_ORDER, IS_GOOD, timeline
 from placeflow.operators.menu_items import MenuRules, with_items
 from placeflow.relational.joins import spread_join
@@ -46,6 +47,23 @@ def city_price_levels(place_menus: DataFrame) -> DataFrame:
     )
 
 
+def dish_price_levels(page_items: DataFrame, names: DataFrame) -> DataFrame:
+    """The amounts asked for each ``canonical_name`` that several sites offer, and where it is cheapest."""
+    items = page_items.selectExpr("url", "inline(items)").selectExpr("url", "item_name", f"{cents('price')} AS cents")
+    named = spread_join(items.where("cents > 0"), names, ["item_name"], "inner")
+    # A site counts once, with its lowest price, however many of its pages list the dish.
+    offers = materialize(aggregate(named, ["canonical_name", f"{host('url')} AS site"], "min(cents) AS cents"))
+    return aggregate(
+        _ranked_histogram(offers, ["canonical_name"], "min(site) AS site").where("total > 1"),
+        ["canonical_name"],
+        "sum(items) AS site_count",
+        "min(cents) / 100 AS min_amount",
+        f"{_TWICE_MEDIAN} / 200 AS median_amount",
+        "max(cents) / 100 AS max_amount",
+        "min_by(site, cents) AS cheapest_site",
+    )
+
+
 def state_price_quantiles(place_menus: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of the amounts per state, from a mergeable sketch, within 0.1% by rank."""
     shares = listed(f"{percent / 100}D" for percent in percentiles)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from placeflow.functions import urls
-from placeflow.functions.sql import listed, quote, text_array
+from placeflow.functions.sql import listed, once, quote, text_array
 from placeflow.functions.text import WHITE_SPACE_CLASS
 from placeflow.operators.captures import CAPTURE_ORDER, STATUS, latest
 from placeflow.relational.joins import spread_join
@@ -50,11 +50,8 @@ def asks_for(platform: str) -> str:
 
 def with_answers(requests: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Add the id, status and ``outcome`` of each request's latest capture, without reading bodies."""
-    answers = latest(
-        search_pages.selectExpr(
-            "url AS search_url", *CAPTURE_ORDER, "http_status", f"{STATUS} AS status"
-        ), ["search_url"]
-    )
+    captures = search_pages.selectExpr("url AS search_url", *CAPTURE_ORDER, "http_status", f"{STATUS} AS status")
+    answers = latest(captures, ["search_url"])
     outcome = """CASE WHEN capture_id IS NULL THEN 'uncaptured' WHEN status IS NULL THEN 'error'
         WHEN status = 200 THEN 'ok' ELSE 'bad_status' END"""
     return spread_join(requests, answers, ["search_url"]).selectExpr("*", f"{outcome} AS outcome")
@@ -97,9 +94,8 @@ def choose_links(pages: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
     searches = with_candidates(pages, platforms).selectExpr(
         "*", f"inline(filter({platform_array(platforms)}, rule -> {asks_for('rule.platform')}))"
     )
-    return searches.selectExpr(
-        "*", f"{first(marked)} AS by_tier", f"{first(f'{marked} AND {on_host}')} AS strict"
-    ).selectExpr(
+    by_tier, strict = first(marked), first(f"{marked} AND {on_host}")
+    return searches.selectExpr("*", f"{by_tier} AS by_tier", f"{strict} AS strict").selectExpr(
         "url AS search_url",
         "platform",
         *CAPTURE_ORDER,
@@ -118,9 +114,8 @@ def with_links(requests: DataFrame, choices: DataFrame) -> DataFrame:
 def off_host_links(requests: DataFrame, choices: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
     """The chosen links that are not on their platform's host, with what a strict choice gives."""
     owners = f"filter({platform_array(platforms)}, rule -> {urls.on_domain('host', 'rule.domain_name')}).platform"
-    # The generator keeps the filter below from choosing each page's link all over again.
-    hosted = choices.selectExpr(*SEARCH_KEY, "strict_link", "explode(array_remove(array(link), '')) AS link")
-    strays = hosted.selectExpr("*", f"{urls.host('link')} AS host").selectExpr("*", f"{owners} AS owners")
+    chosen = choices.selectExpr(*SEARCH_KEY, "strict_link", once("link")).where("link != ''")
+    strays = chosen.selectExpr("*", f"{urls.host('link')} AS host").selectExpr("*", f"{owners} AS owners")
     return spread_join(requests, strays.where("NOT array_contains(owners, platform)"), SEARCH_KEY, "inner").selectExpr(
         "place_id",
         "platform",

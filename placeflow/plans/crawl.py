@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import listed
-from placeflow.operators import enrichment, maps, menus, probes, search
+from placeflow.operators import frontier, maps, menus, probes, search
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.schools import SchoolJob
 from placeflow.sources.tables import SCHEMAS, Tables
@@ -36,15 +36,19 @@ def start_logs(tables: Tables) -> None:
         write_parquet(read_parquet(tables.spark, SCHEMAS[name]), tables.path(name), "ignore")
 
 
-def restaurant_requests(job: Enricher, places: DataFrame) -> DataFrame:
-    """The uncaptured requests that the places need, by ``kind`` and ``url``. Overridden places need none."""
-    places = job.with_rule_pos(places).where("rule_pos IS NULL")
-    return enrichment.outstanding_requests(
+def restaurant_requests(job: Enricher, places: DataFrame, *, retries: bool = False) -> DataFrame:
+    """The requests that the places need and that were never made or, with ``retries``, are worth repeating.
+
+    Overridden places need none.
+    """
+    places, logs = job.with_rule_pos(places).where("rule_pos IS NULL"), job.tables
+    needed = frontier.needed_requests(
         searches=search.with_links(job.search_requests(places), job.link_choices()),
         sites=menus.with_site_menus(places, job.site_visits(read_menus=False)),
-        probed=probes.latest_probes(job.tables["link_probes"]),
-        captured=job.tables["site_pages"].select("url").distinct(),
+        validation=probes.validate(logs["link_probes"]),
     )
+    made = frontier.attempts(logs["search_pages"], logs["site_pages"], logs["link_probes"])
+    return frontier.worth_repeating(needed, made) if retries else frontier.never_made(needed, made)
 
 
 def capture(requests: DataFrame, logs: Tables, fetcher: Fetcher, folder: str | None = None) -> DataFrame:
@@ -77,6 +81,12 @@ def fetch_frontier(spark: SparkSession, data_dir: str, output: str | None = None
     return Output.at(spark, output).replace_table("work_list", restaurant_requests(job, job.feed_places()))
 
 
+def retry_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The needed requests that last met a timeout, throttling or a server fault, and deserve another try."""
+    job = Enricher.over(spark, data_dir)
+    return restaurant_requests(job, job.feed_places(), retries=True)
+
+
 def map_fetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoder and area requests that the school job needs and that were never captured."""
     job = SchoolJob.over(spark, data_dir)

@@ -62,9 +62,8 @@ class Enricher:
         return choices.selectExpr("* EXCEPT (link)", "strict_link AS link") if self.strict_host else choices
 
     def checked_links(self, only: Sequence[str] = PLATFORMS) -> DataFrame:
-        return links.with_validity(
-            self.link_choices(only).drop("strict_link"), probes.validate(self.tables["link_probes"])
-        )
+        choices = self.link_choices(only).select(*search.SEARCH_KEY, "status", "link")
+        return links.with_validity(choices, probes.validate(self.tables["link_probes"]))
 
     def site_visits(self, *, read_menus: bool = True) -> DataFrame:
         pages = current_pages(self.tables["site_pages"])
@@ -91,7 +90,8 @@ class Enricher:
         read = menus.with_site_menus(linked, visits, costly_places=True)
         return overrides.apply_rules(read, self.tables["name_overrides"], "menu", *LINK_COLUMNS)
 
-    def _searched(self, rows: DataFrame, checked: DataFrame, platforms: Sequence[str]) -> DataFrame:
-        return links.links_by_place(
-            search.search_requests(rows, platforms, self.search_endpoint), checked, rows.columns
-        )
+    def _searched(self, rows: DataFrame, checked: DataFrame, only: Sequence[str]) -> DataFrame:
+        known = [platform.name for platform in self.platforms if platform.name in only]
+        # Without any platform, a search that matches no page still gives each place its row.
+        requests = search.search_requests(rows, known or [""], self.search_endpoint)
+        return links.links_by_place(requests, checked, rows.columns)

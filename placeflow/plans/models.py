@@ -10,9 +10,11 @@ from placeflow.models.menu_clusters import cluster_pages
 from placeflow.models.menu_prices import predict_prices
 from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.pages import good_pages
+from placeflow.operators.prices import dish_price_levels
 from placeflow.plans.menus import items_by_page, menus_by_place
 from placeflow.plans.places import place_dedup
 from placeflow.sources.tables import Tables
+from placeflow.storage.scratch import materialize
 
 
 def school_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,13 @@ def dish_name_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_names(items_by_page(spark, data_dir))
 
 
+def dish_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dish costs across restaurants, whatever they call it, and which site asks least."""
+    pages = materialize(items_by_page(spark, data_dir))
+    dishes = canonical_names(pages).where(r"canonical_name RLIKE r'\p{L}'")
+    return dish_price_levels(pages, dishes)
+
+
 def menu_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu items found by a learned reading of each text, compared with those that the rule finds."""
     return learned_items(good_pages(Tables(spark, data_dir)["site_pages"]), MenuRules())

@@ -11,6 +11,7 @@ nothing. No element is implied or closed early.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from html import unescape
@@ -41,6 +42,8 @@ _WRAPPED = "(?is)" + "|".join(
     ]
 )
 _MARKUP = rf"{_WRAPPED}|</?[a-z][^\s/>]*{_TO_TAG_END}|<[!?][^>]*>"
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
 
@@ -204,22 +207,25 @@ def _match_end_tags(codes: np.ndarray) -> np.ndarray:
     while 50 * len(pairs := np.flatnonzero(np.maximum(codes[tags[:-1]], 0) == -codes[tags[1:]])) > len(tags):
         ends[tags[pairs]] = tags[pairs + 1]
         tags = np.delete(tags, [pairs, pairs + 1])
-    elements, awaited = [], []
+    elements, awaited = [], Counter()
     for token, code in [*zip(tags.tolist(), codes[tags].tolist()), (len(codes), _DOCUMENT)]:
         closing = -code if code == _DOCUMENT else code
-        if closing < 0 and closing in reversed(awaited):
-            ends[elements.pop()] = token
-            while awaited.pop() != closing:
-                ends[elements.pop()] = token
+        still_open = awaited[closing]
+        while still_open and awaited[closing] == still_open:
+            element, end_code = elements.pop()
+            ends[element] = token
+            awaited[end_code] -= 1
         if code > 0:
-            elements.append(token)
-            awaited.append(-code)
+            elements.append((token, -code))
+            awaited[-code] += 1
     return ends
 
 
 def _decode(text: str) -> str:
     """Undo character escapes. Most texts have only ``&amp;``, which needs no pattern."""
-    return text.replace("&amp;", "&") if text.count("&") == text.count("&amp;") else unescape(text)
+    if text.count("&") == text.count("&amp;"):
+        return text.replace("&amp;", "&")
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:

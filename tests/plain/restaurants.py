@@ -1,11 +1,12 @@
 import re
 from collections import Counter
 from functools import cached_property
+from itertools import takewhile
 from statistics import mean, median
 from types import SimpleNamespace as Row
 from urllib.parse import parse_qsl, quote_plus, unquote, urlsplit
 
-from tests.plain.base import PLACE_FIELDS, amount_of, grouped, host_of, newest, status_of
+from tests.plain.base import PLACE_FIELDS, amount_of, grouped, host_of, in_time_order, newest, status_of
 from tests.plain.pages import PlainPages, choose_page, parsed
 from tests.plain.places import PlainPlaces
 
@@ -148,19 +149,29 @@ class Plain(PlainPlaces, PlainPages):
                 cause = of_menu if reason.startswith("Menu") else of_links
                 yield p.place_id, reason, "override" if p.rule else cause, bool(p.links[2])
 
-    def fetch_frontier(self):
+    def requests(self):
+        """Each needed request with its number of places and its captures in order of time."""
         waiting = Counter()
         for p in (p for p in self.enriched if not p.rule):
             links = {self.matches(p, platform)[0][0] for platform in self.rules} - {""}
             refused = {link for link in links if status_of(self.probes.get(("HEAD", link))) not in (200, None)}
-            waiting.update(
-                ("search", url) for url in {search_url(p, name) for name in self.rules} if url not in self.searches
-            )
-            waiting.update(("head", link) for link in links if ("HEAD", link) not in self.probes)
-            waiting.update(("get", link) for link in refused if ("GET", link) not in self.probes)
+            waiting.update(("search", url) for url in {search_url(p, name) for name in self.rules})
+            waiting.update([*(("head", link) for link in links), *(("get", link) for link in refused)])
             pages = {"home": p.home_url, "menu": re.match("https?://", p.menu_url) and p.menu_url}
-            waiting.update((kind, url) for kind, url in pages.items() if url and url not in self.current)
-        return [(*request, count) for request, count in waiting.items()]
+            waiting.update((kind, url) for kind, url in pages.items() if url)
+        made = grouped(self.table("link_probes"), lambda row: (row.http_method.lower(), row.url))
+        for kind, log in (("search", "search_pages"), ("home", "site_pages"), ("menu", "site_pages")):
+            made |= grouped(self.table(log), lambda row, kind=kind: (kind, row.url))
+        return [((*request, count), in_time_order(made[request])) for request, count in waiting.items()]
+
+    def fetch_frontier(self):
+        return [request for request, captures in self.requests() if not captures]
+
+    def retry_frontier(self):
+        for request, captures in self.requests():
+            streak = list(takewhile(lambda row: status_of(row) in (None, 429) or status_of(row) >= 500, captures[::-1]))
+            if 0 < len(streak) < 3:
+                yield *request, len(streak), status_of(streak[0]), streak[0].fetched_at
 
     def enrichment_coverage_rollup(self):
         groups = {("city", *city): places for city, places in self.cities.items()} | {("total", "", ""): self.enriched}

@@ -74,3 +74,8 @@ def test_deep_nesting_has_no_limit():
     outline = Outline(pa.array(["<li>x" * 70_000 + "<b>" * 70_000 + "y" + "</b>" * 70_000]), ancestors=1)
     spans = outline.spans()[0]
     assert [spans[at].as_py() for at in (0, 69_999, 70_000)] == [[[0, 70_000]], [[69_999, 70_000]], [[70_000, 70_000]]]
+
+
+def test_endless_character_numbers_are_decoded():
+    body = f"&#{'9' * 5000};&#{'0' * 5000}65;"
+    assert Outline(pa.array([body])).texts().to_pylist() == [["\ufffdA"]]

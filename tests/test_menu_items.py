@@ -42,7 +42,6 @@ def test_more_ancestors_reach_deeper_prices(spark):
 
 @pytest.mark.parametrize("copies", [1, 51, 52, 400])
 def test_long_flat_pages_are_read_exactly(spark, copies):
-    body = "<u>$1</u>" * copies + "<b>Name</b>" + "".join(
-        f"<i>{number % 10}</i>" for number in range(300)
-    ) + "<u>$2</u>"
+    digits = "".join(f"<i>{number % 10}</i>" for number in range(300))
+    body = f"{'<u>$1</u>' * copies}<b>Name</b>{digits}<u>$2</u>"
     assert read(spark, with_items, body) == Page(body).items

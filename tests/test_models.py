@@ -15,8 +15,9 @@ from placeflow.operators.pages import good_pages
 from placeflow.plans import models
 from placeflow.plans.places import place_dedup
 from placeflow.sources.tables import Tables
+from tests.odd_rows import dishes
 from tests.plain.base import amount_of, grouped
-from tests.support import assert_same_rows, plain, rows_of
+from tests.support import assert_same_rows, capture, plain, rows_of, write_tables
 
 
 def accuracy(pairs):
@@ -96,6 +97,18 @@ def test_variants_of_a_dish_get_one_name(spark):
     assert {row[0]: row[1] for row in rows_of(found)} == variants | {name: name for name in widespread + others}
 
 
+def test_prices_are_compared_across_wordings(spark, tmp_path):
+    menus = {
+        "http://a.example/": dishes(("Plum Cake", 4), ("Only Here", 9), ("Free Tea", 0), ("x", "5.5")),
+        "http://a.example/lunch": dishes(("Plum Cake", "3.50"), ("Only Here", 8)),
+        "http://b.example/": dishes(("Plum Cake", 5), ("Free Tea", 0), ("x", "5.5")),
+        "http://c.example/": dishes(("PLUM CAKE", 6)),
+        "http://d.example/": dishes(("Sunday Plum Cake", 12)),
+    }
+    folder = write_tables(tmp_path, site_pages=[capture(number, *page) for number, page in enumerate(menus.items())])
+    assert_same_rows(models.dish_price_comparison(spark, folder), [("Plum Cake", 4, 3.5, 5.5, 12.0, "a.example")])
+
+
 LAYOUTS = {
     "<li><b>{name}</b><i>{about}</i><u>${price}</u></li>": "confirmed",
     "<b>{name}</b><i>{about}</i><u>${price}</u>": "corrected",

@@ -71,6 +71,7 @@ WORKED_OUT_PLAINLY = [
     restaurants.restaurant_failure_causes,
     restaurants.enrichment_coverage_rollup,
     crawl.fetch_frontier,
+    crawl.retry_frontier,
 ]
 
 
