@@ -2,17 +2,19 @@
 
 from placeflow.functions.sql import let
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
 def parse_whole(text: str, data_type: str) -> str:
     """Parse ``text`` as exactly one complete JSON value of the type; null in every other case.
 
     ``from_json`` ignores trailing text and salvages the start of a cut document. Placing the text
-    inside an envelope exposes both: the envelope's last field is only reached after valid JSON.
+    inside an envelope exposes both, as the envelope's last field is then never reached. It also
+    skips a bad field; only then is the text read again, to tell bad syntax from an unexpected type.
     """
     envelope = f"""concat('{{"content":[', {text}, '],"complete":true}}')"""
+    is_valid = f"(parsed.flaw IS NULL OR json_array_length(concat('[', {text}, ']')) = 1)"
     return let(
-        "IF(parsed.complete AND size(parsed.content) = 1, parsed.content[0], NULL)",
-        parsed=f"from_json({envelope}, 'content array<{data_type}>, complete boolean', {_OPTIONS})",
+        f"IF(parsed.complete AND size(parsed.content) = 1 AND {is_valid}, parsed.content[0], NULL)",
+        parsed=f"from_json({envelope}, 'content array<{data_type}>, complete boolean, flaw string', {_OPTIONS})",
     )

@@ -28,9 +28,9 @@ def learned_items(pages: DataFrame, rules: MenuRules) -> DataFrame:
     """
     nodes = materialize(_labelled_nodes(pages, rules))
     wordings, example_count = materialize_counting(_wordings(nodes), "label IS NOT NULL")
-    roles = classify(wordings.where("label IS NOT NULL"), example_count, wordings).selectExpr(
-        "text", "wording", "predicted AS role"
-    )
+    # A staple such as "Fries" should count for more than a text seen once, but not drown all others.
+    examples = wordings.where("label IS NOT NULL").selectExpr("*", "explode(sequence(0, ceil(3 * ln(sightings))))")
+    roles = classify(examples, example_count, wordings).selectExpr("text", "wording", "predicted AS role")
     return _assemble(spread_join(nodes, roles, ["text"], "inner").where("role != 'other'"))
 
 
@@ -89,7 +89,7 @@ def _wordings(nodes: DataFrame) -> DataFrame:
     shape = r"regexp_replace(regexp_replace(wording, r'\p{Lu}[\p{L}\p{M}]*', 'A'), r'[\p{L}\p{M}&&[^A]]+', 'a')"
     traits = f"""array(concat('shape:', {shape}), concat('words:', size({words("wording")})),
         concat('end:', right({shape}, 1)))"""
-    return aggregate(nodes, ["text"], "mode(label, true) AS label").selectExpr(
+    return aggregate(nodes, ["text"], "mode(label, true) AS label", "count(label) AS sightings").selectExpr(
         "*", f"trim({wording}) AS wording", f"concat({with_pairs(words('wording'))}, {traits}) AS tokens"
     )
 

@@ -34,15 +34,10 @@ def predict_prices(page_items: DataFrame, vocabulary_size: int = 1024) -> DataFr
     items, example_count = materialize_counting(items.where("cents > 0").selectExpr(*WITH_COMMON_TOKEN), "is_example")
     held_out = items.where("NOT is_example")
     if example_count:
-        pipeline = Pipeline(
-            stages=[
-                vectorizer(example_count, vocabulary_size),
-                LinearRegression(regParam=1 / example_count, standardization=False),
-            ]
-        )
-        predicted = pipeline.fit(
-            items.where("is_example").selectExpr("tokens", "ln(cents / 100) AS label")
-        ).transform(held_out)
+        examples = items.where("is_example").selectExpr("tokens", "ln(cents / 100) AS label")
+        regression = LinearRegression(regParam=1 / example_count, standardization=False)
+        model = Pipeline(stages=[vectorizer(example_count, vocabulary_size), regression]).fit(examples)
+        predicted = model.transform(held_out)
     else:
         predicted = held_out.selectExpr("*", f"ln({DEFAULT_AMOUNT}) AS prediction")
     return predicted.selectExpr(

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from placeflow.functions.sql import once
 from placeflow.relational.keyed import aggregate, top_per_key
 from placeflow.relational.similarity import similar_sets
 
@@ -59,8 +60,7 @@ def frequent(page_items: DataFrame, share: float = 0.0015) -> DataFrame:
 
 def similar_pages(page_items: DataFrame, threshold: Fraction = Fraction(4, 5), min_dishes: int = 5) -> DataFrame:
     """All pairs of pages whose sets of dishes have at least the given Jaccard similarity."""
-    pages = page_items.selectExpr(
-        "url AS id", "array_distinct(transform(items.item_name, name -> lower(name))) AS tokens"
-    )
+    dishes = "array_distinct(transform(items.item_name, name -> lower(name)))"
+    pages = page_items.selectExpr("url AS id", once(f"{dishes} AS tokens"))
     pairs = similar_sets(pages.where(f"size(tokens) >= {max(min_dishes, 1)}"), threshold)
     return pairs.toDF("url_a", "url_b", "shared_dishes", "similarity")

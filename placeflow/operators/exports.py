@@ -61,7 +61,7 @@ def with_roles(pieces: DataFrame) -> DataFrame:
     )
 
 
-def judge_members(archives: DataFrame) -> DataFrame:
+def screen_members(archives: DataFrame) -> DataFrame:
     """Each member and corrupt archive with the ``reason`` to skip it, if any. No records are read out."""
     return with_roles(check_members(archives)).selectExpr(*_VERDICT)
 
@@ -69,9 +69,8 @@ def judge_members(archives: DataFrame) -> DataFrame:
 def read_listings(archives: DataFrame) -> DataFrame:
     """The cleaned ``listings`` of each piece, or the ``reason`` why a member or archive has none."""
     fields = listed(
-        f"{clean_field(f'get(cells, {position})')} AS {column}" for position, column in zip(
-            ROLE_POSITIONS, PLACE_COLUMNS
-        )
+        f"{clean_field(f'get(cells, {position})')} AS {column}"
+        for position, column in zip(ROLE_POSITIONS, PLACE_COLUMNS)
     )
     return with_roles(read_members(archives)).selectExpr(
         *_VERDICT,
@@ -93,9 +92,9 @@ def first_by_source(places: DataFrame) -> DataFrame:
     return first_per_key(places, ["place_id"], SOURCE_ORDER).selectExpr(*PLACE_COLUMNS, *SOURCE_ORDER)
 
 
-def rejects(judged: DataFrame) -> DataFrame:
-    """The archives and members that are skipped, from ``judge_members`` or ``read_listings``."""
-    return judged.where("reason IS NOT NULL").select("archive_name", "member_name", "reason", "detail")
+def rejects(screened: DataFrame) -> DataFrame:
+    """The archives and members that are skipped, from ``screen_members`` or ``read_listings``."""
+    return screened.where("reason IS NOT NULL").select("archive_name", "member_name", "reason", "detail")
 
 
 def reconcile(archives: DataFrame, listings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from placeflow.functions.sql import once, quote
 from placeflow.functions.strict_json import parse_whole
 from placeflow.operators.captures import CAPTURE_ORDER, latest, timeline
+from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.sequences import with_previous
 from placeflow.storage.scratch import materialize
@@ -33,9 +34,8 @@ def geocoder_answers(responses: DataFrame) -> DataFrame:
     """The latest answer per geocoder ``url``: whether it is usable, and its first candidate's area."""
     answers = latest(responses.where("http_method = 'GET'").selectExpr("url", *CAPTURE_ORDER, _ANSWER))
     osm_id = r"regexp_extract(from_json(get(candidates, 0), 'osm_id string').osm_id, r'^[0-9]{1,18}\z', 0)"
-    return answers.selectExpr(
-        "* EXCEPT (body)", once(f"{parse_whole('body', 'array<string>')} AS candidates")
-    ).selectExpr(
+    candidates = parse_whole("body", "array<string>")
+    return answers.selectExpr("* EXCEPT (body)", once(f"{candidates} AS candidates")).selectExpr(
         "* EXCEPT (candidates)",
         "candidates IS NOT NULL AS geocode_usable",
         f"try_cast({osm_id} AS bigint) + {AREA_ID_OFFSET} AS area_id",
@@ -129,7 +129,7 @@ def element_changes(responses: DataFrame) -> DataFrame:
     sides = steps.selectExpr(
         "area_id", *CAPTURE_ORDER, "stack(2, earlier_id, false, capture_id, true) AS (side, later)"
     )
-    listings = sides.join(captures.selectExpr("capture_id AS side", "entries"), "side")
+    listings = spread_join(captures.selectExpr("capture_id AS side", "entries"), sides, ["side"], "inner")
     compared = aggregate(
         elements(listings).where("el_type IS NOT NULL AND el_id IS NOT NULL"),
         ["capture_id", "el_type", "el_id", "area_id", "fetched_at"],

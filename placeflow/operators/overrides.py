@@ -52,7 +52,6 @@ def apply_rules(results: DataFrame, overrides: DataFrame, *columns: str) -> Data
     """Replace the named columns by the rule's, even if empty, wherever ``rule_pos`` is set."""
     rules = rule_contents(overrides).selectExpr("rule_pos", f"struct({listed(columns)}) AS _rule")
     return spread_join(results, rules, ["rule_pos"], costly_rows=True).selectExpr(
-        f"* EXCEPT (_rule, {listed(columns)})", *(
-            f"coalesce(_rule.{column}, {column}) AS {column}" for column in columns
-        )
+        f"* EXCEPT (_rule, {listed(columns)})",
+        *(f"coalesce(_rule.{column}, {column}) AS {column}" for column in columns),
     )

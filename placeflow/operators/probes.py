@@ -1,4 +1,4 @@
-"""Whether links are alive, judged from captured HEAD and GET probes."""
+"""Whether links are alive, going by captured HEAD and GET probes."""
 
 from pyspark.sql import DataFrame
 

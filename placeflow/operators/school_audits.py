@@ -72,7 +72,7 @@ def drift(curated: DataFrame, mapped: DataFrame) -> DataFrame:
     )
 
 
-def judge_report(curated_report: DataFrame, mapped: DataFrame) -> DataFrame:
+def with_verdicts(curated_report: DataFrame, mapped: DataFrame) -> DataFrame:
     """Each curated report entry with a ``verdict`` from the current map: resolved, open or unknown.
 
     An entry about a school is resolved once the school's first listing has all the fields it names.
@@ -94,8 +94,8 @@ def judge_report(curated_report: DataFrame, mapped: DataFrame) -> DataFrame:
         WHEN filled IS NULL OR size(array_except({named}, {text_array(CONTACT_LABELS.values())})) > 0 THEN 'unknown'
         WHEN size(array_except({named}, filled)) = 0 THEN 'resolved'
         ELSE 'open' END"""
-    judged = spread_join(entries, first_per_key(subjects, key, ["el_pos"]), key)
-    return judged.selectExpr("row_pos", *REPORT_COLUMNS, f"{verdict} AS verdict")
+    matched = spread_join(entries, first_per_key(subjects, key, ["el_pos"]), key)
+    return matched.selectExpr("row_pos", *REPORT_COLUMNS, f"{verdict} AS verdict")
 
 
 def check_websites(directory: DataFrame, validation: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def header_role_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the archives and files that ingestion skips, with the reason."""
-    judged = exports.judge_members(Tables(spark, data_dir)["place_archives"])
-    return Output.at(spark, output).replace_table(QUARANTINE, exports.rejects(judged))
+    screened = exports.screen_members(Tables(spark, data_dir)["place_archives"])
+    return Output.at(spark, output).replace_table(QUARANTINE, exports.rejects(screened))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,13 +156,13 @@ def curated_school_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_report_retire(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge each curated report entry against the map, and store a copy without the resolved ones."""
+    """Check each curated report entry against the map, and store a copy without the resolved ones."""
     job, target = SchoolJob.over(spark, data_dir), Output.at(spark, output)
-    judged = target.replace_table(
-        "report_verdicts", school_audits.judge_report(job.tables["curated_report"], job.candidates())
+    checked = target.replace_table(
+        "report_verdicts", school_audits.with_verdicts(job.tables["curated_report"], job.candidates())
     )
-    target.replace_table("remaining_report", judged.where("verdict != 'resolved'").drop("verdict"))
-    return judged.drop("reason")
+    target.replace_table("remaining_report", checked.where("verdict != 'resolved'").drop("verdict"))
+    return checked.drop("reason")
 
 
 def school_website_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
         blocks = ranked.distinct().hint("rebalance", "rank").sortWithinPartitions("rank", "source", "target")
         roots = blocks.mapInArrow(partial(_contract_blocks, block_size), "node string, root string")
         nodes, tied = materialize_counting(
-            aggregate(roots, ["node"], "array_sort(collect_set(root)) AS roots"), "size(roots) > 1"
+            aggregate(roots, ["node"], "sort_array(collect_set(root)) AS roots"), "size(roots) > 1"
         )
         levels.append(nodes.selectExpr("node", "roots[0] AS component"))
         if not tied:

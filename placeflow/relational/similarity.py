@@ -23,7 +23,7 @@ def with_segment_keys(rows: DataFrame, text: str, block: str, max_edits: int) ->
     count = max_edits + 1
     cut = rows.selectExpr("*", _cuts(max_edits)).selectExpr("*", f"{_segment(text, f'length({text})', '0')} AS segment")
     counted = spread_join(cut, aggregate(cut, [block, "segment"], "count(*) AS uses"), [block, "segment"], "inner")
-    options = aggregate(counted, rows.columns, "array_sort(collect_list(struct(parts, uses, segment))) AS options")
+    options = aggregate(counted, rows.columns, "sort_array(collect_list(struct(parts, uses, segment))) AS options")
     coarse, fine = (f"slice(options, {start}, {count})" for start in (1, count + 1))
     coarse_uses, fine_uses = (f"aggregate({part}.uses, 0L, (sum, uses) -> sum + uses)" for part in (coarse, fine))
     cheaper = f"IF({fine_uses} < {coarse_uses}, {fine}, {coarse})"
@@ -75,11 +75,7 @@ def similar_sets(rows: DataFrame, threshold: Fraction, paired_size: int = PAIRED
     before ``id_b``, ``shared`` and ``similarity``. Rows with equal sets are compared as one, and
     are only told apart again when the result is written out.
     """
-    members = materialize(
-        rows.selectExpr("id", "array_sort(tokens) AS tokens").selectExpr(
-            "*", "unhex(sha2(to_json(tokens), 256)) AS set_id"
-        )
-    )
+    members = materialize(rows.selectExpr("id", "tokens", "unhex(sha2(to_json(sort_array(tokens)), 256)) AS set_id"))
     sets = materialize(members.select("set_id", "tokens").dropDuplicates(["set_id"]))
     matches = _verify(_candidates(sets, threshold, paired_size), sets, threshold).unionByName(
         sets.selectExpr("set_id AS set_a", "set_id AS set_b", "size(tokens) AS shared", "1D AS similarity")
@@ -94,35 +90,47 @@ def similar_sets(rows: DataFrame, threshold: Fraction, paired_size: int = PAIRED
 def _candidates(sets: DataFrame, threshold: Fraction, paired_size: int) -> DataFrame:
     """Pairs of different sets that share a signature made of their rarest tokens.
 
-    If a set can lack at most n of its tokens in a match, the first two tokens that the sets share
-    are among its n + 2 rarest. Common tokens sort last, so they almost never form a signature. The
-    smaller set of a pair decides whether they meet on two tokens or on one.
+    The smaller set of a pair decides whether they meet on two tokens or on one.
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    tokens = sets.selectExpr("set_id", "explode(transform(tokens, token -> xxhash64(token))) AS token")
-    counted = spread_join(tokens, aggregate(tokens, ["token"], "count(*) AS uses"), ["token"], "inner")
-    ranked = aggregate(
-        counted, ["set_id"], "array_sort(collect_list(struct(uses, token))) AS ranked", "count(*) AS size"
-    )
-    ranked = materialize(
-        ranked.selectExpr("*", f"(size * {top} + {bottom - 1}) div {bottom} AS needed").selectExpr(
-            "set_id",
-            "size",
-            "needed",
-            "filter(slice(ranked, 1, size - needed + 2), entry -> entry.uses > 1).token AS rare",
-        )
-    )
-    pairs = """flatten(transform(rare,
-        (one, at) -> transform(slice(rare, at + 2, size(rare)), two -> xxhash64(one, two))))"""
-    least_paired = bottom // top + 1
-    own = f"IF(size BETWEEN {least_paired} AND {paired_size}, {pairs}, rare)"
-    sought = f"""concat(IF(size >= {least_paired} AND needed <= {paired_size}, {pairs}, array()),
-        IF(needed < {least_paired} OR size > {paired_size}, rare, array()))"""
+
+    def pairs(rare: str) -> str:
+        return f"""flatten(transform({rare},
+            (one, at) -> transform(slice({rare}, at + 2, size({rare})), two -> xxhash64(one, two))))"""
+
+    ranked, least_paired = materialize(_rarest_tokens(sets, threshold)), 1 // threshold + 1
+    own = f"IF(size BETWEEN {least_paired} AND {paired_size}, {pairs('as_smaller')}, as_smaller)"
+    sought = f"""concat(IF(size >= {least_paired} AND least_other <= {paired_size}, {pairs("as_larger")}, array()),
+        IF(least_other < {least_paired} OR size > {paired_size}, as_larger, array()))"""
     smaller = ranked.selectExpr("set_id AS set_a", "size AS size_a", f"explode({own}) AS signature")
-    larger = ranked.selectExpr("set_id AS set_b", "size AS size_b", "needed", f"explode({sought}) AS signature")
+    larger = ranked.selectExpr("set_id AS set_b", "size AS size_b", "least_other", f"explode({sought}) AS signature")
     met = spread_join(larger, smaller, ["signature"], "inner")
     ordered = "size_a < size_b OR (size_a = size_b AND set_a < set_b)"
-    return met.where(f"size_a >= needed AND ({ordered})").select("set_a", "set_b").distinct()
+    return met.where(f"size_a >= least_other AND ({ordered})").select("set_a", "set_b").distinct()
+
+
+def _rarest_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set, the tokens that include the first two it shares with a smaller or a larger match.
+
+    If a match can lack at most n of a set's tokens, these are its n + 2 rarest. Common tokens sort
+    last and so are hardly ever among them, and a token that no other set has is of no use.
+    """
+
+    def at_least(share: Fraction) -> str:
+        return f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+
+    def rarest(shared: Fraction) -> str:
+        return f"filter(slice(ranked, 1, size - {at_least(shared)} + 2), entry -> entry.uses > 1).token"
+
+    tokens = sets.selectExpr("set_id", "explode(transform(tokens, token -> xxhash64(token))) AS token")
+    counted = spread_join(tokens, aggregate(tokens, ["token"], "count(*) AS uses"), ["token"], "inner")
+    ranking = "sort_array(collect_list(struct(uses, token))) AS ranked"
+    return aggregate(counted, ["set_id"], ranking, "count(*) AS size").selectExpr(
+        "set_id",
+        "size",
+        f"{at_least(threshold)} AS least_other",
+        f"{rarest(threshold)} AS as_larger",
+        f"{rarest(2 * threshold / (1 + threshold))} AS as_smaller",
+    )
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

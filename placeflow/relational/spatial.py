@@ -51,7 +51,7 @@ def within_radius(
     group: Sequence[str] = (),
     *,
     find_nearest: bool = False,
-    cell_capacity: int = 512,
+    cell_capacity: int = 256,
 ) -> DataFrame:
     """Account for all points within the radius of each centre, without listing every pair.
 
@@ -115,7 +115,7 @@ def _point_by_point(visits: DataFrame, placed: DataFrame, on: list[str], kept: l
 
 
 def _meet_cells(
-    visits: DataFrame, crowded: DataFrame, on: list[str], kept: list[str], radius_m: float, find_nearest: bool
+    visits: DataFrame, cells: DataFrame, on: list[str], kept: list[str], radius_m: float, find_nearest: bool
 ) -> DataFrame:
     """Decide for each centre and cell whether it counts ``whole`` and whether to ``descend``."""
     near = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
@@ -124,7 +124,7 @@ def _meet_cells(
     descend = f"NOT ({whole})"
     if find_nearest:
         descend += f" OR {near} <= min({far}) OVER (PARTITION BY {listed(kept)}) + {_MARGIN_M}D"
-    met = spread_join(visits, crowded, on, "inner").where(f"{near} <= {radius_m + _MARGIN_M}D")
+    met = spread_join(visits, cells, on, "inner").where(f"{near} <= {radius_m + _MARGIN_M}D")
     return met.selectExpr(f"* EXCEPT ({listed(_BOX)})", f"{whole} AS whole", f"{descend} AS descend")
 
 

@@ -4,10 +4,13 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Left to itself, a file stream looks up every new file in a task of its own.
 FILE_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 SETTINGS = {
@@ -39,7 +42,7 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
-def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that the last tasks of one do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from placeflow.relational.joins import spread_join
 from placeflow.storage.files import finished_folders, read_parquet, write_parquet
 
 
@@ -45,6 +46,11 @@ class VersionedTable:
         """The current rows."""
         return self._merged(_current(*self._finished()))
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows for some distinct keys. When these are few, the rest is never shuffled."""
+        rows = spread_join(self.unmerged(), keys, keys.columns, "semi")
+        return self.merge(rows) if self.merge else rows
+
     def unmerged(self) -> DataFrame:
         """The rows that ``read`` merges: the current ones and at least those they last replaced."""
         return self._scan(_current(*self._finished()))

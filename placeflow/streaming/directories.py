@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.prices import may_show_price
 from placeflow.functions.sql import listed
-from placeflow.operators import exports, links, maps, overrides, probes, schools, search
+from placeflow.operators import exports, maps, overrides, probes, schools, search
 from placeflow.operators.captures import current_pages, latest
 from placeflow.operators.links import PUBLISHED_LINKS, PUBLISHED_PLATFORMS
 from placeflow.operators.menu_items import MenuRules, menu_rows, with_menu
@@ -143,9 +143,9 @@ class OrderingLinks(StreamJob):
         probe = "struct<fetched_at: timestamp, capture_id: bigint, status: int>"
         self.requests = self.table("requests", _texts("place_id", "shop_name", *search.SEARCH_KEY))
         self.choices = self.table(
-            "choices", f"{_texts(*search.SEARCH_KEY, 'link')}, {_CAPTURED}", lambda rows: latest(
-                rows, search.SEARCH_KEY
-            )
+            "choices",
+            f"{_texts(*search.SEARCH_KEY, 'link')}, {_CAPTURED}",
+            lambda rows: latest(rows, search.SEARCH_KEY),
         )
         self.probes = self.table(
             "probes",
@@ -171,16 +171,17 @@ class OrderingLinks(StreamJob):
         )
         key = list(search.SEARCH_KEY)
         reprobed = spread_join(self.choices.unmerged(), probed.selectExpr("url AS link"), ["link"], "semi")
-        touched = self.choices.read().join(searched.select(*key).union(reprobed.select(*key)), key, "semi")
-        checked = links.with_validity(touched, self.probes.read().selectExpr("url", f"{probes.IS_VALID} AS is_valid"))
-        found = spread_join(self.requests.read(), checked, key, "inner")
+        touched = materialize(searched.select(*key).union(reprobed.select(*key)).distinct())
+        choices = materialize(self.choices.read_keys(touched))
+        states = self.probes.read_keys(choices.selectExpr("link AS url").distinct())
+        checked = spread_join(choices, states.selectExpr("url AS link", f"{probes.IS_VALID} AS is_valid"), ["link"])
+        found = spread_join(spread_join(self.requests.read(), touched, key, "semi"), checked, key, "inner")
         self._store_links(batch_id + 1, found.selectExpr("* EXCEPT (link)", "IF(is_valid, link, '') AS link"))
 
     def read(self) -> DataFrame:
         columns = (
-            f"max(IF(platform = '{name}', link, '')) AS {column}" for name, column in zip(
-                PUBLISHED_PLATFORMS, PUBLISHED_LINKS
-            )
+            f"max(IF(platform = '{name}', link, '')) AS {column}"
+            for name, column in zip(PUBLISHED_PLATFORMS, PUBLISHED_LINKS)
         )
         return aggregate(self.links.read().where("link != ''"), ["place_id", "shop_name"], *columns)
 

@@ -1,5 +1,6 @@
 """The scalar rules, against the standard library and hand-worked cases."""
 
+import json
 import random
 from urllib.parse import quote_plus, unquote, unquote_plus, urldefrag, urljoin
 
@@ -94,6 +95,27 @@ def test_hand_worked_cases(spark, expression, expected):
     assert evaluate(spark, expression, expected) == expected
 
 
+def test_only_valid_json_is_parsed_whole(spark):
+    """The broken answers are made up for the test, by changing or cutting a valid one at every position."""
+    valid = '{"v": 0.6, "elements": [{"id": 5, "tags": {"a": "s"}}, {"center": {"lat": 1}}], "z": [1]}'
+    bodies = {
+        valid[:at] + new + valid[at + cut :]
+        for at in range(len(valid))
+        for new in ["", *'{}[],"x']
+        for cut in (0, 1, 99)
+    }
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    parsed = parse_whole("value", "struct<elements: array<string>>")
+    bodies.add('{"elements": {"a": 1}}')
+    assert evaluate(spark, f"{parsed} IS NOT NULL", bodies) == {body: is_object(body) for body in bodies}
+
+
 def test_quote_keeps_any_text(spark):
     value = "it's \\ \\% \"${spark.master}\" \n😀"
     assert spark.range(1).selectExpr(quote(value)).first()[0] == value

@@ -21,9 +21,9 @@ from tests.support import assert_same_rows, capture, plain, rows_of, write_table
 
 
 def accuracy(pairs):
-    judged = [truth == guess for truth, guess in pairs if truth is not None]
-    assert len(judged) >= 50
-    return mean(judged)
+    hits = [truth == guess for truth, guess in pairs if truth is not None]
+    assert len(hits) >= 50
+    return mean(hits)
 
 
 def test_school_categories(spark, sample_dir):
@@ -134,6 +134,7 @@ def test_items_are_recovered_from_layouts_that_defeat_the_rule(spark, sample_dir
     by_layout = grouped(sorted(rows_of(found.where("url LIKE '<%'"))), lambda row: row[0])
     assert {layout: [row[2:5] for row in rows] for layout, rows in by_layout.items()} == dict.fromkeys(LAYOUTS, menu)
     assert {layout: rows[-1][5] for layout, rows in by_layout.items()} == LAYOUTS
+    assert found.where("finding = 'confirmed'").count() >= 0.8 * len(plain(sample_dir).menu_item_extract())
 
 
 @pytest.mark.parametrize(
