@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.urls import host
 from placeflow.relational.keyed import aggregate, last_per_key
-from placeflow.relational.sequences import Ordering, quarter_hour, with_previous
+from placeflow.relational.sequences import Ordering, quarter_hour
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 # The status of a request that was answered at all.
@@ -67,17 +67,34 @@ def compact(log: DataFrame) -> DataFrame:
 
 def host_health(log: DataFrame, pause_seconds: float = 1) -> DataFrame:
     """Outcomes per host, and how many requests followed the one before without the pause."""
-    captures = log.selectExpr("url", *CAPTURE_ORDER, f"{STATUS} AS status").distinct()
-    hosted = captures.selectExpr("*", f"{host('url')} AS host")
-    paced = with_previous(hosted, timeline("host"), "unix_micros(fetched_at)", "previous")
-    hasty = f"count_if(unix_micros(fetched_at) - previous < {pause_seconds} * 1000000) AS hasty_count"
-    return aggregate(paced, ["host"], *OUTCOME_COUNTS, "count(DISTINCT url) AS url_count", hasty).select(
+    hosted = log.selectExpr(f"{host('url')} AS host", "url", *CAPTURE_ORDER, f"{STATUS} AS status")
+    outcomes = aggregate(hosted.select("host", "capture_id", "status").distinct(), ["host"], *OUTCOME_COUNTS)
+    urls = aggregate(hosted, ["host"], "count(DISTINCT url) AS url_count")
+    figures = outcomes.join(urls, "host").join(_paused_counts(hosted, int(pause_seconds * 1_000_000)), "host")
+    return figures.selectExpr(
         "host",
         "capture_count",
         "url_count",
         "error_count",
         "ok_count",
         "throttled_count",
-        "hasty_count",
+        "capture_count - paused_count AS hasty_count",
         "failure_share",
     )
+
+
+def _paused_counts(hosted: DataFrame, pause_micros: int) -> DataFrame:
+    """How many captures of each host came after a full pause. This needs no sorting.
+
+    In slots as long as the pause, only a slot's first capture can have kept it, and only the last
+    capture of the slot before can be too close.
+    """
+    slots = hosted.selectExpr("host", "unix_micros(fetched_at) AS moment", "explode(array(0, 1)) AS ahead")
+    gaps = aggregate(
+        slots,
+        ["host", f"moment div {pause_micros} + ahead AS slot"],
+        "min(IF(ahead = 0, moment, NULL)) AS first",
+        "max(IF(ahead = 1, moment, NULL)) AS previous",
+    )
+    paused = gaps.where(f"first IS NOT NULL AND (previous IS NULL OR first - previous >= {pause_micros})")
+    return aggregate(paused, ["host"], "count(*) AS paused_count")

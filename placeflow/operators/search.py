@@ -64,16 +64,16 @@ def with_candidates(pages: DataFrame, platforms: Sequence[Platform]) -> DataFram
     that stand anywhere in the raw page, cut before their first ``&``.
     """
     domains = "|".join(re.escape(platform.domain) for platform in platforms) or "(?!)"
-    stop = f'{WHITE_SPACE_CLASS}"<>'
-    mention = rf"(https?://(?:www\.)?(?:{domains})/(?=[^{stop}])[^{stop}&]*+)[^{stop}]*+"
+    mention = rf'https?://(?:www\.)?(?:{domains})/[^"<>{WHITE_SPACE_CLASS}]+'
+    link = urls.percent_decode("substring_index(mention, '&', 1)")
     is_result = f"""anchor.class = '{RESULT_CLASS}'
         OR array_contains(split(anchor.class, r'[{WHITE_SPACE_CLASS}]'), '{RESULT_CLASS}')"""
     target = urls.unwrap_redirect("href")
-    mentioned = pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {quote(mention)}, 1) AS mentions")
+    mentioned = pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {quote(mention)}, 0) AS mentions")
     return with_start_tags(mentioned, "a", ["href", "class"]).selectExpr(
         "* EXCEPT (start_tags, mentions)",
         f"transform(filter(start_tags, anchor -> {is_result}).href, href -> coalesce({target}, '')) AS results",
-        f"transform(mentions, mention -> {urls.percent_decode('mention')}) AS mentions",
+        f"transform(mentions, mention -> {link}) AS mentions",
     )
 
 

@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from html import unescape
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -55,18 +56,24 @@ def with_outline(pages: DataFrame, parts: Sequence[str], ancestors: int = 3) ->
     and last position of the texts inside each of its nearest ``ancestors``, the document being the
     outermost. ``anchors``: the ``href``, visible ``anchor_text`` and ``classes`` of every ``a``.
     """
-    return _replace_body(pages, lambda outline: {part: getattr(outline, part)() for part in parts}, ancestors)
+
+    def parse(bodies: pa.Array) -> pa.RecordBatch:
+        outline = Outline(bodies, ancestors)
+        return pa.record_batch({part: getattr(outline, part)() for part in parts})
+
+    return _replace_body(pages, parse)
 
 
 def with_start_tags(pages: DataFrame, tag: str, attributes: Sequence[str]) -> DataFrame:
     """Replace ``body`` by ``start_tags``: the given attributes of each such element, null if absent."""
-    return _replace_body(pages, lambda outline: {"start_tags": outline.start_tags(tag, attributes)})
 
-
-def _replace_body(pages: DataFrame, extract: Callable[["Outline"], dict], ancestors: int = 3) -> DataFrame:
     def parse(bodies: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch(extract(Outline(bodies, ancestors)))
+        return pa.record_batch({"start_tags": Outline.start_tags(bodies, tag, attributes)})
+
+    return _replace_body(pages, parse)
+
 
+def _replace_body(pages: DataFrame, parse: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             step = batch.num_rows * _BYTES_PER_SLICE // (batch.nbytes + 1) + 1
@@ -86,9 +93,10 @@ class Outline:
     script or style is one piece, content included. Elements are known by the number of their token.
     """
 
-    def __init__(self, bodies: pa.Array, ancestors: int = 3):
+    def __init__(self, bodies: pa.Array, ancestors: int = 3, pattern: str = _MARKUP):
+        # This byte never occurs in UTF-8.
         cut = b"\xff"
-        marked = pc.replace_substring_regex(bodies.fill_null("").cast(pa.binary()), _MARKUP, cut + rb"\0" + cut)
+        marked = pc.replace_substring_regex(bodies.fill_null("").cast(pa.binary()), pattern, cut + rb"\0" + cut)
         pieces = pc.split_pattern(pc.binary_join_element_wise(b"", marked, cut), cut)
         flat = pieces.flatten().view(pa.string())
         markup = flat.take(np.arange(0, len(flat), 2)).dictionary_encode()
@@ -137,9 +145,13 @@ class Outline:
         fields = {"href": hrefs, "anchor_text": _squeeze(pc.utf8_trim(joined, WHITE_SPACE)), "classes": words}
         return self._by_page(tokens, pa.record_batch(fields).to_struct_array())
 
-    def start_tags(self, tag: str, attributes: Sequence[str]) -> pa.Array:
-        tokens, values = self._attributes(tag, attributes)
-        return self._by_page(tokens, pa.StructArray.from_arrays(values, list(attributes)))
+    @classmethod
+    def start_tags(cls, bodies: pa.Array, tag: str, attributes: Sequence[str]) -> pa.Array:
+        """Nesting plays no part here, so a run of tags that cannot be this one or raw text is one piece."""
+        initials = "".join(letter for letter in ascii_lowercase if letter not in (tag[0], "s"))
+        outline = cls(bodies, pattern=rf"(?:<(?:/[a-z]|[{initials}])[^\s/>]*{_TO_TAG_END}[^<]*)+|{_MARKUP}")
+        tokens, values = outline._attributes(tag, attributes)
+        return outline._by_page(tokens, pa.StructArray.from_arrays(values, list(attributes)))
 
     def _by_page(self, tokens: np.ndarray, values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(np.searchsorted(tokens, self._page_starts), values)

@@ -15,6 +15,7 @@ PIECES = [
     "<P>",
     "</p>",
     "<li class=x>",
+    "<li title='<a href=no>'>",
     "</LI >",
     "<b>",
     "</b>",
@@ -51,7 +52,9 @@ PIECES = [
 def test_outline_agrees_with_a_parsed_tree(bodies):
     outline = Outline(pa.array(bodies, pa.string()))
     parts = (part.to_pylist() for part in (outline.kinds(), outline.texts(), outline.spans(), outline.anchors()))
-    for body, kinds, texts, spans, anchors in zip(bodies, *parts):
+    start_tags = Outline.start_tags(pa.array(bodies, pa.string()), "a", ["href"]).to_pylist()
+    for body, tags, kinds, texts, spans, anchors in zip(bodies, start_tags, *parts):
+        assert [tag["href"] for tag in tags] == [anchor["href"] for anchor in anchors]
         page = Page(body)
         assert comparable(list(zip(range(len(texts)), kinds, texts, spans))) == comparable(list(page.text_nodes()))
         assert comparable(anchors) == comparable(list(page.anchors()))
