@@ -18,7 +18,7 @@ from placeflow.plans.sheets import MISSING_DATA_REPORT, SCHOOLS
 from placeflow.session import open_session
 from placeflow.sources.archives import read_archive_folder
 from placeflow.sources.sheets import load_sheet
-from placeflow.sources.tables import Tables
+from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.sources.web import Fetcher
 from placeflow.storage.published import FORMATS, Output
 from placeflow.storage.scratch import materialize, scratch_scope
@@ -38,7 +38,7 @@ def _schools(tables: Tables, options: argparse.Namespace) -> None:
         for name, sheet in (("curated_schools", SCHOOLS), ("curated_report", MISSING_DATA_REPORT)):
             tables.frames[name] = load_sheet(tables.spark, f"{options.curated}/{sheet.name}.csv", sheet)
     output = Output(tables.spark, options.output, options.format)
-    for count in SchoolJob(tables, options.geocoder).publish(output, options.per_location or None).collect():
+    for count in _school_job(tables, options).publish(output, options.per_location or None).collect():
         print(f"{count.table_name}: {count.row_count} rows {count.stage}")
 
 
@@ -57,7 +57,7 @@ def _restaurants(tables: Tables, options: argparse.Namespace) -> None:
 def _fetch(tables: Tables, options: argparse.Namespace) -> None:
     crawl.start_logs(tables)
     if options.job == "schools":
-        geocoded = SchoolJob(tables, options.geocoder).geocoded()
+        geocoded = _school_job(tables, options).geocoded()
         requests = maps.outstanding_requests(geocoded, tables["map_responses"], options.areas)
     else:
         places = exports.unique_places(exports.read_listings(_archives(tables, options)))
@@ -66,6 +66,12 @@ def _fetch(tables: Tables, options: argparse.Namespace) -> None:
     print(f"{crawl.capture(requests, tables, Fetcher(options.pause)).count()} requests captured")
 
 
+def _school_job(tables: Tables, options: argparse.Namespace) -> SchoolJob:
+    if options.location:
+        tables.frames["locations"] = tables.spark.createDataFrame(enumerate(options.location), SCHEMAS["locations"])
+    return SchoolJob(tables, options.geocoder)
+
+
 def _archives(tables: Tables, options: argparse.Namespace) -> DataFrame:
     return read_archive_folder(tables.spark, options.archives) if options.archives else tables["place_archives"]
 
@@ -84,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder of the published tables")
         command.add_argument("--format", choices=FORMATS, default="parquet")
     for command in (schools, fetch):
+        command.add_argument("--location", action="append", help="a town, given instead of the locations table")
         command.add_argument("--geocoder", default=maps.GEOCODER_ENDPOINT, help="address of the geocoder")
     for command in (restaurants, fetch):
         command.add_argument("--archives", help="folder of ZIP exports, read instead of the place_archives table")

@@ -22,5 +22,10 @@ def cluster_pages(page_items: DataFrame, clusters: int = 8, dimensions: int = 1
     points, point_count = materialize_counting(aggregate(pages, ["features"], "count(*) AS pages"))
     if point_count < 2:
         return pages.selectExpr("url", "size(words) AS word_count", "0 AS cluster_id")
-    model = KMeans(k=min(clusters, point_count), weightCol="pages", seed=seed, maxIter=15, tol=1e-2).fit(points)
+    kmeans = KMeans(k=min(clusters, point_count), weightCol="pages", maxIter=15, tol=1e-2)
+    # An unlucky start can leave a cluster empty.
+    for attempt in range(3):
+        model = kmeans.setSeed(seed + attempt).fit(points)
+        if all(model.summary.clusterSizes):
+            break
     return model.transform(pages).selectExpr("url", "size(words) AS word_count", "prediction AS cluster_id")

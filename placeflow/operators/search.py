@@ -28,6 +28,14 @@ class Platform(NamedTuple):
     markers: Sequence[str]
 
 
+# The platforms to look for when a data folder has no rules of its own.
+DEFAULT_PLATFORMS = (
+    Platform("ubereats", "ubereats.com", ["/store/", "/brand/"]),
+    Platform("doordash", "doordash.com", ["/store/"]),
+    Platform("grubhub", "grubhub.com", ["/restaurant/"]),
+)
+
+
 def read_platforms(rules: DataFrame) -> list[Platform]:
     """The platforms of a rules table. They are settings, each adding a search to every place."""
     rows = rules.selectExpr("platform", "domain_name", "array_compact(markers)").take(MAX_PLATFORMS + 1)

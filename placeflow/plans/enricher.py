@@ -40,7 +40,9 @@ class Enricher:
         return cls(Tables(spark, data_dir))
 
     @cached_property
-    def platforms(self) -> list[search.Platform]:
+    def platforms(self) -> Sequence[search.Platform]:
+        if "platform_rules" not in self.tables:
+            return search.DEFAULT_PLATFORMS
         return search.read_platforms(self.tables["platform_rules"])
 
     def feed_places(self, *extra: str) -> DataFrame:

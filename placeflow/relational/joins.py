@@ -38,7 +38,8 @@ def spread_join(
     hot_keys = listed(f"{value}L" for value in hot)
     salts_by_key = listed(f"{value}L, {count}" for value, count in hot.items())
     salts = f"IF({key} IN ({hot_keys}), map({salts_by_key})[{key}], 1)"
-    dealt = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
+    # The salt is the same when a task is repeated, and the partition number parts rows that are equal.
+    dealt = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {salts}) AS _salt")
     repeated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 

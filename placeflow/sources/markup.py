@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from html import unescape
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param s
 
 _BYTES_PER_SLICE = 1 << 20
 _DOCUMENT = 1
+_RAW_TEXT = ("script", "style")
 _TO_TAG_END = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))*>"""
 # The slash of <a href=/menu/> belongs to the address and closes nothing.
 _TO_SELF_CLOSE = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*\s))*/>"""
@@ -39,7 +41,7 @@ _WRAPPED = "(?is)" + "|".join(
     [
         r"<!--(.*?)(?:-->|\z)",
         rf"<(?:script|style)(?:/>|[\s/]{_TO_SELF_CLOSE})",
-        *(rf"<{name}(?:>|[\s/]{_TO_TAG_END})(.*?)(?:</{name}\s*>|\z)" for name in ("script", "style")),
+        *(rf"<{name}(?:>|[\s/]{_TO_TAG_END})(.*?)(?:</{name}\s*>|\z)" for name in _RAW_TEXT),
     ]
 )
 _MARKUP = rf"{_WRAPPED}|</?[a-z][^\s/>]*{_TO_TAG_END}|<[!?][^>]*>"
@@ -86,6 +88,13 @@ def _replace_body(pages: DataFrame, parse: Callable[[pa.Array], pa.RecordBatch])
     return pages.selectExpr("* EXCEPT (body)", "make_valid_utf8(body) AS body").mapInArrow(parse_batches, schema)
 
 
+class _Nesting(NamedTuple):
+    """For each token, the innermost element open after it, and the token before which it ends."""
+
+    innermost: np.ndarray
+    ends: np.ndarray
+
+
 class Outline:
     """A batch of pages as one sequence of tokens, each a piece of markup with the text after it.
 
@@ -118,28 +127,21 @@ class Outline:
         return self._by_page(tokens, pc.if_else(is_text == 1, "text", wrappers))
 
     def spans(self) -> pa.Array:
-        innermost, ends = self._nesting
-        parents = np.roll(innermost, 1)
-        parents[self._page_starts[:-1]] = -1
-        tokens, is_text = np.divmod(self._node_slots, 2)
-        is_raw = self._named("script", "style")
-        lineage = [np.where((is_text == 0) & is_raw[tokens], tokens, innermost[tokens])]
-        while len(lineage) < self._ancestors:
-            lineage.append(np.where(lineage[-1] < 0, -1, parents[lineage[-1]]))
-        elements = np.stack(lineage, axis=1)
-        counts, elements = (elements >= 0).sum(axis=1), elements[elements >= 0]
+        tokens, lineages = self._node_slots // 2, self._lineages()
+        counts, elements = (lineages >= 0).sum(axis=1), lineages[lineages >= 0]
         nodes_before = _offsets(np.bincount(tokens, minlength=len(self._tokens)))
-        page_base = np.repeat(nodes_before[self._page_starts[:-1]], np.diff(self._page_starts))[elements]
         first = nodes_before[elements]
-        last = np.where(is_raw[elements], first, nodes_before[ends[elements]] - 1)
+        # The token of a script or style also holds the text after it, which is outside.
+        last = np.where(self._named(*_RAW_TEXT)[elements], first, nodes_before[self._nesting.ends[elements]] - 1)
+        page_base = np.repeat(nodes_before[self._page_starts[:-1]], np.diff(self._page_starts))[elements]
         bounds = np.stack([first - page_base, last - page_base], axis=1)
         pairs = pa.ListArray.from_arrays(np.arange(0, bounds.size + 1, 2), bounds.ravel())
         return self._by_page(tokens, pa.ListArray.from_arrays(_offsets(counts), pairs))
 
     def anchors(self) -> pa.Array:
         tokens, (hrefs, classes) = self._attributes("a", ["href", "class"])
-        sizes = self._nesting[1][tokens] - tokens
-        inside = pa.ListViewArray.from_arrays(tokens, sizes * (self._nesting[0][tokens] == tokens), self._decoded)
+        stays_open = self._nesting.innermost[tokens] == tokens
+        inside = pa.ListViewArray.from_arrays(tokens, (self._nesting.ends[tokens] - tokens) * stays_open, self._decoded)
         joined = pc.binary_join(pa.ListArray.from_arrays(_offsets(inside.sizes.to_numpy()), inside.flatten()), "")
         words = pa.array([(names or "").split() for names in classes.to_pylist()], pa.list_(pa.string()))
         fields = {"href": hrefs, "anchor_text": _squeeze(pc.utf8_trim(joined, WHITE_SPACE)), "classes": words}
@@ -159,6 +161,17 @@ class Outline:
     def _named(self, *names: str) -> np.ndarray:
         return pc.is_in(self._names, pa.array(names)).to_numpy(zero_copy_only=False)[self._tokens]
 
+    def _lineages(self) -> np.ndarray:
+        """For each node, its ancestors from the nearest outwards, and -1 beyond the document."""
+        parents = np.roll(self._nesting.innermost, 1)
+        parents[self._page_starts[:-1]] = -1
+        tokens, is_text = np.divmod(self._node_slots, 2)
+        in_own_token = (is_text == 0) & self._named(*_RAW_TEXT)[tokens]
+        levels = [np.where(in_own_token, tokens, self._nesting.innermost[tokens])]
+        while len(levels) < self._ancestors:
+            levels.append(np.where(levels[-1] < 0, -1, parents[levels[-1]]))
+        return np.stack(levels, axis=1)
+
     def _attributes(self, tag: str, attributes: Sequence[str]) -> tuple[np.ndarray, list[pa.Array]]:
         tokens = np.flatnonzero(self._named(tag))
         distinct, uses = np.unique(self._tokens[tokens], return_inverse=True)
@@ -178,7 +191,7 @@ class Outline:
     @cached_property
     def _slots(self) -> pa.Array:
         """Two stripped texts per token: the one inside its markup, if any, and the one after it."""
-        wrappers = pc.if_else(pc.is_in(self._names, pa.array(["!--", "script", "style"])), self._distinct, "")
+        wrappers = pc.if_else(pc.is_in(self._names, pa.array(["!--", *_RAW_TEXT])), self._distinct, "")
         texts = pa.concat_arrays([pc.replace_substring_regex(wrappers, _WRAPPED, r"\1\2\3"), self._decoded])
         order = np.stack([self._tokens, np.arange(len(wrappers), len(texts))], axis=1).ravel()
         return pc.utf8_trim(texts, WHITE_SPACE).take(order)
@@ -188,15 +201,14 @@ class Outline:
         return np.flatnonzero(pc.binary_length(self._slots).to_numpy())
 
     @cached_property
-    def _nesting(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the innermost element open after it, and the token before which it ends."""
+    def _nesting(self) -> _Nesting:
         numbers = {"": _DOCUMENT}
         self_closed = pc.match_substring_regex(self._distinct, rf"^<{_TO_SELF_CLOSE}\z").to_pylist()
 
         def code(name: str, closed: bool) -> int:
             if name.startswith("/"):
                 return -numbers.setdefault(name[1:], len(numbers) + 1)
-            opens = not (closed or name in VOID_ELEMENTS or name in ("script", "style", "!--", "!", "?"))
+            opens = not (closed or name in VOID_ELEMENTS or name in (*_RAW_TEXT, "!--", "!", "?"))
             return numbers.setdefault(name, len(numbers) + 1) if opens else 0
 
         codes = np.array(list(map(code, self._names.to_pylist(), self_closed)))[self._tokens]
@@ -206,7 +218,7 @@ class Outline:
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         innermost = np.empty_like(ends)
         innermost[by_depth] = by_depth[np.maximum.accumulate(np.arange(len(codes)) * opens[by_depth])]
-        return innermost, ends
+        return _Nesting(innermost, ends)
 
 
 def _match_end_tags(codes: np.ndarray) -> np.ndarray:

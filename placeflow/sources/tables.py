@@ -46,8 +46,11 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.frames or exists(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.frames:
-            absent = name in OPTIONAL and not exists(self.spark, self.path(name))
+            absent = name in OPTIONAL and name not in self
             self.frames[name] = read_parquet(self.spark, SCHEMAS[name], *([] if absent else [self.path(name)]))
         return self.frames[name]

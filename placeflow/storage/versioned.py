@@ -37,7 +37,7 @@ class VersionedTable:
         changes, snapshots = self._finished()
         if version not in changes:
             current = _current(changes, snapshots)
-            if len(current) >= self.snapshot_every:
+            if len(current) >= self.snapshot_every and max(changes) not in snapshots:
                 self._write("snapshot", max(changes), self._merged(current))
             changes[version] = self._write("changes", version, rows)
         return self._scan([changes[version]])

@@ -20,6 +20,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    snapshot_every = VersionedTable.snapshot_every
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,7 +55,7 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge, self.snapshot_every)
 
     def upserted_table(self, name: str, schema: str, key: Sequence[str]) -> VersionedTable:
         """A table with a further column ``batch_id``, in which a later batch's row replaces an earlier one."""

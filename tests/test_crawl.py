@@ -9,19 +9,20 @@ from urllib.response import addinfourl
 
 import pytest
 
+from placeflow import cli
 from placeflow.plans import crawl
 from placeflow.plans.enricher import Enricher
 from placeflow.sources.tables import Tables
 from placeflow.sources.web import Fetcher, check_public, send_request
-from tests.odd_rows import PLATFORM_RULES, UBER, dishes, place
+from tests.odd_rows import dishes, place
 from tests.plain.base import grouped, host_of
 from tests.support import assert_same_rows, plain, rows_of, write_table
 
 
 def test_fetching_in_turns_completes_the_logs(spark, tmp_path):
-    write_table(tmp_path / "platform_rules.parquet", "platform_rules", PLATFORM_RULES)
     write_table(tmp_path / "place_rows.parquet", "place_rows", [place("a", "Shop", "shop.example", row_pos=0)])
-    link, menu = UBER + "shop", dishes(("Tea", 2))
+    # The store's address is made up for the test.
+    link, menu = "https://ubereats.com/store/made-up", dishes(("Tea", 2))
 
     def web(method, url, request_body, timeout):
         if url.endswith("doordash"):
@@ -42,6 +43,16 @@ def test_fetching_in_turns_completes_the_logs(spark, tmp_path):
     assert Tables(spark, str(tmp_path))["site_pages"].select("capture_id").distinct().count() == 2
 
 
+def test_the_school_commands_start_from_an_empty_folder(spark, tmp_path, capsys):
+    common = ["--data", str(tmp_path / "data"), "--location", "Elm", "--location", "Oak"]
+    cli.main(["fetch", "schools", *common])
+    cli.main(["fetch", "schools", *common])
+    cli.main(["schools", *common, "--output", str(tmp_path / "out")])
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[:2] == ["2 requests captured", "0 requests captured"]
+    assert "Missing Data Report: 2 rows saved" in lines
+
+
 def test_requests_to_one_host_keep_their_pause(spark):
     requests = spark.range(24).selectExpr(
         "'GET' AS http_method",

@@ -39,6 +39,11 @@ def test_spread_join_shares_out_a_hot_key(spark):
     assert max(size["count"] for size in sizes) < 6000
 
 
+def test_spread_join_shares_out_equal_rows(spark):
+    joined = spread_join(spark.range(9000).selectExpr("id div 9000 AS key"), spark.range(9).toDF("key"), ["key"])
+    assert joined.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_sliced_windows_equal_whole_windows(spark):
     rows = spark.range(500).selectExpr("id", "greatest(id % 5, 3) AS key", "IF(hash(id) % 9 = 0, id, NULL) AS value")
     ordering = Ordering(["key"], ["id"], "id div 7")

@@ -1,12 +1,16 @@
 """The streaming jobs, fed in deliveries with a restart before each."""
 
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.schools import SchoolJob
 from placeflow.plans.sql import statement
+from placeflow.storage.files import write_parquet
 from placeflow.streaming.directories import OrderingLinks, PageMenus, PlacesFromArchives, SchoolDirectory
 from placeflow.streaming.inputs import archive_stream, capture_stream
 from placeflow.streaming.monitors import CrawlVisits, FailureWindows, HeadGetPairs, LinkStatus
@@ -67,6 +71,27 @@ def test_schools_enter_and_leave_the_directory(spark, odd_dir, deliver, store):
     assert_same_rows(deliver(job, map_responses=failures), curated)
 
 
+def test_the_directory_survives_a_crash_after_every_write(spark, odd_dir, deliver, store, monkeypatch):
+    def write_and_crash(rows, path):
+        write_parquet(rows, path)
+        raise InterruptedError
+
+    monkeypatch.setattr("placeflow.storage.versioned.write_parquet", write_and_crash)
+    monkeypatch.setattr(SchoolDirectory, "snapshot_every", 1)
+    job, responses = SchoolDirectory(SchoolJob.over(spark, odd_dir), store), odd_rows.map_responses()
+    inbox = str(Path(store).with_name("map_responses"))
+    for rows in ([row for row in responses if row["capture_id"] in (2, 5, 12)], responses):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            deliver(job, map_responses=rows)
+        for _ in range(8):
+            with suppress(StreamingQueryException):
+                job.catch_up(capture_stream(spark, inbox, "map_responses"))
+                break
+    expected = [row[:8] for row in rows_of(run_sql(statement("school_directory_complete"), odd_dir))]
+    assert job.directory.superseded()
+    assert_same_rows(job.read(), expected)
+
+
 def test_links_follow_both_streams(spark, odd_dir, deliver, store):
     enricher = Enricher.over(spark, odd_dir)
     job, expected = OrderingLinks(enricher, enricher.feed_places(), store), plain(odd_dir).restaurant_links()
@@ -83,7 +108,7 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, deliver, stor
             raise InterruptedError
 
     refused = capture(5, "a", status=405, method="HEAD")
-    with pytest.raises(Exception, match="InterruptedError"):
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
         deliver(Crashing(spark, store), link_probes=[refused, capture(6, "a")])
     late = [refused, capture(1, "a", status=404), capture(2, "b", method="HEAD", error="reset")]
     found = deliver(LinkStatus(spark, store), link_probes=late)
