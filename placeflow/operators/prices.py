@@ -15,6 +15,7 @@ from placeflow.relational.sequences import Ordering, with_running_total
 from placeflow.storage.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
+_FINGERPRINT = "unhex(sha2(body, 256)) AS fingerprint"
 _MENU_CENTS = f"array_compact(transform(menu.price, price -> {cents('price')}))"
 # The sum of the two middle amounts of a ranked histogram, which is twice the median and still whole.
 _TWICE_MEDIAN = "(min(IF(2 * rank >= total, cents, NULL)) + min(IF(2 * rank > total, cents, NULL)))"
@@ -130,32 +131,30 @@ def price_history(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
     )
 
 
-def _with_offers(good: DataFrame, rules: MenuRules) -> DataFrame:
-    """Each capture once, with the first price of each dish. A body seen many times is parsed once."""
-    pages = good.selectExpr("url", *CAPTURE_ORDER, f"IF({may_show_price('body')}, body, NULL) AS body")
-    fingerprint = "unhex(sha2(body, 256)) AS fingerprint"
-    bodies = pages.select("body").distinct().selectExpr("body", fingerprint)
+def _offers(pages: DataFrame, rules: MenuRules) -> DataFrame:
+    """The first price of each dish in each distinct body. One that is seen many times is parsed once."""
     firsts = let(
         "filter(offers, (offer, at) -> at = 0 OR offer.dish != offers[at - 1].dish)",
         offers="sort_array(transform(items, item -> struct(lower(item.item_name) AS dish, item.text_pos, item.price)))",
     )
-    offers = with_items(bodies, rules).selectExpr("fingerprint", f"{firsts} AS offers")
-    captures = pages.selectExpr("url", *CAPTURE_ORDER, fingerprint).distinct()
-    return spread_join(captures, offers, ["fingerprint"], costly_rows=True).drop("fingerprint")
+    bodies = pages.select("body").distinct().selectExpr("body", _FINGERPRINT)
+    return with_items(bodies, rules).selectExpr("fingerprint", f"{firsts} AS offers")
 
 
 def _runs_within_slices(good: DataFrame, rules: MenuRules) -> DataFrame:
-    """The runs as far as each slice sees them. All that follows the join shares its partitioning."""
+    """The runs as far as each slice sees them. All that follows the joins shares one partitioning."""
     ordering = timeline("url")
     in_slice, keys = ordering.within_slice(), ordering.slice_keys
-    slices = aggregate(ordering.sliced(good), keys, "count(DISTINCT capture_id) AS size", "min(fetched_at) AS start")
+    pages = good.selectExpr("url", *CAPTURE_ORDER, f"IF({may_show_price('body')}, body, NULL) AS body")
+    history = ordering.sliced(materialize(pages.selectExpr("url", *CAPTURE_ORDER, _FINGERPRINT).distinct()))
+    slices = aggregate(history, keys, "count(*) AS size", "min(fetched_at) AS start")
     slices = slices.selectExpr(
         *keys,
         "size",
         f"sum(size) OVER ({ordering.across_slices()}) - size AS earlier",
         f"lead(start) OVER ({ordering.across_slices()}) AS next_start",
     )
-    captures = ordering.sliced(_with_offers(good, rules)).join(slices, keys)
+    captures = spread_join(history, _offers(pages, rules), ["fingerprint"]).join(slices, keys)
     numbered = captures.selectExpr(
         "*",
         f"row_number() OVER ({in_slice}) AS number",

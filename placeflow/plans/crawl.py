@@ -12,11 +12,12 @@ from placeflow.functions.sql import listed
 from placeflow.operators import frontier, maps, menus, probes, search
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.schools import SchoolJob
+from placeflow.relational.keyed import aggregate
 from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.sources.web import Fetcher
-from placeflow.storage.files import read_parquet, write_parquet
+from placeflow.storage.files import literal_path, read_parquet, write_parquet
 from placeflow.storage.published import Output
-from placeflow.storage.scratch import materialize
+from placeflow.storage.scratch import materialize, scratch_folder
 
 # For each kind of request: the log that takes its answer, its method, and its timeout in seconds.
 REQUEST_KINDS = {
@@ -28,11 +29,12 @@ REQUEST_KINDS = {
     "geocode": ("map_responses", "GET", 30),
     "area": ("map_responses", "POST", 30),
 }
+LOGS = sorted({log for log, _, _ in REQUEST_KINDS.values()})
 
 
 def start_logs(tables: Tables) -> None:
     """Create the capture logs that do not exist yet, as empty folders of Parquet files."""
-    for name in {log for log, _, _ in REQUEST_KINDS.values()}:
+    for name in LOGS:
         write_parquet(read_parquet(tables.spark, SCHEMAS[name]), tables.path(name), "ignore")
 
 
@@ -54,25 +56,27 @@ def restaurant_requests(job: Enricher, places: DataFrame, *, retries: bool = Fal
 def capture(requests: DataFrame, logs: Tables, fetcher: Fetcher, folder: str | None = None) -> DataFrame:
     """Send the requests and append the answers to the logs, or to logs of the same names in ``folder``.
 
-    New captures are numbered above those in ``logs``. They are returned with the name of their ``log``.
+    New captures are numbered above those in ``logs``. They are returned without bodies, with the name of their ``log``.
     """
     kinds = listed(
         f"'{kind}', struct('{log}' AS log, '{method}' AS http_method, {timeout} AS timeout)"
         for kind, (log, method, timeout) in REQUEST_KINDS.items()
     )
     request_body = "request_body" if "request_body" in requests.columns else "'' AS request_body"
-    answers = fetcher.fetch(requests.selectExpr("kind", "url", request_body, f"inline(array(map({kinds})[kind]))"))
-    answers = materialize(answers.selectExpr("*", "monotonically_increasing_id() + 1 AS capture_id"))
-    target = Tables(logs.spark, folder or logs.folder)
-    appended = []
-    for (name,) in answers.select("log").distinct().collect():
-        (last_id,) = logs[name].selectExpr("coalesce(max(capture_id), 0)").first()
-        new = answers.where(f"log = '{name}'").selectExpr(
-            "* EXCEPT (capture_id)", f"capture_id + {last_id} AS capture_id"
-        )
-        write_parquet(new.select(*logs[name].columns), target.path(name), "append")
-        appended.append(new)
-    return reduce(DataFrame.union, appended) if appended else answers
+    target, captured = Tables(logs.spark, folder or logs.folder), scratch_folder(logs.spark)
+    last_id = _last_capture_id(*(logs[name] for name in LOGS if name in logs))
+    for wave in fetcher.waves(requests.selectExpr("kind", "url", request_body, f"inline(array(map({kinds})[kind]))")):
+        answers = materialize(wave.selectExpr("*", f"monotonically_increasing_id() + {last_id + 1} AS capture_id"))
+        for name, greatest_id in aggregate(answers, ["log"], "max(capture_id)").collect():
+            write_parquet(answers.where(f"log = '{name}'").select(*logs[name].columns), target.path(name), "append")
+            last_id = max(last_id, greatest_id)
+        write_parquet(answers.drop("body"), captured, "append")
+    return logs.spark.read.parquet(literal_path(captured))
+
+
+def _last_capture_id(*logs: DataFrame) -> int:
+    ids = reduce(DataFrame.union, (log.select("capture_id") for log in logs))
+    return ids.selectExpr("coalesce(max(capture_id), 0)").first()[0]
 
 
 def fetch_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each key's rows are cut into consecutive slices, such as hours. Windows run inside a slice, and a
 summary with one row per slice carries what a slice needs to know about the others. The input is
-read twice, so costly input should be materialized first. Keys must not be null.
+read more than once, so costly input should be materialized first. Rows with a null key are left out.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import listed
-from placeflow.relational.joins import spread_join
+from placeflow.relational.joins import is_small, spread_join
 from placeflow.relational.keyed import aggregate
+from placeflow.session import task_count
+from placeflow.storage.scratch import materialize
+
+MAX_SLICE_ROWS = 50_000
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -30,7 +34,13 @@ class Ordering:
         return [*self.keys, "_slice"]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.slice_by} AS _slice")
+        """Add ``_slice``. If a burst overfills one, the slices are cut from ranges of the rows instead."""
+        sliced = rows.selectExpr("*", f"{self.slice_by} AS _slice")
+        sizes = aggregate(sliced, [f"xxhash64({listed(self.slice_keys)})"], "count(*) AS size")
+        if is_small(rows) or sizes.where(f"size > {MAX_SLICE_ROWS}").isEmpty():
+            return sliced
+        ranges = rows.repartitionByRange(task_count(rows.sparkSession), *self.keys, *self.order)
+        return materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
 
     def within_slice(self, direction: str = "ASC") -> str:
         order = listed(f"{column} {direction}" for column in self.order)

@@ -1,12 +1,14 @@
 """Sending requests from the executors, to fill the capture logs."""
 
 import ipaddress
+import re
 import socket
 import string
 import time
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote as escape
@@ -18,12 +20,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from placeflow.functions import urls
-from placeflow.functions.sql import listed, quote
-from placeflow.session import task_count
+from placeflow.functions.sql import quote
+from placeflow.relational.joins import deal_out
+from placeflow.relational.sequences import Ordering, with_running_total
+from placeflow.storage.scratch import materialize
 
 USER_AGENT = "placeflow/0.1"
-# Top-level names that are reserved for tests, examples and private networks (RFC 2606, 6761, 6762).
-RESERVED_DOMAINS = ("example", "test", "invalid", "localhost", "local", "internal")
+# Top-level names that are reserved for tests, examples and private networks.
+RESERVED_DOMAINS = "example|test|invalid|localhost|local|internal"
+_HOST_END = r"\.?(?:[:/?#]|$)"
+PUBLIC_ADDRESS = rf"(?i)^https?://[^/?#:]+\.(?!(?:{RESERVED_DOMAINS}){_HOST_END})[^/?#:.]+{_HOST_END}"
+REFUSAL = "not a public web address"
+
+Send = Callable[[str, str, str, float], tuple[int, str]]
 
 _ANSWER = pa.schema(
     {
@@ -35,22 +44,15 @@ _ANSWER = pa.schema(
 )
 
 
-def check_public(url: str) -> None:
-    """Raise unless the address could be on the public web. This touches no network."""
-    parts = urlsplit(url)
-    name, _, top_level = (parts.hostname or "").rstrip(".").rpartition(".")
-    if parts.scheme not in ("http", "https") or not name or top_level in RESERVED_DOMAINS:
-        raise ValueError("not a public web address")
-
-
 class _PublicOnly(urllib.request.BaseHandler):
     """Links come from strangers' pages, so neither they nor their redirects may lead into the cluster."""
 
     def default_open(self, request: urllib.request.Request) -> None:
-        check_public(request.full_url)
+        if not re.match(PUBLIC_ADDRESS, request.full_url):
+            raise ValueError(REFUSAL)
         found = socket.getaddrinfo(urlsplit(request.full_url).hostname, None)
         if not all(ipaddress.ip_address(address[0]).is_global for *_, address in found):
-            raise ValueError("not a public web address")
+            raise ValueError(REFUSAL)
 
 
 def send_request(method: str, url: str, request_body: str, timeout: float) -> tuple[int, str]:
@@ -71,48 +73,61 @@ def send_request(method: str, url: str, request_body: str, timeout: float) -> tu
 class Fetcher:
     """Sends requests with ``pause_seconds`` between an answer and the next request to the same host.
 
-    Hosts are fetched in parallel. The requests for one host stream through one task, because the
-    pause forbids going faster; ``lanes`` spreads a host that allows it over that many tasks.
+    Hosts are fetched in parallel, but the pause makes each host's requests follow one another. A
+    busy host, such as the search engine, is therefore split over time: a wave takes at most
+    ``per_wave`` requests of each host, and waves go on until all are sent. Tasks stay short, and a
+    lost executor or a stopped run repeats no more than one wave.
     """
 
     pause_seconds: float = 1.0
-    lanes: Mapping[str, int] = field(default_factory=dict)
-    send: Callable[[str, str, str, float], tuple[int, str]] = send_request
-    admit: Callable[[str], None] = check_public
+    per_wave: int = 600
+    allowed: str = PUBLIC_ADDRESS
+    send: Send = send_request
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def waves(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Add the columns of a capture to ``http_method``, ``url``, ``request_body`` and ``timeout``.
 
-        Every evaluation of the result sends the requests again, so it should be written at once.
+        The first wave holds the refusals of addresses that do not match ``allowed``. Evaluating a
+        wave sends its requests, so each must be written once, before the next.
         """
-        lanes = listed([*(f"IF(_host = {quote(host)}, {count}, NULL)" for host, count in self.lanes.items()), "1"])
-        routed = requests.selectExpr("*", f"{urls.host('url')} AS _host", "xxhash64(url) AS _turn").selectExpr(
-            "*", f"pmod(_turn, coalesce({lanes})) AS _lane"
+        requests, is_allowed = materialize(requests), f"url RLIKE {quote(self.allowed)}"
+        yield requests.where(f"NOT {is_allowed}").selectExpr(
+            "*",
+            "now() AS fetched_at",
+            "int(NULL) AS http_status",
+            f"'{REFUSAL}' AS fetch_error",
+            "string(NULL) AS body",
         )
-        queued = routed.repartition(task_count(requests.sparkSession), "_host", "_lane").sortWithinPartitions("_turn")
-        answered = queued.mapInArrow(self._answer_all, StructType([*queued.schema, *from_arrow_schema(_ANSWER)]))
-        return answered.drop("_host", "_turn", "_lane")
-
-    def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_at: dict[str, float] = {}
-        for part in (batch.slice(start, 50) for batch in batches for start in range(0, batch.num_rows, 50)):
-            free_at = {host: moment for host, moment in free_at.items() if moment > time.monotonic()}
-            answers = pa.RecordBatch.from_pylist(
-                [self._answer(request, free_at) for request in part.to_pylist()], _ANSWER
-            )
-            yield pa.record_batch([*part.columns, *answers.columns], schema=pa.schema([*part.schema, *_ANSWER]))
-
-    def _answer(self, request: dict, free_at: dict[str, float]) -> dict:
-        answer = {"fetched_at": time.time_ns() // 1000}
-        try:
-            self.admit(request["url"])
+        routed = requests.where(is_allowed).selectExpr("*", f"{urls.host('url')} AS _host", "xxhash64(*) AS _lot")
+        if routed.isEmpty():
+            return
+        ordering = Ordering(["_host"], ["_lot"], "shiftright(_lot, 52)")
+        queued = materialize(with_running_total(routed, ordering, "1", "_turn", "_turns").sortWithinPartitions("_turn"))
+        schema = StructType([*queued.schema, *from_arrow_schema(_ANSWER)])
+        answer_all = partial(_answer_all, self.send, self.pause_seconds)
+        for done in range(0, queued.selectExpr("max(_turns)").first()[0], self.per_wave):
+            wave = deal_out(queued.where(f"_turn > {done} AND _turn <= {done + self.per_wave}"), ["_host"])
+            answered = wave.sortWithinPartitions("_turn").mapInArrow(answer_all, schema)
+            yield answered.drop("_host", "_lot", "_turn", "_turns")
+            time.sleep(self.pause_seconds)
+
+
+def _answer_all(send: Send, pause_seconds: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free_at: dict[str, float] = {}
+    for part in (batch.slice(start, 50) for batch in batches for start in range(0, batch.num_rows, 50)):
+        free_at, answers = {host: moment for host, moment in free_at.items() if moment > time.monotonic()}, []
+        for request in part.to_pylist():
             time.sleep(max(0.0, free_at.get(request["_host"], 0.0) - time.monotonic()))
-            answer["fetched_at"] = time.time_ns() // 1000
-            try:
-                sent = (request[column] for column in ("http_method", "url", "request_body", "timeout"))
-                answer["http_status"], answer["body"] = self.send(*sent)
-            finally:
-                free_at[request["_host"]] = time.monotonic() + self.pause_seconds
-        except (OSError, ValueError, LookupError, HTTPException) as error:
-            answer["fetch_error"] = f"{type(error).__name__}: {error}"
-        return answer
+            answers.append(_answer(send, request))
+            free_at[request["_host"]] = time.monotonic() + pause_seconds
+        added = pa.RecordBatch.from_pylist(answers, _ANSWER)
+        yield pa.record_batch([*part.columns, *added.columns], schema=pa.schema([*part.schema, *_ANSWER]))
+
+
+def _answer(send: Send, request: dict) -> dict:
+    answer = {"fetched_at": time.time_ns() // 1000}
+    try:
+        status, body = send(request["http_method"], request["url"], request["request_body"], request["timeout"])
+    except (OSError, ValueError, LookupError, HTTPException) as error:
+        return answer | {"fetch_error": f"{type(error).__name__}: {error}"}
+    return answer | {"http_status": status, "body": body}

@@ -23,12 +23,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/placeflow/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as read back from shared storage."""
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``new_folder`` that is removed at the end of the enclosing ``scratch_scope``, if there is one."""
     folder = new_folder(spark, "step")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return them as read back from shared storage."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
     write_parquet(rows, folder)
     return read_parquet(spark, rows.schema, folder)
 
@@ -42,7 +48,7 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the intermediate tables that ``materialize`` made inside the block."""
+    """On leaving, remove the intermediate tables that were made inside the block."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from placeflow.relational import joins
+from placeflow.relational import joins, sequences
 from placeflow.session import open_session
 from tests.odd_rows import write_odd_rows
 from tests.support import data_folder, write_tables
@@ -48,8 +48,9 @@ def data_dir(request):
 
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, many partitions, salted keys."""
+    """Make small tables take the paths of large ones: no broadcasts, salted keys, ranged slices."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(sequences, "MAX_SLICE_ROWS", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

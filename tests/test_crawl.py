@@ -1,6 +1,7 @@
 """Sending requests, with a stand-in for the web. Nothing here touches the network."""
 
 import io
+import re
 import socket
 import urllib.request
 from email import message_from_string
@@ -13,7 +14,7 @@ from placeflow import cli
 from placeflow.plans import crawl
 from placeflow.plans.enricher import Enricher
 from placeflow.sources.tables import Tables
-from placeflow.sources.web import Fetcher, check_public, send_request
+from placeflow.sources.web import PUBLIC_ADDRESS, Fetcher, send_request
 from tests.odd_rows import dishes, place
 from tests.plain.base import grouped, host_of
 from tests.support import assert_same_rows, plain, rows_of, write_table
@@ -36,7 +37,7 @@ def test_fetching_in_turns_completes_the_logs(spark, tmp_path):
         job = Enricher.over(spark, str(tmp_path))
         crawl.start_logs(job.tables)
         requests = crawl.restaurant_requests(job, job.feed_places())
-        captures = crawl.capture(requests, job.tables, Fetcher(0, send=web, admit=lambda url: None))
+        captures = crawl.capture(requests, job.tables, Fetcher(0, send=web, allowed=""))
         kinds.append(sorted(row.kind for row in captures.collect()))
     assert kinds == [["home", "search", "search", "search"], ["head", "menu"], ["get"], []]
     assert_same_rows(job.enrich(job.feed_places()).select("ubereats_link", "menu"), [(link, [("Tea", "", "2")])])
@@ -60,8 +61,11 @@ def test_requests_to_one_host_keep_their_pause(spark):
         "'' AS request_body",
         "1 AS timeout",
     )
-    captures = Fetcher(0.1, send=lambda *request: (200, ""), admit=lambda url: None).fetch(requests).collect()
-    assert len(captures) == 24
+    fetcher = Fetcher(0.1, per_wave=4, send=lambda *request: (200, ""), allowed="")
+    waves = [wave.collect() for wave in fetcher.waves(requests)]
+    captures = [row for wave in waves for row in wave]
+    assert [len(wave) for wave in waves] == [0, 16, 8]
+    assert len({row.url for row in captures}) == 24
     for visits in grouped(captures, lambda row: host_of(row.url)).values():
         moments = sorted(row.fetched_at for row in visits)
         assert min((later - earlier).total_seconds() for earlier, later in pairwise(moments)) >= 0.099
@@ -71,7 +75,7 @@ def test_reserved_hosts_are_logged_as_refused(spark, odd_dir, tmp_path):
     captures = crawl.capture_fetch_live(spark, odd_dir, str(tmp_path))
     assert_same_rows(captures.select("kind", "url"), [request[:2] for request in plain(odd_dir).fetch_frontier()])
     assert set(rows_of(captures.select("http_status", "fetch_error"))) == {
-        (None, "ValueError: not a public web address")
+        (None, "not a public web address")
     }
     assert Tables(spark, str(tmp_path))["search_pages"].count() == captures.where("kind = 'search'").count()
 
@@ -80,8 +84,7 @@ def test_reserved_hosts_are_logged_as_refused(spark, odd_dir, tmp_path):
     "url", ["file:///etc/hosts", "ftp://example.org", "http://localhost", "http://a.test.", "a.org"]
 )
 def test_addresses_off_the_public_web_are_refused(url):
-    with pytest.raises(ValueError):
-        check_public(url)
+    assert not re.match(PUBLIC_ADDRESS, url)
 
 
 @pytest.fixture
