@@ -17,7 +17,7 @@ from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.sources.web import Fetcher
 from placeflow.storage.files import literal_path, read_parquet, write_parquet
 from placeflow.storage.published import Output
-from placeflow.storage.scratch import materialize, scratch_folder
+from placeflow.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # For each kind of request: the log that takes its answer, its method, and its timeout in seconds.
 REQUEST_KINDS = {
@@ -56,7 +56,7 @@ def restaurant_requests(job: Enricher, places: DataFrame, *, retries: bool = Fal
 def capture(requests: DataFrame, logs: Tables, fetcher: Fetcher, folder: str | None = None) -> DataFrame:
     """Send the requests and append the answers to the logs, or to logs of the same names in ``folder``.
 
-    New captures are numbered above those in ``logs``. They are returned without bodies, with the name of their ``log``.
+    New captures are numbered above all earlier ones. They are returned with their ``log``, without bodies.
     """
     kinds = listed(
         f"'{kind}', struct('{log}' AS log, '{method}' AS http_method, {timeout} AS timeout)"
@@ -64,13 +64,14 @@ def capture(requests: DataFrame, logs: Tables, fetcher: Fetcher, folder: str | N
     )
     request_body = "request_body" if "request_body" in requests.columns else "'' AS request_body"
     target, captured = Tables(logs.spark, folder or logs.folder), scratch_folder(logs.spark)
-    last_id = _last_capture_id(*(logs[name] for name in LOGS if name in logs))
+    last_id = _last_capture_id(*(tables[name] for tables in (logs, target) for name in LOGS if name in tables))
     for wave in fetcher.waves(requests.selectExpr("kind", "url", request_body, f"inline(array(map({kinds})[kind]))")):
-        answers = materialize(wave.selectExpr("*", f"monotonically_increasing_id() + {last_id + 1} AS capture_id"))
-        for name, greatest_id in aggregate(answers, ["log"], "max(capture_id)").collect():
-            write_parquet(answers.where(f"log = '{name}'").select(*logs[name].columns), target.path(name), "append")
-            last_id = max(last_id, greatest_id)
-        write_parquet(answers.drop("body"), captured, "append")
+        with scratch_scope(logs.spark):
+            answers = materialize(wave.selectExpr("*", f"monotonically_increasing_id() + {last_id + 1} AS capture_id"))
+            for name, greatest_id in aggregate(answers, ["log"], "max(capture_id)").collect():
+                write_parquet(answers.where(f"log = '{name}'").select(*logs[name].columns), target.path(name), "append")
+                last_id = max(last_id, greatest_id)
+            write_parquet(answers.drop("body"), captured, "append")
     return logs.spark.read.parquet(literal_path(captured))
 
 

@@ -89,9 +89,8 @@ def school_run_publish(spark: SparkSession, data_dir: str, output: str | None =
 
 def school_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the curated schools together with the first ten mapped schools of each location."""
-    return Output.at(spark, output).replace_sheet(
-        SCHOOLS, SchoolJob.over(spark, data_dir).directory(SCHOOLS_PER_LOCATION)
-    )
+    directory = SchoolJob.over(spark, data_dir).directory(SCHOOLS_PER_LOCATION)
+    return Output.at(spark, output).replace_sheet(SCHOOLS, directory)
 
 
 def school_missing_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

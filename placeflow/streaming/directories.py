@@ -35,7 +35,7 @@ class PlacesFromArchives(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        source = f"{_texts('archive_name', 'member_name')}"
+        source = _texts("archive_name", "member_name")
         self.places = self.table(
             "places", f"{_texts(*PLACE_COLUMNS)}, {source}, record_pos bigint", exports.first_by_source
         )

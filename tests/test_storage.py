@@ -1,5 +1,6 @@
 """Published, versioned and intermediate tables, and hand-kept sheets."""
 
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -26,6 +27,14 @@ def test_published_sheets_keep_their_cells_and_headers(spark, tmp_path, file_for
     assert output.read_as_stored(REPORT).columns == ["Location", "School Name", "Missing Field(s)", "Reason"]
 
 
+def test_any_text_survives_a_csv_sheet(spark, tmp_path):
+    texts = ["".join(letters) for length in range(4) for letters in product('",\r\n \\#é\ufeff', repeat=length)]
+    cells = [(text, str(number), text, text) for number, text in enumerate(texts)]
+    output = Output(spark, str(tmp_path), "csv")
+    output.publish({REPORT: spark.createDataFrame(cells, REPORT_SCHEMA)})
+    assert_same_rows(load_sheet(spark, output.path(REPORT.name), REPORT).drop("row_pos"), cells)
+
+
 def test_sheet_files_are_matched_by_their_own_headers(spark, tmp_path):
     (tmp_path / "b c.csv").write_text('Reason,location,Notes,Location\n" r\n1 ",x,y,Elm\n,,,\n')
     (tmp_path / "a.csv").write_text("\ufeffSchool Name,Location\r\nN/A,Oak\r\n", encoding="utf-8")
