@@ -1,4 +1,4 @@
-"""Components, shortest paths and chains over tables of edges with text nodes ``source`` and ``target``.
+"""Components, shortest paths and chains over tables of edges from ``source`` to ``target``.
 
 None of them limits the length of a path. Every pass ends in a written table, so a lost executor
 repeats at most one pass. Where a task works on edges in Python, it does so in blocks of bounded
@@ -13,57 +13,67 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import listed
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate, first_per_key
-from placeflow.storage.scratch import materialize, materialize_counting
+from placeflow.storage.scratch import keeps_only_result, materialize, materialize_counting
 
 EDGES_PER_BLOCK = 500_000
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
-    """One row per ``node`` of the edges, with a ``component`` that connected nodes share.
+    """One row per ``node`` of the edges, with the least node that it is connected to as ``component``.
 
-    Each pass contracts what is connected within a block to one of its nodes. A node that occurs in
+    Each pass contracts what is connected within a block to its least node. A node that occurs in
     several blocks ties their contractions together, and those ties are the edges of the next, smaller
     graph. Edges are dealt out by a freshly hashed end each time, so neighbours soon share a block.
+    The passes end when nothing is tied, or what is left fits one block.
     """
+    kind = edges.schema["source"].dataType.simpleString()
+
+    def contract(blocks: DataFrame) -> DataFrame:
+        return blocks.mapInArrow(partial(_contract_blocks, block_size), f"node {kind}, component {kind}")
+
     levels = []
     for level in count():
+        edges, edge_count = materialize_counting(edges.select("source", "target"))
+        if edge_count <= block_size:
+            return reduce(_expand_level, reversed(levels), contract(edges.coalesce(1)))
         ends = listed(f"struct(xxhash64({level}, {end}) AS rank, {end} AS node)" for end in ("source", "target"))
         ranked = edges.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high").selectExpr(
             "low.rank", "low.node AS source", "high.node AS target"
         )
         blocks = ranked.distinct().hint("rebalance", "rank").sortWithinPartitions("rank", "source", "target")
-        roots = blocks.mapInArrow(partial(_contract_blocks, block_size), "node string, root string")
-        nodes, tied = materialize_counting(
-            aggregate(roots, ["node"], "sort_array(collect_set(root)) AS roots"), "size(roots) > 1"
-        )
+        nodes = materialize(aggregate(contract(blocks), ["node"], "sort_array(collect_set(component)) AS roots"))
         levels.append(nodes.selectExpr("node", "roots[0] AS component"))
-        if not tied:
-            break
         edges = nodes.selectExpr("roots[0] AS source", "explode(slice(roots, 2, size(roots))) AS target")
-    return reduce(_expand_level, reversed(levels))
 
 
 def _expand_level(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    merged = upper.selectExpr("node AS component", "component AS merged")
-    joined = spread_join(lower, merged, ["component"])
-    return materialize(joined.selectExpr("node", "coalesce(merged, component) AS component"))
+    merged = materialize(upper.selectExpr("node AS component", "component AS merged"))
+    return spread_join(lower, merged, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
 
 
 def _contract_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, block_size):
-        ends = pa.concat_arrays([*block["source"].chunks, *block["target"].chunks]).dictionary_encode()
-        sources, targets = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while ((left := root[sources]) != (right := root[targets])).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while ((jumped := root[root]) != root).any():
-                root = jumped
-        yield pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(root)})
+        ends = pa.concat_arrays([*block["source"].chunks, *block["target"].chunks])
+        nodes = ends.unique().sort()
+        sources, targets = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(union_find(len(nodes), sources, targets))})
+
+
+def union_find(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For nodes numbered below ``size``, the least node that the edges connect each to."""
+    root = np.arange(size)
+    while ((left := root[sources]) != (right := root[targets])).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((jumped := root[root]) != root).any():
+            root = jumped
+    return root
 
 
 def with_clusters(rows: DataFrame, edges: DataFrame, member: str) -> DataFrame:
@@ -79,6 +89,7 @@ def with_clusters(rows: DataFrame, edges: DataFrame, member: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def nearest_goals(edges: DataFrame, goals: DataFrame, locality: str, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """The fewest ``steps`` from each ``node`` to a node of ``goals``, and the least ``goal`` that near.
 
@@ -145,6 +156,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pending
 
 
+@keeps_only_result
 def chain_ends(edges: DataFrame) -> DataFrame:
     """Follow edges, one per ``source``, to the ``target`` that has none, and count the ``steps``.
 

@@ -1,7 +1,7 @@
 """An equi-join that stays parallel when a few keys hold most of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,33 +11,43 @@ from placeflow.relational.keyed import aggregate
 from placeflow.session import task_count
 from placeflow.storage.scratch import materialize
 
-ROWS_PER_SALT = 1000
+MIN_ROWS_PER_SALT = 200
+
+# For each hot key, by its hash, the number of parts into which its rows are split.
+HotKeys = Mapping[int, int]
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", *, costly_rows: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    costly_rows: bool = False,
+    hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``other`` (``inner``, ``left``, ``semi`` or ``anti``).
 
     If all the files behind ``other`` fit under Spark's broadcast threshold, the choice of join is
-    left to Spark. Otherwise the keys of ``rows`` are counted first, the rows of each hot key are
-    dealt out to several tasks, and only those keys are repeated in ``other``. Adaptive skew
-    handling cannot do this here, because it passes over joins that follow an aggregation.
+    left to Spark. Otherwise the rows of each hot key are dealt out to several tasks, and only those
+    keys are repeated in ``other``. Adaptive skew handling cannot do this here, because it passes
+    over joins that follow an aggregation.
 
-    Counting reads ``rows`` a second time; with ``costly_rows`` they are stored beforehand.
+    ``hot`` supplies the hot keys from a cheaper source, and is called only if they are needed.
+    Without it ``rows`` are read a second time; with ``costly_rows`` they are stored beforehand.
     """
     on = list(on)
     if is_small(other):
         return rows.join(other, on, how)
-    if costly_rows:
+    if costly_rows and not hot:
         rows = materialize(rows)
-    key = f"xxhash64({listed(on)})"
-    hot = _salts_of_hot_keys(rows, key)
-    if not hot:
+    parts = hot() if hot else hot_keys(rows, on)
+    if not parts:
         return rows.join(other, on, how)
-    hot_keys = listed(f"{value}L" for value in hot)
-    salts_by_key = listed(f"{value}L, {count}" for value, count in hot.items())
-    salts = f"IF({key} IN ({hot_keys}), map({salts_by_key})[{key}], 1)"
+    key = f"xxhash64({listed(on)})"
+    hot_hashes = listed(f"{value}L" for value in parts)
+    salts_by_key = listed(f"{value}L, {count}" for value, count in parts.items())
+    salts = f"IF({key} IN ({hot_hashes}), map({salts_by_key})[{key}], 1)"
     # The salt is the same when a task is repeated, and the partition number parts rows that are equal.
     dealt = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {salts}) AS _salt")
     repeated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
@@ -60,9 +70,14 @@ def is_small(rows: DataFrame) -> bool:
     return True
 
 
-def _salts_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The number of parts for each of the largest keys. Any other key is under half a task's share."""
-    tasks = task_count(rows.sparkSession)
-    sizes = aggregate(rows, [f"{key} AS key"], "count(*) AS size").where(f"size > {ROWS_PER_SALT}")
-    largest = sizes.orderBy("size", ascending=False).take(2 * tasks)
-    return {row.key: min(math.ceil(row.size / ROWS_PER_SALT), 4 * tasks) for row in largest}
+def hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1") -> HotKeys:
+    """The keys that hold over half a task's share of the rows; there are at most two per task.
+
+    ``on`` are expressions. ``weight`` says for how many rows a row stands, if they are counted already.
+    """
+    parts = 2 * task_count(rows.sparkSession)
+    keyed = rows.selectExpr(f"xxhash64({listed(on)}) AS key", f"{weight} AS weight")
+    sizes = keyed.rollup("key").agg(F.sum("weight").alias("size")).where(f"size > {MIN_ROWS_PER_SALT}")
+    largest = dict(sizes.orderBy("size", ascending=False).take(parts + 1))
+    share = max(largest.pop(None, 0) / parts, MIN_ROWS_PER_SALT)
+    return {key: math.ceil(size / share) for key, size in largest.items() if size > share}

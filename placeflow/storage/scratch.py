@@ -4,16 +4,16 @@ A written table outlives any executor, cuts the lineage of what it holds, and te
 its true size.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.storage.files import locate, read_parquet, write_parquet
+from placeflow.storage.files import locate, qualified, read_parquet, write_parquet
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -60,12 +60,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(target, True)
 
 
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result and remove the tables that it made on the way."""
+
+    @wraps(step)
+    def stored(rows: DataFrame, *args, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            result = step(rows, *args, **options)
+            write_parquet(result, folder)
+        return read_parquet(spark, result.schema, folder)
+
+    return stored
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. A session without executors may do with the temporary folder of its own file system."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placeflow-"))
-    return context.getCheckpointDir()
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))

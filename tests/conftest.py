@@ -49,7 +49,7 @@ def data_dir(request):
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, salted keys, ranged slices."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
     monkeypatch.setattr(sequences, "MAX_SLICE_ROWS", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from placeflow.operators import place_matching, school_audits
-from placeflow.relational import graph
-from placeflow.relational.joins import spread_join
+from placeflow.relational import graph, membership
+from placeflow.relational.joins import hot_keys, spread_join
 from placeflow.relational.sequences import Ordering, as_of_join, with_next, with_previous, with_running_total
 from placeflow.relational.similarity import similar_sets
+from placeflow.session import task_count
 from tests.plain import pages as plain_pages
 from tests.plain import places as plain_places
 from tests.plain.base import grouped
@@ -44,6 +45,24 @@ def test_spread_join_shares_out_equal_rows(spark):
     assert joined.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_keys_are_hot_by_their_share_of_a_task(spark):
+    tasks = task_count(spark)
+    counted = spark.range(1000).selectExpr("id AS key", "IF(id = 7, 999, 1) * 1000000L AS rows")
+    assert list(hot_keys(counted, ["key"], "rows").values()) == [tasks]
+    assert hot_keys(counted.where("key <> 7"), ["key"], "rows") == {}
+
+
+@pytest.mark.parametrize("words", [2, membership.FILTER_WORDS])
+def test_a_bloom_filter_changes_no_result_even_when_full(spark, monkeypatch, words):
+    monkeypatch.setattr(membership, "FILTER_WORDS", words)
+    rows = spark.range(3000).selectExpr("CAST(nullif(id, 5) AS int) AS key", "id AS word", "id AS bits")
+    keys = spark.range(0, 4000, 10).toDF("key")
+    suspects = membership.might_match(rows, keys, ["key"])
+    assert suspects.join(keys, "key").count() == 300
+    assert words == 2 or suspects.count() < 310
+    assert_same_rows(membership.without_matches(rows, keys, ["key"]), rows.join(keys, "key", "anti"))
+
+
 def test_sliced_windows_equal_whole_windows(spark):
     rows = spark.range(500).selectExpr("id", "greatest(id % 5, 3) AS key", "IF(hash(id) % 9 = 0, id, NULL) AS value")
     ordering = Ordering(["key"], ["id"], "id div 7")
@@ -88,6 +107,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, rng):
     found = rows_of(graph.connected_components(edge_table(spark, edges), block_size=400))
     components = [sorted(node for node, _ in rows) for rows in grouped(found, lambda row: row[1]).values()]
     assert sorted(components) == sorted(map(sorted, [chain, ["hub", *spokes], ring, ["self"]]))
+    assert {component for _, component in found} == {nodes[0] for nodes in components}
 
 
 def test_nearest_goals_across_blocks(spark):

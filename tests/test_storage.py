@@ -10,7 +10,7 @@ from placeflow.plans.sheets import MISSING_DATA_REPORT as REPORT
 from placeflow.relational.keyed import last_per_key
 from placeflow.sources.sheets import load_sheet
 from placeflow.storage.published import Output
-from placeflow.storage.scratch import materialize, scratch_scope
+from placeflow.storage.scratch import keeps_only_result, materialize, scratch_scope
 from placeflow.storage.versioned import VersionedTable
 from tests.support import SPARK_ERRORS, assert_same_rows, rows_of
 
@@ -90,3 +90,15 @@ def test_a_scope_removes_only_its_own_tables(spark):
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not inside.parent.exists()
     assert outside.count() == 3
+
+
+def test_a_step_can_keep_only_its_result(spark):
+    passes = []
+
+    @keeps_only_result
+    def doubled(rows):
+        passes.append(Path(urlsplit((stored := materialize(rows)).inputFiles()[0]).path))
+        return stored.selectExpr("2 * id AS id")
+
+    assert_same_rows(doubled(spark.range(3)), [(0,), (2,), (4,)])
+    assert not passes[0].parent.exists()
