@@ -1,4 +1,4 @@
-"""The command line: ``python -m placeflow schools | restaurants | fetch``."""
+"""The command line: ``python -m placeflow schools | restaurants | manifest | fetch``."""
 
 import argparse
 import logging
@@ -6,23 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from placeflow.operators import exports, maps
+from placeflow.operators import exports, frontier, maps
 from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.schools import SCHOOLS_PER_LOCATION
 from placeflow.operators.search import SEARCH_ENDPOINT
 from placeflow.plans import crawl
 from placeflow.plans.enricher import Enricher
+from placeflow.plans.places import take_stock
+from placeflow.plans.refresh import refresh_restaurant_job
 from placeflow.plans.restaurants import ResumableRun, run_restaurant_job
 from placeflow.plans.schools import SchoolJob
 from placeflow.plans.sheets import MISSING_DATA_REPORT, SCHOOLS
 from placeflow.session import open_session
 from placeflow.sources.archives import read_archive_folder
-from placeflow.sources.sheets import load_sheet
+from placeflow.sources.sheets import find_sheet
 from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.sources.web import Fetcher
+from placeflow.storage.files import read_parquet
 from placeflow.storage.published import FORMATS, Output
 from placeflow.storage.scratch import materialize, scratch_scope
 
+_RESTAURANT_WORK = {
+    "restaurants": frontier.never_made,
+    "retries": frontier.worth_repeating,
+    "stale": frontier.gone_stale,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -36,15 +45,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _schools(tables: Tables, options: argparse.Namespace) -> None:
     if options.curated:
         for name, sheet in (("curated_schools", SCHOOLS), ("curated_report", MISSING_DATA_REPORT)):
-            tables.frames[name] = load_sheet(tables.spark, f"{options.curated}/{sheet.name}.csv", sheet)
+            tables.frames[name] = find_sheet(tables.spark, options.curated, sheet)
     output = Output(tables.spark, options.output, options.format)
     for count in _school_job(tables, options).publish(output, options.per_location or None).collect():
         print(f"{count.table_name}: {count.row_count} rows {count.stage}")
 
 
 def _restaurants(tables: Tables, options: argparse.Namespace) -> None:
+    if options.pages:
+        tables.frames["site_pages"] = read_parquet(tables.spark, SCHEMAS["site_pages"], options.pages)
     job = Enricher(tables, MenuRules(items_per_menu=options.per_menu or None), options.search, options.strict_host)
     output = Output(tables.spark, options.output, options.format)
+    if options.refresh:
+        print(f"{refresh_restaurant_job(_archives(tables, options), job, output).count()} places changed")
+        return
     if options.archives_per_batch:
         run = ResumableRun(tables.spark, output.path("batches"))
         processed = run.run(_archives(tables, options), job, options.archives_per_batch)
@@ -54,16 +68,27 @@ def _restaurants(tables: Tables, options: argparse.Namespace) -> None:
     print(f"{processed} places processed")
 
 
+def _manifest(tables: Tables, options: argparse.Namespace) -> None:
+    files = take_stock(options.archives, Output(tables.spark, options.output))
+    for state, count in sorted(files.groupBy("state").count().collect()):
+        print(f"{count} files {state}")
+
+
 def _fetch(tables: Tables, options: argparse.Namespace) -> None:
     crawl.start_logs(tables)
-    if options.job == "schools":
+    if options.job in _RESTAURANT_WORK:
+        places = exports.unique_places(exports.read_listings(_archives(tables, options)))
+        job = Enricher(tables, search_endpoint=options.search)
+        requests = crawl.restaurant_requests(job, materialize(places), _RESTAURANT_WORK[options.job])
+    elif options.job == "schools":
         geocoded = _school_job(tables, options).geocoded()
         requests = maps.outstanding_requests(geocoded, tables["map_responses"], options.areas)
     else:
-        places = exports.unique_places(exports.read_listings(_archives(tables, options)))
-        job = Enricher(tables, search_endpoint=options.search)
-        requests = crawl.restaurant_requests(job, materialize(places), retries=options.job == "retries")
-    print(f"{crawl.capture(requests, tables, Fetcher(options.pause)).count()} requests captured")
+        failed = maps.failed_requests(_school_job(tables, options).geocoded(), tables["map_responses"])
+        requests = failed.select("kind", "url", "request_body")
+    outcomes = crawl.capture(requests, tables, Fetcher(options.pause))
+    sent, refused = outcomes.selectExpr("count(capture_id)", "count_if(capture_id IS NULL)").first()
+    print(f"{sent} requests captured, {refused} refused")
 
 
 def _school_job(tables: Tables, options: argparse.Namespace) -> SchoolJob:
@@ -82,6 +107,10 @@ def _parser() -> argparse.ArgumentParser:
     schools = commands.add_parser("schools", help="publish the school directory and its missing-data report")
     restaurants = commands.add_parser("restaurants", help="publish the menus, ordering links and failures of places")
     fetch = commands.add_parser("fetch", help="send a job's outstanding requests and append the answers to the logs")
+    manifest = commands.add_parser("manifest", help="take stock of every file in a folder of exports")
+    manifest.set_defaults(run=_manifest, data=None)
+    manifest.add_argument("--archives", required=True, help="folder of ZIP exports")
+    manifest.add_argument("--output", required=True, help="folder that takes the manifest")
 
     for command, run in ((schools, _schools), (restaurants, _restaurants), (fetch, _fetch)):
         command.set_defaults(run=run)
@@ -96,12 +125,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--archives", help="folder of ZIP exports, read instead of the place_archives table")
         command.add_argument("--search", default=SEARCH_ENDPOINT, help="address of the search engine")
 
-    schools.add_argument("--curated", help="folder with 'Schools.csv' and 'Missing Data Report.csv'")
+    schools.add_argument("--curated", help="an earlier output, or a folder with the two sheets as NAME.csv")
     schools.add_argument("--per-location", type=int, default=SCHOOLS_PER_LOCATION, help="new schools; 0 for all")
     restaurants.add_argument("--per-menu", type=int, default=MenuRules.items_per_menu, help="items; 0 for all")
     restaurants.add_argument("--strict-host", action="store_true", help="take only links on their platform's host")
-    restaurants.add_argument("--archives-per-batch", type=int, help="work in batches, and resume after a stop")
-    fetch.add_argument("job", choices=["schools", "restaurants", "retries"], help="retries: of restaurant requests")
+    restaurants.add_argument("--pages", help="a compacted current_pages table, read instead of the site_pages log")
+    mode = restaurants.add_mutually_exclusive_group()
+    mode.add_argument("--archives-per-batch", type=int, help="work in batches, and resume after a stop")
+    mode.add_argument("--refresh", action="store_true", help="redo only the places affected since the last refresh")
+    fetch.add_argument("job", choices=["schools", "school-retries", *_RESTAURANT_WORK], help="which work list to send")
     fetch.add_argument("--areas", default=maps.AREA_ENDPOINT, help="address of the Overpass service")
     fetch.add_argument("--pause", type=float, default=Fetcher.pause_seconds, help="seconds between requests to a host")
     return parser

@@ -1,20 +1,28 @@
 """JSON parsing that rejects what ``from_json`` alone lets through."""
 
+import re
+
 from placeflow.functions.sql import let
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
 def parse_whole(text: str, data_type: str) -> str:
-    """Parse ``text`` as exactly one complete JSON value of the type; null in every other case.
+    """Parse ``text`` as exactly one complete JSON value; null in every other case.
 
-    ``from_json`` ignores trailing text and salvages the start of a cut document. Placing the text
-    inside an envelope exposes both, as the envelope's last field is then never reached. It also
-    skips a bad field; only then is the text read again, to tell bad syntax from an unexpected type.
+    The type is ``array<string>`` or a struct of one such field. ``from_json`` ignores trailing text
+    and salvages the start of a cut document. So the text is put into an array between two seals that
+    hold its own digest, which it cannot forge: only a single whole value leaves both in place.
+    ``from_json`` also skips a bad field; only then is the text read again, to tell bad syntax from
+    an unexpected type.
     """
-    envelope = f"""concat('{{"content":[', {text}, '],"complete":true}}')"""
-    is_valid = f"(parsed.flaw IS NULL OR json_array_length(concat('[', {text}, ']')) = 1)"
+    field = re.match(r"struct<(\w+)", data_type)
+    before, after = (f'{{"{field[1]}":["', '"]}') if field else ('["', '"]')
+    envelope = f"""concat('{{"content":[{before}', seal, '{after},', {text}, ',{before}', seal, '{after}]}}')"""
+    is_sealed = " AND ".join(f"contains(string(get(parsed.content, {place})), seal)" for place in (0, 2))
+    is_valid = f"(parsed.flaw IS NULL OR json_array_length(concat('[', {text}, ',0]')) = 2)"
     return let(
-        f"IF(parsed.complete AND size(parsed.content) = 1 AND {is_valid}, parsed.content[0], NULL)",
-        parsed=f"from_json({envelope}, 'content array<{data_type}>, complete boolean, flaw string', {_OPTIONS})",
+        f"IF({is_sealed} AND {is_valid}, parsed.content[1], NULL)",
+        seal=f"md5({text})",
+        parsed=f"from_json({envelope}, 'content array<{data_type}>, flaw string', {_OPTIONS})",
     )

@@ -8,9 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from placeflow.functions.sql import listed
 from placeflow.functions.urls import host
+from placeflow.relational.joins import is_small, spread_join
 from placeflow.relational.keyed import aggregate, last_per_key
+from placeflow.relational.membership import might_match, only_matches
 from placeflow.relational.sequences import Ordering, quarter_hour
+from placeflow.storage.scratch import materialize
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 # The status of a request that was answered at all.
@@ -40,29 +44,51 @@ def page_captures(log: DataFrame) -> DataFrame:
     return log.selectExpr("url", *CAPTURE_ORDER, f"{STATUS} AS status", f"IF({IS_GOOD}, body, NULL) AS body")
 
 
-def current_pages(log: DataFrame, wanted: str = "true") -> DataFrame:
-    """The latest of the ``page_captures`` of each address.
+def current_captures(log: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """The time, id and ``status`` of the latest capture of each address, or each ``url`` of ``urls``.
 
-    Bodies that fail the condition ``wanted`` are replaced by null before the shuffle.
+    No body is read. The ids are what ``page_bodies`` then looks for.
     """
-    return latest(page_captures(log.selectExpr("* EXCEPT (body)", f"IF({wanted}, body, NULL) AS body")))
+    current = latest(page_captures(log).drop("body"))
+    return current if urls is None else current.join(urls if is_small(urls) else urls.distinct(), "url", "semi")
+
+
+def page_bodies(log: DataFrame, chosen: DataFrame, wanted: str = "true") -> DataFrame:
+    """The ``page_captures`` whose ``capture_id`` is in ``chosen``, once each.
+
+    Only those leave the scan, and none is sorted. Bodies that fail the condition ``wanted`` stay
+    behind too, and are null.
+    """
+    rows = only_matches(log, chosen, ["capture_id"])
+    return page_captures(rows.selectExpr("* EXCEPT (body)", f"IF({wanted}, body, NULL) AS body")).distinct()
+
+
+def current_pages(log: DataFrame, wanted: str = "true", urls: DataFrame | None = None) -> DataFrame:
+    """The ``page_bodies`` of the ``current_captures``."""
+    return page_bodies(log, current_captures(log, urls), wanted)
 
 
 def compact(log: DataFrame) -> DataFrame:
     """The latest capture of each address as it was logged, with a summary of its history."""
-    pages = latest(log, ["url"], f"max(IF({IS_GOOD}, fetched_at, NULL)) AS last_good_at")
-    counts = aggregate(log, ["url"], "count(DISTINCT capture_id) AS capture_count")
-    return pages.join(counts, "url").selectExpr(
-        "url",
-        "capture_id",
-        "fetched_at",
-        "http_status",
-        "fetch_error",
-        "body",
-        f"{IS_GOOD} AS is_good",
-        "capture_count",
-        "last_good_at",
-    )
+    history = log.selectExpr("url", *CAPTURE_ORDER, f"{IS_GOOD} AS is_good").distinct()
+    measures = "count(*) AS capture_count", "max(IF(is_good, fetched_at, NULL)) AS last_good_at"
+    summaries = materialize(latest(history, ["url"], *measures).drop("url", "fetched_at"))
+    logged = ["url", "capture_id", "fetched_at", "http_status", "fetch_error", "body"]
+    pages = might_match(log.select(*logged), summaries, ["capture_id"])
+    current = pages.join(summaries.hint("shuffle_hash"), "capture_id").distinct()
+    return current.select(*logged, "is_good", "capture_count", "last_good_at")
+
+
+def failure_streaks(captures: DataFrame, request: Sequence[str], failed: str) -> DataFrame:
+    """The latest capture of each request for which it ``failed``, with the ``failure_count`` since one did not.
+
+    ``captures`` are read twice.
+    """
+    moment = f"struct({listed(CAPTURE_ORDER)})"
+    successes = aggregate(captures.where(f"NOT ({failed})"), request, f"max({moment}) AS last_success")
+    failures = spread_join(captures.where(failed).distinct(), successes, request)
+    since = failures.where(f"last_success IS NULL OR {moment} > last_success").drop("last_success")
+    return latest(since, request, "count(*) AS failure_count")
 
 
 def host_health(log: DataFrame, pause_seconds: float = 1) -> DataFrame:

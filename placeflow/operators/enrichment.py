@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from placeflow.operators.links import HAS_LINKS
+from placeflow.functions.sql import listed
+from placeflow.operators.links import HAS_LINKS, PUBLISHED_LINKS
 from placeflow.operators.overrides import LINK_COLUMNS, PLATFORMS
 from placeflow.relational.keyed import subtotals
 
 # The wording of the published failure report.
 NO_MENU = "Menu Not Found"
 NO_LINKS = "Ordering Links Not Found"
+_REASONS = f"array_compact(array(IF(size(menu) = 0, '{NO_MENU}', NULL), IF({HAS_LINKS}, NULL, '{NO_LINKS}')))"
 
 
 def with_failures(enriched: DataFrame) -> DataFrame:
     """Each place once per ``failure_reason``: not at all, once or twice."""
-    reasons = f"array(IF(size(menu) = 0, '{NO_MENU}', NULL), IF({HAS_LINKS}, NULL, '{NO_LINKS}'))"
-    return enriched.selectExpr("*", f"explode(array_compact({reasons})) AS failure_reason")
+    return enriched.selectExpr("*", f"explode({_REASONS}) AS failure_reason")
 
 
 def failure_report(enriched: DataFrame) -> DataFrame:
@@ -45,3 +46,26 @@ def coverage(enriched: DataFrame) -> DataFrame:
         "complete_count": f"size(menu) > 0 AND {HAS_LINKS}",
     }
     return subtotals(enriched, {"city": ["state_code", "city"], "state": ["state_code"]}, counts)
+
+
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The places that were ``added``, ``changed`` or ``removed``, as far as the published tables show it."""
+    texts = ("shop_name", *PUBLISHED_LINKS)
+    published = f"struct({listed(texts)}, sort_array(menu) AS menu, {_REASONS} AS failure_reasons)"
+    old, new = before.selectExpr("place_id", f"{published} AS old"), after.selectExpr("place_id", f"{published} AS new")
+    columns = sorted([*texts, "menu", "failure_reasons"])
+    differing = (f"IF(old.{name} != new.{name}, '{name}', NULL)" for name in columns)
+    # Repeats of an entry are numbered, so that a difference of sets counts each of them.
+    old_items, new_items = (
+        f"coalesce(transform({menu}, (item, at) -> struct(item, at - array_position({menu}, item) AS nth)), array())"
+        for menu in ("old.menu", "new.menu")
+    )
+    changed = old.join(new, "place_id", "full").where("NOT old <=> new")
+    return changed.selectExpr(
+        "place_id",
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
+        *(f"coalesce(new.{name}, '') AS {name}" for name in texts),
+        f"array_compact(array({listed(differing)})) AS changed_columns",
+        f"bigint(size(array_except({new_items}, {old_items}))) AS items_added",
+        f"bigint(size(array_except({old_items}, {new_items}))) AS items_removed",
+    )

@@ -6,7 +6,7 @@ from placeflow.functions.sql import listed, once
 from placeflow.functions.text import clean_field
 from placeflow.operators.places import IS_LISTED, PLACE_COLUMNS
 from placeflow.relational.keyed import aggregate, first_per_key
-from placeflow.sources.archives import check_members, read_members, zip_archives
+from placeflow.sources.archives import check_members, digests, read_members, zip_archives
 
 # The texts that give a header its role, in order of precedence and in the order of PLACE_COLUMNS.
 ROLE_KEYWORDS = {
@@ -19,6 +19,9 @@ ROLE_KEYWORDS = {
 }
 ROLE_POSITIONS = tuple(f"{role}_pos" for role in ROLE_KEYWORDS)
 SOURCE_ORDER = ("archive_name", "member_name", "record_pos")
+_MEMBER_SCHEMA = "archive_name string, member_name string"
+PLACES_SCHEMA = listed([*(f"{column} string" for column in PLACE_COLUMNS), _MEMBER_SCHEMA, "record_pos bigint"])
+REJECTS_SCHEMA = f"{_MEMBER_SCHEMA}, reason string, detail string"
 
 _VERDICT = (
     "archive_name",
@@ -41,7 +44,7 @@ def records(archives: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def with_roles(pieces: DataFrame) -> DataFrame:
+def with_roles(pieces: DataFrame, headers: str = "headers") -> DataFrame:
     """Add the position of each role among the ``headers``, and whether the member is ``accepted``.
 
     A header takes the first role whose keyword it contains, and of several headers with one role
@@ -51,11 +54,11 @@ def with_roles(pieces: DataFrame) -> DataFrame:
         f"WHEN lower(header) RLIKE '{'|'.join(keywords)}' THEN '{role}'" for role, keywords in ROLE_KEYWORDS.items()
     )
     positions = (
-        f"int(size(headers) - nullif(array_position(roles_backwards, '{role}'), 0)) AS {role}_pos"
+        f"int(size({headers}) - nullif(array_position(roles_backwards, '{role}'), 0)) AS {role}_pos"
         for role in ROLE_KEYWORDS
     )
     return (
-        pieces.selectExpr("*", f"reverse(transform(headers, header -> CASE {cases} END)) AS roles_backwards")
+        pieces.selectExpr("*", f"reverse(transform({headers}, header -> CASE {cases} END)) AS roles_backwards")
         .selectExpr("* EXCEPT (roles_backwards)", once(*positions))
         .selectExpr("*", "id_pos IS NOT NULL AND name_pos IS NOT NULL AS accepted")
     )
@@ -67,12 +70,16 @@ def screen_members(archives: DataFrame) -> DataFrame:
 
 
 def read_listings(archives: DataFrame) -> DataFrame:
-    """The cleaned ``listings`` of each piece, or the ``reason`` why a member or archive has none."""
+    """The cleaned ``listings`` of each piece, or the ``reason`` why a member or archive has none.
+
+    The archives are read now and their records stored, so the result is cheap to use several times.
+    """
     fields = listed(
         f"{clean_field(f'get(cells, {position})')} AS {column}"
         for position, column in zip(ROLE_POSITIONS, PLACE_COLUMNS)
     )
-    return with_roles(read_members(archives)).selectExpr(
+    keywords = "|".join(keyword for keywords in ROLE_KEYWORDS.values() for keyword in keywords)
+    return with_roles(read_members(archives, wanted=keywords), "columns").selectExpr(
         *_VERDICT,
         "first_pos",
         f"IF(accepted, transform(records, cells -> struct({fields})), array()) AS listings",
@@ -120,3 +127,20 @@ def reconcile(archives: DataFrame, listings: DataFrame) -> DataFrame:
         "coalesce(sum(records - invalid), 0) - count_if(kept) AS repeated_records",
         "count_if(kept) AS kept_records",
     ).selectExpr("* EXCEPT (repeated_records)", "repeated_records")
+
+
+def manifest(archives: DataFrame) -> DataFrame:
+    """Every file with its size, its digest, what ingestion makes of it, and how many places it holds by itself."""
+    listings = read_listings(archives).selectExpr("archive_name", "reason", "inline_outer(listings)")
+    contents = aggregate(
+        listings,
+        ["archive_name"],
+        "bool_or(reason <=> 'corrupt_archive') AS corrupt",
+        f"count(DISTINCT IF({IS_LISTED}, place_id, NULL)) AS places",
+    )
+    state = """CASE WHEN NOT endswith(archive_name, '.zip') THEN 'ignored' WHEN size_bytes = 0 THEN 'empty'
+        WHEN corrupt THEN 'corrupt' ELSE 'read' END"""
+    files = digests(archives).join(contents, "archive_name", "left")
+    return files.selectExpr(
+        "archive_name AS file_name", "size_bytes", "digest", f"{state} AS state", "coalesce(places, 0) AS place_count"
+    )

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from placeflow.operators.captures import CAPTURE_ORDER, STATUS, latest
-from placeflow.relational.joins import spread_join
+from placeflow.operators.captures import CAPTURE_ORDER, STATUS, failure_streaks, latest
 from placeflow.relational.keyed import aggregate
 
 REQUEST_KEY = ["kind", "url"]
+# A menu link may also be a mail address or a script.
+_IS_FETCHABLE = "kind != 'menu' OR url RLIKE '^https?://'"
 # No answer, too many requests, or a fault of the server: another attempt may go better.
 _IS_TRANSIENT = "(status IS NULL OR status = 429 OR status >= 500)"
 
@@ -17,9 +18,8 @@ def needed_requests(searches: DataFrame, sites: DataFrame, validation: DataFrame
     ``searches`` has each place's searches with their chosen links, and ``sites`` its home and menu
     addresses. A link needs a ``head``, and also a ``get`` once that was refused.
     """
-    menu_url = "IF(menu_url RLIKE '^https?://', menu_url, '')"
     for_links = searches.selectExpr("place_id", "stack(2, 'search', search_url, 'head', link) AS (kind, url)")
-    for_menus = sites.selectExpr("place_id", f"stack(2, 'home', home_url, 'menu', {menu_url}) AS (kind, url)")
+    for_menus = sites.selectExpr("place_id", "stack(2, 'home', home_url, 'menu', menu_url) AS (kind, url)")
     asked = for_links.union(for_menus).where("url != ''")
     counted = aggregate(asked, REQUEST_KEY, "count(DISTINCT place_id) AS place_count")
     refusals = validation.where("head_status != 200").selectExpr("'head' AS kind", "url", "true AS refused")
@@ -40,7 +40,7 @@ def attempts(search_pages: DataFrame, site_pages: DataFrame, link_probes: DataFr
 
 def never_made(needed: DataFrame, made: DataFrame) -> DataFrame:
     """The needed requests without any attempt."""
-    return needed.join(made.select(*REQUEST_KEY).distinct(), REQUEST_KEY, "anti")
+    return needed.where(_IS_FETCHABLE).join(made.select(*REQUEST_KEY).distinct(), REQUEST_KEY, "anti")
 
 
 def worth_repeating(needed: DataFrame, made: DataFrame, max_failures: int = 3) -> DataFrame:
@@ -48,12 +48,17 @@ def worth_repeating(needed: DataFrame, made: DataFrame, max_failures: int = 3) -
 
     One is given up after ``max_failures`` such attempts in a row. ``made`` is read twice.
     """
-    answered = aggregate(
-        made.where(f"NOT {_IS_TRANSIENT}"), REQUEST_KEY, "max(struct(fetched_at, capture_id)) AS answer"
-    )
-    failed = spread_join(made.where(_IS_TRANSIENT).distinct(), answered, REQUEST_KEY)
-    since = failed.where("answer IS NULL OR struct(fetched_at, capture_id) > answer")
-    streaks = latest(since, REQUEST_KEY, "count(*) AS failure_count").where(f"failure_count < {max_failures}")
-    return needed.join(streaks, REQUEST_KEY).selectExpr(
+    streaks = failure_streaks(made, REQUEST_KEY, _IS_TRANSIENT).where(f"failure_count < {max_failures}")
+    return streaks.join(needed.where(_IS_FETCHABLE), REQUEST_KEY).selectExpr(
         *REQUEST_KEY, "place_count", "failure_count", "status AS last_status", "fetched_at AS last_tried_at"
     )
+
+
+def gone_stale(needed: DataFrame, made: DataFrame, max_age_hours: int = 720) -> DataFrame:
+    """The needed requests whose latest attempt, good or not, is too old. Age counts from the newest of all attempts."""
+    now = made.selectExpr("unix_micros(max(fetched_at))").scalar()
+    current = latest(made, REQUEST_KEY).withColumn("now", now)
+    stale = current.where(f"now - unix_micros(fetched_at) > {max_age_hours * 3_600_000_000}")
+    return stale.join(needed, REQUEST_KEY).selectExpr(
+        *REQUEST_KEY, "capture_id", "fetched_at", "status <=> 200 AS was_good", "place_count"
+    )

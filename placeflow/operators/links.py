@@ -1,6 +1,6 @@
 """Each place's ordering links: searched, validated and set side by side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +8,7 @@ from placeflow.functions.sql import listed
 from placeflow.functions.urls import site_key
 from placeflow.operators.overrides import LINK_COLUMNS, PLATFORMS
 from placeflow.operators.search import SEARCH_KEY
-from placeflow.relational.joins import spread_join
+from placeflow.relational.joins import HotKeys, spread_join
 from placeflow.relational.keyed import aggregate
 
 # Only these platforms are published, and only they decide whether a place has ordering links.
@@ -22,13 +22,17 @@ def with_validity(choices: DataFrame, validation: DataFrame) -> DataFrame:
     return spread_join(choices, validation.selectExpr("url AS link", "is_valid"), ["link"], costly_rows=True)
 
 
-def links_by_place(requests: DataFrame, checked: DataFrame, place_columns: Sequence[str]) -> DataFrame:
+def links_by_place(
+    requests: DataFrame, checked: DataFrame, place_columns: Sequence[str], hot: Callable[[], HotKeys] | None = None
+) -> DataFrame:
     """One row per place with a link column per platform. A dead link is dropped, not replaced.
 
     ``links_offered`` and ``searches_failed`` count what went on for the published platforms.
+    ``offers`` are the links before validation.
     """
-    found = spread_join(requests, checked.select(*SEARCH_KEY, "status", "link", "is_valid"), SEARCH_KEY)
+    found = spread_join(requests, checked.select(*SEARCH_KEY, "status", "link", "is_valid"), SEARCH_KEY, hot=hot)
     published = f"platform IN {PUBLISHED_PLATFORMS}"
+    offers = listed(f"max(IF(platform = '{name}', link, NULL))" for name in PLATFORMS)
     return aggregate(
         found,
         ["place_id"],
@@ -39,6 +43,7 @@ def links_by_place(requests: DataFrame, checked: DataFrame, place_columns: Seque
         ),
         f"count_if({published} AND link != '') AS links_offered",
         f"count_if({published} AND NOT status <=> 200) AS searches_failed",
+        f"array({offers}) AS offers",
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import once, quote
 from placeflow.functions.strict_json import parse_whole
-from placeflow.operators.captures import CAPTURE_ORDER, latest, timeline
+from placeflow.operators.captures import CAPTURE_ORDER, STATUS, failure_streaks, latest, timeline
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.sequences import with_previous
@@ -18,6 +18,9 @@ AREA_QUERY = '[out:json][timeout:25];area(%d)->.town;nwr["amenity"="school"](are
 AREA_ID_OFFSET = 3_600_000_000
 
 _ANSWER = "IF(fetch_error IS NULL AND http_status < 400, body, NULL) AS body"
+_CANDIDATES = parse_whole("body", "array<string>")
+_AREA_ANSWER = parse_whole("body", "struct<elements: array<string>>")
+_AREA_ID = r"try_cast(regexp_extract(request_body, r'area\(([0-9]{1,18})\)', 1) AS bigint)"
 # Leaves are read as text and cast afterwards, so one odd value spoils nothing around it.
 _ELEMENT_JSON = (
     "type string, id string, lat string, lon string, center struct<lat: string, lon: string>, tags map<string, string>"
@@ -34,11 +37,12 @@ def geocoder_answers(responses: DataFrame) -> DataFrame:
     """The latest answer per geocoder ``url``: whether it is usable, and its first candidate's area."""
     answers = latest(responses.where("http_method = 'GET'").selectExpr("url", *CAPTURE_ORDER, _ANSWER))
     osm_id = r"regexp_extract(from_json(get(candidates, 0), 'osm_id string').osm_id, r'^[0-9]{1,18}\z', 0)"
-    candidates = parse_whole("body", "array<string>")
-    return answers.selectExpr("* EXCEPT (body)", once(f"{candidates} AS candidates")).selectExpr(
-        "* EXCEPT (candidates)",
+    # Read as text, a candidate that is a string could pass for the object that it spells.
+    is_object = r"body RLIKE r'^\s*\[\s*\{'"
+    return answers.selectExpr("*", once(f"{_CANDIDATES} AS candidates")).selectExpr(
+        "* EXCEPT (body, candidates)",
         "candidates IS NOT NULL AS geocode_usable",
-        f"try_cast({osm_id} AS bigint) + {AREA_ID_OFFSET} AS area_id",
+        f"IF({is_object}, try_cast({osm_id} AS bigint) + {AREA_ID_OFFSET}, NULL) AS area_id",
     )
 
 
@@ -49,15 +53,13 @@ def geocode(locations: DataFrame, responses: DataFrame, endpoint: str = GEOCODER
 
 def area_captures(responses: DataFrame) -> DataFrame:
     """Every capture of a request for an area, with a null ``body`` if the request failed."""
-    area_id = r"try_cast(regexp_extract(request_body, r'area\(([0-9]{1,18})\)', 1) AS bigint)"
-    posts = responses.where("http_method = 'POST'").selectExpr(f"{area_id} AS area_id", *CAPTURE_ORDER, _ANSWER)
+    posts = responses.where("http_method = 'POST'").selectExpr(f"{_AREA_ID} AS area_id", *CAPTURE_ORDER, _ANSWER)
     return posts.where("area_id IS NOT NULL")
 
 
 def with_entries(captures: DataFrame) -> DataFrame:
     """Replace ``body`` by ``area_usable`` and its elements' JSON texts as ``entries``, null if it has none."""
-    answer = parse_whole("body", "struct<elements: array<string>>")
-    return captures.selectExpr("* EXCEPT (body)", once(f"{answer} AS answer")).selectExpr(
+    return captures.selectExpr("* EXCEPT (body)", once(f"{_AREA_ANSWER} AS answer")).selectExpr(
         "* EXCEPT (answer)", "answer IS NOT NULL AS area_usable", "answer.elements AS entries"
     )
 
@@ -100,6 +102,38 @@ def outstanding_requests(geocoded: DataFrame, responses: DataFrame, area_endpoin
     )
 
 
+def failed_requests(geocoded: DataFrame, responses: DataFrame) -> DataFrame:
+    """The needed ``geocode`` and ``area`` requests whose latest capture failed, as they were sent.
+
+    The ``failure`` is an ``error``, a ``bad_status`` or a ``bad_body``. Bodies are judged where they are read.
+    """
+    failure = f"""CASE WHEN {STATUS} IS NULL THEN 'error' WHEN http_status >= 400 THEN 'bad_status'
+        WHEN IF(kind = 'area', {_AREA_ANSWER}.elements, {_CANDIDATES}) IS NULL THEN 'bad_body' END"""
+    captures = responses.where("http_method IN ('GET', 'POST')").selectExpr(
+        *CAPTURE_ORDER,
+        "url",
+        "request_body",
+        "IF(http_method = 'POST', 'area', 'geocode') AS kind",
+        f"IF(kind = 'area', {_AREA_ID}, NULL) AS area_id",
+        "IF(kind = 'area', string(area_id), url) AS request",
+        f"{failure} AS failure",
+    )
+    key = ["kind", "request"]
+    needs = geocoded.selectExpr("stack(2, 'geocode', url, 'area', string(area_id)) AS (kind, request)")
+    failing = failure_streaks(materialize(captures), key, "failure IS NOT NULL")
+    return failing.join(aggregate(needs, key, "count(*) AS location_count"), key).selectExpr(
+        "capture_id",
+        "kind",
+        "url",
+        "request_body",
+        "area_id",
+        "fetched_at",
+        "failure",
+        "failure_count AS failed_attempts",
+        "location_count",
+    )
+
+
 def tag_profile(map_elements: DataFrame, amenity: str = "school") -> DataFrame:
     """Per tag key of the amenity's elements: how often and how widely it is set, and to what."""
     tags = map_elements.where(f"tags['amenity'] = {quote(amenity)}").selectExpr(

@@ -1,22 +1,26 @@
 """Each place's menu: from its home page, along at most one link, to the items found there.
 
-A page is read once, however many places share it. Only its menu link and its menu take part
-in the joins.
+Links are sought only on home pages, and items only on the pages that are chosen. A page is read
+once, however many places share it, and only what was found on it takes part in the joins.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from placeflow.functions.sql import let
+from placeflow.functions.prices import may_show_price
+from placeflow.functions.sql import let, once
 from placeflow.functions.urls import resolve, with_scheme
-from placeflow.operators.captures import page_captures
-from placeflow.operators.menu_items import ITEM_PARTS, MenuRules, with_menu
-from placeflow.relational.joins import spread_join
+from placeflow.operators.captures import current_captures, page_bodies, page_captures
+from placeflow.operators.menu_items import MenuRules, with_menu
+from placeflow.relational.joins import HotKeys, spread_join
 from placeflow.relational.sequences import as_of_join
 from placeflow.sources.markup import with_outline
 from placeflow.sources.tables import MENU_TYPE
 from placeflow.storage.scratch import materialize
 
-HOME_URL = f"{with_scheme('website')} AS home_url"
+HOME_ADDRESS = with_scheme("website")
+HOME_URL = f"{HOME_ADDRESS} AS home_url"
 # A page that answers with a bad status falls back on the home page; one that does not answer does not.
 _OUTCOME = """CASE
     WHEN menu_url IS NULL THEN 'home_only'
@@ -25,49 +29,50 @@ _OUTCOME = """CASE
     ELSE 'home_fallback' END"""
 
 
-def menu_link() -> str:
-    """Where the first of a page's ``anchors`` that looks like a menu link leads.
+def with_menu_url(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``menu_url``: where the first anchor that looks like a menu link leads.
 
     It is null without such an anchor, and empty if the anchor's address is malformed.
     """
-    looks_right = "lower(anchor.href) RLIKE 'menu|food' OR contains(lower(anchor.anchor_text), 'menu')"
-    return let(
+    looks_right = "href IS NOT NULL AND (mentions[at] OR lower(href) RLIKE 'menu|food')"
+    menu_url = let(
         f"IF(href IS NULL, NULL, coalesce({resolve('url', 'href')}, ''))",
-        href=f"get(filter(anchors, anchor -> anchor.href IS NOT NULL AND ({looks_right})), 0).href",
+        href=f"get(filter(hrefs, (href, at) -> {looks_right}), 0)",
     )
+    outlined = with_outline(pages, ["hrefs", "mentions"], keyword="menu")
+    return outlined.selectExpr("* EXCEPT (hrefs, mentions)", once(f"{menu_url} AS menu_url"))
 
 
 def _from_chosen_page(of_menu_page: str, of_home_page: str) -> str:
     return f"CASE outcome WHEN 'menu_page' THEN {of_menu_page} WHEN 'menu_failed' THEN NULL ELSE {of_home_page} END"
 
 
-def digest_pages(pages: DataFrame, rules: MenuRules | None) -> DataFrame:
-    """Store the ``status``, ``menu_url`` and ``menu`` of each current page. Without rules, menus are empty."""
-    pages = pages.select("url", "status", "body")
-    if rules:
-        outlined, menu = with_outline(pages, ["anchors", *ITEM_PARTS], rules.ancestors), rules.menu()
-    else:
-        outlined, menu = with_outline(pages, ["anchors"]), f"CAST(array() AS {MENU_TYPE})"
-    return materialize(outlined.selectExpr("url", "status", f"{menu_link()} AS menu_url", f"{menu} AS menu"))
-
+def visit_sites(site_pages: DataFrame, places: DataFrame | None, rules: MenuRules | None) -> DataFrame:
+    """What a visit that starts at each place's home page comes to: its ``outcome``, ``page_url`` and ``menu``.
 
-def visit_sites(digests: DataFrame) -> DataFrame:
-    """What a visit that starts at each good page comes to: its ``outcome``, ``page_url`` and ``menu``."""
-    homes = digests.where("status = 200 AND url != ''").selectExpr("url AS home_url", "menu_url", "menu")
-    targets = digests.where("url != ''").selectExpr("url AS menu_url", "struct(status, menu) AS linked")
-    visits = spread_join(homes, targets, ["menu_url"]).selectExpr("*", f"{_OUTCOME} AS outcome")
-    return visits.selectExpr(
-        "home_url",
+    Without places, every good page is taken for a home page. Without rules, menus are empty.
+    """
+    homes = current_captures(site_pages, places and places.selectExpr(f"{HOME_ADDRESS} AS url"))
+    pages = page_bodies(site_pages, homes.where("status = 200 AND url != ''")).select("url", "capture_id", "body")
+    targets = current_captures(site_pages).where("url != ''")
+    targets = targets.selectExpr("url AS menu_url", "struct(status, capture_id) AS linked")
+    visits = spread_join(with_menu_url(pages), targets, ["menu_url"], costly_rows=True).selectExpr(
+        "url AS home_url",
         "menu_url",
-        "outcome",
-        f"{_from_chosen_page('menu_url', 'home_url')} AS page_url",
-        f"{_from_chosen_page('linked.menu', 'menu')} AS menu",
+        f"{_OUTCOME} AS outcome",
+        f"{_from_chosen_page('menu_url', 'url')} AS page_url",
+        f"{_from_chosen_page('linked.capture_id', 'capture_id')} AS capture_id",
     )
+    if not rules:
+        return visits.selectExpr("* EXCEPT (capture_id)", f"CAST(array() AS {MENU_TYPE}) AS menu")
+    visits = materialize(visits)
+    chosen = page_bodies(site_pages.where(may_show_price("body")), visits).select("capture_id", "body")
+    return spread_join(visits, with_menu(chosen, rules), ["capture_id"]).drop("capture_id")
 
 
-def with_site_menus(places: DataFrame, visits: DataFrame, *, costly_places: bool = False) -> DataFrame:
+def with_site_menus(places: DataFrame, visits: DataFrame, hot: Callable[[], HotKeys] | None = None) -> DataFrame:
     """Add to each place its ``home_url``, ``menu_url``, ``page_url``, ``outcome`` and ``menu``."""
-    return spread_join(places.selectExpr("*", HOME_URL), visits, ["home_url"], costly_rows=costly_places).selectExpr(
+    return spread_join(places.selectExpr("*", HOME_URL), visits, ["home_url"], hot=hot).selectExpr(
         "* EXCEPT (menu_url, page_url, outcome, menu)",
         "coalesce(menu_url, '') AS menu_url",
         "coalesce(page_url, '') AS page_url",
@@ -88,14 +93,13 @@ def with_menus_as_of(places: DataFrame, site_pages: DataFrame, rules: MenuRules)
         return as_of_join(rows, history, url, "as_of", name)
 
     def bodies_for(rows: DataFrame) -> DataFrame:
-        wanted = spread_join(captures, rows.select("capture_id").distinct(), ["capture_id"], "semi")
-        return wanted.select("capture_id", "url", "body").distinct()
+        return page_bodies(site_pages, rows).select("capture_id", "url", "body")
 
     homes = with_capture(materialize(places.selectExpr("*", HOME_URL)), "home_url", "home")
     homes = materialize(
         homes.selectExpr("* EXCEPT (home)", "IF(home.status = 200, home.capture_id, NULL) AS capture_id")
     )
-    links = with_outline(bodies_for(homes), ["anchors"]).selectExpr("capture_id", f"{menu_link()} AS menu_url")
+    links = with_menu_url(bodies_for(homes)).drop("url")
     linked = with_capture(materialize(spread_join(homes, links, ["capture_id"])), "menu_url", "linked")
     chosen = materialize(
         linked.selectExpr("*", f"{_OUTCOME} AS outcome").selectExpr(

@@ -1,14 +1,17 @@
 """Hand-given menus and links that replace the lookups for places with certain names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import listed, quote
-from placeflow.relational.joins import deal_out, spread_join
+from placeflow.relational.joins import HotKeys, deal_out, spread_join
 from placeflow.relational.keyed import aggregate
 
 # The platforms that have a link column in the overrides and in the results.
 PLATFORMS = ("ubereats", "doordash", "grubhub")
 LINK_COLUMNS = tuple(f"{platform}_link" for platform in PLATFORMS)
+IS_LOOKED_UP = "rule_pos IS NULL"
 MAX_INLINE_RULES = 200
 _KEY_LENGTH = 64
 
@@ -48,10 +51,12 @@ def rule_contents(overrides: DataFrame) -> DataFrame:
     )
 
 
-def apply_rules(results: DataFrame, overrides: DataFrame, *columns: str) -> DataFrame:
+def apply_rules(
+    results: DataFrame, overrides: DataFrame, *columns: str, hot: Callable[[], HotKeys] | None = None
+) -> DataFrame:
     """Replace the named columns by the rule's, even if empty, wherever ``rule_pos`` is set."""
     rules = rule_contents(overrides).selectExpr("rule_pos", f"struct({listed(columns)}) AS _rule")
-    return spread_join(results, rules, ["rule_pos"], costly_rows=True).selectExpr(
+    return spread_join(results, rules, ["rule_pos"], costly_rows=True, hot=hot).selectExpr(
         f"* EXCEPT (_rule, {listed(columns)})",
         *(f"coalesce(_rule.{column}, {column}) AS {column}" for column in columns),
     )

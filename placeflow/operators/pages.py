@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from placeflow.functions.sql import quote
 from placeflow.functions.text import WHITE_SPACE
 from placeflow.functions.urls import host, resolve
-from placeflow.operators.captures import current_pages
+from placeflow.operators.captures import current_captures, current_pages
 from placeflow.operators.menu_items import ITEM_PARTS, MenuRules
 from placeflow.relational.graph import chain_ends, nearest_goals
 from placeflow.relational.joins import spread_join
@@ -13,7 +13,7 @@ from placeflow.relational.keyed import aggregate
 from placeflow.sources.markup import with_outline, with_start_tags
 from placeflow.storage.scratch import materialize
 
-_TARGETS = f"transform(anchors.href, href -> {resolve('url', 'href')})"
+_TARGETS = f"transform(hrefs, href -> {resolve('url', 'href')})"
 
 
 def good_pages(site_pages: DataFrame, wanted: str = "true") -> DataFrame:
@@ -23,13 +23,7 @@ def good_pages(site_pages: DataFrame, wanted: str = "true") -> DataFrame:
 
 def page_states(site_pages: DataFrame, url: str) -> DataFrame:
     """Every captured address, in the column ``url``, and whether its latest capture ``is_good``."""
-    return current_pages(site_pages, "false").selectExpr(f"url AS {url}", "status <=> 200 AS is_good")
-
-
-def anchors(pages: DataFrame) -> DataFrame:
-    """One row per ``a`` element."""
-    listed = with_outline(pages, ["anchors"]).selectExpr("url", "posexplode(anchors) AS (anchor_pos, anchor)")
-    return listed.selectExpr("url", "anchor_pos", "anchor.*")
+    return current_captures(site_pages).selectExpr(f"url AS {url}", "status <=> 200 AS is_good")
 
 
 def text_nodes(pages: DataFrame) -> DataFrame:
@@ -48,7 +42,7 @@ def text_nodes(pages: DataFrame) -> DataFrame:
 
 def link_graph(site_pages: DataFrame) -> DataFrame:
     """One row per page and resolved target, with the state of the target's latest capture."""
-    targets = with_outline(good_pages(site_pages), ["anchors"]).selectExpr(
+    targets = with_outline(good_pages(site_pages), ["hrefs"]).selectExpr(
         "url", f"posexplode({_TARGETS}) AS (anchor_pos, target_url)"
     )
     links = aggregate(
@@ -68,9 +62,9 @@ def link_graph(site_pages: DataFrame) -> DataFrame:
 
 def clicks_to_prices(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
     """For every good page, the fewest clicks to a page with menu items, and that page."""
-    outlined = with_outline(good_pages(site_pages), ["anchors", *ITEM_PARTS], rules.ancestors)
+    outlined = with_outline(good_pages(site_pages), ["hrefs", *ITEM_PARTS], rules.ancestors)
     pages = materialize(
-        outlined.selectExpr("url", "anchors", f"size({rules.items()}) > 0 AS priced").selectExpr(
+        outlined.selectExpr("url", "hrefs", f"size({rules.items()}) > 0 AS priced").selectExpr(
             "url AS node", "priced", f"IF(priced, array(), array_distinct({_TARGETS})) AS targets"
         )
     )

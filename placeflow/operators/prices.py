@@ -11,10 +11,13 @@ from placeflow.operators.captures import CAPTURE_ORDER, IS_GOOD, timeline
 from placeflow.operators.menu_items import MenuRules, with_items
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate
+from placeflow.relational.membership import might_match
 from placeflow.relational.sequences import Ordering, with_running_total
 from placeflow.storage.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
+# In microseconds: a week, and 5 January 1970.
+_WEEK, _FIRST_MONDAY = 7 * 86_400_000_000, 4 * 86_400_000_000
 _FINGERPRINT = "unhex(sha2(body, 256)) AS fingerprint"
 _MENU_CENTS = f"array_compact(transform(menu.price, price -> {cents('price')}))"
 # The sum of the two middle amounts of a ranked histogram, which is twice the median and still whole.
@@ -131,6 +134,52 @@ def price_history(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
     )
 
 
+def weekly_index(site_pages: DataFrame, page_states: DataFrame, rules: MenuRules) -> DataFrame:
+    """A chained price index per state, for distinct pairs of ``url`` and ``state_code``.
+
+    Prices are read off every Monday at midnight UTC up to the last capture. A week's ratio is the
+    geometric mean over the dishes that had a price a week before too, so dishes and pages that come
+    and go do not move it. The index is 100 times the product of the ratios so far.
+    """
+
+    def week_of(micros: str) -> str:
+        return f"({micros} - {_FIRST_MONDAY} - pmod({micros} - {_FIRST_MONDAY}, {_WEEK})) div {_WEEK}"
+
+    this_week = site_pages.selectExpr(week_of("unix_micros(max(fetched_at))")).scalar()
+    runs = price_history(might_match(site_pages, page_states, ["url"]), rules).withColumn("this_week", this_week)
+    spans = runs.selectExpr(
+        "url",
+        "dish",
+        f"{cents('price')} AS cents",
+        f"{week_of('unix_micros(valid_from) - 1')} + 1 AS first_week",
+        f"coalesce({week_of('unix_micros(valid_to) - 1')}, this_week) AS last_week",
+    ).where("cents > 0 AND first_week <= last_week")
+    readings = aggregate(
+        spans.selectExpr("*", "explode(sequence(first_week, last_week + 1)) AS week"),
+        ["url", "dish", "week"],
+        "max(IF(week > first_week, cents, NULL)) AS old",
+        "max(IF(week <= last_week, cents, NULL)) AS new",
+    )
+    moves = dict(match_count="1", raised_count="int(new > old)", cut_count="int(new < old)", rise="ln(new / old)")
+    by_page = aggregate(
+        readings.where("old IS NOT NULL AND new IS NOT NULL"),
+        ["url", "week"],
+        *(f"sum({value}) AS {name}" for name, value in moves.items()),
+    )
+    by_state = aggregate(
+        by_page.join(page_states, "url"), ["state_code", "week"], *(f"sum({name}) AS {name}" for name in moves)
+    )
+    return by_state.selectExpr(
+        "state_code",
+        f"timestamp_micros({_FIRST_MONDAY} + week * {_WEEK}) AS week_start",
+        "match_count",
+        "raised_count",
+        "cut_count",
+        "exp(rise / match_count) AS week_ratio",
+        "100 * exp(sum(rise / match_count) OVER (PARTITION BY state_code ORDER BY week)) AS price_index",
+    )
+
+
 def _offers(pages: DataFrame, rules: MenuRules) -> DataFrame:
     """The first price of each dish in each distinct body. One that is seen many times is parsed once."""
     firsts = let(

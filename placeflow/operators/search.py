@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,18 @@ from placeflow.functions.sql import listed, once, quote, text_array
 from placeflow.functions.text import WHITE_SPACE_CLASS
 from placeflow.operators.captures import CAPTURE_ORDER, STATUS, latest
 from placeflow.relational.joins import spread_join
+from placeflow.relational.keyed import aggregate
+from placeflow.session import task_count
 from placeflow.sources.markup import with_start_tags
+from placeflow.storage.scratch import materialize
 
 SEARCH_ENDPOINT = "https://search.example/html/"
 # The class that the search engine gives to the anchor of each result.
 RESULT_CLASS = "result__url"
 SEARCH_KEY = ("search_url", "platform")
-MAX_PLATFORMS = 1000
+MAX_INLINE_PLATFORMS = 50
+
+_IN_ADDRESS = f'[^"<>{WHITE_SPACE_CLASS}]'
 
 
 class Platform(NamedTuple):
@@ -36,19 +42,78 @@ DEFAULT_PLATFORMS = (
 )
 
 
-def read_platforms(rules: DataFrame) -> list[Platform]:
-    """The platforms of a rules table. They are settings, each adding a search to every place."""
-    rows = rules.selectExpr("platform", "domain_name", "array_compact(markers)").take(MAX_PLATFORMS + 1)
-    if len(rows) > MAX_PLATFORMS:
-        raise ValueError(f"More than {MAX_PLATFORMS} delivery platforms; is this the right table?")
-    return sorted(Platform(*row) for row in rows)
+@dataclass(frozen=True)
+class Platforms:
+    """Any number of platform rules. A few become part of the query, as ``inline``; more are joined."""
+
+    rules: DataFrame
+    inline: Sequence[Platform] | None
+
+    @classmethod
+    def read(cls, rules: DataFrame) -> "Platforms":
+        rules = rules.selectExpr("platform", "domain_name", "array_compact(markers) AS markers")
+        rows = rules.take(MAX_INLINE_PLATFORMS + 1)
+        return cls(rules, sorted(Platform(*row) for row in rows) if len(rows) <= MAX_INLINE_PLATFORMS else None)
+
+    def among(self, names: Sequence[str]) -> list[str]:
+        """Those of the names that have a rule."""
+        if self.inline is not None:
+            return [platform.name for platform in self.inline if platform.name in names]
+        return [row.platform for row in self.rules.where(self.rules["platform"].isin(*names)).take(len(names))]
+
+    def with_each(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``platform``."""
+        if self.inline is not None:
+            return rows.selectExpr("*", f"explode({text_array(rule.name for rule in self.inline)}) AS platform")
+        lots = task_count(rows.sparkSession)
+        names = self.rules.selectExpr("platform", f"explode(sequence(0, {lots - 1})) AS _lot")
+        return rows.selectExpr("*", f"pmod(hash(*), {lots}) AS _lot").join(names, "_lot").drop("_lot")
+
+    def with_rule(self, pages: DataFrame) -> DataFrame:
+        """Each search page with the rule of the platform that its ``url`` asks for."""
+        if self.inline is not None:
+            rules = listed(
+                f"struct({quote(name)}, {quote(domain)}, {text_array(markers)})"
+                for name, domain, markers in self.inline
+            )
+            typed = f"CAST(array({rules}) AS array<{self.rules.schema.simpleString()}>)"
+            return pages.selectExpr("*", f"inline(filter({typed}, rule -> {asks_for('rule.platform')}))")
+        rules = self.rules.selectExpr("*", f"substring_index({urls.form_encode('platform')}, '+', -1) AS _last_word")
+        pages = pages.selectExpr("*", "substring_index(url, '+', -1) AS _last_word")
+        return spread_join(pages, rules, ["_last_word"], "inner", costly_rows=True).where(asks_for("platform"))
+
+    def with_mentions(self, pages: DataFrame) -> DataFrame:
+        """Add ``mentions``: each stretch of ``body`` from an address on any platform to where no address goes on."""
+        if self.inline is not None:
+            domains = "|".join(re.escape(platform.domain) for platform in self.inline) or "(?!)"
+            mention = quote(rf"https?://(?:www\.)?(?:{domains})/{_IN_ADDRESS}+")
+            return pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {mention}, 0) AS mentions")
+        stretches = f"regexp_extract_all(body, {quote(f'https?://{_IN_ADDRESS}+')}, 0)"
+        hosts = "array_distinct(array(host, regexp_replace(host, r'^www\\.', '')))"
+        starts = pages.selectExpr("url", f"posexplode({stretches}) AS (stretch_pos, stretch)").selectExpr(
+            "*", "explode(array_distinct(regexp_extract_all(stretch, 'https?://(?=([^/]*))', 1))) AS host"
+        )
+        domains = self.rules.selectExpr("substring_index(domain_name, '/', 1) AS _host", "domain_name").distinct()
+        pattern = r"concat(r'https?://(?:www\.)?\Q', domain_name, r'\E/.+')"
+        found = spread_join(starts.selectExpr("*", f"explode({hosts}) AS _host"), domains, ["_host"], "inner")
+        found = found.selectExpr("*", f"regexp_extract(stretch, {pattern}, 0) AS mention").where("mention != ''")
+        earliest = aggregate(found, ["url", "stretch_pos"], "max_by(mention, length(mention)) AS mention")
+        by_page = aggregate(earliest, ["url"], "sort_array(collect_list(struct(stretch_pos, mention))) AS found")
+        return pages.join(by_page.hint("shuffle_hash"), "url", "left").selectExpr(
+            "* EXCEPT (found)", "coalesce(found.mention, array()) AS mentions"
+        )
+
+
+def search_url(platform: str, endpoint: str = SEARCH_ENDPOINT) -> str:
+    """The address that looks for a place on the platform."""
+    query = urls.form_encode(f"concat_ws(' ', shop_name, address, city, {platform})")
+    return f"concat({quote(endpoint)}, '?q=', {query})"
 
 
 def search_requests(places: DataFrame, platforms: Sequence[str], endpoint: str = SEARCH_ENDPOINT) -> DataFrame:
-    """Each place once per ``platform``, with the ``search_url`` that looks for it there."""
-    query = urls.form_encode("concat_ws(' ', shop_name, address, city, platform)")
+    """Each place once per named ``platform``, with its ``search_url`` there."""
     fanned = places.selectExpr("*", f"explode({text_array(platforms)}) AS platform")
-    return fanned.selectExpr("*", f"concat({quote(endpoint)}, '?q=', {query}) AS search_url")
+    return fanned.selectExpr("*", f"{search_url('platform', endpoint)} AS search_url")
 
 
 def asks_for(platform: str) -> str:
@@ -65,27 +130,24 @@ def with_answers(requests: DataFrame, search_pages: DataFrame) -> DataFrame:
     return spread_join(requests, answers, ["search_url"]).selectExpr("*", f"{outcome} AS outcome")
 
 
-def with_candidates(pages: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
+def with_candidates(pages: DataFrame, platforms: Platforms) -> DataFrame:
     """Replace ``body`` by two arrays of links in page order.
 
     ``results`` are the targets of the result anchors. ``mentions`` are the addresses on any platform
     that stand anywhere in the raw page, cut before their first ``&``.
     """
-    domains = "|".join(re.escape(platform.domain) for platform in platforms) or "(?!)"
-    mention = rf'https?://(?:www\.)?(?:{domains})/[^"<>{WHITE_SPACE_CLASS}]+'
     link = urls.percent_decode("substring_index(mention, '&', 1)")
     is_result = f"""anchor.class = '{RESULT_CLASS}'
         OR array_contains(split(anchor.class, r'[{WHITE_SPACE_CLASS}]'), '{RESULT_CLASS}')"""
     target = urls.unwrap_redirect("href")
-    mentioned = pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {quote(mention)}, 0) AS mentions")
-    return with_start_tags(mentioned, "a", ["href", "class"]).selectExpr(
+    return with_start_tags(platforms.with_mentions(pages), "a", ["href", "class"]).selectExpr(
         "* EXCEPT (start_tags, mentions)",
         f"transform(filter(start_tags, anchor -> {is_result}).href, href -> coalesce({target}, '')) AS results",
         f"transform(mentions, mention -> {link}) AS mentions",
     )
 
 
-def choose_links(pages: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
+def choose_links(pages: DataFrame, platforms: Platforms) -> DataFrame:
     """The ``link`` that each search page offers for the platform at the end of its query, or empty.
 
     It is the first result that contains the platform's domain and one of its markers (``tier`` 1),
@@ -99,13 +161,12 @@ def choose_links(pages: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
         result = f"get(filter(results, link -> contains(link, domain_name) AND {test}), 0)"
         return f"array({result}, get(filter(mentions, link -> {test}), 0))"
 
-    searches = with_candidates(pages, platforms).selectExpr(
-        "*", f"inline(filter({platform_array(platforms)}, rule -> {asks_for('rule.platform')}))"
-    )
+    searches = platforms.with_rule(with_candidates(pages, platforms))
     by_tier, strict = first(marked), first(f"{marked} AND {on_host}")
     return searches.selectExpr("*", f"{by_tier} AS by_tier", f"{strict} AS strict").selectExpr(
         "url AS search_url",
         "platform",
+        "domain_name",
         *CAPTURE_ORDER,
         "status",
         "coalesce(by_tier[0], by_tier[1], '') AS link",
@@ -119,24 +180,19 @@ def with_links(requests: DataFrame, choices: DataFrame) -> DataFrame:
     return spread_join(requests, choices, SEARCH_KEY).selectExpr("* EXCEPT (link)", "coalesce(link, '') AS link")
 
 
-def off_host_links(requests: DataFrame, choices: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
+def off_host_links(requests: DataFrame, choices: DataFrame, platforms: Platforms) -> DataFrame:
     """The chosen links that are not on their platform's host, with what a strict choice gives."""
-    owners = f"filter({platform_array(platforms)}, rule -> {urls.on_domain('host', 'rule.domain_name')}).platform"
-    chosen = choices.selectExpr(*SEARCH_KEY, "strict_link", once("link")).where("link != ''")
-    strays = chosen.selectExpr("*", f"{urls.host('link')} AS host").selectExpr("*", f"{owners} AS owners")
-    return spread_join(requests, strays.where("NOT array_contains(owners, platform)"), SEARCH_KEY, "inner").selectExpr(
+    chosen = choices.selectExpr(*SEARCH_KEY, "domain_name", "strict_link", once("link")).where("link != ''")
+    hosted = chosen.selectExpr("*", f"{urls.host('link')} AS host")
+    strays = materialize(hosted.where(f"NOT {urls.on_domain('host', 'domain_name')}").drop("domain_name"))
+    parents = "transform(split(host, '[.]'), (label, at) -> substring_index(host, '.', -at - 1))"
+    domains = strays.select("host").distinct().selectExpr("host", f"explode({parents}) AS domain_name")
+    owned = spread_join(domains, platforms.rules, ["domain_name"], "semi").selectExpr("host", "true AS owned")
+    return spread_join(requests, spread_join(strays, owned.distinct(), ["host"]), SEARCH_KEY, "inner").selectExpr(
         "place_id",
         "platform",
         "link",
         "host",
-        "IF(size(owners) > 0, 'other_platform', 'foreign_host') AS finding",
+        "IF(owned, 'other_platform', 'foreign_host') AS finding",
         "strict_link",
     )
-
-
-def platform_array(platforms: Sequence[Platform]) -> str:
-    """The platforms as an SQL literal."""
-    rules = listed(
-        f"struct({quote(name)}, {quote(domain)}, {text_array(markers)})" for name, domain, markers in platforms
-    )
-    return f"CAST(array({rules}) AS array<struct<platform: string, domain_name: string, markers: array<string>>>)"

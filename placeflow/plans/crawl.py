@@ -4,17 +4,19 @@ An answer can call for further requests: a search for a probe, a home page for a
 geocoded town for its area. Listing and fetching three times in turn therefore completes the logs.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.functions.sql import listed
-from placeflow.operators import frontier, maps, menus, probes, search
+from placeflow.functions.sql import listed, quote
+from placeflow.operators import frontier, maps, probes, search
+from placeflow.operators.overrides import IS_LOOKED_UP
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.schools import SchoolJob
 from placeflow.relational.keyed import aggregate
 from placeflow.sources.tables import SCHEMAS, Tables
-from placeflow.sources.web import Fetcher
+from placeflow.sources.web import REFUSAL, Fetcher
 from placeflow.storage.files import literal_path, read_parquet, write_parquet
 from placeflow.storage.published import Output
 from placeflow.storage.scratch import materialize, scratch_folder, scratch_scope
@@ -38,25 +40,27 @@ def start_logs(tables: Tables) -> None:
         write_parquet(read_parquet(tables.spark, SCHEMAS[name]), tables.path(name), "ignore")
 
 
-def restaurant_requests(job: Enricher, places: DataFrame, *, retries: bool = False) -> DataFrame:
-    """The requests that the places need and that were never made or, with ``retries``, are worth repeating.
+def restaurant_requests(
+    job: Enricher, places: DataFrame, due: Callable[[DataFrame, DataFrame], DataFrame] = frontier.never_made
+) -> DataFrame:
+    """The requests that the places need and that are ``due``: never made, worth repeating or gone stale.
 
     Overridden places need none.
     """
-    places, logs = job.with_rule_pos(places).where("rule_pos IS NULL"), job.tables
+    places = job.with_rule_pos(places).where(IS_LOOKED_UP)
     needed = frontier.needed_requests(
-        searches=search.with_links(job.search_requests(places), job.link_choices()),
-        sites=menus.with_site_menus(places, job.site_visits(read_menus=False)),
-        validation=probes.validate(logs["link_probes"]),
+        searches=search.with_links(job.search_requests(places), job.link_choices(places)),
+        sites=job.with_chosen_pages(places),
+        validation=probes.validate(job.tables["link_probes"]),
     )
-    made = frontier.attempts(logs["search_pages"], logs["site_pages"], logs["link_probes"])
-    return frontier.worth_repeating(needed, made) if retries else frontier.never_made(needed, made)
+    return due(needed, job.attempts())
 
 
 def capture(requests: DataFrame, logs: Tables, fetcher: Fetcher, folder: str | None = None) -> DataFrame:
     """Send the requests and append the answers to the logs, or to logs of the same names in ``folder``.
 
     New captures are numbered above all earlier ones. They are returned with their ``log``, without bodies.
+    A request that the fetcher refuses to send is returned without a ``capture_id``, and stays outstanding.
     """
     kinds = listed(
         f"'{kind}', struct('{log}' AS log, '{method}' AS http_method, {timeout} AS timeout)"
@@ -67,9 +71,11 @@ def capture(requests: DataFrame, logs: Tables, fetcher: Fetcher, folder: str | N
     last_id = _last_capture_id(*(tables[name] for tables in (logs, target) for name in LOGS if name in tables))
     for wave in fetcher.waves(requests.selectExpr("kind", "url", request_body, f"inline(array(map({kinds})[kind]))")):
         with scratch_scope(logs.spark):
-            answers = materialize(wave.selectExpr("*", f"monotonically_increasing_id() + {last_id + 1} AS capture_id"))
-            for name, greatest_id in aggregate(answers, ["log"], "max(capture_id)").collect():
-                write_parquet(answers.where(f"log = '{name}'").select(*logs[name].columns), target.path(name), "append")
+            number = f"IF(fetch_error = {quote(REFUSAL)}, NULL, monotonically_increasing_id() + {last_id + 1})"
+            answers = materialize(wave.selectExpr("*", f"{number} AS capture_id"))
+            sent = answers.where("capture_id IS NOT NULL")
+            for name, greatest_id in aggregate(sent, ["log"], "max(capture_id)").collect():
+                write_parquet(sent.where(f"log = '{name}'").select(*logs[name].columns), target.path(name), "append")
                 last_id = max(last_id, greatest_id)
             write_parquet(answers.drop("body"), captured, "append")
     return logs.spark.read.parquet(literal_path(captured))
@@ -89,7 +95,21 @@ def fetch_frontier(spark: SparkSession, data_dir: str, output: str | None = None
 def retry_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The needed requests that last met a timeout, throttling or a server fault, and deserve another try."""
     job = Enricher.over(spark, data_dir)
-    return restaurant_requests(job, job.feed_places(), retries=True)
+    return restaurant_requests(job, job.feed_places(), frontier.worth_repeating)
+
+
+def stale_capture_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the needed requests that were last captured over thirty days ago, so prices and links get refreshed."""
+    job = Enricher.over(spark, data_dir)
+    stale = restaurant_requests(job, job.feed_places(), frontier.gone_stale)
+    return Output.at(spark, output).replace_table("stale_work_list", stale)
+
+
+def map_retry_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the school job's requests whose latest attempt failed, so that one failure never loses a town for good."""
+    job = SchoolJob.over(spark, data_dir)
+    failed = maps.failed_requests(job.geocoded(), job.tables["map_responses"])
+    return Output.at(spark, output).replace_table("map_work_list", failed)
 
 
 def map_fetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

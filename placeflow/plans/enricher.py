@@ -1,23 +1,25 @@
 """The steps of the restaurant job, wired to one set of input tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.operators import links, menus, overrides, places, probes, search
+from placeflow.functions.sql import quote
+from placeflow.operators import frontier, links, menus, overrides, places, probes, search
 from placeflow.operators.captures import current_pages
 from placeflow.operators.menu_items import MenuRules
-from placeflow.operators.overrides import LINK_COLUMNS, PLATFORMS
+from placeflow.operators.overrides import IS_LOOKED_UP, LINK_COLUMNS, PLATFORMS
+from placeflow.relational.joins import HotKeys, hot_keys, is_small
 from placeflow.session import side_by_side
-from placeflow.sources.tables import Tables
+from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.storage.scratch import materialize
 
 
 class Lookups(NamedTuple):
-    """All that the capture logs have to say: a checked link per search, and a menu per website."""
+    """What the capture logs have to say: a checked link per search, and a menu per website."""
 
     links: DataFrame
     visits: DataFrame
@@ -27,6 +29,7 @@ class Lookups(NamedTuple):
 class Enricher:
     """Finds links and menus for any table of places in the captures of ``tables``.
 
+    Only the pages that those places need are parsed; a step that is given no places parses all.
     With ``strict_host``, a searched link is only taken if it lies on its platform's own host.
     """
 
@@ -40,10 +43,11 @@ class Enricher:
         return cls(Tables(spark, data_dir))
 
     @cached_property
-    def platforms(self) -> Sequence[search.Platform]:
-        if "platform_rules" not in self.tables:
-            return search.DEFAULT_PLATFORMS
-        return search.read_platforms(self.tables["platform_rules"])
+    def platforms(self) -> search.Platforms:
+        if "platform_rules" in self.tables:
+            return search.Platforms.read(self.tables["platform_rules"])
+        rules = self.tables.spark.createDataFrame(search.DEFAULT_PLATFORMS, SCHEMAS["platform_rules"])
+        return search.Platforms(rules, search.DEFAULT_PLATFORMS)
 
     def feed_places(self, *extra: str) -> DataFrame:
         """The unique places of the listing feed, with any extra columns of their source rows."""
@@ -52,48 +56,68 @@ class Enricher:
     def with_rule_pos(self, rows: DataFrame) -> DataFrame:
         return overrides.with_rule_pos(rows, self.tables["name_overrides"])
 
-    def search_requests(self, rows: DataFrame) -> DataFrame:
-        return search.search_requests(rows, [platform.name for platform in self.platforms], self.search_endpoint)
+    def attempts(self) -> DataFrame:
+        return frontier.attempts(*(self.tables[log] for log in ("search_pages", "site_pages", "link_probes")))
 
-    def link_choices(self, only: Sequence[str] | None = None, pages: DataFrame | None = None) -> DataFrame:
-        """The link that each search offers in the log or in ``pages``, for all platforms or ``only`` some."""
+    def search_requests(self, rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+        """Each place with its ``search_url`` on every ``platform``, or ``only`` on some."""
+        if only is None:
+            address = search.search_url("platform", self.search_endpoint)
+            return self.platforms.with_each(rows).selectExpr("*", f"{address} AS search_url")
+        # Without any platform, a search that matches no page still gives each place its row.
+        return search.search_requests(rows, self.platforms.among(only) or [""], self.search_endpoint)
+
+    def link_choices(
+        self, rows: DataFrame | None, only: Sequence[str] | None = None, pages: DataFrame | None = None
+    ) -> DataFrame:
+        """The link that each search for the places offers, in the log or in ``pages``."""
         pages = pages or self.tables["search_pages"]
         if only is not None:
             pages = pages.where(" OR ".join(search.asks_for(f"'{name}'") for name in only))
-        choices = search.choose_links(current_pages(pages), self.platforms)
+        urls = rows and self.search_requests(rows, only).selectExpr("search_url AS url")
+        choices = search.choose_links(current_pages(pages, urls=urls), self.platforms)
         return choices.selectExpr("* EXCEPT (link)", "strict_link AS link") if self.strict_host else choices
 
-    def checked_links(self, only: Sequence[str] = PLATFORMS) -> DataFrame:
-        choices = self.link_choices(only).select(*search.SEARCH_KEY, "status", "link")
+    def checked_links(self, rows: DataFrame | None, only: Sequence[str] = PLATFORMS) -> DataFrame:
+        choices = self.link_choices(rows, only).select(*search.SEARCH_KEY, "status", "link")
         return links.with_validity(choices, probes.validate(self.tables["link_probes"]))
 
-    def site_visits(self, *, read_menus: bool = True) -> DataFrame:
-        pages = current_pages(self.tables["site_pages"])
-        return menus.visit_sites(menus.digest_pages(pages, self.rules if read_menus else None))
+    def site_visits(self, rows: DataFrame | None, *, read_menus: bool = True) -> DataFrame:
+        return menus.visit_sites(self.tables["site_pages"], rows, self.rules if read_menus else None)
+
+    def with_chosen_pages(self, rows: DataFrame) -> DataFrame:
+        """Add which page of each place's website holds its menu, without reading that."""
+        return menus.with_site_menus(rows, self.site_visits(rows, read_menus=False))
 
     def with_links(self, rows: DataFrame, only: Sequence[str] = PLATFORMS) -> DataFrame:
         """Add a link column per platform to each place; those of ``only`` are searched for."""
-        linked = self._searched(self.with_rule_pos(rows), self.checked_links(only), only)
-        return overrides.apply_rules(linked, self.tables["name_overrides"], *LINK_COLUMNS)
+        rows, hot = self._prepared(rows)
+        checked = self.checked_links(rows.where(IS_LOOKED_UP), only)
+        linked = links.links_by_place(self.search_requests(rows, only), checked, rows.columns, hot)
+        return overrides.apply_rules(linked, self.tables["name_overrides"], *LINK_COLUMNS, hot=hot)
 
     def with_menus(self, rows: DataFrame) -> DataFrame:
         """Add the ``menu`` of each place, and how its page was chosen."""
-        read = menus.with_site_menus(self.with_rule_pos(rows), self.site_visits())
-        return overrides.apply_rules(read, self.tables["name_overrides"], "menu")
-
-    def lookups(self) -> Lookups:
-        """Parse both page logs and store the results, which serve any number of ``enrich`` calls."""
-        return Lookups(*side_by_side(self.tables.spark, lambda: materialize(self.checked_links()), self.site_visits))
+        rows, hot = self._prepared(rows)
+        read = menus.with_site_menus(rows, self.site_visits(rows.where(IS_LOOKED_UP)), hot)
+        return overrides.apply_rules(read, self.tables["name_overrides"], "menu", hot=hot)
 
     def enrich(self, rows: DataFrame, lookups: Lookups | None = None) -> DataFrame:
-        """Add both the links and the menu of each place."""
-        checked, visits = lookups or self.lookups()
-        linked = self._searched(self.with_rule_pos(rows), checked, PLATFORMS)
-        read = menus.with_site_menus(linked, visits, costly_places=True)
-        return overrides.apply_rules(read, self.tables["name_overrides"], "menu", *LINK_COLUMNS)
-
-    def _searched(self, rows: DataFrame, checked: DataFrame, only: Sequence[str]) -> DataFrame:
-        known = [platform.name for platform in self.platforms if platform.name in only]
-        # Without any platform, a search that matches no page still gives each place its row.
-        requests = search.search_requests(rows, known or [""], self.search_endpoint)
-        return links.links_by_place(requests, checked, rows.columns)
+        """Add both the links and the menu of each place, from the logs or from stored ``lookups``."""
+        rows, hot = self._prepared(rows)
+        checked, visits = lookups or side_by_side(
+            self.tables.spark,
+            lambda: materialize(self.checked_links(rows.where(IS_LOOKED_UP))),
+            lambda: materialize(self.site_visits(rows.where(IS_LOOKED_UP))),
+        )
+        linked = links.links_by_place(self.search_requests(rows, PLATFORMS), checked, rows.columns, hot)
+        read = menus.with_site_menus(linked, visits, hot)
+        return overrides.apply_rules(read, self.tables["name_overrides"], "menu", *LINK_COLUMNS, hot=hot)
+
+    def _prepared(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], HotKeys]]:
+        """The places with their rules, and their hot keys for all joins, counted in one pass if any join asks."""
+        rows = self.with_rule_pos(rows)
+        if not is_small(rows):
+            rows = materialize(rows)
+        searches = [[search.search_url(quote(name), self.search_endpoint), quote(name)] for name in PLATFORMS]
+        return rows, cache(partial(hot_keys, rows, ["rule_pos"], also=[[menus.HOME_ADDRESS], *searches]))

@@ -38,9 +38,9 @@ def search_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_link_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first search result that looks like a store page, per place and platform, not yet validated."""
     job = Enricher.over(spark, data_dir)
-    return search.with_links(job.search_requests(job.feed_places()), job.link_choices()).select(
-        "place_id", "platform", "link", "tier"
-    )
+    places = job.feed_places()
+    found = search.with_links(job.search_requests(places), job.link_choices(places))
+    return found.select("place_id", "platform", "link", "tier")
 
 
 def link_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def platform_links_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_link_host_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen links that are not on their platform's host, and what a strict choice would give."""
     job = Enricher.over(spark, data_dir)
-    return search.off_host_links(job.search_requests(job.feed_places()), job.link_choices(), job.platforms)
+    places = job.feed_places()
+    return search.off_host_links(job.search_requests(places), job.link_choices(places), job.platforms)
 
 
 def shared_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:

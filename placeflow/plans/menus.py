@@ -46,7 +46,7 @@ def restaurant_menus_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_page_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which page of each place's website is read for the menu, and why."""
     job = Enricher.over(spark, data_dir)
-    chosen = menus.with_site_menus(job.feed_places(), job.site_visits(read_menus=False))
+    chosen = job.with_chosen_pages(job.feed_places())
     return chosen.select("place_id", "home_url", "menu_url", "page_url", "outcome")
 
 
@@ -67,6 +67,13 @@ def menu_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history(Tables(spark, data_dir)["site_pages"], MenuRules())
 
 
+def menu_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weekly index of menu prices per state, over the dishes that a page listed in both of two weeks."""
+    job = Enricher.over(spark, data_dir)
+    pages = job.with_chosen_pages(job.feed_places()).where("page_url != ''").selectExpr("page_url AS url", "state_code")
+    return prices.weekly_index(job.tables["site_pages"], materialize(pages.distinct()), job.rules)
+
+
 def menu_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that are far from the usual price of their dish, and so probably misread."""
     return prices.outliers(items_by_page(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.operators import captures, pages
 from placeflow.operators.menu_items import MenuRules
+from placeflow.sources.markup import anchor_rows
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
 
@@ -22,7 +23,7 @@ def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_anchor_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor of every current page, with its address, text and classes."""
-    return pages.anchors(pages.good_pages(Tables(spark, data_dir)["site_pages"]))
+    return anchor_rows(pages.good_pages(Tables(spark, data_dir)["site_pages"]))
 
 
 def html_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from placeflow.operators.place_matching import POSITION
 from placeflow.operators.places import PLACE_COLUMNS
 from placeflow.plans.schools import school_candidates
 from placeflow.relational.keyed import last_per_key
-from placeflow.sources.archives import check_members, unpack
+from placeflow.sources.archives import check_members, read_archive_folder, unpack
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
-from placeflow.storage.scratch import materialize, scratch_scope
+from placeflow.storage.scratch import scratch_scope
 from placeflow.storage.versioned import VersionedTable
 
 QUARANTINE = "quarantine"
@@ -20,11 +20,17 @@ QUARANTINE = "quarantine"
 def ingest_archives(archives: DataFrame, output: Output) -> DataFrame:
     """Store the unique ``places`` of the archives, and a ``quarantine`` table of what was skipped."""
     with scratch_scope(output.spark):
-        listings = materialize(exports.read_listings(archives))
+        listings = exports.read_listings(archives)
         tables = {"places": exports.unique_places(listings), QUARANTINE: exports.rejects(listings)}
         return output.replace_tables(tables)["places"]
 
 
+def take_stock(folder: str, output: Output) -> DataFrame:
+    """Store a ``manifest`` of every file in a folder of exports, so that no delivery is lost unseen."""
+    with scratch_scope(output.spark):
+        return output.replace_table("manifest", exports.manifest(read_archive_folder(output.spark, folder)))
+
+
 class PlaceStore:
     """A stored table of places that takes deliveries. A delivered row replaces the stored one whole."""
 
@@ -86,7 +92,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive, how many files were rejected and how many records were invalid, repeated or kept."""
     archives = Tables(spark, data_dir)["place_archives"]
-    return exports.reconcile(archives, materialize(exports.read_listings(archives)))
+    return exports.reconcile(archives, exports.read_listings(archives))
 
 
 def place_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.functions.sql import listed, quote, text_array
-from placeflow.operators import enrichment, links
+from placeflow.functions.sql import quote
+from placeflow.operators import enrichment, exports, links
 from placeflow.operators.menu_items import menu_rows
 from placeflow.plans.enricher import Enricher, Lookups
-from placeflow.plans.places import ingest_archives
+from placeflow.plans.places import QUARANTINE, ingest_archives
 from placeflow.plans.sheets import LINKS_SHEET, MENU_DATA, MENU_SHEET, MISSING_REPORT, ORDERING_LINKS
 from placeflow.relational.keyed import aggregate
+from placeflow.relational.membership import only_matches
 from placeflow.session import side_by_side
 from placeflow.sources.archives import zip_archives
 from placeflow.storage.files import finished_folders, literal_path, read_parquet
 from placeflow.storage.published import Output, Sheet
-from placeflow.storage.scratch import materialize_counting, scratch_scope
+from placeflow.storage.scratch import materialize, materialize_counting, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_PUBLISHED = ("place_id", "shop_name", "menu", *links.PUBLISHED_LINKS)
+
 
 def result_tables(enriched: DataFrame) -> dict[Sheet, DataFrame]:
     """The menu items, ordering links and failures of enriched places."""
@@ -34,15 +37,15 @@ def result_tables(enriched: DataFrame) -> dict[Sheet, DataFrame]:
 
 def run_restaurant_job(archives: DataFrame, job: Enricher, output: Output) -> int:
     """Ingest and enrich the places of the archives, publish all tables, and return how many there were."""
-    with scratch_scope(output.spark):
-        places, lookups = side_by_side(output.spark, lambda: ingest_archives(archives, output), job.lookups)
-        enriched, processed = materialize_counting(job.enrich(places, lookups))
-        _publish(output, result_tables(enriched))
+    with scratch_scope(output.spark), output.bundle() as draft:
+        enriched, processed = materialize_counting(job.enrich(ingest_archives(archives, draft)).select(*_PUBLISHED))
+        publish_results(draft, result_tables(enriched))
     log.info("Processed %d places into %s", processed, output.folder)
     return processed
 
 
-def _publish(output: Output, tables: dict[Sheet, DataFrame]) -> None:
+def publish_results(output: Output, tables: dict[Sheet, DataFrame]) -> None:
+    """Publish the three ``result_tables``, and two of them again as the hand-over sheets."""
     output.publish({**tables, MENU_SHEET: tables[MENU_DATA], LINKS_SHEET: tables[ORDERING_LINKS]})
 
 
@@ -83,14 +86,19 @@ class ResumableRun:
         """Work off the unfinished archives, telling ``report`` of each step; return the places added."""
         archives = zip_archives(archives)
         processed, lookups = 0, None
-        while names := self._next_archives(archives, archives_per_batch):
-            lookups = lookups or self._lookups(job)
-            batch = self._new_attempt("batch")
-            processed += self._write_tables(_named(archives, names), job, lookups, batch)
-            report(f"Wrote the tables for {names[0]} to {names[-1]}")
-            batch.replace_table("archives", self.spark.sql(f"SELECT explode({text_array(names)}) AS archive_name"))
-            report(f"Finished {len(names)} archives")
-        return processed
+        while True:
+            with scratch_scope(self.spark):
+                names = self._next_archives(archives, archives_per_batch)
+                first, last, count = names.selectExpr("min(archive_name)", "max(archive_name)", "count(*)").first()
+                if not count:
+                    return processed
+                lookups, batch = lookups or self._lookups(job), self._new_attempt("batch")
+                # The range lets the scan skip other files; the join leaves out finished archives within it.
+                in_range = archives.where(f"archive_name BETWEEN {quote(first)} AND {quote(last)}")
+                processed += self._write_tables(only_matches(in_range, names, ["archive_name"]), job, lookups, batch)
+                report(f"Wrote the tables for {first} to {last}")
+                batch.replace_table("archives", names)
+                report(f"Finished {count} archives")
 
     def read(self, sheet: Sheet) -> DataFrame:
         """The rows of one result table from all finished batches."""
@@ -98,31 +106,37 @@ class ResumableRun:
 
     def publish(self, output: Output) -> None:
         """Publish the finished batches as the same tables that a single run gives."""
-        _publish(output, {sheet: self.read(sheet) for sheet in (MENU_DATA, ORDERING_LINKS, MISSING_REPORT)})
+        working = {"places": exports.PLACES_SCHEMA, QUARANTINE: exports.REJECTS_SCHEMA}
+        with output.bundle() as draft:
+            draft.replace_tables({name: self._finished(name, schema) for name, schema in working.items()})
+            publish_results(draft, {sheet: self.read(sheet) for sheet in (MENU_DATA, ORDERING_LINKS, MISSING_REPORT)})
 
     def _new_attempt(self, kind: str) -> Output:
-        return Output(self.spark, f"{self.folder}/{kind}-{uuid.uuid4().hex}")
+        return Output(self.spark, f"{self.folder}/{kind}-{uuid.uuid4().hex}", is_draft=True)
 
     def _lookups(self, job: Enricher) -> Lookups:
-        def kept(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        def kept(name: str, compute: Callable[[None], DataFrame]) -> DataFrame:
             if finished := finished_folders(self.spark, self.folder, f"lookup-*/{name}"):
                 return self.spark.read.parquet(literal_path(finished[0]))
             with scratch_scope(self.spark):
-                return self._new_attempt("lookup").replace_table(name, compute())
+                return self._new_attempt("lookup").replace_table(name, compute(None))
 
         steps = (lambda: kept("links", job.checked_links), lambda: kept("visits", job.site_visits))
         return Lookups(*side_by_side(self.spark, *steps))
 
-    def _next_archives(self, archives: DataFrame, count: int) -> list[str]:
+    def _next_archives(self, archives: DataFrame, count: int) -> DataFrame:
         done = self._finished("archives", "archive_name string")
         pending = archives.select("archive_name").join(done, "archive_name", "anti")
-        return [row.archive_name for row in pending.orderBy("archive_name").take(count)]
+        return materialize(pending.orderBy("archive_name").limit(count))
 
     def _write_tables(self, archives: DataFrame, job: Enricher, lookups: Lookups, batch: Output) -> int:
-        with scratch_scope(self.spark):
-            new = ingest_archives(archives, batch).join(self._finished("places", "place_id string"), "place_id", "anti")
-            enriched, processed = materialize_counting(job.enrich(new, lookups))
-            batch.publish(result_tables(enriched))
+        listings = exports.read_listings(archives)
+        places = exports.unique_places(listings)
+        known = only_matches(self._finished("places", "place_id string"), places, ["place_id"])
+        tables = {"places": places.join(known, "place_id", "anti"), QUARANTINE: exports.rejects(listings)}
+        new = batch.replace_tables(tables)["places"]
+        enriched, processed = materialize_counting(job.enrich(new, lookups).select(*_PUBLISHED))
+        batch.publish(result_tables(enriched))
         return processed
 
     def _finished(self, table: str, schema: str) -> DataFrame:
@@ -130,12 +144,6 @@ class ResumableRun:
         return read_parquet(self.spark, schema, *(path.removesuffix("archives") + table for path in records))
 
 
-def _named(archives: DataFrame, names: list[str]) -> DataFrame:
-    """The range lets the scan skip other files; the list leaves out finished archives within it."""
-    in_range = f"archive_name BETWEEN {quote(names[0])} AND {quote(names[-1])}"
-    return archives.where(f"{in_range} AND archive_name IN ({listed(map(quote, names))})")
-
-
 def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of the listing feed with their links and menus."""
     job = Enricher.over(spark, data_dir)

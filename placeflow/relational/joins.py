@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.sql import listed
-from placeflow.relational.keyed import aggregate
 from placeflow.session import task_count
 from placeflow.storage.scratch import materialize
 
@@ -70,13 +69,15 @@ def is_small(rows: DataFrame) -> bool:
     return True
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1") -> HotKeys:
+def hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1", also: Sequence[Sequence[str]] = ()) -> HotKeys:
     """The keys that hold over half a task's share of the rows; there are at most two per task.
 
     ``on`` are expressions. ``weight`` says for how many rows a row stands, if they are counted already.
+    The keys of further joins of the same rows can be counted in the same pass, as ``also``.
     """
-    parts = 2 * task_count(rows.sparkSession)
-    keyed = rows.selectExpr(f"xxhash64({listed(on)}) AS key", f"{weight} AS weight")
+    keys = [f"xxhash64({listed(key)})" for key in (on, *also)]
+    parts = 2 * task_count(rows.sparkSession) * len(keys)
+    keyed = rows.selectExpr(f"explode(array({listed(keys)})) AS key", f"{weight} AS weight")
     sizes = keyed.rollup("key").agg(F.sum("weight").alias("size")).where(f"size > {MIN_ROWS_PER_SALT}")
     largest = dict(sizes.orderBy("size", ascending=False).take(parts + 1))
     share = max(largest.pop(None, 0) / parts, MIN_ROWS_PER_SALT)

@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.relational.joins import is_small
+from placeflow.storage.scratch import materialize
+
 FILTER_WORDS = 1 << 20
 BITS_PER_KEY = 3
 
@@ -20,6 +23,18 @@ def might_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return _probe(rows, keys, on, "semi")
 
 
+def only_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi join that never sorts ``rows``, and shuffles at most those that might match.
+
+    Keys whose files fit under Spark's broadcast threshold are broadcast themselves.
+    """
+    on = list(on)
+    keys = keys.select(*on) if is_small(keys) else materialize(keys.select(*on).distinct())
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), on, "semi")
+    return might_match(rows, keys, on).join(keys.hint("shuffle_hash"), on, "semi")
+
+
 def without_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """An anti join that reads ``rows`` twice, but shuffles only those that might match."""
     suspects = might_match(rows, keys, on)

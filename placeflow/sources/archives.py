@@ -1,24 +1,29 @@
 """ZIP exports: from a folder to archives, from archives to members, from members to records.
 
+An archive is a row with an ``archive_name`` and either its ``zip_bytes`` or the ``path`` of its file.
 Damage is data here, not failure: it is reported in an ``error`` column and the run goes on.
 """
 
+import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from functools import partial
+from itertools import compress
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from placeflow.functions.urls import percent_decode
-from placeflow.sources.records import Layout, check_file, piece_records
-from placeflow.storage.files import literal_path, matching
+from placeflow.relational.joins import deal_out
+from placeflow.sources.folders import list_files, open_file
+from placeflow.sources.records import CHARACTERS_PER_PIECE, Cells, check_file, piece_records, whole_file
+from placeflow.storage.scratch import materialize, materialize_counting
 
 KIND_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json"}
 
@@ -37,30 +42,22 @@ _DAMAGE = (
 )
 _MEMBER = {"archive_name": pa.string(), "member_name": pa.string(), "kind": pa.string()}
 _CONTENTS = pa.schema(_MEMBER | {"member_bytes": pa.binary()})
-_LAYOUT = _MEMBER | {"error": pa.string(), "headers": pa.list_(pa.string()), "first_pos": pa.int64()}
-_PIECES = pa.schema(_LAYOUT | {"text": pa.string()})
-_RECORDS = pa.schema(_LAYOUT | {"records": pa.list_(pa.list_(pa.string()))})
+_TEXTS = pa.list_(pa.string())
+_PIECES = pa.schema(
+    _MEMBER
+    | {"error": pa.string(), "headers": _TEXTS, "first_pos": pa.int64()}
+    | {"text": pa.string(), "columns": _TEXTS, "records": pa.list_(_TEXTS)}
+)
+_DIGESTS = pa.schema({"archive_name": pa.string(), "size_bytes": pa.int64(), "digest": pa.string()})
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.zip`` file directly in the folder, shaped like the ``place_archives`` table."""
-    refuse_hidden_archives(spark, folder)
-    return as_archives(spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter="*.zip"))
-
-
-def refuse_hidden_archives(spark: SparkSession, folder: str) -> None:
-    """Spark never lists files whose names start with ``_``; stop rather than lose their places."""
-    if hidden := matching(spark, folder, "_*.zip"):
-        raise ValueError(f"Rename {hidden[0]}: Spark does not read files whose names start with an underscore.")
+    """One archive per file directly in the folder, whatever its name or size. No file is opened yet."""
+    return as_archives(list_files(spark, folder))
 
 
 def as_archives(files: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source the columns of ``place_archives``.
-
-    The name comes from the file listing, so a filter on it skips files without opening them.
-    """
-    name = percent_decode("_metadata.file_name")
-    return files.selectExpr(f"{name} AS archive_name", "modificationTime AS received_at", "content AS zip_bytes")
+    return files.selectExpr("file_name AS archive_name", "modified_at AS received_at", "path")
 
 
 def zip_archives(archives: DataFrame) -> DataFrame:
@@ -73,7 +70,12 @@ def unpack(archives: DataFrame) -> DataFrame:
 
     An archive is corrupt, and gives no rows, if it cannot be opened or one such file is damaged.
     """
-    return _flat_map(zip_archives(archives).select("archive_name", "zip_bytes"), _contents, _CONTENTS)
+    return _map_archives(zip_archives(archives), _contents, _CONTENTS)
+
+
+def digests(archives: DataFrame) -> DataFrame:
+    """The ``size_bytes`` and SHA-256 ``digest`` of every archive, also of those that are never opened."""
+    return _map_archives(archives, _digest, _DIGESTS)
 
 
 def check_members(archives: DataFrame) -> DataFrame:
@@ -81,78 +83,113 @@ def check_members(archives: DataFrame) -> DataFrame:
 
     A corrupt archive gives a single row instead, with an empty ``member_name`` and a null ``kind``.
     """
-    return _cut_members(archives, ()).drop("first_pos", "text")
+    pieces = _map_archives(zip_archives(archives), partial(_pieces, (), ""), _PIECES)
+    return pieces.select(*_MEMBER, "error", "headers")
 
 
-def read_members(archives: DataFrame, kinds: tuple[str, ...] = ("csv", "json")) -> DataFrame:
-    """The rows of ``check_members``, repeated for each piece of a file of these kinds, with its ``records``.
+def read_members(archives: DataFrame, kinds: tuple[str, ...] = ("csv", "json"), wanted: str = "") -> DataFrame:
+    """Store the rows of ``check_members``, repeated for each piece of a file of these kinds, with its ``records``.
 
+    Records hold the cells of the ``columns``, which are the headers that match the pattern ``wanted``.
     ``first_pos`` is the position of a piece's first record, so each member has one row where it is 0.
-    A compressed file can only be read from its start, but the task that does so only checks it and
-    cuts it up. The pieces are dealt out afresh, so even one huge file is parsed by many tasks.
+    Small files are inflated and parsed once. A large one can only be read from its start too, but the
+    task that does so only checks it and cuts it up; its pieces are dealt out and parsed by many tasks.
     """
-    pieces = _cut_members(archives, kinds).hint("rebalance", "archive_name", "member_name", "first_pos")
-    return _flat_map(pieces, _records, _RECORDS)
+    pieces = _map_archives(zip_archives(archives), partial(_pieces, kinds, wanted), _PIECES)
+    pieces, unparsed = materialize_counting(pieces, "text IS NOT NULL")
+    if unparsed:
+        dealt = pieces.where("text IS NOT NULL").hint("rebalance", "archive_name", "member_name", "first_pos")
+        pieces = pieces.where("text IS NULL").union(materialize(_flat_map(dealt, partial(_parse, wanted), _PIECES)))
+    return pieces.drop("text")
+
+
+def _map_archives(archives: DataFrame, expand: Callable, schema: pa.Schema) -> DataFrame:
+    """``_flat_map`` with a function of an archive's name and its open content."""
+
+    def opened(row: dict) -> Iterator[tuple[dict, int]]:
+        with open_file(row["path"]) if "path" in row else io.BytesIO(row["zip_bytes"]) as content:
+            yield from expand(row["archive_name"], content)
+
+    if "zip_bytes" in archives.columns:
+        return _flat_map(archives.select("archive_name", "zip_bytes"), opened, schema)
+    return _flat_map(deal_out(archives.select("archive_name", "path"), ["path"]), opened, schema)
 
 
-def _cut_members(archives: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    return _flat_map(zip_archives(archives).select("archive_name", "zip_bytes"), partial(_pieces, kinds), _PIECES)
+def _digest(archive_name: str, content: BinaryIO) -> Iterator[tuple[dict, int]]:
+    digest = hashlib.file_digest(content, "sha256").hexdigest()
+    yield {"archive_name": archive_name, "size_bytes": content.seek(0, io.SEEK_END), "digest": digest}, 0
 
 
-def _open(row: dict) -> tuple[zipfile.ZipFile, dict[str, dict]]:
+def _open(archive_name: str, content: BinaryIO) -> tuple[zipfile.ZipFile, dict[str, dict]]:
     """The archive, and the first columns for each of its data files. Of equal names the last is read."""
-    archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
+    archive = zipfile.ZipFile(content)
     kinds = {name: KIND_BY_SUFFIX.get(name[name.rfind(".") :]) for name in archive.namelist()}
-    return archive, {
-        name: dict(zip(_MEMBER, (row["archive_name"], name, kind))) for name, kind in kinds.items() if kind
-    }
+    return archive, {name: dict(zip(_MEMBER, (archive_name, name, kind))) for name, kind in kinds.items() if kind}
 
 
-def _contents(row: dict) -> list[tuple[dict, int]]:
-    with suppress(*_DAMAGE):
-        archive, members = _open(row)
-        contents = {name: archive.read(name) for name in members}
-        return [(members[name] | {"member_bytes": content}, len(content)) for name, content in contents.items()]
-    return []
+def _contents(archive_name: str, content: BinaryIO) -> Iterator[tuple[dict, int]]:
+    """All checksums are tested first, so that only one member at a time is held."""
+    try:
+        archive, members = _open(archive_name, content)
+        for name in members:
+            _read_to_end(archive.open(name))
+    except _DAMAGE:
+        return
+    for name, member in members.items():
+        yield member | {"member_bytes": archive.read(name)}, archive.getinfo(name).file_size
 
 
-def _pieces(kinds: tuple[str, ...], row: dict) -> Iterator[tuple[dict, int]]:
+def _pieces(kinds: tuple[str, ...], wanted: str, archive_name: str, content: BinaryIO) -> Iterator[tuple[dict, int]]:
+    """Nothing may be given out before all members have proved intact, so only a batch's worth is parsed at once."""
     try:
-        archive, members = _open(row)
-        layouts = {name: _check(archive, name, member["kind"]) for name, member in members.items()}
+        archive, members = _open(archive_name, content)
+        room = _BYTES_PER_BATCH
+        for name, member in members.items():
+            size = archive.getinfo(name).file_size
+            at_once = member["kind"] in kinds and size <= min(room, 4 * CHARACTERS_PER_PIECE)
+            room -= size * at_once
+            member |= {"first_pos": 0, **_examine(archive, name, member["kind"], wanted if at_once else None)}
     except _DAMAGE as error:
-        yield {"archive_name": row["archive_name"], "member_name": "", "first_pos": 0, "error": _message(error)}, 0
+        yield {"archive_name": archive_name, "member_name": "", "first_pos": 0, "error": _message(error)}, 0
         return
-    for name, layout in layouts.items():
-        member = members[name] | {"first_pos": 0}
-        if isinstance(layout, str):
-            yield member | {"error": layout}, 0
-        elif member["kind"] not in kinds:
-            yield member | {"headers": layout.headers}, 0
-        else:
+    for name, member in members.items():
+        if "pieces" in member and member["kind"] in kinds:
             with _open_text(archive, name) as text:
-                for first_pos, length in layout.pieces:
-                    yield member | {
-                        "headers": layout.headers,
-                        "first_pos": first_pos,
-                        "text": text.read(length),
-                    }, length
+                for first_pos, length in member["pieces"]:
+                    yield member | {"first_pos": first_pos, "text": text.read(length)}, length
+        else:
+            yield member, archive.getinfo(name).file_size
+
 
+def _examine(archive: zipfile.ZipFile, name: str, kind: str, wanted: str | None) -> dict:
+    """A member's ``wanted`` cells or else its layout, or why it is unparsable.
 
-def _check(archive: zipfile.ZipFile, name: str, kind: str) -> Layout | str:
-    """A member's layout, or why it is unparsable. It is read to its end either way, for the checksum."""
+    It is read to its end either way, for the checksum.
+    """
     with _open_text(archive, name) as text:
         try:
-            return check_file(kind, text)
+            if wanted is None:
+                return check_file(kind, text)._asdict()
+            return _select(wanted, *whole_file(kind, text.read()))
         except ValueError as error:
-            while text.buffer.read(_BYTES_PER_BATCH):
-                pass
-            return _message(error)
+            _read_to_end(text.buffer)
+            return {"error": _message(error)}
+
+
+def _parse(wanted: str, piece: dict) -> Iterator[tuple[dict, int]]:
+    records = piece_records(piece["kind"], piece["headers"], piece["first_pos"], piece["text"])
+    yield piece | _select(wanted, piece["headers"], records) | {"text": None}, len(piece["text"])
+
+
+def _select(wanted: str, headers: list[str], records: list[Cells]) -> dict:
+    chosen = [bool(re.search(wanted, header.lower())) for header in headers]
+    cells = records if all(chosen) else [list(compress(record, chosen)) for record in records]
+    return {"headers": headers, "columns": list(compress(headers, chosen)), "records": cells}
 
 
-def _records(piece: dict) -> list[tuple[dict, int]]:
-    text = piece["text"] or ""
-    return [(piece | {"records": piece_records(piece["kind"], piece["headers"], piece["first_pos"], text)}, len(text))]
+def _read_to_end(member: BinaryIO) -> None:
+    while member.read(_BYTES_PER_BATCH):
+        pass
 
 
 def _open_text(archive: zipfile.ZipFile, name: str) -> io.TextIOWrapper:

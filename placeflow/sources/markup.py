@@ -50,18 +50,19 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
 
-def with_outline(pages: DataFrame, parts: Sequence[str], ancestors: int = 3) -> DataFrame:
+def with_outline(pages: DataFrame, parts: Sequence[str], ancestors: int = 3, keyword: str = "") -> DataFrame:
     """Replace ``body`` by the named parts of its outline, each an array in document order.
 
     ``texts``: the stripped, non-empty text nodes; ``phrases``: the same with white space squeezed.
     For each of them, ``kinds``: ``text``, ``comment``, ``script`` or ``style``; ``spans``: the first
     and last position of the texts inside each of its nearest ``ancestors``, the document being the
-    outermost. ``anchors``: the ``href``, visible ``anchor_text`` and ``classes`` of every ``a``.
+    outermost. For every ``a``, ``hrefs``: its address; ``mentions``: whether its visible text holds
+    the lower-case ASCII ``keyword`` in any case. All are linear in the size of the page.
     """
 
-    def parse(bodies: pa.Array) -> pa.RecordBatch:
-        outline = Outline(bodies, ancestors)
-        return pa.record_batch({part: getattr(outline, part)() for part in parts})
+    def parse(others: pa.RecordBatch, bodies: pa.Array) -> Iterator[pa.RecordBatch]:
+        outline = Outline(bodies, ancestors, keyword)
+        yield _beside(others, {part: getattr(outline, part)() for part in parts})
 
     return _replace_body(pages, parse)
 
@@ -69,25 +70,38 @@ def with_outline(pages: DataFrame, parts: Sequence[str], ancestors: int = 3) ->
 def with_start_tags(pages: DataFrame, tag: str, attributes: Sequence[str]) -> DataFrame:
     """Replace ``body`` by ``start_tags``: the given attributes of each such element, null if absent."""
 
-    def parse(bodies: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({"start_tags": Outline.start_tags(bodies, tag, attributes)})
+    def parse(others: pa.RecordBatch, bodies: pa.Array) -> Iterator[pa.RecordBatch]:
+        yield _beside(others, {"start_tags": Outline.start_tags(bodies, tag, attributes)})
 
     return _replace_body(pages, parse)
 
 
-def _replace_body(pages: DataFrame, parse: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
+def anchor_rows(pages: DataFrame) -> DataFrame:
+    """Each page once per ``a``, with ``anchor_pos``, ``href``, ``anchor_text`` and ``classes`` for its ``body``."""
+
+    def parse(others: pa.RecordBatch, bodies: pa.Array) -> Iterator[pa.RecordBatch]:
+        for page_numbers, anchors in Outline(bodies).anchors():
+            yield _beside(others.take(page_numbers), anchors)
+
+    return _replace_body(pages, parse)
+
+
+def _replace_body(pages: DataFrame, parse: Callable[[pa.RecordBatch, pa.Array], Iterator[pa.RecordBatch]]) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             step = batch.num_rows * _BYTES_PER_SLICE // (batch.nbytes + 1) + 1
             for part in (batch.slice(start, step) for start in range(0, batch.num_rows, step)):
-                kept, added = part.drop_columns("body"), parse(part["body"])
-                yield pa.record_batch([*kept.columns, *added.columns], schema=pa.schema([*kept.schema, *added.schema]))
+                yield from parse(part.drop_columns("body"), part["body"])
 
-    added_fields = from_arrow_schema(parse(pa.array([""])).schema)
+    added_fields = from_arrow_schema(next(parse(pa.record_batch({}), pa.array(["<a>"]))).schema)
     schema = StructType([*(field for field in pages.schema if field.name != "body"), *added_fields])
     return pages.selectExpr("* EXCEPT (body)", "make_valid_utf8(body) AS body").mapInArrow(parse_batches, schema)
 
 
+def _beside(rows: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
 class _Nesting(NamedTuple):
     """For each token, the innermost element open after it, and the token before which it ends."""
 
@@ -102,7 +116,7 @@ class Outline:
     script or style is one piece, content included. Elements are known by the number of their token.
     """
 
-    def __init__(self, bodies: pa.Array, ancestors: int = 3, pattern: str = _MARKUP):
+    def __init__(self, bodies: pa.Array, ancestors: int = 3, keyword: str = "", pattern: str = _MARKUP):
         # This byte never occurs in UTF-8.
         cut = b"\xff"
         marked = pc.replace_substring_regex(bodies.fill_null("").cast(pa.binary()), pattern, cut + rb"\0" + cut)
@@ -110,7 +124,7 @@ class Outline:
         flat = pieces.flatten().view(pa.string())
         markup = flat.take(np.arange(0, len(flat), 2)).dictionary_encode()
         names = pc.extract_regex(markup.dictionary, r"^<?(?P<name>!--|[!?]|/?[^\s/>]*)").field("name")
-        self._ancestors = ancestors
+        self._ancestors, self._keyword = ancestors, keyword.encode()
         self._page_starts = pieces.offsets.to_numpy() // 2
         self._raw_texts = flat.take(np.arange(1, len(flat), 2))
         self._distinct, self._names, self._tokens = markup.dictionary, pc.ascii_lower(names), markup.indices.to_numpy()
@@ -138,14 +152,32 @@ class Outline:
         pairs = pa.ListArray.from_arrays(np.arange(0, bounds.size + 1, 2), bounds.ravel())
         return self._by_page(tokens, pa.ListArray.from_arrays(_offsets(counts), pairs))
 
-    def anchors(self) -> pa.Array:
+    def hrefs(self) -> pa.Array:
+        tokens, (hrefs,) = self._attributes("a", ["href"])
+        return self._by_page(tokens, hrefs)
+
+    def mentions(self) -> pa.Array:
+        tokens = np.flatnonzero(self._named("a"))
+        text, starts, ends = self._text_ranges(tokens)
+        places = np.array([*(found.start() for found in re.finditer(self._keyword, text.lower())), len(text)])
+        return self._by_page(tokens, pa.array(places[np.searchsorted(places, starts)] + len(self._keyword) <= ends))
+
+    def anchors(self) -> Iterator[tuple[np.ndarray, dict[str, pa.Array]]]:
+        """The anchors in portions, with their pages. Unclosed ones all hold the rest of the page, so it adds up."""
         tokens, (hrefs, classes) = self._attributes("a", ["href", "class"])
-        stays_open = self._nesting.innermost[tokens] == tokens
-        inside = pa.ListViewArray.from_arrays(tokens, (self._nesting.ends[tokens] - tokens) * stays_open, self._decoded)
-        joined = pc.binary_join(pa.ListArray.from_arrays(_offsets(inside.sizes.to_numpy()), inside.flatten()), "")
-        words = pa.array([(names or "").split() for names in classes.to_pylist()], pa.list_(pa.string()))
-        fields = {"href": hrefs, "anchor_text": _squeeze(pc.utf8_trim(joined, WHITE_SPACE)), "classes": words}
-        return self._by_page(tokens, pa.record_batch(fields).to_struct_array())
+        text, starts, ends = self._text_ranges(tokens)
+        pages = np.searchsorted(self._page_starts, tokens, "right") - 1
+        positions = (np.arange(len(tokens)) - np.searchsorted(pages, pages)).astype(np.int32)
+        _, firsts = np.unique(np.cumsum(ends - starts) // _BYTES_PER_SLICE, return_index=True)
+        for some in map(slice, firsts, [*firsts[1:], None]):
+            inside = pa.array([text[start:end] for start, end in zip(starts[some], ends[some])], pa.string())
+            names = [(value or "").split() for value in classes[some].to_pylist()]
+            yield pages[some], {
+                "anchor_pos": pa.array(positions[some]),
+                "href": hrefs[some],
+                "anchor_text": _squeeze(pc.utf8_trim(inside, WHITE_SPACE)),
+                "classes": pa.array(names, pa.list_(pa.string())),
+            }
 
     @classmethod
     def start_tags(cls, bodies: pa.Array, tag: str, attributes: Sequence[str]) -> pa.Array:
@@ -161,6 +193,13 @@ class Outline:
     def _named(self, *names: str) -> np.ndarray:
         return pc.is_in(self._names, pa.array(names)).to_numpy(zero_copy_only=False)[self._tokens]
 
+    def _text_ranges(self, elements: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """All visible text end to end, and the bytes at which that of each element starts and ends."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(self._decoded)], self._decoded), "")
+        offsets = _offsets(pc.binary_length(self._decoded).to_numpy())
+        ends = np.where(self._nesting.innermost[elements] == elements, self._nesting.ends[elements], elements)
+        return text.cast(pa.binary())[0].as_py(), offsets[elements], offsets[ends]
+
     def _lineages(self) -> np.ndarray:
         """For each node, its ancestors from the nearest outwards, and -1 beyond the document."""
         parents = np.roll(self._nesting.innermost, 1)

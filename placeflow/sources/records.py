@@ -1,14 +1,15 @@
 """The records of CSV and JSON files as source text. No types are guessed, so ``007`` stays ``007``.
 
-A file is first checked from end to end, which finds its headers and the places where it can be
-cut between records. Its pieces can then be turned into cells anywhere and in any order.
+A small file is checked and read in one go. A large one is first checked from end to end, which finds
+its headers and the places where it can be cut between records. Its pieces can then be turned into
+cells anywhere and in any order.
 """
 
 import csv
 import io
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple, TextIO
 
@@ -19,6 +20,8 @@ MISSING_CELLS = frozenset(
     + ["1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 )
 
+Cells = list[str | None]
+
 _JSON_SPACE = " \t\r\n"
 _SPACES = re.compile(r"[ \t\r\n]*")
 _AFTER_ENTRY = re.compile(r"[ \t\r\n]*([,\]])")
@@ -37,33 +40,54 @@ def check_file(kind: str, text: TextIO) -> Layout:
     """Read a ``csv`` or ``json`` file without keeping it. Raises ValueError if any of it is invalid."""
     headers: list[str] = []
     pieces, first_pos, start, end = [], 0, 0, 0
-    try:
-        for count, end in enumerate((_csv_record_ends if kind == "csv" else _json_record_ends)(text, headers), 1):
-            if end - start >= CHARACTERS_PER_PIECE:
-                pieces.append((first_pos, end - start))
-                first_pos, start = count, end
-    except (csv.Error, RecursionError) as error:
-        raise ValueError(str(error)) from error
+    for count, (_, end) in enumerate(_checked_records(kind, text, headers), 1):
+        if end - start >= CHARACTERS_PER_PIECE:
+            pieces.append((first_pos, end - start))
+            first_pos, start = count, end
     if end > start or not pieces:
         pieces.append((first_pos, end - start))
     return Layout(headers, pieces)
 
 
-def piece_records(kind: str, headers: list[str], first_pos: int, text: str) -> list[list[str | None]]:
+def whole_file(kind: str, text: str) -> tuple[list[str], list[Cells]]:
+    """The headers and records of a file. Raises ValueError if any of it is invalid."""
+    headers: list[str] = []
+    records = list(_checked_records(kind, io.StringIO(text, ""), headers))
+    return headers, _csv_cells(row for row, _ in records) if kind == "csv" else _json_cells(headers, text, records)
+
+
+def piece_records(kind: str, headers: list[str], first_pos: int, text: str) -> list[Cells]:
     """The cells of the records in one piece of a checked file. A CSV record may be short."""
     if kind == "csv":
-        rows = [
-            [None if cell in MISSING_CELLS else cell for cell in row] for row in _csv_rows(io.StringIO(text, "")) if row
-        ]
-        return rows if first_pos else rows[1:]
-    decode, records, end = _json_decoder(), [], 0
+        return _csv_cells(_csv_rows(io.StringIO(text, "")))[0 if first_pos else 1 :]
+    decode, objects, end = _json_decoder(), [], 0
     while (start := text.find("{", end)) >= 0:
         fields, end = decode(text, start)
+        objects.append((fields, end))
+    return _json_cells(headers, text, objects)
+
+
+def _checked_records(kind: str, text: TextIO, headers: list[str]) -> Iterator[tuple[list | dict, int]]:
+    try:
+        yield from (_csv_records if kind == "csv" else _json_records)(text, headers)
+    except (csv.Error, RecursionError) as error:
+        raise ValueError(str(error)) from error
+
+
+def _csv_cells(rows: Iterable[list[str]]) -> list[Cells]:
+    return [[None if cell in MISSING_CELLS else cell for cell in row] for row in rows if row]
+
+
+def _json_cells(headers: list[str], text: str, objects: list[tuple[dict, int]]) -> list[Cells]:
+    """``objects`` are the decoded records of the text, each with the place where it ends."""
+    decode, records, start = _json_decoder(), [], 0
+    for fields, end in objects:
         if not {bool, list, dict}.isdisjoint(map(type, fields.values())):
-            fields = _with_source_text(text[start:end], decode)
+            fields = _with_source_text(text[text.index("{", start) : end], decode)
         if _SURROGATE_ESCAPE.search(text, start, end):
             fields = {_encodable(key): value and _encodable(value) for key, value in fields.items()}
         records.append(list(map(fields.get, headers)))
+        start = end
     return records
 
 
@@ -72,8 +96,8 @@ def _csv_rows(lines: Iterator[str]) -> Iterator[list[str]]:
     return csv.reader(lines)
 
 
-def _csv_record_ends(text: TextIO, headers: list[str]) -> Iterator[int]:
-    """Yield where each record ends, except the first, which goes into ``headers``."""
+def _csv_records(text: TextIO, headers: list[str]) -> Iterator[tuple[list, int]]:
+    """Yield each record and where it ends, except the first, which goes into ``headers``."""
     end = 0
 
     def lines() -> Iterator[str]:
@@ -90,15 +114,15 @@ def _csv_record_ends(text: TextIO, headers: list[str]) -> Iterator[int]:
         elif len(row) > len(headers):
             raise ValueError(f"a record has {len(row)} fields under {len(headers)} headers")
         elif row:
-            yield end
+            yield row, end
     if row:
         raise ValueError("a quote is never closed")
     if not headers:
         raise ValueError("there is no header")
 
 
-def _json_record_ends(text: TextIO, headers: list[str]) -> Iterator[int]:
-    """Yield where each record ends, and put all keys into ``headers``. The first character tells the format."""
+def _json_records(text: TextIO, headers: list[str]) -> Iterator[tuple[dict, int]]:
+    """Yield each record and where it ends, and put all keys into ``headers``. The first character tells the format."""
     start, keys = "", {}
     while not start.strip() and (more := text.read(CHARACTERS_PER_PIECE)):
         start += more
@@ -106,7 +130,7 @@ def _json_record_ends(text: TextIO, headers: list[str]) -> Iterator[int]:
         if not isinstance(fields, dict):
             raise ValueError("a record is not an object")
         keys |= fields
-        yield end
+        yield fields, end
     headers.extend(map(_encodable, keys))
 
 

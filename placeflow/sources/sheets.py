@@ -1,20 +1,33 @@
 """Hand-kept sheets, saved as CSV files with whatever columns their keepers left in them."""
 
 import csv
-from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.functions.sql import listed, text_array
-from placeflow.relational.keyed import first_per_key
-from placeflow.storage.files import exists, literal_path, read_parquet
-from placeflow.storage.published import CSV_OPTIONS, Sheet
+from placeflow.functions.sql import listed, once
+from placeflow.relational.joins import spread_join
+from placeflow.relational.keyed import aggregate, first_per_key
+from placeflow.storage.files import exists, literal_path, matching, read_parquet
+from placeflow.storage.published import CSV_OPTIONS, Output, Sheet
+from placeflow.storage.scratch import materialize
 
 ROW_HEADER = "Row"
 
 
+def find_sheet(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
+    """Load a sheet from a folder that holds it as ``NAME.csv``, or that a job has published it in."""
+    published = Output(spark, folder)
+    published.settle()
+    path = published.path(sheet.name)
+    if exists(spark, f"{path}.csv"):
+        return load_sheet(spark, f"{path}.csv", sheet)
+    if matching(spark, path, "*.parquet"):
+        return published.read(sheet).selectExpr("monotonically_increasing_id() AS row_pos", "*")
+    return load_sheet(spark, path, sheet)
+
+
 def load_sheet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     """Read a CSV file, or a folder of them, as ``row_pos`` and the text columns of ``sheet``.
 
@@ -28,43 +41,46 @@ def load_sheet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     )
     if not exists(spark, path):
         return nothing
-    layouts = _files_by_first_line(spark, path)
-    in_order = sorted(file for files in layouts.values() for file in files)
-    parts = (_load_layout(spark, first_line, files, in_order, sheet) for first_line, files in layouts.items())
+    files = _first_lines(spark, path)
+    layouts = aggregate(files, ["value"], "min(file)").collect()
+    parts = (
+        _load_layout(path, files.where(files["value"] == line), _headers(spark, line, example, sheet), sheet)
+        for line, example in layouts
+    )
     return reduce(DataFrame.unionByName, parts, nothing)
 
 
-def _files_by_first_line(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Spark binds all files of one read to the header of the first, so each layout needs its own read."""
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with its ``file_number`` in the order of names, and its first line as ``value``."""
     lines = spark.read.text(literal_path(path)).where("_metadata.file_block_start = 0 AND value != ''")
     numbered = lines.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value")
-    layouts = defaultdict(list)
-    for row in first_per_key(numbered, ["file"], ["line"]).collect():
-        layouts[row.value].append(row.file)
-    return layouts
+    firsts = first_per_key(numbered, ["file"], ["line"])
+    return materialize(firsts.selectExpr("file", "value", "bigint(row_number() OVER (ORDER BY file)) AS file_number"))
 
 
-def _load_layout(
-    spark: SparkSession, first_line: str, files: list[str], in_order: list[str], sheet: Sheet
-) -> DataFrame:
-    paths = [literal_path(unquote(file)) for file in files]
+def _headers(spark: SparkSession, first_line: str, file: str, sheet: Sheet) -> list[str]:
     if first_line.count('"') % 2:
-        headers = spark.read.options(**CSV_OPTIONS).csv(paths[0], header=False).first()
+        headers = list(spark.read.options(**CSV_OPTIONS).csv(literal_path(unquote(file)), header=False).first())
     else:
         headers = next(csv.reader([first_line]))
     if sheet.headers.keys().isdisjoint(headers):
-        raise ValueError(f"{files[0]} has none of the headers of {sheet.name}.")
-    cells = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", columnPruning="false").csv(
-        paths, listed(f"cell_{position} string" for position in range(len(headers)))
-    )
+        raise ValueError(f"{file} has none of the headers of {sheet.name}.")
+    return headers
 
-    def cell(header: str) -> str:
-        return f"coalesce(cell_{headers.index(header)}, '')" if header in headers else "''"
 
+def _load_layout(path: str, files: DataFrame, headers: list[str], sheet: Sheet) -> DataFrame:
+    """Spark binds all files of a read to one layout, so the rows of those with another are dropped afterwards."""
+    schema = listed([*(f"cell_{position} string" for position in range(len(headers))), "flaw string"])
+    reader = files.sparkSession.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="flaw", columnPruning="false")
     # A file with line breaks in its cells is read by one task, whose row ids count up in their low 33 bits.
-    file_number = f"array_position({text_array(in_order)}, _metadata.file_path)"
-    by_line = f"shiftleft({file_number}, 33) + monotonically_increasing_id() % {2**33}"
-    row_pos = f"bigint({cell(ROW_HEADER)})" if ROW_HEADER in headers else by_line
-    return cells.selectExpr(
-        f"{row_pos} AS row_pos", *(f"{cell(header)} AS {column}" for header, column in sheet.headers.items())
+    rows = reader.csv(literal_path(path), schema).selectExpr(
+        "*", "_metadata.file_path AS file", f"monotonically_increasing_id() % {2**33} AS line"
     )
+
+    def cell(header: str) -> str:
+        value = f"coalesce(cell_{headers.index(header)}, '')" if header in headers else "''"
+        return f"IF(flaw IS NULL, {value}, raise_error(concat(file, ' has a row of another width: ', flaw)))"
+
+    row_pos = f"bigint({cell(ROW_HEADER)})" if ROW_HEADER in headers else "shiftleft(file_number, 33) + line"
+    cells = (f"{cell(header)} AS {column}" for header, column in sheet.headers.items())
+    return spread_join(rows, files, ["file"], "inner").selectExpr(once(f"{row_pos} AS row_pos", *cells))

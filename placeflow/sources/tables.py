@@ -26,6 +26,8 @@ SCHEMAS = {
     "site_pages": f"{_CAPTURE}, body string",
     "link_probes": f"{_CAPTURE}, http_method string",
     "link_reviews": "review_id bigint, place_id string, url string, is_match boolean",
+    "menu_labels": f"label_id bigint, capture_id bigint, dishes {MENU_TYPE}",
+    "dish_reviews": "review_id bigint, name_a string, name_b string, is_same boolean",
     "platform_rules": "platform string, domain_name string, markers array<string>",
     "name_overrides": (
         f"rule_pos bigint, needle string, menu {MENU_TYPE}, ubereats string, doordash string, grubhub string"

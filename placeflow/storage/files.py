@@ -1,7 +1,9 @@
 """Files and folders on whichever file system Spark itself uses for a path."""
 
 import re
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,3 +49,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, target = locate(spark, path)
     return file_system.makeQualified(target).toString().rstrip("/")
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, destination)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {destination}.")
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """For a ``qualified`` path, the file system and name by which Python can open it, also inside a task."""
+    scheme, _, rest = path.partition(":")
+    if path.startswith("/") or scheme == "file":
+        return LocalFileSystem(), path if path.startswith("/") else "/" + rest.lstrip("/")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -1,14 +1,18 @@
 """Published tables: one folder per table, with the headers that its readers expect."""
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from placeflow.session import side_by_side
-from placeflow.storage.files import literal_path, qualified, read_parquet, write_parquet
+from placeflow.storage.files import exists, literal_path, locate, matching, move, qualified, read_parquet, write_parquet
 from placeflow.storage.scratch import new_folder
 
 # RFC 4180 quoting, with line breaks and outer white space kept inside cells.
@@ -42,11 +46,17 @@ class Sheet:
 
 @dataclass(frozen=True)
 class Output:
-    """A folder of published tables."""
+    """A folder of published tables.
+
+    Nothing is overwritten in place. A run writes its tables below ``_runs``, and they are moved into
+    the folder once all are whole. The tables that they replace are kept there, under ``replaced``,
+    for the owner's retention policy to expire. There is one writer at a time.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    is_draft: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None, file_format: str = "parquet") -> "Output":
@@ -63,14 +73,43 @@ class Output:
             if file.replace(":///", ":/", 1).startswith(targets):
                 raise ValueError(f"Publishing in {self.folder} would overwrite the input {file}.")
 
+    @contextmanager
+    def bundle(self) -> Iterator["Output"]:
+        """Give a draft to write to. Its tables replace the published ones at the end, or none if the block fails.
+
+        One rename commits the draft. A switch that is cut short after that is finished by the next
+        read or write, so neither meets tables of different runs.
+        """
+        if self.is_draft:
+            yield self
+            return
+        self.settle()
+        run = self.path(f"_runs/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        file_system, draft = locate(self.spark, f"{run}/draft")
+        try:
+            yield replace(self, folder=f"{run}/draft", is_draft=True)
+            move(self.spark, f"{run}/draft", f"{run}/ready")
+        finally:
+            file_system.delete(draft, True)
+        self.settle()
+
+    def settle(self) -> None:
+        """Move the tables of a committed run into their places."""
+        for table in matching(self.spark, self.folder, "_runs/*/ready/*"):
+            run, _, name = table.rsplit("/", 2)
+            if exists(self.spark, self.path(name)):
+                move(self.spark, self.path(name), f"{run}/replaced/{name}")
+            move(self.spark, table, self.path(name))
+
     def publish(self, tables: Mapping[Sheet, DataFrame]) -> None:
-        """Replace the given sheets, side by side. Any failed write raises."""
+        """Replace the given sheets together. Any failed write raises, and leaves all as they were."""
 
-        def write(sheet: Sheet) -> None:
+        def write(draft: Output, sheet: Sheet) -> None:
             writer = sheet.with_headers(tables[sheet]).write
-            writer.save(self.path(sheet.name), self.file_format, "overwrite", **FORMATS[self.file_format])
+            writer.save(draft.path(sheet.name), self.file_format, **FORMATS[self.file_format])
 
-        side_by_side(self.spark, *(partial(write, sheet) for sheet in tables))
+        with self.bundle() as draft:
+            side_by_side(self.spark, *(partial(write, draft, sheet) for sheet in tables))
 
     def read(self, sheet: Sheet) -> DataFrame:
         """A published sheet under its column names."""
@@ -78,6 +117,7 @@ class Output:
 
     def read_as_stored(self, sheet: Sheet, schema: str | None = None) -> DataFrame:
         """A published sheet under the headers found in its files."""
+        self.settle()
         path = literal_path(self.path(sheet.name))
         schema = schema or self.spark.read.load(path, self.file_format, header=True).schema
         return self.spark.read.load(path, self.file_format, schema, **FORMATS[self.file_format])
@@ -87,13 +127,17 @@ class Output:
         self.publish({sheet: rows})
         return self.read(sheet).selectExpr(*(column for column in rows.columns if column in sheet.headers.values()))
 
+    def read_table(self, name: str, schema: str | StructType) -> DataFrame:
+        """A working table, which is empty if it was never written."""
+        self.settle()
+        return read_parquet(self.spark, schema, *[self.path(name)] * exists(self.spark, self.path(name)))
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a typed working table, always as Parquet, and return what was written."""
-        write_parquet(rows, self.path(name), "overwrite")
-        return read_parquet(self.spark, rows.schema, self.path(name))
+        return self.replace_tables({name: rows})[name]
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``replace_table`` for several names, side by side."""
-        return dict(
-            zip(tables, side_by_side(self.spark, *(partial(self.replace_table, *table) for table in tables.items())))
-        )
+        """``replace_table`` for several names together."""
+        with self.bundle() as draft:
+            side_by_side(self.spark, *(partial(write_parquet, rows, draft.path(name)) for name, rows in tables.items()))
+        return {name: read_parquet(self.spark, rows.schema, self.path(name)) for name, rows in tables.items()}

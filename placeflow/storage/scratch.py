@@ -41,9 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """``materialize``, and count the rows that meet the condition during the same write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
+    stored, (matches,) = materialize_measuring(rows, f"count_if({condition})")
+    return stored, matches
+
+
+def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
+    """``materialize``, and compute aggregates over all rows during the same write."""
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
+    stored = materialize(rows.observe(observation, *(F.expr(text).alias(name) for text, name in zip(measures, names))))
+    return stored, list(map(observation.get.get, names))
 
 
 @contextmanager

@@ -12,7 +12,6 @@ from placeflow.operators import exports, maps, overrides, probes, schools, searc
 from placeflow.operators.captures import current_pages, latest
 from placeflow.operators.links import PUBLISHED_LINKS, PUBLISHED_PLATFORMS
 from placeflow.operators.menu_items import MenuRules, menu_rows, with_menu
-from placeflow.operators.places import PLACE_COLUMNS
 from placeflow.operators.schools import DIRECTORY_COLUMNS, SCHOOL_KEY
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.schools import SchoolJob
@@ -21,6 +20,7 @@ from placeflow.relational.keyed import aggregate, first_per_key
 from placeflow.session import side_by_side
 from placeflow.sources.tables import MENU_TYPE
 from placeflow.storage.scratch import materialize
+from placeflow.streaming.inputs import archive_stream
 from placeflow.streaming.job import StreamJob
 
 _CAPTURED = "fetched_at timestamp, capture_id bigint"
@@ -35,14 +35,19 @@ class PlacesFromArchives(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        source = _texts("archive_name", "member_name")
-        self.places = self.table(
-            "places", f"{_texts(*PLACE_COLUMNS)}, {source}, record_pos bigint", exports.first_by_source
-        )
-        self.quarantine = self.table("quarantine", f"{source}, {_texts('reason', 'detail')}")
+        self.places = self.table("places", exports.PLACES_SCHEMA, exports.first_by_source)
+        self.quarantine = self.table("quarantine", exports.REJECTS_SCHEMA)
+
+    def arrivals(self, inbox: str) -> DataFrame:
+        """The stream of the archives in a folder, with its ledger beside this job's checkpoint."""
+        return archive_stream(self.spark, inbox, f"{self.folder}/ledger")
+
+    def settings(self) -> dict[str, str]:
+        # Otherwise catching up after a crash would only repeat the unfinished batch.
+        return {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        listings = materialize(exports.read_listings(batch))
+        listings = exports.read_listings(batch)
         side_by_side(
             self.spark,
             lambda: self.quarantine.commit(batch_id, exports.rejects(listings)),
@@ -164,9 +169,10 @@ class OrderingLinks(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        searches = batch.where("is_search")
         searched, probed = side_by_side(
             self.spark,
-            lambda: self.choices.commit(batch_id, self.job.link_choices(PUBLISHED_PLATFORMS, batch.where("is_search"))),
+            lambda: self.choices.commit(batch_id, self.job.link_choices(None, PUBLISHED_PLATFORMS, searches)),
             lambda: self.probes.commit(batch_id, probes.latest_probes(batch.where("NOT is_search"))),
         )
         key = list(search.SEARCH_KEY)
@@ -191,7 +197,7 @@ class OrderingLinks(StreamJob):
         ruled = spread_join(places, overrides.rule_contents(self.job.tables["name_overrides"]), ["rule_pos"], "inner")
         pairs = listed(f"'{name}', {column}" for name, column in zip(PUBLISHED_PLATFORMS, PUBLISHED_LINKS))
         self._store_links(0, ruled.selectExpr("*", f"stack({len(PUBLISHED_LINKS)}, {pairs}) AS (platform, link)"))
-        looked_up = places.where("rule_pos IS NULL")
+        looked_up = places.where(overrides.IS_LOOKED_UP)
         self.requests.commit(0, search.search_requests(looked_up, PUBLISHED_PLATFORMS, self.job.search_endpoint))
 
     def _store_links(self, version: int, rows: DataFrame) -> None:

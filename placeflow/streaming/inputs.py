@@ -1,28 +1,19 @@
 """Streams over folders into which files are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
-from placeflow.sources.archives import as_archives, refuse_hidden_archives
+from placeflow.sources.archives import as_archives
+from placeflow.sources.folders import stream_files
 from placeflow.sources.tables import SCHEMAS
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def capture_stream(spark: SparkSession, folder: str, log_name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a capture log, as its Parquet files arrive in the folder."""
-    return _reader(spark, SCHEMAS[log_name], files_per_batch).parquet(folder)
-
-
-def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """One row per ``*.zip`` file, as they arrive in the folder."""
-    refuse_hidden_archives(spark, folder)
-    return as_archives(
-        _reader(spark, _BINARY_FILES, files_per_batch).load(folder, "binaryFile", pathGlobFilter="*.zip")
-    )
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[log_name]).option("maxFileAge", "36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def archive_stream(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
+    """One archive per file, as they arrive in the folder. Those seen so far are recorded in ``ledger``."""
+    return as_archives(stream_files(spark, folder, ledger))

@@ -170,7 +170,10 @@ ARCHIVES = {
     "checksum.zip": zipped(
         {"ok.csv": "place_id,name\nq1,I\n", "bad.csv": "place_id,name\nq2,J\n"}
     ).replace(b"q2,J", b"q2,K"),
+    "empty.zip": b"",
     "no data.zip": zipped({"notes.txt": "nothing"}),
+    "_z.zip": zipped({"x.csv": "place_id,name\np1,\n", "y.csv": ""}),
+    ".z.zip": b"hidden and no archive",
     "text.zip": b"not an archive",
     "upper.ZIP": zipped({"x.csv": "place_id,name\nq3,L\n"}),
 }
@@ -267,6 +270,7 @@ def link_probes():
         head(DASH + "refused", 403),
         head(GRUB + "only", 200),
         entry("httpd.example"),
+        head(GRUB + "a-month-later", 200, seconds=720 * 3600 + 7),
     )
 
 

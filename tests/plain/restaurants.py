@@ -1,8 +1,10 @@
 import re
 from collections import Counter
+from datetime import timedelta
 from functools import cached_property
+from hashlib import sha256
 from itertools import takewhile
-from statistics import mean, median
+from statistics import geometric_mean, mean, median
 from types import SimpleNamespace as Row
 from urllib.parse import parse_qsl, quote_plus, unquote, urlsplit
 
@@ -173,6 +175,53 @@ class Plain(PlainPlaces, PlainPages):
             if 0 < len(streak) < 3:
                 yield *request, len(streak), status_of(streak[0]), streak[0].fetched_at
 
+    def stale_capture_frontier(self):
+        now = max(row.fetched_at for log in ("search_pages", "site_pages", "link_probes") for row in self.table(log))
+        for (kind, url, count), captures in self.requests():
+            for last in captures[-1:]:
+                if now - last.fetched_at > timedelta(hours=720):
+                    yield kind, url, last.capture_id, last.fetched_at, status_of(last) == 200, count
+
+    def menu_price_index(self):
+        moments, week = [row.fetched_at for row in self.table("site_pages")], timedelta(days=7)
+        first = min(moments).replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(min(moments).weekday())
+        mondays = [first + number * week for number in range((max(moments) - first) // week + 1)]
+        prices = {
+            (url, dish, monday): amount_of(price)
+            for url, dish, _, price, start, end, _ in self.menu_price_history()
+            for monday in mondays
+            if amount_of(price) and start <= monday and (end is None or monday < end)
+        }
+        for state, places in grouped(self.feed, lambda place: place.state_code).items():
+            urls, index = {choose_page(place.website, self.current.get)[2] for place in places}, 100
+            by_monday = grouped((key for key in prices if key[0] in urls), lambda key: key[2])
+            for monday in mondays:
+                pairs = [(prices[key], prices.get((*key[:2], monday - week))) for key in by_monday[monday]]
+                if ratios := [float(new / old) for new, old in pairs if old]:
+                    index *= geometric_mean(ratios)
+                    moves = sum(ratio > 1 for ratio in ratios), sum(ratio < 1 for ratio in ratios)
+                    yield state, monday, len(ratios), *moves, geometric_mean(ratios), index
+
+    def changes_since(self, earlier):
+        names = ("shop_name", "menu", "ubereats_link", "doordash_link", "failure_reasons")
+        before = {row[0]: row[1:] for row in earlier.restaurant_enrichment_run()}
+        for place_id, *new in self.restaurant_enrichment_run():
+            old = before.pop(place_id, ())
+            if old != tuple(new):
+                columns = sorted(name for name, was, now in zip(names, old, new) if was != now)
+                had, has = Counter(old and old[1]), Counter(new[1])
+                kind = "changed" if old else "added"
+                yield place_id, kind, new[0], *new[2:4], columns, (has - had).total(), (had - has).total()
+        yield from ((place_id, "removed", "", "", "", [], 0, len(old[1])) for place_id, old in before.items())
+
+    def manifest(self, file_name=lambda row: row.archive_name):
+        ids = grouped([listing for listing in self.exported if all(listing[:2])], lambda listing: listing[6])
+        for row in self.table("place_archives"):
+            name, content = row.archive_name, row.zip_bytes
+            fits = dict(ignored=name not in self.archives, empty=not content, corrupt=self.archives.get(name) is None)
+            state = next((state for state in fits if fits[state]), "read")
+            yield file_name(row), len(content), sha256(content).hexdigest(), state, len({each[0] for each in ids[name]})
+
     def enrichment_coverage_rollup(self):
         groups = {("city", *city): places for city, places in self.cities.items()} | {("total", "", ""): self.enriched}
         groups |= grouped(self.enriched, lambda p: ("state", p.state_code, ""))

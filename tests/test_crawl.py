@@ -48,9 +48,10 @@ def test_the_school_commands_start_from_an_empty_folder(spark, tmp_path, capsys)
     common = ["--data", str(tmp_path / "data"), "--location", "Elm", "--location", "Oak"]
     cli.main(["fetch", "schools", *common])
     cli.main(["fetch", "schools", *common])
+    cli.main(["fetch", "school-retries", *common])
     cli.main(["schools", *common, "--output", str(tmp_path / "out")])
     lines = capsys.readouterr().out.splitlines()
-    assert lines[:2] == ["2 requests captured", "0 requests captured"]
+    assert lines[:3] == [f"0 requests captured, {count} refused" for count in (2, 2, 0)]
     assert "Missing Data Report: 2 rows saved" in lines
 
 
@@ -71,13 +72,11 @@ def test_requests_to_one_host_keep_their_pause(spark):
         assert min((later - earlier).total_seconds() for earlier, later in pairwise(moments)) >= 0.099
 
 
-def test_reserved_hosts_are_logged_as_refused(spark, odd_dir, tmp_path):
+def test_requests_to_reserved_hosts_are_refused_and_stay_out_of_the_logs(spark, odd_dir, tmp_path):
     captures = crawl.capture_fetch_live(spark, odd_dir, str(tmp_path))
     assert_same_rows(captures.select("kind", "url"), [request[:2] for request in plain(odd_dir).fetch_frontier()])
-    assert set(rows_of(captures.select("http_status", "fetch_error"))) == {
-        (None, "not a public web address")
-    }
-    assert Tables(spark, str(tmp_path))["search_pages"].count() == captures.where("kind = 'search'").count()
+    assert set(rows_of(captures.select("capture_id", "fetch_error"))) == {(None, "not a public web address")}
+    assert not any(log in Tables(spark, str(tmp_path)) for log in crawl.LOGS)
 
 
 @pytest.mark.parametrize(

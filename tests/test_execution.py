@@ -8,15 +8,19 @@ import subprocess
 import sys
 import zipfile
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
 
-from placeflow.operators import exports
-from placeflow.plans import links, pages, restaurants, schools
+from placeflow.operators import captures, exports
+from placeflow.plans import enricher, links, menus, pages, restaurants, schools
+from placeflow.sources import markup
 from placeflow.sources.markup import Outline
+from placeflow.sources.tables import Tables
 from placeflow.storage.scratch import new_folder
-from tests.support import rows_of, zipped
+from tests.odd_rows import UBER, dishes, place
+from tests.support import capture, rows_of, write_tables, zipped
 
 
 @pytest.fixture
@@ -44,6 +48,47 @@ def test_enrichment_has_only_equi_joins(explain, as_on_a_cluster):
     assert not re.search("Cartesian|Broadcast|SinglePartition|BatchEvalPython", explain(restaurants.enriched_feed))
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_pages_that_no_place_needs_never_reach_the_parser(spark, tmp_path, monkeypatch, request, large):
+    def guarded(rows, parse):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        checked = "IF(contains(body, 'unneeded'), raise_error('parsed in vain'), body) AS body"
+        return replace_body(rows.selectExpr("* EXCEPT (body)", checked), parse)
+
+    if large:
+        request.getfixturevalue("as_on_a_cluster")
+    plans, replace_body, search = [], markup._replace_body, "https://search.example/html/?q=%s++Elm+ubereats"
+    monkeypatch.setattr(markup, "_replace_body", guarded)
+    sites = [("a.example", "unneeded"), ("a.example", dishes(("Tea", 2))), ("b.example", dishes(("unneeded", 2)))]
+    folder = write_tables(
+        tmp_path,
+        place_rows=[place("a", "Shop", "a.example", row_pos=0)],
+        platform_rules=[{"platform": "ubereats", "domain_name": "ubereats.example", "markers": ["/store/"]}],
+        site_pages=[capture(number, f"http://{site}", body) for number, (site, body) in enumerate(sites)],
+        search_pages=[capture(1, search % "Shop", UBER + "a"), capture(2, search % "Other", "unneeded")],
+        link_probes=[capture(1, UBER + "a", method="HEAD")],
+    )
+    assert menus.restaurant_menus(spark, folder).count() == links.restaurant_links(spark, folder).count() == 1
+    assert len(plans) == 3 and not any(re.search("Sort.*body", plan) for plan in plans)
+
+
+@pytest.mark.parametrize("step", [captures.current_pages, captures.compact])
+def test_no_sort_carries_a_body(spark, data_dir, step):
+    def sorted_columns(node):
+        below = (sorted_columns(node.children().apply(index)) for index in range(node.children().size()))
+        return (node.output().toString() if node.nodeName() == "Sort" else "") + "".join(below)
+
+    plan = step(Tables(spark, data_dir)["site_pages"])._jdf.queryExecution().executedPlan()
+    assert "body" not in sorted_columns(plan.initialPlan())
+
+
+def test_the_keys_of_places_are_counted_once_for_all_joins(spark, odd_dir, as_on_a_cluster, monkeypatch):
+    counting = Mock(wraps=enricher.hot_keys)
+    monkeypatch.setattr(enricher, "hot_keys", counting)
+    restaurants.enriched_feed(spark, odd_dir)
+    assert counting.call_count == 1
+
+
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
     script = """import pickle, sys, pyarrow
 sys.modules["placeflow"] = None

@@ -113,6 +113,7 @@ def test_only_valid_json_is_parsed_whole(spark):
 
     parsed = parse_whole("value", "struct<elements: array<string>>")
     bodies.add('{"elements": {"a": 1}}')
+    bodies |= {valid + escape for escape in ('],"complete":true}', "]}", '],"x":[1', f',{valid}],"content":[{valid}')}
     assert evaluate(spark, f"{parsed} IS NOT NULL", bodies) == {body: is_object(body) for body in bodies}
 
 

@@ -6,16 +6,19 @@ import pytest
 
 from placeflow import cli
 from placeflow.operators.overrides import with_rule_pos
-from placeflow.plans import sheets
+from placeflow.plans import refresh, sheets
 from placeflow.plans.enricher import Enricher
+from placeflow.plans.menus import restaurant_menus
+from placeflow.plans.pages import page_link_resolve
+from placeflow.plans.places import ingest_archives
 from placeflow.plans.restaurants import ResumableRun, published_places
 from placeflow.plans.schools import SchoolJob, school_report_retire, school_run_publish
 from placeflow.plans.sql import statement
 from placeflow.sources.archives import read_archive_folder
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
-from tests.odd_rows import ARCHIVES, UBER, write_odd_rows
-from tests.support import SPARK_ERRORS, assert_same_rows, plain, rows_of, run_sql
+from tests.odd_rows import ARCHIVES, UBER, dishes, place, write_odd_rows
+from tests.support import SPARK_ERRORS, assert_same_rows, capture, plain, rows_of, run_sql, write_tables, zipped
 
 RESTAURANT_HEADERS = {
     sheets.MENU_DATA: ["Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price"],
@@ -48,15 +51,80 @@ def test_restaurant_command_publishes_and_replaces_five_tables(spark, odd_dir, t
         assert (stored.columns, stored.count()) == (headers, 0)
 
 
-def test_archives_that_spark_would_skip_are_an_error(spark, tmp_path):
-    (tmp_path / "_late.zip").write_bytes(ARCHIVES["b.zip"])
-    with pytest.raises(ValueError, match="_late.zip"):
-        read_archive_folder(spark, str(tmp_path))
+def test_no_file_of_the_folder_is_passed_over(spark, tmp_path):
+    names = ["_a.zip", ".b.zip", "c:[1].zip"]
+    for name in names:
+        (tmp_path / name).write_bytes(zipped({"x.csv": f"place_id,name\n{name},Shop\n"}))
+    (tmp_path / "empty.zip").touch()
+    output = Output(spark, str(tmp_path / "folder.zip"))
+    for _ in range(2):
+        places = ingest_archives(read_archive_folder(spark, str(tmp_path)), output)
+        assert_same_rows(places.select("place_id", "archive_name"), zip(names, names))
+    quarantine = spark.read.parquet(output.path("quarantine")).drop("detail")
+    assert_same_rows(quarantine, [("empty.zip", "", "corrupt_archive")])
+
+
+def test_manifest_command_takes_stock_of_every_file(spark, odd_dir, tmp_path, capsys):
+    for name, content in ARCHIVES.items():
+        (tmp_path / name).write_bytes(content)
+    cli.main(["manifest", "--archives", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert "1 files empty" in capsys.readouterr().out
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/manifest"), plain(odd_dir).manifest())
+
+
+def test_a_page_of_unclosed_anchors_stops_nothing(spark, tmp_path):
+    # Made up for the test: every anchor holds all that follows it.
+    endless = "<a>" * 10_000 + "<a href=/eat>" + "word " * 45_000 + "menu"
+    bodies = {"http://unused.example": endless, "http://a.example": endless, "http://a.example/eat": dishes(("Tea", 2))}
+    captures = [capture(number, *page) for number, page in enumerate(bodies.items())]
+    folder = write_tables(tmp_path, site_pages=captures, place_rows=[place("a", "Shop", "a.example", row_pos=0)])
+    assert_same_rows(restaurant_menus(spark, folder), [("a", 0, "Shop", "Tea", "", "2")])
+    assert_same_rows(page_link_resolve(spark, folder).select("first_anchor_pos"), [(10_000,)] * 2)
+
+
+def test_refresh_redoes_only_affected_places_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def export(name, ids):
+        lines = "".join(f"{place_id},{name} {place_id},{place_id}.example\n" for place_id in ids)
+        return {"archive_name": f"{name}.zip", "zip_bytes": zipped({"x.csv": "place_id,name,website\n" + lines})}
+
+    pages = [capture(ord(name), f"http://{name}.example", dishes(("Tea", 2), ("Pie", 3))) for name in "abcdef"]
+    pages.append(capture(1, "http://h.example", "<a href=/menu>"))
+    before = write_tables(tmp_path / "old", place_archives=[export("m", "abcdh"), export("n", "e")], site_pages=pages)
+    pages += [capture(200, "http://b.example", dishes(("Tea", 4), ("Pie", 3))), capture(201, "http://c.example")]
+    pages.append(capture(202, "http://h.example/menu", dishes(("Eel", 7))))
+    after = write_tables(tmp_path / "new", place_archives=[export("k", "df"), export("m", "abcdh")], site_pages=pages)
+    output, redone = Output(spark, str(tmp_path / "out")), []
+
+    class Watched(Enricher):
+        def enrich(self, rows, lookups=None):
+            redone.append("".join(sorted(row.place_id for row in rows.collect())))
+            return super().enrich(rows, lookups)
+
+    def run(folder):
+        job = Watched.over(spark, folder)
+        return rows_of(refresh.refresh_restaurant_job(job.tables["place_archives"], job, output))
+
+    def assert_published(folder):
+        assert_same_rows(published_places(output.read).drop("link_rows"), plain(folder).restaurant_enrichment_run())
+
+    def stop(draft, tables):
+        draft.publish(tables)
+        raise InterruptedError
+
+    run(before)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "publish_results", stop)
+        run(after)
+    assert_published(before)
+    assert_same_rows(run(after), plain(after).changes_since(plain(before)))
+    assert run(after) == []
+    assert_published(after)
+    assert redone == ["abcdeh", "bcdfh", "bcdfh", ""]
 
 
 def test_a_stopped_run_resumes_without_losing_or_doubling(spark, odd_dir, tmp_path):
     job, steps = Enricher.over(spark, odd_dir), []
-    archives = job.tables["place_archives"].where("archive_name < 'c'")
+    archives = job.tables["place_archives"].where("archive_name BETWEEN 'a' AND 'c'")
 
     def stop_in_second_batch(step):
         steps.append(step)
@@ -69,7 +137,11 @@ def test_a_stopped_run_resumes_without_losing_or_doubling(spark, odd_dir, tmp_pa
     assert {row[0] for row in rows_of(published_places(run.read))} == {"p1", "p2", "1.50"}
     assert run.run(archives, job, 1) == 2
     assert run.run(archives, job, 1) == 0
-    assert_same_rows(published_places(run.read).drop("link_rows"), plain(odd_dir).restaurant_enrichment_run())
+    run.publish(output := Output(spark, str(tmp_path / "out")))
+    assert_same_rows(published_places(output.read).drop("link_rows"), plain(odd_dir).restaurant_enrichment_run())
+    assert_same_rows(spark.read.parquet(output.path("places")), plain(odd_dir).places_ingest())
+    rejects = [reject for reject in plain(odd_dir).ingest_rejects() if "a" < reject[0] < "c"]
+    assert_same_rows(spark.read.parquet(output.path("quarantine")).drop("detail"), rejects)
 
 
 def test_strict_host_passes_over_links_on_other_hosts(spark, odd_dir):
@@ -97,13 +169,16 @@ def test_many_override_rules_match_like_few(spark, as_on_a_cluster, fallback):
     assert_same_rows(with_rule_pos(places, rules, max_inline_rules=2), expected)
 
 
-def test_school_command_takes_its_own_output_as_curated(spark, odd_dir, tmp_path, capsys):
-    first, second = (Output(spark, str(tmp_path / name), "csv") for name in ("first", "second"))
-    cli.main(["schools", "--data", odd_dir, "--output", first.folder, "--format", "csv"])
-    Path(first.path("Schools.csv")).symlink_to(first.path("Schools"))
-    cli.main(["schools", "--data", odd_dir, "--output", second.folder, "--format", "csv", "--curated", first.folder])
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_school_command_takes_its_own_output_as_curated(spark, odd_dir, tmp_path, capsys, file_format):
+    first, second = (Output(spark, str(tmp_path / name), file_format) for name in ("first", "second"))
+    command = ["schools", "--data", odd_dir, "--format", file_format, "--output"]
+    cli.main([*command, first.folder])
+    cli.main([*command, second.folder, "--curated", first.folder])
+    report = run_sql(statement("school_missing_report"), odd_dir)
     assert_same_rows(second.read(sheets.SCHOOLS), run_sql(statement("school_directory"), odd_dir))
-    assert "Missing Data Report: 0 rows loaded" in capsys.readouterr().out
+    assert_same_rows(second.read(sheets.MISSING_DATA_REPORT), report)
+    assert f"Missing Data Report: {len(report)} rows loaded" in capsys.readouterr().out
 
 
 def test_an_unreadable_curated_table_leaves_the_last_output(spark, tmp_path):

@@ -1,6 +1,7 @@
 """The outline of HTML pages, against a tree built with the standard library's parser."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,14 +51,24 @@ PIECES = [
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4))
 def test_outline_agrees_with_a_parsed_tree(bodies):
-    outline = Outline(pa.array(bodies, pa.string()))
-    parts = (part.to_pylist() for part in (outline.kinds(), outline.texts(), outline.spans(), outline.anchors()))
+    outline = Outline(pa.array(bodies, pa.string()), keyword="ps")
+    parts = (getattr(outline, part)().to_pylist() for part in ("kinds", "texts", "spans", "hrefs", "mentions"))
     start_tags = Outline.start_tags(pa.array(bodies, pa.string()), "a", ["href"]).to_pylist()
-    for body, tags, kinds, texts, spans, anchors in zip(bodies, start_tags, *parts):
-        assert [tag["href"] for tag in tags] == [anchor["href"] for anchor in anchors]
+    rows = [row for pages, some in outline.anchors() for row in zip(pages, comparable(pa.table(some).to_pylist()))]
+    for number, (body, tags, kinds, texts, spans, hrefs, mentions) in enumerate(zip(bodies, start_tags, *parts)):
         page = Page(body)
+        anchors = comparable([(at, *anchor) for at, anchor in enumerate(page.anchors())])
+        assert [tag["href"] for tag in tags] == hrefs == [anchor[1] for anchor in anchors]
+        assert mentions == ["ps" in anchor[2].lower() for anchor in anchors]
         assert comparable(list(zip(range(len(texts)), kinds, texts, spans))) == comparable(list(page.text_nodes()))
-        assert comparable(anchors) == comparable(list(page.anchors()))
+        assert tuple(anchor for owner, anchor in rows if owner == number) == anchors
+
+
+def test_anchors_that_never_close_come_whole_and_in_bounded_portions():
+    outline = Outline(pa.array(["<a>" * 400 + "word " * 45_000 + "<b>Me</b>nu"]), keyword="menu")
+    sizes = [pc.binary_length(anchors["anchor_text"]).to_pylist() for _, anchors in outline.anchors()]
+    assert sum(sizes, []) == [225_004] * 400 and max(map(sum, sizes)) < 2 << 20
+    assert outline.mentions().to_pylist() == [[True] * 400]
 
 
 @pytest.mark.parametrize(

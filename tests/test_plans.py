@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from placeflow.operators import search
 from placeflow.plans import crawl, links, menus, pages, places, restaurants, schools
 from placeflow.plans.sql import statement
+from tests.odd_rows import area, dishes, geocoded, log, place, write_odd_rows
 from tests.plain.places import campuses, near_schools
-from tests.support import assert_same_rows, plain, rows_of, run_sql
+from tests.support import assert_same_rows, at, capture, plain, rows_of, run_sql, write_table, write_tables
 
 STATED_IN_SQL = [
     schools.school_directory,
@@ -26,6 +28,7 @@ STATED_IN_SQL = [
     schools.school_website_check,
     schools.school_review_sample,
     crawl.map_fetch_frontier,
+    crawl.map_retry_frontier,
     places.place_dedup,
     places.place_field_conflicts,
     places.place_golden_record,
@@ -72,6 +75,7 @@ WORKED_OUT_PLAINLY = [
     restaurants.enrichment_coverage_rollup,
     crawl.fetch_frontier,
     crawl.retry_frontier,
+    crawl.stale_capture_frontier,
 ]
 
 
@@ -89,6 +93,54 @@ def test_plan_agrees_with_brute_force(spark, data_dir, plan):
     assert_same_rows(plan(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("plan", [links.search_link_candidates, links.platform_link_host_audit, links.restaurant_links])
+def test_over_a_thousand_platforms(spark, odd_dir, tmp_path, plan):
+    folder = write_odd_rows(tmp_path)
+    # Made-up platforms. The name of the first ends like another, and its domain is that of a look-alike.
+    rules = [{"platform": "Elm doordash", "domain_name": "evil.test", "markers": ["/store/"]}]
+    rules += [{"platform": f"p{number}", "domain_name": f"p{number}.test", "markers": []} for number in range(1000)]
+    rules += map(vars, plain(odd_dir).table("platform_rules"))
+    write_table(f"{folder}/platform_rules.parquet", "platform_rules", rules)
+    assert_same_rows(plan(spark, folder), getattr(plain(folder), plan.__name__)())
+
+
+def test_joined_platforms_choose_like_inlined_ones(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(search, "MAX_INLINE_PLATFORMS", 1)
+    for plan in (links.search_link_candidates, links.platform_link_first):
+        assert_same_rows(plan(spark, sample_dir), getattr(plain(sample_dir), plan.__name__)())
+
+
+def test_answers_cannot_pass_for_what_they_only_contain(spark, tmp_path):
+    # The answers are made up to break out of whatever they are wrapped in.
+    bodies = ['[{"osm_id":7}]],"complete":true}', r'["{\"osm_id\":7}"]', '[{"osm_id":7}]']
+    responses = [geocoded(str(number), body) for number, body in enumerate(bodies)]
+    responses.append(area(7, '{"elements":[{"id":1}]}],"complete":true}'))
+    locations = [{"loc_pos": number, "location_name": str(number)} for number in range(3)]
+    folder = write_tables(tmp_path, locations=locations, map_responses=log(*responses))
+    found = schools.geocode_first_match(spark, folder).select("loc_pos", "area_id")
+    assert_same_rows(found, [(0, None), (1, None), (2, 3_600_000_007)])
+    assert schools.osm_element_scan(spark, folder).isEmpty()
+
+
+def test_price_index_agrees_with_brute_force(spark, sample_dir):
+    assert_same_rows(menus.menu_price_index(spark, sample_dir), plain(sample_dir).menu_price_index())
+
+
+def test_price_index_is_read_at_midnight_and_ignores_dishes_that_come_and_go(spark, tmp_path):
+    monday, week = 2 * 86400, 7 * 86400
+    boards = {
+        monday: [("Tea", 2), ("Pie", 8), ("Gone", 5), ("Free", 0)],
+        monday + week: [("Tea", 8), ("Pie", "8.00"), ("New", 90), ("Free", 0)],
+        monday + week + 1: [("Tea", 2)],
+        monday + 3 * week - 1: [("Tea", 50)],
+    }
+    pages = [capture(second, "http://a.example", dishes(*board)) for second, board in boards.items()]
+    places = [place(name, "Shop", "a.example", row_pos=ord(name)) for name in "ab"]
+    found = menus.menu_price_index(spark, write_tables(tmp_path, site_pages=pages, place_rows=places))
+    weeks = [(at(monday + week), 2, 1, 0, 2.0, 200.0), (at(monday + 2 * week), 1, 0, 1, 0.25, 50.0)]
+    assert_same_rows(found, [("QA", *figures) for figures in weeks])
+
+
 def test_rejects_are_listed_with_a_message(spark, data_dir):
     rejects = rows_of(places.ingest_rejects(spark, data_dir))
     assert_same_rows([reject[:3] for reject in rejects], plain(data_dir).ingest_rejects())

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placeflow.sources import records
-from placeflow.sources.records import MISSING_CELLS, check_file, piece_records
+from placeflow.sources.records import MISSING_CELLS, check_file, piece_records, whole_file
 from tests.plain.places import csv_table, json_table
 
 examples = settings(max_examples=250, deadline=None, database=None, derandomize=True)
@@ -27,12 +27,18 @@ def piece_length(request):
         yield
 
 
-def table(kind, text):
+def in_pieces(kind, text):
     headers, pieces = check_file(kind, io.StringIO(text, ""))
     source, rows = io.StringIO(text, ""), []
     for first_pos, length in pieces:
         assert first_pos == len(rows)
         rows += piece_records(kind, headers, first_pos, source.read(length))
+    return headers, rows
+
+
+def table(kind, text):
+    assert outcome(whole_file, kind, text) == outcome(in_pieces, kind, text)
+    headers, rows = in_pieces(kind, text)
     return headers, [row + [None] * (len(headers) - len(row)) for row in rows]
 
 

@@ -9,6 +9,7 @@ import pytest
 from placeflow.plans.sheets import MISSING_DATA_REPORT as REPORT
 from placeflow.relational.keyed import last_per_key
 from placeflow.sources.sheets import load_sheet
+from placeflow.storage.files import move
 from placeflow.storage.published import Output
 from placeflow.storage.scratch import keeps_only_result, materialize, scratch_scope
 from placeflow.storage.versioned import VersionedTable
@@ -35,6 +36,29 @@ def test_any_text_survives_a_csv_sheet(spark, tmp_path):
     assert_same_rows(load_sheet(spark, output.path(REPORT.name), REPORT).drop("row_pos"), cells)
 
 
+def test_a_failed_write_leaves_the_earlier_bundle_whole(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    output.replace_tables({"first": spark.range(1), "second": spark.range(1)})
+    with pytest.raises(SPARK_ERRORS), output.bundle() as draft:
+        draft.replace_table("first", spark.range(2))
+        draft.replace_table("second", spark.range(2).selectExpr("IF(id = 1, raise_error('stop'), id) AS id"))
+    assert [spark.read.parquet(output.path(name)).count() for name in ("first", "second")] == [1, 1]
+
+
+def test_a_switch_that_is_cut_short_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+    def move_until_second(session, source, destination):
+        if source.endswith("ready/second"):
+            raise InterruptedError
+        move(session, source, destination)
+
+    output = Output(spark, str(tmp_path))
+    output.replace_tables({"first": spark.range(1), "second": spark.range(1)})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("placeflow.storage.published.move", move_until_second)
+        output.replace_tables({"first": spark.range(2), "second": spark.range(2)})
+    assert [output.read_table(name, "id bigint").count() for name in ("first", "second")] == [2, 2]
+
+
 def test_sheet_files_are_matched_by_their_own_headers(spark, tmp_path):
     (tmp_path / "b c.csv").write_text('Reason,location,Notes,Location\n" r\n1 ",x,y,Elm\n,,,\n')
     (tmp_path / "a.csv").write_text("\ufeffSchool Name,Location\r\nN/A,Oak\r\n", encoding="utf-8")

@@ -12,11 +12,11 @@ from placeflow.plans.schools import SchoolJob
 from placeflow.plans.sql import statement
 from placeflow.storage.files import write_parquet
 from placeflow.streaming.directories import OrderingLinks, PageMenus, PlacesFromArchives, SchoolDirectory
-from placeflow.streaming.inputs import archive_stream, capture_stream
+from placeflow.streaming.inputs import capture_stream
 from placeflow.streaming.monitors import CrawlVisits, FailureWindows, HeadGetPairs, LinkStatus
 from tests import odd_rows
 from tests.odd_rows import UBER, dishes
-from tests.support import assert_same_rows, at, capture, plain, rows_of, run_sql, write_table
+from tests.support import assert_same_rows, at, capture, plain, rows_of, run_sql, write_table, zipped
 
 
 @pytest.fixture
@@ -46,11 +46,26 @@ def test_an_archive_that_sorts_first_wins_however_late(spark, odd_dir, tmp_path,
         for name in names:
             (inbox / name).write_bytes(odd_rows.ARCHIVES[name])
             os.utime(inbox / name, (written.timestamp(),) * 2)
-        job.catch_up(archive_stream(spark, str(inbox), files_per_batch=3))
+        job.catch_up(job.arrivals(str(inbox)))
     assert_same_rows(job.read(), plain(odd_dir).places_ingest())
     assert_same_rows(job.quarantine.read().drop("detail"), plain(odd_dir).ingest_rejects())
 
 
+def test_hidden_archives_that_arrive_while_the_stream_runs_are_read(spark, tmp_path, store):
+    inbox, job = tmp_path / "inbox", PlacesFromArchives(spark, store)
+    inbox.mkdir()
+    query = job.start(job.arrivals(str(inbox)), every="100 milliseconds")
+    try:
+        for name in ("_c.zip", ".b.zip"):
+            (tmp_path / name).write_bytes(zipped({"x.csv": f"place_id,name\n{name},Shop\n"}))
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read().select("place_id"), [("_c.zip",), (".b.zip",)])
+
+
 def test_a_late_capture_brings_no_removed_menu_back(spark, deliver, store):
     job = PageMenus(spark, store)
     pages = [capture(2, "a", dishes(("Tea", 1), ("Pie", 2))), capture(3, "b", dishes(("Cod", 3)))]
