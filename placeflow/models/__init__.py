@@ -1 +1 @@
-"""Learned replacements for the jobs' rules of thumb, trained and applied with Spark ML."""
+"""Learned replacements for the jobs' rules of thumb, trained and applied on Spark."""

@@ -1,14 +1,14 @@
 """What the models share: a held-out fifth of the labels, and learning from arrays of ``tokens``."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import let
+from placeflow.relational.joins import spread_join
+from placeflow.relational.keyed import aggregate
+from placeflow.storage.scratch import materialize, materialize_counting
 
-# Every row gets this token, so the vocabulary is never empty.
-WITH_COMMON_TOKEN = ("* EXCEPT (tokens)", "array_append(tokens, '') AS tokens")
+# The number of sightings that every token is credited with under every label.
+SMOOTHING = 0.5
 
 
 def in_training(row_id: str) -> str:
@@ -29,26 +29,27 @@ def with_pairs(tokens: str) -> str:
     )
 
 
-def vectorizer(example_count: int, vocabulary_size: int) -> CountVectorizer:
-    """Marks which of the commonest tokens a row has. A token seen only once teaches nothing."""
-    return CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, minDF=min(2, example_count), vocabSize=vocabulary_size
-    )
+def token_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """The columns once per distinct ``token`` of a row. Every row also has the empty token, so none is lost."""
+    return rows.selectExpr(*columns, "explode(array_union(tokens, array(''))) AS token")
 
 
-def classify(examples: DataFrame, example_count: int, rows: DataFrame, vocabulary_size: int = 1 << 16) -> DataFrame:
-    """Add the ``predicted`` text ``label`` to rows, by naive Bayes; null if there are no examples.
+def classify(examples: DataFrame, rows: DataFrame, key: str, weight: str = "1") -> DataFrame:
+    """Add the ``predicted`` text ``label`` to rows with a unique ``key``, by naive Bayes; null without examples.
 
-    Training is a fixed number of counting passes, and the model's size is bounded by the vocabulary.
+    The model is a table with a row for every token, however many there are, and rows are scored by a
+    join. It lists only the labels under which a token was seen. What a label gives all other tokens
+    is kept with its prior, under the empty token.
     """
-    if example_count == 0:
-        return rows.selectExpr("*", "string(NULL) AS predicted")
-    stages = [
-        vectorizer(example_count, vocabulary_size),
-        StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-        NaiveBayes(labelCol="class", smoothing=0.5, probabilityCol="", rawPredictionCol=""),
-    ]
-    words, classes, bayes = Pipeline(stages=stages).fit(examples.selectExpr(*WITH_COMMON_TOKEN)).stages
-    predictions = bayes.transform(words.transform(rows.selectExpr(*WITH_COMMON_TOKEN)))
-    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels).transform(predictions)
-    return named.drop("features", "prediction")
+    sightings = token_rows(examples, "label", f"{weight} AS weight")
+    counts = materialize(aggregate(sightings, ["token", "label"], "sum(weight) AS seen"))
+    labels = aggregate(counts, ["label"], "'' AS token", "ln(max(seen)) AS evidence", "sum(seen) AS total")
+    tokens = counts.where("token != ''").selectExpr("label", "token", f"ln(1 + seen / {SMOOTHING})", "NULL")
+    model, vocabulary_size = materialize_counting(
+        aggregate(labels.union(tokens), ["token"], "collect_list(struct(label, evidence, total)) AS entries")
+    )
+    known = spread_join(token_rows(rows, key), model, ["token"], "inner")
+    known = known.selectExpr(key, "entries", f"count(*) OVER (PARTITION BY {key}) - 1 AS known_tokens")
+    score = f"bround(sum(evidence) - max(known_tokens) * ln(max(total) + {SMOOTHING * vocabulary_size}), 9) AS score"
+    scores = aggregate(known.selectExpr(key, "known_tokens", "inline(entries)"), [key, "label"], score)
+    return rows.join(aggregate(scores, [key], "min(struct(-score, label)).label AS predicted"), key, "left")

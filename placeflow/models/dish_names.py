@@ -19,22 +19,30 @@ SPELLING_RATIO = 10
 SHORTEST_MISSPELLING = 6
 
 
+def name_key(name: str) -> str:
+    """The words of a name, without case, accents, punctuation and amounts."""
+    plain = unadorned(f"replace(lower({_without_amounts(name)}), '&', ' and ')")
+    return rf"array_join(regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0), ' ')"
+
+
+def _without_amounts(name: str) -> str:
+    return rf"trim(regexp_replace(regexp_replace({name}, r'{ANY_AMOUNT_PATTERN}', ''), ' +', ' '))"
+
+
 def canonical_names(page_items: DataFrame) -> DataFrame:
     """Map each distinct ``item_name`` to a ``canonical_name``, with the ``relation`` between them.
 
     Names that differ only in case, accents, punctuation or an included price share a key and are
     ``respelled`` as their commonest form. A name is ``generalised`` if leaving out its first word,
     or mending one slip of the keys, gives a far more widespread name: "Sunday Plum Cake" and
-    "Plum Ckae" become "Plum Cake". A name is never cut down to a single word.
+    "Plum Ckae" become "Plum Cake". The word that goes must not be a word of dishes in its own right:
+    "Beet Salad" stays apart from "Beef Salad", and "Egg Fried Rice" from "Fried Rice", if there is
+    also a "Beet Soup" and an "Egg Tart". A name is never cut down to a single word.
     """
     items = page_items.selectExpr(f"{host('url')} AS site", "explode(items.item_name) AS item_name")
-    spelling = rf"trim(regexp_replace(regexp_replace(item_name, r'{ANY_AMOUNT_PATTERN}', ''), ' +', ' '))"
-    plain = unadorned("replace(lower(spelling), '&', ' and ')")
     names = materialize(
         aggregate(items, ["item_name"], "count(*) AS item_count", "count(DISTINCT site) AS sites").selectExpr(
-            "*",
-            f"{spelling} AS spelling",
-            rf"array_join(regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0), ' ') AS key",
+            "*", f"{_without_amounts('item_name')} AS spelling", f"{name_key('item_name')} AS key"
         )
     )
     dishes = materialize(
@@ -81,4 +89,16 @@ def _plainer_names(dishes: DataFrame) -> DataFrame:
     options = slips.select("key", "other").union(
         wordings.where(f"other.sites >= {WORDING_RATIO} * sites").select("key", "other")
     )
-    return aggregate(options, ["key AS source"], "max(other).key AS target")
+    options = materialize(options.distinct())
+    losses = options.selectExpr("*", "explode_outer(array_except(split(key, ' '), split(other.key, ' '))) AS word")
+    judged = spread_join(losses, _dish_words(dishes, losses), ["word"])
+    harmless = aggregate(judged, ["key", "other"], "count(meaningful) AS harm").where("harm = 0")
+    return aggregate(harmless, ["key AS source"], "max(other).key AS target")
+
+
+def _dish_words(dishes: DataFrame, losses: DataFrame) -> DataFrame:
+    """The words that are used at least as widely where no plainer name explains them away as where one does."""
+    uses = dishes.selectExpr("key", "sites", "explode(array_distinct(split(key, ' '))) AS word")
+    marked = uses.join(losses.selectExpr("key", "word", "true AS explained").distinct(), ["key", "word"], "left")
+    balances = aggregate(marked, ["word"], "sum(IF(explained, -sites, sites)) >= 0 AS meaningful")
+    return balances.where("meaningful")

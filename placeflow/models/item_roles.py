@@ -15,7 +15,7 @@ from placeflow.operators.menu_items import MenuRules
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.sources.markup import with_outline
-from placeflow.storage.scratch import materialize, materialize_counting
+from placeflow.storage.scratch import materialize
 
 ANCESTORS = 6
 
@@ -27,11 +27,14 @@ def learned_items(pages: DataFrame, rules: MenuRules) -> DataFrame:
     it reads something else, and ``recovered`` if it finds no item.
     """
     nodes = materialize(_labelled_nodes(pages, rules))
-    wordings, example_count = materialize_counting(_wordings(nodes), "label IS NOT NULL")
+    wordings = materialize(_wordings(nodes))
     # A staple such as "Fries" should count for more than a text seen once, but not drown all others.
-    examples = wordings.where("label IS NOT NULL").selectExpr("*", "explode(sequence(0, ceil(3 * ln(sightings))))")
-    roles = classify(examples, example_count, wordings).selectExpr("text", "wording", "predicted AS role")
-    return _assemble(spread_join(nodes, roles, ["text"], "inner").where("role != 'other'"))
+    roles = classify(wordings.where("label IS NOT NULL"), wordings, "text", "1 + 3 * ln(sightings)")
+    # The classifier is for texts that no tidy item explains, here or on other pages.
+    roles = roles.selectExpr("text", "wording", "coalesce(nullif(label, 'other'), predicted) AS usual_role")
+    read = spread_join(nodes, roles, ["text"], "inner")
+    read = read.selectExpr("*", "coalesce(nullif(label, 'other'), usual_role) AS role")
+    return _assemble(read.where("role != 'other'"))
 
 
 def _labelled_nodes(pages: DataFrame, rules: MenuRules) -> DataFrame:

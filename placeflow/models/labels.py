@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from placeflow.functions.text import words
 from placeflow.models.bag_of_words import classify, in_training, marked, with_pairs
 from placeflow.operators.schools import CATEGORIES, category
-from placeflow.storage.scratch import materialize_counting
+from placeflow.storage.scratch import materialize
 
 
 def predict_school_categories(curated: DataFrame) -> DataFrame:
@@ -44,5 +44,5 @@ def predict_cuisines(place_menus: DataFrame) -> DataFrame:
 
 def _predict_the_rest(rows: DataFrame) -> DataFrame:
     is_example = f"label IS NOT NULL AND {in_training('row_pos')}"
-    rows, example_count = materialize_counting(rows, is_example)
-    return classify(rows.where(is_example), example_count, rows.where(f"NOT ({is_example})"))
+    rows = materialize(rows)
+    return classify(rows.where(is_example), rows.where(f"NOT ({is_example})"), "row_pos")

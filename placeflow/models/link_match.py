@@ -32,7 +32,8 @@ def _learn_score(examples: DataFrame) -> str:
     labelled = examples.select(
         array_to_vector("evidence").alias("features"), examples["is_match"].cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-4, family="binomial").fit(labelled)
+    # The penalised loss is strictly convex, so the tolerance is always reached and no count of steps ends the fit.
+    model = LogisticRegression(regParam=0.01, maxIter=2**31 - 1, tol=1e-6, family="binomial").fit(labelled)
     terms = (f"double('{weight}') * evidence[{index}]" for index, weight in enumerate(model.coefficients.toArray()))
     return f"1 / (1 + exp(-(double('{model.intercept}') + {' + '.join(terms)})))"
 

@@ -1,31 +1,93 @@
 """Kinds of menu, found without labels from the words in their dishes."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+import math
+from functools import cache, partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 
+from placeflow.functions.sql import listed, quote
 from placeflow.functions.text import words
+from placeflow.relational.joins import hot_keys, spread_join
 from placeflow.relational.keyed import aggregate
-from placeflow.storage.scratch import materialize, materialize_counting
+from placeflow.storage.scratch import keeps_only_result, materialize, materialize_measuring
+
+# The passes end when one shrinks the squared distances by less than this share.
+TOLERANCE = 1e-3
+# The starting centres are the best of this many trials on this many sets of words.
+SEEDING_TRIALS = 20
+SEEDING_SETS = 400
 
 
-def cluster_pages(page_items: DataFrame, clusters: int = 8, dimensions: int = 1 << 13, seed: int = 1) -> DataFrame:
+@keeps_only_result
+def cluster_pages(page_items: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Sort pages into clusters by k-means on their sets of dish words, scaled to unit length.
 
-    Each distinct set is one weighted point, so a menu copied by many pages is neither processed
-    many times nor drawn twice as a starting centre.
+    Every word is a coordinate, and the centres are a table with a row per word. Each distinct set is
+    one weighted point, so a menu copied by many pages is processed once. All numbers are used if
+    there are that many different sets, because the most typical starting set of a cluster stays in it.
     """
-    dish_words = words("array_join(items.item_name, ' ')")
-    pages = materialize(page_items.selectExpr("url", f"array_distinct({dish_words}) AS words")).where("size(words) > 0")
-    pages = HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True).transform(pages)
-    pages = Normalizer(inputCol="present", outputCol="features").transform(pages)
-    points, point_count = materialize_counting(aggregate(pages, ["features"], "count(*) AS pages"))
-    if point_count < 2:
+    dish_words = f"""sort_array(array_distinct({words("array_join(items.item_name, ' ')")}))"""
+    pages = page_items.selectExpr("url", f"{dish_words} AS words", "md5(array_join(words, ' ')) AS point")
+    pages = materialize(pages).where("size(words) > 0")
+    points = materialize(aggregate(pages, ["point", "words"], "count(*) AS pages"))
+    by_weighted_lot = f"ln((pmod(xxhash64(point, {seed}), 1L << 40) + 1) / (1L << 40)) / pages"
+    sample = points.selectExpr("*", f"{by_weighted_lot} AS lot").orderBy("lot", ascending=False).take(SEEDING_SETS)
+    if len(sample) < 2:
         return pages.selectExpr("url", "size(words) AS word_count", "0 AS cluster_id")
-    kmeans = KMeans(k=min(clusters, point_count), weightCol="pages", maxIter=15, tol=1e-2)
-    # An unlucky start can leave a cluster empty.
-    for attempt in range(3):
-        model = kmeans.setSeed(seed + attempt).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(pages).selectExpr("url", "size(words) AS word_count", "prediction AS cluster_id")
+    labels, typical = _seed([set(row.words) for row in sample], min(clusters, len(sample)), seed)
+    start = [(row.point, label, 1) for row, label in zip(sample, labels.tolist())]
+    assigned = _converge(
+        points,
+        pages.sparkSession.createDataFrame(start, "point string, cluster_id int, pages bigint"),
+        np.bincount(labels).tolist(),
+        [sample[place].point for place in typical],
+    )
+    found = spread_join(pages, assigned.select("point", "cluster_id"), ["point"], "inner")
+    return found.selectExpr("url", "size(words) AS word_count", "cluster_id")
+
+
+def _converge(points: DataFrame, assigned: DataFrame, sizes: list[int], pinned: list[str]) -> DataFrame:
+    """Lloyd's passes over all points, from an assignment of some whose clusters have these ``sizes``."""
+    entries = points.selectExpr("point", "pages", "1 / sqrt(size(words)) AS value", "explode(words) AS word")
+    common_words, numbers, scatter = cache(partial(hot_keys, entries, ["word"])), range(len(sizes)), math.inf
+    pins = listed(f"{quote(point)}, {number}" for number, point in enumerate(pinned))
+    while True:
+        means = (f"sum(IF(cluster_id = {n}, pages * value, 0)) / {sizes[n]} AS centre_{n}" for n in numbers)
+        centres, norms = materialize_measuring(
+            aggregate(entries.drop("pages").join(assigned, "point"), ["word"], *means),
+            *(f"sum(centre_{n} * centre_{n})" for n in numbers),
+        )
+        distances = listed(f"1 + double('{norms[n]}') - 2 * coalesce(sum(value * centre_{n}), 0)" for n in numbers)
+        compared = spread_join(entries, centres, ["word"], hot=common_words)
+        nearest = f"coalesce(map({pins})[point], int(array_position(distances, array_min(distances))) - 1)"
+        assigned, (new_scatter, *sizes) = materialize_measuring(
+            aggregate(compared, ["point", "pages"], f"array({distances}) AS distances").selectExpr(
+                "*", f"{nearest} AS cluster_id"
+            ),
+            "sum(pages * abs(distances[cluster_id]))",
+            *(f"sum(IF(cluster_id = {n}, pages, 0))" for n in numbers),
+        )
+        if new_scatter >= (1 - TOLERANCE) * scatter:
+            return assigned
+        scatter = new_scatter
+
+
+def _seed(sets: list[set[str]], clusters: int, seed: int) -> tuple[np.ndarray, list[int]]:
+    """Cluster a few distinct sets from k-means++ starts. Returns their clusters, and the most typical set of each."""
+    products = np.array([[len(one & other) / math.sqrt(len(one) * len(other)) for other in sets] for one in sets])
+    random, trials = np.random.default_rng(seed), []
+    for _ in range(SEEDING_TRIALS):
+        starts = [random.integers(len(sets))]
+        while len(starts) < clusters:
+            gaps = 1 - products[starts].max(axis=0)
+            starts.append(random.choice(len(sets), p=gaps / gaps.sum()))
+        labels, scatter = products[starts].argmax(axis=0), math.inf
+        while len(set(labels)) == clusters:
+            shares = np.eye(clusters)[labels] / np.bincount(labels)
+            distances = 1 + (shares * (products @ shares)).sum(axis=0) - 2 * products @ shares
+            if (own := distances[shares > 0].sum()) >= scatter:
+                break
+            trials.append((own, labels, np.where(shares > 0, distances, math.inf).argmin(axis=0).tolist()))
+            labels, scatter = distances.argmin(axis=1), own
+    return min(trials, key=lambda trial: trial[0])[1:]

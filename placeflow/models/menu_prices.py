@@ -1,23 +1,26 @@
 """What a dish should cost, going by its wording: a plausibility check on extracted prices."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from placeflow.functions.prices import cents, exact_amount
 from placeflow.functions.text import words
-from placeflow.models.bag_of_words import WITH_COMMON_TOKEN, in_training, marked, vectorizer
-from placeflow.storage.scratch import materialize_counting
+from placeflow.models.bag_of_words import in_training, marked, token_rows, with_pairs
+from placeflow.relational.joins import spread_join
+from placeflow.relational.keyed import aggregate
+from placeflow.storage.scratch import materialize
 
 # The prediction when there is nothing to learn from.
 DEFAULT_AMOUNT = 10.0
 
 
-def predict_prices(page_items: DataFrame, vocabulary_size: int = 1024) -> DataFrame:
+def predict_prices(page_items: DataFrame) -> DataFrame:
     """The expected amount of every item on the held-out pages, learned from the other pages.
 
-    A ridge regression on the logarithm lets each word scale the price, and keeps a price that is
-    off a hundredfold from weighing much. Digits are removed first, as a text may hold its own price.
+    Every word and pair of words has a typical logarithmic price, its median, and a spread around it.
+    An item gets the mean of its tokens' prices, weighted strongly towards those with a small spread:
+    "espresso" says much about a price and "house" nothing. Quartiles ignore a price that is off a
+    hundredfold, and a token seen a few times counts as widely spread. The model is a table with a row
+    for every token. Digits are removed first, as a text may hold its own price.
     """
 
     def wording(text: str) -> str:
@@ -29,21 +32,20 @@ def predict_prices(page_items: DataFrame, vocabulary_size: int = 1024) -> DataFr
         "item_name",
         "is_example",
         f"{cents('price')} AS cents",
-        f"concat({wording('item_name')}, {marked('about', wording('description'))}) AS tokens",
+        f"concat({with_pairs(wording('item_name'))}, {marked('about', wording('description'))}) AS tokens",
     )
-    items, example_count = materialize_counting(items.where("cents > 0").selectExpr(*WITH_COMMON_TOKEN), "is_example")
-    held_out = items.where("NOT is_example")
-    if example_count:
-        examples = items.where("is_example").selectExpr("tokens", "ln(cents / 100) AS label")
-        regression = LinearRegression(regParam=1 / example_count, standardization=False)
-        model = Pipeline(stages=[vectorizer(example_count, vocabulary_size), regression]).fit(examples)
-        predicted = model.transform(held_out)
-    else:
-        predicted = held_out.selectExpr("*", f"ln({DEFAULT_AMOUNT}) AS prediction")
-    return predicted.selectExpr(
+    items = materialize(items.where("cents > 0"))
+    quartiles = "percentile_approx(ln(cents / 100), array(0.25, 0.5, 0.75), 1000) AS quartiles"
+    model = aggregate(token_rows(items.where("is_example"), "cents"), ["token"], quartiles, "count(*) AS sightings")
+    model = model.selectExpr(
+        "token", "quartiles[1] AS level", "pow(0.05 + quartiles[2] - quartiles[0] + 1 / sqrt(sightings), -6) AS weight"
+    )
+    item = ["url", "text_pos", "item_name", "cents"]
+    votes = spread_join(token_rows(items.where("NOT is_example"), *item), materialize(model), ["token"])
+    return aggregate(votes, item, "exp(sum(weight * level) / sum(weight)) AS expected").selectExpr(
         "url",
         "text_pos",
         "item_name",
         f"{exact_amount('cents')} AS amount",
-        "least(greatest(bround(exp(prediction), 4), 0.01), 1e6) AS predicted_amount",
+        f"coalesce(bround(expected, 4), {DEFAULT_AMOUNT}) AS predicted_amount",
     )

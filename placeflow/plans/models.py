@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.models.dish_names import canonical_names
+from placeflow.models.evaluation import score_items, score_names
 from placeflow.models.item_roles import learned_items
 from placeflow.models.labels import predict_cuisines, predict_school_categories
 from placeflow.models.link_match import predict_matches
 from placeflow.models.menu_clusters import cluster_pages
 from placeflow.models.menu_prices import predict_prices
+from placeflow.operators.captures import current_captures
 from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.pages import good_pages
 from placeflow.operators.prices import dish_price_levels
-from placeflow.plans.menus import items_by_page, menus_by_place
+from placeflow.plans.menus import items_by_page, menu_item_extract, menus_by_place
 from placeflow.plans.places import place_dedup
 from placeflow.sources.tables import Tables
 from placeflow.storage.scratch import materialize
@@ -57,3 +59,15 @@ def dish_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu items found by a learned reading of each text, compared with those that the rule finds."""
     return learned_items(good_pages(Tables(spark, data_dir)["site_pages"]), MenuRules())
+
+
+def menu_item_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the rule and of the learned reader, against the menus that were copied by hand."""
+    tables = Tables(spark, data_dir)
+    readers = {"rule": menu_item_extract(spark, data_dir), "model": menu_item_model(spark, data_dir)}
+    return score_items(tables["menu_labels"], current_captures(tables["site_pages"]), readers)
+
+
+def dish_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the canonical names and of mere spelling, against the pairs judged by hand."""
+    return score_names(Tables(spark, data_dir)["dish_reviews"], dish_name_canonical(spark, data_dir))

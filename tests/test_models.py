@@ -6,15 +6,20 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
+from placeflow.models.bag_of_words import classify
 from placeflow.models.dish_names import canonical_names
 from placeflow.models.item_roles import learned_items
-from placeflow.models.labels import predict_school_categories
+from placeflow.models.labels import predict_cuisines, predict_school_categories
 from placeflow.models.link_match import predict_matches
+from placeflow.models.menu_clusters import cluster_pages
+from placeflow.models.menu_prices import predict_prices
 from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.pages import good_pages
 from placeflow.plans import models
+from placeflow.plans.menus import items_by_page, menus_by_place
 from placeflow.plans.places import place_dedup
 from placeflow.sources.tables import Tables
+from placeflow.storage.scratch import materialize
 from tests.odd_rows import dishes
 from tests.plain.base import amount_of, grouped
 from tests.support import assert_same_rows, capture, plain, rows_of, write_tables
@@ -53,6 +58,59 @@ def test_cuisines(spark, sample_dir):
     assert accuracy(row[2:] for row in found) >= 0.65
 
 
+def test_held_out_cuisines_and_amounts_influence_nothing(spark, sample_dir):
+    places, pages = materialize(menus_by_place(spark, sample_dir, "cuisine")), items_by_page(spark, sample_dir)
+    relabelled = places.selectExpr("* EXCEPT (cuisine)", "IF(row_pos % 5 = 0, 'hidden', cuisine) AS cuisine")
+    assert_same_rows(*(predict_cuisines(rows).drop("true_cuisine") for rows in (relabelled, places)))
+    price = "IF(capture_id % 5 = 0, translate(item.price, '123456789', '987654321'), item.price) AS price"
+    items = f"transform(items, item -> struct(item.text_pos, item.item_name, item.description, {price})) AS items"
+    repriced = pages.selectExpr("url", "capture_id", items)
+    assert_same_rows(*(predict_prices(rows).drop("amount") for rows in (repriced, pages)))
+
+
+def test_the_classifier_learns_from_every_token(spark):
+    rows = spark.range(70_000).selectExpr("id", "array(string(id)) AS tokens", "string(pmod(hash(id), 3)) AS label")
+    assert classify(rows, rows, "id").where("label = predicted").count() == 70_000
+
+
+def test_prices_are_learned_for_thousands_of_one_word_dishes(spark):
+    name = "translate(string(id % 4001), '0123456789', 'abcdefghij') AS item_name"
+    item = f"struct(0 AS text_pos, {name}, '' AS description, string(2 + pmod(hash(id % 4001), 60)) AS price)"
+    pages = spark.range(50_000).selectExpr("string(id) AS url", "id AS capture_id", f"array({item}) AS items")
+    assert predict_prices(pages).where("abs(predicted_amount / amount - 1) < 0.02").count() == 10_000
+
+
+def test_every_cluster_is_used_however_lopsided_the_menus(spark):
+    name = "concat('tea soup ', IF(id < 9, chr(97 + id), ''))"
+    pages = spark.range(3000).selectExpr("string(id) AS url", f"array(struct({name} AS item_name)) AS items")
+    assert_same_rows(cluster_pages(pages).select("cluster_id").distinct(), zip(range(8)))
+
+
+def test_the_models_beat_the_rules_on_the_hand_labels(spark, sample_dir):
+    items = {row.reader: row for row in models.menu_item_accuracy(spark, sample_dir).collect()}
+    assert items["model"].precision > items["rule"].precision and items["model"].recall > max(items["rule"].recall, 0.9)
+    names = {row.method: row for row in models.dish_name_accuracy(spark, sample_dir).collect()}
+    assert names["canonical"].precision > 0.95 and names["canonical"].recall > names["spelling"].recall + 0.2
+
+
+def test_different_dishes_keep_their_names(spark):
+    widespread = ["Beef Salad", "Pear Tart", "Fried Rice", "Plum Cake"]
+    others = ["Beet Salad", "Pea Tart", "Lobster Fried Rice", "Egg Fried Rice"]
+    others += ["Beet Soup", "Pea Risotto", "Lobster Roll", "Egg Custard"]
+    variants = dict.fromkeys(["Sunday Plum Cake", "Plum Ckae"], "Plum Cake")
+    pages = [(f"http://{site}.example", [(name,) for name in widespread]) for site in range(12)]
+    pages += [(f"http://rare{site}.example", [(name,)]) for site, name in enumerate([*others, *variants])]
+    found = canonical_names(spark.createDataFrame(pages, "url string, items array<struct<item_name: string>>"))
+    assert {row[0]: row[1] for row in rows_of(found)} == variants | {name: name for name in widespread + others}
+
+
+def test_a_tidy_item_is_kept_even_if_its_name_is_mostly_something_else(spark):
+    pages = [(f"other{number}", "<p>Fries</p><p>Iced Tea</p>") for number in range(40)]
+    pages.append(("menu", dishes(("Fries", 3), ("Iced Tea", 2), ("Lamb Stew", 9))))
+    found = learned_items(spark.createDataFrame(pages, "url string, body string"), MenuRules())
+    assert_same_rows(found.select("item_name", "price"), [("Fries", "3"), ("Iced Tea", "2"), ("Lamb Stew", "9")])
+
+
 def test_expected_prices_beat_the_median(spark, sample_dir):
     known = plain(sample_dir)
     items = [(*item[:3], amount_of(item[4])) for item in known.menu_item_extract() if amount_of(item[4])]
