@@ -16,8 +16,11 @@ ROW_BYTES = 128
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only the ``doc_id`` and ``text`` of the documents, in the types that the operators work with."""
-    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
+    """Only the ``doc_id`` and ``text`` of the documents, in the types that the operators work with.
+
+    Bytes that are no UTF-8 become U+FFFD.
+    """
+    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "make_valid_utf8(CAST(text AS string)) AS text")
 
 
 def portions(batches: Batches, column: str = "text", size: int = PORTION_BYTES) -> Batches:

@@ -114,10 +114,9 @@ def _first_fit(capacity: int, batches: Batches) -> Batches:
 
 def _cut(tokenizer: SharedTokenizer, capacity: int, separator_id: int, batches: Batches) -> Batches:
     encoder = tokenizer.encoder()
-    for batch in portions(batches, size=4 << 20):
+    for batch in portions(batches):
         pre_tokens, first = encoder.cut(batch["text"])
-        encoded = pa.array(encoder.encode(pre_tokens.dictionary.to_pylist()), pa.binary())
-        data, offsets = flat_bytes(encoded.take(pre_tokens.indices))
+        data, offsets = flat_bytes(encoder.encode(pre_tokens.dictionary).take(pre_tokens.indices))
         bounds = offsets[first] // ID_BYTES
         ids = np.insert(data.view("<u4"), bounds[1:], separator_id)
         bounds += np.arange(len(bounds))

@@ -13,18 +13,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from placeflow.llm.batches import Batches, flat_bytes, offsets_of, portions, texts_of
+from placeflow.llm.batches import Batches, offsets_of, portions, texts_of
+from placeflow.llm.pre_token_table import KEY_BYTES, insert, look_up, new_table
 from placeflow.llm.tokenization import ID_BYTES, SharedTokenizer
-from placeflow.llm.words import chain, leading_bytes
 
-TABLE_BITS = 18
 TABLE_ENTRIES = 100_000
 # The number of documents that are read to learn which pre-tokens are frequent.
 TALLIED_DOCUMENTS = 5000
-# A key holds the bytes themselves and, in its last byte, their number.
-KEY_BYTES = 15
-
-_SLOT = np.dtype([("head", np.uint64), ("tail", np.uint64), ("tokens", np.uint8)])
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -36,48 +31,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     texts = texts_of(docs)
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file)
     frequent = _frequent_pre_tokens(texts, tokenizer)
-    table = build_table(frequent, _token_counts(tokenizer, frequent))
+    table = new_table(2 * TABLE_ENTRIES)
+    insert(table, frequent, _token_counts(tokenizer, frequent))
     count = partial(_count, tokenizer, docs.sparkSession.sparkContext.broadcast(table))
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
-def build_table(pre_tokens: pa.Array, token_counts: np.ndarray) -> np.ndarray:
-    """An open-addressing table, with linear probing, of distinct pre-tokens of up to ``KEY_BYTES`` bytes."""
-    table = np.zeros(1 << TABLE_BITS, _SLOT)
-    heads, tails, slots = _keys(pre_tokens)
-    entries = np.rec.fromarrays([heads, tails, token_counts], dtype=_SLOT)
-    while len(entries):
-        _, winners = np.unique(slots, return_index=True)
-        winners = winners[table["tail"][slots[winners]] == 0]
-        table[slots[winners]] = entries[winners]
-        entries, slots = np.delete(entries, winners), (np.delete(slots, winners) + 1) % len(table)
-    return table
-
-
-def look_up(table: np.ndarray, pre_tokens: pa.Array) -> np.ndarray:
-    """The token count of each pre-token, or -1 if the table lacks it."""
-    heads, tails, slots = _keys(pre_tokens)
-    counts, seeking = np.full(len(heads), -1), np.arange(len(heads))
-    while len(seeking):
-        entries = table[slots]
-        found = (entries["head"] == heads[seeking]) & (entries["tail"] == tails[seeking])
-        counts[seeking[found]] = entries["tokens"][found]
-        going_on = ~found & (entries["tail"] != 0)
-        seeking, slots = seeking[going_on], (slots[going_on] + 1) % len(table)
-    return counts
-
-
-def _keys(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two halves of each key, and its first slot. Pre-tokens that are too long get a length that no entry has."""
-    data, offsets = flat_bytes(pre_tokens)
-    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), KEY_BYTES + 1)
-    heads = leading_bytes(data, starts, lengths)
-    tails = leading_bytes(data, starts + 8, np.minimum(lengths - 8, 7)) | lengths.astype(np.uint64) << 56
-    return heads, tails, (chain(heads, tails) >> 64 - TABLE_BITS).view(np.int64)
-
-
 def _token_counts(tokenizer: SharedTokenizer, pre_tokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(len, tokenizer.encoder().encode(pre_tokens.to_pylist())), np.int64) // ID_BYTES
+    return pc.binary_length(tokenizer.encoder().encode(pre_tokens)).to_numpy() // ID_BYTES
 
 
 def _frequent_pre_tokens(texts: DataFrame, tokenizer: SharedTokenizer) -> pa.Array:
@@ -104,7 +65,7 @@ def _most_used(tallies: pa.Table) -> pa.Table:
 
 
 def _count(tokenizer: SharedTokenizer, table: Broadcast, batches: Batches) -> Batches:
-    for batch in portions(batches, size=4 << 20):
+    for batch in portions(batches):
         pre_tokens, first = tokenizer.encoder().cut(batch["text"])
         counts = look_up(table.value, pre_tokens.dictionary)
         missed = counts < 0

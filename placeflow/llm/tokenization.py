@@ -9,8 +9,8 @@ one pre-token, which is slower but gives the same tokens.
 import json
 import os
 import re
-from array import array
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,15 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from placeflow.llm.batches import flat_bytes, from_flat_bytes
+from placeflow.llm.batches import flat_bytes, from_flat_bytes, offsets_of
+from placeflow.llm.pre_token_table import KEY_BYTES, insert, look_up, new_table
 
 ID_BYTES = 4
-# A worker remembers two generations of at most this many pre-tokens, none longer than ``CACHED_BYTES``.
-CACHE_ENTRIES = 400_000
-CACHED_BYTES = 48
+# A worker remembers this many pre-tokens, in about 60 MB, and then starts afresh.
+CACHE_ENTRIES = 700_000
 
 _SPACE = ord(" ")
+_WORDS_PER_CALL = 200
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,7 @@ class Encoder:
     """Cuts texts into pre-tokens and encodes those through a bounded cache."""
 
     def __init__(self) -> None:
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._forget()
 
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All pre-tokens in order, and the offsets at which each text's begin. Null counts as empty."""
@@ -68,25 +69,27 @@ class Encoder:
         bounds = np.flatnonzero(is_cut)
         return from_flat_bytes(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
 
-    def encode(self, pre_tokens: list[bytes]) -> list[bytes]:
+    def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as little-endian unsigned 32-bit numbers."""
-        found = list(map(self._recent.get, pre_tokens))
-        fresh = [place for place, ids in enumerate(found) if ids is None]
-        for place in fresh:
-            found[place] = self._older.get(pre_tokens[place])
-        unknown = [place for place in fresh if found[place] is None]
-        for place, ids in zip(unknown, self._encode([pre_tokens[place].decode(errors="replace") for place in unknown])):
-            found[place] = array("I", ids).tobytes()
-        self._recent.update((pre_tokens[at], found[at]) for at in fresh if len(pre_tokens[at]) <= CACHED_BYTES)
-        if len(self._recent) > CACHE_ENTRIES:
-            self._recent, self._older = {}, self._recent
-        return found
+        if len(self._cached_ids) == CACHE_ENTRIES:
+            self._forget()
+        entries = look_up(self._cache, pre_tokens)
+        missed = pre_tokens.filter(entries < 0)
+        encoded = self._encode(missed)
+        room = CACHE_ENTRIES - len(self._cached_ids)
+        short = np.flatnonzero(pc.binary_length(missed).to_numpy() <= KEY_BYTES)[:room]
+        insert(self._cache, missed.take(short), len(self._cached_ids) + np.arange(len(short)))
+        self._cached_ids = pa.concat_arrays([self._cached_ids, encoded.take(short)])
+        return _interleave(entries < 0, encoded, self._cached_ids.take(entries[entries >= 0]))
+
+    def _forget(self) -> None:
+        self._cache, self._cached_ids = new_table(2 * CACHE_ENTRIES), pa.array([], pa.binary())
 
     def _cuts(self, before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray | bool:
         """Whether a pre-token may begin at a byte, given its neighbours."""
         raise NotImplementedError
 
-    def _encode(self, pre_tokens: list[str]) -> list[list[int]]:
+    def _encode(self, pre_tokens: pa.Array) -> pa.Array:
         raise NotImplementedError
 
 
@@ -103,13 +106,19 @@ class _JsonEncoder(Encoder):
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         rules = json.loads(content)
-        splitter, added = rules["pre_tokenizer"] or {}, rules["added_tokens"]
+        splitter, model, added = rules["pre_tokenizer"] or {}, rules["model"], rules["added_tokens"]
         self._may_cut = (
             (rules["normalizer"], splitter.get("type"), splitter.get("add_prefix_space")) == (None, "ByteLevel", False)
             and splitter.get("use_regex", True)
+            and model.get("type") == "BPE"
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
             and not any(set(token["content"].encode()) & {_SPACE, *self._MARKS} for token in added)
         )
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         doubtful = self._WIDE_SPACES + bytes(token["content"].encode()[0] for token in added)
         self._opens_word = np.array([byte > _SPACE and byte not in doubtful for byte in range(256)])
         self._is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -120,8 +129,19 @@ class _JsonEncoder(Encoder):
             (here == _SPACE) & self._opens_word.take(after) | self._is_letter.take(before) & self._is_mark.take(here)
         )
 
-    def _encode(self, pre_tokens: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in pre_tokens]
+    def _encode(self, pre_tokens: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so the pre-tokens that split off again are encoded in rows."""
+        data, offsets = flat_bytes(pre_tokens)
+        first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        leads = (first == _SPACE) & self._opens_word[second] & self._may_cut
+        data, offsets = flat_bytes(pre_tokens.filter(leads))
+        texts = _texts(from_flat_bytes(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data))))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), "<u4")
+        words = from_flat_bytes(ids, ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        return _interleave(leads, words, _packed(list(map(self._ids, _texts(pre_tokens.filter(~leads))))))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class _PieceEncoder(Encoder):
@@ -146,5 +166,20 @@ class _PieceEncoder(Encoder):
     def _cuts(self, before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray | bool:
         return self._may_cut and (here == _SPACE) & (before != _SPACE) & (before != self._SIGN_END)
 
-    def _encode(self, pre_tokens: list[str]) -> list[list[int]]:
-        return self._model.encode([text[1:] for text in pre_tokens], num_threads=1)
+    def _encode(self, pre_tokens: pa.Array) -> pa.Array:
+        return _packed(self._model.encode([text[1:] for text in _texts(pre_tokens)], num_threads=1))
+
+
+def _texts(pre_tokens: pa.Array) -> list[str]:
+    return pre_tokens.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _packed(id_lists: list[list[int]]) -> pa.Array:
+    ids = pa.array(id_lists, pa.list_(pa.uint32()))
+    return from_flat_bytes(ids.values.to_numpy(), ID_BYTES * ids.offsets.to_numpy().astype(np.int64))
+
+
+def _interleave(choice: np.ndarray, chosen: pa.Array, others: pa.Array) -> pa.Array:
+    """Undo the split of an array by a mask."""
+    places = np.where(choice, np.cumsum(choice), len(chosen) + np.cumsum(~choice)) - 1
+    return pa.concat_arrays([chosen, others]).take(places)

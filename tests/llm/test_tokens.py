@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from placeflow.llm import packing, queries, token_counts, tokenization
 from placeflow.llm.packing import CapacityTree, assemble_sequences, pack_documents
+from placeflow.llm.pre_token_table import insert, look_up, new_table
 from placeflow.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from tests.llm.corpus import frame, odd_documents, plan_of, prose
 from tests.support import assert_same_rows
@@ -65,25 +66,24 @@ def expected_pieces(rows, capacity):
 def test_pre_tokens_encode_to_the_ids_of_the_whole_text(encoders, texts):
     encoder, library = encoders
     pre_tokens, first = encoder.cut(pa.array(texts, pa.string()))
-    encoded = encoder.encode(pre_tokens.to_pylist())
+    encoded = encoder.encode(pre_tokens.dictionary).take(pre_tokens.indices).to_pylist()
     found = [np.frombuffer(b"".join(encoded[low:high]), "<u4").tolist() for low, high in zip(first, first[1:])]
     assert found == [library(text or "") for text in texts]
 
 
-def test_cache_stays_bounded(encoders, monkeypatch):
+def test_cache_stays_bounded(spark, monkeypatch):
     monkeypatch.setattr(tokenization, "CACHE_ENTRIES", 20)
-    encoder, _ = encoders
-    lots = [[f" {word}".encode() for word in prose(seed, 15)] for seed in range(8)]
+    encoder = tokenization.SharedTokenizer.load(spark, PACKING_TOKENIZER).encoder()
+    lots = [pa.array([f" {word}".encode() for word in prose(0, 7 * size)]) for size in range(1, 8)]
     assert [encoder.encode(lot) for lot in lots][::-1] == [encoder.encode(lot) for lot in lots[::-1]]
-    assert len(encoder._recent) + len(encoder._older) <= 2 * (20 + 15)
+    assert len(encoder._cached_ids) <= 20
 
 
-def test_crowded_table_finds_exactly_its_entries(monkeypatch):
-    monkeypatch.setattr(token_counts, "TABLE_BITS", 5)
-    known = [letter * length for letter in (b"a", b"\0") for length in range(1, 16)]
-    table = token_counts.build_table(pa.array(known), np.arange(30))
-    found = token_counts.look_up(table, pa.array([*known, b"a" * 16, b"a" * 271, b"b", b"a\0"]))
-    assert found.tolist() == [*range(30), -1, -1, -1, -1]
+def test_crowded_table_finds_exactly_its_entries():
+    table, known = new_table(47), [letter * length for letter in (b"a", b"\0") for length in range(1, 24)]
+    insert(table, pa.array(known), np.arange(46))
+    found = look_up(table, pa.array([*known, b"a" * 24, b"a" * 279, b"b", b"a\0"]))
+    assert found.tolist() == [*range(46), -1, -1, -1, -1]
 
 
 def test_counts_are_those_of_the_library(spark, sample_dir, sample_texts):
