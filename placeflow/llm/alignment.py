@@ -1,6 +1,8 @@
 """Exact search for a sequence of words with a bounded number of edits."""
 
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from functools import lru_cache
 
 
 def occurrences(pattern: Sequence[Hashable], text: Sequence[Hashable], allowed: int) -> Iterator[tuple[int, int, int]]:
@@ -26,14 +28,16 @@ def occurrences(pattern: Sequence[Hashable], text: Sequence[Hashable], allowed:
 
 def _edit_distances(pattern: Sequence[Hashable], text: Sequence[Hashable], *, free_start: bool) -> list[int]:
     """The distance of the pattern to each prefix of the text, or to its best suffix (Myers, 1999)."""
-    places: dict[Hashable, int] = {}
+    places = defaultdict(list)
     for place, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << place
+        places[symbol].append(place)
+    # All masks of a long pattern together would take the square of its length.
+    mask = lru_cache(1024)(lambda symbol: sum(1 << place for place in places[symbol]))
     last = len(pattern) - 1
     everywhere = rises = (2 << last) - 1
     falls, distances = 0, [len(pattern)]
     for symbol in text:
-        equal = places.get(symbol, 0) | falls
+        equal = mask(symbol) | falls if symbol in places else falls
         level = (((equal & rises) + rises) ^ rises) | equal
         grew, shrank = falls | ~(level | rises), rises & level
         distances.append(distances[-1] + (grew >> last & 1) - (shrank >> last & 1))

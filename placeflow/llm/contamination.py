@@ -5,7 +5,8 @@ writes down the current word, and a coin that depends on the word and the step d
 moves on. Walks over similar sequences fall out of step at an edit but soon meet again, so a small
 edit distance becomes a small Hamming distance. A few sampled steps of a walk make a hash key, and
 many walks are made so that one is likely to agree. Item-sized windows that share a key with an item
-are then aligned with it exactly.
+are then aligned with it exactly. A long item is embedded in segments: if it occurs with a share of
+edits, then one of its segments occurs with no greater share, and leads to the whole item.
 
 Walking from every word would be wasteful. An edit breaks at most two word pairs, so a window with
 too few of the benchmark's pairs cannot be near any item and is not embedded. That loses nothing.
@@ -30,9 +31,9 @@ from placeflow.relational.membership import without_matches
 from placeflow.storage.scratch import materialize
 
 SHARD_BYTES = 4 << 20
-PAIR_TABLE_BITS = 22
-# Items whose lengths lie within this ratio are screened and embedded together.
-CLASS_RATIO = 1.3
+PAIR_TABLE_BITS = 20
+# Each size of segment has one bit in the table of word pairs.
+SEGMENT_WORDS = 64
 WALK_CELLS = 1 << 21
 CALIBRATION_TRIALS = 400
 
@@ -57,19 +58,17 @@ class Tolerance:
     def edits(self, length: int) -> int:
         return int(length * self.edit_share)
 
-    def keys(self, symbols: np.ndarray, starts: np.ndarray, lengths: list[int], walks: int) -> Iterator[np.ndarray]:
-        """For each of the lengths, a (window, walk) array of the keys of the windows that begin at ``starts``."""
+    def keys(self, symbols: np.ndarray, starts: np.ndarray, length: int, walks: int) -> np.ndarray:
+        """A (window, walk) array of the keys of the windows that begin at ``starts``."""
         numbers = np.arange(walks * self.key_words, dtype=np.uint64).reshape(walks, -1)
         draws = chain(np.full_like(numbers, self.seed + 1), numbers)
         # One sampled step from each of ``key_words`` equal parts of a walk, which takes two steps per word.
         sampled = 2 * (np.arange(self.key_words) + draws / 2**64) / self.key_words
-        trail = random_walks(symbols, starts, mix(draws[:, 0]), 2 * max(lengths))
-        for length in lengths:
-            keys = np.broadcast_to(draws[:, 0] + np.uint64(length), (len(starts), walks))
-            for steps in (sampled * length).astype(int).T:
-                offsets = trail[steps, np.arange(walks)].T
-                keys = chain(keys, symbols.take(starts[:, None] + offsets, mode="clip") * (offsets < length))
-            yield keys
+        trail, keys = random_walks(symbols, starts, mix(draws[:, 0]), 2 * length), draws[:, 0]
+        for steps in (sampled * length).astype(int).T:
+            offsets = trail[steps, np.arange(walks)].T
+            keys = chain(keys, symbols.take(starts[:, None] + offsets, mode="clip") * (offsets < length))
+        return keys
 
     def walks_needed(self, length: int) -> int:
         """How many walks reach the recall for items of a length, measured on random ones with all edits used up."""
@@ -87,8 +86,7 @@ class Tolerance:
         while len(missed) > CALIBRATION_TRIALS * (1 - self.recall):
             walks += walks // 2
             agree = [
-                next(self.keys(items.ravel(), some, [length], walks))
-                == next(self.keys(copies.ravel(), some, [length], walks))
+                self.keys(items.ravel(), some, length, walks) == self.keys(copies.ravel(), some, length, walks)
                 for some in _lots(missed, walks, length)
             ]
             missed = missed[~np.concatenate(agree).any(axis=1)]
@@ -117,7 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     Null and empty texts match nothing. Null ids are passed on. Items with equal texts are each
     reported, a repeated item row once, and a repeated document row every time.
     """
-    items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", "text").where("text IS NOT NULL")
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
+    items = items.where("text IS NOT NULL")
     shards = math.ceil(items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0] / SHARD_BYTES)
     found = []
     for shard in range(shards):
@@ -146,79 +145,96 @@ def _pair_slots(symbols: np.ndarray) -> np.ndarray:
 
 
 def _build_index(items: pa.Table, tolerance: Tolerance) -> dict:
-    """The items' words, a table of which size classes hold each word pair, and the sorted keys of each class."""
+    """The items' words and segments, which sizes of segment hold each word pair, and the sorted keys of each size."""
     items = items.group_by(items.column_names, use_threads=False).aggregate([])
     words = Words.folded(items["text"].combine_chunks())
-    symbols, lengths = words.hashes(), words.counts()
-    usable = np.flatnonzero(lengths >= max(tolerance.min_words, 1))
-    size_class = (np.log(lengths[usable]) / np.log(CLASS_RATIO)).astype(int)
-    pairs, slots, classes = np.zeros(1 << PAIR_TABLE_BITS, np.uint16), _pair_slots(symbols), []
-    for number in np.unique(size_class).tolist():
-        members, bit = usable[size_class == number], 1 << number % 16
-        pairs[slots[ranges(words.first[members], lengths[members] - 1)]] |= bit
-        sizes = np.unique(lengths[members]).tolist()
-        hardest = max(sizes, key=lambda size: (tolerance.edits(size), -size))
-        walks, keys, owners = tolerance.walks_needed(hardest), [], []
-        for size in sizes:
-            for lot in _lots(members[lengths[members] == size], walks, size):
-                keys.append(next(tolerance.keys(symbols, words.first[lot], [size], walks)).ravel())
-                owners.append(np.repeat(lot.astype(np.int32), walks))
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(keys)
-        classes.append({"bit": bit, "sizes": sizes, "walks": walks, "keys": keys[order], "items": owners[order]})
-    ids = items["item_id"].to_pylist()
-    return {"ids": ids, "symbols": symbols, "first": words.first, "pairs": pairs, "classes": classes}
+    symbols, totals = words.hashes(), words.counts()
+    parts = -(-totals // SEGMENT_WORDS) * (totals >= tolerance.min_words)
+    item, part = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)
+    offsets, ends = (number * totals[item] // parts[item] for number in (part, part + 1))
+    starts, lengths = words.first[item] + offsets, ends - offsets
+
+    pairs, slots, tables = np.zeros(1 << PAIR_TABLE_BITS, np.uint64), _pair_slots(symbols), {}
+    for size in np.unique(lengths).tolist():
+        members, walks = np.flatnonzero(lengths == size), tolerance.walks_needed(size)
+        pairs[slots[starts[members, None] + np.arange(size - 1)]] |= 1 << size - 1
+        keys = np.vstack([tolerance.keys(symbols, lot, size, walks) for lot in _lots(starts[members], walks, size)])
+        order = np.argsort(keys, axis=None)
+        tables[size] = walks, keys.ravel()[order], members[order // walks].astype(np.int32)
+    return {
+        "ids": items["item_id"].to_pylist(),
+        "patterns": np.split(symbols, words.first[1:-1]),
+        "segments": np.stack([item, offsets]),
+        "pairs": pairs,
+        "tables": tables,
+    }
 
 
 def _search(shard: Broadcast, tolerance: Tolerance, batches: Batches) -> Batches:
     index = shard.value
     for batch in portions(batches):
         words = Words.folded(batch["text"])
-        symbols, owners, leaks = words.hashes(), words.owners(), []
-        marks = index["pairs"][_pair_slots(symbols)]
-        for size_class in index["classes"]:
-            starts = _plausible_starts(np.flatnonzero(marks & size_class["bit"]), size_class, tolerance, len(symbols))
-            for item, hits in _collisions(symbols, starts, size_class, tolerance):
-                pattern = index["symbols"][index["first"][item] : index["first"][item + 1]].tolist()
-                allowed = tolerance.edits(len(pattern))
-                for row in np.unique(owners[hits]).tolist():
-                    first, last = words.first[row : row + 2].tolist()
-                    own = hits[owners[hits] == row]
-                    around = np.maximum(own - len(pattern), first), np.minimum(own + 2 * len(pattern), last)
-                    for low, high in zip(*merge_spans(*around)):
-                        for start, end, edits in occurrences(pattern, symbols[low:high].tolist(), allowed):
-                            place = low - first + start, low - first + end
-                            leaks.append((batch["doc_id"][row].as_py(), index["ids"][item], *place, edits))
+        symbols, leaks = words.hashes(), []
+        for item, row, beginnings in _candidates(words, symbols, index, tolerance):
+            pattern, (first, last) = index["patterns"][item].tolist(), words.first[row : row + 2]
+            around = np.maximum(beginnings - len(pattern), first), np.minimum(beginnings + 2 * len(pattern), last)
+            for low, high in zip(*merge_spans(*around)):
+                stretch = symbols[low:high].tolist()
+                for start, end, edits in occurrences(pattern, stretch, tolerance.edits(len(pattern))):
+                    place = low - first + start, low - first + end
+                    leaks.append((batch["doc_id"][row].as_py(), index["ids"][item], *place, edits))
         if leaks:
             yield pa.record_batch(list(map(list, zip(*leaks))), schema=_LEAKS)
 
 
-def _plausible_starts(known_pairs: np.ndarray, size_class: dict, tolerance: Tolerance, word_count: int) -> np.ndarray:
+def _candidates(words: Words, symbols: np.ndarray, index: dict, tolerance: Tolerance) -> Iterator[tuple]:
+    """Each item and text that share a key, and the positions near which the item would begin."""
+    marks, found = index["pairs"][_pair_slots(symbols)], [np.empty((2, 0), np.int64)]
+    known = np.flatnonzero(marks)
+    marks = marks[known]
+    for size, table in index["tables"].items():
+        starts = _plausible_starts(known[marks & 1 << size - 1 != 0], size, tolerance.edits(size), len(symbols))
+        found.extend(_collisions(symbols, starts, size, table, tolerance))
+    segments, windows = np.concatenate(found, axis=1)
+    (items, offsets), rows = index["segments"][:, segments], np.searchsorted(words.first, windows, "right") - 1
+    order = np.lexsort([rows, items])
+    for low, high in pairwise([*run_starts(items[order], rows[order]), len(order)]):
+        hits = order[low:high]
+        yield items[hits[0]], int(rows[hits[0]]), windows[hits] - offsets[hits]
+
+
+def _plausible_starts(known_pairs: np.ndarray, size: int, edits: int, word_count: int) -> np.ndarray:
     """The positions shortly before a run of known word pairs as dense as any occurrence must leave."""
-    needed = min(size - 1 - 2 * tolerance.edits(size) for size in size_class["sizes"])
+    needed = size - 1 - 2 * edits
     if needed < 1:
         return np.arange(word_count)
-    longest = size_class["sizes"][-1]
-    allowed, run_ends = tolerance.edits(longest), known_pairs[needed - 1 :]
+    run_ends = known_pairs[needed - 1 :]
     run_begins = known_pairs[: len(run_ends)]
-    dense = run_begins[run_ends - run_begins < longest + allowed]
-    return covered(np.maximum(dense - 2 * allowed, 0), dense + 1)
+    dense = run_begins[run_ends - run_begins < size + edits]
+    return covered(np.maximum(dense - 2 * edits, 0), dense + 1)
 
 
 def _collisions(
-    symbols: np.ndarray, starts: np.ndarray, size_class: dict, tolerance: Tolerance
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each item of the class that shares a key with some windows, and the starts of those."""
-    known, sizes, walks = size_class["keys"], size_class["sizes"], size_class["walks"]
-    found = [np.empty(0, np.int64)]
-    for lot in _lots(starts, walks, sizes[-1]):
-        for keys in tolerance.keys(symbols, lot, sizes, walks):
-            low = np.searchsorted(known, keys)
-            window, walk = np.nonzero(known.take(low, mode="clip") == keys)
-            low = low[window, walk]
-            sharing = np.searchsorted(known, keys[window, walk], "right") - low
-            items = size_class["items"][ranges(low, sharing)].astype(np.int64)
-            found.append(items * len(symbols) + np.repeat(lot[window], sharing))
-    items, hits = np.divmod(np.unique(np.concatenate(found)), max(len(symbols), 1))
-    for low, high in pairwise([*run_starts(items), len(items)]):
-        yield items[low], hits[low:high]
+    symbols: np.ndarray, starts: np.ndarray, size: int, table: tuple, tolerance: Tolerance
+) -> Iterator[np.ndarray]:
+    """Two rows at a time: segments of the size, and the starts of windows that share a key with them.
+
+    Of equal windows, which fill a text that repeats itself, only one is embedded.
+    """
+    if not len(starts):
+        return
+    walks, known, owners = table
+    near = covered(starts, starts + size)
+    wordings = sliding(symbols.take(near, mode="clip"), size)[np.searchsorted(near, starts)]
+    order = np.argsort(wordings)
+    starts, bounds = starts[order], np.append(run_starts(wordings[order]), len(order))
+    for lot in _lots(np.arange(len(bounds) - 1), walks, size):
+        keys = tolerance.keys(symbols, starts[bounds[lot]], size, walks)
+        low = np.searchsorted(known, keys)
+        window, walk = np.nonzero(known.take(low, mode="clip") == keys)
+        low = low[window, walk]
+        sharing = np.searchsorted(known, keys[window, walk], "right") - low
+        pairs = owners[ranges(low, sharing)].astype(np.int64) * len(bounds) + np.repeat(lot[window], sharing)
+        segments, wording = np.divmod(np.unique(pairs), len(bounds))
+        copies = bounds[wording + 1] - bounds[wording]
+        yield np.stack([np.repeat(segments, copies), starts[ranges(bounds[wording], copies)]])

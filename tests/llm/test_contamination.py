@@ -75,6 +75,14 @@ def test_places_shards_and_odd_rows(spark, monkeypatch):
     assert_same_rows(kept.select("doc_id", "text"), [*rows[1:3], *odd_documents()])
 
 
+def test_a_very_long_item_is_found_as_a_whole_or_not_at_all(spark):
+    item = prose("long", 10_000)
+    passages = with_edits(item, 1900, random.Random(1)), item[:7000]
+    docs = frame(spark, [(doc_id, " ".join([*prose(0, 50), *words])) for doc_id, words in enumerate(passages)])
+    (leak,) = find_leaks(docs, frame(spark, [(1, " ".join(item))], BENCHMARK)).collect()
+    assert leak.doc_id == 0 and abs(leak.start - 50) < 3 and 1700 < leak.edits <= 1900
+
+
 def test_empty_tables(spark):
     text = " ".join(prose(0, 20))
     assert find_leaks(frame(spark, []), frame(spark, [(1, text)], BENCHMARK)).isEmpty()
