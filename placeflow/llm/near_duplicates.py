@@ -5,7 +5,8 @@ bands, and documents that share a band meet in a neighbourhood, where their full
 A task reports only a spanning forest of the links that it finds, so a group costs one edge per member.
 
 A large neighbourhood is first compared in overlapping random blocks, which connects a group of near
-copies in linear time. Whatever then lies outside its largest group is compared with all of it.
+copies in linear time. Of the documents then outside its largest group, most have too many shingles
+that no other member has, and provably link with nothing. The rest is compared with all of it.
 """
 
 import hashlib
@@ -21,7 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, lists, offsets_of, portions, run_starts, texts_of
-from placeflow.llm.neighbourhoods import TILE, join_counted, map_tiles, neighbourhoods, pair_blocks, with_block_count
+from placeflow.llm.neighbourhoods import (
+    TILE,
+    join_counted,
+    map_tiles,
+    neighbourhoods,
+    outer_blocks_first,
+    pair_blocks,
+    still_parted,
+    with_block_count,
+)
 from placeflow.llm.words import GOLDEN, Words, chain, mix, sliding
 from placeflow.relational.graph import connected_components, union_find
 from placeflow.relational.keyed import aggregate
@@ -31,6 +41,7 @@ from placeflow.storage.scratch import keeps_only_result, materialize, materializ
 # A block holds about this many documents, and fewer if they have more shingles than this between them.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 500_000
+SHUFFLED_ELEMENTS = 100_000
 MATRIX_CELLS = 1 << 22
 
 
@@ -82,6 +93,17 @@ class Resemblance:
                 }
             )
 
+    def list_shingles(self, batches: Batches) -> Batches:
+        """Each row once per shingle, and once with its ``holder`` for a shingle, so that it has one of its own."""
+        for batch in portions(batches):
+            holders = batch["holder"].to_numpy().view(np.uint64)
+            sets = list(map(np.append, self.shingle_sets(batch["text"]), holders))
+            sizes = np.array([len(shingles) for shingles in sets])
+            rows = batch.drop_columns("text").append_column("n_shingles", sizes - 1)
+            yield rows.take(np.repeat(np.arange(len(sets)), sizes)).append_column(
+                "shingle", np.concatenate(sets).view(np.int64)
+            )
+
     def link(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """Compare the full sets of a tile's documents, and return edges that connect the linked ones."""
         sets = self.shingle_sets(tile["text"])
@@ -126,9 +148,11 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     edges = links(_overlapping_blocks(with_texts(members))).union(copies.select("original", "id"))
     components = connected_components(edges)
     if crowded:
-        unsettled, count = materialize_counting(_unsettled_blocks(members.where("blocks > 1"), components))
+        parted = still_parted(members.where("blocks > 1"), components)
+        unsettled, count = materialize_counting(_might_link(parted, _size_limits(with_texts(parted), resemblance)))
         if count:
-            components = connected_components(links(pair_blocks(with_texts(unsettled), "partners")).union(components))
+            tiles = pair_blocks(with_texts(materialize(outer_blocks_first(unsettled))))
+            components = connected_components(links(tiles).union(components))
     return sketches.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "id AS doc_id",
         "n_shingles",
@@ -159,34 +183,34 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
     return dealt.selectExpr("*", "low_block AS high_block")
 
 
-def _unsettled_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Cut each neighbourhood that is not yet one group into blocks again, those outside its largest group first.
+def _size_limits(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each member's ``n_shingles``, and the most that a partner in its neighbourhood can have, as ``partner_limit``.
 
-    These have all blocks as ``partners``, while the blocks of the largest group need not meet each other.
+    Shingles that no other member has are in no intersection. With s of its n shingles left, a document
+    reaches the threshold t only with partners of at most s (1 + t) / t - n shingles.
     """
-    labelled = materialize(
-        members.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
-            "pivot", "id", "share", "coalesce(component, id) AS component"
-        )
-    )
-    parts = aggregate(labelled, ["pivot", "component"], "sum(share) AS share", "count(*) AS size")
-    totals = aggregate(
-        parts, ["pivot"], "max(struct(size, component, share)) AS main", "sum(share) AS share", "sum(size) AS size"
-    )
-    layout = totals.where("size > main.size").selectExpr(
-        "pivot",
-        "size",
-        "main.component AS main",
-        "ceil(share - main.share) AS outer_blocks",
-        "ceil(main.share) AS main_blocks",
-    )
-    draw = "xxhash64(id)"
-    return join_counted(labelled, materialize(layout), "pivot", "inner").selectExpr(
-        "pivot",
-        "id",
-        f"IF(component = main, outer_blocks + pmod({draw}, main_blocks), pmod({draw}, outer_blocks)) AS block",
-        "IF(component = main, outer_blocks, outer_blocks + main_blocks) AS partners",
+    schema = "pivot bigint, id bigint, holder bigint, n_shingles bigint, shingle bigint"
+    shingles = members.selectExpr("pivot", "id", "xxhash64(text) AS holder", "text").mapInArrow(
+        resemblance.list_shingles, schema
     )
+    holder = ["holder", "id", "n_shingles"]
+    firsts = (f"min({name}) AS {name}" for name in holder)
+    private = aggregate(shingles, ["pivot", "shingle"], *firsts, "max(holder) AS rival").where("holder = rival")
+    limit = f"ceil((n_shingles - count_if(shingle <> holder)) * {1 + 1 / resemblance.threshold}D) - n_shingles"
+    texts = aggregate(private, ["pivot", *holder], f"{limit} AS partner_limit")
+    return aggregate(texts, ["pivot", "id"], "min(n_shingles) AS n_shingles", "max(partner_limit) AS partner_limit")
+
+
+def _might_link(parted: DataFrame, limits: DataFrame) -> DataFrame:
+    """The members whose limits admit some partner, other than a fellow member of the largest group."""
+    members = materialize(parted.join(limits, ["pivot", "id"]))
+    bounds = "min(n_shingles) AS n_shingles", "max(partner_limit) AS partner_limit", "count(*) AS size"
+    steps = aggregate(members, ["pivot", "is_main", "floor(log(1.01, n_shingles + 1))"], *bounds)
+    offers = "collect_list(struct(is_main, n_shingles, partner_limit)) AS offers"
+    fits = "NOT (is_main AND other.is_main) AND other.n_shingles <= partner_limit AND n_shingles <= other.partner_limit"
+    summary = materialize(aggregate(steps, ["pivot"], offers, "sum(size) AS size"))
+    offered = join_counted(members, summary, "pivot", "inner")
+    return offered.where(f"exists(offers, other -> {fits})").select(*parted.columns)
 
 
 def super_min_hash(sets: list[np.ndarray], size: int) -> np.ndarray:
@@ -197,6 +221,15 @@ def super_min_hash(sets: list[np.ndarray], size: int) -> np.ndarray:
     less than independent ones. All elements take step j of the Fisher-Yates shuffle together, and a set
     stops once all its slots are filled, because no later offer can win. The step is kept in the top 16 bits.
     """
+    signatures = _least_offers([elements[:SHUFFLED_ELEMENTS] for elements in sets], size)
+    # Each element's order takes memory, so the rest of a large set follows in parts.
+    for signature, elements in zip(signatures, sets):
+        for low in range(SHUFFLED_ELEMENTS, len(elements), SHUFFLED_ELEMENTS):
+            np.minimum(signature, _least_offers([elements[low : low + SHUFFLED_ELEMENTS]], size)[0], out=signature)
+    return signatures
+
+
+def _least_offers(sets: list[np.ndarray], size: int) -> np.ndarray:
     unfilled = np.iinfo(np.uint64).max
     signatures = np.full((len(sets), size), unfilled)
     sizes = np.array([len(elements) for elements in sets])

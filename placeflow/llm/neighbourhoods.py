@@ -44,9 +44,37 @@ def with_block_count(members: DataFrame, share: str) -> DataFrame:
     return join_counted(members, materialize(sizes.where("blocks > 1")), "pivot", "left").fillna(1, ["blocks"])
 
 
-def pair_blocks(members: DataFrame, partners: str) -> DataFrame:
+def still_parted(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that are not yet one group, and whether each ``is_main``: in the largest.
+
+    ``components`` names the group of each ``node`` that has one. A member fills ``share`` of a block.
+    """
+    labelled = materialize(
+        members.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
+            "pivot", "id", "share", "coalesce(component, id) AS component"
+        )
+    )
+    parts = aggregate(labelled, ["pivot", "component"], "count(*) AS size")
+    largest = aggregate(parts, ["pivot"], "max(struct(size, component)) AS main", "sum(size) AS size")
+    parted = join_counted(labelled, materialize(largest.where("size > main.size")), "pivot", "inner")
+    return parted.selectExpr("pivot", "id", "share", "component = main.component AS is_main")
+
+
+def outer_blocks_first(members: DataFrame) -> DataFrame:
+    """Cut neighbourhoods into blocks again. Those of the largest group come last, and need not meet each other."""
+    blocks = "ceil(sum(IF(is_main, 0, share))) AS outer_blocks", "ceil(sum(IF(is_main, share, 0))) AS main_blocks"
+    layout, draw = materialize(aggregate(members, ["pivot"], *blocks, "count(*) AS size")), "xxhash64(id)"
+    return join_counted(members, layout.where("outer_blocks > 0"), "pivot", "inner").selectExpr(
+        "pivot",
+        "id",
+        f"IF(is_main, outer_blocks + pmod({draw}, main_blocks), pmod({draw}, outer_blocks)) AS block",
+        "IF(is_main, outer_blocks, outer_blocks + main_blocks) AS partners",
+    )
+
+
+def pair_blocks(members: DataFrame) -> DataFrame:
     """Repeat each member for the tiles that pair its ``block`` with the blocks numbered below ``partners``."""
-    return members.selectExpr("*", f"explode(sequence(0L, {partners} - 1)) AS partner").selectExpr(
+    return members.selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner").selectExpr(
         "* EXCEPT (partner)", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block"
     )
 

@@ -4,6 +4,9 @@ A hash turns a vector by a pseudo-random rotation, three rounds of sign flips an
 transform, and names the nearest signed axis. A bucket is several such hashes. A vector resides in
 one bucket per table, and also probes those that it missed most narrowly. Vectors that meet are
 compared exactly, tile by tile; a tile returns counts and a spanning forest, never the pairs.
+
+A crowd of near copies needs no comparing at all: vectors within half the threshold angle of one centre,
+a *core*, are all linked with each other. Only the rest of a crowd is compared with all of it.
 """
 
 import math
@@ -16,13 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from placeflow.llm.batches import Batches, lists
-from placeflow.llm.neighbourhoods import join_counted, map_tiles, neighbourhoods, pair_blocks, with_block_count
+from placeflow.llm.neighbourhoods import (
+    join_counted,
+    map_tiles,
+    neighbourhoods,
+    outer_blocks_first,
+    pair_blocks,
+    still_parted,
+    with_block_count,
+)
 from placeflow.llm.words import chain
 from placeflow.relational.graph import connected_components, union_find
-from placeflow.relational.joins import deal_out
+from placeflow.relational.joins import deal_out, spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import might_match
-from placeflow.storage.scratch import keeps_only_result, materialize
+from placeflow.storage.scratch import keeps_only_result, materialize, materialize_counting
 
 BLOCK_VECTORS = 256
 # Buckets per vector and table, so that strangers rarely meet however many vectors there are.
@@ -117,7 +128,8 @@ def similar_vector_groups(
     compared, but share their component and add up their links to other ids.
     """
     rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS id", "embedding AS vector")
-    rows = rows.selectExpr("*", f"IF({_USABLE}, unhex(md5(CAST(vector AS string))), NULL) AS digest")
+    digest = "array(xxhash64(vector), xxhash64(size(vector), vector))"
+    rows = rows.selectExpr("*", f"IF({_USABLE}, {digest}, array(id)) AS digest")
     measures = "min(id) AS id", "count(*) AS size", "first(vector) AS vector"
     distinct = materialize(aggregate(rows.where(_USABLE), ["digest"], *measures))
     widths = aggregate(distinct, ["length(bin(size(vector) - 1)) AS bits"], "count(*)").collect()
@@ -131,17 +143,7 @@ def similar_vector_groups(
     entries = materialize(hashed).selectExpr("id", "probes", "posexplode(buckets) AS (place, bucket)")
     members = neighbourhoods(entries.selectExpr("id", "bucket", "place % probes = 0 AS resident"))
 
-    homes = aggregate(
-        with_block_count(members, f"1 / {BLOCK_VECTORS}"), ["id"], "collect_list(struct(pivot, blocks)) AS homes"
-    )
-    placed = homes.join(might_match(distinct, members, ["id"]), "id").selectExpr("*", "inline(homes)")
-    placed = placed.selectExpr(
-        "* EXCEPT (homes, digest)",
-        "pmod(xxhash64(id), blocks) AS block",
-        "filter(homes.pivot, other -> other < pivot) AS earlier",
-    )
-    schema = "id bigint, links bigint, root bigint"
-    found = materialize(map_tiles(pair_blocks(placed, "blocks"), partial(_link_tile, threshold), schema))
+    found = materialize(_count_links(members, distinct.drop("digest"), threshold))
     components = connected_components(found.where("id <> root").selectExpr("root AS source", "id AS target"))
     classes = (
         distinct.join(aggregate(found, ["id"], "sum(links) AS links"), "id", "left")
@@ -149,8 +151,7 @@ def similar_vector_groups(
         .where("size > 1 OR links > 0")
         .selectExpr("digest", "size", "size - 1 + coalesce(links, 0) AS links", "coalesce(component, id) AS component")
     )
-    keyed = rows.selectExpr("id", "coalesce(digest, CAST(CAST(id AS string) AS binary)) AS digest")
-    return join_counted(keyed, materialize(classes), "digest", "left").selectExpr(
+    return join_counted(rows.drop("vector"), materialize(classes), "digest", "left").selectExpr(
         "id AS vec_id",
         "coalesce(links, 0) AS n_links",
         "coalesce(component, id) AS component_id",
@@ -158,6 +159,55 @@ def similar_vector_groups(
     )
 
 
+def _count_links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Rows whose ``links`` add up to those of their ``id``, each with a ``root`` that the id is connected to."""
+
+    def with_vectors(rows: DataFrame) -> DataFrame:
+        return rows.join(might_match(vectors, rows, ["id"]), "id")
+
+    members = with_block_count(members.selectExpr("*", f"1 / {BLOCK_VECTORS} AS share"), "share")
+    members, crowded = materialize_counting(members, "blocks > 1")
+    placed = members.where("blocks = 1").selectExpr("pivot", "id", "0L AS block", "1L AS partners")
+    cores = members.where("false").selectExpr("id", "0L AS links", "id AS root")
+    if crowded:
+        crowds = members.where("blocks > 1")
+        cores = materialize(_cores(materialize(with_vectors(crowds)), threshold))
+        parted = still_parted(crowds, cores.selectExpr("id AS node", "root AS component"))
+        placed = placed.union(materialize(outer_blocks_first(parted)))
+    homes = aggregate(members, ["id"], "collect_list(pivot) AS pivots").join(cores, "id", "left")
+    placed = with_vectors(placed).join(homes, "id")
+    placed = placed.selectExpr(
+        "* EXCEPT (pivots, links, root)",
+        "coalesce(root, id) AS core",
+        "filter(pivots, other -> other < pivot) AS earlier",
+    )
+    schema = "id bigint, links bigint, root bigint"
+    return map_tiles(pair_blocks(placed), partial(_link_tile, threshold), schema).union(cores)
+
+
+def _cores(crowds: DataFrame, threshold: float) -> DataFrame:
+    """The vectors near the centre of a crowd, with their ``links`` within that core and its least id as ``root``.
+
+    Any centre gives right links, so the mean of one block will do. A vector near several takes the largest crowd's.
+    """
+    block = crowds.where("pmod(xxhash64(id), blocks) = 0").selectExpr("*", "0 AS low_block", "0 AS high_block")
+    centres = materialize(map_tiles(block, _centre, "pivot bigint, centre array<double>"))
+    dot = "aggregate(zip_with(vector, {}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)".format
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
+    near = spread_join(crowds, centres, ["pivot"], "inner").where(
+        f"{dot('vector')} > 1e-200 AND {dot('centre')} > {least_cosine}D * sqrt({dot('vector')})"
+    )
+    chosen = materialize(aggregate(near, ["id"], "max(struct(blocks, pivot)).pivot AS pivot", "max(size) AS copies"))
+    totals = aggregate(chosen, ["pivot"], "min(id) AS root", "sum(copies) AS total", "count(*) AS size")
+    counted = join_counted(chosen, materialize(totals), "pivot", "inner")
+    return counted.selectExpr("id", "total - copies AS links", "root")
+
+
+def _centre(block: pa.RecordBatch) -> pa.RecordBatch:
+    total = _unit(_matrix(block["vector"])).sum(axis=0)
+    return pa.record_batch({"pivot": block["pivot"][:1], "centre": [total / (np.linalg.norm(total) or 1)]})
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -189,13 +239,13 @@ def _hash_vectors(plans: dict[int, CrossPolytope], batches: Batches) -> Batches:
 
 
 def _link_tile(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """Count each vector's links across the tile's blocks. A pair counts only under the least pivot that it shares."""
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "size", "block"))
+    """Count the links between the tile's blocks that leave a core. A pair counts under the least pivot it shares."""
+    ids, copies, cores, blocks = (tile[name].to_numpy() for name in ("id", "size", "core", "block"))
     low, high = (np.flatnonzero(blocks == tile[name][0].as_py()) for name in ("low_block", "high_block"))
     vectors, lengths = _matrix(tile["vector"]), pc.list_value_length(tile["vector"]).to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     linked = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high]) >= threshold
-    linked &= (lengths[low, None] == lengths[high]) & (ids[low, None] != ids[high])
+    linked &= (lengths[low, None] == lengths[high]) & (cores[low, None] != cores[high])
     if tile["low_block"][0] == tile["high_block"][0]:
         linked = np.triu(linked)
     if linked.any() and len(earlier := tile["earlier"].flatten()):

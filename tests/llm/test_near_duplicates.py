@@ -38,7 +38,8 @@ def test_query_equals_its_statement(spark, sample_dir):
     assert_same_rows(queries.near_duplicates(spark, sample_dir), run_sql(sql.NEAR_DUPLICATES_SQL, sample_dir))
 
 
-def test_stopping_early_gives_the_signature_of_whole_shuffles():
+def test_stopping_early_gives_the_signature_of_whole_shuffles(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHUFFLED_ELEMENTS", 70)
     sets = [np.random.default_rng(count).integers(0, 2**64, count, np.uint64) for count in (1, 0, 3, 200)]
     for elements, signature in zip(sets, super_min_hash(sets, 16)):
         expected = [2**64 - 1] * 16

@@ -3,6 +3,7 @@
 import numpy as np
 
 from placeflow.llm import queries, similar_vectors, sql
+from placeflow.llm.neighbourhoods import pair_blocks
 from placeflow.llm.similar_vectors import hadamard, similar_vector_groups
 from tests.llm.corpus import frame, least_reachable, run_sql
 from tests.support import assert_same_rows
@@ -35,6 +36,18 @@ def test_crowds_in_many_tiles_count_each_link_once(spark, as_on_a_cluster, monke
     assert_same_rows(found, [(row, int(linked[row].sum()), least[row], least[row] == row) for row in least])
 
 
+def test_a_large_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def counted(members):
+        tile_rows.append((tiles := pair_blocks(members)).count())
+        return tiles
+
+    tile_rows, vectors = [], 1 + 0.02 * np.random.default_rng(2).standard_normal((5000, 32))
+    monkeypatch.setattr(similar_vectors, "pair_blocks", counted)
+    found = similar_vector_groups(frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS))
+    assert_same_rows(found.groupBy("n_links", "component_id").count(), [(4999, 0, 5000)])
+    assert sum(tile_rows) < 5000
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     first, aside = unit(np.random.default_rng(1).standard_normal((2, 3000, 64)))
     aside = unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
