@@ -27,12 +27,12 @@ from pyspark.sql.types import StructType
 
 from placeflow.llm.batches import (
     Batches,
+    flat_bytes,
     from_flat_bytes,
     lists,
     merge_spans,
     offsets_of,
     portions,
-    ranges,
     run_starts,
     texts_of,
 )
@@ -42,6 +42,7 @@ from placeflow.relational.keyed import aggregate
 from placeflow.storage.scratch import keeps_only_result, materialize
 
 SEEDS_PER_SALT = 500
+SEEDS_PER_BATCH = 20_000
 
 _SEEDS = "doc_id bigint, anchor bigint, occurrences bigint, position bigint, before binary, after binary"
 _MATCHES = "doc_id bigint, start bigint, end bigint, wording bigint, occurrences bigint"
@@ -140,20 +141,20 @@ class _Search:
             anchors = self.winnow(words)
             shared = batch["shared"].flatten()
             entry = pc.index_in(anchors.hashes, shared.field("anchor"))
-            is_shared = entry.is_valid().to_numpy(zero_copy_only=False)
-            seeds = _Anchors(*(column[is_shared] for column in anchors))
-            owners = words.owners()[seeds.positions]
-            anchor_ends = words.ends[seeds.positions + self.anchor_words - 1]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owners),
-                    "anchor": seeds.hashes,
-                    "occurrences": shared.field("occurrences").take(entry.drop_null()),
-                    "position": seeds.positions - words.first[owners],
-                    "before": _excerpts(words.data, words.starts[seeds.first_window], words.starts[seeds.positions]),
-                    "after": _excerpts(words.data, anchor_ends, words.ends[seeds.last_window + self.min_words - 1]),
-                }
-            )
+            chosen, owner_of = pc.indices_nonzero(entry.is_valid()).to_numpy(), words.owners()
+            for some in np.split(chosen, range(SEEDS_PER_BATCH, len(chosen), SEEDS_PER_BATCH)):
+                hashes, positions, first_window, last_window = (column[some] for column in anchors)
+                anchor_ends = words.ends[positions + self.anchor_words - 1]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(owner_of[positions]),
+                        "anchor": hashes,
+                        "occurrences": shared.field("occurrences").take(entry.take(some)),
+                        "position": positions - words.first[owner_of[positions]],
+                        "before": _excerpts(words.data, words.starts[first_window], words.starts[positions]),
+                        "after": _excerpts(words.data, anchor_ends, words.ends[last_window + self.min_words - 1]),
+                    }
+                )
 
     def extend(self, batches: Batches) -> Batches:
         """Grow the seeds of each portion, which lie sorted by anchor, into matches of ``min_words`` words."""
@@ -205,7 +206,8 @@ def _grow(anchors: np.ndarray, flanks: Words, nearest: np.ndarray, direction: in
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return from_flat_bytes(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    stretches = pa.LargeListViewArray.from_arrays(starts, ends - starts, data)
+    return from_flat_bytes(stretches.flatten().to_numpy(), offsets_of(ends - starts))
 
 
 def _cut_spans(batches: Batches) -> Batches:
@@ -223,7 +225,7 @@ def _cut_spans(batches: Batches) -> Batches:
 
         cut_from = words.starts[starts - owners]
         cut_to = np.minimum(np.append(words.starts, len(words.data))[ends - owners], words.offsets[owners + 1])
-        kept = np.delete(words.data, ranges(cut_from, cut_to - cut_from))
+        kept, _ = flat_bytes(_excerpts(words.data, np.append(0, cut_to), np.append(cut_from, len(words.data))))
         texts = from_flat_bytes(kept, words.offsets - offsets_of(cut_to - cut_from)[first_span]).view(pa.string())
         repeats = pa.StructArray.from_arrays([starts - base[owners], ends - base[owners]], ["start", "end"])
         yield pa.record_batch(
