@@ -3,7 +3,8 @@
 The network gives every byte of a text a probability for each language, from what it has read to the
 left and to the right, and a document's probabilities are the mean over its bytes. Texts are cut into
 segments that run side by side as the lanes of one matrix, so a long text costs no more per byte than
-many short ones. The network is trained with NumPy, by backpropagation through time.
+many short ones. The network is trained with NumPy, by backpropagation through time. One more class
+stands for the scripts that no training text uses, so such a text scores low in every language.
 """
 
 from dataclasses import dataclass
@@ -21,11 +22,14 @@ from placeflow.llm.training import Adam, labelled_sample
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
 LANES = 512
+TRAINING_LANES, FOREIGN_LANES = 64, 6
 # Training reads this many characters of a sampled document, from a random place.
 EXCERPT_CHARS = 1024
 
 # The symbol after the end of a text. It leaves the state as it is.
 _BLANK = 256
+# In UTF-8 the bytes from here on open a longer character, and those from 128 up to here continue one.
+_FIRST_LEAD_BYTE = 0xC0
 
 
 class Network(NamedTuple):
@@ -129,14 +133,17 @@ class LanguageModel:
         data, offsets = flat_bytes(sample["text"].combine_chunks())
 
         random = np.random.default_rng(seed)
-        network = Network.random(hidden, len(languages), random)
+        network = Network.random(hidden, len(languages) + 1, random)
         optimizer = Adam(network)
-        for step in range(steps if len(languages) > 1 else 0):
-            labels = random.integers(len(languages), size=64)
+        unseen = np.setdiff1d(np.arange(_FIRST_LEAD_BYTE, 256), data[data >= _FIRST_LEAD_BYTE])
+        for step in range(steps if len(languages) else 0):
+            labels = random.integers(len(languages), size=TRAINING_LANES)
             chosen = first[labels] + random.integers(sizes[labels])
             starts, ends = offsets[chosen], offsets[chosen + 1]
             starts = random.integers(starts, np.maximum(ends - SEGMENT_BYTES // 4, starts + 1))
-            optimizer.step(network.gradients(_segments(data, starts, ends), labels), 0.03 * (1 - step / steps))
+            symbols = np.hstack([_segments(data, starts, ends), _foreign_segments(unseen, random)])
+            labels = np.append(labels, [len(languages)] * FOREIGN_LANES)
+            optimizer.step(network.gradients(symbols, labels), 0.03 * (1 - step / steps))
         return cls(tuple(languages.tolist()), network)
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -177,7 +184,7 @@ class LanguageModel:
         for low in range(0, len(starts), LANES):
             lanes = slice(low, low + LANES)
             symbols = _segments(data, starts[lanes], offsets[owners[lanes] + 1])
-            np.add.at(totals, owners[lanes], (self.network.run(symbols)[0] * (symbols != _BLANK)).sum(axis=1).T)
+            np.add.at(totals, owners[lanes], (self.network.run(symbols)[0][:-1] * (symbols != _BLANK)).sum(axis=1).T)
         return totals / np.maximum(lengths, 1)[:, None]
 
 
@@ -197,6 +204,13 @@ def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return np.where(places < ends, data.take(places, mode="clip"), np.int64(_BLANK))
 
 
+def _foreign_segments(lead_bytes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Random characters of two to four bytes that open with the given ones, as in a script never seen."""
+    shape = SEGMENT_BYTES, FOREIGN_LANES
+    opens = np.arange(SEGMENT_BYTES)[:, None] % random.integers(2, 5, FOREIGN_LANES) == random.integers(2)
+    return np.where(opens, random.choice(lead_bytes, shape), random.integers(128, _FIRST_LEAD_BYTE, shape))
+
+
 def _table_rows(symbols: np.ndarray) -> np.ndarray:
     """For each step, direction and lane, the row of the input table that it reads."""
     return np.stack([symbols, symbols[::-1] + _BLANK + 1], axis=1)
