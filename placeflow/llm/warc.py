@@ -16,10 +16,8 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, count
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,7 +25,7 @@ from placeflow.llm.batches import Batches, portions
 from placeflow.relational.joins import deal_out, spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import without_matches
-from placeflow.storage.files import qualified
+from placeflow.storage.files import arrow_location, qualified
 from placeflow.storage.scratch import keeps_only_result, materialize
 
 CHUNK_BYTES = 1 << 20
@@ -134,18 +132,10 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _open_file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop spells paths without escapes, and names S3 by its connector."""
-    scheme, _, rest = path.partition(":")
-    if path.startswith("/") or scheme == "file":
-        return fs.LocalFileSystem(), path if path.startswith("/") else "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _write_files(folder: str, date: str, file_bytes: int, batches: Batches) -> Batches:
     """The chunks of a record follow each other, since nothing is shuffled after they are cut."""
     rows = (row for batch in portions(batches, "chunk") for row in batch.to_pylist())
-    file_system, path = _open_file_system(folder)
+    file_system, path = arrow_location(folder)
     for first in rows:
         name, records = f"{uuid.uuid4().hex}.warc.gz", 0
         file_system.create_dir(path)
@@ -199,7 +189,7 @@ def _record_head(row: dict, date: str) -> bytes:
 def _read_files(chunk_bytes: int, batches: Batches) -> Batches:
     rows, size = [], 0
     for file in (file for batch in batches for file in batch["file"].to_pylist()):
-        file_system, path = _open_file_system(file)
+        file_system, path = arrow_location(file)
         with io.BufferedReader(file_system.open_input_stream(path, compression=None), 1 << 20) as raw:
             stream = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2).startswith(b"\x1f\x8b") else raw
             try:
