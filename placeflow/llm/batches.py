@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -14,12 +14,25 @@ PORTION_BYTES = 1 << 20
 # What a row counts for besides its text, so that a portion of empty texts is bounded too.
 ROW_BYTES = 128
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make Spark hand Python a few megabytes at a time, unless the session's owner has chosen a size.
+
+    A batch exists three or four times per task outside the Java heap, where Spark keeps no account of
+    it. The setting stays, since it is read when a plan runs, not when it is built.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * PORTION_BYTES)
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only the ``doc_id`` and ``text`` of the documents, in the types that the operators work with.
 
     Bytes that are no UTF-8 become U+FFFD.
     """
+    use_small_batches(docs.sparkSession)
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "make_valid_utf8(CAST(text AS string)) AS text")
 
 

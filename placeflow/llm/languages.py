@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.llm.batches import flat_bytes, portions, ranges, texts_of
+from placeflow.llm.batches import flat_bytes, portions, ranges, texts_of, use_small_batches
 from placeflow.llm.training import Adam, labelled_sample
 
 UNDETERMINED = "und"
@@ -163,6 +163,7 @@ class LanguageModel:
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
+        use_small_batches(docs.sparkSession)
         return docs.where(self.verdict("text")["score"] >= max(min_score, np.finfo(float).tiny))
 
     def verdict(self, text: str | Column) -> Column:

@@ -41,7 +41,9 @@ from placeflow.storage.scratch import keeps_only_result, materialize, materializ
 # A block holds about this many documents, and fewer if they have more shingles than this between them.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 500_000
-SHUFFLED_ELEMENTS = 100_000
+# Every shingle that is being sketched holds an order of all slots, so few are taken at a time.
+SKETCHED_BYTES = 300_000
+SHUFFLED_ELEMENTS = 50_000
 MATRIX_CELLS = 1 << 22
 
 
@@ -78,7 +80,7 @@ class Resemblance:
         return sets
 
     def sketch(self, batches: Batches) -> Batches:
-        for batch in portions(batches):
+        for batch in portions(batches, size=SKETCHED_BYTES):
             sets = self.shingle_sets(batch["text"])
             signatures = super_min_hash(sets, self.bands * self.band_size).reshape(-1, self.band_size)
             buckets = np.tile(np.arange(self.bands, dtype=np.uint64), len(sets))
@@ -222,7 +224,7 @@ def super_min_hash(sets: list[np.ndarray], size: int) -> np.ndarray:
     stops once all its slots are filled, because no later offer can win. The step is kept in the top 16 bits.
     """
     signatures = _least_offers([elements[:SHUFFLED_ELEMENTS] for elements in sets], size)
-    # Each element's order takes memory, so the rest of a large set follows in parts.
+    # The rest of a large set follows in parts.
     for signature, elements in zip(signatures, sets):
         for low in range(SHUFFLED_ELEMENTS, len(elements), SHUFFLED_ELEMENTS):
             np.minimum(signature, _least_offers([elements[low : low + SHUFFLED_ELEMENTS]], size)[0], out=signature)

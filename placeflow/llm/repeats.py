@@ -71,7 +71,7 @@ def without_repeats(
     Where a text is cut, its ``length_column`` is set to the number of characters left.
     """
     rest = F.struct("*").withField("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), rest.alias("document"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"), rest.alias("document"))
     cut = _cut_repeats(rows, _Search(min_words, min(anchor_words, min_words)))
     document = F.col("document").withField("text", F.col("text"))
     if length_column:
@@ -81,7 +81,7 @@ def without_repeats(
 
 
 def _cut_repeats(rows: DataFrame, search: "_Search") -> DataFrame:
-    named = rows.select("doc_id", "text").where("doc_id IS NOT NULL")
+    named = texts_of(rows).where("doc_id IS NOT NULL")
     shared = _shared_anchors(named.mapInArrow(search.list_anchors, "doc_id bigint, anchor bigint"))
     # Both joins take ``rows`` unfiltered and with all columns, so Spark shuffles the texts only once.
     seeds = rows.join(shared, "doc_id", "left").mapInArrow(search.cut_seeds, _SEEDS)

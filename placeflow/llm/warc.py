@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from placeflow.llm.batches import Batches, portions
+from placeflow.llm.batches import Batches, portions, use_small_batches
 from placeflow.relational.joins import deal_out, spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import without_matches
@@ -71,6 +71,7 @@ def write_archives(
     Files get new names, and that name only when whole. A lost executor can leave files behind whose
     records were written again, so the returned list, not the folder, says what belongs to the run.
     """
+    use_small_batches(pages.sparkSession)
     rows = pages.selectExpr(
         "CAST(page_id AS bigint) AS page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload"
     ).selectExpr("*", "CAST(length(payload) AS bigint) AS size", "sha2(payload, 256) AS digest")
