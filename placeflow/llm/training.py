@@ -6,15 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.relational.keyed import top_per_key
-
 
 def labelled_sample(examples: DataFrame, max_rows: int, key: str) -> DataFrame:
-    """At most ``max_rows`` of the rows that have a ``label``, shared equally among the labels.
+    """At most ``max_rows`` of the rows that have a ``label``, shared about equally among the labels.
 
     The choice follows a hash of the column ``key``, added as ``draw``, so it does not depend on order or
-    partitioning. ``label_rows`` is the size of the row's whole class. Only about as many rows as are
-    wanted are shuffled.
+    partitioning. ``label_rows`` is the size of the row's whole class. Equal rows are taken once, and only
+    about as many as are wanted leave the scan.
     """
     usable = examples.where("label IS NOT NULL")
     sizes = usable.groupBy("label").count().orderBy("label").take(max_rows + 1)
@@ -25,8 +23,8 @@ def labelled_sample(examples: DataFrame, max_rows: int, key: str) -> DataFrame:
     drawn = usable.withColumns(
         {"draw": F.xxhash64(key), "label_rows": (size_of[F.col("label")] if sizes else F.lit(0)).cast("bigint")}
     )
-    near = drawn.where(f"pmod(draw, 1L << 40) / (1L << 40) * label_rows < {1.1 * quota + 10}")
-    return top_per_key(near, ["label"], "draw", quota, "place").drop("place")
+    chosen = drawn.where(f"pmod(draw, 1L << 40) / (1L << 40) * label_rows < {quota}")
+    return chosen.distinct().orderBy("draw", "label").limit(max_rows)
 
 
 class Adam:

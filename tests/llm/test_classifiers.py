@@ -18,7 +18,9 @@ ALPHABETS = {"first": "abcdefgh", "second": "stuvwxyé"}
 def test_sample_is_bounded_balanced_and_repeatable(spark):
     rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 7 THEN 'rare' WHEN id < 4000 THEN 'usual' END AS label")
     sample = labelled_sample(rows, 100, "id")
-    assert_same_rows(sample.groupBy("label", "label_rows").count(), [("rare", 7, 7), ("usual", 3993, 50)])
+    rare, usual = sorted(sample.groupBy("label", "label_rows").count().collect())
+    assert rare == ("rare", 7, 7) and usual == ("usual", 3993, pytest.approx(50, abs=20))
+    assert all(labelled_sample(rows, bound, "id").count() <= bound for bound in range(2, 8))
     assert_same_rows(labelled_sample(rows.repartition(3), 100, "id"), sample)
 
 
@@ -45,6 +47,14 @@ def test_languages_of_held_out_documents_do_not_depend_on_their_labels(spark, sa
     assert_same_rows(queries.language_id(spark, str(tmp_path)), found)
 
 
+def test_unknown_scripts_are_rejected_and_the_sample_is_kept(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    model = LanguageModel.fit(docs)
+    foreign = [(0, " ".join(prose(0, 200, letters))) for letters in ("абвгдежзорстуя", "漢字仮名文章", "αβγδεσω")]
+    assert model.keep_identified(frame(spark, foreign)).isEmpty()
+    assert model.keep_identified(docs).count() == docs.count()
+
+
 def test_the_order_of_bytes_is_learned(spark):
     rows = [(doc_id, unit * (20 + doc_id), unit) for doc_id in range(20) for unit in ("abc", "acb")]
     docs = frame(spark, rows, LABELLED)
