@@ -4,7 +4,7 @@ A request may be captured many times, rows arrive late, and some are delivered t
 that counts is the latest by ``fetched_at`` and then ``capture_id``, even if an earlier one went better.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -47,25 +47,32 @@ def page_captures(log: DataFrame) -> DataFrame:
 def current_captures(log: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The time, id and ``status`` of the latest capture of each address, or each ``url`` of ``urls``.
 
-    No body is read. The ids are what ``page_bodies`` then looks for.
+    No body is read. The ids are what ``read_pages`` then looks for.
     """
     current = latest(page_captures(log).drop("body"))
     return current if urls is None else current.join(urls if is_small(urls) else urls.distinct(), "url", "semi")
 
 
-def page_bodies(log: DataFrame, chosen: DataFrame, wanted: str = "true") -> DataFrame:
-    """The ``page_captures`` whose ``capture_id`` is in ``chosen``, once each.
+def read_pages(
+    log: DataFrame, chosen: DataFrame, extract: Callable[[DataFrame], DataFrame], key: Sequence[str] = ("capture_id",)
+) -> DataFrame:
+    """What ``extract`` makes of the ``page_captures`` whose ``capture_id`` is in ``chosen``, once per ``key``.
 
-    Only those leave the scan, and none is sorted. Bodies that fail the condition ``wanted`` stay
-    behind too, and are null.
+    Only those pages leave the scan, and none is sorted. If their ids can be broadcast, they are parsed
+    right there, and rows delivered twice are dropped afterwards. A small log has too few files to keep
+    all tasks busy, so its pages are spread by dropping such rows first.
     """
-    rows = only_matches(log, chosen, ["capture_id"])
-    return page_captures(rows.selectExpr("* EXCEPT (body)", f"IF({wanted}, body, NULL) AS body")).distinct()
+    pages = page_captures(only_matches(log, chosen, ["capture_id"]))
+    return extract(pages.distinct()) if is_small(log) else extract(pages).dropDuplicates(list(key))
+
 
+def current_pages(log: DataFrame, wanted: str = "true") -> DataFrame:
+    """The latest of the ``page_captures`` of each address.
 
-def current_pages(log: DataFrame, wanted: str = "true", urls: DataFrame | None = None) -> DataFrame:
-    """The ``page_bodies`` of the ``current_captures``."""
-    return page_bodies(log, current_captures(log, urls), wanted)
+    Superseded bodies stay behind in the scan, and so do those that fail the condition ``wanted``, which are null.
+    """
+    rows = only_matches(log, current_captures(log), ["capture_id"])
+    return page_captures(rows.selectExpr("* EXCEPT (body)", f"IF({wanted}, body, NULL) AS body")).distinct()
 
 
 def compact(log: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ once, however many places share it, and only what was found on it takes part in
 """
 
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from placeflow.functions.prices import may_show_price
 from placeflow.functions.sql import let, once
 from placeflow.functions.urls import resolve, with_scheme
-from placeflow.operators.captures import current_captures, page_bodies, page_captures
+from placeflow.operators.captures import current_captures, page_captures, read_pages
 from placeflow.operators.menu_items import MenuRules, with_menu
-from placeflow.relational.joins import HotKeys, spread_join
+from placeflow.relational.joins import HotKeys, hot_keys, is_small, spread_join
 from placeflow.relational.sequences import as_of_join
 from placeflow.sources.markup import with_outline
 from placeflow.sources.tables import MENU_TYPE
@@ -53,10 +54,14 @@ def visit_sites(site_pages: DataFrame, places: DataFrame | None, rules: MenuRule
     Without places, every good page is taken for a home page. Without rules, menus are empty.
     """
     homes = current_captures(site_pages, places and places.selectExpr(f"{HOME_ADDRESS} AS url"))
-    pages = page_bodies(site_pages, homes.where("status = 200 AND url != ''")).select("url", "capture_id", "body")
+    homes = read_pages(site_pages, homes.where("status = 200 AND url != ''"), with_menu_url)
+    if not is_small(site_pages):
+        homes = materialize(homes.select("url", "capture_id", "menu_url"))
+    # Only a page that many link to can be chosen by many, so one count serves both joins.
+    shared_pages = cache(partial(hot_keys, homes, ["menu_url"]))
     targets = current_captures(site_pages).where("url != ''")
     targets = targets.selectExpr("url AS menu_url", "struct(status, capture_id) AS linked")
-    visits = spread_join(with_menu_url(pages), targets, ["menu_url"], costly_rows=True).selectExpr(
+    visits = spread_join(homes, targets, ["menu_url"], hot=shared_pages).selectExpr(
         "url AS home_url",
         "menu_url",
         f"{_OUTCOME} AS outcome",
@@ -66,8 +71,13 @@ def visit_sites(site_pages: DataFrame, places: DataFrame | None, rules: MenuRule
     if not rules:
         return visits.selectExpr("* EXCEPT (capture_id)", f"CAST(array() AS {MENU_TYPE}) AS menu")
     visits = materialize(visits)
-    chosen = page_bodies(site_pages.where(may_show_price("body")), visits).select("capture_id", "body")
-    return spread_join(visits, with_menu(chosen, rules), ["capture_id"]).drop("capture_id")
+    menus = read_pages(site_pages.where(may_show_price("body")), _ids(visits), partial(with_menu, rules=rules), ["url"])
+    menus = menus.selectExpr("url AS page_url", "menu")
+    return spread_join(visits.drop("capture_id"), menus, ["page_url"], hot=shared_pages)
+
+
+def _ids(rows: DataFrame) -> DataFrame:
+    return rows if is_small(rows) else rows.select("capture_id").distinct()
 
 
 def with_site_menus(places: DataFrame, visits: DataFrame, hot: Callable[[], HotKeys] | None = None) -> DataFrame:
@@ -92,19 +102,16 @@ def with_menus_as_of(places: DataFrame, site_pages: DataFrame, rules: MenuRules)
         history = captures.selectExpr(f"url AS {url}", "fetched_at AS as_of", f"struct(capture_id, status) AS {name}")
         return as_of_join(rows, history, url, "as_of", name)
 
-    def bodies_for(rows: DataFrame) -> DataFrame:
-        return page_bodies(site_pages, rows).select("capture_id", "url", "body")
-
     homes = with_capture(materialize(places.selectExpr("*", HOME_URL)), "home_url", "home")
     homes = materialize(
         homes.selectExpr("* EXCEPT (home)", "IF(home.status = 200, home.capture_id, NULL) AS capture_id")
     )
-    links = with_menu_url(bodies_for(homes)).drop("url")
+    links = read_pages(site_pages, _ids(homes), with_menu_url).select("capture_id", "menu_url")
     linked = with_capture(materialize(spread_join(homes, links, ["capture_id"])), "menu_url", "linked")
     chosen = materialize(
         linked.selectExpr("*", f"{_OUTCOME} AS outcome").selectExpr(
             *places.columns, f"{_from_chosen_page('linked.capture_id', 'capture_id')} AS capture_id"
         )
     )
-    menus = with_menu(bodies_for(chosen), rules).select("capture_id", "menu")
+    menus = read_pages(site_pages, _ids(chosen), partial(with_menu, rules=rules)).select("capture_id", "menu")
     return spread_join(chosen, menus, ["capture_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import quote
 from placeflow.operators import frontier, links, menus, overrides, places, probes, search
-from placeflow.operators.captures import current_pages
+from placeflow.operators.captures import current_captures, read_pages
 from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.overrides import IS_LOOKED_UP, LINK_COLUMNS, PLATFORMS
 from placeflow.relational.joins import HotKeys, hot_keys, is_small
@@ -75,7 +75,8 @@ class Enricher:
         if only is not None:
             pages = pages.where(" OR ".join(search.asks_for(f"'{name}'") for name in only))
         urls = rows and self.search_requests(rows, only).selectExpr("search_url AS url")
-        choices = search.choose_links(current_pages(pages, urls=urls), self.platforms)
+        choose = partial(search.choose_links, platforms=self.platforms)
+        choices = read_pages(pages, current_captures(pages, urls), choose, search.SEARCH_KEY)
         return choices.selectExpr("* EXCEPT (link)", "strict_link AS link") if self.strict_host else choices
 
     def checked_links(self, rows: DataFrame | None, only: Sequence[str] = PLATFORMS) -> DataFrame:

@@ -26,10 +26,10 @@ def might_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
 def only_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """A semi join that never sorts ``rows``, and shuffles at most those that might match.
 
-    Keys whose files fit under Spark's broadcast threshold are broadcast themselves.
+    ``keys`` should be distinct. Those whose files fit under Spark's broadcast threshold are broadcast themselves.
     """
     on = list(on)
-    keys = keys.select(*on) if is_small(keys) else materialize(keys.select(*on).distinct())
+    keys = keys.select(*on) if is_small(keys) else materialize(keys.select(*on))
     if is_small(keys):
         return rows.join(F.broadcast(keys), on, "semi")
     return might_match(rows, keys, on).join(keys.hint("shuffle_hash"), on, "semi")

@@ -8,14 +8,14 @@ import subprocess
 import sys
 import zipfile
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark import cloudpickle
 
 from placeflow.operators import captures, exports
 from placeflow.plans import enricher, links, menus, pages, restaurants, schools
-from placeflow.sources import markup
+from placeflow.sources import archives, markup
 from placeflow.sources.markup import Outline
 from placeflow.sources.tables import Tables
 from placeflow.storage.scratch import new_folder
@@ -107,6 +107,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_folder(cluster, "step").startswith("hdfs://shared/checkpoints/placeflow/step-")
 
 
+def test_a_session_without_executors_uses_its_own_file_system_and_stays_unchanged(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context, _jsc=spark._jsc, _jvm=spark._jvm)
+    assert new_folder(session, "step").startswith(f"file:{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/")
+
+
 def archive_table(spark, contents):
     rows = [(f"{number}.zip", content) for number, content in enumerate(contents)]
     return spark.createDataFrame(rows, "archive_name string, zip_bytes binary")
@@ -119,6 +125,13 @@ def test_one_large_file_is_parsed_whole_and_by_several_tasks(spark, as_on_a_clus
     assert rows_of(in_place.selectExpr("count_if(fits)", "count(*)", "count(DISTINCT task)")) == [(200_000, 200_000, 3)]
 
 
+def test_a_small_member_is_opened_once_and_gives_only_the_wanted_cells():
+    content = io.BytesIO(zipped({"x.csv": "place_id,rating,name\n1,5,Shop\n"}))
+    with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opening:
+        ((piece, _),) = archives._pieces(("csv",), "id|name", "a.zip", content)
+    assert (opening.call_count, piece.get("text"), piece["records"]) == (1, None, [["1", "Shop"]])
+
+
 def test_no_damage_to_an_archive_stops_the_run(spark):
     """The damage is made up for the test: random bytes are overwritten in archives of every compression."""
     rng, damaged = random.Random(3), []
