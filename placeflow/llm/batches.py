@@ -38,6 +38,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def portions(batches: Batches, column: str = "text", size: int = PORTION_BYTES) -> Batches:
     """Cut batches into runs of rows with about ``size`` bytes in ``column``. A row is never cut."""
+    # Workers are reused, and would otherwise carry the memory that earlier tasks freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         if batch.num_rows:
             weights = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES

@@ -46,6 +46,11 @@ def look_up(table: np.ndarray, keys: pa.Array) -> np.ndarray:
     return values
 
 
+def drop_from(table: np.ndarray, value: int) -> None:
+    """Remove the entries with this value or a greater one. An entry that had to probe past them is lost too."""
+    table[table[:, _VALUE] >= value] = 0
+
+
 def _words_and_slots(keys: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys that are too long get a count that no entry has."""
     data, offsets = flat_bytes(keys)

@@ -23,11 +23,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from placeflow.llm.batches import flat_bytes, from_flat_bytes, offsets_of
-from placeflow.llm.pre_token_table import KEY_BYTES, insert, look_up, new_table
+from placeflow.llm.pre_token_table import KEY_BYTES, drop_from, insert, look_up, new_table
 
 ID_BYTES = 4
-# A worker remembers this many pre-tokens, in about 60 MB, and then starts afresh.
-CACHE_ENTRIES = 700_000
+# A worker remembers this many pre-tokens, in about 40 MB.
+CACHE_ENTRIES = 500_000
 
 _SPACE = ord(" ")
 _WORDS_PER_CALL = 200
@@ -57,7 +57,7 @@ class Encoder:
     """Cuts texts into pre-tokens and encodes those through a bounded cache."""
 
     def __init__(self) -> None:
-        self._forget()
+        self._cache, self._cached_ids = new_table(3 * CACHE_ENTRIES // 2), pa.array([], pa.binary())
 
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All pre-tokens in order, and the offsets at which each text's begin. Null counts as empty."""
@@ -72,7 +72,9 @@ class Encoder:
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as little-endian unsigned 32-bit numbers."""
         if len(self._cached_ids) == CACHE_ENTRIES:
-            self._forget()
+            # What was met first is most likely frequent, so the older half stays.
+            self._cached_ids = self._cached_ids[: CACHE_ENTRIES // 2]
+            drop_from(self._cache, CACHE_ENTRIES // 2)
         entries = look_up(self._cache, pre_tokens)
         missed = pre_tokens.filter(entries < 0)
         encoded = self._encode(missed)
@@ -82,9 +84,6 @@ class Encoder:
         self._cached_ids = pa.concat_arrays([self._cached_ids, encoded.take(short)])
         return _interleave(entries < 0, encoded, self._cached_ids.take(entries[entries >= 0]))
 
-    def _forget(self) -> None:
-        self._cache, self._cached_ids = new_table(2 * CACHE_ENTRIES), pa.array([], pa.binary())
-
     def _cuts(self, before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray | bool:
         """Whether a pre-token may begin at a byte, given its neighbours."""
         raise NotImplementedError
