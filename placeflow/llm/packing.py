@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from placeflow.llm.batches import Batches, flat_bytes, from_flat_bytes, portions, ranges, texts_of
 from placeflow.llm.tokenization import ID_BYTES, SharedTokenizer
 from placeflow.relational.keyed import aggregate
+from placeflow.session import task_count
 
 DOCUMENTS_PER_GROUP = 2048
 # A sequence's id is its group's number followed by this many bits for its number in the group.
@@ -43,7 +44,8 @@ def place_pieces(pieces: DataFrame, document_count: int, capacity: int = 1024, s
     """
     groups = max(math.ceil(document_count / DOCUMENTS_PER_GROUP), 1)
     dealt = pieces.selectExpr("*", f"pmod(xxhash64({seed}, doc_id, start, doc_tokens), {groups}) AS _group")
-    ordered = dealt.repartition("_group").sortWithinPartitions("_group", F.desc("length"), *pieces.columns)
+    dealt = dealt.repartitionById(min(task_count(pieces.sparkSession), groups), F.col("_group").cast("int"))
+    ordered = dealt.sortWithinPartitions("_group", F.desc("length"), *pieces.columns)
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return ordered.mapInArrow(partial(_first_fit, capacity), schema)
 
