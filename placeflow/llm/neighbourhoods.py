@@ -12,6 +12,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, groups
 from placeflow.relational.joins import deal_out, hot_keys, spread_join
@@ -20,17 +21,24 @@ from placeflow.storage.scratch import materialize
 
 TILE = ("pivot", "low_block", "high_block")
 TILES_PER_BATCH = 256
+SPOTTING_STRIDE = 32
 
 
 def neighbourhoods(entries: DataFrame) -> DataFrame:
     """The distinct (``pivot``, ``id``) for entries of ``id``, ``bucket`` and ``resident``.
 
     An entry that is not resident only probes the bucket. A bucket counts if it has a resident and
-    one more entry.
+    one more entry. Entries are shuffled once, except those of buckets too large for a task. These are
+    spotted among a few of the ids, are at most two per task, and have their pivots broadcast.
     """
-    buckets = aggregate(entries, ["bucket"], "min(IF(resident, id, NULL)) AS pivot", "count(*) AS size")
-    shared = materialize(buckets.where("size > 1 AND pivot IS NOT NULL"))
-    return materialize(join_counted(entries, shared, "bucket", "inner").select("pivot", "id").distinct())
+    hot = hot_keys(entries.where(f"pmod(xxhash64(id), {SPOTTING_STRIDE}) = 0"), ["bucket"], str(SPOTTING_STRIDE))
+    is_hot, measures = F.xxhash64("bucket").isin(*hot), {"pivot": "min(IF(resident, id, NULL))", "size": "count(*)"}
+    by_window = (f"{measure} OVER (PARTITION BY bucket) AS {name}" for name, measure in measures.items())
+    found = entries.where(~is_hot).selectExpr("id", *by_window)
+    if hot:
+        pivots = aggregate(entries.where(is_hot), ["bucket"], *measures.values()).toDF("bucket", *measures)
+        found = found.union(entries.join(F.broadcast(pivots), "bucket").select(*found.columns))
+    return materialize(found.where("size > 1 AND pivot IS NOT NULL").select("pivot", "id").distinct())
 
 
 def join_counted(rows: DataFrame, summary: DataFrame, key: str, how: str) -> DataFrame:
