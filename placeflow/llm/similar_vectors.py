@@ -1,7 +1,7 @@
 """Linking nearly parallel vectors by cross-polytope hashing (Andoni et al., 2015).
 
-A hash turns a vector by a pseudo-random rotation, three rounds of sign flips and a fast Hadamard
-transform, and names the nearest signed axis. A bucket is several such hashes. A vector resides in
+A hash turns a vector by a pseudo-random rotation, sign flips and a fast Hadamard transform three
+times over, and names the nearest signed axis. A bucket is several such hashes. A vector resides in
 one bucket per table, and also probes those that it missed most narrowly. Vectors that meet are
 compared exactly, tile by tile; a tile returns counts and a spanning forest, never the pairs.
 
