@@ -80,15 +80,16 @@ class CrossPolytope:
         padded[:length] = vectors.T
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), (self.tables, self.hashes, 3, self.width))
         found = np.empty((count, self.tables, self.probes), np.uint64)
+        # The i-th best so far with the j-th best axis has (i + 1)(j + 1) - 1 better rivals, so few can make the cut.
+        ranks = np.arange(1, self.probes + 1)
+        contenders = np.argwhere(np.outer(ranks, ranks) <= self.probes)
         for table, rotations in enumerate(signs):
             keys, costs = np.full((count, 1), length << 32 | table, np.uint64), np.zeros((count, 1), np.float32)
             for flips in rotations:
                 axes, gaps = self._nearest_axes(padded, flips)
-                costs = (costs[:, :, None] + gaps[:, None, :] ** 2).reshape(count, -1)
-                best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
-                costs = np.take_along_axis(costs, best, 1)
-                earlier, own = np.divmod(best, self.probes)
-                keys = chain(np.take_along_axis(keys, earlier, 1), np.take_along_axis(axes, own, 1))
+                earlier, own = contenders[contenders[:, 0] < keys.shape[1]].T
+                best, costs = _least(costs[:, earlier] + gaps[:, own] ** 2, self.probes)
+                keys = chain(np.take_along_axis(keys, earlier[best], 1), np.take_along_axis(axes, own[best], 1))
             found[:, table] = keys
         return found
 
@@ -96,9 +97,18 @@ class CrossPolytope:
         """The signed axes nearest to each rotated vector, and by how much each falls short of the first."""
         for signs in flips:
             columns = hadamard(columns * signs[:, None])
-        axes = np.argsort(-np.abs(columns.T), axis=1)[:, : self.probes]
-        values = np.take_along_axis(columns.T, axes, 1)
-        return (2 * axes + (values < 0)).astype(np.uint64), np.abs(values[:, :1]) - np.abs(values)
+        axes, scores = _least(-np.abs(np.ascontiguousarray(columns.T)), self.probes)
+        return (2 * axes + (np.take_along_axis(columns.T, axes, 1) < 0)).astype(np.uint64), scores - scores[:, :1]
+
+
+def _least(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's few least entries, in order. They are struck out of ``rows``."""
+    every, places, values = np.arange(len(rows)), [], []
+    for _ in range(count):
+        places.append(rows.argmin(axis=1))
+        values.append(rows[every, places[-1]])
+        rows[every, places[-1]] = np.inf
+    return np.stack(places, axis=1), np.stack(values, axis=1)
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
