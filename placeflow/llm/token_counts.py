@@ -3,6 +3,9 @@
 The first tier is a compact hash table of the token counts of frequent pre-tokens, which is broadcast.
 What it misses is encoded through the worker's cache. The table only saves time: every count is the
 tokenizer's own, whatever the table holds.
+
+Which pre-tokens are frequent is learned from all documents. Each task keeps a Misra-Gries summary of
+bounded size, and the stored summaries are merged in a tree (Agarwal et al., 2012), again without a shuffle.
 """
 
 from functools import partial
@@ -12,56 +15,79 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from placeflow.llm.batches import Batches, offsets_of, portions, texts_of
 from placeflow.llm.pre_token_table import KEY_BYTES, insert, look_up, new_table
 from placeflow.llm.tokenization import ID_BYTES, SharedTokenizer
+from placeflow.storage.scratch import materialize_counting, scratch_scope
 
 TABLE_ENTRIES = 100_000
-# The number of documents that are read to learn which pre-tokens are frequent.
-TALLIED_DOCUMENTS = 5000
+SUMMARIES_PER_MERGE = 16
+
+_TALLY = pa.schema({"pre_token": pa.binary(), "uses": pa.int64()})
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: pa.Array | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, without added special tokens.
 
     Null and empty texts count zero, and texts of any length are counted whole. Null and repeated ids
-    are passed on.
+    are passed on. The ``frequent_pre_tokens`` of an earlier delivery, given as ``frequent``, spare a pass.
     """
     texts = texts_of(docs)
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file)
-    frequent = _frequent_pre_tokens(texts, tokenizer)
-    table = new_table(2 * TABLE_ENTRIES)
+    frequent = _frequent_pre_tokens(texts, tokenizer) if frequent is None else frequent
+    table = new_table(2 * len(frequent) + 1)
     insert(table, frequent, _token_counts(tokenizer, frequent))
     count = partial(_count, tokenizer, docs.sparkSession.sparkContext.broadcast(table))
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
+def frequent_pre_tokens(docs: DataFrame, tokenizer_file: str) -> pa.Array:
+    """At most ``TABLE_ENTRIES`` short pre-tokens, among them all that have over one in that many of the uses."""
+    return _frequent_pre_tokens(texts_of(docs), SharedTokenizer.load(docs.sparkSession, tokenizer_file))
+
+
 def _token_counts(tokenizer: SharedTokenizer, pre_tokens: pa.Array) -> np.ndarray:
     return pc.binary_length(tokenizer.encoder().encode(pre_tokens)).to_numpy() // ID_BYTES
 
 
 def _frequent_pre_tokens(texts: DataFrame, tokenizer: SharedTokenizer) -> pa.Array:
-    """The short pre-tokens that recur most in a random choice of about ``TALLIED_DOCUMENTS`` documents."""
-    chosen = texts.select("text").sample(min(TALLIED_DOCUMENTS / max(texts.count(), 1), 1.0), seed=0)
-    tallies = chosen.mapInArrow(partial(_tally, tokenizer), "pre_token binary, uses bigint").toArrow()
-    return _most_used(tallies)["pre_token"].combine_chunks()
+    summaries, tasks = texts.select("text").mapInArrow(partial(_tally, tokenizer), from_arrow_schema(_TALLY)), None
+    with scratch_scope(texts.sparkSession):
+        while tasks != 1:
+            stored, rows = materialize_counting(summaries)
+            tasks = rows // (SUMMARIES_PER_MERGE * TABLE_ENTRIES) + 1
+            summaries = stored.coalesce(tasks).mapInArrow(_summarise, stored.schema)
+        return summaries.toArrow()["pre_token"].combine_chunks()
 
 
 def _tally(tokenizer: SharedTokenizer, batches: Batches) -> Batches:
-    tallies = []
-    for batch in portions(batches):
+    def uses_in(batch: pa.RecordBatch) -> pa.RecordBatch:
         pre_tokens, _ = tokenizer.encoder().cut(batch["text"])
-        tally = pa.table({"pre_token": pre_tokens.dictionary, "uses": np.bincount(pre_tokens.indices.to_numpy())})
-        short = pc.less_equal(pc.binary_length(pre_tokens.dictionary), KEY_BYTES)
-        tallies = [_most_used(pa.concat_tables([*tallies, tally.filter(short)]))]
-    for tally in tallies:
-        yield from tally.filter(pc.greater(tally["uses"], 1)).to_batches()
+        tally = pa.record_batch([pre_tokens.dictionary, np.bincount(pre_tokens.indices.to_numpy())], schema=_TALLY)
+        return tally.filter(pc.less_equal(pc.binary_length(pre_tokens.dictionary), KEY_BYTES))
 
+    return _summarise(map(uses_in, portions(batches)))
 
-def _most_used(tallies: pa.Table) -> pa.Table:
-    totals = tallies.group_by("pre_token", use_threads=False).aggregate([("uses", "sum")])
-    return totals.rename_columns({"uses_sum": "uses"}).sort_by([("uses", "descending")]).slice(0, TABLE_ENTRIES)
+
+def _summarise(tallies: Batches) -> Batches:
+    held = []
+    for tally in tallies:
+        held.append(tally)
+        if sum(map(len, held)) > 4 * TABLE_ENTRIES:
+            held = _most_used(held)
+    yield from _most_used(held)
+
+
+def _most_used(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Add up the uses, and take as many from every pre-token as it needs to leave ``TABLE_ENTRIES``."""
+    grouped = pa.Table.from_batches(tallies, _TALLY).group_by("pre_token", use_threads=False)
+    totals = grouped.aggregate([("uses", "sum")])
+    uses = totals["uses_sum"].to_numpy()
+    if len(uses) > TABLE_ENTRIES:
+        uses = uses - np.partition(uses, -TABLE_ENTRIES - 1)[-TABLE_ENTRIES - 1]
+    return pa.table([totals["pre_token"], uses], schema=_TALLY).filter(uses > 0).to_batches()
 
 
 def _count(tokenizer: SharedTokenizer, table: Broadcast, batches: Batches) -> Batches:

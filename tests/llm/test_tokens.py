@@ -101,6 +101,19 @@ def test_counting_odd_rows(spark, file):
     assert_same_rows(token_counts.count_tokens(frame(spark, odd_documents()), file), expected)
 
 
+def test_frequent_pre_tokens_come_from_every_document_and_can_be_reused(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "TABLE_ENTRIES", 20)
+    monkeypatch.setattr(token_counts, "SUMMARIES_PER_MERGE", 3)
+    usual = prose("usual", 10)
+    rows = [(doc_id, " ".join([*usual, *prose(doc_id, 2)])) for doc_id in range(20_000)]
+    docs = frame(spark, [*rows, (None, " ".join(["lonely"] * 20_000))]).repartition(8)
+    frequent = token_counts.frequent_pre_tokens(docs, COUNTING_TOKENIZER)
+    assert len(frequent) <= 20 and {f" {word}".encode() for word in [*usual, "lonely"]} <= {*frequent.to_pylist()}
+    counts = token_counts.count_tokens(frame(spark, rows[:9]), COUNTING_TOKENIZER, frequent)
+    encode = library_encoder(COUNTING_TOKENIZER)
+    assert_same_rows(counts, [(doc_id, len(text), len(encode(text))) for doc_id, text in rows[:9]])
+
+
 @given(st.lists(st.integers(1, 10), max_size=60))
 def test_tree_finds_the_first_bin_with_room(lengths):
     tree, bins = CapacityTree(10), [0] * len(lengths)
