@@ -7,7 +7,9 @@ many short ones. The network is trained with NumPy, by backpropagation through t
 stands for the scripts that no training text uses, so such a text scores low in every language.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.llm.batches import flat_bytes, portions, ranges, texts_of, use_small_batches
+from placeflow.llm.batches import Batches, flat_bytes, portions, ranges, run_starts, texts_of, use_small_batches
 from placeflow.llm.training import Adam, labelled_sample
 
 UNDETERMINED = "und"
@@ -166,6 +168,17 @@ class LanguageModel:
         use_small_batches(docs.sparkSession)
         return docs.where(self.verdict("text")["score"] >= max(min_score, np.finfo(float).tiny))
 
+    def passages(self, docs: DataFrame, reach_bytes: int = 128) -> DataFrame:
+        """One row per stretch in one language: ``doc_id``, ``start``, ``end``, ``lang_pred`` and ``score``.
+
+        A character takes the language that is likeliest within ``reach_bytes`` of it, in a tie the one that
+        sorts first, and ``und`` for a script that was never seen. The half-open character ranges cover a
+        text of any length. Texts that are null or have no letter give no row. Null and repeated ids are passed on.
+        """
+        schema = "doc_id bigint, start bigint, end bigint, lang_pred string, score double"
+        worded = texts_of(docs).where(F.col("text").rlike(r"\p{L}"))
+        return worded.mapInArrow(partial(_passages, self, reach_bytes), schema)
+
     def verdict(self, text: str | Column) -> Column:
         """``lang_pred`` and ``score`` as a struct."""
 
@@ -177,16 +190,46 @@ class LanguageModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A (text, language) array of the mean probabilities of each text's bytes; zeros for an empty text."""
         data, offsets = flat_bytes(texts)
-        lengths = np.diff(offsets)
-        counts = -(-lengths // SEGMENT_BYTES)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        starts = offsets[owners] + SEGMENT_BYTES * ranges(np.zeros_like(counts), counts)
         totals = np.zeros((len(texts), len(self.languages)))
-        for low in range(0, len(starts), LANES):
-            lanes = slice(low, low + LANES)
-            symbols = _segments(data, starts[lanes], offsets[owners[lanes] + 1])
-            np.add.at(totals, owners[lanes], (self.network.run(symbols)[0][:-1] * (symbols != _BLANK)).sum(axis=1).T)
-        return totals / np.maximum(lengths, 1)[:, None]
+        for owners, shares, filled in _read(self.network, data, offsets):
+            np.add.at(totals, owners, (shares[:-1] * filled).sum(axis=1).T)
+        return totals / np.maximum(np.diff(offsets), 1)[:, None]
+
+
+def _read(network: Network, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some segments at a time: their texts' numbers, their probabilities, and which positions hold a byte."""
+    counts = -(-np.diff(offsets) // SEGMENT_BYTES)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = offsets[owners] + SEGMENT_BYTES * ranges(np.zeros_like(counts), counts)
+    for low in range(0, len(starts), LANES):
+        lanes = slice(low, low + LANES)
+        symbols = _segments(data, starts[lanes], offsets[owners[lanes] + 1])
+        yield owners[lanes], network.run(symbols)[0], symbols != _BLANK
+
+
+def _passages(model: LanguageModel, reach: int, batches: Batches) -> Batches:
+    names = pa.array([*model.languages, UNDETERMINED])
+    for batch in portions(batches):
+        data, offsets = flat_bytes(batch["text"])
+        by_byte = (shares.T[filled.T] for _, shares, filled in _read(model.network, data, offsets))
+        so_far = np.concatenate([np.zeros((1, len(names))), *by_byte]).cumsum(axis=0)
+        characters = np.flatnonzero((data < 128) | (data >= _FIRST_LEAD_BYTE))
+        first = np.searchsorted(characters, offsets)
+        owners = np.repeat(np.arange(batch.num_rows), np.diff(first))
+        low, high = (np.clip(characters + side, offsets[owners], offsets[owners + 1]) for side in (-reach, reach + 1))
+        labels = (so_far[high] - so_far[low]).argmax(axis=1)
+
+        cuts = np.append(run_starts(owners, labels), len(characters))
+        owners, labels, bounds = owners[cuts[:-1]], labels[cuts[:-1]], np.append(characters, len(data))[cuts]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "start": cuts[:-1] - first[owners],
+                "end": cuts[1:] - first[owners],
+                "lang_pred": names.take(labels),
+                "score": np.minimum((so_far[bounds[1:], labels] - so_far[bounds[:-1], labels]) / np.diff(bounds), 1),
+            }
+        )
 
 
 def _judge(model: LanguageModel, texts: pa.Array) -> pa.Array:

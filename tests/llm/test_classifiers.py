@@ -76,6 +76,19 @@ def test_language_of_whole_texts_and_odd_rows(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(found) - 4
 
 
+def test_passages_follow_each_change_of_language_and_cover_odd_rows(spark):
+    rows = [(seed, " ".join(prose(seed, 40, ALPHABETS[lang])), lang) for seed in range(9) for lang in ALPHABETS]
+    model = LanguageModel.fit(frame(spark, rows, LABELLED), steps=60)
+    parts = [" ".join(prose(0, 200, letters)) + " " for letters in (*ALPHABETS.values(), "абвгдежз")]
+    found = model.passages(frame(spark, [(1, "".join(parts))])).where("end - start > 20").collect()
+    assert [(row.lang_pred, row.score > 0.7) for row in found] == [(lang, True) for lang in (*ALPHABETS, "und")]
+    assert [row.end for row in found] == pytest.approx(np.cumsum([len(part) for part in parts]), abs=30)
+    covered = model.passages(frame(spark, odd_documents())).selectExpr("doc_id", "end - start AS size")
+    sizes = frame(spark, odd_documents()[3:]).selectExpr("doc_id", "length(text) AS size")
+    assert_same_rows(*(table.groupBy("doc_id").sum("size") for table in (covered, sizes)))
+    assert model.passages(frame(spark, [])).isEmpty()
+
+
 def test_without_labels_no_language_is_named_and_only_letterless_texts_go(spark):
     model, docs = LanguageModel.fit(frame(spark, [], LABELLED)), frame(spark, [(1, "word"), (2, "42"), (3, None)])
     assert_same_rows(model.identify(docs), [(doc_id, "und", 0.0) for doc_id in (1, 2, 3)])
