@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, lists, portions, ranges, run_starts, texts_of
+from placeflow.llm.near_duplicates import Resemblance
 from placeflow.llm.training import labelled_sample
 from placeflow.llm.words import Words, hash_spans
+from placeflow.relational.graph import union_find
 from placeflow.relational.keyed import aggregate
-from placeflow.storage.scratch import materialize
+from placeflow.storage.scratch import materialize, scratch_scope
 
 # The first bytes of a longer word are a term too, which the word's inflections share.
 STEM_BYTES = 6
@@ -29,6 +31,12 @@ STEM_BYTES = 6
 SIGNIFICANCE = 9.0
 QUIET_VALUE = 0.02
 BATCH_DOCUMENTS = 64
+# The most that one example may take of the terms allowed for all, so that a few huge texts crowd no others out.
+EXAMPLE_SHARE = 0.05
+# Examples of one label that share such a band count as copies. It is too long for unrelated texts to share.
+NEAR_COPIES = Resemblance(threshold=0.9, band_size=12, miss_rate=0.01)
+
+_EXAMPLES = "draw bigint, label boolean, label_rows bigint, terms array<int>, buckets array<bigint>"
 
 
 class Machine(NamedTuple):
@@ -62,27 +70,26 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 12_000,
+        max_terms: int = 10_000_000,
         rank: int = 4,
         steps: int = 600,
         seed: int = 0,
     ) -> "ToxicityModel":
         """Learn from the whole texts of at most ``max_examples`` documents, up to half of them toxic.
 
+        The examples have at most ``max_terms`` terms between them, which also bounds the size of the model.
+        Copies and near copies are one example, or a much copied toxic text would make its harmless words toxic.
+
         ``labels`` has ``doc_id`` and ``toxic``. Rows with a null id, label or text are left out, and a
         document labelled both ways is toxic. Without any example, every score is just under one half.
         """
-        known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        verdicts = aggregate(known, ["CAST(doc_id AS bigint) AS doc_id"], "max(CAST(toxic AS int)) > 0 AS label")
-        chosen = materialize(labelled_sample(verdicts, max_examples, "doc_id"))
-        # The sample's size is bounded, so it can be broadcast and no text is shuffled.
-        examples = texts_of(docs).where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-        schema = "draw bigint, label boolean, label_rows bigint, terms array<int>"
-        sample = examples.mapInArrow(_with_terms, schema).orderBy("draw", "terms").limit(max_examples).toArrow()
-        toxic, class_sizes = sample["label"].to_numpy(), sample["label_rows"].to_numpy()
+        with scratch_scope(docs.sparkSession):
+            sample = _fetch_within(materialize(_draw_examples(docs, labels, max_examples)), max_examples, max_terms)
+        toxic, class_sizes, copies = (sample[name].to_numpy() for name in ("label", "label_rows", "copies"))
         documents = sample["terms"].combine_chunks()
         machine = _train(documents.values.to_numpy(), documents.offsets.to_numpy(), toxic, rank, steps, seed)
         # The classes were sampled at different rates, which only shifts the log odds.
-        rates = [(member.sum() + 1) / (class_sizes[member].max(initial=0) + 1) for member in (toxic, ~toxic)]
+        rates = [(copies[member].sum() + 1) / (class_sizes[member].max(initial=0) + 1) for member in (toxic, ~toxic)]
         return cls(machine._replace(bias=machine.bias - np.log(rates[0] / rates[1])))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -106,11 +113,36 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys.astype(np.int32), keys >> 32
 
 
+def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``terms``, their number as ``size``, the ``label`` and a random ``key`` of each sampled document."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    verdicts = aggregate(known, ["CAST(doc_id AS bigint) AS doc_id"], "max(CAST(toxic AS int)) > 0 AS label")
+    chosen = materialize(labelled_sample(verdicts, max_examples, "doc_id"))
+    # The sample's size is bounded, so it can be broadcast and no text is shuffled.
+    texts = texts_of(docs).where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    examples = texts.mapInArrow(_with_terms, _EXAMPLES)
+    return examples.selectExpr("* EXCEPT (draw)", "xxhash64(draw, terms, buckets) AS key", "size(terms) AS size")
+
+
+def _fetch_within(examples: DataFrame, max_examples: int, max_terms: int) -> pa.Table:
+    """One example of each group of ``copies``, as far as the bounds allow. The terms of the rest stay behind."""
+    usable = examples.where(F.col("size") <= EXAMPLE_SHARE * max_terms)
+    index = usable.drop("terms").orderBy("key").limit(max_examples).toArrow()
+    owners = np.repeat(np.arange(len(index)), NEAR_COPIES.bands)
+    buckets = index["buckets"].combine_chunks().flatten().to_numpy() ^ index["label"].to_numpy()[owners]
+    _, first, numbers = np.unique(buckets, return_index=True, return_inverse=True)
+    copies = np.bincount(union_find(len(index), owners, owners[first[numbers]]), minlength=len(index))
+    taken = (copies > 0) & (np.cumsum(index["size"].to_numpy() * (copies > 0)) <= max_terms)
+    wanted = examples.sparkSession.createDataFrame(pa.table({"key": index["key"], "copies": copies}).filter(taken))
+    return examples.drop("buckets").join(F.broadcast(wanted), "key").distinct().toArrow().sort_by("key")
+
+
 def _with_terms(batches: Batches) -> Batches:
     for batch in portions(batches):
         terms, owners = hashed_terms(batch["text"])
         column = lists(terms, np.searchsorted(owners, np.arange(batch.num_rows + 1)))
-        yield batch.select(["draw", "label", "label_rows"]).append_column("terms", column)
+        examples = batch.select(["draw", "label", "label_rows"]).append_column("terms", column)
+        yield examples.append_column("buckets", pa.concat_batches(NEAR_COPIES.sketch([batch]))["buckets"])
 
 
 def _score(shared: Broadcast, batches: Batches) -> Batches:

@@ -135,6 +135,19 @@ def test_toxicity_of_whole_texts_and_odd_rows(spark):
     assert found[1].score == found[2].score > 0
 
 
+@pytest.mark.parametrize("max_terms", [3000, 1_000_000])
+def test_the_model_is_bounded_and_a_much_copied_text_does_not_taint_its_words(spark, max_terms):
+    # The insult is made up.
+    harmless = " ".join(prose("copied", 40))
+    texts = [" ".join(prose(seed, 20) + ["blarg"] * (seed % 4 == 0)) for seed in range(600)]
+    rows = list(enumerate(texts + [f"{harmless} blarg {max(number, 150)}" for number in range(300)]))
+    labels = frame(spark, [(doc_id, int("blarg" in text)) for doc_id, text in rows], LABELS)
+    model = ToxicityModel.fit(frame(spark, rows), labels, max_terms=max_terms)
+    assert len(model.machine.terms) <= max_terms
+    scores = model.score(frame(spark, [(1, harmless), (2, "some blarg")])).collect()
+    assert [row.score >= 0.5 for row in scores] == [False, True]
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs = frame(spark, [(1, "word"), (2, None)])
     model = ToxicityModel.fit(docs, frame(spark, [], LABELS))
