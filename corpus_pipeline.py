@@ -22,6 +22,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts that are null or have no letter go. A null ``lang`` only keeps a row out of training; if no row
     has one, all texts with a letter stay. Ids play no part, and repeated rows share their fate.
+    Long texts are read whole, other columns pass through, and an empty table stays empty.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
 
@@ -30,6 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the least id of each group that is linked by 80% of five-word shingles.
 
     Null and blank texts and rows without an id stay. Of repeated rows one stays.
+    Long texts are read whole, other columns pass through, and an empty table stays empty.
     """
     return without_near_duplicates(docs)
 
@@ -39,12 +41,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and short texts and rows without an id stay as they are; a repeated row is a repeat like any other.
     ``n_chars``, where there is such a column, is counted again for the texts that were cut.
+    Long texts are read whole, other columns pass through, and an empty table stays empty.
     """
     return without_repeats(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null texts stay, and ids play no part."""
+    """Drop the documents that hold a benchmark item. Null texts stay, and ids play no part.
+
+    Empty texts stay too, and repeated rows share their fate.
+    Long texts are read whole, other columns pass through, and an empty table stays empty.
+    """
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,6 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of a document, with its token ``ids`` and its place in a sequence of 1,024.
 
     A null or empty text is the separator alone. Every row is packed, also if its id is null or repeated.
+    A long text gives many pieces, other columns are ignored, and an empty table gives no rows.
     """
     return pack_documents(docs, PACKING_TOKENIZER)
 

@@ -114,6 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     number of word ``edits``. Case and punctuation are ignored, and texts of any length are read whole.
     Null and empty texts match nothing. Null ids are passed on. Items with equal texts are each
     reported, a repeated item row once, and a repeated document row every time.
+    Other columns are ignored whatever their names, and if either table is empty there are no rows.
     """
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
     items = items.where("text IS NOT NULL")

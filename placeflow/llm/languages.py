@@ -154,6 +154,7 @@ class LanguageModel:
         Every byte of a text counts, however long it is. A tie goes to the language that sorts first. A
         text that is null or has no letter is ``und`` with score 0, and so is any text if no language was
         learned. Null and repeated ids are passed on.
+        Other columns are ignored whatever their names, and an empty table gives no rows.
         """
         return texts_of(docs).select("doc_id", self.verdict("text").alias("verdict")).select("doc_id", "verdict.*")
 
@@ -162,6 +163,7 @@ class LanguageModel:
 
         By default a text that is half one language and half another stays. If no language was learned,
         only the texts without a letter go.
+        Other columns pass through whatever their names, and an empty table stays empty.
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -174,6 +176,7 @@ class LanguageModel:
         A character takes the language that is likeliest within ``reach_bytes`` of it, in a tie the one that
         sorts first, and ``und`` for a script that was never seen. The half-open character ranges cover a
         text of any length. Texts that are null or have no letter give no row. Null and repeated ids are passed on.
+        Other columns are ignored whatever their names, and an empty table gives no rows.
         """
         schema = "doc_id bigint, start bigint, end bigint, lang_pred string, score double"
         worded = texts_of(docs).where(F.col("text").rlike(r"\p{L}"))

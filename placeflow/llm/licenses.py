@@ -67,6 +67,7 @@ def scan_licenses(
 
     Every template must match the pattern ``cues``. Null and empty texts have no findings, and texts
     of any length are read whole. Null and repeated ids are passed on.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     templates = standard_templates() if templates is None else list(templates)
     if silent := [template for template in templates if not re.search(cues, template.text, re.IGNORECASE)]:

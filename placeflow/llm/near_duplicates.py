@@ -126,6 +126,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     shingle is one shingle; texts of any length are read whole. Null and blank texts link with nothing.
     Nor do rows without an id, which are kept with a null component. Rows that share an id are one
     document that has the links of all of them.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     schema = "id bigint, n_shingles bigint, digest binary, buckets array<bigint>"

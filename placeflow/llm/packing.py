@@ -31,6 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, separ
     the document's ``doc_tokens``, and ``ids`` as little-endian unsigned 32-bit numbers. A null or empty
     text is the separator alone, and a long one gives as many pieces as it needs. Every row is cut,
     also if its id is null or repeated.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     cut = partial(_cut, SharedTokenizer.load(docs.sparkSession, tokenizer_file), capacity, separator_id)
     return texts_of(docs).mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")

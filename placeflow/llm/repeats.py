@@ -59,6 +59,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 12)
     Null, empty and short texts are returned as they are, and so are rows without an id, which take
     no part. Texts of any length are read whole. A repeated row is a copy like any other; rows that
     share an id but not their text all lose the ranges found in any of them.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _cut_repeats(texts_of(docs), _Search(min_words, min(anchor_words, min_words)))
 
@@ -69,6 +70,7 @@ def without_repeats(
     """The documents with all their columns and the text of ``remove_repeats``. Those that lose every word go.
 
     Where a text is cut, its ``length_column`` is set to the number of characters left.
+    Other columns pass through whatever their names, and an empty table stays empty.
     """
     rest = F.struct("*").withField("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"), rest.alias("document"))

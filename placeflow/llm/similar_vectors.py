@@ -136,6 +136,7 @@ def similar_vector_groups(
     vectors of different lengths not with each other. A row without an id is kept, with no links and
     a null component. A repeated row counts as a link. Different vectors under one id are each
     compared, but share their component and add up their links to other ids.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS id", "embedding AS vector")
     digest = "array(xxhash64(vector), xxhash64(size(vector), vector))"

@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: pa.Array | None
 
     Null and empty texts count zero, and texts of any length are counted whole. Null and repeated ids
     are passed on. The ``frequent_pre_tokens`` of an earlier delivery, given as ``frequent``, spare a pass.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file)

@@ -97,6 +97,7 @@ class ToxicityModel:
 
         Every word of a text counts, however long it is. Null and empty texts get the score of a text
         without known terms. Null and repeated ids are passed on.
+        Other columns are ignored whatever their names, and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(tuple(self.machine))
         return texts_of(docs).mapInArrow(partial(_score, shared), "doc_id bigint, score double")

@@ -70,6 +70,7 @@ def write_archives(
 
     Files get new names, and that name only when whole. A lost executor can leave files behind whose
     records were written again, so the returned list, not the folder, says what belongs to the run.
+    Other columns are ignored whatever their names, and an empty table gives no files.
     """
     use_small_batches(pages.sparkSession)
     rows = pages.selectExpr(
