@@ -4,8 +4,6 @@ Every stage takes what the one before it kept. All but the last return the docum
 that they came with, whatever those are called, and an empty table passes through all of them.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.llm.contamination import without_leaks
@@ -74,8 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the checkpoint folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keeps_only_result(partial(stage, spark))(docs, sf_dir)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the checkpoint folder and read again. It is removed once the next is whole,
+    so the folder never holds more than two of them.
+    """
+
+    @keeps_only_result
+    def through(docs: DataFrame, stages: list) -> DataFrame:
+        *earlier, (_, stage) = stages
+        return stage(spark, through(docs, earlier) if earlier else docs, sf_dir)
+
+    return through(read_table(spark, sf_dir, "documents"), STAGES)

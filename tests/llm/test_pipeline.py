@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -52,7 +53,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
 
 
 @pytest.mark.parametrize("count", [0, 3])
-def test_run_reads_the_folder(spark, folder, count):
+def test_run_reads_the_folder_and_leaves_only_its_result(spark, folder, count):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("placeflow/*"))
     rows = [(doc_id, text(doc_id % 2), "one", "web", 0) for doc_id in range(count)]
     frame(spark, rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(range(min(count, 2)))
+    assert len(set(shared.glob("placeflow/*")) - before) == 1
