@@ -1,4 +1,4 @@
-"""The command line: ``python -m placeflow schools | restaurants | manifest | fetch``."""
+"""The command line: ``python -m placeflow schools | restaurants | manifest | compact | fetch``."""
 
 import argparse
 import logging
@@ -12,6 +12,7 @@ from placeflow.operators.schools import SCHOOLS_PER_LOCATION
 from placeflow.operators.search import SEARCH_ENDPOINT
 from placeflow.plans import crawl
 from placeflow.plans.enricher import Enricher
+from placeflow.plans.pages import site_capture_compaction
 from placeflow.plans.places import take_stock
 from placeflow.plans.refresh import refresh_restaurant_job
 from placeflow.plans.restaurants import ResumableRun, run_restaurant_job
@@ -74,6 +75,10 @@ def _manifest(tables: Tables, options: argparse.Namespace) -> None:
         print(f"{count} files {state}")
 
 
+def _compact(tables: Tables, options: argparse.Namespace) -> None:
+    print(f"{site_capture_compaction(tables.spark, tables.folder, options.output).count()} current pages")
+
+
 def _fetch(tables: Tables, options: argparse.Namespace) -> None:
     crawl.start_logs(tables)
     if options.job in _RESTAURANT_WORK:
@@ -111,8 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     manifest.set_defaults(run=_manifest, data=None)
     manifest.add_argument("--archives", required=True, help="folder of ZIP exports")
     manifest.add_argument("--output", required=True, help="folder that takes the manifest")
+    compact = commands.add_parser("compact", help="store the latest capture of each site page as current_pages")
+    compact.add_argument("--output", required=True, help="folder that takes the table")
 
-    for command, run in ((schools, _schools), (restaurants, _restaurants), (fetch, _fetch)):
+    for command, run in ((schools, _schools), (restaurants, _restaurants), (compact, _compact), (fetch, _fetch)):
         command.set_defaults(run=run)
         command.add_argument("--data", required=True, help="folder of the input tables")
     for command in (schools, restaurants):

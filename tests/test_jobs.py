@@ -18,7 +18,17 @@ from placeflow.sources.archives import read_archive_folder
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
 from tests.odd_rows import ARCHIVES, UBER, dishes, place, write_odd_rows
-from tests.support import SPARK_ERRORS, assert_same_rows, capture, plain, rows_of, run_sql, write_tables, zipped
+from tests.support import (
+    SPARK_ERRORS,
+    assert_same_rows,
+    capture,
+    plain,
+    rows_of,
+    run_sql,
+    write_table,
+    write_tables,
+    zipped,
+)
 
 RESTAURANT_HEADERS = {
     sheets.MENU_DATA: ["Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price"],
@@ -144,6 +154,15 @@ def test_a_stopped_run_resumes_without_losing_or_doubling(spark, odd_dir, tmp_pa
     assert_same_rows(spark.read.parquet(output.path("quarantine")).drop("detail"), rejects)
 
 
+def test_compacted_pages_stand_in_for_their_log(spark, odd_dir, tmp_path):
+    without_pages, output = write_odd_rows(tmp_path / "data"), Output(spark, str(tmp_path / "out"))
+    write_table(f"{without_pages}/site_pages.parquet", "site_pages", [])
+    cli.main(["compact", "--data", odd_dir, "--output", output.folder])
+    pages = output.path("current_pages")
+    cli.main(["restaurants", "--data", without_pages, "--pages", pages, "--output", output.folder])
+    assert_same_rows(published_places(output.read).drop("link_rows"), plain(odd_dir).restaurant_enrichment_run())
+
+
 def test_strict_host_passes_over_links_on_other_hosts(spark, odd_dir):
     job = Enricher(Tables(spark, odd_dir), strict_host=True)
     linked = job.with_links(job.feed_places().where("place_id = 'A'"))
