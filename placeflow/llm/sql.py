@@ -89,3 +89,14 @@ SELECT
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+EXACT_DUPLICATES_SQL = """
+SELECT
+    doc_id,
+    max(doc_id) OVER copies AS keep_id,
+    count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
