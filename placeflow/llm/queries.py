@@ -1,15 +1,20 @@
 """The operators applied to the tables of a data folder, with the settings used in production."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.llm.contamination import find_leaks
+from placeflow.llm.exact_duplicates import exact_duplicate_groups
 from placeflow.llm.languages import LanguageModel
 from placeflow.llm.licenses import scan_licenses
 from placeflow.llm.near_duplicates import Resemblance, near_duplicate_groups
 from placeflow.llm.packing import cut_pieces, place_pieces
 from placeflow.llm.repeats import remove_repeats
 from placeflow.llm.similar_vectors import similar_vector_groups
+from placeflow.llm.token_alignment import alignment_profile
 from placeflow.llm.token_counts import count_tokens
 from placeflow.llm.toxicity import ToxicityModel
 from placeflow.llm.warc import describe_records, read_chunks, write_archives
@@ -90,5 +95,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    groups = exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.selectExpr("* EXCEPT (digest)", "lower(hex(digest)) AS text_sha256")
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, a_file: str = PACKING_TOKENIZER, b_file: str = COUNTING_TOKENIZER
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a digest of its groups of tokens."""
+    profile = alignment_profile(read_table(spark, data_dir, "documents"), a_file, b_file, _digests)
+    return profile.selectExpr("* EXCEPT (groups)", "groups AS groups_sha256")
+
+
+def _digests(values: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() if value else "" for value in values.to_pylist()])
+
+
 def _in_fold(fold: int, of: int) -> str:
     return f"(crc32(CAST(doc_id AS string)) % {of} = {fold})"
