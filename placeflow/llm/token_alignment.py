@@ -20,6 +20,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -33,6 +34,8 @@ from placeflow.storage.scratch import keeps_only_result, materialize, materializ
 BROADCAST_PAIRS = 2_000_000
 
 _TOTALS = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
+_TOTAL_COUNT = len(_TOTALS.split(","))
+_SUMS = "n_best bigint, count_sum bigint"
 # A pair's count and whether it is the best, as one number.
 _SCORE = "2 * documents + int(is_best) AS score"
 
@@ -109,7 +112,8 @@ def alignment_profile(
     postings = _postings(docs, a_file, b_file, of_groups)
     postings = materialize(postings.selectExpr("*", "monotonically_increasing_id() AS portion"))
     scores, pair_count = materialize_counting(_counts(postings).selectExpr("pair", _SCORE))
-    schema = postings.selectExpr("inline(documents)", "0L AS n_best", "0L AS count_sum").schema
+    totals = postings.schema["documents"].dataType.elementType.fields
+    schema = StructType([*totals[:_TOTAL_COUNT], *StructType.fromDDL(_SUMS), *totals[_TOTAL_COUNT:]])
     if pair_count <= BROADCAST_PAIRS:
         table = [column.to_numpy() for column in scores.toArrow().sort_by("pair").columns]
         return postings.mapInArrow(partial(_score, docs.sparkSession.sparkContext.broadcast(table)), schema)
@@ -200,10 +204,10 @@ def _score(table: Broadcast | None, batches: Batches) -> Batches:
             scores = np.repeat(scores, portion["holders"].flatten().to_numpy())
             owners, uses = (_unpack(portion[name][0].as_py()) for name in ("owners", "uses"))
             scored = pa.RecordBatch.from_struct_array(portion["documents"].flatten())
-            for name, values in (("n_best", scores & 1), ("count_sum", scores >> 1)):
+            for name, values in (("count_sum", scores >> 1), ("n_best", scores & 1)):
                 sums = np.zeros(scored.num_rows, np.int64)
                 np.add.at(sums, owners, uses * values)
-                scored = scored.append_column(name, sums)
+                scored = scored.add_column(_TOTAL_COUNT, name, sums)
             yield scored
 
 
