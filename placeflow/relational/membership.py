@@ -1,8 +1,8 @@
 """Keeping wide rows out of a shuffle when their key has no partner.
 
-The keys are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, whatever their number, and
-only the filter is broadcast. Beyond some ten million keys it lets ever more rows through to the
-exact join behind it, which costs time but changes no result.
+The keys are counted and folded into a Bloom filter of a size to match, which lets about one stranger
+in five hundred through, and only the filter is broadcast. Keys that would need more than ``FILTER_WORDS``
+are joined with the narrow key columns instead. That gives an exact bitmap of the rows, sharded by file.
 """
 
 from collections.abc import Sequence
@@ -11,48 +11,59 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.relational.joins import is_small
+from placeflow.relational.joins import is_small, spread_join
+from placeflow.relational.positions import Positioned
 from placeflow.storage.scratch import materialize
 
 FILTER_WORDS = 1 << 20
-BITS_PER_KEY = 3
+KEYS_PER_WORD = 3
+BITS_PER_KEY = 5
 
 
 def might_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose ``on`` columns occur in ``keys``, and a few others. No row is shuffled."""
-    return _probe(rows, keys, on, "semi")
+    size = _filter_size(keys)
+    return _by_position(rows, keys, on, "semi") if size > FILTER_WORDS else _probe(rows, keys, on, size, "semi")
 
 
 def only_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A semi join that never sorts ``rows``, and shuffles at most those that might match.
-
-    ``keys`` should be distinct. Those whose files fit under Spark's broadcast threshold are broadcast themselves.
-    """
-    on = list(on)
+    """A semi join that shuffles no row. Keys whose files fit under Spark's broadcast threshold are broadcast."""
     keys = keys.select(*on) if is_small(keys) else materialize(keys.select(*on))
-    if is_small(keys):
-        return rows.join(F.broadcast(keys), on, "semi")
-    return might_match(rows, keys, on).join(keys.hint("shuffle_hash"), on, "semi")
+    return rows.join(F.broadcast(keys), list(on), "semi") if is_small(keys) else _by_position(rows, keys, on, "semi")
 
 
 def without_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An anti join that reads ``rows`` twice, but shuffles only those that might match."""
-    suspects = might_match(rows, keys, on)
+    """An anti join that reads ``rows`` twice, but shuffles at most those that might match."""
+    size = _filter_size(keys)
+    if size > FILTER_WORDS:
+        return _by_position(rows, keys, on, "anti")
+    suspects = _probe(rows, keys, on, size, "semi")
     wanted = keys.select(*(keys[name].alias(name) for name in on))
     cleared = suspects.join(wanted, [suspects[name] == wanted[name] for name in on], "anti")
-    return _probe(rows, keys, on, "anti").union(cleared)
+    return _probe(rows, keys, on, size, "anti").union(cleared)
+
+
+def _filter_size(keys: DataFrame) -> int:
+    return keys.count() // KEYS_PER_WORD + 1
+
+
+def _by_position(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    table = Positioned.of(rows)
+    narrow = table.rows.select(*on, *table.locator)
+    wanted = spread_join(narrow, keys.select(*on).distinct(), on, how, costly_rows=True)
+    return table.pick(wanted).drop(*table.locator)
 
 
-def _probe(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    word, mask = _word_and_mask([keys[name].try_cast(rows.schema[name].dataType) for name in on])
+def _probe(rows: DataFrame, keys: DataFrame, on: Sequence[str], size: int, how: str) -> DataFrame:
+    word, mask = _word_and_mask([keys[name].try_cast(rows.schema[name].dataType) for name in on], size)
     words = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
-    word, mask = _word_and_mask([rows[name] for name in on])
+    word, mask = _word_and_mask([rows[name] for name in on], size)
     return rows.join(words, (words["word"] == word) & (words["bits"].bitwiseAND(mask) == mask), how)
 
 
-def _word_and_mask(key: Sequence[Column]) -> tuple[Column, Column]:
+def _word_and_mask(key: Sequence[Column], size: int) -> tuple[Column, Column]:
     """Each key sets a few bits of one 64-bit word, so one lookup tests it."""
     code = F.xxhash64(*key)
     places = (F.shiftright(code, 6 * index).bitwiseAND(63).cast("int") for index in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return F.shiftrightunsigned(code, 32) % FILTER_WORDS, reduce(Column.bitwiseOR, bits)
+    return F.shiftrightunsigned(code, 32) % size, reduce(Column.bitwiseOR, bits)

@@ -43,9 +43,11 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result], at_once: int | None = None) -> list[Result]:
     """Run independent steps at once, so that the last tasks of one do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

@@ -53,16 +53,24 @@ def test_keys_are_hot_by_their_share_of_a_task(spark):
 
 
 @pytest.mark.parametrize("words", [2, membership.FILTER_WORDS])
-def test_a_bloom_filter_changes_no_result_even_when_full(spark, monkeypatch, words):
+def test_a_filter_stays_sharp_and_changes_no_result_when_keys_outgrow_it(spark, monkeypatch, words):
     monkeypatch.setattr(membership, "FILTER_WORDS", words)
     rows = spark.range(3000).selectExpr("CAST(nullif(id, 5) AS int) AS key", "id AS word", "id AS bits")
     keys = spark.range(0, 4000, 10).toDF("key")
     suspects = membership.might_match(rows, keys, ["key"])
     assert suspects.join(keys, "key").count() == 300
-    assert words == 2 or suspects.count() < 310
+    assert suspects.count() < 310
     assert_same_rows(membership.without_matches(rows, keys, ["key"]), rows.join(keys, "key", "anti"))
 
 
+@pytest.mark.parametrize("key_count", [100, 10_000, 290_000, 600_000])
+def test_false_positives_stay_rare_as_keys_grow(spark, as_on_a_cluster, monkeypatch, key_count):
+    monkeypatch.setattr(membership, "FILTER_WORDS", 100_000)
+    suspects = membership.might_match(spark.range(-50_000, 50_000), spark.range(key_count), ["id"])
+    strangers, members = suspects.selectExpr("count_if(id < 0)", "count_if(id >= 0)").first()
+    assert strangers < 0.01 * 50_000 and members == min(key_count, 50_000)
+
+
 def test_sliced_windows_equal_whole_windows(spark):
     rows = spark.range(500).selectExpr("id", "greatest(id % 5, 3) AS key", "IF(hash(id) % 9 = 0, id, NULL) AS value")
     ordering = Ordering(["key"], ["id"], "id div 7")
