@@ -1,4 +1,4 @@
-"""The command line: ``python -m placeflow schools | restaurants | manifest | compact | fetch``."""
+"""The command line: ``python -m placeflow schools | restaurants | manifest | index | compact | tables | fetch``."""
 
 import argparse
 import logging
@@ -11,8 +11,8 @@ from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.schools import SCHOOLS_PER_LOCATION
 from placeflow.operators.search import SEARCH_ENDPOINT
 from placeflow.plans import crawl
-from placeflow.plans.enricher import Enricher
-from placeflow.plans.pages import site_capture_compaction
+from placeflow.plans.enricher import RESTAURANT_LOGS, Enricher
+from placeflow.plans.pages import compacted_log, site_capture_compaction
 from placeflow.plans.places import take_stock
 from placeflow.plans.refresh import refresh_restaurant_job
 from placeflow.plans.restaurants import ResumableRun, run_restaurant_job
@@ -21,11 +21,11 @@ from placeflow.plans.sheets import MISSING_DATA_REPORT, SCHOOLS
 from placeflow.session import open_session
 from placeflow.sources.archives import read_archive_folder
 from placeflow.sources.sheets import find_sheet
-from placeflow.sources.tables import SCHEMAS, Tables
+from placeflow.sources.tables import CAPTURE_LOGS, SCHEMAS, Tables
 from placeflow.sources.web import Fetcher
-from placeflow.storage.files import read_parquet
 from placeflow.storage.published import FORMATS, Output
 from placeflow.storage.scratch import materialize, scratch_scope
+from placeflow.stores.captures import CaptureStore
 
 _RESTAURANT_WORK = {
     "restaurants": frontier.never_made,
@@ -53,15 +53,19 @@ def _schools(tables: Tables, options: argparse.Namespace) -> None:
 
 
 def _restaurants(tables: Tables, options: argparse.Namespace) -> None:
+    store = _store(tables, options)
+    logs = {name: store.log(name) for name in RESTAURANT_LOGS} if store else {}
     if options.pages:
-        tables.frames["site_pages"] = read_parquet(tables.spark, SCHEMAS["site_pages"], options.pages)
-    job = Enricher(tables, MenuRules(items_per_menu=options.per_menu or None), options.search, options.strict_host)
+        logs["site_pages"] = compacted_log(Output(tables.spark, options.pages))
+    rules = MenuRules(items_per_menu=options.per_menu or None)
+    job = Enricher(tables, rules, options.search, options.strict_host, logs)
     output = Output(tables.spark, options.output, options.format)
     if options.refresh:
-        print(f"{refresh_restaurant_job(_archives(tables, options), job, output).count()} places changed")
+        changes = refresh_restaurant_job(_archives(tables, options), job, output, options.buckets)
+        print(f"{changes.count()} places changed")
         return
     if options.archives_per_batch:
-        run = ResumableRun(tables.spark, output.path("batches"))
+        run = ResumableRun(tables.spark, f"{output.folder}/batches")
         processed = run.run(_archives(tables, options), job, options.archives_per_batch)
         run.publish(output)
     else:
@@ -75,6 +79,18 @@ def _manifest(tables: Tables, options: argparse.Namespace) -> None:
         print(f"{count} files {state}")
 
 
+def _index(tables: Tables, options: argparse.Namespace) -> None:
+    store = CaptureStore(Output(tables.spark, options.store))
+    is_new = store.add(options.delivery, {name: tables[name] for name in CAPTURE_LOGS if name in tables})
+    print(f"Delivery {options.delivery} {'stored' if is_new else 'was stored before'}")
+
+
+def _tables(tables: Tables, options: argparse.Namespace) -> None:
+    for name, layout in Output(tables.spark, options.output).tables().items():
+        for folder in layout.parts.values():
+            print(f"{name}\t{options.output}/{folder}")
+
+
 def _compact(tables: Tables, options: argparse.Namespace) -> None:
     print(f"{site_capture_compaction(tables.spark, tables.folder, options.output).count()} current pages")
 
@@ -99,11 +115,22 @@ def _fetch(tables: Tables, options: argparse.Namespace) -> None:
 def _school_job(tables: Tables, options: argparse.Namespace) -> SchoolJob:
     if options.location:
         tables.frames["locations"] = tables.spark.createDataFrame(enumerate(options.location), SCHEMAS["locations"])
-    return SchoolJob(tables, options.geocoder)
+    return SchoolJob(tables, options.geocoder, _store(tables, options))
+
+
+def _store(tables: Tables, options: argparse.Namespace) -> CaptureStore | None:
+    if not options.store:
+        return None
+    output = Output(tables.spark, options.store)
+    if not output.tables():
+        raise FileNotFoundError(f"No delivery was indexed in {options.store}.")
+    return CaptureStore(output)
 
 
 def _archives(tables: Tables, options: argparse.Namespace) -> DataFrame:
-    return read_archive_folder(tables.spark, options.archives) if options.archives else tables["place_archives"]
+    if options.archives:
+        return materialize(read_archive_folder(tables.spark, options.archives))
+    return tables["place_archives"]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -118,13 +145,22 @@ def _parser() -> argparse.ArgumentParser:
     manifest.add_argument("--output", required=True, help="folder that takes the manifest")
     compact = commands.add_parser("compact", help="store the latest capture of each site page as current_pages")
     compact.add_argument("--output", required=True, help="folder that takes the table")
-
-    for command, run in ((schools, _schools), (restaurants, _restaurants), (compact, _compact), (fetch, _fetch)):
+    index = commands.add_parser("index", help="add the capture logs of a data folder to a store, and index them")
+    index.add_argument("--store", required=True, help="folder of the store")
+    index.add_argument("--delivery", required=True, help="a name for these captures; each name is stored once")
+    listing = commands.add_parser("tables", help="print the folders that hold the current tables of an output")
+    listing.set_defaults(run=_tables, data=None)
+    listing.add_argument("--output", required=True, help="folder of the published tables")
+    fetch.set_defaults(store=None)
+
+    runs = {schools: _schools, restaurants: _restaurants, index: _index, compact: _compact, fetch: _fetch}
+    for command, run in runs.items():
         command.set_defaults(run=run)
         command.add_argument("--data", required=True, help="folder of the input tables")
     for command in (schools, restaurants):
         command.add_argument("--output", required=True, help="folder of the published tables")
         command.add_argument("--format", choices=FORMATS, default="parquet")
+        command.add_argument("--store", help="a store of captures, read instead of the logs in the data folder")
     for command in (schools, fetch):
         command.add_argument("--location", action="append", help="a town, given instead of the locations table")
         command.add_argument("--geocoder", default=maps.GEOCODER_ENDPOINT, help="address of the geocoder")
@@ -136,10 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     schools.add_argument("--per-location", type=int, default=SCHOOLS_PER_LOCATION, help="new schools; 0 for all")
     restaurants.add_argument("--per-menu", type=int, default=MenuRules.items_per_menu, help="items; 0 for all")
     restaurants.add_argument("--strict-host", action="store_true", help="take only links on their platform's host")
-    restaurants.add_argument("--pages", help="a compacted current_pages table, read instead of the site_pages log")
+    restaurants.add_argument("--pages", help="the output of compact, read instead of the site_pages log")
     mode = restaurants.add_mutually_exclusive_group()
     mode.add_argument("--archives-per-batch", type=int, help="work in batches, and resume after a stop")
     mode.add_argument("--refresh", action="store_true", help="redo only the places affected since the last refresh")
+    restaurants.add_argument("--buckets", type=int, help="parts of each refreshed table; a new number redoes all")
     fetch.add_argument("job", choices=["schools", "school-retries", *_RESTAURANT_WORK], help="which work list to send")
     fetch.add_argument("--areas", default=maps.AREA_ENDPOINT, help="address of the Overpass service")
     fetch.add_argument("--pause", type=float, default=Fetcher.pause_seconds, help="seconds between requests to a host")

@@ -4,7 +4,8 @@ A request may be captured many times, rows arrive late, and some are delivered t
 that counts is the latest by ``fetched_at`` and then ``capture_id``, even if an earlier one went better.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +13,9 @@ from placeflow.functions.sql import listed
 from placeflow.functions.urls import host
 from placeflow.relational.joins import is_small, spread_join
 from placeflow.relational.keyed import aggregate, last_per_key
-from placeflow.relational.membership import might_match, only_matches
+from placeflow.relational.positions import Clustered, Positioned, Step, unchanged
 from placeflow.relational.sequences import Ordering, quarter_hour
+from placeflow.storage.clustered import materialize_clustered
 from placeflow.storage.scratch import materialize
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
@@ -39,51 +41,94 @@ def timeline(*keys: str) -> Ordering:
     return Ordering(keys, CAPTURE_ORDER, quarter_hour("fetched_at"))
 
 
-def page_captures(log: DataFrame) -> DataFrame:
-    """Every capture with its ``status``, and with a ``body`` only if it is good."""
-    return log.selectExpr("url", *CAPTURE_ORDER, f"{STATUS} AS status", f"IF({IS_GOOD}, body, NULL) AS body")
+@dataclass(frozen=True)
+class IndexedLog:
+    """A capture log in which captures are chosen without their bodies, and only the chosen ones are read.
 
+    The ``entries`` are the log's rows with the locator of the capture instead of its body: all of them,
+    or at least the latest of each request. A capture that was delivered twice has two locators, of which
+    one is chosen, so no body is ever compared, sorted or shuffled. Entries that are ``is_stored`` lie
+    in buckets by address.
+    """
 
-def current_captures(log: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The time, id and ``status`` of the latest capture of each address, or each ``url`` of ``urls``.
+    captures: Positioned | Clustered
+    entries: DataFrame
+    is_stored: bool = False
 
-    No body is read. The ids are what ``read_pages`` then looks for.
-    """
-    current = latest(page_captures(log).drop("body"))
-    return current if urls is None else current.join(urls if is_small(urls) else urls.distinct(), "url", "semi")
+    @classmethod
+    def of(cls, log: DataFrame) -> "IndexedLog":
+        captures = Positioned.of(log)
+        return cls(captures, captures.rows.drop("body"))
 
+    @classmethod
+    def of_compacted(cls, pages: DataFrame) -> "IndexedLog":
+        """For the latest capture of each address, as a table that is clustered by ``url``."""
+        return cls(Clustered(pages, ["url"]), pages.drop("body"), is_stored=True)
 
-def read_pages(
-    log: DataFrame, chosen: DataFrame, extract: Callable[[DataFrame], DataFrame], key: Sequence[str] = ("capture_id",)
-) -> DataFrame:
-    """What ``extract`` makes of the ``page_captures`` whose ``capture_id`` is in ``chosen``, once per ``key``.
+    @property
+    def is_small(self) -> bool:
+        return self.captures.is_small
 
-    Only those pages leave the scan, and none is sorted. If their ids can be broadcast, they are parsed
-    right there, and rows delivered twice are dropped afterwards. A small log has too few files to keep
-    all tasks busy, so its pages are spread by dropping such rows first.
-    """
-    pages = page_captures(only_matches(log, chosen, ["capture_id"]))
-    return extract(pages.distinct()) if is_small(log) else extract(pages).dropDuplicates(list(key))
+    def stored(self) -> "IndexedLog":
+        """This log of pages with its latest captures found once and for all, for several lookups by address."""
+        if self.is_stored or self.is_small:
+            return self
+        return replace(self, entries=materialize_clustered(latest(self.entries), "url"), is_stored=True)
 
+    def where(self, condition: str) -> "IndexedLog":
+        """Only the requests that meet the condition."""
+        return replace(self, entries=self.entries.where(condition))
 
-def current_pages(log: DataFrame, wanted: str = "true") -> DataFrame:
-    """The latest of the ``page_captures`` of each address.
+    def history(self) -> DataFrame:
+        """The ``url``, time, id, ``status`` and ``locator`` of each entry."""
+        return self._described(self.entries)
 
-    Superseded bodies stay behind in the scan, and so do those that fail the condition ``wanted``, which are null.
-    """
-    rows = only_matches(log, current_captures(log), ["capture_id"])
-    return page_captures(rows.selectExpr("* EXCEPT (body)", f"IF({wanted}, body, NULL) AS body")).distinct()
+    def current(self, urls: DataFrame | None = None) -> DataFrame:
+        """The latest of the ``history`` of each address, or of each ``url`` of ``urls``."""
+        current = latest(self.history())
+        return current if urls is None else current.join(urls if is_small(urls) else urls.distinct(), "url", "semi")
+
+    def read_pages(self, chosen: DataFrame, extract: Step = unchanged, wanted: str = "true") -> DataFrame:
+        """What ``extract`` makes of the captures with a ``locator`` of ``chosen``, in the task that reads them.
+
+        They have the columns of ``history``, and a ``body`` that is null unless it is good and ``wanted``.
+        """
+        body = f"IF({IS_GOOD} AND {wanted}, body, NULL) AS body"
+        return self.captures.pick(chosen.select("locator.*"), lambda rows: extract(self._described(rows, body)))
+
+    def read_good_pages(self, extract: Step = unchanged) -> DataFrame:
+        """``read_pages`` for the addresses whose latest capture is good, with only their ``url`` and ``body``."""
+        good = self.current().where("status = 200")
+        return self.read_pages(good, lambda pages: extract(pages.select("url", "body")))
+
+    def _described(self, rows: DataFrame, *extra: str) -> DataFrame:
+        locator = f"struct({listed(self.captures.locator)}) AS locator"
+        return rows.selectExpr("url", *CAPTURE_ORDER, f"{STATUS} AS status", locator, *extra)
+
+
+def current_captures(log: DataFrame) -> DataFrame:
+    """The time, id and ``status`` of the latest capture of each address."""
+    return latest(log.selectExpr("url", *CAPTURE_ORDER, f"{STATUS} AS status"))
+
+
+def current_pages(log: DataFrame, extract: Step = unchanged, wanted: str = "true") -> DataFrame:
+    """``IndexedLog.read_pages`` for the latest capture of each address, good or not."""
+    indexed = IndexedLog.of(log)
+    return indexed.read_pages(indexed.current(), lambda pages: extract(pages.drop("locator")), wanted)
 
 
 def compact(log: DataFrame) -> DataFrame:
-    """The latest capture of each address as it was logged, with a summary of its history."""
-    history = log.selectExpr("url", *CAPTURE_ORDER, f"{IS_GOOD} AS is_good").distinct()
-    measures = "count(*) AS capture_count", "max(IF(is_good, fetched_at, NULL)) AS last_good_at"
-    summaries = materialize(latest(history, ["url"], *measures).drop("url", "fetched_at"))
+    """The latest capture of each address as it was logged, with a summary of its history, parted by address.
+
+    Parting them is the one time that bodies are moved. Stored that way, they never need to be again.
+    """
+    indexed = IndexedLog.of(log)
+    history = last_per_key(indexed.history(), ["url", *CAPTURE_ORDER, "status"], ["locator"])
+    measures = "count(*) AS capture_count", "max(IF(status = 200, fetched_at, NULL)) AS last_good_at"
+    summaries = materialize(latest(history, ["url"], *measures).drop(*CAPTURE_ORDER))
     logged = ["url", "capture_id", "fetched_at", "http_status", "fetch_error", "body"]
-    pages = might_match(log.select(*logged), summaries, ["capture_id"])
-    current = pages.join(summaries.hint("shuffle_hash"), "capture_id").distinct()
-    return current.select(*logged, "is_good", "capture_count", "last_good_at")
+    current = indexed.captures.pick(summaries.select("locator.*")).join(summaries.hint("shuffle_hash"), "url")
+    return current.selectExpr(*logged, "status <=> 200 AS is_good", "capture_count", "last_good_at")
 
 
 def failure_streaks(captures: DataFrame, request: Sequence[str], failed: str) -> DataFrame:

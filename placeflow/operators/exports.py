@@ -74,24 +74,34 @@ def read_listings(archives: DataFrame) -> DataFrame:
 
     The archives are read now and their records stored, so the result is cheap to use several times.
     """
+    keywords = "|".join(keyword for keywords in ROLE_KEYWORDS.values() for keyword in keywords)
+    return as_listings(with_roles(read_members(archives, wanted=keywords), "columns"))
+
+
+def as_listings(pieces: DataFrame) -> DataFrame:
+    """The result of ``read_listings`` for pieces whose roles have been given their positions."""
     fields = listed(
         f"{clean_field(f'get(cells, {position})')} AS {column}"
         for position, column in zip(ROLE_POSITIONS, PLACE_COLUMNS)
     )
-    keywords = "|".join(keyword for keywords in ROLE_KEYWORDS.values() for keyword in keywords)
-    return with_roles(read_members(archives, wanted=keywords), "columns").selectExpr(
-        *_VERDICT,
-        "first_pos",
-        f"IF(accepted, transform(records, cells -> struct({fields})), array()) AS listings",
-    )
+    listings = f"IF(accepted, transform(records, cells -> struct({fields})), array()) AS listings"
+    return pieces.selectExpr(*_VERDICT, "first_pos", listings)
 
 
 def unique_places(listings: DataFrame) -> DataFrame:
     """The first listing of each place id by archive, member and position."""
-    rows = listings.selectExpr("* EXCEPT (listings)", "posexplode(listings) AS (pos, listing)").selectExpr(
-        "listing.*", "archive_name", "member_name", "first_pos + pos AS record_pos"
-    )
-    return first_by_source(rows.where(IS_LISTED))
+    return first_by_source(_listed_places(listings))
+
+
+def places_by_archive(listings: DataFrame) -> DataFrame:
+    """The first listing of each place id within each archive: all that can win, whichever archives remain."""
+    firsts = first_per_key(_listed_places(listings), ["place_id", "archive_name"], SOURCE_ORDER[1:])
+    return firsts.select(*PLACE_COLUMNS, *SOURCE_ORDER)
+
+
+def _listed_places(listings: DataFrame) -> DataFrame:
+    rows = listings.selectExpr("* EXCEPT (listings)", "posexplode(listings) AS (pos, listing)")
+    return rows.selectExpr("listing.*", "archive_name", "member_name", "first_pos + pos AS record_pos").where(IS_LISTED)
 
 
 def first_by_source(places: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import once, quote
 from placeflow.functions.strict_json import parse_whole
-from placeflow.operators.captures import CAPTURE_ORDER, STATUS, failure_streaks, latest, timeline
-from placeflow.relational.joins import spread_join
+from placeflow.operators.captures import CAPTURE_ORDER, STATUS, IndexedLog, failure_streaks, latest, timeline
+from placeflow.relational.joins import is_small, spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.sequences import with_previous
 from placeflow.storage.scratch import materialize
@@ -33,9 +33,20 @@ def geocode_requests(locations: DataFrame, endpoint: str = GEOCODER_ENDPOINT) ->
     return names.selectExpr("*", f"concat({quote(endpoint)}, '?q=', location_name, '&format=jsonv2') AS url")
 
 
-def geocoder_answers(responses: DataFrame) -> DataFrame:
-    """The latest answer per geocoder ``url``: whether it is usable, and its first candidate's area."""
-    answers = latest(responses.where("http_method = 'GET'").selectExpr("url", *CAPTURE_ORDER, _ANSWER))
+def geocoder_answers(log: IndexedLog, requests: DataFrame | None = None) -> DataFrame:
+    """The latest answer per geocoder ``url``: whether it is usable, and its first candidate's area.
+
+    Answers to other than the distinct ``requests`` may be left out. In a small log it is quicker to
+    read all of these short answers than to choose among them first.
+    """
+    if log.is_small:
+        return latest(_with_first_area(log.captures.rows.where("http_method = 'GET'")))
+    entries = latest(log.entries.where("http_method = 'GET'").select("url", *CAPTURE_ORDER, *log.captures.locator))
+    return log.captures.pick(entries.join(requests, "url", "semi") if requests else entries, _with_first_area)
+
+
+def _with_first_area(captures: DataFrame) -> DataFrame:
+    answers = captures.selectExpr("url", *CAPTURE_ORDER, _ANSWER)
     osm_id = r"regexp_extract(from_json(get(candidates, 0), 'osm_id string').osm_id, r'^[0-9]{1,18}\z', 0)"
     # Read as text, a candidate that is a string could pass for the object that it spells.
     is_object = r"body RLIKE r'^\s*\[\s*\{'"
@@ -46,27 +57,43 @@ def geocoder_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def geocode(locations: DataFrame, responses: DataFrame, endpoint: str = GEOCODER_ENDPOINT) -> DataFrame:
+def geocode(locations: DataFrame, log: IndexedLog, endpoint: str = GEOCODER_ENDPOINT) -> DataFrame:
     """Each location with its geocoder answer; the answer's columns are null if none was captured."""
-    return geocode_requests(locations, endpoint).join(geocoder_answers(responses), "url", "left")
+    requests = geocode_requests(locations, endpoint)
+    return requests.join(geocoder_answers(log, requests), "url", "left")
 
 
-def area_captures(responses: DataFrame) -> DataFrame:
-    """Every capture of a request for an area, with a null ``body`` if the request failed."""
-    posts = responses.where("http_method = 'POST'").selectExpr(f"{_AREA_ID} AS area_id", *CAPTURE_ORDER, _ANSWER)
+def area_captures(responses: DataFrame, *columns: str) -> DataFrame:
+    """The ``area_id``, time and id of every capture of a request for an area, with some further columns."""
+    posts = responses.where("http_method = 'POST'").selectExpr(f"{_AREA_ID} AS area_id", *CAPTURE_ORDER, *columns)
     return posts.where("area_id IS NOT NULL")
 
 
-def with_entries(captures: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``area_usable`` and its elements' JSON texts as ``entries``, null if it has none."""
+def cut_answers(responses: DataFrame) -> DataFrame:
+    """The ``area_captures`` with ``area_usable`` and their elements' JSON texts as ``entries``, null without any."""
+    captures = area_captures(responses, _ANSWER)
     return captures.selectExpr("* EXCEPT (body)", once(f"{_AREA_ANSWER} AS answer")).selectExpr(
         "* EXCEPT (answer)", "answer IS NOT NULL AS area_usable", "answer.elements AS entries"
     )
 
 
-def area_answers(responses: DataFrame) -> DataFrame:
-    """The latest answer of each area, cut into entries."""
-    return with_entries(latest(area_captures(responses), ["area_id"]))
+def latest_area_entries(log: IndexedLog, areas: DataFrame | None = None) -> DataFrame:
+    """Where the latest capture of each area lies, or of each ``area_id`` of ``areas``. No body is read."""
+    entries = latest(area_captures(log.entries, *log.captures.locator), ["area_id"])
+    if areas is None:
+        return entries
+    areas = areas.select("area_id")
+    return entries.join(areas if is_small(areas) else areas.distinct(), "area_id", "semi")
+
+
+def read_answers(log: IndexedLog, entries: DataFrame) -> DataFrame:
+    """``cut_answers`` for just the given entries, in the tasks that read them."""
+    return log.captures.pick(entries, cut_answers)
+
+
+def area_answers(log: IndexedLog, areas: DataFrame | None = None) -> DataFrame:
+    """The latest answer of each area, or of each of ``areas``, cut into entries."""
+    return read_answers(log, latest_area_entries(log, areas))
 
 
 def elements(answers: DataFrame, *, keep_empty: bool = False) -> DataFrame:
@@ -157,18 +184,19 @@ def tag_profile(map_elements: DataFrame, amenity: str = "school") -> DataFrame:
 
 def element_changes(responses: DataFrame) -> DataFrame:
     """The elements added, removed or retagged from each usable capture of an area to the next."""
-    captures = materialize(with_entries(area_captures(responses)).where("entries IS NOT NULL"))
-    history = captures.select("area_id", *CAPTURE_ORDER).distinct()
+    listed = materialize(elements(cut_answers(responses).where("entries IS NOT NULL"), keep_empty=True))
+    history = listed.select("area_id", *CAPTURE_ORDER).distinct()
     steps = with_previous(history, timeline("area_id"), "capture_id", "earlier_id").where("earlier_id IS NOT NULL")
     sides = steps.selectExpr(
         "area_id", *CAPTURE_ORDER, "stack(2, earlier_id, false, capture_id, true) AS (side, later)"
     )
-    listings = spread_join(captures.selectExpr("capture_id AS side", "entries"), sides, ["side"], "inner")
+    known = listed.where("el_type IS NOT NULL AND el_id IS NOT NULL")
+    known = known.selectExpr("capture_id AS side", "el_pos", "el_type", "el_id", "map_entries(tags) AS tags")
     compared = aggregate(
-        elements(listings).where("el_type IS NOT NULL AND el_id IS NOT NULL"),
+        spread_join(known, sides, ["side"], "inner"),
         ["capture_id", "el_type", "el_id", "area_id", "fetched_at"],
-        "min_by(map_entries(tags), IF(later, NULL, el_pos)) AS old",
-        "min_by(map_entries(tags), IF(later, el_pos, NULL)) AS new",
+        "min_by(tags, IF(later, NULL, el_pos)) AS old",
+        "min_by(tags, IF(later, el_pos, NULL)) AS new",
     )
     changed = "concat(array_except(old, new), array_except(new, old)).key"
     return compared.where("NOT sort_array(old) <=> sort_array(new)").selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from placeflow.functions.prices import may_show_price, price_token
 from placeflow.functions.sql import let, once
 from placeflow.operators.captures import current_pages
+from placeflow.relational.positions import Step
 from placeflow.sources.markup import with_outline
 
 ITEM_PARTS = ("phrases", "spans")
@@ -82,9 +83,9 @@ class MenuRules:
         return f"IF({width} <= {start_width}, {others(width)}, {from_start})"
 
 
-def priced_pages(site_pages: DataFrame) -> DataFrame:
-    """The current good pages that can hold a price. Other bodies are neither shuffled nor parsed."""
-    return current_pages(site_pages, may_show_price("body")).where("body IS NOT NULL")
+def priced_pages(site_pages: DataFrame, extract: Step) -> DataFrame:
+    """What ``extract`` makes of the current good pages that can hold a price. No other page is parsed."""
+    return current_pages(site_pages, lambda pages: extract(pages.where(may_show_price("body"))))
 
 
 def with_items(pages: DataFrame, rules: MenuRules) -> DataFrame:

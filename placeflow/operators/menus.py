@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from placeflow.functions.prices import may_show_price
 from placeflow.functions.sql import let, once
 from placeflow.functions.urls import resolve, with_scheme
-from placeflow.operators.captures import current_captures, page_captures, read_pages
+from placeflow.operators.captures import IndexedLog
 from placeflow.operators.menu_items import MenuRules, with_menu
-from placeflow.relational.joins import HotKeys, hot_keys, is_small, spread_join
+from placeflow.relational.joins import HotKeys, hot_keys, spread_join
 from placeflow.relational.sequences import as_of_join
 from placeflow.sources.markup import with_outline
 from placeflow.sources.tables import MENU_TYPE
@@ -48,36 +48,43 @@ def _from_chosen_page(of_menu_page: str, of_home_page: str) -> str:
     return f"CASE outcome WHEN 'menu_page' THEN {of_menu_page} WHEN 'menu_failed' THEN NULL ELSE {of_home_page} END"
 
 
-def visit_sites(site_pages: DataFrame, places: DataFrame | None, rules: MenuRules | None) -> DataFrame:
+def visit_sites(log: IndexedLog, places: DataFrame, rules: MenuRules | None) -> DataFrame:
     """What a visit that starts at each place's home page comes to: its ``outcome``, ``page_url`` and ``menu``.
 
-    Without places, every good page is taken for a home page. Without rules, menus are empty.
+    The latest captures are found once, and both hops look their addresses up without moving them.
+    Without rules, menus are empty.
     """
-    homes = current_captures(site_pages, places and places.selectExpr(f"{HOME_ADDRESS} AS url"))
-    homes = read_pages(site_pages, homes.where("status = 200 AND url != ''"), with_menu_url)
-    if not is_small(site_pages):
-        homes = materialize(homes.select("url", "capture_id", "menu_url"))
+    log = log.stored()
+    homes = log.current(places.selectExpr(f"{HOME_ADDRESS} AS url")).where("status = 200 AND url != ''")
+    homes = log.read_pages(homes, lambda pages: with_menu_url(pages.select("url", "locator", "body")))
+    if not log.is_small:
+        homes = materialize(homes)
     # Only a page that many link to can be chosen by many, so one count serves both joins.
-    shared_pages = cache(partial(hot_keys, homes, ["menu_url"]))
-    targets = current_captures(site_pages).where("url != ''")
-    targets = targets.selectExpr("url AS menu_url", "struct(status, capture_id) AS linked")
-    visits = spread_join(homes, targets, ["menu_url"], hot=shared_pages).selectExpr(
+    shared_pages = cache(partial(hot_keys, homes.where("menu_url IS NOT NULL"), ["menu_url"]))
+    # Salting moves both sides of a join, so before it the log is narrowed down to the linked pages.
+    is_salted = not log.is_small and shared_pages()
+    targets = log.current(homes.selectExpr("menu_url AS url") if is_salted else None).where("url != ''")
+    targets = targets.selectExpr("url AS next_url", "struct(status, locator) AS linked")
+    # A page without a menu link stays under its own address, or all of those would meet in one task.
+    hops = homes.selectExpr("*", "coalesce(menu_url, url) AS next_url")
+    visits = spread_join(hops, targets, ["next_url"], hot=shared_pages).selectExpr(
         "url AS home_url",
         "menu_url",
         f"{_OUTCOME} AS outcome",
         f"{_from_chosen_page('menu_url', 'url')} AS page_url",
-        f"{_from_chosen_page('linked.capture_id', 'capture_id')} AS capture_id",
+        f"{_from_chosen_page('linked.locator', 'locator')} AS locator",
     )
     if not rules:
-        return visits.selectExpr("* EXCEPT (capture_id)", f"CAST(array() AS {MENU_TYPE}) AS menu")
+        return visits.selectExpr("* EXCEPT (locator)", f"CAST(array() AS {MENU_TYPE}) AS menu")
     visits = materialize(visits)
-    menus = read_pages(site_pages.where(may_show_price("body")), _ids(visits), partial(with_menu, rules=rules), ["url"])
-    menus = menus.selectExpr("url AS page_url", "menu")
-    return spread_join(visits.drop("capture_id"), menus, ["page_url"], hot=shared_pages)
+    menus = log.read_pages(visits, partial(_menus, rules, "url"))
+    chosen = visits.selectExpr("* EXCEPT (locator)", "coalesce(page_url, home_url) AS url")
+    found = spread_join(chosen, menus, ["url"], hot=shared_pages)
+    return found.selectExpr("* EXCEPT (url, menu)", "IF(page_url IS NULL, NULL, menu) AS menu")
 
 
-def _ids(rows: DataFrame) -> DataFrame:
-    return rows if is_small(rows) else rows.select("capture_id").distinct()
+def _menus(rules: MenuRules, key: str, pages: DataFrame) -> DataFrame:
+    return with_menu(pages.select(key, "body").where(may_show_price("body")), rules)
 
 
 def with_site_menus(places: DataFrame, visits: DataFrame, hot: Callable[[], HotKeys] | None = None) -> DataFrame:
@@ -96,22 +103,20 @@ def with_menus_as_of(places: DataFrame, site_pages: DataFrame, rules: MenuRules)
 
     Captures are chosen by time and status alone, so only the chosen few of a long history are parsed.
     """
-    captures = page_captures(site_pages).where("url != ''")
+    log = IndexedLog.of(site_pages).where("url != ''")
 
     def with_capture(rows: DataFrame, url: str, name: str) -> DataFrame:
-        history = captures.selectExpr(f"url AS {url}", "fetched_at AS as_of", f"struct(capture_id, status) AS {name}")
+        capture = f"struct(capture_id, status, locator) AS {name}"
+        history = log.history().selectExpr(f"url AS {url}", "fetched_at AS as_of", capture)
         return as_of_join(rows, history, url, "as_of", name)
 
     homes = with_capture(materialize(places.selectExpr("*", HOME_URL)), "home_url", "home")
     homes = materialize(
-        homes.selectExpr("* EXCEPT (home)", "IF(home.status = 200, home.capture_id, NULL) AS capture_id")
+        homes.selectExpr("* EXCEPT (home)", "IF(home.status = 200, home, NULL) AS page", "page.locator AS locator")
     )
-    links = read_pages(site_pages, _ids(homes), with_menu_url).select("capture_id", "menu_url")
-    linked = with_capture(materialize(spread_join(homes, links, ["capture_id"])), "menu_url", "linked")
-    chosen = materialize(
-        linked.selectExpr("*", f"{_OUTCOME} AS outcome").selectExpr(
-            *places.columns, f"{_from_chosen_page('linked.capture_id', 'capture_id')} AS capture_id"
-        )
-    )
-    menus = read_pages(site_pages, _ids(chosen), partial(with_menu, rules=rules)).select("capture_id", "menu")
-    return spread_join(chosen, menus, ["capture_id"])
+    links = log.read_pages(homes.select("locator").distinct(), with_menu_url).select("locator", "menu_url")
+    linked = with_capture(materialize(spread_join(homes, links, ["locator"])), "menu_url", "linked")
+    chosen = linked.selectExpr("*", f"{_OUTCOME} AS outcome", f"{_from_chosen_page('linked', 'page')} AS chosen")
+    chosen = materialize(chosen.select(*places.columns, "chosen.capture_id", "chosen.locator"))
+    menus = log.read_pages(chosen.select("locator").distinct(), partial(_menus, rules, "locator"))
+    return spread_join(chosen, menus, ["locator"]).drop("locator")

@@ -5,25 +5,26 @@ from pyspark.sql import DataFrame
 from placeflow.functions.sql import quote
 from placeflow.functions.text import WHITE_SPACE
 from placeflow.functions.urls import host, resolve
-from placeflow.operators.captures import current_captures, current_pages
+from placeflow.operators.captures import IndexedLog
 from placeflow.operators.menu_items import ITEM_PARTS, MenuRules
 from placeflow.relational.graph import chain_ends, nearest_goals
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate
+from placeflow.relational.positions import Step, unchanged
 from placeflow.sources.markup import with_outline, with_start_tags
 from placeflow.storage.scratch import materialize
 
-_TARGETS = f"transform(hrefs, href -> {resolve('url', 'href')})"
+LINK_TARGETS = f"transform(hrefs, href -> {resolve('url', 'href')})"
 
 
-def good_pages(site_pages: DataFrame, wanted: str = "true") -> DataFrame:
-    """``url`` and ``body`` of the addresses whose latest capture is good."""
-    return current_pages(site_pages, wanted).where("status = 200").select("url", "body")
+def good_pages(site_pages: DataFrame, extract: Step = unchanged) -> DataFrame:
+    """What ``extract`` makes of ``url`` and ``body`` of the addresses whose latest capture is good."""
+    return IndexedLog.of(site_pages).read_good_pages(extract)
 
 
-def page_states(site_pages: DataFrame, url: str) -> DataFrame:
+def page_states(log: IndexedLog, url: str) -> DataFrame:
     """Every captured address, in the column ``url``, and whether its latest capture ``is_good``."""
-    return current_captures(site_pages).selectExpr(f"url AS {url}", "status <=> 200 AS is_good")
+    return log.current().selectExpr(f"url AS {url}", "status <=> 200 AS is_good")
 
 
 def text_nodes(pages: DataFrame) -> DataFrame:
@@ -40,10 +41,10 @@ def text_nodes(pages: DataFrame) -> DataFrame:
     )
 
 
-def link_graph(site_pages: DataFrame) -> DataFrame:
+def link_graph(log: IndexedLog) -> DataFrame:
     """One row per page and resolved target, with the state of the target's latest capture."""
-    targets = with_outline(good_pages(site_pages), ["hrefs"]).selectExpr(
-        "url", f"posexplode({_TARGETS}) AS (anchor_pos, target_url)"
+    targets = log.read_good_pages(lambda pages: with_outline(pages, ["hrefs"])).selectExpr(
+        "url", f"posexplode({LINK_TARGETS}) AS (anchor_pos, target_url)"
     )
     links = aggregate(
         targets.where("target_url IS NOT NULL"),
@@ -51,7 +52,7 @@ def link_graph(site_pages: DataFrame) -> DataFrame:
         "count(*) AS anchor_count",
         "min(anchor_pos) AS first_anchor_pos",
     )
-    return spread_join(links, page_states(site_pages, "target_url"), ["target_url"], costly_rows=True).selectExpr(
+    return spread_join(links, page_states(log, "target_url"), ["target_url"], costly_rows=True).selectExpr(
         "url",
         "target_url",
         "anchor_count",
@@ -62,10 +63,10 @@ def link_graph(site_pages: DataFrame) -> DataFrame:
 
 def clicks_to_prices(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
     """For every good page, the fewest clicks to a page with menu items, and that page."""
-    outlined = with_outline(good_pages(site_pages), ["hrefs", *ITEM_PARTS], rules.ancestors)
+    outlined = good_pages(site_pages, lambda pages: with_outline(pages, ["hrefs", *ITEM_PARTS], rules.ancestors))
     pages = materialize(
         outlined.selectExpr("url", "hrefs", f"size({rules.items()}) > 0 AS priced").selectExpr(
-            "url AS node", "priced", f"IF(priced, array(), array_distinct({_TARGETS})) AS targets"
+            "url AS node", "priced", f"IF(priced, array(), array_distinct({LINK_TARGETS})) AS targets"
         )
     )
     clicks = pages.selectExpr("node AS source", "explode(targets) AS target")
@@ -73,18 +74,21 @@ def clicks_to_prices(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
     return pages.join(paths, "node", "left").selectExpr("node AS url", "steps AS click_count", "goal AS priced_url")
 
 
-def refresh_chains(site_pages: DataFrame) -> DataFrame:
+def refresh_chains(log: IndexedLog) -> DataFrame:
     """Where the ``<meta http-equiv="refresh">`` redirects of each page end, unless they go in a circle."""
-    candidates = good_pages(site_pages, "body RLIKE '(?i)http-equiv'").where("body IS NOT NULL")
+
+    def with_meta_tags(pages: DataFrame) -> DataFrame:
+        return with_start_tags(pages.where("body RLIKE '(?i)http-equiv'"), "meta", ["http-equiv", "content"])
+
     redirects = "lower(meta.`http-equiv`) = 'refresh' AND meta.content RLIKE '(?i)url='"
-    contents = with_start_tags(candidates, "meta", ["http-equiv", "content"]).selectExpr(
+    contents = log.read_good_pages(with_meta_tags).selectExpr(
         "url", f"explode(slice(filter(start_tags, meta -> {redirects}).content, 1, 1)) AS content"
     )
     padding = quote(WHITE_SPACE + "\"'")
     target = resolve("url", f"btrim(regexp_extract(content, '(?is)url=(.*)', 1), {padding})")
     # A malformed target is an address that nobody captured.
     edges = contents.selectExpr("url AS source", f"coalesce({target}, '') AS target")
-    return spread_join(chain_ends(edges), page_states(site_pages, "target"), ["target"]).selectExpr(
+    return spread_join(chain_ends(edges), page_states(log, "target"), ["target"]).selectExpr(
         "source AS url",
         "CASE WHEN target IS NULL THEN 'loop' WHEN is_good THEN 'resolved' ELSE 'broken' END AS outcome",
         "target AS final_url",

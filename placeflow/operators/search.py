@@ -82,15 +82,25 @@ class Platforms:
         pages = pages.selectExpr("*", "substring_index(url, '+', -1) AS _last_word")
         return spread_join(pages, rules, ["_last_word"], "inner", costly_rows=True).where(asks_for("platform"))
 
-    def with_mentions(self, pages: DataFrame) -> DataFrame:
-        """Add ``mentions``: each stretch of ``body`` from an address on any platform to where no address goes on."""
+    def with_stretches(self, pages: DataFrame) -> DataFrame:
+        """Add ``mentions``: the stretches of ``body`` from an address to where no address goes on.
+
+        Unless the rules are inline, they are those of all addresses, for ``on_platforms`` to sift.
+        """
+        start = "https?://"
         if self.inline is not None:
             domains = "|".join(re.escape(platform.domain) for platform in self.inline) or "(?!)"
-            mention = quote(rf"https?://(?:www\.)?(?:{domains})/{_IN_ADDRESS}+")
-            return pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {mention}, 0) AS mentions")
-        stretches = f"regexp_extract_all(body, {quote(f'https?://{_IN_ADDRESS}+')}, 0)"
+            start += rf"(?:www\.)?(?:{domains})/"
+        stretch = quote(f"{start}{_IN_ADDRESS}+")
+        return pages.selectExpr("*", f"regexp_extract_all(coalesce(body, ''), {stretch}, 0) AS mentions")
+
+    def on_platforms(self, pages: DataFrame) -> DataFrame:
+        """Keep of the ``mentions`` only the parts that start with an address on any platform."""
+        if self.inline is not None:
+            return pages
+        pages = materialize(pages)
         hosts = "array_distinct(array(host, regexp_replace(host, r'^www\\.', '')))"
-        starts = pages.selectExpr("url", f"posexplode({stretches}) AS (stretch_pos, stretch)").selectExpr(
+        starts = pages.selectExpr("url", "posexplode(mentions) AS (stretch_pos, stretch)").selectExpr(
             "*", "explode(array_distinct(regexp_extract_all(stretch, 'https?://(?=([^/]*))', 1))) AS host"
         )
         domains = self.rules.selectExpr("substring_index(domain_name, '/', 1) AS _host", "domain_name").distinct()
@@ -99,8 +109,8 @@ class Platforms:
         found = found.selectExpr("*", f"regexp_extract(stretch, {pattern}, 0) AS mention").where("mention != ''")
         earliest = aggregate(found, ["url", "stretch_pos"], "max_by(mention, length(mention)) AS mention")
         by_page = aggregate(earliest, ["url"], "sort_array(collect_list(struct(stretch_pos, mention))) AS found")
-        return pages.join(by_page.hint("shuffle_hash"), "url", "left").selectExpr(
-            "* EXCEPT (found)", "coalesce(found.mention, array()) AS mentions"
+        return pages.join(by_page, "url", "left").selectExpr(
+            "* EXCEPT (mentions, found)", "coalesce(found.mention, array()) AS mentions"
         )
 
 
@@ -140,7 +150,8 @@ def with_candidates(pages: DataFrame, platforms: Platforms) -> DataFrame:
     is_result = f"""anchor.class = '{RESULT_CLASS}'
         OR array_contains(split(anchor.class, r'[{WHITE_SPACE_CLASS}]'), '{RESULT_CLASS}')"""
     target = urls.unwrap_redirect("href")
-    return with_start_tags(platforms.with_mentions(pages), "a", ["href", "class"]).selectExpr(
+    parsed = with_start_tags(platforms.with_stretches(pages), "a", ["href", "class"])
+    return platforms.on_platforms(parsed).selectExpr(
         "* EXCEPT (start_tags, mentions)",
         f"transform(filter(start_tags, anchor -> {is_result}).href, href -> coalesce({target}, '')) AS results",
         f"transform(mentions, mention -> {link}) AS mentions",

@@ -1,15 +1,14 @@
 """The steps of the restaurant job, wired to one set of input tables."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cache, cached_property, partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import quote
 from placeflow.operators import frontier, links, menus, overrides, places, probes, search
-from placeflow.operators.captures import current_captures, read_pages
+from placeflow.operators.captures import IndexedLog
 from placeflow.operators.menu_items import MenuRules
 from placeflow.operators.overrides import IS_LOOKED_UP, LINK_COLUMNS, PLATFORMS
 from placeflow.relational.joins import HotKeys, hot_keys, is_small
@@ -17,19 +16,15 @@ from placeflow.session import side_by_side
 from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.storage.scratch import materialize
 
-
-class Lookups(NamedTuple):
-    """What the capture logs have to say: a checked link per search, and a menu per website."""
-
-    links: DataFrame
-    visits: DataFrame
+PAGE_LOGS = ("search_pages", "site_pages")
+RESTAURANT_LOGS = (*PAGE_LOGS, "link_probes")
 
 
 @dataclass
 class Enricher:
     """Finds links and menus for any table of places in the captures of ``tables``.
 
-    Only the pages that those places need are parsed; a step that is given no places parses all.
+    Only the pages that those places need are read. Any of ``logs`` stands in for the table of its name.
     With ``strict_host``, a searched link is only taken if it lies on its platform's own host.
     """
 
@@ -37,6 +32,7 @@ class Enricher:
     rules: MenuRules = MenuRules()
     search_endpoint: str = search.SEARCH_ENDPOINT
     strict_host: bool = False
+    logs: Mapping[str, IndexedLog] = field(default_factory=dict)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "Enricher":
@@ -49,6 +45,18 @@ class Enricher:
         rules = self.tables.spark.createDataFrame(search.DEFAULT_PLATFORMS, SCHEMAS["platform_rules"])
         return search.Platforms(rules, search.DEFAULT_PLATFORMS)
 
+    def log(self, name: str) -> IndexedLog:
+        return self.logs.get(name) or IndexedLog.of(self.tables[name])
+
+    def outcomes(self, name: str) -> DataFrame:
+        """Rows of a log, among them the latest capture of each request, for steps that need no body."""
+        return self.logs[name].entries if name in self.logs else self.tables[name]
+
+    def indexed(self) -> "Enricher":
+        """The same job with the latest pages found once and for all, to enrich several lots of places."""
+        stored = side_by_side(self.tables.spark, *(self.log(name).stored for name in PAGE_LOGS))
+        return replace(self, logs={**self.logs, **dict(zip(PAGE_LOGS, stored))})
+
     def feed_places(self, *extra: str) -> DataFrame:
         """The unique places of the listing feed, with any extra columns of their source rows."""
         return places.deduplicate(self.tables["place_rows"], *extra)
@@ -57,7 +65,7 @@ class Enricher:
         return overrides.with_rule_pos(rows, self.tables["name_overrides"])
 
     def attempts(self) -> DataFrame:
-        return frontier.attempts(*(self.tables[log] for log in ("search_pages", "site_pages", "link_probes")))
+        return frontier.attempts(*map(self.outcomes, RESTAURANT_LOGS))
 
     def search_requests(self, rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
         """Each place with its ``search_url`` on every ``platform``, or ``only`` on some."""
@@ -70,21 +78,22 @@ class Enricher:
     def link_choices(
         self, rows: DataFrame | None, only: Sequence[str] | None = None, pages: DataFrame | None = None
     ) -> DataFrame:
-        """The link that each search for the places offers, in the log or in ``pages``."""
-        pages = pages or self.tables["search_pages"]
+        """The link that each search offers, in the log or in ``pages``: all searches, or those for the places."""
+        log = IndexedLog.of(pages) if pages else self.log("search_pages")
         if only is not None:
-            pages = pages.where(" OR ".join(search.asks_for(f"'{name}'") for name in only))
+            log = log.where(" OR ".join(search.asks_for(f"'{name}'") for name in only))
         urls = rows and self.search_requests(rows, only).selectExpr("search_url AS url")
-        choose = partial(search.choose_links, platforms=self.platforms)
-        choices = read_pages(pages, current_captures(pages, urls), choose, search.SEARCH_KEY)
+        choices = log.read_pages(
+            log.current(urls), lambda read: search.choose_links(read.drop("locator"), self.platforms)
+        )
         return choices.selectExpr("* EXCEPT (link)", "strict_link AS link") if self.strict_host else choices
 
-    def checked_links(self, rows: DataFrame | None, only: Sequence[str] = PLATFORMS) -> DataFrame:
+    def checked_links(self, rows: DataFrame, only: Sequence[str] = PLATFORMS) -> DataFrame:
         choices = self.link_choices(rows, only).select(*search.SEARCH_KEY, "status", "link")
-        return links.with_validity(choices, probes.validate(self.tables["link_probes"]))
+        return links.with_validity(choices, probes.validate(self.outcomes("link_probes")))
 
-    def site_visits(self, rows: DataFrame | None, *, read_menus: bool = True) -> DataFrame:
-        return menus.visit_sites(self.tables["site_pages"], rows, self.rules if read_menus else None)
+    def site_visits(self, rows: DataFrame, *, read_menus: bool = True) -> DataFrame:
+        return menus.visit_sites(self.log("site_pages"), rows, self.rules if read_menus else None)
 
     def with_chosen_pages(self, rows: DataFrame) -> DataFrame:
         """Add which page of each place's website holds its menu, without reading that."""
@@ -103,10 +112,10 @@ class Enricher:
         read = menus.with_site_menus(rows, self.site_visits(rows.where(IS_LOOKED_UP)), hot)
         return overrides.apply_rules(read, self.tables["name_overrides"], "menu", hot=hot)
 
-    def enrich(self, rows: DataFrame, lookups: Lookups | None = None) -> DataFrame:
-        """Add both the links and the menu of each place, from the logs or from stored ``lookups``."""
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        """Add both the links and the menu of each place."""
         rows, hot = self._prepared(rows)
-        checked, visits = lookups or side_by_side(
+        checked, visits = side_by_side(
             self.tables.spark,
             lambda: materialize(self.checked_links(rows.where(IS_LOOKED_UP))),
             lambda: materialize(self.site_visits(rows.where(IS_LOOKED_UP))),

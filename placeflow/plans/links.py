@@ -30,7 +30,7 @@ def search_response_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of each current search page: unwrapped results (tier 1), then raw mentions (tier 2)."""
     job = Enricher.over(spark, data_dir)
-    pages = search.with_candidates(good_pages(job.tables["search_pages"]), job.platforms)
+    pages = good_pages(job.tables["search_pages"], lambda read: search.with_candidates(read, job.platforms))
     tiers = pages.selectExpr("url AS search_url", "explode(map(1, results, 2, mentions)) AS (tier, links)")
     return tiers.selectExpr("search_url", "tier", "posexplode(links) AS (link_pos, link)")
 

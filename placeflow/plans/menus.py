@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.operators import dishes, menus, overrides, prices
+from placeflow.operators import dishes, menus, overrides, prices, site_menus
 from placeflow.operators.menu_items import MenuRules, menu_rows, priced_pages, with_items, with_menu
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.sheets import MENU_DATA
+from placeflow.session import side_by_side
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
-from placeflow.storage.scratch import materialize
+from placeflow.storage.scratch import materialize, scratch_scope
 
 
 def items_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current pages that may show prices, each with the array of all its ``items``."""
-    return with_items(
-        priced_pages(Tables(spark, data_dir)["site_pages"]).select("url", "capture_id", "body"), MenuRules()
-    )
+    log = Tables(spark, data_dir)["site_pages"]
+    return priced_pages(log, lambda pages: with_items(pages.select("url", "capture_id", "body"), MenuRules()))
 
 
 def menus_by_place(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -31,6 +31,21 @@ def restaurant_menus(spark: SparkSession, data_dir: str, output: str | None = No
     return items
 
 
+def site_menu_assembly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each place's whole menu, from all pages of its site, also if that has moved or hides dishes deep down."""
+    job = Enricher.over(spark, data_dir)
+    with scratch_scope(spark):
+        places = materialize(job.with_rule_pos(job.feed_places()).selectExpr("*", menus.HOME_URL))
+        looked_up, log = places.where(overrides.IS_LOOKED_UP), job.log("site_pages").stored()
+        found, visits = side_by_side(
+            spark,
+            lambda: site_menus.site_dishes(log, looked_up, places, job.rules),
+            lambda: materialize(menus.visit_sites(log, looked_up, job.rules)),
+        )
+        assembled = site_menus.whole_menus(looked_up, found, visits)
+        return Output.at(spark, output).replace_table("assembled_menus", assembled)
+
+
 def restaurant_menus_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's menu as it stood when its listing was exported, from the history of captures."""
     job = Enricher.over(spark, data_dir)
@@ -57,9 +72,8 @@ def menu_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published menu of each page: its first fifteen items, without repeats."""
-    return menu_rows(
-        with_menu(priced_pages(Tables(spark, data_dir)["site_pages"]).select("url", "body"), MenuRules()), "url"
-    )
+    log = Tables(spark, data_dir)["site_pages"]
+    return menu_rows(priced_pages(log, lambda pages: with_menu(pages.select("url", "body"), MenuRules())), "url")
 
 
 def menu_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.operators import captures, pages
+from placeflow.operators.captures import IndexedLog
 from placeflow.operators.menu_items import MenuRules
 from placeflow.sources.markup import anchor_rows
-from placeflow.sources.tables import Tables
+from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.storage.published import Output
+from placeflow.storage.scratch import scratch_scope
+
+CURRENT_PAGES = "current_pages"
 
 
 def site_capture_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the current capture of each address, leaving the log as it is."""
-    return Output.at(spark, output).replace_table(
-        "current_pages", captures.compact(Tables(spark, data_dir)["site_pages"])
-    )
+    """Store the current capture of each address, clustered by address, leaving the log as it is."""
+    with scratch_scope(spark), Output.at(spark, output).bundle() as draft:
+        current = captures.compact(Tables(spark, data_dir)["site_pages"])
+        draft.clear(CURRENT_PAGES)
+        draft.append_clustered(CURRENT_PAGES, current, "url")
+        return draft.read_table(CURRENT_PAGES, current.schema)
+
+
+def compacted_log(output: Output) -> IndexedLog:
+    """The pages that ``site_capture_compaction`` has stored, to stand in for their log."""
+    if CURRENT_PAGES not in output.tables():
+        raise FileNotFoundError(f"No pages were compacted into {output.folder}.")
+    return IndexedLog.of_compacted(output.read_clustered(CURRENT_PAGES, SCHEMAS["site_pages"], "url"))
 
 
 def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,17 +36,17 @@ def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_anchor_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor of every current page, with its address, text and classes."""
-    return anchor_rows(pages.good_pages(Tables(spark, data_dir)["site_pages"]))
+    return pages.good_pages(Tables(spark, data_dir)["site_pages"], anchor_rows)
 
 
 def html_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text node of every current page, with the text ranges of its three nearest ancestors."""
-    return pages.text_nodes(pages.good_pages(Tables(spark, data_dir)["site_pages"]))
+    return pages.good_pages(Tables(spark, data_dir)["site_pages"], pages.text_nodes)
 
 
 def page_link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph of absolute links between current pages, with broken and uncaptured targets marked."""
-    return pages.link_graph(Tables(spark, data_dir)["site_pages"])
+    return pages.link_graph(IndexedLog.of(Tables(spark, data_dir)["site_pages"]).stored())
 
 
 def menu_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +56,4 @@ def menu_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_refresh_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the refresh redirects of moved websites end."""
-    return pages.refresh_chains(Tables(spark, data_dir)["site_pages"])
+    return pages.refresh_chains(IndexedLog.of(Tables(spark, data_dir)["site_pages"]).stored())

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import listed
-from placeflow.operators import exports, place_matching, places
+from placeflow.operators import export_repair, exports, place_matching, places
 from placeflow.operators.place_matching import POSITION
 from placeflow.operators.places import PLACE_COLUMNS
 from placeflow.plans.schools import school_candidates
 from placeflow.relational.keyed import last_per_key
-from placeflow.sources.archives import check_members, read_archive_folder, unpack
+from placeflow.sources.archives import check_members, read_archive_folder, read_members, unpack
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
-from placeflow.storage.scratch import scratch_scope
+from placeflow.storage.scratch import materialize, scratch_scope
 from placeflow.storage.versioned import VersionedTable
 
 QUARANTINE = "quarantine"
@@ -28,7 +28,19 @@ def ingest_archives(archives: DataFrame, output: Output) -> DataFrame:
 def take_stock(folder: str, output: Output) -> DataFrame:
     """Store a ``manifest`` of every file in a folder of exports, so that no delivery is lost unseen."""
     with scratch_scope(output.spark):
-        return output.replace_table("manifest", exports.manifest(read_archive_folder(output.spark, folder)))
+        archives = materialize(read_archive_folder(output.spark, folder))
+        return output.replace_table("manifest", exports.manifest(archives))
+
+
+def repair_exports(archives: DataFrame, known_places: DataFrame, output: Output) -> DataFrame:
+    """Store the ``repaired_places`` that reading columns by their values gives, and each file's ``column_choices``."""
+    with scratch_scope(output.spark), output.bundle() as draft:
+        pieces = read_members(archives).where("error IS NULL")
+        choices = export_repair.choose_columns(pieces, export_repair.column_claims(pieces, known_places))
+        by_values = export_repair.listings_by_choice(pieces, draft.replace_table("column_choices", choices))
+        by_headers = exports.as_listings(exports.with_roles(pieces))
+        repaired = export_repair.with_findings(exports.unique_places(by_values), exports.unique_places(by_headers))
+        return draft.replace_table("repaired_places", repaired)
 
 
 class PlaceStore:
@@ -53,7 +65,7 @@ class PlaceStore:
 def places_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the places of the feed, then merge those of the zipped exports into them."""
     tables = Tables(spark, data_dir)
-    store = PlaceStore(spark, Output.at(spark, output).path("stored_places"))
+    store = PlaceStore(spark, f"{Output.at(spark, output).folder}/stored_places")
     store.upsert(places.deduplicate(tables["place_rows"]))
     store.upsert(exports.unique_places(exports.read_listings(tables["place_archives"])))
     return store.read()
@@ -83,6 +95,12 @@ def header_role_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.with_roles(members.select("archive_name", "member_name", "headers"))
 
 
+def export_column_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The places of the exports with columns recognised by the feed's values, which recovers and corrects some."""
+    tables = Tables(spark, data_dir)
+    return repair_exports(tables["place_archives"], places.deduplicate(tables["place_rows"]), Output.at(spark, output))
+
+
 def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the archives and files that ingestion skips, with the reason."""
     screened = exports.screen_members(Tables(spark, data_dir)["place_archives"])

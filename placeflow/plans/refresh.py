@@ -1,8 +1,10 @@
-"""Bringing the published restaurant tables up to date without enriching every place again.
+"""Bringing the published restaurant tables up to date at the cost of what has changed.
 
-Beside the published tables, each run stores its enriched places and, for each of them, the requests
-that it relied on with the capture that answered them. The next run redoes only the places whose
-record or rule differs, or for which one of those requests has another latest capture.
+Beside the published tables, each run stores which archives it has read with the places in each, the
+enriched places, and for each of those the requests that it relied on with the capture that answered them.
+The next run opens only the archives that are new or differ. It redoes only the places whose record or rule
+differs, or for which one of those requests has another latest capture. All tables of places are parted
+into buckets by id, and only the buckets of affected places are written again.
 """
 
 import hashlib
@@ -10,49 +12,110 @@ import hashlib
 from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import listed
-from placeflow.operators import enrichment, overrides
+from placeflow.operators import enrichment, exports, overrides
 from placeflow.operators.captures import latest
 from placeflow.operators.frontier import REQUEST_KEY
 from placeflow.operators.links import PUBLISHED_LINKS, PUBLISHED_PLATFORMS
 from placeflow.operators.places import DETAILS
 from placeflow.plans.enricher import Enricher
-from placeflow.plans.places import ingest_archives
-from placeflow.plans.restaurants import publish_results, result_tables
+from placeflow.plans.places import QUARANTINE
+from placeflow.plans.restaurants import RESULT_SHEETS, publish_results, result_tables
 from placeflow.relational.joins import spread_join
+from placeflow.relational.membership import only_matches
+from placeflow.sources.archives import fingerprints, zip_archives
 from placeflow.sources.tables import MENU_TYPE
-from placeflow.storage.published import Output
-from placeflow.storage.scratch import materialize, scratch_scope
+from placeflow.storage.published import KeyBuckets, Output
+from placeflow.storage.scratch import materialize, materialize_counting, scratch_scope
 
 CHANGE_LOG = "change_log"
+MIN_BUCKETS = 16
+
 _RESULT_COLUMNS = ("place_id", "inputs", "shop_name", *PUBLISHED_LINKS)
-_KEPT_TABLES = {
+_BY_PLACE = {
+    "archive_places": exports.PLACES_SCHEMA,
+    "places": exports.PLACES_SCHEMA,
     "enriched_places": listed([*(f"{column} string" for column in _RESULT_COLUMNS), f"menu {MENU_TYPE}"]),
     "captures_used": "kind string, url string, place_id string, capture_id bigint",
 }
+_BY_ARCHIVE = {"archives_read": "archive_name string, fingerprint string", QUARANTINE: exports.REJECTS_SCHEMA}
 
 
-def refresh_restaurant_job(archives: DataFrame, job: Enricher, output: Output) -> DataFrame:
+def refresh_restaurant_job(archives: DataFrame, job: Enricher, output: Output, buckets: int | None = None) -> DataFrame:
     """Make ``output`` hold what a full run would publish, and return the log of what changed.
 
-    The first run in a folder adds every place. All tables are switched together at the end, so a
+    The first run in a folder adds every place, and so does one after a full run or with another number
+    of ``buckets``; by default there is one per core. All tables are switched together at the end, so a
     run that is stopped leaves the earlier ones whole and can be repeated.
     """
     with scratch_scope(output.spark), output.bundle() as draft:
-        stored, used = (output.read_table(*table) for table in _KEPT_TABLES.items())
-        places = _with_inputs(ingest_archives(archives, draft), job)
-        current = materialize(latest(job.attempts(), REQUEST_KEY).select(*REQUEST_KEY, "capture_id"))
-        compared = spread_join(used, current.withColumnRenamed("capture_id", "latest_id"), REQUEST_KEY)
-        outdated = compared.where("NOT capture_id <=> latest_id").select("place_id")
-        kept = materialize(stored.join(places, ["place_id", "inputs"], "semi").join(outdated, "place_id", "anti"))
-
-        redone = materialize(job.enrich(materialize(places.join(kept, "place_id", "anti"))))
-        results = kept.unionByName(redone.select(*kept.columns))
-        changes = enrichment.changes(stored.join(kept, "place_id", "anti"), redone)
-        newly_used = spread_join(_requests(redone, job), current, REQUEST_KEY)
-        tables = results, used.join(kept, "place_id", "semi").unionByName(newly_used)
-        draft.replace_tables({CHANGE_LOG: changes, **dict(zip(_KEPT_TABLES, tables))})
-        publish_results(draft, result_tables(results))
-    return output.read_table(CHANGE_LOG, changes.schema)
+        bucketing = _bucketing(draft, buckets)
+        _ingest_changed_archives(zip_archives(archives), draft, bucketing)
+        changes = draft.replace_table(CHANGE_LOG, _enrich_affected_places(job, draft, bucketing))
+        changed = bucketing.touched_by(changes)
+        publish_results(draft, result_tables(_read(draft, "enriched_places", changed)), changed)
+    return changes
+
+
+def _read(draft: Output, name: str, buckets: KeyBuckets | None = None) -> DataFrame:
+    return draft.read_table(name, (_BY_PLACE | _BY_ARCHIVE)[name], buckets)
+
+
+def _bucketing(draft: Output, wanted: int | None) -> KeyBuckets:
+    """How places are parted. Tables that are parted otherwise cannot be built on, and are cleared."""
+    total = wanted or draft.layout("places").buckets or max(draft.spark.sparkContext.defaultParallelism, MIN_BUCKETS)
+    names = [*_BY_PLACE, *(sheet.name for sheet in RESULT_SHEETS)]
+    if any(draft.layout(name).buckets != total for name in names):
+        draft.clear(*names, buckets=total)
+        draft.clear(*_BY_ARCHIVE)
+    return KeyBuckets("place_id", total)
+
+
+def _ingest_changed_archives(archives: DataFrame, draft: Output, bucketing: KeyBuckets) -> None:
+    """Read the new and altered archives. Their places, and those of withdrawn ones, get their listing chosen again."""
+    now, before = materialize(fingerprints(archives)), _read(draft, "archives_read")
+    differing = now.union(before).groupBy(now.columns).count().where("count = 1")
+    changed, count = materialize_counting(differing.select("archive_name").distinct())
+    if not count:
+        return
+
+    def of_changed(rows: DataFrame, how: str) -> DataFrame:
+        return spread_join(rows, changed, ["archive_name"], how)
+
+    listings = exports.read_listings(only_matches(archives, changed, ["archive_name"]))
+    new = materialize(exports.places_by_archive(listings))
+    touched = bucketing.touched_by(new.unionByName(of_changed(_read(draft, "archive_places"), "semi")))
+    rivals = new.unionByName(of_changed(_read(draft, "archive_places", touched), "anti"))
+    rivals = draft.replace_table("archive_places", rivals, touched)
+    draft.replace_table("places", exports.first_by_source(rivals), touched)
+    rejects = exports.rejects(listings).unionByName(of_changed(_read(draft, QUARANTINE), "anti"))
+    draft.replace_tables({"archives_read": now, QUARANTINE: rejects})
+
+
+def _enrich_affected_places(job: Enricher, draft: Output, bucketing: KeyBuckets) -> DataFrame:
+    """Bring the enriched places up to date, and return how they changed."""
+    places, stored = _with_inputs(_read(draft, "places"), job), _read(draft, "enriched_places")
+    current = materialize(latest(job.attempts(), REQUEST_KEY).select(*REQUEST_KEY, "capture_id"))
+    answers = current.withColumnRenamed("capture_id", "latest_id")
+    outdated = spread_join(_read(draft, "captures_used"), answers, REQUEST_KEY).where("NOT capture_id <=> latest_id")
+    both = places.select("place_id", "inputs").union(stored.select("place_id", "inputs"))
+    altered = both.groupBy(both.columns).count().where("count = 1")
+    affected = materialize(altered.select("place_id").union(outdated.select("place_id")).distinct())
+    touched = bucketing.touched_by(affected)
+    before = _read(draft, "enriched_places", touched).join(affected, "place_id", "semi")
+    if not touched.numbers:
+        return enrichment.changes(before, before)
+
+    redone = materialize(job.enrich(materialize(places.join(affected, "place_id", "semi"))))
+    new_rows = {
+        "enriched_places": redone.select(stored.columns),
+        "captures_used": spread_join(_requests(redone, job), current, REQUEST_KEY),
+    }
+    tables = {
+        name: _read(draft, name, touched).join(affected, "place_id", "anti").unionByName(rows)
+        for name, rows in new_rows.items()
+    }
+    draft.replace_tables(tables, touched)
+    return enrichment.changes(before, redone)
 
 
 def _with_inputs(places: DataFrame, job: Enricher) -> DataFrame:

@@ -1,7 +1,6 @@
 """The whole restaurant job, at once or in resumable batches, and the reports on how it went."""
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from placeflow.functions.sql import quote
 from placeflow.operators import enrichment, exports, links
 from placeflow.operators.menu_items import menu_rows
-from placeflow.plans.enricher import Enricher, Lookups
+from placeflow.plans.enricher import Enricher
 from placeflow.plans.places import QUARANTINE, ingest_archives
 from placeflow.plans.sheets import LINKS_SHEET, MENU_DATA, MENU_SHEET, MISSING_REPORT, ORDERING_LINKS
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import only_matches
-from placeflow.session import side_by_side
 from placeflow.sources.archives import zip_archives
-from placeflow.storage.files import finished_folders, literal_path, read_parquet
-from placeflow.storage.published import Output, Sheet
+from placeflow.storage.published import KeyBuckets, Output, Sheet
 from placeflow.storage.scratch import materialize, materialize_counting, scratch_scope
 
 log = logging.getLogger(__name__)
 
+RESULT_SHEETS = (MENU_DATA, ORDERING_LINKS, MISSING_REPORT, MENU_SHEET, LINKS_SHEET)
+
 _PUBLISHED = ("place_id", "shop_name", "menu", *links.PUBLISHED_LINKS)
 
 
@@ -44,9 +43,9 @@ def run_restaurant_job(archives: DataFrame, job: Enricher, output: Output) -> in
     return processed
 
 
-def publish_results(output: Output, tables: dict[Sheet, DataFrame]) -> None:
+def publish_results(output: Output, tables: dict[Sheet, DataFrame], buckets: KeyBuckets | None = None) -> None:
     """Publish the three ``result_tables``, and two of them again as the hand-over sheets."""
-    output.publish({**tables, MENU_SHEET: tables[MENU_DATA], LINKS_SHEET: tables[ORDERING_LINKS]})
+    output.publish({**tables, MENU_SHEET: tables[MENU_DATA], LINKS_SHEET: tables[ORDERING_LINKS]}, buckets)
 
 
 def published_places(read: Callable[[Sheet], DataFrame]) -> DataFrame:
@@ -70,11 +69,10 @@ def published_places(read: Callable[[Sheet], DataFrame]) -> DataFrame:
 class ResumableRun:
     """The restaurant job in batches of archives, which can be stopped at any time and started again.
 
-    Every attempt at a batch writes its tables into a folder of its own, and last of all the list
-    of its archives. That list is the lasting record: a folder without it is never read. Batches
-    follow the order of archive names and leave out the places of earlier batches, so the same copy
-    of a place wins as in a single run. The capture logs are parsed once, at the first start, and
-    what they gave is kept for all batches; to use newer captures, start in a new folder.
+    A batch adds a part to each table and to the list of finished archives, and commits them together.
+    Batches follow the order of archive names and leave out the places of earlier batches, so the same copy
+    of a place wins as in a single run. The capture logs are indexed once per start, and each batch reads
+    only the pages of its own places.
     """
 
     spark: SparkSession
@@ -84,64 +82,54 @@ class ResumableRun:
         self, archives: DataFrame, job: Enricher, archives_per_batch: int, report: Callable[[str], None] = log.info
     ) -> int:
         """Work off the unfinished archives, telling ``report`` of each step; return the places added."""
-        archives = zip_archives(archives)
-        processed, lookups = 0, None
-        while True:
-            with scratch_scope(self.spark):
-                names = self._next_archives(archives, archives_per_batch)
-                first, last, count = names.selectExpr("min(archive_name)", "max(archive_name)", "count(*)").first()
-                if not count:
-                    return processed
-                lookups, batch = lookups or self._lookups(job), self._new_attempt("batch")
-                # The range lets the scan skip other files; the join leaves out finished archives within it.
-                in_range = archives.where(f"archive_name BETWEEN {quote(first)} AND {quote(last)}")
-                processed += self._write_tables(only_matches(in_range, names, ["archive_name"]), job, lookups, batch)
-                report(f"Wrote the tables for {first} to {last}")
-                batch.replace_table("archives", names)
-                report(f"Finished {count} archives")
+        archives, processed = zip_archives(archives), 0
+        with scratch_scope(self.spark):
+            job = job.indexed()
+            while (added := self._run_batch(archives, job, archives_per_batch, report)) is not None:
+                processed += added
+        return processed
 
     def read(self, sheet: Sheet) -> DataFrame:
         """The rows of one result table from all finished batches."""
-        return sheet.with_columns(self._finished(sheet.name, sheet.schema))
+        return self._batches.read(sheet)
 
     def publish(self, output: Output) -> None:
         """Publish the finished batches as the same tables that a single run gives."""
         working = {"places": exports.PLACES_SCHEMA, QUARANTINE: exports.REJECTS_SCHEMA}
         with output.bundle() as draft:
-            draft.replace_tables({name: self._finished(name, schema) for name, schema in working.items()})
+            draft.replace_tables({name: self._batches.read_table(name, schema) for name, schema in working.items()})
             publish_results(draft, {sheet: self.read(sheet) for sheet in (MENU_DATA, ORDERING_LINKS, MISSING_REPORT)})
 
-    def _new_attempt(self, kind: str) -> Output:
-        return Output(self.spark, f"{self.folder}/{kind}-{uuid.uuid4().hex}", is_draft=True)
-
-    def _lookups(self, job: Enricher) -> Lookups:
-        def kept(name: str, compute: Callable[[None], DataFrame]) -> DataFrame:
-            if finished := finished_folders(self.spark, self.folder, f"lookup-*/{name}"):
-                return self.spark.read.parquet(literal_path(finished[0]))
-            with scratch_scope(self.spark):
-                return self._new_attempt("lookup").replace_table(name, compute(None))
-
-        steps = (lambda: kept("links", job.checked_links), lambda: kept("visits", job.site_visits))
-        return Lookups(*side_by_side(self.spark, *steps))
-
-    def _next_archives(self, archives: DataFrame, count: int) -> DataFrame:
-        done = self._finished("archives", "archive_name string")
-        pending = archives.select("archive_name").join(done, "archive_name", "anti")
-        return materialize(pending.orderBy("archive_name").limit(count))
-
-    def _write_tables(self, archives: DataFrame, job: Enricher, lookups: Lookups, batch: Output) -> int:
-        listings = exports.read_listings(archives)
-        places = exports.unique_places(listings)
-        known = only_matches(self._finished("places", "place_id string"), places, ["place_id"])
-        tables = {"places": places.join(known, "place_id", "anti"), QUARANTINE: exports.rejects(listings)}
-        new = batch.replace_tables(tables)["places"]
-        enriched, processed = materialize_counting(job.enrich(new, lookups).select(*_PUBLISHED))
-        batch.publish(result_tables(enriched))
-        return processed
-
-    def _finished(self, table: str, schema: str) -> DataFrame:
-        records = finished_folders(self.spark, self.folder, "batch-*/archives")
-        return read_parquet(self.spark, schema, *(path.removesuffix("archives") + table for path in records))
+    @property
+    def _batches(self) -> Output:
+        return Output(self.spark, self.folder)
+
+    def _run_batch(self, archives: DataFrame, job: Enricher, size: int, report: Callable[[str], None]) -> int | None:
+        """The number of places that the next batch added, or None if no archive was left."""
+        with scratch_scope(self.spark), self._batches.bundle() as batch:
+            done = batch.read_table("archives", "archive_name string")
+            pending = archives.select("archive_name").join(done, "archive_name", "anti")
+            names = materialize(pending.orderBy("archive_name").limit(size))
+            first, last, count = names.selectExpr("min(archive_name)", "max(archive_name)", "count(*)").first()
+            if not count:
+                return None
+            # The range lets the scan skip other files; the join leaves out finished archives within it.
+            in_range = archives.where(f"archive_name BETWEEN {quote(first)} AND {quote(last)}")
+            added = _add_places(only_matches(in_range, names, ["archive_name"]), job, batch)
+            report(f"Wrote the tables for {first} to {last}")
+            batch.append_tables({"archives": names})
+        report(f"Finished {count} archives")
+        return added
+
+
+def _add_places(archives: DataFrame, job: Enricher, batch: Output) -> int:
+    listings = exports.read_listings(archives)
+    places = exports.unique_places(listings)
+    known = only_matches(batch.read_table("places", "place_id string"), places, ["place_id"])
+    tables = {"places": places.join(known, "place_id", "anti"), QUARANTINE: exports.rejects(listings)}
+    enriched, added = materialize_counting(job.enrich(batch.append_tables(tables)["places"]).select(*_PUBLISHED))
+    batch.append_tables({sheet.name: rows.selectExpr(*sheet.shown) for sheet, rows in result_tables(enriched).items()})
+    return added
 
 
 def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,34 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import listed, quote, text_array
 from placeflow.operators import maps, probes, school_audits, schools
+from placeflow.operators.captures import IndexedLog
 from placeflow.operators.schools import DIRECTORY_COLUMNS, SCHOOL_KEY, SCHOOLS_PER_LOCATION
 from placeflow.plans.sheets import MISSING_DATA_REPORT, SCHOOLS
-from placeflow.session import side_by_side
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output, Sheet
 from placeflow.storage.scratch import materialize, scratch_scope
 from placeflow.storage.versioned import VersionedTable
+from placeflow.stores.captures import CaptureStore
+from placeflow.stores.elements import ElementStore
 
 
 @dataclass
 class SchoolJob:
-    """The steps of the school job, wired to one set of input tables. A ``quota`` of None means all."""
+    """The steps of the school job, wired to one set of input tables. A ``quota`` of None means all.
+
+    Only the answers for the areas of the listed locations are parsed. With a ``store`` they come from there
+    instead of ``tables``, and their elements are kept beside them for later runs.
+    """
 
     tables: Tables
     geocoder_endpoint: str = maps.GEOCODER_ENDPOINT
+    store: CaptureStore | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "SchoolJob":
         return cls(Tables(spark, data_dir))
 
+    def log(self) -> IndexedLog:
+        return self.store.log("map_responses") if self.store else IndexedLog.of(self.tables["map_responses"])
+
     def geocoded(self) -> DataFrame:
-        return maps.geocode(self.tables["locations"], self.tables["map_responses"], self.geocoder_endpoint)
+        return maps.geocode(self.tables["locations"], self.log(), self.geocoder_endpoint)
 
-    def elements(self) -> DataFrame:
-        return maps.elements(maps.area_answers(self.tables["map_responses"]))
+    def elements(self, areas: DataFrame | None = None) -> DataFrame:
+        """The elements of every area, or of each ``area_id`` of ``areas``."""
+        if self.store:
+            kept = ElementStore(Output(self.tables.spark, f"{self.store.output.folder}/elements"))
+            return kept.elements(self.log(), areas)
+        return maps.elements(maps.area_answers(self.log(), areas))
 
     def candidates(self, quota: int | None = None) -> DataFrame:
-        return schools.candidates(self.geocoded(), schools.area_schools(self.elements(), quota))
+        geocoded = materialize(self.geocoded().select("area_id", "location_name", "loc_pos"))
+        return schools.candidates(geocoded, schools.area_schools(self.elements(geocoded), quota))
 
     def directory(self, quota: int | None = None) -> DataFrame:
         return schools.merge_directory(self.tables["curated_schools"], self.candidates(quota))
@@ -46,17 +61,10 @@ class SchoolJob:
     def publish(self, output: Output, quota: int | None = SCHOOLS_PER_LOCATION) -> DataFrame:
         """Publish the directory and the report from one pass over the map; count rows loaded and saved."""
         curated = {SCHOOLS: self.tables["curated_schools"], MISSING_DATA_REPORT: self.tables["curated_report"]}
-        output.protect(curated.values(), curated)
         with scratch_scope(self.tables.spark):
             mapped = materialize(self.candidates(quota))
-            # Both are computed before either is replaced, so bad input leaves the last output alone.
-            directory, report = side_by_side(
-                self.tables.spark,
-                lambda: materialize(schools.merge_directory(curated[SCHOOLS], mapped)),
-                lambda: materialize(
-                    schools.merge_report(curated[MISSING_DATA_REPORT], self.tables["locations"], mapped)
-                ),
-            )
+            directory = schools.merge_directory(curated[SCHOOLS], mapped)
+            report = schools.merge_report(curated[MISSING_DATA_REPORT], self.tables["locations"], mapped)
             output.publish({SCHOOLS: directory, MISSING_DATA_REPORT: report})
         first, second = (_counts(sheet, rows, output.read_as_stored(sheet)) for sheet, rows in curated.items())
         return first.union(second)
@@ -135,7 +143,8 @@ def school_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_location_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a location gave no schools, so that the right request can be repeated."""
     job = SchoolJob.over(spark, data_dir)
-    return school_audits.empty_locations(job.geocoded(), maps.area_answers(job.tables["map_responses"]))
+    geocoded = materialize(job.geocoded())
+    return school_audits.empty_locations(geocoded, maps.area_answers(job.log(), geocoded))
 
 
 def school_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -144,6 +144,61 @@ def _search_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"node": list(reached), "steps": pa.array(steps, pa.int32()), "goal": list(goals)})
 
 
+@keeps_only_result
+def distances_from(edges: DataFrame, starts: DataFrame, locality: str, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
+    """For each ``origin`` of ``starts``, the fewest ``steps`` from its ``node`` to every ``node`` that it reaches.
+
+    An edge whose ``only_for`` is not null is open to that origin alone. As in ``nearest_goals``, paths among
+    edges of one ``locality`` are followed to the end at once while they fit a task.
+    """
+    edges = materialize(edges.selectExpr("source", "target", "only_for", f"xxhash64({locality}) AS locality"))
+    best, improved = starts.selectExpr("origin", "node", "0 AS steps", "true AS improved"), True
+    while improved:
+        news = best.where("improved").selectExpr("node AS source", "origin", "steps")
+        # A walk brings its first edge along, so it gets on even in a block that lacks the others.
+        walks = materialize(spread_join(news, edges, ["source"], "inner").where("coalesce(only_for, origin) = origin"))
+        nearby = spread_join(edges, walks.select("locality").distinct(), ["locality"], "semi")
+        blocks = walks.unionByName(nearby, allowMissingColumns=True).hint("rebalance", "locality")
+        offers = blocks.sortWithinPartitions("locality", "source").mapInArrow(
+            partial(_walk_blocks, block_size), "origin string, node string, steps int"
+        )
+        rivals = best.selectExpr("* EXCEPT (improved)", "false AS improved").unionByName(
+            offers.selectExpr("*", "true AS improved")
+        )
+        best, improved = materialize_counting(
+            first_per_key(rivals, ["origin", "node"], ["steps", "improved"]), "improved"
+        )
+    return best.drop("improved")
+
+
+def _walk_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reached = (arrival for block in _blocks(batches, block_size) for arrival in _walk(block))
+    while some := list(islice(reached, block_size)):
+        origins, nodes, steps = zip(*some)
+        yield pa.record_batch({"origin": list(origins), "node": list(nodes), "steps": pa.array(steps, pa.int32())})
+
+
+def _walk(block: pa.Table) -> Iterator[tuple[str, str, int]]:
+    """Carry each origin's walks on along the block's edges, nearest nodes first."""
+    onward, queues = defaultdict(list), defaultdict(list)
+    columns = (block[name].to_pylist() for name in ("source", "target", "only_for", "origin", "steps"))
+    for source, target, only_for, origin, steps in zip(*columns):
+        if origin is None:
+            onward[source].append((target, only_for))
+        else:
+            heapq.heappush(queues[origin], (steps + 1, target))
+    for origin, queue in queues.items():
+        seen = set()
+        while queue:
+            steps, node = heapq.heappop(queue)
+            if node not in seen:
+                seen.add(node)
+                yield origin, node, steps
+                for target, only_for in onward.get(node, ()):
+                    if only_for in (None, origin):
+                        heapq.heappush(queue, (steps + 1, target))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     pending = None
     for batch in batches:

@@ -25,6 +25,7 @@ from placeflow.sources.folders import list_files, open_file
 from placeflow.sources.records import CHARACTERS_PER_PIECE, Cells, check_file, piece_records, whole_file
 from placeflow.storage.scratch import materialize, materialize_counting
 
+LISTED_SCHEMA = "archive_name string, received_at timestamp, size_bytes bigint, path string"
 KIND_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json"}
 
 _BYTES_PER_BATCH = 8 << 20
@@ -52,12 +53,12 @@ _DIGESTS = pa.schema({"archive_name": pa.string(), "size_bytes": pa.int64(), "di
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One archive per file directly in the folder, whatever its name or size. No file is opened yet."""
+    """One archive per file directly in the folder, whatever its name or size. Nothing is read yet."""
     return as_archives(list_files(spark, folder))
 
 
 def as_archives(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_name AS archive_name", "modified_at AS received_at", "path")
+    return files.selectExpr("file_name AS archive_name", "modified_at AS received_at", "size_bytes", "path")
 
 
 def zip_archives(archives: DataFrame) -> DataFrame:
@@ -65,6 +66,13 @@ def zip_archives(archives: DataFrame) -> DataFrame:
     return archives.where("endswith(archive_name, '.zip')")
 
 
+def fingerprints(archives: DataFrame) -> DataFrame:
+    """A ``fingerprint`` that changes with an archive: a file's size and time, or a cell's digest. None is opened."""
+    of_file = "concat_ws(' ', string(size_bytes), string(unix_micros(received_at)))"
+    fingerprint = "md5(zip_bytes)" if "zip_bytes" in archives.columns else of_file
+    return archives.selectExpr("archive_name", f"{fingerprint} AS fingerprint")
+
+
 def unpack(archives: DataFrame) -> DataFrame:
     """The bytes of the CSV and JSON files at any depth of each archive; nested archives stay closed.
 

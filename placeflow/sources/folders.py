@@ -1,27 +1,30 @@
 """Every file of a folder, once or as files arrive.
 
 Spark's own file sources pass over files that are empty or whose names start with ``_`` or ``.``,
-so a delivery could be lost unseen. Here the folder is only listed, and tasks open the paths.
+so a delivery could be lost unseen. Here a task lists the folder, and other tasks open the paths.
+The driver keeps no names.
 """
 
 import io
-import uuid
+import os
+import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from placeflow.storage.files import arrow_location, qualified
+from placeflow.storage.files import arrow_location, exists, qualified
 
 _LISTING = pa.schema(
     {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64(), "path": pa.string()}
 )
+_FILES_PER_BATCH = 10_000
 
 
 class StorageError(Exception):
@@ -29,19 +32,25 @@ class StorageError(Exception):
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``modified_at``, ``size_bytes`` and ``path`` of each file directly in the folder."""
-    return spark.createDataFrame(_listing(qualified(spark, folder)))
+    """The ``file_name``, ``modified_at``, ``size_bytes`` and ``path`` of each file directly in the folder.
+
+    The folder is listed whenever the result is computed. Store that to use one listing several times.
+    """
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    folder = qualified(spark, folder)
+    return spark.range(0, 1, 1, 1).mapInArrow(
+        lambda seeds: (batch for _ in seeds for batch in _listing(folder)), from_arrow_schema(_LISTING)
+    )
 
 
-def stream_files(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
-    """The rows of ``list_files`` as a stream, each name once however old its file.
+def stream_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that has a batch with all rows of ``list_files`` whenever the folder's names have changed.
 
-    The folder ``ledger`` records what has been seen, and belongs with the query's checkpoint. Files
-    must appear whole, for instance by being renamed.
+    Its reader must tell new files from those it has seen. Files must appear whole, for instance by being renamed.
     """
-    spark.dataSource.register(_Arrivals)
-    options = {"folder": qualified(spark, folder), "ledger": qualified(spark, ledger)}
-    return spark.readStream.load(format=_Arrivals.name(), **options)
+    spark.dataSource.register(_Listings)
+    return spark.readStream.load(format=_Listings.name(), folder=qualified(spark, folder))
 
 
 def open_file(path: str) -> io.BufferedReader:
@@ -49,11 +58,22 @@ def open_file(path: str) -> io.BufferedReader:
     return io.BufferedReader(_StoredFile(path), 1 << 20)
 
 
-def _listing(folder: str) -> pa.Table:
+def _listing(folder: str) -> Iterator[pa.RecordBatch]:
+    rows = ((name, modified_at, size, f"{folder}/{name}") for name, modified_at, size in _files(folder))
+    while some := list(islice(rows, _FILES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_LISTING)
+
+
+def _files(folder: str) -> Iterator[tuple[str, datetime, int]]:
+    """A mounted folder is walked entry by entry. Arrow lists any other in one piece."""
     file_system, root = arrow_location(folder)
-    files = [entry for entry in file_system.get_file_info(FileSelector(root)) if entry.is_file]
-    rows = ((file.base_name, file.mtime, file.size, f"{folder}/{file.base_name}") for file in files)
-    return pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(root) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
+                yield entry.name, datetime.fromtimestamp(entry.stat().st_mtime, UTC), entry.stat().st_size
+    else:
+        entries = file_system.get_file_info(FileSelector(root))
+        yield from ((entry.base_name, entry.mtime, entry.size) for entry in entries if entry.is_file)
 
 
 class _StoredFile(io.RawIOBase):
@@ -84,53 +104,32 @@ class _StoredFile(io.RawIOBase):
         return len(data)
 
 
-class _Arrivals(DataSource):
+class _Listings(DataSource):
     @classmethod
     def name(cls) -> str:
-        return "placeflow_arrivals"
+        return "placeflow_listings"
 
     def schema(self) -> StructType:
         return from_arrow_schema(_LISTING)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _ArrivalReader(self.options["folder"], self.options["ledger"])
+        return _ListingReader(self.options["folder"])
 
 
-class _ArrivalReader(DataSourceStreamReader):
-    """Each look at the folder that finds new files adds a page to the ledger. An offset counts pages."""
+class _ListingReader(DataSourceStreamReader):
+    """An offset is a checksum of the folder's names, which every arrival raises."""
 
-    def __init__(self, folder: str, ledger: str) -> None:
-        self._folder, self._ledger = folder, ledger
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
 
     def initialOffset(self) -> dict:
-        return {"pages": 0}
+        return {"names": 0}
 
     def latestOffset(self) -> dict:
-        files = _listing(self._folder)
-        new = files.filter(pa.array([name not in self._seen for name in files["file_name"].to_pylist()], pa.bool_()))
-        if new.num_rows:
-            file_system, root = arrow_location(self._ledger)
-            pq.write_table(new, draft := f"{root}/{uuid.uuid4().hex}.draft", filesystem=file_system)
-            file_system.move(draft, f"{root}/{self._pages}.parquet")
-            self._seen.update(new["file_name"].to_pylist())
-            self._pages += 1
-        return {"pages": self._pages}
+        return {"names": sum(1 + zlib.crc32(name.encode()) for name, _, _ in _files(self._folder))}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(range(start["pages"], end["pages"]))]
+        return [InputPartition(None)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        file_system, root = arrow_location(self._ledger)
-        for page in partition.value:
-            yield from pq.ParquetFile(f"{root}/{page}.parquet", filesystem=file_system).iter_batches()
-
-    @cached_property
-    def _pages(self) -> int:
-        file_system, root = arrow_location(self._ledger)
-        file_system.create_dir(root)
-        return sum(entry.extension == "parquet" for entry in file_system.get_file_info(FileSelector(root)))
-
-    @cached_property
-    def _seen(self) -> set[str]:
-        pages = self.read(InputPartition(range(self._pages)))
-        return {name for page in pages for name in page["file_name"].to_pylist()}
+        return _listing(self._folder)

@@ -1,31 +1,34 @@
 """Hand-kept sheets, saved as CSV files with whatever columns their keepers left in them."""
 
 import csv
-from functools import reduce
-from urllib.parse import unquote
+import io
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from placeflow.functions.sql import listed, once
-from placeflow.relational.joins import spread_join
-from placeflow.relational.keyed import aggregate, first_per_key
 from placeflow.storage.files import exists, literal_path, matching, read_parquet
-from placeflow.storage.published import CSV_OPTIONS, Output, Sheet
-from placeflow.storage.scratch import materialize
+from placeflow.storage.published import Output, Sheet
+from placeflow.storage.scratch import materialize, materialize_counting
 
 ROW_HEADER = "Row"
 
+_ROWS_PER_BATCH = 10_000
+
 
 def find_sheet(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
-    """Load a sheet from a folder that holds it as ``NAME.csv``, or that a job has published it in."""
-    published = Output(spark, folder)
-    published.settle()
-    path = published.path(sheet.name)
+    """Load a sheet from a folder that holds it as ``NAME.csv`` or ``NAME``, or that a job has published it in."""
+    path = f"{folder}/{sheet.name}"
     if exists(spark, f"{path}.csv"):
         return load_sheet(spark, f"{path}.csv", sheet)
-    if matching(spark, path, "*.parquet"):
-        return published.read(sheet).selectExpr("monotonically_increasing_id() AS row_pos", "*")
-    return load_sheet(spark, path, sheet)
+    paths = Output(spark, folder).folders(sheet.name) or [path]
+    if matching(spark, paths[0], "*.parquet"):
+        rows = sheet.with_columns(read_parquet(spark, sheet.schema, *paths))
+        return rows.selectExpr("monotonically_increasing_id() AS row_pos", "*")
+    return _load(spark, paths, sheet)
 
 
 def load_sheet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
@@ -35,52 +38,44 @@ def load_sheet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     absent columns and empty cells give empty text. ``row_pos`` is the ``Row`` column if there is
     one, and otherwise follows file name and line. An absent sheet is empty; a file that is no
     rectangular table, or has none of the sheet's headers, is an error.
+
+    Spark's CSV reader binds all files to one layout. So each file, of up to 2 GB, is handed to a task,
+    which binds its headers and parses it once however many layouts there are.
     """
-    nothing = read_parquet(
-        spark, listed(["row_pos bigint", *(f"{column} string" for column in sheet.headers.values())])
-    )
-    if not exists(spark, path):
-        return nothing
-    files = _first_lines(spark, path)
-    layouts = aggregate(files, ["value"], "min(file)").collect()
-    parts = (
-        _load_layout(path, files.where(files["value"] == line), _headers(spark, line, example, sheet), sheet)
-        for line, example in layouts
-    )
-    return reduce(DataFrame.unionByName, parts, nothing)
-
-
-def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` with its ``file_number`` in the order of names, and its first line as ``value``."""
-    lines = spark.read.text(literal_path(path)).where("_metadata.file_block_start = 0 AND value != ''")
-    numbered = lines.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value")
-    firsts = first_per_key(numbered, ["file"], ["line"])
-    return materialize(firsts.selectExpr("file", "value", "bigint(row_number() OVER (ORDER BY file)) AS file_number"))
-
-
-def _headers(spark: SparkSession, first_line: str, file: str, sheet: Sheet) -> list[str]:
-    if first_line.count('"') % 2:
-        headers = list(spark.read.options(**CSV_OPTIONS).csv(literal_path(unquote(file)), header=False).first())
-    else:
-        headers = next(csv.reader([first_line]))
-    if sheet.headers.keys().isdisjoint(headers):
-        raise ValueError(f"{file} has none of the headers of {sheet.name}.")
-    return headers
-
-
-def _load_layout(path: str, files: DataFrame, headers: list[str], sheet: Sheet) -> DataFrame:
-    """Spark binds all files of a read to one layout, so the rows of those with another are dropped afterwards."""
-    schema = listed([*(f"cell_{position} string" for position in range(len(headers))), "flaw string"])
-    reader = files.sparkSession.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="flaw", columnPruning="false")
-    # A file with line breaks in its cells is read by one task, whose row ids count up in their low 33 bits.
-    rows = reader.csv(literal_path(path), schema).selectExpr(
-        "*", "_metadata.file_path AS file", f"monotonically_increasing_id() % {2**33} AS line"
-    )
-
-    def cell(header: str) -> str:
-        value = f"coalesce(cell_{headers.index(header)}, '')" if header in headers else "''"
-        return f"IF(flaw IS NULL, {value}, raise_error(concat(file, ' has a row of another width: ', flaw)))"
-
-    row_pos = f"bigint({cell(ROW_HEADER)})" if ROW_HEADER in headers else "shiftleft(file_number, 33) + line"
-    cells = (f"{cell(header)} AS {column}" for header, column in sheet.headers.items())
-    return spread_join(rows, files, ["file"], "inner").selectExpr(once(f"{row_pos} AS row_pos", *cells))
+    return _load(spark, [path], sheet)
+
+
+def _load(spark: SparkSession, paths: Sequence[str], sheet: Sheet) -> DataFrame:
+    columns = list(sheet.headers.values())
+    places = {"file": pa.string(), "line": pa.int64(), "row_pos": pa.int64()}
+    schema = pa.schema(places | dict.fromkeys(columns, pa.string()))
+    if not exists(spark, paths[0]):
+        return read_parquet(spark, from_arrow_schema(schema)).select("row_pos", *columns)
+    files = spark.read.text(list(map(literal_path, paths)), wholetext=True)
+    contents = files.selectExpr("_metadata.file_path AS file", "binary(value) AS content")
+    parsed = contents.mapInArrow(partial(_parse_files, list(sheet.headers), schema), from_arrow_schema(schema))
+    rows, unnumbered = materialize_counting(parsed, "row_pos IS NULL")
+    if not unnumbered:
+        return rows.select("row_pos", *columns)
+    in_order = rows.orderBy("file", "line")
+    return materialize(in_order.selectExpr("coalesce(row_pos, monotonically_increasing_id()) AS row_pos", *columns))
+
+
+def _parse_files(wanted: list[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    rows = (row for batch in batches for file in batch.to_pylist() for row in _rows(wanted, **file))
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+def _rows(wanted: list[str], file: str, content: bytes) -> Iterator[tuple]:
+    records = filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", "replace", newline="")))
+    headers = next(records, wanted)
+    if set(wanted).isdisjoint(headers):
+        raise ValueError(f"{file} has none of the headers {wanted}.")
+    numbering, *places = (headers.index(header) if header in headers else None for header in (ROW_HEADER, *wanted))
+    for line, cells in enumerate(records):
+        if len(cells) != len(headers):
+            raise ValueError(f"{file} has a row of another width: {cells}")
+        row_pos = None if numbering is None else int(cells[numbering])
+        yield file, line, row_pos, *("" if place is None else cells[place] for place in places)

@@ -33,6 +33,7 @@ SCHEMAS = {
         f"rule_pos bigint, needle string, menu {MENU_TYPE}, ubereats string, doordash string, grubhub string"
     ),
 }
+CAPTURE_LOGS = ("map_responses", "search_pages", "site_pages", "link_probes")
 # The hand-kept tables. A run without one treats it as empty; an unreadable one is still an error.
 OPTIONAL = frozenset({"curated_schools", "curated_report", "name_overrides"})
 

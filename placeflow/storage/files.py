@@ -1,6 +1,7 @@
 """Files and folders on whichever file system Spark itself uses for a path."""
 
 import re
+import uuid
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -51,11 +52,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString().rstrip("/")
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder to a path that is not taken."""
-    (file_system, old), (_, new) = locate(spark, source), locate(spark, destination)
-    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
-        raise OSError(f"Could not move {source} to {destination}.")
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all, at a path that is not taken."""
+    (file_system, draft), (_, target) = locate(spark, f"{path}.{uuid.uuid4().hex}.draft"), locate(spark, path)
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"Could not create {path}; another writer may have come first.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, target = locate(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def arrow_location(path: str) -> tuple[FileSystem, str]:

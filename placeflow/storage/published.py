@@ -1,18 +1,20 @@
-"""Published tables: one folder per table, with the headers that its readers expect."""
+"""Published tables, with the headers that their readers expect, committed together by one manifest."""
 
+import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placeflow.session import side_by_side
-from placeflow.storage.files import exists, literal_path, locate, matching, move, qualified, read_parquet, write_parquet
+from placeflow.storage.clustered import default_buckets, read_clustered, write_clustered
+from placeflow.storage.files import create_text, literal_path, locate, matching, read_parquet, read_text
 from placeflow.storage.scratch import new_folder
 
 # RFC 4180 quoting, with line breaks and outer white space kept inside cells.
@@ -37,79 +39,106 @@ class Sheet:
     def schema(self) -> str:
         return ", ".join(f"`{header}` string" for header in self.headers)
 
-    def with_headers(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"{column} AS `{header}`" for header, column in self.headers.items()))
+    @property
+    def shown(self) -> list[str]:
+        """The select items that put the columns under their headers."""
+        return [f"{column} AS `{header}`" for header, column in self.headers.items()]
 
     def with_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"coalesce(`{header}`, '') AS {column}" for header, column in self.headers.items()))
 
 
+class KeyBuckets(NamedTuple):
+    """Some ``numbers`` of the ``total`` buckets into which a table is parted by a hash of its ``key``."""
+
+    key: str
+    total: int
+    numbers: Sequence[int] = ()
+
+    @property
+    def column(self) -> str:
+        return f"int(pmod(xxhash64({self.key}), {self.total})) AS bucket"
+
+    def touched_by(self, rows: DataFrame) -> "KeyBuckets":
+        """The buckets in which the keys of the rows lie."""
+        return self._replace(numbers=sorted(row.bucket for row in rows.selectExpr(self.column).distinct().collect()))
+
+
+class Layout(NamedTuple):
+    """What a manifest says of a table: the folder of each part, and the number of buckets if it has any."""
+
+    parts: Mapping[str, str]
+    buckets: int = 0
+
+
 @dataclass(frozen=True)
 class Output:
     """A folder of published tables.
 
-    Nothing is overwritten in place. A run writes its tables below ``_runs``, and they are moved into
-    the folder once all are whole. The tables that they replace are kept there, under ``replaced``,
-    for the owner's retention policy to expire. There is one writer at a time.
+    A run writes its tables into a folder of its own below ``runs``, where they stay. It commits by
+    writing the next file in ``manifests``, which names the current folders of every table. So a stop
+    at any point leaves one whole set of tables, no data is moved or overwritten, and a run can replace
+    or add single parts of a table. Of two runs that overlap, the one that ends later fails.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
-    is_draft: bool = False
+    _run: str | None = None
+    _drafted: dict[str, Layout] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None, file_format: str = "parquet") -> "Output":
         """The given folder or, without one, a new folder in shared storage."""
         return cls(spark, folder or new_folder(spark, "output"), file_format)
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def protect(self, inputs: Iterable[DataFrame], sheets: Iterable[Sheet]) -> None:
-        """Refuse to go on if publishing the sheets would overwrite a file of the inputs."""
-        targets = tuple(qualified(self.spark, self.path(sheet.name)) + "/" for sheet in sheets)
-        for file in (unquote(file) for rows in inputs for file in rows.inputFiles()):
-            if file.replace(":///", ":/", 1).startswith(targets):
-                raise ValueError(f"Publishing in {self.folder} would overwrite the input {file}.")
-
     @contextmanager
     def bundle(self) -> Iterator["Output"]:
-        """Give a draft to write to. Its tables replace the published ones at the end, or none if the block fails.
-
-        One rename commits the draft. A switch that is cut short after that is finished by the next
-        read or write, so neither meets tables of different runs.
-        """
-        if self.is_draft:
+        """Give a draft, which reads its own writes. They are all committed at the end, or none if the block fails."""
+        if self._run:
             yield self
             return
-        self.settle()
-        run = self.path(f"_runs/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
-        file_system, draft = locate(self.spark, f"{run}/draft")
+        version, tables = self._latest_manifest()
+        run = f"runs/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        draft = replace(self, _run=run, _drafted=dict(tables))
         try:
-            yield replace(self, folder=f"{run}/draft", is_draft=True)
-            move(self.spark, f"{run}/draft", f"{run}/ready")
-        finally:
-            file_system.delete(draft, True)
-        self.settle()
-
-    def settle(self) -> None:
-        """Move the tables of a committed run into their places."""
-        for table in matching(self.spark, self.folder, "_runs/*/ready/*"):
-            run, _, name = table.rsplit("/", 2)
-            if exists(self.spark, self.path(name)):
-                move(self.spark, self.path(name), f"{run}/replaced/{name}")
-            move(self.spark, table, self.path(name))
-
-    def publish(self, tables: Mapping[Sheet, DataFrame]) -> None:
-        """Replace the given sheets together. Any failed write raises, and leaves all as they were."""
-
-        def write(draft: Output, sheet: Sheet) -> None:
-            writer = sheet.with_headers(tables[sheet]).write
-            writer.save(draft.path(sheet.name), self.file_format, **FORMATS[self.file_format])
+            yield draft
+        except BaseException:
+            file_system, own_folder = locate(self.spark, f"{self.folder}/{run}")
+            file_system.delete(own_folder, True)
+            raise
+        if draft._drafted != tables:
+            manifest = json.dumps({name: layout._asdict() for name, layout in sorted(draft._drafted.items())}, indent=1)
+            create_text(self.spark, f"{self.folder}/manifests/{version + 1:010d}.json", manifest)
+
+    def tables(self) -> Mapping[str, Layout]:
+        """The current tables by name."""
+        return self._drafted if self._run else self._latest_manifest()[1]
+
+    def layout(self, name: str) -> Layout:
+        return self.tables().get(name, Layout({}))
+
+    def folders(self, name: str, buckets: KeyBuckets | None = None) -> list[str]:
+        """Where a table lies now, or some of its buckets."""
+        parts = self.layout(name).parts
+        wanted = parts if buckets is None else map(str, buckets.numbers)
+        return [f"{self.folder}/{parts[part]}" for part in wanted if part in parts]
+
+    def path(self, name: str) -> str:
+        """The folder of a table that was written in one piece."""
+        (folder,) = self.folders(name)
+        return folder
+
+    def superseded(self) -> list[str]:
+        """The runs of which no current table has a part, for the owner's retention policy to expire."""
+        in_use = {folder.split("/")[1] for layout in self.tables().values() for folder in layout.parts.values()}
+        return [run for run in matching(self.spark, self.folder, "runs/*") if run.rpartition("/")[2] not in in_use]
 
+    def publish(self, tables: Mapping[Sheet, DataFrame], buckets: KeyBuckets | None = None) -> None:
+        """Replace the sheets together, or those of their ``buckets``. A failed write leaves all as they were."""
         with self.bundle() as draft:
-            side_by_side(self.spark, *(partial(write, draft, sheet) for sheet in tables))
+            write = partial(draft._write, self.file_format, buckets)
+            side_by_side(self.spark, *(partial(write, sheet.name, rows, sheet.shown) for sheet, rows in tables.items()))
 
     def read(self, sheet: Sheet) -> DataFrame:
         """A published sheet under its column names."""
@@ -117,27 +146,94 @@ class Output:
 
     def read_as_stored(self, sheet: Sheet, schema: str | None = None) -> DataFrame:
         """A published sheet under the headers found in its files."""
-        self.settle()
-        path = literal_path(self.path(sheet.name))
-        schema = schema or self.spark.read.load(path, self.file_format, header=True).schema
-        return self.spark.read.load(path, self.file_format, schema, **FORMATS[self.file_format])
+        paths = list(map(literal_path, self.folders(sheet.name)))
+        if not paths:
+            return read_parquet(self.spark, sheet.schema)
+        schema = schema or self.spark.read.load(paths, self.file_format, header=True).schema
+        return self.spark.read.load(paths, self.file_format, schema, **FORMATS[self.file_format])
 
     def replace_sheet(self, sheet: Sheet, rows: DataFrame) -> DataFrame:
         """Publish one sheet and return what was written."""
-        self.publish({sheet: rows})
-        return self.read(sheet).selectExpr(*(column for column in rows.columns if column in sheet.headers.values()))
+        with self.bundle() as draft:
+            draft.publish({sheet: rows})
+            return draft.read(sheet).select(*(column for column in rows.columns if column in sheet.headers.values()))
 
-    def read_table(self, name: str, schema: str | StructType) -> DataFrame:
-        """A working table, which is empty if it was never written."""
-        self.settle()
-        return read_parquet(self.spark, schema, *[self.path(name)] * exists(self.spark, self.path(name)))
+    def read_table(self, name: str, schema: str | StructType, buckets: KeyBuckets | None = None) -> DataFrame:
+        """A working table or some of its buckets. It is empty if it was never written."""
+        return read_parquet(self.spark, schema, *self.folders(name, buckets))
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a typed working table, always as Parquet, and return what was written."""
-        return self.replace_tables({name: rows})[name]
+    def replace_table(self, name: str, rows: DataFrame, buckets: KeyBuckets | None = None) -> DataFrame:
+        """Replace a typed working table or those of its ``buckets``, always as Parquet; return what was written."""
+        return self.replace_tables({name: rows}, buckets)[name]
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_tables(
+        self, tables: Mapping[str, DataFrame], buckets: KeyBuckets | None = None
+    ) -> dict[str, DataFrame]:
         """``replace_table`` for several names together."""
         with self.bundle() as draft:
-            side_by_side(self.spark, *(partial(write_parquet, rows, draft.path(name)) for name, rows in tables.items()))
-        return {name: read_parquet(self.spark, rows.schema, self.path(name)) for name, rows in tables.items()}
+            write = partial(draft._write, "parquet", buckets)
+            side_by_side(self.spark, *(partial(write, name, rows, ["*"]) for name, rows in tables.items()))
+            return {name: draft.read_table(name, rows.schema, buckets) for name, rows in tables.items()}
+
+    def append_tables(self, tables: Mapping[str, DataFrame], part: str | None = None) -> dict[str, DataFrame]:
+        """Add a part to each of some working tables, and return what was written. Nothing stored is read."""
+        with self.bundle() as draft:
+            folders = {name: draft.new_part(name, part) for name in tables}
+            side_by_side(self.spark, *(partial(rows.write.parquet, folders[name]) for name, rows in tables.items()))
+        return {name: read_parquet(self.spark, rows.schema, folders[name]) for name, rows in tables.items()}
+
+    def append_clustered(self, name: str, rows: DataFrame, key: str) -> None:
+        """Add a part to a working table that is joined and grouped by ``key`` without being shuffled."""
+        with self.bundle() as draft:
+            buckets = draft.layout(name).buckets or default_buckets(self.spark)
+            write_clustered(rows, draft.new_part(name, buckets=buckets), key, buckets)
+
+    def read_clustered(self, name: str, schema: str, key: str) -> DataFrame:
+        """All that ``append_clustered`` has added to a table."""
+        parts, buckets = self.layout(name)
+        return read_clustered(self.spark, schema, self.folder, list(parts.values()), key, buckets)
+
+    def new_part(self, name: str, part: str | None = None, buckets: int = 0) -> str:
+        """Enter a further part of a table in this draft, and return the folder that the caller must write."""
+        parts = self.layout(name).parts
+        self._enter(name, Layout({**parts, part or str(len(parts)): f"{self._run}/{name}"}, buckets))
+        return f"{self.folder}/{self._run}/{name}"
+
+    def clear(self, *names: str, buckets: int = 0) -> None:
+        """Make tables empty in this draft. Their files stay, so what was read from them can still be computed."""
+        for name in names:
+            self._enter(name, Layout({}, buckets))
+
+    def _enter(self, name: str, layout: Layout) -> None:
+        if not self._run:
+            raise ValueError("Only the draft of a bundle can be changed part by part.")
+        self._drafted[name] = layout
+
+    def _write(
+        self, file_format: str, buckets: KeyBuckets | None, name: str, rows: DataFrame, columns: Sequence[str]
+    ) -> None:
+        if buckets is None:
+            self.clear(name)
+            rows.selectExpr(*columns).write.save(self.new_part(name), file_format, **FORMATS[file_format])
+            return
+        parts, total = self.layout(name)
+        if parts and total != buckets.total:
+            raise ValueError(f"{name} has {total} buckets, not {buckets.total}.")
+        folder, numbers = f"{self.folder}/{self._run}/{name}", set(map(str, buckets.numbers))
+        if numbers:
+            parted = rows.selectExpr(*columns, buckets.column).hint("rebalance", "bucket")
+            parted.write.save(folder, file_format, partitionBy="bucket", **FORMATS[file_format])
+        written = {path.rpartition("=")[2] for path in matching(self.spark, folder, "bucket=*")}
+        if written - numbers:
+            raise ValueError(f"Some rows of {name} lie outside the buckets that they are to replace.")
+        kept = {part: path for part, path in parts.items() if part not in numbers}
+        new = {part: f"{self._run}/{name}/bucket={part}" for part in sorted(written)}
+        self._enter(name, Layout(kept | new, buckets.total))
+
+    def _latest_manifest(self) -> tuple[int, dict[str, Layout]]:
+        manifests = matching(self.spark, self.folder, "manifests/*.json")
+        if not manifests:
+            return 0, {}
+        tables = json.loads(read_text(self.spark, manifests[-1]))
+        version = int(manifests[-1].rpartition("/")[2].removesuffix(".json"))
+        return version, {name: Layout(**layout) for name, layout in tables.items()}

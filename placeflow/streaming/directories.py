@@ -4,12 +4,14 @@ An archive or page is parsed once, in the batch that brings it, and only what wa
 kept. A batch then writes the rows that it affects, never the whole table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.prices import may_show_price
 from placeflow.functions.sql import listed
 from placeflow.operators import exports, maps, overrides, probes, schools, search
-from placeflow.operators.captures import current_pages, latest
+from placeflow.operators.captures import IndexedLog, current_pages, latest
 from placeflow.operators.links import PUBLISHED_LINKS, PUBLISHED_PLATFORMS
 from placeflow.operators.menu_items import MenuRules, menu_rows, with_menu
 from placeflow.operators.schools import DIRECTORY_COLUMNS, SCHOOL_KEY
@@ -18,6 +20,7 @@ from placeflow.plans.schools import SchoolJob
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate, first_per_key
 from placeflow.session import side_by_side
+from placeflow.sources.archives import LISTED_SCHEMA
 from placeflow.sources.tables import MENU_TYPE
 from placeflow.storage.scratch import materialize
 from placeflow.streaming.inputs import archive_stream
@@ -35,19 +38,22 @@ class PlacesFromArchives(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.seen = self.table("archives", LISTED_SCHEMA)
         self.places = self.table("places", exports.PLACES_SCHEMA, exports.first_by_source)
         self.quarantine = self.table("quarantine", exports.REJECTS_SCHEMA)
 
     def arrivals(self, inbox: str) -> DataFrame:
-        """The stream of the archives in a folder, with its ledger beside this job's checkpoint."""
-        return archive_stream(self.spark, inbox, f"{self.folder}/ledger")
+        """The stream of the archives in a folder. Each name is read once, however old its file."""
+        return archive_stream(self.spark, inbox)
 
     def settings(self) -> dict[str, str]:
         # Otherwise catching up after a crash would only repeat the unfinished batch.
         return {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        listings = exports.read_listings(batch)
+        # Which archives are new is settled first, since a repeated batch may list more files than it did before.
+        new = self.seen.commit(batch_id, batch.join(self.seen.read(), "archive_name", "anti"))
+        listings = exports.read_listings(new)
         side_by_side(
             self.spark,
             lambda: self.quarantine.commit(batch_id, exports.rejects(listings)),
@@ -71,7 +77,7 @@ class PageMenus(StreamJob):
         self.menus = self.table("menus", f"url string, {_CAPTURED}, menu {MENU_TYPE}", latest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.menus.commit(batch_id, with_menu(current_pages(batch, may_show_price("body")), self.rules))
+        self.menus.commit(batch_id, current_pages(batch, partial(with_menu, rules=self.rules), may_show_price("body")))
 
     def read(self) -> DataFrame:
         return menu_rows(self.menus.read(), "url", "capture_id")
@@ -92,10 +98,11 @@ class SchoolDirectory(StreamJob):
         self.directory = self.upserted_table("directory", _texts(*DIRECTORY_COLUMNS, "origin"), SCHOOL_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        log = IndexedLog.of(batch)
         geocodes, areas = side_by_side(
             self.spark,
-            lambda: self.geocodes.commit(batch_id, self.requests.join(maps.geocoder_answers(batch), "url")),
-            lambda: self._commit_areas(batch, batch_id),
+            lambda: self.geocodes.commit(batch_id, self.requests.join(maps.geocoder_answers(log), "url")),
+            lambda: self._commit_areas(log, batch_id),
         )
         keys = self._keys_touched(geocodes, areas)
         if batch_id == 0:
@@ -117,10 +124,10 @@ class SchoolDirectory(StreamJob):
             return first_per_key(self.curated, SCHOOL_KEY, ["row_pos"]).select(*DIRECTORY_COLUMNS)
         return self.directory.read().where("origin IS NOT NULL").select(*DIRECTORY_COLUMNS)
 
-    def _commit_areas(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _commit_areas(self, log: IndexedLog, batch_id: int) -> DataFrame:
         """The schools go first, so that a snapshot of them still holds those that this batch replaces."""
-        self.schools.commit(batch_id, schools.area_schools(maps.elements(maps.area_answers(batch))))
-        return self.areas.commit(batch_id, latest(maps.area_captures(batch).drop("body"), ["area_id"]))
+        self.schools.commit(batch_id, schools.area_schools(maps.elements(maps.area_answers(log))))
+        return self.areas.commit(batch_id, maps.latest_area_entries(log))
 
     def _of_latest_captures(self, rows: DataFrame) -> DataFrame:
         return spread_join(rows, self.areas.read().select("capture_id"), ["capture_id"], "semi")

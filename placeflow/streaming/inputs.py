@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.sources.archives import as_archives
-from placeflow.sources.folders import stream_files
+from placeflow.sources.folders import stream_listings
 from placeflow.sources.tables import SCHEMAS
 
 
@@ -14,6 +14,6 @@ def capture_stream(spark: SparkSession, folder: str, log_name: str, files_per_ba
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def archive_stream(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
-    """One archive per file, as they arrive in the folder. Those seen so far are recorded in ``ledger``."""
-    return as_archives(stream_files(spark, folder, ledger))
+def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One archive per file of the folder, all of them again whenever files have arrived."""
+    return as_archives(stream_listings(spark, folder))

@@ -144,6 +144,26 @@ class PlainPlaces(PlainTables):
     def places_ingest(self):
         return firsts([place for place in self.exported if all(place[:2])], lambda place: place[0])
 
+    def export_column_repair(self):
+        known = [{getattr(place, name) for place in self.feed} for name in PLACE_FIELDS]
+        listings, ingested = [], {place[0]: place[:6] for place in self.places_ingest()}
+        for m in (m for m in self.members if m.headers is not None):
+            claims = {}
+            for at in range(len(m.headers)):
+                values = {tidy(cells[at]) for cells in m.records} - {""}
+                scores = [len(values & of_role) for of_role in known]
+                if max(scores) > len(values) / 2:
+                    claims[at] = max(scores), at, scores.index(max(scores))
+            positions = [None if at in claims else at for at in m.positions]
+            for _, at, role in sorted(claims.values()):
+                positions[role] = at
+            for number, cells in enumerate(m.records):
+                listings.append((*("" if at is None else tidy(cells[at]) for at in positions), m.archive, m.name, number))
+        return [
+            (*place, {None: "recovered", place[:6]: "unchanged"}.get(ingested.get(place[0]), "corrected"))
+            for place in firsts([place for place in listings if all(place[:2])], lambda place: place[0])
+        ]
+
     def ingest_reconciliation(self):
         read = Counter(place[6] for place in self.exported)
         invalid = Counter(place[6] for place in self.exported if not all(place[:2]))

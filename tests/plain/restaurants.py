@@ -125,6 +125,22 @@ class Plain(PlainPlaces, PlainPages):
     def restaurant_links(self):
         return [(p.place_id, p.shop_name, *p.links[:2]) for p in self.enriched if any(p.links[:2])]
 
+    def site_menu_assembly(self):
+        moved = {url: end for url, outcome, end, _ in self.page_refresh_chains() if outcome == "resolved"}
+        clicks = grouped([link for link in self.page_link_resolve() if link[4] == "good"], lambda link: link[0])
+        homes = {p.home_url for p in self.enriched}
+        for p in (p for p in self.enriched if p.home_url and not p.rule):
+            start = moved.get(p.home_url, p.home_url)
+            visited = [(0, start)] if start in self.pages else []
+            for depth, url in visited:
+                onward = {link[1] for link in clicks[url] if link[1] == p.home_url or link[1] not in homes}
+                onward -= {seen for _, seen in visited}
+                visited += [(depth + 1, target) for target in onward if host_of(target) == host_of(start)]
+            items = [(url, *item[:4], depth) for depth, url in sorted(visited) for item in self.pages[url].items]
+            published = {(name.lower(), price) for name, _, price in p.menu}
+            for dish, (item, *_) in grouped(items, lambda item: (item[2].lower(), item[4])).items():
+                yield p.place_id, *item, dish not in published
+
     def restaurant_menus(self):
         return [(p.place_id, at, p.shop_name, *item) for p in self.enriched for at, item in enumerate(p.menu)]
 

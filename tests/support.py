@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import zipfile
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -50,6 +51,15 @@ def assert_same_rows(result, expected):
     assert (len(surplus), len(missing)) == (0, 0), f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
+def plan_nodes(rows, pattern):
+    """The operators of a DataFrame's physical plan, as it is before it runs, whose names match the pattern."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    return [node for node in nodes if re.fullmatch(pattern, node.nodeName())]
+
+
 def run_sql(statement, folder):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

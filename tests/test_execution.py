@@ -33,10 +33,10 @@ def explain(spark, sample_dir, capsys):
 
 
 def test_the_school_job_stays_in_the_jvm_and_parses_each_answer_once(explain):
-    plan = explain(schools.school_candidates)
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+    geocoding, plan = explain(schools.geocode_first_match), explain(schools.school_candidates)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", geocoding + plan)
     assert "EqualTo(http_method,POST)" in plan
-    assert plan.count('{"content":[') == 2
+    assert geocoding.count('{"content":[') == plan.count('{"content":[') == 1
 
 
 @pytest.mark.parametrize("plan", [links.search_response_lookup, pages.host_fetch_health])

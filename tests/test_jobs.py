@@ -1,5 +1,6 @@
 """The two jobs from end to end: their entry points, their outputs, and running them again."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,10 @@ from placeflow.plans.enricher import Enricher
 from placeflow.plans.menus import restaurant_menus
 from placeflow.plans.pages import page_link_resolve
 from placeflow.plans.places import ingest_archives
-from placeflow.plans.restaurants import ResumableRun, published_places
+from placeflow.plans.restaurants import RESULT_SHEETS, ResumableRun, published_places
 from placeflow.plans.schools import SchoolJob, school_report_retire, school_run_publish
 from placeflow.plans.sql import statement
+from placeflow.sources import markup
 from placeflow.sources.archives import read_archive_folder
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
@@ -79,7 +81,7 @@ def test_manifest_command_takes_stock_of_every_file(spark, odd_dir, tmp_path, ca
         (tmp_path / name).write_bytes(content)
     cli.main(["manifest", "--archives", str(tmp_path), "--output", f"{tmp_path}/out"])
     assert "1 files empty" in capsys.readouterr().out
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/manifest"), plain(odd_dir).manifest())
+    assert_same_rows(spark.read.parquet(Output(spark, f"{tmp_path}/out").path("manifest")), plain(odd_dir).manifest())
 
 
 def test_a_page_of_unclosed_anchors_stops_nothing(spark, tmp_path):
@@ -106,9 +108,9 @@ def test_refresh_redoes_only_affected_places_and_survives_a_stop(spark, tmp_path
     output, redone = Output(spark, str(tmp_path / "out")), []
 
     class Watched(Enricher):
-        def enrich(self, rows, lookups=None):
+        def enrich(self, rows):
             redone.append("".join(sorted(row.place_id for row in rows.collect())))
-            return super().enrich(rows, lookups)
+            return super().enrich(rows)
 
     def run(folder):
         job = Watched.over(spark, folder)
@@ -117,8 +119,8 @@ def test_refresh_redoes_only_affected_places_and_survives_a_stop(spark, tmp_path
     def assert_published(folder):
         assert_same_rows(published_places(output.read).drop("link_rows"), plain(folder).restaurant_enrichment_run())
 
-    def stop(draft, tables):
-        draft.publish(tables)
+    def stop(draft, tables, buckets):
+        draft.publish(tables, buckets)
         raise InterruptedError
 
     run(before)
@@ -129,7 +131,47 @@ def test_refresh_redoes_only_affected_places_and_survives_a_stop(spark, tmp_path
     assert_same_rows(run(after), plain(after).changes_since(plain(before)))
     assert run(after) == []
     assert_published(after)
-    assert redone == ["abcdeh", "bcdfh", "bcdfh", ""]
+    assert redone == ["abcdeh", "bcdfh", "bcdfh"]
+
+
+def test_one_changed_place_rewrites_one_bucket_and_unchanged_archives_stay_closed(spark, tmp_path):
+    def refreshed():
+        changes = refresh.refresh_restaurant_job(read_archive_folder(spark, str(inbox)), job, output, buckets=4)
+        return rows_of(changes.select("place_id", "change_kind")), {name: {*output.folders(name)} for name in names}
+
+    inbox, output = tmp_path / "inbox", Output(spark, str(tmp_path / "out"), "csv")
+    names = ["places", "enriched_places", *(sheet.name for sheet in RESULT_SHEETS)]
+    rules = [{"rule_pos": 0, "needle": "ruled", "menu": [{"name": "Tea"}], "ubereats": UBER}]
+    job = Enricher.over(spark, write_tables(tmp_path / "data", name_overrides=rules))
+    inbox.mkdir()
+    others = "".join(f"{number},{'Ruled' if number % 2 else 'Plain'}\n" for number in range(60))
+    (inbox / "many.zip").write_bytes(zipped({"x.csv": "place_id,name\n" + others}))
+    (inbox / "one.zip").write_bytes(zipped({"x.csv": "place_id,name\none,Plain\n"}))
+    _, before = refreshed()
+
+    # The damage is made up for the test: it would lose sixty places if the archive were opened again.
+    status = (inbox / "many.zip").stat()
+    (inbox / "many.zip").write_bytes(bytes(status.st_size))
+    os.utime(inbox / "many.zip", ns=(status.st_atime_ns, status.st_mtime_ns))
+    (inbox / "one.zip").write_bytes(zipped({"x.csv": "place_id,name\none,Ruled now\n"}))
+    changes, after = refreshed()
+    assert changes == [("one", "changed")]
+    assert {(len(after[name]), len(after[name] - before[name])) for name in names} == {(4, 1)}
+    assert [output.read(sheet).count() for sheet in RESULT_SHEETS] == [31, 31, 2 * 30, 31, 31]
+
+
+def test_a_batch_reads_only_the_pages_of_its_places(spark, tmp_path, monkeypatch):
+    def guarded(rows, parse):
+        checked = "IF(contains(body, 'unneeded'), raise_error('parsed in vain'), body) AS body"
+        return replace_body(rows.selectExpr("* EXCEPT (body)", checked), parse)
+
+    replace_body = markup._replace_body
+    monkeypatch.setattr(markup, "_replace_body", guarded)
+    pages = [capture(1, "http://a.example", dishes(("Tea", 2))), capture(2, "http://b.example", "unneeded $1")]
+    archives = [{"archive_name": "a.zip", "zip_bytes": zipped({"x.csv": "place_id,name,website\na,Shop,a.example\n"})}]
+    job = Enricher.over(spark, write_tables(tmp_path / "data", site_pages=pages, place_archives=archives))
+    run = ResumableRun(spark, str(tmp_path / "batches"))
+    assert run.run(job.tables["place_archives"], job, 1) == run.read(sheets.MENU_DATA).count() == 1
 
 
 def test_a_stopped_run_resumes_without_losing_or_doubling(spark, odd_dir, tmp_path):
@@ -158,8 +200,7 @@ def test_compacted_pages_stand_in_for_their_log(spark, odd_dir, tmp_path):
     without_pages, output = write_odd_rows(tmp_path / "data"), Output(spark, str(tmp_path / "out"))
     write_table(f"{without_pages}/site_pages.parquet", "site_pages", [])
     cli.main(["compact", "--data", odd_dir, "--output", output.folder])
-    pages = output.path("current_pages")
-    cli.main(["restaurants", "--data", without_pages, "--pages", pages, "--output", output.folder])
+    cli.main(["restaurants", "--data", without_pages, "--pages", output.folder, "--output", output.folder])
     assert_same_rows(published_places(output.read).drop("link_rows"), plain(odd_dir).restaurant_enrichment_run())
 
 
@@ -212,8 +253,10 @@ def test_an_unreadable_curated_table_leaves_the_last_output(spark, tmp_path):
 
 
 def test_publishing_never_overwrites_the_curated_input(spark, tmp_path):
-    with pytest.raises(ValueError, match="would overwrite"):
-        school_run_publish(spark, write_odd_rows(tmp_path / "Missing Data Report"), str(tmp_path))
+    data_dir = Path(write_odd_rows(tmp_path / "Missing Data Report"))
+    before = {file: file.read_bytes() for file in data_dir.iterdir()}
+    school_run_publish(spark, str(data_dir), str(tmp_path))
+    assert {file: file.read_bytes() for file in data_dir.iterdir()} == before
 
 
 def test_refresh_adds_schools_and_changes_none(spark, odd_dir, tmp_path):
@@ -229,5 +272,5 @@ def test_refresh_adds_schools_and_changes_none(spark, odd_dir, tmp_path):
 
 def test_resolved_entries_leave_the_stored_copy_of_the_report(spark, odd_dir, tmp_path):
     school_report_retire(spark, odd_dir, str(tmp_path))
-    remaining = spark.read.parquet(str(tmp_path / "remaining_report"))
+    remaining = spark.read.parquet(Output(spark, str(tmp_path)).path("remaining_report"))
     assert sorted(row.row_pos for row in remaining.collect()) == [0, 3, 4, 5, 6, 7, 8]

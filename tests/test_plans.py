@@ -45,6 +45,7 @@ WORKED_OUT_PLAINLY = [
     places.json_member_scan,
     places.header_role_mapping,
     places.ingest_reconciliation,
+    places.export_column_repair,
     places.places_upsert,
     places.place_near_duplicates,
     places.place_entity_clusters,
@@ -64,6 +65,7 @@ WORKED_OUT_PLAINLY = [
     menus.page_menus,
     menus.menu_page_select,
     menus.restaurant_menus,
+    menus.site_menu_assembly,
     menus.restaurant_menus_as_of,
     menus.menu_price_history,
     menus.menu_price_outliers,

@@ -8,12 +8,13 @@ import pytest
 
 from placeflow.plans.sheets import MISSING_DATA_REPORT as REPORT
 from placeflow.relational.keyed import last_per_key
+from placeflow.sources.folders import list_files
 from placeflow.sources.sheets import load_sheet
-from placeflow.storage.files import move
-from placeflow.storage.published import Output
+from placeflow.storage import scratch
+from placeflow.storage.published import KeyBuckets, Output
 from placeflow.storage.scratch import keeps_only_result, materialize, scratch_scope
 from placeflow.storage.versioned import VersionedTable
-from tests.support import SPARK_ERRORS, assert_same_rows, rows_of
+from tests.support import SPARK_ERRORS, assert_same_rows, plan_nodes, rows_of
 
 REPORT_SCHEMA = "location_name string, school_name string, missing_fields string, reason string"
 AWKWARD_CELLS = [(' a "b", c ', "line\nbreak", "N/A", "é\\"), ("", "", "", ""), ("#x", '""', "a\r\nb", "\t")]
@@ -45,18 +46,64 @@ def test_a_failed_write_leaves_the_earlier_bundle_whole(spark, tmp_path):
     assert [spark.read.parquet(output.path(name)).count() for name in ("first", "second")] == [1, 1]
 
 
-def test_a_switch_that_is_cut_short_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
-    def move_until_second(session, source, destination):
-        if source.endswith("ready/second"):
-            raise InterruptedError
-        move(session, source, destination)
+def test_a_stop_while_committing_leaves_one_whole_set_and_no_data_is_moved(spark, tmp_path, monkeypatch):
+    def stop_midway(_, path, text):
+        Path(f"{path}.stopped.draft").write_text(text[:20])
+        raise InterruptedError
+
+    def counts():
+        return [output.read_table(name, "id bigint").count() for name in ("first", "second", "other")]
 
     output = Output(spark, str(tmp_path))
-    output.replace_tables({"first": spark.range(1), "second": spark.range(1)})
+    earlier = output.replace_tables({"first": spark.range(1), "second": spark.range(1)})
+    output.replace_table("other", spark.range(3))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("placeflow.storage.published.move", move_until_second)
+        patch.setattr("placeflow.storage.published.create_text", stop_midway)
         output.replace_tables({"first": spark.range(2), "second": spark.range(2)})
-    assert [output.read_table(name, "id bigint").count() for name in ("first", "second")] == [2, 2]
+    assert counts() == [1, 1, 3]
+    output.replace_tables({"first": spark.range(2), "second": spark.range(2)})
+    assert counts() == [2, 2, 3]
+    assert earlier["first"].count() == 1 and len(output.superseded()) == 2
+
+
+def test_of_two_overlapping_runs_the_later_fails(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), output.bundle() as draft:
+        draft.replace_table("table", spark.range(1))
+        output.replace_table("table", spark.range(2))
+    assert output.read_table("table", "id bigint").count() == 2
+
+
+def test_single_buckets_are_replaced_or_emptied(spark, tmp_path):
+    output, buckets, rows = Output(spark, str(tmp_path)), KeyBuckets("id", 4), spark.range(40)
+    output.replace_table("table", rows, buckets.touched_by(rows))
+    one = buckets.touched_by(spark.range(1))
+    lost = rows_of(output.read_table("table", rows.schema, one))
+    with pytest.raises(ValueError, match="outside"):
+        output.replace_table("table", rows, one)
+    for replacement in (spark.range(1), spark.range(0)):
+        output.replace_table("table", replacement, one)
+        expected = [*(row for row in rows_of(rows) if row not in lost), *rows_of(replacement)]
+        assert_same_rows(output.read_table("table", rows.schema), expected)
+
+
+def test_a_folder_is_listed_by_a_task(spark, tmp_path):
+    files = list_files(spark, str(tmp_path))
+    (tmp_path / "_late").write_text("abc")
+    assert_same_rows(files.select("file_name", "size_bytes"), [("_late", 3)])
+    assert not plan_nodes(files, "LocalTableScan")
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, str(tmp_path / "absent"))
+
+
+def test_sheet_files_of_many_layouts_are_read_in_one_scan(spark, tmp_path, monkeypatch):
+    for number in range(30):
+        (tmp_path / f"{number:02}.csv").write_text(f"Note {number},Location\n,{number}\n")
+    stored, store = [], scratch.write_parquet
+    monkeypatch.setattr(scratch, "write_parquet", lambda rows, path: store(stored.append(rows) or rows, path))
+    sheet = load_sheet(spark, str(tmp_path), REPORT)
+    assert [row[1] for row in sorted(rows_of(sheet))] == list(map(str, range(30)))
+    assert sum(len(plan_nodes(rows, "Scan (text|csv).*")) for rows in (sheet, *stored)) == 1
 
 
 def test_sheet_files_are_matched_by_their_own_headers(spark, tmp_path):
