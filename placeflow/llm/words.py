@@ -95,7 +95,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A hash of all the bytes of each span, taken eight at a time."""
 
     def parts(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return chain(left.astype(np.uint64), leading_bytes(data, at, left))
+        # Unless the bytes are scrambled first, a difference in them can make up for one in length.
+        return chain(left.astype(np.uint64), mix(leading_bytes(data, at, left)))
 
     lengths = ends - starts
     hashes = parts(starts, lengths)

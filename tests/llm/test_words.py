@@ -41,6 +41,11 @@ def test_folding_a_text_does_not_depend_on_its_neighbours(texts):
     assert spelled(Words.folded(pa.array(texts, pa.string()))) == alone
 
 
+def test_bytes_cannot_make_up_for_a_difference_in_length():
+    # The words are made up so that their bytes differ by just what a length adds to a hash.
+    assert len(set(Words.split(pa.array(["z跷嚳 elm8,!|b"])).hashes())) == 2
+
+
 def test_folding_ignores_case_and_punctuation():
     words = Words.folded(pa.array(["“Große”,\xa0ÉTÉ—2b!", "漢字 x"]))
     assert spelled(words) == [["grosse", "été", "2b"], ["漢", "字", "x"]]
