@@ -13,6 +13,10 @@ class Template(NamedTuple):
 DECISIVE_WORDS = frozenset(
     "affero lesser library later only never no not nc nd sa noderivatives noncommercial sharealike".split()
 )
+# Words that take back a grant when they come before it in its clause.
+NEGATIONS = frozenset("cannot neither never no none nor not nothing".split())
+# The labels after which an SPDX expression names the licenses of a file or package.
+SPDX_LABEL, FIELD_LABEL = "SPDX-License-Identifier:", "License:"
 
 # The standard notices and grants, as their stewards publish them.
 _GNU_NOTICE = (
@@ -70,17 +74,18 @@ _GNU_FAMILIES = {
     "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
 }
+_LATER_VERSIONS = ["or later", "or any later version", "or (at your option) any later version"]
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_VARIANTS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _CC_VERSIONS = ["3.0", "4.0"]
 
 
 def standard_templates() -> list[Template]:
-    """The notices of common licenses, the sentences that name them, and their SPDX tags."""
+    """The notices of common licenses, the sentences that name them, and their ids after a label."""
     templates = [*map(Template._make, _NOTICES.items()), *_gnu_templates(), *_creative_commons_templates()]
     templates += [Template(license_id, f"under {name}") for license_id, names in _NAMES.items() for name in names]
     tagged = dict.fromkeys(template.license_id for template in templates)
-    return templates + [Template(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in tagged]
+    return templates + [Template(name, f"{label} {name}") for label in (SPDX_LABEL, FIELD_LABEL) for name in tagged]
 
 
 def _gnu_templates() -> Iterator[Template]:
@@ -89,6 +94,8 @@ def _gnu_templates() -> Iterator[Template]:
             yield Template(f"{family}-{version}-or-later", _GNU_NOTICE.format(name=name, version=version))
             for spelling in (name, f"GNU {family}", family):
                 yield Template(f"{family}-{version}", f"under {spelling}, version {version}")
+                for option in _LATER_VERSIONS:
+                    yield Template(f"{family}-{version}-or-later", f"under {spelling}, version {version} {option}")
 
 
 def _creative_commons_templates() -> Iterator[Template]:

@@ -1,11 +1,13 @@
 """Recognising license wordings by conditional compression.
 
-A candidate block is the text around words that license wordings use. It is compressed once on its
-own and once with each template as a raw Zstandard dictionary: the more of a template it holds, the
-more bytes that saves. The templates that save most are then aligned with the block word by word,
-and the exact differences decide. Nothing is shuffled.
+A candidate block is the text around words that license wordings use, as far as the longest template
+can reach. It is compressed once on its own and once with each template as a raw Zstandard dictionary:
+the more of a template it holds, the more bytes that saves. The templates that save most are then aligned
+with the block word by word, and the exact differences decide, together with the rest of the statement:
+a negation before the wording, or the expression that follows a label. Nothing is shuffled.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
@@ -20,29 +22,45 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from placeflow.llm.alignment import occurrences
 from placeflow.llm.batches import Batches, merge_spans, portions, texts_of
-from placeflow.llm.license_templates import DECISIVE_WORDS, Template, standard_templates
+from placeflow.llm.license_templates import (
+    DECISIVE_WORDS,
+    FIELD_LABEL,
+    NEGATIONS,
+    SPDX_LABEL,
+    Template,
+    standard_templates,
+)
 
 CUES = r"licen[cs]|rights|permission|redistribut|public\W+domain|creative\W*commons|gpl|\bcc\W*(?:by|0)\b"
-# The characters on either side of a cue that belong to its block.
-BLOCK_MARGIN = 400
 # Longer blocks are read in overlapping parts, so that a text full of cues costs linear time.
 BLOCK_WORDS = 1000
 # A template wins if it saves this share of its own length. One that is quoted in full saves about half.
 WINNING_SHARE = 0.1
+# Pointing to a shorter template costs about as much as spelling it, so it is tried whatever it saves.
+SHORTEST_RANKED_BYTES = 16
+# How many of the following words of its clause a negation governs.
+NEGATION_WORDS = 12
 # An optimal parse of long matches only, so that chance hardly ever saves a byte.
 COMPRESSION = {
     "strategy": zstandard.STRATEGY_BTOPT,
     "min_match": 6,
     "target_length": 32,
     "search_log": 4,
-    "hash_log": 14,
-    "chain_log": 14,
-    "window_log": 17,
 }
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=v\d)|[^\W\d_]+", re.IGNORECASE)
 # Words that wordings of one license put in or leave out freely.
 _FILLERS = frozenset("a an the of terms v version".split())
+# A clause ends at a mark, a conjunction, a blank line, or a line break before a capital.
+_CLAUSE_END = re.compile(r"[.!?;:,(]|\n\W*(?:\n|[A-Z])|(?i:\b(?:and|but|except|than|unless)\b)")
+_LABEL = re.compile(r"""(?:SPDX\W+)?Licen[cs]e(?:\W+Identifier)?["']?\s*[:=]""", re.IGNORECASE)
+_LINE_BREAK = r"\r?\n[ \t*#/]*"
+# One id of an SPDX expression, which may be wrapped after a hyphen, and the operator that follows it.
+_TERM = re.compile(
+    rf"""(?P<gap>[ \t("']*+(?:{_LINE_BREAK}\(*)?)(?P<id>\w(?:(?:[\w.+-]|(?<=-){_LINE_BREAK})*[\w+])?)"""
+    r"(?:[ \t)]+(?P<operator>AND|OR|WITH)\b)?",
+    re.IGNORECASE,
+)
 _FINDING = pa.struct(
     {
         "license_id": pa.string(),
@@ -63,7 +81,8 @@ def scan_licenses(
     A finding has its ``license_id``, its character range ``start`` and ``end``, the ``saved_bytes``, and
     the ``differences`` between the template's words and those found. At most ``tolerance`` of the
     words may differ, and no version number or decisive word such as "not". Of templates that claim
-    the same words, that with the most matching words wins, then the one listed first.
+    the same words, that with the most matching words wins, then the one listed first. A wording that
+    its clause negates is no finding. After a label, each id of the SPDX expression is one, known or not.
 
     Every template must match the pattern ``cues``. Null and empty texts have no findings, and texts
     of any length are read whole. Null and repeated ids are passed on.
@@ -90,13 +109,17 @@ class Scanner:
     """The templates, prepared as dictionaries."""
 
     def __init__(self, templates: list[Template], cues: str, tolerance: float) -> None:
-        self._templates, self._tolerance = templates, tolerance
+        self._known = {template.license_id.lower(): template.license_id for template in templates}
+        # Any id may follow the SPDX label, so the label alone stands for all of its templates.
+        shortened = (Template("", SPDX_LABEL) if each.text.startswith(SPDX_LABEL) else each for each in templates)
+        self._templates, self._tolerance = list(dict.fromkeys(shortened)), tolerance
         self._cues = re.compile(cues, re.IGNORECASE)
-        self._wordings = [[word for word, _, _ in _words(template.text)] for template in templates]
-        self._overlap = 2 * max(map(len, self._wordings), default=0)
-        self._plain = _compressor([])
-        self._primed = list(map(_compressor, self._wordings))
-        self._winning = [WINNING_SHARE * len(_spelled(wording)) for wording in self._wordings]
+        self._wordings = [[word for word, _, _ in _words(template.text)] for template in self._templates]
+        self._reach = math.ceil((1 + tolerance) * max(map(len, self._wordings), default=0))
+        self._step = max(BLOCK_WORDS, self._reach)
+        self._plain, *self._primed = (_compressor(words, 3 * self._step) for words in ([], *self._wordings))
+        sizes = (len(_spelled(wording)) for wording in self._wordings)
+        self._winning = [WINNING_SHARE * size if size >= SHORTEST_RANKED_BYTES else -math.inf for size in sizes]
 
     def savings(self, words: list[str]) -> np.ndarray:
         """The bytes by which each template shortens the compressed words."""
@@ -104,9 +127,9 @@ class Scanner:
         return len(self._plain.compress(block)) - np.array([len(primed.compress(block)) for primed in self._primed])
 
     def findings(self, text: str) -> list[dict]:
-        claims = sorted((claim for block in self._blocks(text) for claim in self._claims(block)), key=lambda c: c[0])
+        claims = [claim for block in self._blocks(text) for claim in self._claims(text, block)]
         taken, accepted = bytearray(len(text)), []
-        for _, finding in claims:
+        for _, finding in sorted(claims, key=lambda claim: claim[0]):
             start, end = finding["start"], finding["end"]
             if 1 not in taken[start:end]:
                 taken[start:end] = b"\1" * (end - start)
@@ -114,13 +137,14 @@ class Scanner:
         return sorted(accepted, key=lambda finding: finding["start"])
 
     def _blocks(self, text: str) -> Iterator[list[tuple[str, int, int]]]:
-        cues = np.array([cue.start() for cue in self._cues.finditer(text)], np.int64)
-        for low, high in zip(*merge_spans(np.maximum(cues - BLOCK_MARGIN, 0), cues + BLOCK_MARGIN)):
-            words = _words(text, low, high)
-            for first in range(0, len(words), BLOCK_WORDS):
-                yield words[first : first + BLOCK_WORDS + self._overlap]
-
-    def _claims(self, block: list[tuple[str, int, int]]) -> Iterator[tuple[tuple, dict]]:
+        """Every template holds a cue, so no quotation of one goes further from a cue than the reach."""
+        words = _words(text)
+        cues = np.searchsorted([end for _, _, end in words], [cue.start() for cue in self._cues.finditer(text)])
+        for low, high in zip(*merge_spans(np.maximum(cues - self._reach, 0), cues + self._reach + 1)):
+            for first in range(low, min(high, len(words)), self._step):
+                yield words[first : min(first + self._step + self._reach, high)]
+
+    def _claims(self, text: str, block: list[tuple[str, int, int]]) -> Iterator[tuple[tuple, dict]]:
         """Every confirmed occurrence of a winning template, with a key by which the better ones sort first."""
         words = [word for word, _, _ in block]
         savings, vocabulary = self.savings(words), set(words)
@@ -131,15 +155,45 @@ class Scanner:
                 continue
             for first, last, differences in _alignments(wording, words, allowed):
                 changed = sum(max(len(expected), len(found)) for expected, found in differences)
-                if changed <= allowed and not any(_is_decisive(*difference) for difference in differences):
-                    finding = {
-                        "license_id": self._templates[number].license_id,
-                        "start": block[first][1],
-                        "end": block[last][2],
-                        "saved_bytes": int(savings[number]),
-                        "differences": [tuple(map(" ".join, difference)) for difference in differences],
-                    }
-                    yield (changed - len(wording), number), finding
+                if changed > allowed or any(_is_decisive(*difference) for difference in differences):
+                    continue
+                for stated in self._stated(self._templates[number], text, block[first][1], block[last][2]):
+                    evidence = int(savings[number]), [tuple(map(" ".join, difference)) for difference in differences]
+                    yield (changed - len(wording), number), dict(zip(_FINDING.names, (*stated, *evidence)))
+
+    def _stated(self, template: Template, text: str, start: int, end: int) -> list[tuple[str, int, int]]:
+        """The licenses, each with its range, that the statement around a quoted template names."""
+        if not template.text.startswith((SPDX_LABEL, FIELD_LABEL)):
+            return [] if _is_negated(text, start) else [(template.license_id, start, end)]
+        if not (label := _LABEL.match(text, start)):
+            return []
+        terms = list(self._expression(text, label.end()))
+        if terms and terms[0][2] >= end:
+            return [(terms[0][0], start, terms[0][2]), *terms[1:]]
+        return [(template.license_id, start, end)] if template.license_id else []
+
+    def _expression(self, text: str, at: int) -> Iterator[tuple[str, int, int]]:
+        """The ids of an SPDX expression without its exceptions. Where prose may have begun, only known ids count."""
+        operator = "AND"
+        while operator and (term := _TERM.match(text, at)):
+            name = re.sub(_LINE_BREAK, "", term["id"])
+            if name.lower() not in self._known and ("\n" in term["gap"] or not operator.isupper()):
+                return
+            if operator.upper() != "WITH":
+                yield self._known.get(name.lower(), name), *term.span("id")
+            operator, at = term["operator"], term.end()
+
+
+def _is_negated(text: str, start: int) -> bool:
+    """Whether a negation governs the word at ``start``: it stands shortly before it, in the same clause."""
+    back, words = 64, []
+    while len(words) <= NEGATION_WORDS:
+        back *= 4
+        *earlier, clause = _CLAUSE_END.split(text[max(start - back, 0) : start + 1])
+        words = _WORD.findall(re.sub("n['’]t", " not", clause[:-1].lower()))
+        if earlier or back >= start:
+            break
+    return not NEGATIONS.isdisjoint(words[-NEGATION_WORDS:])
 
 
 def _alignments(wording: list[str], words: list[str], allowed: int) -> Iterator[tuple[int, int, list]]:
@@ -155,9 +209,9 @@ def _is_decisive(expected: list[str], found: list[str]) -> bool:
     return any(word[0].isdigit() for word in expected) or not DECISIVE_WORDS.isdisjoint({*expected} ^ {*found})
 
 
-def _words(text: str, *bounds: int) -> list[tuple[str, int, int]]:
+def _words(text: str) -> list[tuple[str, int, int]]:
     """The words that carry meaning, in one spelling, with their character ranges."""
-    found = ((word[0].lower(), *word.span()) for word in _WORD.finditer(text, *bounds))
+    found = ((word[0].lower(), *word.span()) for word in _WORD.finditer(text))
     return [
         (word.replace("licence", "license").removesuffix(".0"), start, end)
         for word, start, end in found
@@ -169,7 +223,8 @@ def _spelled(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
 
-def _compressor(wording: list[str]) -> zstandard.ZstdCompressor:
+def _compressor(wording: list[str], words_in_view: int) -> zstandard.ZstdCompressor:
+    bits = (4 * words_in_view).bit_length()
     primer = zstandard.ZstdCompressionDict(_spelled(wording), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    settings = zstandard.ZstdCompressionParameters(**COMPRESSION, hash_log=bits, chain_log=bits, window_log=bits + 3)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=primer)

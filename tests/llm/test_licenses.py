@@ -2,12 +2,13 @@
 
 import textwrap
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from placeflow.llm import queries
 from placeflow.llm.license_templates import Template, standard_templates
-from placeflow.llm.licenses import CUES, Scanner, scan_licenses
+from placeflow.llm.licenses import CUES, Scanner, _words, scan_licenses
 from tests.llm.corpus import frame, odd_documents, plan_of, prose
 from tests.support import assert_same_rows
 
@@ -56,6 +57,50 @@ def test_wording_decides(scanner, text, expected):
     assert named(scanner.findings(text)) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This code is not licensed under the MIT License.", []),
+        ("It isn't\n * released under the MIT License", []),
+        ("It is no toy, but is released under the MIT License.", ["MIT"]),
+        ("Do not edit\nReleased under the MIT License.", ["MIT"]),
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0-only"]),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR mit.", ["GPL-2.0+", "MIT"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier:\nFill this in", []),
+        ("Licensed under the GNU GPL version 2 or later.", ["GPL-2.0-or-later"]),
+        ("License: MIT", ["MIT"]),
+        ('{"license": "MIT-0"} License: Apache 2.0 and more', ["MIT-0", "Apache-2.0"]),
+        ("Eine License mit Bild", []),
+    ],
+)
+def test_the_whole_statement_is_read(scanner, text, expected):
+    assert named(scanner.findings(text)) == expected
+
+
+def test_a_long_template_is_found_however_far_it_reaches_from_its_cue():
+    # The license is made up for the test.
+    wording = " ".join([*prose("head", 3000), "license", *prose("tail", 3000)])
+    text = " ".join([*prose(1, 9000), wording.replace(" ", " " * 20), *prose(2, 9000)])
+    assert named(Scanner([Template("long", wording)], CUES, 0.15).findings(text)) == ["long"]
+
+
+def test_cues_blocks_and_compression_lose_nothing_that_aligning_every_template_finds(scanner, sample_dir):
+    class Exhaustive(Scanner):
+        def savings(self, words):
+            return np.full(len(self._templates), 10**6)
+
+        def _blocks(self, text):
+            yield _words(text)
+
+    def places(findings):
+        return [(finding["license_id"], finding["start"], finding["end"]) for finding in findings]
+
+    exhaustive = Exhaustive(TEMPLATES, CUES, 0.15)
+    for text in pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist():
+        assert places(scanner.findings(text)) == places(exhaustive.findings(text))
+
+
 def test_differences_and_place_are_reported(scanner):
     changed = MIT_GRANT.replace("any person", "any robot").replace("merge, ", "")
     (finding,) = scanner.findings(f"Été. {changed}")
