@@ -25,8 +25,6 @@ UNDETERMINED = "und"
 SEGMENT_BYTES = 64
 LANES = 512
 TRAINING_LANES, FOREIGN_LANES = 64, 6
-# Training reads this many characters of a sampled document, from a random place.
-EXCERPT_CHARS = 1024
 
 # The symbol after the end of a text. It leaves the state as it is.
 _BLANK = 256
@@ -120,30 +118,27 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from ``text`` and ``lang`` of at most ``max_examples`` rows; those that lack either are left out.
 
-        All languages weigh the same. ``hidden`` units per direction and ``steps`` updates suit a handful
+        All languages weigh the same. Each update reads segments from anywhere in the sampled texts, however
+        long those are; tasks cut them out. ``hidden`` units per direction and ``steps`` updates suit a handful
         of languages; many need more of both.
         """
-        place = f"CAST(1 + pmod(xxhash64(text), greatest(length(text) - {EXCERPT_CHARS}, 0) + 1) AS int)"
-        examples = docs.where("text <> ''").selectExpr(
-            f"substring(text, {place}, {EXCERPT_CHARS}) AS text",
-            "xxhash64(text) AS id",
-            "CAST(lang AS string) AS label",
-        )
-        sample = labelled_sample(examples, max_examples, "id").toArrow()
+        texts = docs.where("text <> ''").selectExpr("text", "xxhash64(text) AS id", "CAST(lang AS string) AS label")
+        sample = labelled_sample(texts.drop("text"), max_examples, "id").toArrow()
         sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
         languages, first, sizes = np.unique(sample["label"].to_pylist(), return_index=True, return_counts=True)
-        data, offsets = flat_bytes(sample["text"].combine_chunks())
-
         random = np.random.default_rng(seed)
         network = Network.random(hidden, len(languages) + 1, random)
+        if not len(languages):
+            return cls((), network)
+
+        lessons = random.integers(len(languages), size=(steps, TRAINING_LANES))
+        chosen = sample["id"].to_numpy()[first[lessons] + random.integers(sizes[lessons])]
+        data, offsets = flat_bytes(_draw_segments(texts, chosen.ravel(), random))
         optimizer = Adam(network)
         unseen = np.setdiff1d(np.arange(_FIRST_LEAD_BYTE, 256), data[data >= _FIRST_LEAD_BYTE])
-        for step in range(steps if len(languages) else 0):
-            labels = random.integers(len(languages), size=TRAINING_LANES)
-            chosen = first[labels] + random.integers(sizes[labels])
-            starts, ends = offsets[chosen], offsets[chosen + 1]
-            starts = random.integers(starts, np.maximum(ends - SEGMENT_BYTES // 4, starts + 1))
-            symbols = np.hstack([_segments(data, starts, ends), _foreign_segments(unseen, random)])
+        for step, labels in enumerate(lessons):
+            bounds = offsets[step * TRAINING_LANES : (step + 1) * TRAINING_LANES + 1]
+            symbols = np.hstack([_segments(data, bounds[:-1], bounds[1:]), _foreign_segments(unseen, random)])
             labels = np.append(labels, [len(languages)] * FOREIGN_LANES)
             optimizer.step(network.gradients(symbols, labels), 0.03 * (1 - step / steps))
         return cls(tuple(languages.tolist()), network)
@@ -199,6 +194,16 @@ class LanguageModel:
         return totals / np.maximum(np.diff(offsets), 1)[:, None]
 
 
+def _draw_segments(texts: DataFrame, ids: np.ndarray, random: np.random.Generator) -> pa.Array:
+    """For each of the ids, a segment from a random place of the text that has it."""
+    draws = pa.table({"id": ids, "number": np.arange(len(ids)), "share": random.random(len(ids))})
+    start = f"1 + int(share * greatest(octet_length(text) - {SEGMENT_BYTES // 4}, 1))"
+    met = texts.join(F.broadcast(texts.sparkSession.createDataFrame(draws)), "id")
+    segments = met.selectExpr("number", f"substring(binary(text), {start}, {SEGMENT_BYTES}) AS segment")
+    # Copies of a text give the same segment.
+    return segments.groupBy("number").agg(F.min("segment")).toArrow().sort_by("number")[1].combine_chunks()
+
+
 def _read(network: Network, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For some segments at a time: their texts' numbers, their probabilities, and which positions hold a byte."""
     counts = -(-np.diff(offsets) // SEGMENT_BYTES)

@@ -31,8 +31,6 @@ STEM_BYTES = 6
 SIGNIFICANCE = 9.0
 QUIET_VALUE = 0.02
 BATCH_DOCUMENTS = 64
-# The most that one example may take of the terms allowed for all, so that a few huge texts crowd no others out.
-EXAMPLE_SHARE = 0.05
 # Examples of one label that share such a band count as copies. It is too long for unrelated texts to share.
 NEAR_COPIES = Resemblance(threshold=0.9, band_size=12, miss_rate=0.01)
 
@@ -78,10 +76,12 @@ class ToxicityModel:
         """Learn from the whole texts of at most ``max_examples`` documents, up to half of them toxic.
 
         The examples have at most ``max_terms`` terms between them, which also bounds the size of the model.
+        They are taken in random order, each whatever its size, as long as it fits into what is left of that.
         Copies and near copies are one example, or a much copied toxic text would make its harmless words toxic.
 
-        ``labels`` has ``doc_id`` and ``toxic``. Rows with a null id, label or text are left out, and a
-        document labelled both ways is toxic. Without any example, every score is just under one half.
+        ``labels`` has ``doc_id`` and ``toxic``. Rows with a null id, label or text are left out, and so are
+        labels of other documents. A document labelled both ways is toxic. Without any example, every score is
+        just under one half.
         """
         with scratch_scope(docs.sparkSession):
             sample = _fetch_within(materialize(_draw_examples(docs, labels, max_examples)), max_examples, max_terms)
@@ -118,7 +118,8 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     """The ``terms``, their number as ``size``, the ``label`` and a random ``key`` of each sampled document."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = aggregate(known, ["CAST(doc_id AS bigint) AS doc_id"], "max(CAST(toxic AS int)) > 0 AS label")
-    chosen = materialize(labelled_sample(verdicts, max_examples, "doc_id"))
+    present = materialize(verdicts.join(texts_of(docs).select("doc_id").distinct(), "doc_id", "semi"))
+    chosen = materialize(labelled_sample(present, max_examples, "doc_id"))
     # The sample's size is bounded, so it can be broadcast and no text is shuffled.
     texts = texts_of(docs).where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     examples = texts.mapInArrow(_with_terms, _EXAMPLES)
@@ -127,13 +128,15 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 def _fetch_within(examples: DataFrame, max_examples: int, max_terms: int) -> pa.Table:
     """One example of each group of ``copies``, as far as the bounds allow. The terms of the rest stay behind."""
-    usable = examples.where(F.col("size") <= EXAMPLE_SHARE * max_terms)
-    index = usable.drop("terms").orderBy("key").limit(max_examples).toArrow()
+    index = examples.drop("terms").orderBy("key").limit(max_examples).toArrow()
     owners = np.repeat(np.arange(len(index)), NEAR_COPIES.bands)
     buckets = index["buckets"].combine_chunks().flatten().to_numpy() ^ index["label"].to_numpy()[owners]
     _, first, numbers = np.unique(buckets, return_index=True, return_inverse=True)
     copies = np.bincount(union_find(len(index), owners, owners[first[numbers]]), minlength=len(index))
-    taken = (copies > 0) & (np.cumsum(index["size"].to_numpy() * (copies > 0)) <= max_terms)
+    taken, room = copies > 0, max_terms
+    for row, size in enumerate(index["size"].to_pylist()):
+        taken[row] &= size <= room
+        room -= size * taken[row]
     wanted = examples.sparkSession.createDataFrame(pa.table({"key": index["key"], "copies": copies}).filter(taken))
     return examples.drop("buckets").join(F.broadcast(wanted), "key").distinct().toArrow().sort_by("key")
 

@@ -1,11 +1,15 @@
 """The language and toxicity models."""
 
+import math
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from placeflow.llm import queries
 from placeflow.llm.languages import LanguageModel, Network
-from placeflow.llm.toxicity import Machine, ToxicityModel
+from placeflow.llm.toxicity import Machine, ToxicityModel, hashed_terms
 from placeflow.llm.training import labelled_sample
 from tests.llm.corpus import frame, odd_documents, prose
 from tests.support import assert_same_rows, data_folder
@@ -76,6 +80,33 @@ def test_language_of_whole_texts_and_odd_rows(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(found) - 4
 
 
+def test_a_language_is_learned_from_all_parts_of_a_long_text(spark):
+    parts = [" ".join(prose(0, 3000, letters)) for letters in ("abcd", "efgh", "ijkl", "wxyz")]
+    docs = frame(spark, [(1, " ".join(parts[:3]), "long"), (2, parts[3], "other")], LABELLED)
+    model = LanguageModel.fit(docs, steps=80)
+    assert (model.probabilities(pa.array([part[:500] for part in parts[:3]]))[:, 0] > 0.9).all()
+
+
+def test_identification_equals_a_plain_network_and_a_tie_goes_to_the_first(spark):
+    def states(segment, direction):
+        state = np.zeros(3)
+        for byte in segment:
+            given, carried = network.inputs[:, direction, byte], state @ network.recurrent[:, direction]
+            update, reset = np.clip(given[:2] + carried[:2] + 0.5, 0, 1)
+            yield (state := state + update * (np.tanh(given[2] + reset * carried[2]) - state))
+
+    network, text, shares = Network.random(3, 3, np.random.default_rng(0)), " ".join(prose(0, 30, "abcé")), []
+    for segment in (text.encode()[low : low + 64] for low in range(0, len(text.encode()), 64)):
+        for ahead, back in zip(states(segment, 0), [*states(segment[::-1], 1)][::-1]):
+            odds = np.exp(ahead @ network.readout[0] + back @ network.readout[1] + network.bias)
+            shares.append(odds[:2] / odds.sum())
+    mean, docs = np.mean(shares, axis=0), frame(spark, [(1, text)])
+    found = LanguageModel(("a", "b"), network).identify(docs).first()
+    assert found == (1, "ab"[mean.argmax()], pytest.approx(mean.max(), abs=1e-5))
+    undecided = LanguageModel(("a", "b"), network._replace(readout=0 * network.readout))
+    assert undecided.identify(docs).first().lang_pred == "a"
+
+
 def test_passages_follow_each_change_of_language_and_cover_odd_rows(spark):
     rows = [(seed, " ".join(prose(seed, 40, ALPHABETS[lang])), lang) for seed in range(9) for lang in ALPHABETS]
     model = LanguageModel.fit(frame(spark, rows, LABELLED), steps=60)
@@ -148,6 +179,21 @@ def test_the_model_is_bounded_and_a_much_copied_text_does_not_taint_its_words(sp
     assert [row.score >= 0.5 for row in scores] == [False, True]
 
 
+def test_a_filtered_corpus_and_a_huge_text_are_learned_from_and_scores_equal_a_plain_sum(spark):
+    # The insult is made up.
+    rows = [(doc_id, " ".join(prose(doc_id, 20) + ["blarg"] * (doc_id % 4 == 0))) for doc_id in range(200)]
+    huge = " ".join(prose("huge", 8000))
+    labels = spark.range(1_000_000).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    model = ToxicityModel.fit(frame(spark, [*rows, (201, huge)]), labels, max_terms=30_000)
+    terms, values, weights, factors, (bias,) = model.machine
+    assert np.isin(hashed_terms(pa.array([huge]))[0], terms).all()
+    for (doc_id, text), (_, score) in zip(rows, model.score(frame(spark, rows[:20])).collect()):
+        own = np.flatnonzero(np.isin(terms, hashed_terms(pa.array([text]))[0]))
+        odds = bias + sum(weights[term] * values[term] for term in own)
+        odds += sum(values[a] * values[b] * factors[:, a] @ factors[:, b] for a, b in combinations(own, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-5) and (score >= 0.5) == (doc_id % 4 == 0)
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs = frame(spark, [(1, "word"), (2, None)])
     model = ToxicityModel.fit(docs, frame(spark, [], LABELS))
