@@ -4,9 +4,10 @@ The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks over a seque
 writes down the current word, and a coin that depends on the word and the step decides whether it
 moves on. Walks over similar sequences fall out of step at an edit but soon meet again, so a small
 edit distance becomes a small Hamming distance. A few sampled steps of a walk make a hash key, and
-many walks are made so that one is likely to agree. Item-sized windows that share a key with an item
-are then aligned with it exactly. A long item is embedded in segments: if it occurs with a share of
-edits, then one of its segments occurs with no greater share, and leads to the whole item.
+many walks are made so that one is likely to agree. Windows that share a key with an item are then
+aligned with it exactly. Walks rarely meet again after a long gap, so an item is embedded in short
+segments, each against windows of its own size: if the item occurs with a share of edits, then one of
+its segments occurs with no greater share, wherever the edits lie, and leads to the whole item.
 
 Walking from every word would be wasteful. An edit breaks at most two word pairs, so a window with
 too few of the benchmark's pairs cannot be near any item and is not embedded. That loses nothing.
@@ -17,12 +18,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from placeflow.llm.alignment import occurrences
 from placeflow.llm.batches import Batches, covered, merge_spans, portions, ranges, run_starts, texts_of
@@ -31,13 +33,17 @@ from placeflow.relational.membership import without_matches
 from placeflow.storage.scratch import materialize
 
 SHARD_BYTES = 4 << 20
-PAIR_TABLE_BITS = 20
-# Each size of segment has one bit in the table of word pairs.
-SEGMENT_WORDS = 64
+SLOTS_PER_PAIR = 16
+# Each size of segment has one of 16 bits in the table of word pairs.
+SEGMENT_WORDS = 9
+# So many consecutive words of an item always include a whole segment.
+SHORTEST_PART = 2 * SEGMENT_WORDS - 1
 WALK_CELLS = 1 << 21
-CALIBRATION_TRIALS = 400
+CALIBRATION_TRIALS = 200
 
-_LEAKS = pa.schema([(name, pa.int64()) for name in ("doc_id", "item_id", "start", "end", "edits")])
+# Blanks on either side of each text, so that a window may overhang it without meeting its neighbour.
+_MARGIN = SEGMENT_WORDS
+_LEAKS = pa.schema(dict.fromkeys(["doc_id", "item_id", "start", "end", "edits"], pa.int64()) | {"kind": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -45,13 +51,16 @@ class Tolerance:
     """What counts as an occurrence of an item, and how surely it is found.
 
     A passage occurs if at most ``edit_share`` of its words must be replaced, added or dropped. One with
-    that many edits at random places is found with the chance ``recall``, one with fewer more surely,
-    and an unchanged one always. Items of under ``min_words`` words are everyday phrases and are ignored.
+    that many edits, however they are placed, is found with the chance ``recall`` or more, and an
+    unchanged one always. An item of under ``short_words`` words may be an everyday phrase, and is marked.
+    With ``part_words``, that many consecutive words of an item count too; ``SHORTEST_PART`` or more are
+    always found.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    min_words: int = 5
+    short_words: int = 5
+    part_words: int | None = None
     key_words: int = 3
     seed: int = 0
 
@@ -71,28 +80,41 @@ class Tolerance:
         return keys
 
     def walks_needed(self, length: int) -> int:
-        """How many walks reach the recall for items of a length, measured on random ones with all edits used up."""
-        random, edits = np.random.default_rng([self.seed, length]), self.edits(length)
-        if not edits:
+        """How many walks reach the recall for segments of a length, even under the worst of their ``_edited`` forms.
+
+        It is measured on random segments, with the two windows that begin and end where the edited form does.
+        """
+        if not self.edits(length):
             return 1
-        items, copies = random.integers(1, 2**64, (2, CALIBRATION_TRIALS, length + edits), np.uint64)
-        for item, copy in zip(items, copies):
-            # Each edit drops a word, replaces it, or doubles it and replaces the double.
-            times, places = np.ones(length, int), random.choice(length, edits, replace=False)
-            times[places] = random.integers(0, 3, edits)
-            unchanged = np.delete(np.arange(times.sum()), (np.cumsum(times) - 1)[places[times[places] > 0]])
-            copy[unchanged] = np.repeat(item[:length], times)[unchanged]
-        missed, walks = (length + edits) * np.arange(CALIBRATION_TRIALS), 8
-        while len(missed) > CALIBRATION_TRIALS * (1 - self.recall):
+        random = np.random.default_rng([self.seed, length])
+        forms = list(_edited(length, self.edits(length), random))
+        # Per form and trial: the segment, and both windows.
+        words = random.integers(1, 2**64, (len(forms), CALIBRATION_TRIALS, 3, length), np.uint64)
+        for form, trials in zip(forms, words):
+            for window, origins in enumerate([(form + [-1] * length)[:length], ([-1] * length + form)[-length:]], 1):
+                trials[:, window] = np.where(np.array(origins) < 0, trials[:, window], trials[:, 0, origins])
+        missed, walks = np.arange(len(forms) * CALIBRATION_TRIALS), 4
+        # Half the misses that are allowed leave room for the error of the measurement.
+        while np.bincount(missed // CALIBRATION_TRIALS).max(initial=0) > CALIBRATION_TRIALS * (1 - self.recall) / 2:
             walks += walks // 2
-            agree = [
-                self.keys(items.ravel(), some, length, walks) == self.keys(copies.ravel(), some, length, walks)
-                for some in _lots(missed, walks, length)
-            ]
-            missed = missed[~np.concatenate(agree).any(axis=1)]
+            agree = []
+            for some in _lots(missed, walks, length):
+                own, *others = (self.keys(words.ravel(), length * (3 * some + row), length, walks) for row in range(3))
+                agree.append((own == np.array(others)).any(axis=(0, 2)))
+            missed = missed[~np.concatenate(agree)]
         return walks
 
 
+def _edited(length: int, edits: int, random: np.random.Generator) -> Iterator[list[int]]:
+    """Forms of a segment as the places of its words, -1 for a new one: every run of edits, and some scattered ones."""
+    places = list(range(length))
+    for at, (dropped, added) in product(places, [(edits, 0), (edits, edits), (0, edits)]):
+        yield places[:at] + [-1] * added + places[at + dropped :]
+    for _ in range(3 * length if edits > 1 else 0):
+        kinds = dict(zip(random.choice(length, edits, replace=False), random.integers(1, 4, edits)))
+        yield [word for at in places for word in ([at], [], [-1], [at, -1])[kinds.get(at, 0)]]
+
+
 def random_walks(symbols: np.ndarray, starts: np.ndarray, seeds: np.ndarray, steps: int) -> np.ndarray:
     """The CGK walks as a (step, seed, start) array of how far each has come. One hash gives a word 64 coins."""
     near = covered(starts, starts + steps)
@@ -110,8 +132,10 @@ def random_walks(symbols: np.ndarray, starts: np.ndarray, seeds: np.ndarray, ste
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per occurrence of an item (``item_id``, ``text``) in a document.
 
-    The columns are ``doc_id``, ``item_id``, the half-open word range ``start`` and ``end``, and the
-    number of word ``edits``. Case and punctuation are ignored, and texts of any length are read whole.
+    The columns are ``doc_id``, ``item_id``, the half-open word range ``start`` and ``end``, the number
+    of word ``edits``, and the ``kind``: ``whole``, ``short`` or ``part``. Of overlapping places the one with
+    the fewest edits is taken, in a tie the one that ends first, at its shortest.
+    Case and punctuation are ignored, and texts of any length are read whole, each on its own.
     Null and empty texts match nothing. Null ids are passed on. Items with equal texts are each
     reported, a repeated item row once, and a repeated document row every time.
     Other columns are ignored whatever their names, and if either table is empty there are no rows.
@@ -123,15 +147,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     for shard in range(shards):
         chosen = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
         index = docs.sparkSession.sparkContext.broadcast(_build_index(chosen, tolerance))
-        schema = ", ".join(f"{name} bigint" for name in _LEAKS.names)
-        found.append(texts_of(docs).mapInArrow(partial(_search, index, tolerance), schema))
+        found.append(texts_of(docs).mapInArrow(partial(_search, index, tolerance), from_arrow_schema(_LEAKS)))
     return reduce(DataFrame.union, found)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The documents, with all their columns, that hold no item. Each row is judged by its text, with or without id."""
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), *, pardon_short: bool = False
+) -> DataFrame:
+    """The documents, with all their columns, that hold no item, or with ``pardon_short`` only short ones.
+
+    Each row is judged by its text, with or without an id.
+    """
     keyed = docs.selectExpr("xxhash64(text) AS doc_id", "struct(*) AS document")
-    leaking = materialize(find_leaks(keyed.select("doc_id", "document.text"), benchmark, tolerance).select("doc_id"))
+    leaks = find_leaks(keyed.select("doc_id", "document.text"), benchmark, tolerance)
+    leaking = materialize(leaks.where("kind != 'short'" if pardon_short else "true").select("doc_id"))
     return without_matches(keyed, leaking.distinct(), ["doc_id"]).select("document.*")
 
 
@@ -141,8 +170,8 @@ def _lots(starts: np.ndarray, walks: int, length: int) -> list[np.ndarray]:
     return [starts[low : low + size] for low in range(0, len(starts), size)]
 
 
-def _pair_slots(symbols: np.ndarray) -> np.ndarray:
-    return (sliding(symbols, 2) >> 64 - PAIR_TABLE_BITS).view(np.int64)
+def _pair_slots(symbols: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (sliding(symbols, 2) & len(table) - 1).view(np.int64)
 
 
 def _build_index(items: pa.Table, tolerance: Tolerance) -> dict:
@@ -150,12 +179,13 @@ def _build_index(items: pa.Table, tolerance: Tolerance) -> dict:
     items = items.group_by(items.column_names, use_threads=False).aggregate([])
     words = Words.folded(items["text"].combine_chunks())
     symbols, totals = words.hashes(), words.counts()
-    parts = -(-totals // SEGMENT_WORDS) * (totals >= tolerance.min_words)
+    parts = -(-totals // SEGMENT_WORDS)
     item, part = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)
     offsets, ends = (number * totals[item] // parts[item] for number in (part, part + 1))
     starts, lengths = words.first[item] + offsets, ends - offsets
 
-    pairs, slots, tables = np.zeros(1 << PAIR_TABLE_BITS, np.uint64), _pair_slots(symbols), {}
+    pairs = np.zeros(1 << (SLOTS_PER_PAIR * len(symbols)).bit_length(), np.uint16)
+    slots, tables = _pair_slots(symbols, pairs), {}
     for size in np.unique(lengths).tolist():
         members, walks = np.flatnonzero(lengths == size), tolerance.walks_needed(size)
         pairs[slots[starts[members, None] + np.arange(size - 1)]] |= 1 << size - 1
@@ -164,8 +194,9 @@ def _build_index(items: pa.Table, tolerance: Tolerance) -> dict:
         tables[size] = walks, keys.ravel()[order], members[order // walks].astype(np.int32)
     return {
         "ids": items["item_id"].to_pylist(),
-        "patterns": np.split(symbols, words.first[1:-1]),
-        "segments": np.stack([item, offsets]),
+        "symbols": symbols,
+        "first": words.first,
+        "segments": starts,
         "pairs": pairs,
         "tables": tables,
     }
@@ -174,34 +205,55 @@ def _build_index(items: pa.Table, tolerance: Tolerance) -> dict:
 def _search(shard: Broadcast, tolerance: Tolerance, batches: Batches) -> Batches:
     index = shard.value
     for batch in portions(batches):
-        words = Words.folded(batch["text"])
-        symbols, leaks = words.hashes(), []
-        for item, row, beginnings in _candidates(words, symbols, index, tolerance):
-            pattern, (first, last) = index["patterns"][item].tolist(), words.first[row : row + 2]
-            around = np.maximum(beginnings - len(pattern), first), np.minimum(beginnings + 2 * len(pattern), last)
-            for low, high in zip(*merge_spans(*around)):
-                stretch = symbols[low:high].tolist()
-                for start, end, edits in occurrences(pattern, stretch, tolerance.edits(len(pattern))):
-                    place = low - first + start, low - first + end
-                    leaks.append((batch["doc_id"][row].as_py(), index["ids"][item], *place, edits))
+        words, leaks = Words.folded(batch["text"]), []
+        counts, firsts = words.counts(), words.first[:-1] + _MARGIN * (2 * np.arange(batch.num_rows) + 1)
+        symbols = np.zeros(words.first[-1] + 2 * _MARGIN * batch.num_rows, np.uint64)
+        symbols[ranges(firsts, counts)] = words.hashes()
+        for item, row, beginnings in _candidates(symbols, firsts - _MARGIN, index, tolerance):
+            pattern = index["symbols"][index["first"][item] : index["first"][item + 1]]
+            text = symbols[firsts[row] : firsts[row] + counts[row]]
+            for leak in _verified(pattern, text, beginnings - firsts[row], tolerance):
+                leaks.append((batch["doc_id"][row].as_py(), index["ids"][item], *leak))
         if leaks:
             yield pa.record_batch(list(map(list, zip(*leaks))), schema=_LEAKS)
 
 
-def _candidates(words: Words, symbols: np.ndarray, index: dict, tolerance: Tolerance) -> Iterator[tuple]:
+def _verified(pattern: np.ndarray, text: np.ndarray, beginnings: np.ndarray, tolerance: Tolerance) -> Iterator[tuple]:
+    """The start, end, edits and kind of an item's occurrences near some beginnings, and of its parts outside those."""
+    size, beginnings, is_taken = len(pattern), np.unique(beginnings), np.zeros(len(text), bool)
+    for low, high in zip(*merge_spans(*np.clip([beginnings - size, beginnings + 2 * size], 0, len(text)))):
+        for start, end, edits in occurrences(pattern.tolist(), text[low:high].tolist(), tolerance.edits(size)):
+            is_taken[low + start : low + end] = True
+            yield low + start, low + end, edits, "short" if size < tolerance.short_words else "whole"
+    for beginning in beginnings if tolerance.part_words else ():
+        places = np.arange(max(beginning, 0), min(beginning + size, len(text)))
+        agrees = (text[places] == pattern[places - beginning]) & ~is_taken[places]
+        for start, end in max(beginning, 0) + np.flatnonzero(np.diff(agrees, prepend=0, append=0)).reshape(-1, 2):
+            if end - start >= tolerance.part_words:
+                is_taken[start:end] = True
+                yield start, end, 0, "part"
+
+
+def _candidates(symbols: np.ndarray, borders: np.ndarray, index: dict, tolerance: Tolerance) -> Iterator[tuple]:
     """Each item and text that share a key, and the positions near which the item would begin."""
-    marks, found = index["pairs"][_pair_slots(symbols)], [np.empty((2, 0), np.int64)]
-    known = np.flatnonzero(marks)
+    marks, found = index["pairs"][_pair_slots(symbols, index["pairs"])], [np.empty((2, 0), np.int64)]
+    known = np.flatnonzero(marks * (symbols[1:] != 0))
     marks = marks[known]
     for size, table in index["tables"].items():
-        starts = _plausible_starts(known[marks & 1 << size - 1 != 0], size, tolerance.edits(size), len(symbols))
-        found.extend(_collisions(symbols, starts, size, table, tolerance))
-    segments, windows = np.concatenate(found, axis=1)
-    (items, offsets), rows = index["segments"][:, segments], np.searchsorted(words.first, windows, "right") - 1
-    order = np.lexsort([rows, items])
+        edits = tolerance.edits(size)
+        starts = _plausible_starts(known[marks & 1 << size - 1 != 0], size, edits, len(symbols))
+        for segments, windows in _collisions(symbols, starts, size, table, tolerance):
+            # A few common words make a key agree by chance. A true window has nearly all words of the segment.
+            places = index["segments"][segments]
+            wanted, present = index["symbols"][places[:, None] + np.arange(size)], False
+            for step in range(-edits, size + edits):
+                present |= wanted == symbols.take(windows + step, mode="clip")[:, None]
+            found.append(np.stack([places, windows])[:, present.sum(axis=1) >= size - edits])
+    places, windows = np.concatenate(found, axis=1)
+    items, rows = np.searchsorted(index["first"], places, "right") - 1, np.searchsorted(borders, windows, "right") - 1
+    order, beginnings = np.lexsort([rows, items]), windows - (places - index["first"][items])
     for low, high in pairwise([*run_starts(items[order], rows[order]), len(order)]):
-        hits = order[low:high]
-        yield items[hits[0]], int(rows[hits[0]]), windows[hits] - offsets[hits]
+        yield items[order[low]], int(rows[order[low]]), beginnings[order[low:high]]
 
 
 def _plausible_starts(known_pairs: np.ndarray, size: int, edits: int, word_count: int) -> np.ndarray:
@@ -212,7 +264,7 @@ def _plausible_starts(known_pairs: np.ndarray, size: int, edits: int, word_count
     run_ends = known_pairs[needed - 1 :]
     run_begins = known_pairs[: len(run_ends)]
     dense = run_begins[run_ends - run_begins < size + edits]
-    return covered(np.maximum(dense - 2 * edits, 0), dense + 1)
+    return covered(np.maximum(dense - 2 * edits, 0), dense + edits + 1)
 
 
 def _collisions(

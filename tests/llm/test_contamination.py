@@ -1,12 +1,15 @@
 """Finding benchmark items in documents."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from placeflow.llm import contamination, queries
-from placeflow.llm.contamination import find_leaks, random_walks, without_leaks
+from placeflow.llm.contamination import SHORTEST_PART, Tolerance, find_leaks, random_walks, without_leaks
 from tests.llm.corpus import frame, odd_documents, plan_of, prose
 from tests.support import assert_same_rows
 
@@ -53,6 +56,55 @@ def test_recall_with_all_edits_used_up_and_nothing_beyond_them(spark):
     assert len({row.doc_id for row in leaks}) >= 0.99 * 600
 
 
+def searched(items, texts, tolerance=Tolerance(), per_batch=10_000):
+    """What a task finds for lists of words."""
+    benchmark = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    index = SimpleNamespace(value=contamination._build_index(benchmark, tolerance))
+    batches = pa.table({"doc_id": range(len(texts)), "text": list(map(" ".join, texts))}).to_batches(per_batch)
+    found = contamination._search(index, tolerance, batches)
+    return sorted(tuple(row.values()) for batch in found for row in batch.to_pylist())
+
+
+def least_edits(item, words):
+    """The edit distance to the nearest stretch of the words, from the full table."""
+    row, steps = np.zeros(len(words) + 1, int), np.arange(len(words) + 1)
+    for count, word in enumerate(item, 1):
+        row = np.append(count, np.minimum(row[:-1] + (np.array(words) != word), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row.min()
+
+
+EDITS = {
+    "scattered": lambda words, count, at: with_edits(words, count, random.Random(at)),
+    "gap": lambda words, count, at: words[:at] + words[at + count :],
+    "insertion": lambda words, count, at: words[:at] + prose(at, count) + words[at:],
+    "no head": lambda words, count, at: words[count:],
+    "no tail": lambda words, count, at: words[:-count],
+    "evenly": lambda words, count, at: [word for place, word in enumerate(words) if place % 5 != 4],
+}
+
+
+@pytest.mark.parametrize("edit", EDITS)
+def test_recall_against_a_full_search_holds_for_any_placing_of_edits_and_any_batches(edit):
+    draw, items = random.Random(1), [prose(f"item{number}", 5 + number % 60) for number in range(300)]
+    passages = [EDITS[edit](item, len(item) // 5, draw.randint(0, len(item) * 4 // 5)) for item in items]
+    texts = [[*prose(f"a{n}", n % 3), *passage, *prose(f"b{n}", n % 2)] for n, passage in enumerate(passages)]
+    expected = {(number, number, least_edits(*pair)) for number, pair in enumerate(zip(items, texts))}
+    leaks = searched(items, texts)
+    found = {(doc_id, item_id, edits) for doc_id, item_id, _, _, edits, _ in leaks}
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+    assert searched(items, texts, per_batch=1) == leaks
+
+
+def test_every_long_part_is_found_on_request_and_ties_go_to_the_first_end():
+    item = prose("item", 59)
+    parts = [["before", *item[start : start + SHORTEST_PART]] for start in range(60 - SHORTEST_PART)]
+    assert not searched([item], parts)
+    found = searched([item], [*parts, item[: SHORTEST_PART - 1]], Tolerance(part_words=SHORTEST_PART))
+    assert found == [(doc_id, 0, 1, 1 + SHORTEST_PART, 0, "part") for doc_id in range(len(parts))]
+    assert searched([list("abcde")], [list("abcdx")]) == [(0, 0, 0, 4, 1, "whole")]
+
+
 def test_places_shards_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(contamination, "SHARD_BYTES", 1000)
     item, long_item = prose(1, 20), " ".join(prose(2, 300))
@@ -68,9 +120,11 @@ def test_places_shards_and_odd_rows(spark, monkeypatch):
     ]
     docs, benchmark = frame(spark, rows), frame(spark, items, BENCHMARK)
     places = [(1, 1, 21, 0), (1, 22, 42, 0), (None, 0, 19, 1)]
-    expected = [(doc_id, item_id, *place) for doc_id, *place in places for item_id in (1, None)]
-    assert_same_rows(find_leaks(docs, benchmark), [*expected, (4, 5, 150_000, 150_300, 0)])
-    kept = without_leaks(docs, benchmark)
+    expected = [(doc_id, item_id, *place, "whole") for doc_id, *place in places for item_id in (1, None)]
+    expected += [(doc_id, 4, 0, 2, 0, "short") for doc_id in (None, 9007, 9007)]
+    assert_same_rows(find_leaks(docs, benchmark), [*expected, (4, 5, 150_000, 150_300, 0, "whole")])
+    assert_same_rows(without_leaks(docs, benchmark).select("doc_id", "text"), [*rows[1:3], *odd_documents()[:6]])
+    kept = without_leaks(docs, benchmark, pardon_short=True)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [*rows[1:3], *odd_documents()])
 
