@@ -6,7 +6,7 @@ that they came with, whatever those are called, and an empty table passes throug
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.llm.contamination import without_leaks
+from placeflow.llm.contamination import SHORTEST_PART, Tolerance, without_leaks
 from placeflow.llm.languages import LanguageModel
 from placeflow.llm.near_duplicates import without_near_duplicates
 from placeflow.llm.packing import pack_documents
@@ -45,12 +45,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null texts stay, and ids play no part.
+    """Drop the documents that hold a benchmark item, or 17 words of one in a row, as cutting repeats may leave.
 
-    Empty texts stay too, and repeated rows share their fate.
+    Null and empty texts stay, ids play no part, and repeated rows share their fate.
     Long texts are read whole, other columns pass through, and an empty table stays empty.
     """
-    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"), Tolerance(part_words=SHORTEST_PART))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
