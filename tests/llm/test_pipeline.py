@@ -52,6 +52,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert {row.doc_id for row in packed.select("doc_id").collect()} == set(after)
 
 
+def test_an_item_that_the_cut_breaks_up_is_still_caught(spark, tmp_path):
+    item = prose("long item", 59)
+    frame(spark, [(1, " ".join(item))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, [(1, " ".join([text(1), *item])), (2, " ".join([text(2), *item[:35]]))])
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert [(row.doc_id, row.text.strip()) for row in docs.collect()] == [(2, text(2))]
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_run_reads_the_folder_and_leaves_only_its_result(spark, folder, count):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
