@@ -5,6 +5,11 @@ times over, and names the nearest signed axis. A bucket is several such hashes.
 one bucket per table, and also probes those that it missed most narrowly. Vectors that meet are
 compared exactly, tile by tile; a tile returns counts and a spanning forest, never the pairs.
 
+Embeddings tend to share a direction, which would crowd them into a few buckets. It is measured on a
+sample and subtracted before hashing. That widens the angle between linked vectors, so the number of
+tables is measured on the sample too. If keeping strangers apart would take too many, the tables are
+*dense* instead: each bucket fills about a tile, so the work per vector grows like a cube root of their number.
+
 A crowd of near copies needs no comparing at all: vectors within half the threshold angle of one centre,
 a *core*, are all linked with each other. Only the rest of a crowd is compared with all of it.
 """
@@ -38,10 +43,17 @@ from placeflow.storage.scratch import keeps_only_result, materialize, materializ
 BLOCK_VECTORS = 256
 # Buckets per vector and table, so that strangers rarely meet however many vectors there are.
 SPARSENESS = 500
+# The share of a block that a bucket of a dense table fills, and how many bucket keys cost as much as a vector.
+DENSE_FILL, KEYS_PER_VECTOR = 0.75, 16
 MIN_WIDTH = 16
 ROTATED_CELLS = 1 << 17
 CALIBRATION_PAIRS = 2000
+# The sample has at most this many vectors, and this many values between them.
+SAMPLE_VECTORS, SAMPLE_CELLS = 2000, 1 << 22
+# A shared direction is subtracted if at least so many unlinked vectors have at least this mean cosine.
+MIN_STRANGERS, MIN_MEAN_COSINE = 100, 0.1
 
+_WIDTH_BITS = "length(bin(size(vector) - 1))"
 _USABLE = (
     "id IS NOT NULL AND exists(vector, x -> x <> 0)"
     " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
@@ -50,26 +62,46 @@ _USABLE = (
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """The hash tables for vectors that are padded to ``width``, a power of two."""
+    """The hash tables for vectors that are padded to ``width``, a power of two. A hash chooses among ``axes``."""
 
     width: int
-    hashes: int
     probes: int
+    hashes: int = 1
+    axes: int = 1
     tables: int = 1
     seed: int = 0
+    centre: tuple[float, ...] = (0.0,)
+    is_dense: bool = False
 
     @classmethod
-    def plan(cls, width: int, count: int, threshold: float, recall: float, probes: int, seed: int) -> "CrossPolytope":
-        """Enough hashes to keep ``count`` vectors apart, and enough tables to find pairs at the threshold.
+    def plan(
+        cls, sample: np.ndarray, count: int, threshold: float, recall: float, probes: int, seed: int
+    ) -> "CrossPolytope":
+        """Buckets for ``count`` vectors, and enough tables to find pairs at the threshold.
 
-        What one table finds is measured on random pairs at exactly that cosine, as it depends on nothing else.
+        What one table finds is measured on pairs at exactly that cosine. Without a centre it depends on nothing
+        else. With one, each pair starts at a vector of the padded ``sample`` and leans towards another.
         """
-        single = cls(width, math.ceil(math.log(SPARSENESS * count, 2 * width)), min(probes, width), seed=seed)
-        first, aside = np.random.default_rng(seed).standard_normal((2, CALIBRATION_PAIRS, width), np.float32)
-        first = _unit(first)
-        aside = _unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
-        ours = single.buckets(first)[:, 0]
-        theirs = single.buckets(threshold * first + math.sqrt(1 - threshold**2) * aside)[:, 0]
+        width, random = sample.shape[1], np.random.default_rng(seed)
+        sparse = cls(width, min(probes, width), seed=seed)
+        sample = _unit(sample).astype(np.float32)
+        strangers = sample[~np.tril(sample @ sample.T >= threshold, -1).any(axis=1)]
+        centre = strangers.mean(axis=0)
+        if len(strangers) < MIN_STRANGERS or centre @ centre < MIN_MEAN_COSINE:
+            pairs = _pairs(*random.standard_normal((2, CALIBRATION_PAIRS, width), np.float32), threshold)
+            return sparse._sized(SPARSENESS * count, pairs, recall)
+
+        pairs = _pairs(*(random.choice(half, CALIBRATION_PAIRS) for half in np.array_split(strangers, 2)), threshold)
+        sparse = replace(sparse, centre=tuple(centre.tolist()))._sized(SPARSENESS * count, pairs, recall)
+        dense = replace(sparse, probes=1, is_dense=True)._sized(count / (DENSE_FILL * BLOCK_VECTORS), pairs, recall)
+        return dense if KEYS_PER_VECTOR * dense.tables < sparse.probes * sparse.tables else sparse
+
+    def _sized(self, buckets: float, pairs: tuple[np.ndarray, np.ndarray], recall: float) -> "CrossPolytope":
+        """This plan with at least so many buckets per table, and the tables that the recall then takes."""
+        hashes = max(math.ceil(math.log(buckets, 2 * self.width)), 1)
+        axes = int(np.clip(math.ceil(buckets ** (1 / hashes) / 2), self.probes, self.width))
+        single = replace(self, hashes=hashes, axes=axes, tables=1)
+        ours, theirs = (single.buckets(side)[:, 0] for side in pairs)
         met = ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1).sum()
         return replace(single, tables=math.ceil(math.log(1 - recall, 1 - max(met - 1, 1) / CALIBRATION_PAIRS)))
 
@@ -77,7 +109,8 @@ class CrossPolytope:
         """For each vector and table, its own bucket followed by the next likeliest for its neighbours."""
         count, length = vectors.shape
         padded = np.zeros((self.width, count), np.float32)
-        padded[:length] = vectors.T
+        padded[:length] = _unit(vectors).T
+        padded -= np.float32(self.centre)[:, None]
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), (self.tables, self.hashes, 3, self.width))
         found = np.empty((count, self.tables, self.probes), np.uint64)
         # The i-th best so far with the j-th best axis has (i + 1)(j + 1) - 1 better rivals, so few can make the cut.
@@ -97,10 +130,16 @@ class CrossPolytope:
         """The signed axes nearest to each rotated vector, and by how much each falls short of the first."""
         for signs in flips:
             columns = hadamard(columns * signs[:, None])
-        axes, scores = _least(-np.abs(np.ascontiguousarray(columns.T)), self.probes)
+        axes, scores = _least(-np.abs(np.ascontiguousarray(columns[: self.axes].T)), self.probes)
         return (2 * axes + (np.take_along_axis(columns.T, axes, 1) < 0)).astype(np.uint64), scores - scores[:, :1]
 
 
+def _pairs(first: np.ndarray, towards: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    first = _unit(first)
+    aside = _unit(towards - first * (first * towards).sum(axis=1, keepdims=True))
+    return first, cosine * first + math.sqrt(1 - cosine**2) * aside
+
+
 def _least(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and values of each row's few least entries, in order. They are struck out of ``rows``."""
     every, places, values = np.arange(len(rows)), [], []
@@ -129,8 +168,9 @@ def similar_vector_groups(
 
     Two vectors are linked only if their cosine, in double precision, is ``threshold`` or more. A pair
     right at the threshold is found with the chance ``recall``, a closer one more surely, and equal
-    vectors always. ``n_links`` counts the other rows linked directly. The component is the least id
-    that a chain of links reaches, and that row is the one kept.
+    vectors always; only pairs that lie unusually near a direction shared by all are found less surely.
+    ``n_links`` counts the other rows linked directly. The component is the least id that a chain of links
+    reaches, and that row is the one kept.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     vectors of different lengths not with each other. A row without an id is kept, with no links and
@@ -143,16 +183,19 @@ def similar_vector_groups(
     rows = rows.selectExpr("*", f"IF({_USABLE}, {digest}, array(id)) AS digest")
     measures = "min(id) AS id", "count(*) AS size", "first(vector) AS vector"
     distinct = materialize(aggregate(rows.where(_USABLE), ["digest"], *measures))
-    widths = aggregate(distinct, ["length(bin(size(vector) - 1)) AS bits"], "count(*)").collect()
+    widths = aggregate(distinct, [_WIDTH_BITS], "count(*)").collect()
     plans = {
-        bits: CrossPolytope.plan(max(1 << bits, MIN_WIDTH), count, threshold, recall, probes, seed)
+        bits: CrossPolytope.plan(_sample(distinct, bits), count, threshold, recall, probes, seed)
         for bits, count in widths
     }
     hashed = deal_out(distinct.select("id", "vector"), ["id"]).mapInArrow(
-        partial(_hash_vectors, plans), "id bigint, probes bigint, buckets array<bigint>"
+        partial(_hash_vectors, plans), "id bigint, probes bigint, is_dense boolean, buckets array<bigint>"
     )
-    entries = materialize(hashed).selectExpr("id", "probes", "posexplode(buckets) AS (place, bucket)")
-    members = neighbourhoods(entries.selectExpr("id", "bucket", "place % probes = 0 AS resident"))
+    entries = materialize(hashed).selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (place, bucket)")
+    members = neighbourhoods(entries.where("NOT is_dense").selectExpr("id", "bucket", "place % probes = 0 AS resident"))
+    if any(plan.is_dense for plan in plans.values()):
+        # Full buckets hold mostly strangers, so uniting them would spare nothing.
+        members = materialize(members.union(entries.where("is_dense").select("bucket", "id").distinct()))
 
     found = materialize(_count_links(members, distinct.drop("digest"), threshold))
     components = connected_components(found.where("id <> root").selectExpr("root AS source", "id AS target"))
@@ -170,6 +213,15 @@ def similar_vector_groups(
     )
 
 
+def _sample(vectors: DataFrame, bits: int) -> np.ndarray:
+    """Some of the vectors whose length needs that many bits, padded to their common width."""
+    width = max(1 << bits, MIN_WIDTH)
+    alike = vectors.where(f"{_WIDTH_BITS} = {bits}").orderBy("digest")
+    chosen = alike.limit(min(SAMPLE_VECTORS, SAMPLE_CELLS // width + 1)).toArrow()
+    rows = _matrix(chosen["vector"].combine_chunks())
+    return np.pad(rows, [(0, 0), (0, width - rows.shape[1])])
+
+
 def _count_links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Rows whose ``links`` add up to those of their ``id``, each with a ``root`` that the id is connected to."""
 
@@ -244,6 +296,7 @@ def _hash_vectors(plans: dict[int, CrossPolytope], batches: Batches) -> Batches:
                     {
                         "id": part["id"],
                         "probes": np.full(part.num_rows, plan.probes),
+                        "is_dense": np.full(part.num_rows, plan.is_dense),
                         "buckets": lists(buckets.ravel(), buckets[0].size * np.arange(part.num_rows + 1)),
                     }
                 )

@@ -59,6 +59,27 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert len(dropped) >= 0.995 * 2000
 
 
+def test_vectors_with_a_shared_direction_keep_their_links_and_are_not_all_compared(spark, monkeypatch):
+    def counted(members):
+        tile_rows.append((tiles := pair_blocks(members)).count())
+        return tiles
+
+    tile_rows, random = [], np.random.default_rng(3)
+    monkeypatch.setattr(similar_vectors, "pair_blocks", counted)
+    for count in (4000, 16_000):
+        # The mean cosine is 0.8, and a tenth of the vectors have a partner just above the threshold.
+        cloud = unit(2 + random.standard_normal((count, 64)))
+        first, aside = cloud[: count // 10], cloud[-count // 10 :]
+        aside = unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
+        vectors = np.concatenate([cloud, 0.951 * first + np.sqrt(1 - 0.951**2) * aside])
+        expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+        groups = similar_vector_groups(frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS))
+        found = groups.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+        assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+    # Tiling all pairs would take 16 times as many rows for the larger cloud, 69 per vector.
+    assert tile_rows[1] < 6 * tile_rows[0] and tile_rows[1] < 35 * len(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     usable = [(20, [3.0, 4.0]), (21, [3e200, 4e200]), (22, [3.0, 4.0, 0.0]), (23, [5.0]), (23, [5.0])]
