@@ -67,7 +67,7 @@ def test_a_filter_stays_sharp_and_changes_no_result_when_keys_outgrow_it(spark,
 def test_false_positives_stay_rare_as_keys_grow(spark, as_on_a_cluster, monkeypatch, key_count):
     monkeypatch.setattr(membership, "FILTER_WORDS", 100_000)
     suspects = membership.might_match(spark.range(-50_000, 50_000), spark.range(key_count), ["id"])
-    strangers, members = suspects.selectExpr("count_if(id < 0)", "count_if(id >= 0)").first()
+    strangers, members = suspects.selectExpr("count_if(id < 0)", f"count_if(id BETWEEN 0 AND {key_count - 1})").first()
     assert strangers < 0.01 * 50_000 and members == min(key_count, 50_000)
 
 
