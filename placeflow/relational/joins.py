@@ -60,13 +60,13 @@ def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` reads fits under ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads."""
+    room = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    for index in range(sources.size()):
+        room -= int(sources.apply(index).stats().sizeInBytes())
+        if room < 0:
+            return False
+    return True
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1", also: Sequence[Sequence[str]] = ()) -> HotKeys:

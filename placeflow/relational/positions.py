@@ -4,7 +4,6 @@ Which rows are wanted is worked out on narrow columns, among them the *locator*
 table is then read once more, and only the rows with those locators leave the scan.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.sql import listed
-from placeflow.relational.joins import input_bytes, is_small
+from placeflow.relational.joins import is_small
 from placeflow.relational.keyed import aggregate
 from placeflow.session import side_by_side
 from placeflow.storage.scratch import materialize, materialize_measuring
@@ -25,10 +24,6 @@ Step = Callable[[DataFrame], DataFrame]
 SHARD_WORDS = 1 << 20
 SHARDS_AT_ONCE = 4
 
-# By default Spark reads this much in one task, however many cores are idle.
-_SPLIT_BYTES = 4 << 20
-_LANE_BYTES = 512 << 10
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -66,7 +61,7 @@ class Positioned:
         """
         wanted = wanted.select(*self.locator).where("_file IS NOT NULL")
         if self.is_small:
-            return then(self._in_lanes().join(F.broadcast(wanted), list(self.locator), "semi"))
+            return then(self.rows.join(F.broadcast(wanted), list(self.locator), "semi"))
         words = aggregate(wanted, ["_file", "_row div 64 AS _word"], "bit_or(shiftleft(1L, int(_row % 64))) AS _bits")
         words, (size, files) = materialize_measuring(words, "count(*)", "collect_set(_file)")
         if not size or size <= SHARD_WORDS:
@@ -83,14 +78,6 @@ class Positioned:
         is_marked = F.expr("_file = _bitmap_file AND _row div 64 = _word AND getbit(_bits, int(_row % 64)) = 1")
         return rows.join(F.broadcast(words.withColumnRenamed("_file", "_bitmap_file")), is_marked, "semi")
 
-    def _in_lanes(self) -> DataFrame:
-        """A small table has too few splits for all cores, so several tasks read each and share out its rows."""
-        size, cores = input_bytes(self.rows), self.rows.sparkSession.sparkContext.defaultParallelism
-        lanes = min(cores // max(math.ceil(size / _SPLIT_BYTES), len(self.rows.inputFiles()), 1), size // _LANE_BYTES)
-        if lanes < 2:
-            return self.rows
-        return reduce(DataFrame.union, (self.rows.where(f"_row % {lanes} = {lane}") for lane in range(lanes)))
-
 
 @dataclass(frozen=True)
 class Clustered:

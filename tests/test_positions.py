@@ -52,8 +52,7 @@ def test_exactly_the_wanted_rows_are_read_and_other_files_stay_closed(
     assert table.pick(wanted.where("id < 0")).isEmpty()
 
 
-def test_a_small_table_is_shared_out_among_tasks_without_a_shuffle(four_files, monkeypatch):
-    monkeypatch.setattr(positions, "_LANE_BYTES", 1)
+def test_a_small_table_is_picked_from_without_any_shuffle(four_files):
     table = Positioned.of(four_files[0])
     picked = table.pick(table.rows.where("id % 3 = 0"))
     assert_same_rows(picked.select("id"), zip(range(0, 2000, 3)))
