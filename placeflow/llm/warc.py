@@ -66,7 +66,8 @@ def write_archives(
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, that with the least id is a
     response and the others are revisits of it. Each record is a gzip member of its own. A null page
     is an empty payload, and a missing address is ``about:blank``. A row without an id is a response
-    that nothing refers to. A repeated row is written again, under the same record id.
+    that nothing refers to. A repeated row is written again, under the same record id. A very long
+    page is written whole: it is one cell in Spark, and reaches the writer in chunks.
 
     Files get new names, and that name only when whole. A lost executor can leave files behind whose
     records were written again, so the returned list, not the folder, says what belongs to the run.
@@ -101,6 +102,7 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     up to its end as ``bytes_so_far`` and ``digest_so_far``. Every record has a row that ``is_last``,
     which also holds the ``headers`` under lower-case names. The payload of an HTTP message is its body.
     A file that is cut short or is no archive raises an error that names it.
+    Null names and other columns are ignored, and an empty table gives no rows.
     """
     spread = deal_out(files.select("file").where("file IS NOT NULL"), ["file"])
     return spread.mapInArrow(partial(_read_files, chunk_bytes), from_arrow_schema(_CHUNKS))
@@ -112,6 +114,7 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     The columns are ``record_id``, ``record_type``, ``url``, ``page_id``, the full ``payload_bytes`` and
     ``payload_digest`` as read, the page that a revisit ``refers_to``, and whether the digest is the one
     declared, as ``intact``. The last four are null for a revisit whose original is not among the chunks.
+    Other columns are ignored, and an empty table gives no rows.
     """
     records = chunks.where("is_last").selectExpr(
         "record_id",
