@@ -58,9 +58,9 @@ class ElementStore:
             rows = maps.elements(maps.read_answers(log, missing)).selectExpr("*", bucketing.column)
             rows = rows.select(stored.columns)
             if len(draft.layout(_ELEMENTS).parts) >= self.max_parts:
-                current = materialize(latest(known, ["area_id"]).unionByName(wanted.select(known.columns)).distinct())
-                rows = rows.unionByName(spread_join(stored, current.select("capture_id"), ["capture_id"], "semi"))
-                parsed = current
+                of_other_areas = latest(known, ["area_id"]).join(wanted, "area_id", "anti")
+                parsed = materialize(of_other_areas.unionByName(wanted.select(known.columns)))
+                rows = rows.unionByName(spread_join(stored, parsed.select("capture_id"), ["capture_id"], "semi"))
                 draft.clear(_ELEMENTS, _PARSED)
             by_area = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "area_id", "el_pos")
             by_area.write.parquet(draft.new_part(_ELEMENTS, buckets=bucketing.total), partitionBy="bucket")

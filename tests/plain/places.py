@@ -158,7 +158,8 @@ class PlainPlaces(PlainTables):
             for _, at, role in sorted(claims.values()):
                 positions[role] = at
             for number, cells in enumerate(m.records):
-                listings.append((*("" if at is None else tidy(cells[at]) for at in positions), m.archive, m.name, number))
+                fields = ("" if at is None else tidy(cells[at]) for at in positions)
+                listings.append((*fields, m.archive, m.name, number))
         return [
             (*place, {None: "recovered", place[:6]: "unchanged"}.get(ingested.get(place[0]), "corrected"))
             for place in firsts([place for place in listings if all(place[:2])], lambda place: place[0])

@@ -53,7 +53,8 @@ def test_distances_equal_a_plain_search_however_the_edges_are_cut(spark, block_s
                     waiting.append(target)
         expected += [(origin, *reached) for reached in steps.items()]
     table = spark.createDataFrame(edges, "source string, target string, only_for string")
-    assert_same_rows(distances_from(table, spark.createDataFrame(starts, ["origin", "node"]), "0", block_size), expected)
+    origins = spark.createDataFrame(starts, ["origin", "node"])
+    assert_same_rows(distances_from(table, origins, "0", block_size), expected)
 
 
 def test_columns_are_claimed_by_a_majority_of_their_distinct_values(spark, tmp_path):
@@ -80,4 +81,5 @@ def test_columns_are_claimed_by_a_majority_of_their_distinct_values(spark, tmp_p
 def test_without_known_places_nothing_is_repaired(spark, odd_dir, tmp_path):
     folder = write_odd_rows(tmp_path)
     write_table(f"{folder}/place_rows.parquet", "place_rows", [])
-    assert_same_rows(export_column_repair(spark, folder), [(*row, "unchanged") for row in plain(odd_dir).places_ingest()])
+    expected = [(*row, "unchanged") for row in plain(odd_dir).places_ingest()]
+    assert_same_rows(export_column_repair(spark, folder), expected)
