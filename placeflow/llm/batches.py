@@ -78,6 +78,12 @@ def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The half-open stretches of ``data``, which may overlap."""
+    stretches = pa.LargeListViewArray.from_arrays(starts, ends - starts, data)
+    return from_flat_bytes(stretches.flatten().to_numpy(), offsets_of(ends - starts))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` between successive offsets, as an array column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

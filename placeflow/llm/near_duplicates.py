@@ -6,12 +6,16 @@ A task reports only a spanning forest of the links that it finds, so a group cos
 
 A large neighbourhood is first compared in overlapping random blocks, which connects a group of near
 copies in linear time. Of the documents then outside its largest group, most have too many shingles
-that no other member has, and provably link with nothing. The rest is compared with all of it.
+that no other member has, and provably link with nothing.
+
+What is left is a *crowd*, such as the pages filled into one template. It is banded again with longer
+bands, as long as that saves work, and its members meet as parity bitmaps instead of texts. Only those
+that the bitmaps cannot prove apart are compared in full.
 """
 
 import hashlib
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 
@@ -21,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeflow.llm.batches import Batches, lists, offsets_of, portions, run_starts, texts_of
+from placeflow.llm.batches import Batches, lists, offsets_of, portions, ranges, run_starts, texts_of
 from placeflow.llm.neighbourhoods import (
     TILE,
     join_counted,
@@ -32,20 +36,28 @@ from placeflow.llm.neighbourhoods import (
     still_parted,
     with_block_count,
 )
-from placeflow.llm.words import GOLDEN, Words, chain, mix, sliding
+from placeflow.llm.parity import parity_bitmap, possible_links
+from placeflow.llm.words import GOLDEN, Words, chain, mix, number_pairs, sliding
 from placeflow.relational.graph import connected_components, union_find
+from placeflow.relational.joins import deal_out
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import might_match, without_matches
-from placeflow.storage.scratch import keeps_only_result, materialize, materialize_counting
+from placeflow.storage.scratch import keeps_only_result, materialize, materialize_counting, materialize_measuring
 
 # A block holds about this many documents, and fewer if they have more shingles than this between them.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 500_000
+# A block holds this many times as many bitmaps as texts.
+BITMAPS_PER_TEXT = 8
 # Every shingle that is being sketched holds an order of all slots, so few are taken at a time.
 SKETCHED_BYTES = 300_000
 SHUFFLED_ELEMENTS = 50_000
+SIGNATURE_SLOTS = 320
 MATRIX_CELLS = 1 << 22
 
+_SKETCHES = "id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+_SHINGLES = "id bigint, holder bigint, n_shingles bigint, shingle bigint"
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -66,6 +78,15 @@ class Resemblance:
         differs = 1 - self.threshold**self.band_size
         return math.ceil(math.log(self.miss_rate, differs)) if differs else 1
 
+    @property
+    def fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    def with_longer_bands(self) -> "Resemblance":
+        """The same links, as surely found, with about twice as many bands."""
+        halving = math.log(0.5, min(self.threshold, 0.99))
+        return replace(self, band_size=self.band_size + math.ceil(halving))
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct shingle hashes of each text."""
         words = Words.split(pc.ascii_lower(texts))
@@ -79,13 +100,34 @@ class Resemblance:
                 sets.append(sliding(hashes[low:high], high - low) + np.uint64(high - low))
         return sets
 
+    def numbered_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct shingles of each text, as numbers that are equal only where the words are."""
+        words = Words.split(pc.ascii_lower(texts))
+        counts = words.counts()
+        # Zeros fill a short text up to one shingle.
+        bounds = offsets_of(np.maximum(counts, self.shingle_words))
+        padded = np.zeros(bounds[-1], np.int64)
+        padded[ranges(bounds[:-1], counts)] = words.numbers() + 1
+        shingles = sliding(padded, self.shingle_words, number_pairs)
+        totals = (np.diff(bounds) - self.shingle_words + 1) * (counts > 0)
+        ordered = (np.sort(shingles[low : low + total]) for low, total in zip(bounds, totals))
+        return [numbers[run_starts(numbers)] for numbers in ordered]
+
+    def band_keys(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A (set, band) array. Bands that exceed ``SIGNATURE_SLOTS`` come from several independent signatures."""
+        keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(sets), 1))
+        step = max(SIGNATURE_SLOTS // self.band_size, 1)
+        for low in range(0, self.bands, step):
+            some, seed = keys[:, low : low + step], mix(np.array([low], np.uint64))
+            signatures = super_min_hash([elements ^ seed for elements in sets], some.shape[1] * self.band_size)
+            for place in range(self.band_size):
+                some[:] = chain(some, signatures[:, place :: self.band_size])
+        return keys
+
     def sketch(self, batches: Batches) -> Batches:
         for batch in portions(batches, size=SKETCHED_BYTES):
             sets = self.shingle_sets(batch["text"])
-            signatures = super_min_hash(sets, self.bands * self.band_size).reshape(-1, self.band_size)
-            buckets = np.tile(np.arange(self.bands, dtype=np.uint64), len(sets))
-            for values in signatures.T:
-                buckets = chain(buckets, values)
+            buckets = self.band_keys(sets).ravel()
             yield pa.record_batch(
                 {
                     "id": batch["doc_id"],
@@ -106,11 +148,29 @@ class Resemblance:
                 "shingle", np.concatenate(sets).view(np.int64)
             )
 
+    def draw_bitmaps(self, batches: Batches) -> Batches:
+        """Replace each text by its ``n_shingles`` and their parity ``bitmap``."""
+        for batch in portions(batches):
+            sets = self.shingle_sets(batch["text"])
+            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
+            yield sized.append_column("bitmap", pa.array(map(parity_bitmap, sets), pa.binary()))
+
+    def screen(self, tile: pa.RecordBatch) -> pa.RecordBatch:
+        """The groups within which a tile's bitmaps allow new links. Equal groups of other tiles get the same pivot."""
+        ids, components = tile["id"].to_numpy(), tile["component"].to_numpy()
+        roots = np.arange(len(ids))
+        for first, second in possible_links(tile["bitmap"], tile["n_shingles"].to_numpy(), float(self.fraction)):
+            if (is_new := (components[first] != components[second]) & (roots[first] != roots[second])).any():
+                roots = union_find(len(ids), roots[first[is_new]], roots[second[is_new]])[roots]
+        pivots = np.zeros(len(ids), np.uint64)
+        np.add.at(pivots, roots, mix(ids.view(np.uint64) + GOLDEN))
+        grouped = pa.record_batch({"pivot": pivots[roots].view(np.int64), "id": ids, "share": tile["share"]})
+        return grouped.filter(np.bincount(roots)[roots] > 1)
+
     def link(self, tile: pa.RecordBatch) -> pa.RecordBatch:
-        """Compare the full sets of a tile's documents, and return edges that connect the linked ones."""
-        sets = self.shingle_sets(tile["text"])
+        """Compare the full sets of a tile's documents by their words, and return edges that connect the linked ones."""
+        sets, least = self.numbered_sets(tile["text"]), self.fraction
         sizes, common = np.array([len(shingles) for shingles in sets]), intersection_sizes(sets)
-        least = Fraction(self.threshold).limit_denominator(10_000)
         linked = (common > 0) & (least.denominator * common >= least.numerator * (sizes[:, None] + sizes - common))
         ids = tile["id"].to_numpy()
         roots = ids[union_find(len(ids), *np.nonzero(np.triu(linked, 1)))]
@@ -129,8 +189,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     texts = texts_of(docs)
-    schema = "id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
-    sketches = materialize(texts.mapInArrow(resemblance.sketch, schema))
+    sketches = materialize(texts.mapInArrow(resemblance.sketch, _SKETCHES))
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     classes = aggregate(usable, ["digest"], "min(id) AS original", "count(*) AS size").where("size > 1")
     copies = join_counted(usable.select("id", "digest"), materialize(classes), "digest", "inner")
@@ -142,8 +201,8 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     members = materialize(members.join(aggregate(usable, ["id"], f"{share} AS share"), "id"))
     members, crowded = materialize_counting(with_block_count(members, "share"), "blocks > 1")
 
-    def with_texts(rows: DataFrame) -> DataFrame:
-        return rows.join(might_match(texts.withColumnRenamed("doc_id", "id"), rows, ["id"]), "id")
+    def with_texts(rows: DataFrame, source: DataFrame = texts.withColumnRenamed("doc_id", "id")) -> DataFrame:
+        return rows.join(might_match(source.select("id", "text"), rows, ["id"]), "id")
 
     def links(tiles: DataFrame) -> DataFrame:
         return map_tiles(tiles.select(*TILE, "id", "text"), resemblance.link, "source bigint, target bigint")
@@ -152,9 +211,13 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     components = connected_components(edges)
     if crowded:
         parted = still_parted(members.where("blocks > 1"), components)
-        unsettled, count = materialize_counting(_might_link(parted, _size_limits(with_texts(parted), resemblance)))
+        crowd, count = materialize_counting(with_texts(materialize(parted.select("id", "share").distinct())))
+        if count:
+            unsettled, count = materialize_counting(_might_link(parted, _size_limits(crowd, resemblance)))
         if count:
-            tiles = pair_blocks(with_texts(materialize(outer_blocks_first(unsettled))))
+            suspects, count = materialize_counting(_screened(unsettled, crowd, components, resemblance))
+        if count:
+            tiles = pair_blocks(with_texts(materialize(outer_blocks_first(still_parted(suspects, components))), crowd))
             components = connected_components(links(tiles).union(components))
     return sketches.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "id AS doc_id",
@@ -186,27 +249,25 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
     return dealt.selectExpr("*", "low_block AS high_block")
 
 
-def _size_limits(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each member's ``n_shingles``, and the most that a partner in its neighbourhood can have, as ``partner_limit``.
+def _size_limits(crowd: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each member's ``n_shingles``, and the most that a partner in the crowd can have, as ``partner_limit``.
 
     Shingles that no other member has are in no intersection. With s of its n shingles left, a document
     reaches the threshold t only with partners of at most s (1 + t) / t - n shingles.
     """
-    schema = "pivot bigint, id bigint, holder bigint, n_shingles bigint, shingle bigint"
-    shingles = members.selectExpr("pivot", "id", "xxhash64(text) AS holder", "text").mapInArrow(
-        resemblance.list_shingles, schema
-    )
+    members = deal_out(crowd, ["id"]).selectExpr("id", "xxhash64(text) AS holder", "text")
+    shingles = members.mapInArrow(resemblance.list_shingles, _SHINGLES)
     holder = ["holder", "id", "n_shingles"]
     firsts = (f"min({name}) AS {name}" for name in holder)
-    private = aggregate(shingles, ["pivot", "shingle"], *firsts, "max(holder) AS rival").where("holder = rival")
+    private = aggregate(shingles, ["shingle"], *firsts, "max(holder) AS rival").where("holder = rival")
     limit = f"ceil((n_shingles - count_if(shingle <> holder)) * {1 + 1 / resemblance.threshold}D) - n_shingles"
-    texts = aggregate(private, ["pivot", *holder], f"{limit} AS partner_limit")
-    return aggregate(texts, ["pivot", "id"], "min(n_shingles) AS n_shingles", "max(partner_limit) AS partner_limit")
+    texts = aggregate(private, holder, f"{limit} AS partner_limit")
+    return aggregate(texts, ["id"], "min(n_shingles) AS n_shingles", "max(partner_limit) AS partner_limit")
 
 
 def _might_link(parted: DataFrame, limits: DataFrame) -> DataFrame:
     """The members whose limits admit some partner, other than a fellow member of the largest group."""
-    members = materialize(parted.join(limits, ["pivot", "id"]))
+    members = materialize(parted.join(limits, "id"))
     bounds = "min(n_shingles) AS n_shingles", "max(partner_limit) AS partner_limit", "count(*) AS size"
     steps = aggregate(members, ["pivot", "is_main", "floor(log(1.01, n_shingles + 1))"], *bounds)
     offers = "collect_list(struct(is_main, n_shingles, partner_limit)) AS offers"
@@ -216,6 +277,44 @@ def _might_link(parted: DataFrame, limits: DataFrame) -> DataFrame:
     return offered.where(f"exists(offers, other -> {fits})").select(*parted.columns)
 
 
+def _screened(members: DataFrame, crowd: DataFrame, components: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Small neighbourhoods that hold the links still missing among the ``members``, whose texts ``crowd`` has."""
+    ids, size = materialize_counting(members.select("id").distinct())
+    crowd = deal_out(might_match(crowd, ids, ["id"]), ["id"])
+    bitmaps = crowd.mapInArrow(resemblance.draw_bitmaps, "id bigint, share double, n_shingles bigint, bitmap binary")
+    labelled = bitmaps.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
+        "* EXCEPT (component)", "coalesce(component, id) AS component"
+    )
+    tiles = pair_blocks(_cheapest_blocks(members, crowd, size, components, resemblance).join(labelled, "id"))
+    return map_tiles(tiles, resemblance.screen, "pivot bigint, id bigint, share double").distinct()
+
+
+def _cheapest_blocks(
+    members: DataFrame, crowd: DataFrame, size: int, components: DataFrame, resemblance: Resemblance
+) -> DataFrame:
+    """The blocks of bitmaps that give the fewest tile rows: those of the neighbourhoods, or of longer bands.
+
+    Longer bands make smaller buckets, but more of them. They are tried while their keys are fewer than half
+    the rows of the best blocks so far. As the keys double each time, all tries cost no more than those rows.
+    """
+
+    def laid_out(parted: DataFrame) -> tuple[DataFrame, int]:
+        blocks = outer_blocks_first(parted.withColumn("share", F.col("share") / BITMAPS_PER_TEXT))
+        blocks, (rows,) = materialize_measuring(blocks, "sum(partners)")
+        return blocks, rows or 0
+
+    best, least = laid_out(members)
+    longer = resemblance.with_longer_bands()
+    while resemblance.bands < longer.bands < least / (2 * size):
+        sketches = crowd.withColumnRenamed("id", "doc_id").mapInArrow(longer.sketch, _SKETCHES)
+        entries = sketches.join(crowd.drop("text"), "id").selectExpr("explode(buckets) AS pivot", "id", "share")
+        blocks, rows = laid_out(still_parted(entries, components))
+        if rows < least:
+            best, least = blocks, rows
+        resemblance, longer = longer, longer.with_longer_bands()
+    return best
+
+
 def super_min_hash(sets: list[np.ndarray], size: int) -> np.ndarray:
     """A signature of ``size`` values for each set of hashes.
 

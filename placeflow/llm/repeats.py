@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from placeflow.llm.batches import (
     Batches,
+    excerpts,
     flat_bytes,
     from_flat_bytes,
     lists,
@@ -153,8 +154,8 @@ class _Search:
                         "anchor": hashes,
                         "occurrences": shared.field("occurrences").take(entry.take(some)),
                         "position": positions - words.first[owner_of[positions]],
-                        "before": _excerpts(words.data, words.starts[first_window], words.starts[positions]),
-                        "after": _excerpts(words.data, anchor_ends, words.ends[last_window + self.min_words - 1]),
+                        "before": excerpts(words.data, words.starts[first_window], words.starts[positions]),
+                        "after": excerpts(words.data, anchor_ends, words.ends[last_window + self.min_words - 1]),
                     }
                 )
 
@@ -207,11 +208,6 @@ def _grow(anchors: np.ndarray, flanks: Words, nearest: np.ndarray, direction: in
     return classes
 
 
-def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    stretches = pa.LargeListViewArray.from_arrays(starts, ends - starts, data)
-    return from_flat_bytes(stretches.flatten().to_numpy(), offsets_of(ends - starts))
-
-
 def _cut_spans(batches: Batches) -> Batches:
     """Unite each row's spans, and remove their words with the white space that follows them."""
     for batch in portions(batches):
@@ -227,7 +223,7 @@ def _cut_spans(batches: Batches) -> Batches:
 
         cut_from = words.starts[starts - owners]
         cut_to = np.minimum(np.append(words.starts, len(words.data))[ends - owners], words.offsets[owners + 1])
-        kept, _ = flat_bytes(_excerpts(words.data, np.append(0, cut_to), np.append(cut_from, len(words.data))))
+        kept, _ = flat_bytes(excerpts(words.data, np.append(0, cut_to), np.append(cut_from, len(words.data))))
         texts = from_flat_bytes(kept, words.offsets - offsets_of(cut_to - cut_from)[first_span]).view(pa.string())
         repeats = pa.StructArray.from_arrays([starts - base[owners], ends - base[owners]], ["start", "end"])
         yield pa.record_batch(

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from placeflow.llm.batches import flat_bytes, offsets_of, ranges
+from placeflow.llm.batches import excerpts, flat_bytes, offsets_of, ranges
 
 # For each byte value, whether it belongs to a word.
 NOT_ASCII_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
@@ -68,6 +68,10 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends)
 
+    def numbers(self) -> np.ndarray:
+        """A number for each word that, within this batch, only the same word has."""
+        return _numbered(excerpts(self.data, self.starts, self.ends))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
@@ -84,6 +88,15 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * GOLDEN + second)
 
 
+def number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A number for each ordered pair of 31-bit numbers that only the same pair has."""
+    return _numbered(pa.array(first << 32 | second))
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Up to eight bytes from each start, as one integer."""
     padded = np.concatenate([data, np.zeros(16, np.uint8)])

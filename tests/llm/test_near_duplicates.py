@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from placeflow.llm import near_duplicates, queries, sql
 from placeflow.llm.near_duplicates import Resemblance, near_duplicate_groups, super_min_hash, without_near_duplicates
-from placeflow.llm.words import GOLDEN, mix
+from placeflow.llm.parity import parity_bitmap, possible_links
+from placeflow.llm.words import GOLDEN, Words, mix
 from tests.llm.corpus import frame, least_reachable, odd_documents, prose, run_sql, words_of
 from tests.support import assert_same_rows
 
@@ -34,6 +36,15 @@ def edited(words, changes, draw):
     return " ".join(words)
 
 
+def templated(count, values=10):
+    """Pages of 300 words, of which every twentieth is one of a few values."""
+    draw, template = random.Random(count), list(enumerate(prose("template", 300)))
+    return [
+        " ".join(f"value{draw.randrange(values)}" if at % 20 == 10 else word for at, word in template)
+        for _ in range(count)
+    ]
+
+
 def test_query_equals_its_statement(spark, sample_dir):
     assert_same_rows(queries.near_duplicates(spark, sample_dir), run_sql(sql.NEAR_DUPLICATES_SQL, sample_dir))
 
@@ -81,6 +92,58 @@ def test_no_link_is_lost_in_neighbourhoods_of_many_blocks(spark, as_on_a_cluster
     assert_same_rows(near_duplicate_groups(frame(spark, rows)), expected)
 
 
+def test_bitmaps_keep_every_link_and_rule_out_most_other_pairs():
+    draw = np.random.default_rng(0)
+    pool = draw.integers(0, 2**64, 400, np.uint64)
+    sets = [pool[:size][draw.random(size) > draw.choice([0, 0.05, 0.2])] for size in [1, 4, 5, *range(100, 300)]]
+    lots = possible_links(pa.array(map(parity_bitmap, sets)), np.array(list(map(len, sets))), 0.8)
+    possible = {frozenset(pair) for lot in lots for pair in zip(*lot)}
+    pairs = combinations(enumerate(set(elements.tolist()) for elements in sets), 2)
+    linked = {frozenset([a, b]) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)}
+    assert len(linked) > 1000
+    assert linked <= possible
+    assert len(possible) < 1.5 * len(linked)
+
+
+def test_no_link_is_lost_in_a_crowd_that_is_banded_again(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
+    monkeypatch.setattr(near_duplicates, "BITMAPS_PER_TEXT", 1)
+    measure, tile_rows = near_duplicates.materialize_measuring, []
+
+    def recording(*arguments):
+        blocks, measures = measure(*arguments)
+        tile_rows.extend(measures)
+        return blocks, measures
+
+    monkeypatch.setattr(near_duplicates, "materialize_measuring", recording)
+    rows = list(enumerate(templated(500, values=4)))
+    expected = by_comparing_all_pairs(rows, 85)
+    assert sum(not kept for *_, kept in expected) > 5
+    assert_same_rows(near_duplicate_groups(frame(spark, rows), Resemblance(0.85)), expected)
+    assert min(tile_rows[1:]) < tile_rows[0]
+
+
+def test_the_texts_moved_for_one_template_grow_about_as_its_pages_do(spark, monkeypatch):
+    map_tiles, moved = near_duplicates.map_tiles, []
+
+    def counting(tiles, *arguments):
+        moved[-1] += tiles.count() if "text" in tiles.columns else 0
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", counting)
+    for count in (2000, 8000):
+        moved.append(0)
+        near_duplicate_groups(frame(spark, list(enumerate(templated(count)))), Resemblance(0.85))
+    assert moved[1] <= 6 * moved[0]
+
+
+def test_links_are_confirmed_on_the_words_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
+    texts = ["a b c d e f", "u v w x y z", "A b c d e\tf", "a b", "b a", ""]
+    edges = Resemblance().link(pa.record_batch({"id": range(len(texts)), "text": texts}))
+    assert edges.to_pylist() == [{"source": 0, "target": 2}]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(7, 200)
     rows = [(2, " ".join(words)), (1, " ".join(words[:-3])), (3, " ".join(words)), *odd_documents()]
