@@ -6,6 +6,8 @@ that counts is the latest by ``fetched_at`` and then ``capture_id``, even if an
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +15,10 @@ from placeflow.functions.sql import listed
 from placeflow.functions.urls import host
 from placeflow.relational.joins import is_small, spread_join
 from placeflow.relational.keyed import aggregate, last_per_key
-from placeflow.relational.positions import Clustered, Positioned, Step, unchanged
+from placeflow.relational.positions import Census, Clustered, Positioned, Step, unchanged
 from placeflow.relational.sequences import Ordering, quarter_hour
 from placeflow.storage.clustered import materialize_clustered
-from placeflow.storage.scratch import materialize
+from placeflow.storage.scratch import materialize, materialize_measuring
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 # The status of a request that was answered at all.
@@ -41,6 +43,13 @@ def timeline(*keys: str) -> Ordering:
     return Ordering(keys, CAPTURE_ORDER, quarter_hour("fetched_at"))
 
 
+class Chosen(NamedTuple):
+    """``rows`` with the ``locator`` of a capture, and the ``census`` of those if one was taken as they were stored."""
+
+    rows: DataFrame
+    census: Census | None = None
+
+
 @dataclass(frozen=True)
 class IndexedLog:
     """A capture log in which captures are chosen without their bodies, and only the chosen ones are read.
@@ -75,6 +84,29 @@ class IndexedLog:
             return self
         return replace(self, entries=materialize_clustered(latest(self.entries), "url"), is_stored=True)
 
+    def stored_with_good(self, urls: DataFrame) -> tuple["IndexedLog", Chosen]:
+        """The log ``stored``, and the latest capture of each ``url`` of ``urls`` if it is good.
+
+        The addresses travel in the shuffle that finds the latest captures, so looking them up takes no join.
+        """
+        if self.is_stored or self.is_small:
+            return self, Chosen(self.current(urls).where("status = 200"))
+        mixed = self.entries.unionByName(urls.selectExpr("url", "true AS asks"), allowMissingColumns=True)
+        current = latest(mixed, ["url"], "bool_or(asks) AS is_asked").where("asks IS NULL").drop("asks")
+        is_chosen = f"is_asked AND {IS_GOOD}"
+        entries, (census,) = materialize_measuring(
+            current,
+            self.captures.census(f"IF({is_chosen}, {self._locator}, NULL)"),
+            store=partial(materialize_clustered, key="url"),
+        )
+        chosen = Chosen(self._described(entries.where(is_chosen)), census)
+        return replace(self, entries=entries.drop("is_asked"), is_stored=True), chosen
+
+    def noted(self, rows: DataFrame) -> Chosen:
+        """Store rows that choose captures by their ``locator``, and take the census during the same write."""
+        stored, (census,) = materialize_measuring(rows, self.captures.census("locator"))
+        return Chosen(stored, census)
+
     def where(self, condition: str) -> "IndexedLog":
         """Only the requests that meet the condition."""
         return replace(self, entries=self.entries.where(condition))
@@ -88,22 +120,26 @@ class IndexedLog:
         current = latest(self.history())
         return current if urls is None else current.join(urls if is_small(urls) else urls.distinct(), "url", "semi")
 
-    def read_pages(self, chosen: DataFrame, extract: Step = unchanged, wanted: str = "true") -> DataFrame:
+    def read_pages(self, chosen: DataFrame | Chosen, extract: Step = unchanged, wanted: str = "true") -> DataFrame:
         """What ``extract`` makes of the captures with a ``locator`` of ``chosen``, in the task that reads them.
 
         They have the columns of ``history``, and a ``body`` that is null unless it is good and ``wanted``.
         """
         body = f"IF({IS_GOOD} AND {wanted}, body, NULL) AS body"
-        return self.captures.pick(chosen.select("locator.*"), lambda rows: extract(self._described(rows, body)))
+        rows, census = chosen if isinstance(chosen, Chosen) else Chosen(chosen)
+        return self.captures.pick(rows.select("locator.*"), lambda read: extract(self._described(read, body)), census)
 
     def read_good_pages(self, extract: Step = unchanged) -> DataFrame:
         """``read_pages`` for the addresses whose latest capture is good, with only their ``url`` and ``body``."""
         good = self.current().where("status = 200")
         return self.read_pages(good, lambda pages: extract(pages.select("url", "body")))
 
+    @property
+    def _locator(self) -> str:
+        return f"struct({listed(self.captures.locator)})"
+
     def _described(self, rows: DataFrame, *extra: str) -> DataFrame:
-        locator = f"struct({listed(self.captures.locator)}) AS locator"
-        return rows.selectExpr("url", *CAPTURE_ORDER, f"{STATUS} AS status", locator, *extra)
+        return rows.selectExpr("url", *CAPTURE_ORDER, f"{STATUS} AS status", f"{self._locator} AS locator", *extra)
 
 
 def current_captures(log: DataFrame) -> DataFrame:

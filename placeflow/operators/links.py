@@ -8,7 +8,7 @@ from placeflow.functions.sql import listed
 from placeflow.functions.urls import site_key
 from placeflow.operators.overrides import LINK_COLUMNS, PLATFORMS
 from placeflow.operators.search import SEARCH_KEY
-from placeflow.relational.joins import HotKeys, spread_join
+from placeflow.relational.joins import HotKeys, is_small, materialize_with_hot_keys, spread_join
 from placeflow.relational.keyed import aggregate
 
 # Only these platforms are published, and only they decide whether a place has ordering links.
@@ -19,7 +19,8 @@ HAS_LINKS = "(" + " OR ".join(f"{column} != ''" for column in PUBLISHED_LINKS) +
 
 def with_validity(choices: DataFrame, validation: DataFrame) -> DataFrame:
     """Add ``is_valid`` to each chosen ``link``; it is null for one that was never probed."""
-    return spread_join(choices, validation.selectExpr("url AS link", "is_valid"), ["link"], costly_rows=True)
+    choices, hot = (choices, None) if is_small(validation) else materialize_with_hot_keys(choices, ["link"])
+    return spread_join(choices, validation.selectExpr("url AS link", "is_valid"), ["link"], hot=hot)
 
 
 def links_by_place(

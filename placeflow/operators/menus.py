@@ -5,7 +5,7 @@ once, however many places share it, and only what was found on it takes part in
 """
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from placeflow.functions.sql import let, once
 from placeflow.functions.urls import resolve, with_scheme
 from placeflow.operators.captures import IndexedLog
 from placeflow.operators.menu_items import MenuRules, with_menu
-from placeflow.relational.joins import HotKeys, hot_keys, spread_join
+from placeflow.relational.joins import HotKeys, materialize_with_hot_keys, spread_join
 from placeflow.relational.sequences import as_of_join
 from placeflow.sources.markup import with_outline
 from placeflow.sources.tables import MENU_TYPE
@@ -22,6 +22,8 @@ from placeflow.storage.scratch import materialize
 
 HOME_ADDRESS = with_scheme("website")
 HOME_URL = f"{HOME_ADDRESS} AS home_url"
+# A page without a menu link stays under its own address, or all of those would meet in one task.
+_NEXT_ADDRESS = "coalesce(menu_url, url)"
 # A page that answers with a bad status falls back on the home page; one that does not answer does not.
 _OUTCOME = """CASE
     WHEN menu_url IS NULL THEN 'home_only'
@@ -52,21 +54,18 @@ def visit_sites(log: IndexedLog, places: DataFrame, rules: MenuRules | None) ->
     """What a visit that starts at each place's home page comes to: its ``outcome``, ``page_url`` and ``menu``.
 
     The latest captures are found once, and both hops look their addresses up without moving them.
+    Which files the next hop must open, and which keys it must split, is learned while a hop is written.
     Without rules, menus are empty.
     """
-    log = log.stored()
-    homes = log.current(places.selectExpr(f"{HOME_ADDRESS} AS url")).where("status = 200 AND url != ''")
+    log, homes = log.stored_with_good(places.selectExpr(f"{HOME_ADDRESS} AS url").where("url != ''"))
     homes = log.read_pages(homes, lambda pages: with_menu_url(pages.select("url", "locator", "body")))
-    if not log.is_small:
-        homes = materialize(homes)
     # Only a page that many link to can be chosen by many, so one count serves both joins.
-    shared_pages = cache(partial(hot_keys, homes.where("menu_url IS NOT NULL"), ["menu_url"]))
+    homes, shared_pages = (homes, None) if log.is_small else materialize_with_hot_keys(homes, [_NEXT_ADDRESS])
     # Salting moves both sides of a join, so before it the log is narrowed down to the linked pages.
-    is_salted = not log.is_small and shared_pages()
+    is_salted = shared_pages and shared_pages()
     targets = log.current(homes.selectExpr("menu_url AS url") if is_salted else None).where("url != ''")
     targets = targets.selectExpr("url AS next_url", "struct(status, locator) AS linked")
-    # A page without a menu link stays under its own address, or all of those would meet in one task.
-    hops = homes.selectExpr("*", "coalesce(menu_url, url) AS next_url")
+    hops = homes.selectExpr("*", f"{_NEXT_ADDRESS} AS next_url")
     visits = spread_join(hops, targets, ["next_url"], hot=shared_pages).selectExpr(
         "url AS home_url",
         "menu_url",
@@ -76,15 +75,18 @@ def visit_sites(log: IndexedLog, places: DataFrame, rules: MenuRules | None) ->
     )
     if not rules:
         return visits.selectExpr("* EXCEPT (locator)", f"CAST(array() AS {MENU_TYPE}) AS menu")
-    visits = materialize(visits)
-    menus = log.read_pages(visits, partial(_menus, rules, "url"))
-    chosen = visits.selectExpr("* EXCEPT (locator)", "coalesce(page_url, home_url) AS url")
-    found = spread_join(chosen, menus, ["url"], hot=shared_pages)
-    return found.selectExpr("* EXCEPT (url, menu)", "IF(page_url IS NULL, NULL, menu) AS menu")
+    chosen = log.noted(visits)
+    # Every chosen page gives a row, so the join is an inner one, in which Spark may leave the menus where they are.
+    menus = log.read_pages(
+        chosen, lambda pages: with_menu(pages.selectExpr("url AS page_url", "body"), rules), may_show_price("body")
+    )
+    visits = chosen.rows.drop("locator")
+    found = spread_join(visits.where("page_url IS NOT NULL"), menus, ["page_url"], "inner", hot=shared_pages)
+    return visits.where("page_url IS NULL").unionByName(found, allowMissingColumns=True)
 
 
-def _menus(rules: MenuRules, key: str, pages: DataFrame) -> DataFrame:
-    return with_menu(pages.select(key, "body").where(may_show_price("body")), rules)
+def _menus(rules: MenuRules, pages: DataFrame) -> DataFrame:
+    return with_menu(pages.select("locator", "body").where(may_show_price("body")), rules)
 
 
 def with_site_menus(places: DataFrame, visits: DataFrame, hot: Callable[[], HotKeys] | None = None) -> DataFrame:
@@ -118,5 +120,5 @@ def with_menus_as_of(places: DataFrame, site_pages: DataFrame, rules: MenuRules)
     linked = with_capture(materialize(spread_join(homes, links, ["locator"])), "menu_url", "linked")
     chosen = linked.selectExpr("*", f"{_OUTCOME} AS outcome", f"{_from_chosen_page('linked', 'page')} AS chosen")
     chosen = materialize(chosen.select(*places.columns, "chosen.capture_id", "chosen.locator"))
-    menus = log.read_pages(chosen.select("locator").distinct(), partial(_menus, rules, "locator"))
+    menus = log.read_pages(chosen.select("locator").distinct(), partial(_menus, rules))
     return spread_join(chosen, menus, ["locator"]).drop("locator")

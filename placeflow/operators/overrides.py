@@ -1,32 +1,69 @@
 """Hand-given menus and links that replace the lookups for places with certain names."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from placeflow.functions.sql import listed, quote
 from placeflow.relational.joins import HotKeys, deal_out, spread_join
 from placeflow.relational.keyed import aggregate
+from placeflow.sources.tables import MENU_TYPE
 
 # The platforms that have a link column in the overrides and in the results.
 PLATFORMS = ("ubereats", "doordash", "grubhub")
 LINK_COLUMNS = tuple(f"{platform}_link" for platform in PLATFORMS)
 IS_LOOKED_UP = "rule_pos IS NULL"
 MAX_INLINE_RULES = 200
+MAX_INLINE_CHARS = 1 << 16
+
 _KEY_LENGTH = 64
+_ITEM = listed(f"coalesce(item.{field}, '') AS {field}" for field in ("name", "description", "price"))
+_CONTENTS = (
+    f"transform(array_compact(coalesce(menu, array())), item -> struct({_ITEM})) AS menu",
+    *(f"coalesce({platform}, '') AS {column}" for platform, column in zip(PLATFORMS, LINK_COLUMNS)),
+)
+_CONTENT_TYPES = {"menu": MENU_TYPE} | dict.fromkeys(LINK_COLUMNS, "string")
+
+
+@dataclass
+class Overrides:
+    """A ``table`` of rules. A short one is read once, becomes part of the query and costs no join."""
+
+    table: DataFrame
+    max_inline_rules: int = MAX_INLINE_RULES
 
+    def with_rule_pos(self, places: DataFrame) -> DataFrame:
+        """Add ``rule_pos``: the first rule whose needle occurs in the lower-cased name, or null."""
+        named = places.selectExpr("*", "lower(shop_name) AS _name")
+        if self._short_list is None:
+            first_rules = _first_rules(named.select("_name").distinct(), self.table)
+            return spread_join(named, first_rules, ["_name"]).drop("_name")
+        matches = [f"IF(contains(_name, {quote(rule.needle)}), {rule.rule_pos}L, NULL)" for rule in self._short_list]
+        return named.selectExpr("* EXCEPT (_name)", f"coalesce({listed([*matches, 'bigint(NULL)'])}) AS rule_pos")
 
-def with_rule_pos(places: DataFrame, overrides: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
-    """Add ``rule_pos``: the first rule whose needle occurs in the lower-cased name, or null.
+    def apply(self, results: DataFrame, *columns: str, hot: Callable[[], HotKeys] | None = None) -> DataFrame:
+        """Replace the named columns by the rule's, even if empty, wherever ``rule_pos`` is set."""
+        if self._short_list is None or sum(len(rule.contents) for rule in self._short_list) > MAX_INLINE_CHARS:
+            rules = rule_contents(self.table).selectExpr("rule_pos", f"struct({listed(columns)}) AS _rule")
+            ruled = spread_join(results, rules, ["rule_pos"], costly_rows=True, hot=hot)
+        else:
+            entries = listed(f'"{rule.rule_pos}": {rule.contents}' for rule in self._short_list)
+            fields = listed(f"{column}: {_CONTENT_TYPES[column]}" for column in columns)
+            rules = f"from_json({quote('{' + entries + '}')}, 'map<string, struct<{fields}>>')"
+            ruled = results.selectExpr("*", f"{rules}[string(rule_pos)] AS _rule")
+        return ruled.selectExpr(
+            f"* EXCEPT (_rule, {listed(columns)})",
+            *(f"coalesce(_rule.{column}, {column}) AS {column}" for column in columns),
+        )
 
-    A short list of needles becomes part of the query and costs no shuffle. A longer one is joined.
-    """
-    rules = overrides.select("rule_pos", "needle").take(max_inline_rules + 1)
-    named = places.selectExpr("*", "lower(shop_name) AS _name")
-    if len(rules) > max_inline_rules:
-        return spread_join(named, _first_rules(named.select("_name").distinct(), overrides), ["_name"]).drop("_name")
-    matches = [f"IF(contains(_name, {quote(needle)}), {position}L, NULL)" for position, needle in sorted(rules)]
-    return named.selectExpr("* EXCEPT (_name)", f"coalesce({listed([*matches, 'bigint(NULL)'])}) AS rule_pos")
+    @cached_property
+    def _short_list(self) -> list[Row] | None:
+        """The rules in order, if few, with their ``contents`` as JSON or enough of it to see that it is too long."""
+        contents = f"left(to_json(struct({listed(_CONTENTS)})), {MAX_INLINE_CHARS + 1}) AS contents"
+        rules = self.table.selectExpr("rule_pos", "needle", contents).take(self.max_inline_rules + 1)
+        return sorted(rules) if len(rules) <= self.max_inline_rules else None
 
 
 def _first_rules(names: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -43,20 +80,4 @@ def _first_rules(names: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def rule_contents(overrides: DataFrame) -> DataFrame:
     """Each rule's ``menu`` and links, without nulls."""
-    item = listed(f"coalesce(item.{field}, '') AS {field}" for field in ("name", "description", "price"))
-    return overrides.selectExpr(
-        "rule_pos",
-        f"transform(array_compact(coalesce(menu, array())), item -> struct({item})) AS menu",
-        *(f"coalesce({platform}, '') AS {column}" for platform, column in zip(PLATFORMS, LINK_COLUMNS)),
-    )
-
-
-def apply_rules(
-    results: DataFrame, overrides: DataFrame, *columns: str, hot: Callable[[], HotKeys] | None = None
-) -> DataFrame:
-    """Replace the named columns by the rule's, even if empty, wherever ``rule_pos`` is set."""
-    rules = rule_contents(overrides).selectExpr("rule_pos", f"struct({listed(columns)}) AS _rule")
-    return spread_join(results, rules, ["rule_pos"], costly_rows=True, hot=hot).selectExpr(
-        f"* EXCEPT (_rule, {listed(columns)})",
-        *(f"coalesce(_rule.{column}, {column}) AS {column}" for column in columns),
-    )
+    return overrides.selectExpr("rule_pos", *_CONTENTS)

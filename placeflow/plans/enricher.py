@@ -7,11 +7,11 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.functions.sql import quote
-from placeflow.operators import frontier, links, menus, overrides, places, probes, search
+from placeflow.operators import frontier, links, menus, places, probes, search
 from placeflow.operators.captures import IndexedLog
 from placeflow.operators.menu_items import MenuRules
-from placeflow.operators.overrides import IS_LOOKED_UP, LINK_COLUMNS, PLATFORMS
-from placeflow.relational.joins import HotKeys, hot_keys, is_small
+from placeflow.operators.overrides import IS_LOOKED_UP, LINK_COLUMNS, PLATFORMS, Overrides
+from placeflow.relational.joins import HotKeys, hot_keys, is_small, materialize_with_hot_keys
 from placeflow.session import side_by_side
 from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.storage.scratch import materialize
@@ -45,6 +45,10 @@ class Enricher:
         rules = self.tables.spark.createDataFrame(search.DEFAULT_PLATFORMS, SCHEMAS["platform_rules"])
         return search.Platforms(rules, search.DEFAULT_PLATFORMS)
 
+    @cached_property
+    def overrides(self) -> Overrides:
+        return Overrides(self.tables["name_overrides"])
+
     def log(self, name: str) -> IndexedLog:
         return self.logs.get(name) or IndexedLog.of(self.tables[name])
 
@@ -62,7 +66,7 @@ class Enricher:
         return places.deduplicate(self.tables["place_rows"], *extra)
 
     def with_rule_pos(self, rows: DataFrame) -> DataFrame:
-        return overrides.with_rule_pos(rows, self.tables["name_overrides"])
+        return self.overrides.with_rule_pos(rows)
 
     def attempts(self) -> DataFrame:
         return frontier.attempts(*map(self.outcomes, RESTAURANT_LOGS))
@@ -101,20 +105,20 @@ class Enricher:
 
     def with_links(self, rows: DataFrame, only: Sequence[str] = PLATFORMS) -> DataFrame:
         """Add a link column per platform to each place; those of ``only`` are searched for."""
-        rows, hot = self._prepared(rows)
+        rows, hot = self._prepared(rows, *self._search_keys(only))
         checked = self.checked_links(rows.where(IS_LOOKED_UP), only)
         linked = links.links_by_place(self.search_requests(rows, only), checked, rows.columns, hot)
-        return overrides.apply_rules(linked, self.tables["name_overrides"], *LINK_COLUMNS, hot=hot)
+        return self.overrides.apply(linked, *LINK_COLUMNS, hot=hot)
 
     def with_menus(self, rows: DataFrame) -> DataFrame:
         """Add the ``menu`` of each place, and how its page was chosen."""
-        rows, hot = self._prepared(rows)
+        rows, hot = self._prepared(rows, [menus.HOME_ADDRESS])
         read = menus.with_site_menus(rows, self.site_visits(rows.where(IS_LOOKED_UP)), hot)
-        return overrides.apply_rules(read, self.tables["name_overrides"], "menu", hot=hot)
+        return self.overrides.apply(read, "menu", hot=hot)
 
     def enrich(self, rows: DataFrame) -> DataFrame:
         """Add both the links and the menu of each place."""
-        rows, hot = self._prepared(rows)
+        rows, hot = self._prepared(rows, [menus.HOME_ADDRESS], *self._search_keys(PLATFORMS))
         checked, visits = side_by_side(
             self.tables.spark,
             lambda: materialize(self.checked_links(rows.where(IS_LOOKED_UP))),
@@ -122,12 +126,17 @@ class Enricher:
         )
         linked = links.links_by_place(self.search_requests(rows, PLATFORMS), checked, rows.columns, hot)
         read = menus.with_site_menus(linked, visits, hot)
-        return overrides.apply_rules(read, self.tables["name_overrides"], "menu", *LINK_COLUMNS, hot=hot)
+        return self.overrides.apply(read, "menu", *LINK_COLUMNS, hot=hot)
+
+    def _search_keys(self, platforms: Sequence[str]) -> list[list[str]]:
+        return [[search.search_url(quote(name), self.search_endpoint), quote(name)] for name in platforms]
+
+    def _prepared(self, rows: DataFrame, *keys: Sequence[str]) -> tuple[DataFrame, Callable[[], HotKeys]]:
+        """The places with their rules, and their hot keys for all joins.
 
-    def _prepared(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], HotKeys]]:
-        """The places with their rules, and their hot keys for all joins, counted in one pass if any join asks."""
+        Many places are stored, which shows those keys on the way. Few are counted in one pass if any join asks.
+        """
         rows = self.with_rule_pos(rows)
-        if not is_small(rows):
-            rows = materialize(rows)
-        searches = [[search.search_url(quote(name), self.search_endpoint), quote(name)] for name in PLATFORMS]
-        return rows, cache(partial(hot_keys, rows, ["rule_pos"], also=[[menus.HOME_ADDRESS], *searches]))
+        if is_small(rows):
+            return rows, cache(partial(hot_keys, rows, ["rule_pos"], also=keys))
+        return materialize_with_hot_keys(rows, ["rule_pos"], *keys)

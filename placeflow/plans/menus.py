@@ -53,9 +53,7 @@ def restaurant_menus_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "place_id", "rule_pos", "exported_at AS as_of", "IF(rule_pos IS NULL, website, '') AS website"
     )
     read = menus.with_menus_as_of(places, job.tables["site_pages"], job.rules)
-    return menu_rows(
-        overrides.apply_rules(read, job.tables["name_overrides"], "menu"), "place_id", "as_of", "capture_id"
-    )
+    return menu_rows(job.overrides.apply(read, "menu"), "place_id", "as_of", "capture_id")
 
 
 def menu_page_select(spark: SparkSession, data_dir: str) -> DataFrame:

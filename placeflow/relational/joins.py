@@ -1,16 +1,20 @@
 """An equi-join that stays parallel when a few keys hold most of the rows."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.sql import listed
 from placeflow.session import task_count
-from placeflow.storage.scratch import materialize
+from placeflow.storage.scratch import materialize, materialize_measuring
 
 MIN_ROWS_PER_SALT = 200
+# A sketch that tracks this many keys per task errs by under a third of what makes a key hot.
+TRACKED_PER_TASK = 16
+MAX_TRACKED_KEYS = 1 << 14
 
 # For each hot key, by its hash, the number of parts into which its rows are split.
 HotKeys = Mapping[int, int]
@@ -80,5 +84,26 @@ def hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1", also: Sequen
     keyed = rows.selectExpr(f"explode(array({listed(keys)})) AS key", f"{weight} AS weight")
     sizes = keyed.rollup("key").agg(F.sum("weight").alias("size")).where(f"size > {MIN_ROWS_PER_SALT}")
     largest = dict(sizes.orderBy("size", ascending=False).take(parts + 1))
-    share = max(largest.pop(None, 0) / parts, MIN_ROWS_PER_SALT)
-    return {key: math.ceil(size / share) for key, size in largest.items() if size > share}
+    return _parts_by_key(largest.pop(None, 0) / parts, largest.items())
+
+
+def materialize_with_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> tuple[DataFrame, Callable[[], HotKeys]]:
+    """``materialize``, and learn the ``hot_keys`` of one or more joins from sketches made during the same write.
+
+    That spares a scan and a shuffle of all keys. Every task reports its sketches, so where they would
+    exceed ``MAX_TRACKED_KEYS``, the stored rows are counted instead, once and only if a join asks.
+    """
+    tasks = task_count(rows.sparkSession)
+    if TRACKED_PER_TASK * tasks > MAX_TRACKED_KEYS:
+        stored = materialize(rows)
+        return stored, cache(partial(hot_keys, stored, keys[0], also=keys[1:]))
+    sketches = (f"approx_top_k(xxhash64({listed(key)}), {2 * tasks}, {TRACKED_PER_TASK * tasks})" for key in keys)
+    stored, (total, *frequent) = materialize_measuring(rows, "count(*)", *sketches)
+    # A value that is frequent in several joins gets the most parts that any of them needs.
+    sizes = sorted(entry for entries in frequent for entry in entries or ())
+    return stored, partial(_parts_by_key, (total or 0) / (2 * tasks), sizes)
+
+
+def _parts_by_key(share: float, sizes: Iterable[tuple[int, int]]) -> HotKeys:
+    share = max(share, MIN_ROWS_PER_SALT)
+    return {key: math.ceil(size / share) for key, size in sizes if size > share}

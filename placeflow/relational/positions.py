@@ -19,6 +19,8 @@ from placeflow.session import side_by_side
 from placeflow.storage.scratch import materialize, materialize_measuring
 
 Step = Callable[[DataFrame], DataFrame]
+# How many positions are wanted, and the files in which they lie.
+Census = tuple[int, Sequence[int]]
 
 # A bitmap is broadcast in shards of at most this many words of 64 rows, and only a few shards at a time.
 SHARD_WORDS = 1 << 20
@@ -54,14 +56,21 @@ class Positioned:
         origin = rows.metadataColumn("_metadata")
         return cls(rows.withColumns({"_file": F.xxhash64(origin[file]), "_row": origin["row_index"]}), is_small(rows))
 
-    def pick(self, wanted: DataFrame, then: Step = unchanged) -> DataFrame:
+    def census(self, position: str) -> str:
+        """The aggregate that takes a ``Census`` of a struct of wanted positions. Nulls are left out."""
+        return f"struct(count(({position})._file), collect_set(({position})._file))"
+
+    def pick(self, wanted: DataFrame, then: Step = unchanged, census: Census | None = None) -> DataFrame:
         """What ``then`` makes of the rows at the ``wanted`` positions. It is applied shard by shard.
 
         The positions in a small table are broadcast as they are, so they should not outnumber its rows.
+        So are positions whose ``census`` shows that they fit one shard, which spares building a bitmap.
         """
         wanted = wanted.select(*self.locator).where("_file IS NOT NULL")
         if self.is_small:
             return then(self.rows.join(F.broadcast(wanted), list(self.locator), "semi"))
+        if census and census[0] <= SHARD_WORDS:
+            return then(self._in_files(census[1]).join(F.broadcast(wanted), list(self.locator), "semi"))
         words = aggregate(wanted, ["_file", "_row div 64 AS _word"], "bit_or(shiftleft(1L, int(_row % 64))) AS _bits")
         words, (size, files) = materialize_measuring(words, "count(*)", "collect_set(_file)")
         if not size or size <= SHARD_WORDS:
@@ -73,8 +82,11 @@ class Positioned:
         steps = (partial(read, *shard) for shard in _shards(words))
         return reduce(DataFrame.union, side_by_side(words.sparkSession, *steps, at_once=SHARDS_AT_ONCE))
 
+    def _in_files(self, files: Sequence[int]) -> DataFrame:
+        return self.rows.where(f"_file IN ({listed(f'{file}L' for file in files)})" if files else "false")
+
     def _marked(self, words: DataFrame, files: Sequence[int]) -> DataFrame:
-        rows = self.rows.where(f"_file IN ({listed(f'{file}L' for file in files)})" if files else "false")
+        rows = self._in_files(files)
         is_marked = F.expr("_file = _bitmap_file AND _row div 64 = _word AND getbit(_bits, int(_row % 64)) = 1")
         return rows.join(F.broadcast(words.withColumnRenamed("_file", "_bitmap_file")), is_marked, "semi")
 
@@ -87,7 +99,11 @@ class Clustered:
     locator: Sequence[str]
     is_small: ClassVar[bool] = False
 
-    def pick(self, wanted: DataFrame, then: Step = unchanged) -> DataFrame:
+    def census(self, position: str) -> str:
+        """Nothing needs to be known of the wanted keys beforehand."""
+        return "NULL"
+
+    def pick(self, wanted: DataFrame, then: Step = unchanged, census: None = None) -> DataFrame:
         """What ``then`` makes of the rows with the ``wanted`` keys. A task hashes the keys of one bucket."""
         keys = wanted.select(*self.locator).distinct()
         return then(self.rows.join(keys.hint("shuffle_hash"), list(self.locator), "semi"))

@@ -45,10 +45,12 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return stored, matches
 
 
-def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
-    """``materialize``, and compute aggregates over all rows during the same write."""
+def materialize_measuring(
+    rows: DataFrame, *measures: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, list]:
+    """``materialize`` or otherwise ``store`` the rows, and compute aggregates over them during the same write."""
     observation, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
-    stored = materialize(rows.observe(observation, *(F.expr(text).alias(name) for text, name in zip(measures, names))))
+    stored = store(rows.observe(observation, *(F.expr(text).alias(name) for text, name in zip(measures, names))))
     return stored, list(map(observation.get.get, names))
 
 

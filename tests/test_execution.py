@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 
 from placeflow.operators import captures, exports
 from placeflow.plans import enricher, links, menus, pages, restaurants, schools
+from placeflow.relational import joins
 from placeflow.sources import archives, markup
 from placeflow.sources.markup import Outline
 from placeflow.sources.tables import Tables
@@ -82,11 +83,22 @@ def test_no_sort_carries_a_body(spark, data_dir, step):
     assert "body" not in sorted_columns(plan.initialPlan())
 
 
-def test_the_keys_of_places_are_counted_once_for_all_joins(spark, odd_dir, as_on_a_cluster, monkeypatch):
-    counting = Mock(wraps=enricher.hot_keys)
-    monkeypatch.setattr(enricher, "hot_keys", counting)
+def test_no_join_of_the_enrichment_needs_a_pass_to_count_its_keys(spark, odd_dir, as_on_a_cluster, monkeypatch):
+    counting = Mock(wraps=joins.hot_keys)
+    for module in (enricher, joins):
+        monkeypatch.setattr(module, "hot_keys", counting)
     restaurants.enriched_feed(spark, odd_dir)
-    assert counting.call_count == 1
+    assert not counting.called
+
+
+def test_menus_take_few_jobs_when_all_tables_are_large(spark, odd_dir, as_on_a_cluster):
+    context, job = spark.sparkContext, enricher.Enricher.over(spark, odd_dir)
+    context.setLocalProperty("spark.jobGroup.id", "menus")
+    try:
+        job.with_menus(job.feed_places()).write.save(format="noop", mode="append")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("menus")) <= 15
 
 
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):

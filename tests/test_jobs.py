@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from placeflow import cli
-from placeflow.operators.overrides import with_rule_pos
+from placeflow.operators.overrides import LINK_COLUMNS, Overrides
 from placeflow.plans import refresh, sheets
 from placeflow.plans.enricher import Enricher
 from placeflow.plans.menus import restaurant_menus
@@ -17,7 +17,7 @@ from placeflow.plans.schools import SchoolJob, school_report_retire, school_run_
 from placeflow.plans.sql import statement
 from placeflow.sources import markup
 from placeflow.sources.archives import read_archive_folder
-from placeflow.sources.tables import Tables
+from placeflow.sources.tables import SCHEMAS, Tables
 from placeflow.storage.published import Output
 from tests.odd_rows import ARCHIVES, UBER, dishes, place, write_odd_rows
 from tests.support import (
@@ -25,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     capture,
     plain,
+    plan_nodes,
     rows_of,
     run_sql,
     write_table,
@@ -223,10 +224,30 @@ def test_many_override_rules_match_like_few(spark, as_on_a_cluster, fallback):
         (6, "long needle"),
         *fallback,
     ]
-    rules = spark.createDataFrame(needles, "rule_pos bigint, needle string")
+    rules = spark.createDataFrame([(*rule, None, None, None, None) for rule in needles], SCHEMAS["name_overrides"])
     expected = [(name, min((at for at, needle in needles if needle in name.lower()), default=None)) for name in names]
-    assert_same_rows(with_rule_pos(places, rules), expected)
-    assert_same_rows(with_rule_pos(places, rules, max_inline_rules=2), expected)
+    assert_same_rows(Overrides(rules).with_rule_pos(places), expected)
+    assert_same_rows(Overrides(rules, max_inline_rules=2).with_rule_pos(places), expected)
+
+
+@pytest.mark.parametrize(("repeats", "max_inline_rules", "join_count"), [(1, 2, 0), (1, 1, 1), (9000, 2, 1)])
+def test_rules_apply_alike_whether_inlined_or_joined(spark, tmp_path, repeats, max_inline_rules, join_count):
+    text = "'\"\\ ${x} é\n" * repeats
+    rules = [
+        {"rule_pos": -1, "needle": "a", "menu": [{"name": text}, None], "doordash": text},
+        {"rule_pos": 2, "needle": "b"},
+    ]
+    tables = Tables(spark, write_tables(tmp_path, name_overrides=rules))
+    overrides = Overrides(tables["name_overrides"], max_inline_rules)
+    found = spark.sql("SELECT explode(array(-1L, 2L, NULL)) AS rule_pos").selectExpr(
+        "*",
+        "array(struct('own' AS name, '' AS description, '1' AS price)) AS menu",
+        *(f"'own' AS {column}" for column in LINK_COLUMNS),
+    )
+    applied = overrides.apply(found, "menu", "doordash_link").select("rule_pos", "menu", *LINK_COLUMNS)
+    own = (None, [("own", "", "1")], "own", "own", "own")
+    assert_same_rows(applied, [(-1, [(text, "", "")], "own", text, "own"), (2, [], "own", "", "own"), own])
+    assert len(plan_nodes(applied, ".*Join")) == join_count
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])

@@ -16,6 +16,7 @@ from placeflow.relational import positions
 from placeflow.relational.positions import Positioned
 from placeflow.sources.tables import Tables
 from placeflow.storage.published import Output
+from placeflow.storage.scratch import materialize_measuring
 from tests.odd_rows import area, dishes, geocoded, log
 from tests.support import assert_same_rows, capture, plain, plan_nodes, write_tables
 
@@ -52,6 +53,23 @@ def test_exactly_the_wanted_rows_are_read_and_other_files_stay_closed(
     assert table.pick(wanted.where("id < 0")).isEmpty()
 
 
+@pytest.mark.parametrize(("shard_words", "bitmaps"), [(2, 1), (3, 0)])
+def test_a_census_spares_the_bitmap_only_if_the_positions_fit_a_shard(
+    as_on_a_cluster, four_files, monkeypatch, written, shard_words, bitmaps
+):
+    monkeypatch.setattr(positions, "SHARD_WORDS", shard_words)
+    rows, files = four_files
+    table = Positioned.of(rows)
+    choices = table.rows.selectExpr("IF(id IN (1, 2, 1999), struct(_file, _row), NULL) AS position")
+    wanted, (census,) = materialize_measuring(choices, table.census("position"))
+    for file in files[1:3]:
+        # The damage is made up for the test: opening either file would fail.
+        file.write_bytes(bytes(file.stat().st_size))
+    written.clear()
+    assert_same_rows(table.pick(wanted.select("position.*"), census=census).select("id"), zip([1, 2, 1999]))
+    assert len(written) == bitmaps
+
+
 def test_a_small_table_is_picked_from_without_any_shuffle(four_files):
     table = Positioned.of(four_files[0])
     picked = table.pick(table.rows.where("id % 3 = 0"))

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from placeflow.operators import place_matching, school_audits
-from placeflow.relational import graph, membership
-from placeflow.relational.joins import hot_keys, spread_join
+from placeflow.relational import graph, joins, membership
+from placeflow.relational.joins import hot_keys, materialize_with_hot_keys, spread_join
 from placeflow.relational.sequences import Ordering, as_of_join, with_next, with_previous, with_running_total
 from placeflow.relational.similarity import similar_sets
 from placeflow.session import task_count
@@ -52,6 +52,17 @@ def test_keys_are_hot_by_their_share_of_a_task(spark):
     assert hot_keys(counted.where("key <> 7"), ["key"], "rows") == {}
 
 
+@pytest.mark.parametrize("max_tracked", [0, joins.MAX_TRACKED_KEYS])
+def test_a_write_shows_the_hot_keys_of_several_joins(spark, monkeypatch, max_tracked):
+    monkeypatch.setattr(joins, "MAX_TRACKED_KEYS", max_tracked)
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS a", "IF(id < 17000, NULL, id) AS b")
+    stored, hot = materialize_with_hot_keys(rows, ["a"], ["b"])
+    counted = hot_keys(rows, ["a"], also=[["b"]])
+    assert stored.count() == 30_000 and len(counted) == 2 and hot().keys() == counted.keys()
+    assert all(0 <= hot()[key] - parts <= 1 for key, parts in counted.items())
+    assert materialize_with_hot_keys(rows.where("false"), ["a"])[1]() == {}
+
+
 @pytest.mark.parametrize("words", [2, membership.FILTER_WORDS])
 def test_a_filter_stays_sharp_and_changes_no_result_when_keys_outgrow_it(spark, monkeypatch, words):
     monkeypatch.setattr(membership, "FILTER_WORDS", words)
