@@ -23,6 +23,8 @@ DOCUMENTS_PER_GROUP = 2048
 # A sequence's id is its group's number followed by this many bits for its number in the group.
 SEQUENCE_BITS = 32
 
+_PLACED_BY = ("doc_id", "start", "length", "doc_tokens")
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, separator_id: int = 0) -> DataFrame:
     """Tokenize each document, append the separator, and cut it into pieces of at most ``capacity`` ids.
@@ -41,14 +43,18 @@ def place_pieces(pieces: DataFrame, document_count: int, capacity: int = 1024, s
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences are filled from 0 without gaps.
 
     Pieces of equal length go in the order of their other columns, so the result does not depend on
-    how the input is ordered or partitioned, and a repeated task repeats it.
+    how the input is ordered or partitioned, and a repeated task repeats it. Pieces that have places
+    already get new ones. Other columns pass through whatever their names, and an empty table stays empty.
     """
-    groups = max(math.ceil(document_count / DOCUMENTS_PER_GROUP), 1)
-    dealt = pieces.selectExpr("*", f"pmod(xxhash64({seed}, doc_id, start, doc_tokens), {groups}) AS _group")
-    dealt = dealt.repartitionById(min(task_count(pieces.sparkSession), groups), F.col("_group").cast("int"))
-    ordered = dealt.sortWithinPartitions("_group", F.desc("length"), *pieces.columns)
+    groups, pieces = max(math.ceil(document_count / DOCUMENTS_PER_GROUP), 1), pieces.drop("sequence_id", "offset")
+    names = pieces.columns
+    pieces = pieces.toDF(*(name if name in _PLACED_BY else f"_{number}" for number, name in enumerate(names)))
+    # Until a piece is placed, the number of its group stands in for its sequence.
+    dealt = pieces.selectExpr("*", f"pmod(xxhash64({seed}, doc_id, start, doc_tokens), {groups}) AS sequence_id")
+    dealt = dealt.repartitionById(min(task_count(pieces.sparkSession), groups), F.col("sequence_id").cast("int"))
+    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), *pieces.columns)
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return ordered.mapInArrow(partial(_first_fit, capacity), schema)
+    return ordered.mapInArrow(partial(_first_fit, capacity), schema).toDF(*names, "sequence_id", "offset")
 
 
 def pack_documents(
@@ -107,12 +113,13 @@ def _first_fit(capacity: int, batches: Batches) -> Batches:
     current = tree = None
     for batch in batches:
         places = np.empty((2, batch.num_rows), np.int64)
-        for row, (group, length) in enumerate(zip(batch["_group"].to_pylist(), batch["length"].to_pylist())):
+        for row, (group, length) in enumerate(zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist())):
             if group != current:
                 current, tree = group, CapacityTree(capacity)
             number, offset = tree.place(length)
             places[:, row] = group << SEQUENCE_BITS | number, offset
-        yield batch.drop_columns("_group").append_column("sequence_id", places[0]).append_column("offset", places[1])
+        placed = batch.drop_columns("sequence_id").append_column("sequence_id", places[0])
+        yield placed.append_column("offset", places[1])
 
 
 def _cut(tokenizer: SharedTokenizer, capacity: int, separator_id: int, batches: Batches) -> Batches:

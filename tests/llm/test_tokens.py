@@ -140,6 +140,13 @@ def test_packing_odd_rows_in_many_groups_whatever_their_order(spark, monkeypatch
     assert_same_rows(pack_documents(shuffled, PACKING_TOKENIZER, capacity=512), pieces)
 
 
+def test_placed_pieces_can_be_placed_again_and_keep_their_other_columns(spark):
+    placed = pack_documents(frame(spark, [(1, " a" * 4), (2, " b"), (3, " c" * 3)]), PACKING_TOKENIZER, capacity=8)
+    marked = placed.selectExpr("*", "'extra' AS _group", "'extra' AS `a.b`")
+    again = packing.place_pieces(marked, 3, capacity=8)
+    assert_same_rows(again.select(*placed.columns, "_group", "`a.b`"), marked)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     docs = frame(spark, [(1, " a" * 4), (2, " b"), (3, " c" * 3)])
     sequences = assemble_sequences(pack_documents(docs, PACKING_TOKENIZER, capacity=8), 8, padding_id=9).collect()
