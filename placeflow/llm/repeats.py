@@ -84,16 +84,18 @@ def without_repeats(
 
 
 def _cut_repeats(rows: DataFrame, search: "_Search") -> DataFrame:
-    named = texts_of(rows).where("doc_id IS NOT NULL")
-    shared = _shared_anchors(named.mapInArrow(search.list_anchors, "doc_id bigint, anchor bigint"))
-    # Both joins take ``rows`` unfiltered and with all columns, so Spark shuffles the texts only once.
-    seeds = rows.join(shared, "doc_id", "left").mapInArrow(search.cut_seeds, _SEEDS)
+    named = rows.where("doc_id IS NOT NULL")
+    shared = _shared_anchors(texts_of(named).mapInArrow(search.list_anchors, "doc_id bigint, anchor bigint"))
+    # Both joins take the same rows with all their columns, so Spark shuffles the texts only once.
+    seeds = named.join(shared, "doc_id", "left").mapInArrow(search.cut_seeds, _SEEDS)
     salt = F.expr(f"pmod(xxhash64(doc_id, position), ceil(occurrences / {SEEDS_PER_SALT}))")
     matches = seeds.repartition("anchor", salt).sortWithinPartitions("anchor").mapInArrow(search.extend, _MATCHES)
     repeats = matches.selectExpr("*", "sum(occurrences) OVER (PARTITION BY wording) AS total").where("total > 1")
     spans = aggregate(repeats, ["doc_id"], "collect_list(struct(start, end)) AS spans")
     schema = StructType([*rows.schema, *StructType.fromDDL(_FINDINGS)]).toNullable()
-    return rows.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    # Rows without an id pass the joins by, in which they would all meet in one task.
+    marked = named.join(spans, "doc_id", "left").unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
+    return marked.mapInArrow(_cut_spans, schema)
 
 
 @keeps_only_result
