@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from placeflow.llm.batches import excerpts, flat_bytes, offsets_of, ranges
+from placeflow.llm.batches import flat_bytes, from_flat_bytes, offsets_of, ranges
 
 # For each byte value, whether it belongs to a word.
 NOT_ASCII_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
@@ -70,7 +70,9 @@ class Words:
 
     def numbers(self) -> np.ndarray:
         """A number for each word that, within this batch, only the same word has."""
-        return _numbered(excerpts(self.data, self.starts, self.ends))
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words_and_gaps = from_flat_bytes(self.data, bounds)
+        return _numbered(words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
