@@ -11,11 +11,12 @@ its segments occurs with no greater share, wherever the edits lie, and leads to
 
 Walking from every word would be wasteful. An edit breaks at most two word pairs, so a window with
 too few of the benchmark's pairs cannot be near any item and is not embedded. That loses nothing.
-The corpus is never shuffled: the index is broadcast, in shards of bounded size.
+
+The corpus is read once. The index of a small benchmark is broadcast, and nothing is shuffled. A large
+one is embedded by tasks into a table of keys, to which the keys of the windows are joined.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise, product
@@ -24,16 +25,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from placeflow.llm.alignment import occurrences
-from placeflow.llm.batches import Batches, covered, merge_spans, portions, ranges, run_starts, texts_of
+from placeflow.llm.batches import Batches, covered, lists, merge_spans, portions, ranges, run_starts, texts_of
 from placeflow.llm.words import Words, chain, mix, sliding
+from placeflow.relational.joins import spread_join
+from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import without_matches
-from placeflow.storage.scratch import materialize
+from placeflow.session import task_count
+from placeflow.storage.scratch import keeps_only_result, materialize, materialize_measuring
 
-SHARD_BYTES = 4 << 20
+# The largest benchmark whose index is broadcast, and the most that each of the two filters of a larger one takes.
+BROADCAST_BYTES = 4 << 20
+FILTER_BYTES = 64 << 20
+FILTER_BLOCK = 1 << 16
 SLOTS_PER_PAIR = 16
+KEYS_PER_SLOT = 2
 # Each size of segment has one of 16 bits in the table of word pairs.
 SEGMENT_WORDS = 9
 # So many consecutive words of an item always include a whole segment.
@@ -44,6 +53,11 @@ CALIBRATION_TRIALS = 200
 # Blanks on either side of each text, so that a window may overhang it without meeting its neighbour.
 _MARGIN = SEGMENT_WORDS
 _LEAKS = pa.schema(dict.fromkeys(["doc_id", "item_id", "start", "end", "edits"], pa.int64()) | {"kind": pa.string()})
+_SEGMENTS = "item bigint, offset bigint, size bigint, mask bigint, pairs array<bigint>, keys array<bigint>"
+# Either a key of a window, or the id and text of a document with such a key.
+_SIGHTINGS = pa.schema(dict.fromkeys(["row", "position", "key", "nearby", "id"], pa.int64()) | {"text": pa.string()})
+# Where the six-bit fields of a key lie that name its bits in a slot of the Bloom filter.
+_KEY_FIELDS = range(28, 64, 6)
 
 
 @dataclass(frozen=True)
@@ -142,13 +156,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     """
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
     items = items.where("text IS NOT NULL")
-    shards = math.ceil(items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0] / SHARD_BYTES)
-    found = []
-    for shard in range(shards):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(chosen, tolerance))
-        found.append(texts_of(docs).mapInArrow(partial(_search, index, tolerance), from_arrow_schema(_LEAKS)))
-    return reduce(DataFrame.union, found)
+    if items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] > BROADCAST_BYTES:
+        return _join_on_keys(texts_of(docs), items, tolerance)
+    index = docs.sparkSession.sparkContext.broadcast(_build_index(items.toArrow(), tolerance))
+    return texts_of(docs).mapInArrow(partial(_search, index, tolerance), from_arrow_schema(_LEAKS))
 
 
 def without_leaks(
@@ -174,15 +185,30 @@ def _pair_slots(symbols: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (sliding(symbols, 2) & len(table) - 1).view(np.int64)
 
 
+def _segments(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, offset and length of each segment. Those of one item are about equally long."""
+    totals = words.counts()
+    parts = -(-totals // SEGMENT_WORDS)
+    item, part = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)
+    offsets, ends = (number * totals[item] // parts[item] for number in (part, part + 1))
+    return item, offsets, ends - offsets
+
+
+def _with_margins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts between blanks, where each text begins, and how many words it has."""
+    words = Words.folded(texts)
+    counts, firsts = words.counts(), words.first[:-1] + _MARGIN * (2 * np.arange(len(texts)) + 1)
+    symbols = np.zeros(words.first[-1] + 2 * _MARGIN * len(texts), np.uint64)
+    symbols[ranges(firsts, counts)] = words.hashes()
+    return symbols, firsts, counts
+
+
 def _build_index(items: pa.Table, tolerance: Tolerance) -> dict:
     """The items' words and segments, which sizes of segment hold each word pair, and the sorted keys of each size."""
     items = items.group_by(items.column_names, use_threads=False).aggregate([])
     words = Words.folded(items["text"].combine_chunks())
-    symbols, totals = words.hashes(), words.counts()
-    parts = -(-totals // SEGMENT_WORDS)
-    item, part = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)
-    offsets, ends = (number * totals[item] // parts[item] for number in (part, part + 1))
-    starts, lengths = words.first[item] + offsets, ends - offsets
+    item, offsets, lengths = _segments(words)
+    symbols, starts = words.hashes(), words.first[item] + offsets
 
     pairs = np.zeros(1 << (SLOTS_PER_PAIR * len(symbols)).bit_length(), np.uint16)
     slots, tables = _pair_slots(symbols, pairs), {}
@@ -202,13 +228,10 @@ def _build_index(items: pa.Table, tolerance: Tolerance) -> dict:
     }
 
 
-def _search(shard: Broadcast, tolerance: Tolerance, batches: Batches) -> Batches:
-    index = shard.value
+def _search(shared: Broadcast, tolerance: Tolerance, batches: Batches) -> Batches:
+    index = shared.value
     for batch in portions(batches):
-        words, leaks = Words.folded(batch["text"]), []
-        counts, firsts = words.counts(), words.first[:-1] + _MARGIN * (2 * np.arange(batch.num_rows) + 1)
-        symbols = np.zeros(words.first[-1] + 2 * _MARGIN * batch.num_rows, np.uint64)
-        symbols[ranges(firsts, counts)] = words.hashes()
+        (symbols, firsts, counts), leaks = _with_margins(batch["text"]), []
         for item, row, beginnings in _candidates(symbols, firsts - _MARGIN, index, tolerance):
             pattern = index["symbols"][index["first"][item] : index["first"][item + 1]]
             text = symbols[firsts[row] : firsts[row] + counts[row]]
@@ -236,13 +259,10 @@ def _verified(pattern: np.ndarray, text: np.ndarray, beginnings: np.ndarray, tol
 
 def _candidates(symbols: np.ndarray, borders: np.ndarray, index: dict, tolerance: Tolerance) -> Iterator[tuple]:
     """Each item and text that share a key, and the positions near which the item would begin."""
-    marks, found = index["pairs"][_pair_slots(symbols, index["pairs"])], [np.empty((2, 0), np.int64)]
-    known = np.flatnonzero(marks * (symbols[1:] != 0))
-    marks = marks[known]
-    for size, table in index["tables"].items():
+    found = [np.empty((2, 0), np.int64)]
+    for size, starts in _windows(symbols, index["pairs"], index["tables"], tolerance):
         edits = tolerance.edits(size)
-        starts = _plausible_starts(known[marks & 1 << size - 1 != 0], size, edits, len(symbols))
-        for segments, windows in _collisions(symbols, starts, size, table, tolerance):
+        for segments, windows in _collisions(symbols, starts, size, index["tables"][size], tolerance):
             # A few common words make a key agree by chance. A true window has nearly all words of the segment.
             places = index["segments"][segments]
             wanted, present = index["symbols"][places[:, None] + np.arange(size)], False
@@ -256,6 +276,15 @@ def _candidates(symbols: np.ndarray, borders: np.ndarray, index: dict, tolerance
         yield items[order[low]], int(rows[order[low]]), beginnings[order[low:high]]
 
 
+def _windows(symbols: np.ndarray, pairs: np.ndarray, sizes: Iterable[int], tolerance: Tolerance) -> Iterator[tuple]:
+    """Each size of segment, and the starts of the windows of that size that are worth embedding."""
+    marks = pairs[_pair_slots(symbols, pairs)]
+    known = np.flatnonzero(marks * (symbols[1:] != 0))
+    marks = marks[known]
+    for size in sizes:
+        yield size, _plausible_starts(known[marks & 1 << size - 1 != 0], size, tolerance.edits(size), len(symbols))
+
+
 def _plausible_starts(known_pairs: np.ndarray, size: int, edits: int, word_count: int) -> np.ndarray:
     """The positions shortly before a run of known word pairs as dense as any occurrence must leave."""
     needed = size - 1 - 2 * edits
@@ -291,3 +320,145 @@ def _collisions(
         segments, wording = np.divmod(np.unique(pairs), len(bounds))
         copies = bounds[wording + 1] - bounds[wording]
         yield np.stack([np.repeat(segments, copies), starts[ranges(bounds[wording], copies)]])
+
+
+@keeps_only_result
+def _join_on_keys(docs: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """``find_leaks`` for a benchmark of any size. Only two filters of bounded size are broadcast.
+
+    The fuller they are, the more keys reach the join, but none is lost. Rows are numbered in the task
+    that stores them, so a number means the same to every later step.
+    """
+    spark, number = docs.sparkSession, F.monotonically_increasing_id()
+    steps = _KeyJoin(tolerance, {size: tolerance.walks_needed(size) for size in range(1, SEGMENT_WORDS + 1)})
+    items = materialize(items.distinct().withColumn("item", number))
+    segments, (sizes, pair_count, key_count) = materialize_measuring(
+        items.repartition(task_count(spark), "item").mapInArrow(steps.embed_items, _SEGMENTS),
+        "collect_set(size)",
+        "sum(size(pairs))",
+        "sum(size(keys))",
+    )
+    if not sizes:
+        return spark.createDataFrame([], from_arrow_schema(_LEAKS))
+    pairs = segments.selectExpr("explode(pairs) AS key", "size")
+    keys = segments.selectExpr("explode(keys) AS key", "item", "offset", "size", "mask")
+    key_bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in _KEY_FIELDS)
+    filters = (
+        _bit_table(pairs, "shiftleft(1L, int(size) - 1)", SLOTS_PER_PAIR * pair_count, np.dtype(np.uint16)),
+        _bit_table(keys, key_bits, key_count // KEYS_PER_SLOT, np.dtype(np.uint64)),
+    )
+
+    scan = partial(steps.embed_windows, spark.sparkContext.broadcast(filters), sorted(sizes))
+    sightings = materialize(docs.withColumn("row", number).mapInArrow(scan, from_arrow_schema(_SIGHTINGS)))
+    shared = spread_join(sightings.where("key IS NOT NULL").drop("id", "text"), keys, ["key"], "inner")
+    # A few common words make a key agree by chance. A true window has nearly all words of the segment.
+    shared = shared.where(f"bit_count(mask & ~nearby) <= size * {tolerance.edit_share}D")
+    candidates = materialize(aggregate(shared, ["row", "item"], "collect_set(position - offset) AS beginnings"))
+
+    suspects = sightings.where("text IS NOT NULL").select("row", "id", "text").join(candidates, "row", "semi")
+    sought = spread_join(candidates, items, ["item"], "inner").selectExpr("row", "item_id AS id", "text", "beginnings")
+    together = suspects.unionByName(sought, allowMissingColumns=True).repartition(task_count(spark), "row")
+    together = together.sortWithinPartitions("row", F.col("beginnings").isNotNull())
+    return together.mapInArrow(steps.verify, from_arrow_schema(_LEAKS))
+
+
+def _bit_table(rows: DataFrame, bits: str, wanted_slots: int, cell: np.dtype) -> np.ndarray:
+    """A table of at most ``FILTER_BYTES`` that unites the ``bits`` of all rows in the slot of their ``key``."""
+    slots = min(1 << wanted_slots.bit_length(), FILTER_BYTES // cell.itemsize)
+    width = min(slots, FILTER_BLOCK)
+
+    def fill(marks: pa.Table) -> pa.Table:
+        cells = np.zeros(width, cell)
+        cells[marks["slot"].to_numpy() % width] = marks["bits"].to_numpy()
+        return pa.table({"block": marks["block"][:1], "cells": [cells.tobytes()]})
+
+    marks = aggregate(rows, [f"key & {slots - 1} AS slot"], f"bit_or({bits}) AS bits")
+    blocks = marks.selectExpr("*", f"slot div {width} AS block").groupBy("block")
+    table = np.zeros((slots // width, width), cell)
+    for block, cells in blocks.applyInArrow(fill, "block bigint, cells binary").collect():
+        table[block] = np.frombuffer(cells, cell)
+    return table.ravel()
+
+
+def _word_masks(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each stretch, one of 64 bits per word. A bit that a mask lacks is a word that its stretch lacks."""
+    words = symbols.take(starts[:, None] + np.arange(length), mode="clip")
+    return np.bitwise_or.reduce(np.uint64(1) << (words & 63), axis=1).view(np.int64)
+
+
+def _as_lists(hashes: np.ndarray) -> pa.Array:
+    return lists(hashes.ravel().view(np.int64), hashes.shape[1] * np.arange(len(hashes) + 1))
+
+
+def _sightings(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    blanks = {field.name: pa.nulls(len(columns["row"]), field.type) for field in _SIGHTINGS}
+    return pa.record_batch(blanks | columns, schema=_SIGHTINGS)
+
+
+@dataclass(frozen=True)
+class _KeyJoin:
+    """The steps of ``_join_on_keys`` that run inside tasks, with the number of ``walks`` for each size of segment."""
+
+    tolerance: Tolerance
+    walks: dict[int, int]
+
+    def keys(self, symbols: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        return chain(self.tolerance.keys(symbols, starts, size, self.walks[size]), np.uint64(size))
+
+    def embed_items(self, batches: Batches) -> Batches:
+        for batch in portions(batches):
+            words = Words.folded(batch["text"])
+            item, offsets, lengths = _segments(words)
+            symbols = words.hashes()
+            pairs = sliding(symbols, 2)
+            for size, walks in self.walks.items():
+                for lot in _lots(np.flatnonzero(lengths == size), walks, size):
+                    starts = words.first[item[lot]] + offsets[lot]
+                    yield pa.record_batch(
+                        {
+                            "item": batch["item"].take(item[lot]),
+                            "offset": offsets[lot],
+                            "size": lengths[lot],
+                            "mask": _word_masks(symbols, starts, size),
+                            "pairs": _as_lists(pairs[starts[:, None] + np.arange(size - 1)]),
+                            "keys": _as_lists(self.keys(symbols, starts, size)),
+                        }
+                    )
+
+    def embed_windows(self, filters: Broadcast, sizes: list[int], batches: Batches) -> Batches:
+        """The keys of windows that pass both filters, and once each the documents in which they lie."""
+        pairs, bloom = filters.value
+        for batch in portions(batches):
+            symbols, firsts, _ = _with_margins(batch["text"])
+            is_suspect = np.zeros(batch.num_rows, bool)
+            for size, starts in _windows(symbols, pairs, sizes, self.tolerance):
+                edits = self.tolerance.edits(size)
+                for lot in _lots(starts, self.walks[size], size):
+                    keys = self.keys(symbols, lot, size)
+                    bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> field & 63) for field in _KEY_FIELDS))
+                    window, walk = np.nonzero(bloom[keys & len(bloom) - 1] & bits == bits)
+                    rows = np.searchsorted(firsts - _MARGIN, lot[window], "right") - 1
+                    is_suspect[rows] = True
+                    yield _sightings(
+                        row=batch["row"].take(rows),
+                        position=lot[window] - firsts[rows],
+                        key=keys[window, walk].view(np.int64),
+                        nearby=_word_masks(symbols, lot[window] - edits, size + 2 * edits),
+                    )
+            suspects = batch.filter(is_suspect)
+            yield _sightings(row=suspects["row"], id=suspects["doc_id"], text=suspects["text"])
+
+    def verify(self, batches: Batches) -> Batches:
+        """Each document comes once, followed by the items that may begin in it."""
+        doc_id = text = None
+        for batch in portions(batches):
+            words, leaks = Words.folded(batch["text"]), []
+            wordings = np.split(words.hashes(), words.first[1:-1])
+            for name, symbols, beginnings in zip(batch["id"].to_pylist(), wordings, batch["beginnings"]):
+                if beginnings.is_valid:
+                    found = _verified(symbols, text, beginnings.values.to_numpy(), self.tolerance)
+                    leaks += [(doc_id, name, *leak) for leak in found]
+                else:
+                    doc_id, text = name, symbols
+            if leaks:
+                yield pa.record_batch(list(map(list, zip(*leaks))), schema=_LEAKS)

@@ -105,8 +105,9 @@ def test_every_long_part_is_found_on_request_and_ties_go_to_the_first_end():
     assert searched([list("abcde")], [list("abcdx")]) == [(0, 0, 0, 4, 1, "whole")]
 
 
-def test_places_shards_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(contamination, "SHARD_BYTES", 1000)
+@pytest.mark.parametrize("broadcast_bytes", [contamination.BROADCAST_BYTES, 1000], ids=["broadcast", "joined"])
+def test_places_and_odd_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", broadcast_bytes)
     item, long_item = prose(1, 20), " ".join(prose(2, 300))
     text = " ".join(item)
     items = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "a row"), (5, long_item)]
@@ -129,6 +130,32 @@ def test_places_shards_and_odd_rows(spark, monkeypatch):
     assert_same_rows(kept.select("doc_id", "text"), [*rows[1:3], *odd_documents()])
 
 
+@pytest.mark.parametrize("filter_bytes", [contamination.FILTER_BYTES, 64], ids=["roomy filters", "full filters"])
+def test_a_large_benchmark_takes_one_pass_and_finds_the_same(spark, monkeypatch, as_on_a_cluster, filter_bytes):
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(contamination, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(contamination, "FILTER_BLOCK", 1024)
+    # All items open alike, so the keys of their first segments are hot.
+    items = [[*prose("opening", 9), *prose(f"item{number}", 10 + number)] for number in range(40)]
+    passages = [edit(item, len(item) // 5, 3) for item in items for edit in EDITS.values()]
+    passages += [item[-SHORTEST_PART:] for item in items] + [prose("clean", 200)]
+    texts = [[*prose(f"a{number}", number % 3), *passage] for number, passage in enumerate(passages)]
+    docs = frame(spark, list(enumerate(map(" ".join, texts)))).select("doc_id", "text")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    tolerance = Tolerance(part_words=SHORTEST_PART)
+    expected = searched(items, texts, tolerance)
+    monkeypatch.delattr(contamination, "_build_index")
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), BENCHMARK)
+    assert_same_rows(find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, tolerance), expected)
+    assert len(expected) >= 0.99 * (len(texts) - 1) and rows_read.value == len(texts)
+
+
 def test_a_very_long_item_is_found_as_a_whole_or_not_at_all(spark):
     item = prose("long", 10_000)
     passages = with_edits(item, 1900, random.Random(1)), item[:7000]
@@ -137,7 +164,10 @@ def test_a_very_long_item_is_found_as_a_whole_or_not_at_all(spark):
     assert leak.doc_id == 0 and abs(leak.start - 50) < 3 and 1700 < leak.edits <= 1900
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("broadcast_bytes", [contamination.BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_empty_tables(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", broadcast_bytes)
     text = " ".join(prose(0, 20))
     assert find_leaks(frame(spark, []), frame(spark, [(1, text)], BENCHMARK)).isEmpty()
     assert find_leaks(frame(spark, [(1, text)]), frame(spark, [], BENCHMARK)).isEmpty()
+    assert find_leaks(frame(spark, [(1, text)]), frame(spark, [(1, "?")], BENCHMARK)).isEmpty()
