@@ -12,13 +12,14 @@ from placeflow.operators.menu_items import MenuRules, with_items
 from placeflow.relational.joins import spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import might_match
+from placeflow.relational.positions import Positioned
 from placeflow.relational.sequences import Ordering, with_running_total
 from placeflow.storage.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 # In microseconds: a week, and 5 January 1970.
 _WEEK, _FIRST_MONDAY = 7 * 86_400_000_000, 4 * 86_400_000_000
-_FINGERPRINT = "unhex(sha2(body, 256)) AS fingerprint"
+_FINGERPRINT = "unhex(sha2(body, 256))"
 _MENU_CENTS = f"array_compact(transform(menu.price, price -> {cents('price')}))"
 # The sum of the two middle amounts of a ranked histogram, which is twice the median and still whole.
 _TWICE_MEDIAN = "(min(IF(2 * rank >= total, cents, NULL)) + min(IF(2 * rank > total, cents, NULL)))"
@@ -108,14 +109,17 @@ def outliers(page_items: DataFrame, factor: int = 5, min_items: int = 5) -> Data
     return compared.where("direction IS NOT NULL")
 
 
-def price_history(site_pages: DataFrame, rules: MenuRules) -> DataFrame:
+def price_history(site_pages: DataFrame, rules: MenuRules, urls: DataFrame | None = None) -> DataFrame:
     """Each run of consecutive good captures in which a page lists a dish at one price.
 
     Runs are first found within slices of time, and those that touch the edge of their slice are
-    then joined up, so a page that is captured very often is spread over many tasks.
+    then joined up, so a page that is captured very often is spread over many tasks. No body is shuffled.
+    With ``urls``, pages whose ``url`` is not among them may be left out.
     """
     run_key = ["url", "dish", "price"]
-    pieces = _runs_within_slices(site_pages.where(IS_GOOD), rules)
+    log = Positioned.of(site_pages.where(IS_GOOD))
+    history = _fingerprinted(log.rows if urls is None else might_match(log.rows, urls, ["url"]))
+    pieces = _runs_within_slices(history.drop("locator"), _offers(log, history, rules))
     stitching = f"PARTITION BY {listed(run_key)}, inner_piece ORDER BY first_number ROWS UNBOUNDED PRECEDING"
     return aggregate(
         pieces.selectExpr("*", f"first_number + captures - sum(captures) OVER ({stitching}) AS run"),
@@ -146,7 +150,7 @@ def weekly_index(site_pages: DataFrame, page_states: DataFrame, rules: MenuRules
         return f"({micros} - {_FIRST_MONDAY} - pmod({micros} - {_FIRST_MONDAY}, {_WEEK})) div {_WEEK}"
 
     this_week = site_pages.selectExpr(week_of("unix_micros(max(fetched_at))")).scalar()
-    runs = price_history(might_match(site_pages, page_states, ["url"]), rules).withColumn("this_week", this_week)
+    runs = price_history(site_pages, rules, page_states).withColumn("this_week", this_week)
     spans = runs.selectExpr(
         "url",
         "dish",
@@ -180,22 +184,36 @@ def weekly_index(site_pages: DataFrame, page_states: DataFrame, rules: MenuRules
     )
 
 
-def _offers(pages: DataFrame, rules: MenuRules) -> DataFrame:
-    """The first price of each dish in each distinct body. One that is seen many times is parsed once."""
+def _fingerprinted(captures: DataFrame) -> DataFrame:
+    """Each capture once, with its ``locator`` and, if its body may show a price, the ``fingerprint`` of that."""
+    fingerprint = f"IF({may_show_price('body')}, {_FINGERPRINT}, NULL) AS fingerprint"
+    locator = f"struct({listed(Positioned.locator)}) AS locator"
+    narrow = captures.selectExpr("url", *CAPTURE_ORDER, fingerprint, locator)
+    return materialize(aggregate(narrow, ["url", *CAPTURE_ORDER, "fingerprint"], "min(locator) AS locator"))
+
+
+def _offers(log: Positioned, history: DataFrame, rules: MenuRules) -> DataFrame:
+    """The first price of each dish in each distinct body. One capture of each is parsed, where it lies."""
     firsts = let(
         "filter(offers, (offer, at) -> at = 0 OR offer.dish != offers[at - 1].dish)",
         offers="sort_array(transform(items, item -> struct(lower(item.item_name) AS dish, item.text_pos, item.price)))",
     )
-    bodies = pages.select("body").distinct().selectExpr("body", _FINGERPRINT)
-    return with_items(bodies, rules).selectExpr("fingerprint", f"{firsts} AS offers")
+
+    def parse(pages: DataFrame) -> DataFrame:
+        bodies = pages.selectExpr("body", f"{_FINGERPRINT} AS fingerprint")
+        return with_items(bodies, rules).selectExpr("fingerprint", f"{firsts} AS offers")
+
+    # Chosen by a hash, so that the pages of a site that never changes do not all fall to the files of one crawl.
+    example = "min_by(locator, struct(xxhash64(locator), locator)) AS locator"
+    examples = aggregate(history.where("fingerprint IS NOT NULL"), ["fingerprint"], example)
+    return log.pick(examples.select("locator.*"), parse)
 
 
-def _runs_within_slices(good: DataFrame, rules: MenuRules) -> DataFrame:
+def _runs_within_slices(history: DataFrame, offers: DataFrame) -> DataFrame:
     """The runs as far as each slice sees them. All that follows the joins shares one partitioning."""
     ordering = timeline("url")
     in_slice, keys = ordering.within_slice(), ordering.slice_keys
-    pages = good.selectExpr("url", *CAPTURE_ORDER, f"IF({may_show_price('body')}, body, NULL) AS body")
-    history = ordering.sliced(materialize(pages.selectExpr("url", *CAPTURE_ORDER, _FINGERPRINT).distinct()))
+    history = ordering.sliced(history)
     slices = aggregate(history, keys, "count(*) AS size", "min(fetched_at) AS start")
     slices = slices.selectExpr(
         *keys,
@@ -203,7 +221,7 @@ def _runs_within_slices(good: DataFrame, rules: MenuRules) -> DataFrame:
         f"sum(size) OVER ({ordering.across_slices()}) - size AS earlier",
         f"lead(start) OVER ({ordering.across_slices()}) AS next_start",
     )
-    captures = spread_join(history, _offers(pages, rules), ["fingerprint"]).join(slices, keys)
+    captures = spread_join(history, offers, ["fingerprint"]).join(slices, keys)
     numbered = captures.selectExpr(
         "*",
         f"row_number() OVER ({in_slice}) AS number",

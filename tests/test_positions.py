@@ -97,6 +97,8 @@ def test_rows_that_come_from_no_file_are_stored_first(spark):
         schools.osm_element_scan,
         schools.osm_element_changes,
         schools.empty_location_causes,
+        menus.menu_price_history,
+        menus.menu_price_index,
     ],
 )
 def test_no_exchange_or_sort_carries_a_body(spark, odd_dir, as_on_a_cluster, written, plan):
