@@ -94,7 +94,8 @@ def _cut_repeats(rows: DataFrame, search: "_Search") -> DataFrame:
     spans = aggregate(repeats, ["doc_id"], "collect_list(struct(start, end)) AS spans")
     schema = StructType([*rows.schema, *StructType.fromDDL(_FINDINGS)]).toNullable()
     # Rows without an id pass the joins by, in which they would all meet in one task.
-    marked = named.join(spans, "doc_id", "left").unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
+    # They come first: the first side of a union keeps its aliases, which would set the two shuffles of the texts apart.
+    marked = rows.where("doc_id IS NULL").unionByName(named.join(spans, "doc_id", "left"), allowMissingColumns=True)
     return marked.mapInArrow(_cut_spans, schema)
 
 

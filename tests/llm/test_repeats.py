@@ -66,6 +66,12 @@ def test_layout_and_columns_survive_and_texts_are_shuffled_once(spark, as_on_a_c
     assert "ReusedExchange" in plan_of(kept)
 
 
+def test_stored_texts_are_shuffled_once(spark, sample_dir, as_on_a_cluster):
+    for cut in (repeats.remove_repeats, repeats.without_repeats):
+        kept = cut(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+        assert kept.collect() and "ReusedExchange" in plan_of(kept)
+
+
 def test_rows_without_an_id_stay_spread_over_tasks(spark, as_on_a_cluster):
     docs = spark.range(0, 400, 1, 4).selectExpr("IF(id = 0, id, NULL) AS doc_id", "'some words' AS text")
     sizes = repeats.remove_repeats(docs).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
