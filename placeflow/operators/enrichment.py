@@ -55,17 +55,25 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = before.selectExpr("place_id", f"{published} AS old"), after.selectExpr("place_id", f"{published} AS new")
     columns = sorted([*texts, "menu", "failure_reasons"])
     differing = (f"IF(old.{name} != new.{name}, '{name}', NULL)" for name in columns)
-    # Repeats of an entry are numbered, so that a difference of sets counts each of them.
-    old_items, new_items = (
-        f"coalesce(transform({menu}, (item, at) -> struct(item, at - array_position({menu}, item) AS nth)), array())"
-        for menu in ("old.menu", "new.menu")
-    )
     changed = old.join(new, "place_id", "full").where("NOT old <=> new")
     return changed.selectExpr(
         "place_id",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
         *(f"coalesce(new.{name}, '') AS {name}" for name in texts),
         f"array_compact(array({listed(differing)})) AS changed_columns",
-        f"bigint(size(array_except({new_items}, {old_items}))) AS items_added",
-        f"bigint(size(array_except({old_items}, {new_items}))) AS items_removed",
+        f"{_surplus('new.menu', 'old.menu')} AS items_added",
+        f"{_surplus('old.menu', 'new.menu')} AS items_removed",
+    )
+
+
+def _surplus(menu: str, other: str) -> str:
+    """How many entries of a sorted menu the other lacks. Entries are only matched up if both exist and differ."""
+    # Repeats of an entry are numbered, so that a difference of sets counts each of them.
+    numbered = (
+        f"transform({items}, (item, at) -> struct(item, at - array_position({items}, item) AS nth))"
+        for items in (menu, other)
     )
+    return f"""bigint(CASE
+        WHEN {menu} IS NULL OR {menu} <=> {other} THEN 0
+        WHEN {other} IS NULL THEN size({menu})
+        ELSE size(array_except({listed(numbered)})) END)"""

@@ -100,7 +100,8 @@ def places_by_archive(listings: DataFrame) -> DataFrame:
 
 
 def _listed_places(listings: DataFrame) -> DataFrame:
-    rows = listings.selectExpr("* EXCEPT (listings)", "posexplode(listings) AS (pos, listing)")
+    # Before a plain explode, Spark filters out empty arrays, and would clean every field again to find them.
+    rows = listings.selectExpr("* EXCEPT (listings)", "posexplode_outer(listings) AS (pos, listing)")
     return rows.selectExpr("listing.*", "archive_name", "member_name", "first_pos + pos AS record_pos").where(IS_LISTED)
 
 

@@ -1,7 +1,7 @@
 """Bringing the published restaurant tables up to date at the cost of what has changed.
 
 Beside the published tables, each run stores which archives it has read with the places in each, the
-enriched places, and for each of those the requests that it relied on with the capture that answered them.
+enriched places, the requests that each of those relied on, and the latest capture of every request.
 The next run opens only the archives that are new or differ. It redoes only the places whose record or rule
 differs, or for which one of those requests has another latest capture. All tables of places are parted
 into buckets by id, and only the buckets of affected places are written again.
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from placeflow.functions.sql import listed
 from placeflow.operators import enrichment, exports, overrides
-from placeflow.operators.captures import latest
-from placeflow.operators.frontier import REQUEST_KEY
+from placeflow.operators.captures import CAPTURE_ORDER, latest
 from placeflow.operators.links import PUBLISHED_LINKS, PUBLISHED_PLATFORMS
 from placeflow.operators.places import DETAILS
 from placeflow.plans.enricher import Enricher
@@ -22,6 +21,7 @@ from placeflow.plans.places import QUARANTINE
 from placeflow.plans.restaurants import RESULT_SHEETS, publish_results, result_tables
 from placeflow.relational.joins import spread_join
 from placeflow.relational.membership import only_matches
+from placeflow.session import side_by_side
 from placeflow.sources.archives import fingerprints, zip_archives
 from placeflow.sources.tables import MENU_TYPE
 from placeflow.storage.published import KeyBuckets, Output
@@ -35,9 +35,12 @@ _BY_PLACE = {
     "archive_places": exports.PLACES_SCHEMA,
     "places": exports.PLACES_SCHEMA,
     "enriched_places": listed([*(f"{column} string" for column in _RESULT_COLUMNS), f"menu {MENU_TYPE}"]),
-    "captures_used": "kind string, url string, place_id string, capture_id bigint",
+    "captures_used": "kind string, url string, place_id string",
 }
 _BY_ARCHIVE = {"archives_read": "archive_name string, fingerprint string", QUARANTINE: exports.REJECTS_SCHEMA}
+_BY_REQUEST = {"latest_captures": "request binary, capture_id bigint"}
+# Addresses are long and all begin alike, so their digests sort far faster. One log answers for home and menu pages.
+_REQUEST = "unhex(md5(concat(IF(kind = 'menu', 'home', kind), ' ', url))) AS request"
 
 
 def refresh_restaurant_job(archives: DataFrame, job: Enricher, output: Output, buckets: int | None = None) -> DataFrame:
@@ -49,15 +52,24 @@ def refresh_restaurant_job(archives: DataFrame, job: Enricher, output: Output, b
     """
     with scratch_scope(output.spark), output.bundle() as draft:
         bucketing = _bucketing(draft, buckets)
-        _ingest_changed_archives(zip_archives(archives), draft, bucketing)
-        changes = draft.replace_table(CHANGE_LOG, _enrich_affected_places(job, draft, bucketing))
+        _, outdated = side_by_side(
+            output.spark,
+            lambda: _ingest_changed_archives(zip_archives(archives), draft, bucketing),
+            lambda: _note_latest_captures(job, draft),
+        )
+        changes = draft.replace_table(CHANGE_LOG, _enrich_affected_places(job, outdated, draft, bucketing))
         changed = bucketing.touched_by(changes)
         publish_results(draft, result_tables(_read(draft, "enriched_places", changed)), changed)
     return changes
 
 
 def _read(draft: Output, name: str, buckets: KeyBuckets | None = None) -> DataFrame:
-    return draft.read_table(name, (_BY_PLACE | _BY_ARCHIVE)[name], buckets)
+    return draft.read_table(name, (_BY_PLACE | _BY_ARCHIVE | _BY_REQUEST)[name], buckets)
+
+
+def _on_one_side(now: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows that only one of two tables has. Neither may repeat a row."""
+    return now.union(before).groupBy(now.columns).count().where("count = 1")
 
 
 def _bucketing(draft: Output, wanted: int | None) -> KeyBuckets:
@@ -73,8 +85,7 @@ def _bucketing(draft: Output, wanted: int | None) -> KeyBuckets:
 def _ingest_changed_archives(archives: DataFrame, draft: Output, bucketing: KeyBuckets) -> None:
     """Read the new and altered archives. Their places, and those of withdrawn ones, get their listing chosen again."""
     now, before = materialize(fingerprints(archives)), _read(draft, "archives_read")
-    differing = now.union(before).groupBy(now.columns).count().where("count = 1")
-    changed, count = materialize_counting(differing.select("archive_name").distinct())
+    changed, count = materialize_counting(_on_one_side(now, before).select("archive_name").distinct())
     if not count:
         return
 
@@ -91,25 +102,33 @@ def _ingest_changed_archives(archives: DataFrame, draft: Output, bucketing: KeyB
     draft.replace_tables({"archives_read": now, QUARANTINE: rejects})
 
 
-def _enrich_affected_places(job: Enricher, draft: Output, bucketing: KeyBuckets) -> DataFrame:
+def _note_latest_captures(job: Enricher, draft: Output) -> DataFrame:
+    """Store the latest capture of each request, and return the ids of the places that relied on another or none.
+
+    Without such a table from an earlier run, those are all the stored places.
+    """
+    is_first, before = not draft.folders("latest_captures"), _read(draft, "latest_captures")
+    attempts = job.attempts().where("kind != 'menu'").selectExpr(_REQUEST, *CAPTURE_ORDER)
+    now = draft.replace_table("latest_captures", latest(attempts, ["request"]).select(before.columns))
+    if is_first:
+        return _read(draft, "enriched_places").select("place_id")
+    moved = materialize(_on_one_side(now, before).select("request"))
+    used = _read(draft, "captures_used").selectExpr("place_id", _REQUEST)
+    return spread_join(used, moved, ["request"], "semi").select("place_id")
+
+
+def _enrich_affected_places(job: Enricher, outdated: DataFrame, draft: Output, bucketing: KeyBuckets) -> DataFrame:
     """Bring the enriched places up to date, and return how they changed."""
     places, stored = _with_inputs(_read(draft, "places"), job), _read(draft, "enriched_places")
-    current = materialize(latest(job.attempts(), REQUEST_KEY).select(*REQUEST_KEY, "capture_id"))
-    answers = current.withColumnRenamed("capture_id", "latest_id")
-    outdated = spread_join(_read(draft, "captures_used"), answers, REQUEST_KEY).where("NOT capture_id <=> latest_id")
-    both = places.select("place_id", "inputs").union(stored.select("place_id", "inputs"))
-    altered = both.groupBy(both.columns).count().where("count = 1")
-    affected = materialize(altered.select("place_id").union(outdated.select("place_id")).distinct())
+    altered = _on_one_side(places.select("place_id", "inputs"), stored.select("place_id", "inputs"))
+    affected = materialize(altered.select("place_id").union(outdated).distinct())
     touched = bucketing.touched_by(affected)
     before = _read(draft, "enriched_places", touched).join(affected, "place_id", "semi")
     if not touched.numbers:
         return enrichment.changes(before, before)
 
     redone = materialize(job.enrich(materialize(places.join(affected, "place_id", "semi"))))
-    new_rows = {
-        "enriched_places": redone.select(stored.columns),
-        "captures_used": spread_join(_requests(redone, job), current, REQUEST_KEY),
-    }
+    new_rows = {"enriched_places": redone.select(stored.columns), "captures_used": _requests(redone, job)}
     tables = {
         name: _read(draft, name, touched).join(affected, "place_id", "anti").unionByName(rows)
         for name, rows in new_rows.items()

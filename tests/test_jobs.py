@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from placeflow import cli
+from placeflow.operators import enrichment, exports
 from placeflow.operators.overrides import LINK_COLUMNS, Overrides
 from placeflow.plans import refresh, sheets
 from placeflow.plans.enricher import Enricher
@@ -17,7 +18,7 @@ from placeflow.plans.schools import SchoolJob, school_report_retire, school_run_
 from placeflow.plans.sql import statement
 from placeflow.sources import markup
 from placeflow.sources.archives import read_archive_folder
-from placeflow.sources.tables import SCHEMAS, Tables
+from placeflow.sources.tables import MENU_TYPE, SCHEMAS, Tables
 from placeflow.storage.published import Output
 from tests.odd_rows import ARCHIVES, UBER, dishes, place, write_odd_rows
 from tests.support import (
@@ -135,6 +136,44 @@ def test_refresh_redoes_only_affected_places_and_survives_a_stop(spark, tmp_path
     assert redone == ["abcdeh", "bcdfh", "bcdfh"]
 
 
+def test_places_are_outdated_by_another_latest_capture_which_is_stored_once(spark, tmp_path):
+    def outdated(name, **logs):
+        job = Enricher.over(spark, write_tables(tmp_path / name, **logs))
+        with output.bundle() as draft:
+            return {row.place_id for row in refresh._note_latest_captures(job, draft).collect()}
+
+    output = Output(spark, str(tmp_path / "out"))
+    requests = [(kind, url, f"{kind} {url}") for kind in ("home", "menu", "search", "head", "get") for url in "abcd"]
+    output.replace_table("captures_used", spark.createDataFrame(requests, ["kind", "url", "place_id"]))
+    output.replace_table("enriched_places", spark.createDataFrame([("stored",)], ["place_id"]))
+    log = [capture(1, "a"), capture(2, "b"), capture(3, "c")]
+    assert outdated("old", site_pages=log, search_pages=log, link_probes=log) == {"stored"}
+    assert spark.read.parquet(output.path("latest_captures")).count() == 3 * len(log)
+
+    # Page a is captured again, b is delivered twice and gets an older capture, c is withdrawn and d is new.
+    pages = [*log[:2], capture(4, "a"), log[1], capture(5, "b", seconds=0), capture(6, "d")]
+    searches, probes = [*log, capture(4, "b")], [*log, capture(4, "c", method="HEAD")]
+    expected = {f"{kind} {url}" for kind in ("home", "menu") for url in "acd"} | {"search b", "head c"}
+    assert outdated("new", site_pages=pages, search_pages=searches, link_probes=probes) == expected
+
+
+def test_the_change_log_counts_repeated_entries_of_every_kind_of_change(spark):
+    def enriched(name, **menus):
+        rows = [(place_id, name, "", "", [(item, "", "1") for item in menu]) for place_id, menu in menus.items()]
+        texts = "place_id string, shop_name string, ubereats_link string, doordash_link string"
+        return spark.createDataFrame(rows, f"{texts}, menu {MENU_TYPE}")
+
+    before = enriched("Old", gone="aab", renamed="aba", recooked="aabc")
+    after = enriched("New", new="bbbb", bare="", renamed="aab", recooked="abbbd")
+    expected = [("gone", 0, 3), ("new", 4, 0), ("bare", 0, 0), ("renamed", 0, 0), ("recooked", 3, 2)]
+    assert_same_rows(enrichment.changes(before, after).select("place_id", "items_added", "items_removed"), expected)
+
+
+def test_listings_are_not_cleaned_again_by_a_filter(spark, odd_dir):
+    places = exports.places_by_archive(exports.read_listings(Tables(spark, odd_dir)["place_archives"]))
+    assert not [node for node in plan_nodes(places, "Filter") if "transform(" in node.condition().sql()]
+
+
 def test_one_changed_place_rewrites_one_bucket_and_unchanged_archives_stay_closed(spark, tmp_path):
     def refreshed():
         changes = refresh.refresh_restaurant_job(read_archive_folder(spark, str(inbox)), job, output, buckets=4)
