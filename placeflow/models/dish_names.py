@@ -9,7 +9,7 @@ from placeflow.functions.prices import ANY_AMOUNT_PATTERN
 from placeflow.functions.text import unadorned
 from placeflow.functions.urls import host
 from placeflow.relational.graph import chain_ends
-from placeflow.relational.joins import spread_join
+from placeflow.relational.joins import deal_out, spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.storage.scratch import materialize
 
@@ -67,17 +67,20 @@ def _plainer_names(dishes: DataFrame) -> DataFrame:
 
     Keys one slip apart agree after at most one letter is left out of each. Only the most widespread
     key with such a remainder is looked at, which needs no pairs.
+
+    A key has a remainder for each of its letters, yet Spark takes them to be as small as the stored keys.
+    It would broadcast them whole to every task, so they are dealt out and joined by sorting instead.
     """
     remainders = "array_append(transform(sequence(1, length(key)), at -> overlay(key, '', at, 1)), key)"
-    spelled = dishes.where(f"length(key) >= {SHORTEST_MISSPELLING}").selectExpr(
-        "key", "sites", f"explode(array_distinct({remainders})) AS remainder"
+    long_enough = deal_out(dishes.where(f"length(key) >= {SHORTEST_MISSPELLING}"), ["key"])
+    spelled = long_enough.selectExpr("key", "sites", _numbers("key")).selectExpr(
+        "*", f"explode(array_distinct({remainders})) AS remainder"
     )
     likeliest = aggregate(
         spelled.where(f"sites >= {SPELLING_RATIO}"), ["remainder"], "max(struct(sites, key)) AS other"
-    )
-    same_numbers = " = ".join(rf"regexp_replace({key}, r'\P{{N}}+', '')" for key in ("key", "other.key"))
-    slips = spread_join(spelled, likeliest, ["remainder"], "inner").where(
-        f"other.sites >= {SPELLING_RATIO} * sites AND {same_numbers}"
+    ).selectExpr("*", _numbers("other.key"))
+    slips = spread_join(spelled, likeliest.hint("merge"), ["remainder", "numbers"], "inner").where(
+        f"other.sites >= {SPELLING_RATIO} * sites"
     )
 
     shortened = dishes.selectExpr(
@@ -96,6 +99,11 @@ def _plainer_names(dishes: DataFrame) -> DataFrame:
     return aggregate(harmless, ["key AS source"], "max(other).key AS target")
 
 
+def _numbers(key: str) -> str:
+    """The digits of a key, as a column: a sort would work out an expression anew for every comparison."""
+    return rf"regexp_replace({key}, r'\P{{N}}+', '') AS numbers"
+
+
 def _dish_words(dishes: DataFrame, losses: DataFrame) -> DataFrame:
     """The words that are used at least as widely where no plainer name explains them away as where one does."""
     uses = dishes.selectExpr("key", "sites", "explode(array_distinct(split(key, ' '))) AS word")

@@ -19,10 +19,11 @@ from placeflow.plans import models
 from placeflow.plans.menus import items_by_page, menus_by_place
 from placeflow.plans.places import place_dedup
 from placeflow.sources.tables import Tables
+from placeflow.storage import scratch
 from placeflow.storage.scratch import materialize
 from tests.odd_rows import dishes
 from tests.plain.base import amount_of, grouped
-from tests.support import assert_same_rows, capture, plain, rows_of, write_tables
+from tests.support import assert_same_rows, capture, plain, plan_nodes, rows_of, write_tables
 
 
 def accuracy(pairs):
@@ -155,6 +156,19 @@ def test_variants_of_a_dish_get_one_name(spark):
     assert {row[0]: row[1] for row in rows_of(found)} == variants | {name: name for name in widespread + others}
 
 
+@pytest.mark.parametrize("report", [models.dish_name_canonical])
+def test_near_spellings_meet_without_a_broadcast(spark, odd_dir, monkeypatch, report):
+    def watched(rows, folder):
+        joins.extend(node.simpleString(100) for node in plan_nodes(rows, ".*Join"))
+        write_parquet(rows, folder)
+
+    joins, write_parquet = [], scratch.write_parquet
+    monkeypatch.setattr(scratch, "write_parquet", watched)
+    report(spark, odd_dir)
+    (join,) = (join for join in joins if "remainder" in join)
+    assert join.startswith("SortMergeJoin") and "regexp_replace" not in join
+
+
 def test_prices_are_compared_across_wordings(spark, tmp_path):
     menus = {
         "http://a.example/": dishes(("Plum Cake", 4), ("Only Here", 9), ("Free Tea", 0), ("x", "5.5")),
