@@ -156,7 +156,9 @@ def test_variants_of_a_dish_get_one_name(spark):
     assert {row[0]: row[1] for row in rows_of(found)} == variants | {name: name for name in widespread + others}
 
 
-@pytest.mark.parametrize("report", [models.dish_name_canonical])
+@pytest.mark.parametrize(
+    "report", [models.dish_name_canonical, models.dish_name_accuracy]
+)
 def test_near_spellings_meet_without_a_broadcast(spark, odd_dir, monkeypatch, report):
     def watched(rows, folder):
         joins.extend(node.simpleString(100) for node in plan_nodes(rows, ".*Join"))
