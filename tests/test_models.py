@@ -157,7 +157,7 @@ def test_variants_of_a_dish_get_one_name(spark):
 
 
 @pytest.mark.parametrize(
-    "report", [models.dish_name_canonical, models.dish_name_accuracy]
+    "report", [models.dish_name_canonical, models.dish_name_accuracy, models.dish_price_comparison]
 )
 def test_near_spellings_meet_without_a_broadcast(spark, odd_dir, monkeypatch, report):
     def watched(rows, folder):
