@@ -9,7 +9,7 @@ from placeflow.functions.sql import let, listed
 from placeflow.functions.urls import host
 from placeflow.operators.captures import CAPTURE_ORDER, IS_GOOD, timeline
 from placeflow.operators.menu_items import MenuRules, with_items
-from placeflow.relational.joins import spread_join
+from placeflow.relational.joins import lookup_join, spread_join
 from placeflow.relational.keyed import aggregate
 from placeflow.relational.membership import might_match
 from placeflow.relational.positions import Positioned
@@ -55,7 +55,7 @@ def city_price_levels(place_menus: DataFrame) -> DataFrame:
 def dish_price_levels(page_items: DataFrame, names: DataFrame) -> DataFrame:
     """The amounts asked for each ``canonical_name`` that several sites offer, and where it is cheapest."""
     items = page_items.selectExpr("url", "inline(items)").selectExpr("url", "item_name", f"{cents('price')} AS cents")
-    named = spread_join(items.where("cents > 0"), names, ["item_name"], "inner")
+    named = lookup_join(items.where("cents > 0"), names, ["item_name"])
     # A site counts once, with its lowest price, however many of its pages list the dish.
     offers = materialize(aggregate(named, ["canonical_name", f"{host('url')} AS site"], "min(cents) AS cents"))
     return aggregate(

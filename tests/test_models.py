@@ -171,6 +171,17 @@ def test_near_spellings_meet_without_a_broadcast(spark, odd_dir, monkeypatch, re
     assert join.startswith("SortMergeJoin") and "regexp_replace" not in join
 
 
+def test_prices_are_compared_without_broadcasting_the_menus(spark, odd_dir, monkeypatch):
+    def watched(rows, folder):
+        broadcasts.extend(set(node.schema().fieldNames()) for node in plan_nodes(rows, "BroadcastExchange"))
+        write_parquet(rows, folder)
+
+    broadcasts, write_parquet = [], scratch.write_parquet
+    monkeypatch.setattr(scratch, "write_parquet", watched)
+    models.dish_price_comparison(spark, odd_dir)
+    assert [columns for columns in broadcasts if "item_name" in columns] == [{"item_name", "canonical_name"}]
+
+
 def test_prices_are_compared_across_wordings(spark, tmp_path):
     menus = {
         "http://a.example/": dishes(("Plum Cake", 4), ("Only Here", 9), ("Free Tea", 0), ("x", "5.5")),

@@ -9,14 +9,14 @@ import pytest
 
 from placeflow.operators import place_matching, school_audits
 from placeflow.relational import graph, joins, membership
-from placeflow.relational.joins import hot_keys, materialize_with_hot_keys, spread_join
+from placeflow.relational.joins import hot_keys, lookup_join, materialize_with_hot_keys, spread_join
 from placeflow.relational.sequences import Ordering, as_of_join, with_next, with_previous, with_running_total
 from placeflow.relational.similarity import similar_sets
 from placeflow.session import task_count
 from tests.plain import pages as plain_pages
 from tests.plain import places as plain_places
 from tests.plain.base import grouped
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, plan_nodes, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -45,6 +45,17 @@ def test_spread_join_shares_out_equal_rows(spark):
     assert joined.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+@pytest.mark.parametrize(("size", "broadcast"), [(1000, [["key", "value"]]), (5000, [])])
+def test_lookup_join_never_broadcasts_rows_that_only_look_small(spark, size, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    rows = spark.range(3).selectExpr("id", "explode(sequence(1, 2000)) AS number")
+    rows = rows.selectExpr("id", "CASE number % 3 WHEN 0 THEN 7L WHEN 1 THEN number END AS key")
+    table = spark.range(size).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, table, ["key"])
+    assert [list(node.schema().fieldNames()) for node in plan_nodes(joined, "BroadcastExchange")] == broadcast
+    assert_same_rows(joined, rows.join(table, "key"))
+
+
 def test_keys_are_hot_by_their_share_of_a_task(spark):
     tasks = task_count(spark)
     counted = spark.range(1000).selectExpr("id AS key", "IF(id = 7, 999, 1) * 1000000L AS rows")
